@@ -1,0 +1,175 @@
+"""The factors that tickers are ranked on, from raw series to one score per ticker.
+
+All growth factors are the same computation with different settings: order a ticker's series, take
+each row's growth on the row before, and divide the mean growth by its deviation.
+"""
+
+from __future__ import annotations
+
+import datetime
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmill.functions.moments import Nulls, sharpe, summarize
+from marketmill.functions.numbers import finite, relative_change
+from marketmill.operators.joins import salted_join
+from marketmill.operators.ordering import lowest_first, ordered
+from marketmill.sources.catalog import conform
+
+TICKER = "ticker_symbol"
+TRAILING_PERIOD = "TTM"
+YEAR_END = r"\A[0-9]{4}-[0-9]{2}\z"
+PRICE_SCHEMA = "eod_date date, ticker_symbol string, close double, adj_close double"
+
+
+@dataclass(frozen=True)
+class GrowthFactor:
+    """How one series becomes a score. The defaults are those of a yearly fiscal measure."""
+
+    name: str
+    table: str
+    value: str
+    rank_column: str
+    time: str = "period"
+    needs_positive_base: bool = True
+    scores_trailing_period: bool = False
+    min_rows: int = 2
+    nulls: Nulls = Nulls.SKIP
+
+    @property
+    def is_fiscal(self) -> bool:
+        return self.time == "period"
+
+
+RETURN = GrowthFactor(
+    "return",
+    "eod_prices",
+    "adj_close",
+    "sharpe_ratio_rank",
+    time="eod_date",
+    needs_positive_base=False,
+    min_rows=1,
+    nulls=Nulls.ZERO,
+)
+REVENUE = GrowthFactor(
+    "revenue",
+    "fiscal_revenue",
+    "revenue",
+    "sharpe_revg_rank",
+    scores_trailing_period=True,
+    min_rows=1,
+    nulls=Nulls.SCALE,
+)
+CASH_FLOW = GrowthFactor("free_cash_flow", "fiscal_fcf", "free_cash_flow", "sharpe_fcfg_rank")
+NET_MARGIN = GrowthFactor("net_margin", "fiscal_net_margin", "net_margin", "sharpe_nmg_rank")
+EARNINGS = GrowthFactor("diluted_eps", "fiscal_eps", "diluted_eps", "sharpe_depsg_rank")
+FISCAL_FACTORS = (REVENUE, CASH_FLOW, NET_MARGIN, EARNINGS)
+
+VALUATION = "price_to_deps"
+VALUATION_RANK = "price_to_deps_rank"
+
+
+def validated(table: DataFrame, factor: GrowthFactor) -> DataFrame:
+    """Check a factor's input against its schema and return the declared columns.
+
+    A fiscal table of three columns with other names is read as ticker, period and value.
+    """
+    if not factor.is_fiscal:
+        return conform(table, PRICE_SCHEMA, factor.table)
+    names = [TICKER, "period", factor.value]
+    if len(table.columns) == 3 and {c.lower() for c in table.columns} != set(names):
+        table = table.toDF(*names)
+    return conform(table, f"{TICKER} string, period string, {factor.value} double", factor.table)
+
+
+def usable_rows(table: DataFrame, factor: GrowthFactor) -> DataFrame:
+    """The rows that have a ticker and a time, with non-finite numbers as null."""
+    numbers = {name: finite(F.col(name)) for name, kind in table.dtypes if kind == "double"}
+    return table.where(F.isnotnull(TICKER) & F.isnotnull(factor.time)).withColumns(numbers)
+
+
+def with_previous_value(
+    table: DataFrame, factor: GrowthFactor, numbered: bool = False
+) -> DataFrame:
+    """Add ``base``, the value of the ticker's preceding row, and ``is_first`` where there is none.
+
+    The preceding row may be any distance back, and repeats count: rows of the same time are
+    ordered by value. ``numbered`` adds ``idx``, each row's position in the whole table.
+    """
+    rows = usable_rows(table, factor)
+    others = [c for c in rows.columns if c not in (TICKER, factor.time, factor.value)]
+    order = [factor.time, *lowest_first(factor.value), *others]
+    if numbered:
+        series = ordered(rows, [TICKER, *order]).with_position("idx")
+    else:
+        series = ordered(rows, order, within=[TICKER])
+    paired = series.with_previous("previous", TICKER, factor.value).rows()
+    follows = F.col(f"previous.{TICKER}").eqNullSafe(F.col(TICKER))
+    base = F.when(follows, F.col(f"previous.{factor.value}"))
+    return paired.withColumns({"is_first": ~follows, "base": base}).drop("previous")
+
+
+def growth(table: DataFrame, factor: GrowthFactor, numbered: bool = False) -> DataFrame:
+    """Add ``growth`` on the ticker's preceding row, and drop each ticker's first row.
+
+    Rows are paired before a base that is not positive drops its pair, so 100, -5, 50 gives the
+    single growth value -1.05.
+    """
+    paired = with_previous_value(table, factor, numbered)
+    counts = F.col("base") > 0 if factor.needs_positive_base else ~F.col("is_first")
+    change = relative_change(F.col(factor.value), F.col("base"))
+    return paired.where(counts).withColumn("growth", change).drop("is_first", "base")
+
+
+def series_growth(table: DataFrame, factor: GrowthFactor, numbered: bool = False) -> DataFrame:
+    """:func:`growth` of just the ticker, time and value of a validated input."""
+    series = validated(table, factor).select(TICKER, factor.time, factor.value)
+    return growth(series, factor, numbered)
+
+
+def summaries(growth_rows: DataFrame, factor: GrowthFactor) -> DataFrame:
+    """One summary of growth per ticker that has enough rows for the factor."""
+    if factor.is_fiscal and not factor.scores_trailing_period:
+        growth_rows = growth_rows.where(F.col("period") != TRAILING_PERIOD)
+    per_ticker = growth_rows.groupBy(TICKER).agg(*summarize("growth"))
+    return per_ticker.where(F.col("n_rows") >= factor.min_rows)
+
+
+def scores(growth_rows: DataFrame, factor: GrowthFactor) -> DataFrame:
+    """Each ticker's ``n_rows``, ``avg_growth`` and ``score``."""
+    return summaries(growth_rows, factor).select(
+        TICKER, "n_rows", F.col("mean").alias("avg_growth"), sharpe(factor.nulls).alias("score")
+    )
+
+
+def return_scores(prices: DataFrame) -> DataFrame:
+    """Mean and risk-adjusted return per ticker, with null returns counted as 0 and left out."""
+    return summaries(series_growth(prices, RETURN), RETURN).select(*return_score_columns())
+
+
+def return_score_columns() -> list:
+    """The columns of :func:`return_scores`, given a ticker's summary of returns."""
+    return [
+        TICKER,
+        "n_rows",
+        F.col("n_values").alias("n_returns"),
+        F.col("mean").alias("avg_return"),
+        sharpe(Nulls.ZERO).alias("sharpe_ratio"),
+        sharpe(Nulls.SKIP).alias("sharpe_skip_nulls"),
+    ]
+
+
+def trailing_earnings(earnings: DataFrame) -> DataFrame:
+    """The finite earnings per share of the trailing twelve months, repeats included."""
+    trailing = usable_rows(earnings, EARNINGS).where(F.col("period") == TRAILING_PERIOD)
+    return trailing.where(F.isnotnull("diluted_eps")).select(TICKER, "diluted_eps")
+
+
+def price_to_earnings(prices: DataFrame, earnings: DataFrame, on: datetime.date) -> DataFrame:
+    """The close of exactly that day over positive trailing earnings, for each such pair of rows."""
+    quotes = usable_rows(prices.where(F.col("eod_date") == on), RETURN).select(TICKER, "close")
+    profits = trailing_earnings(earnings).where(F.col("diluted_eps") > 0)
+    ratio = F.col("close") / F.col("diluted_eps")
+    return salted_join(quotes, profits, TICKER).select(TICKER, ratio.alias(VALUATION))
