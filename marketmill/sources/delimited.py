@@ -31,12 +31,14 @@ def read_csv(
     is read by one task. For files that mix both kinds of quotes, have a preamble or have ragged
     records, use :func:`read_files`.
     """
+    escape = dialect.escape or dialect.quote or ""
     rows = spark.read.csv(
         path,
         schema,
         sep=dialect.separator.replace("\\", "\\\\"),
         quote=dialect.quote or "",
-        escape=dialect.escape or dialect.quote or "",
+        escape=escape,
+        charToEscapeQuoteEscaping=escape,
         header=header,
         multiLine=multiline,
         mode="FAILFAST",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from marketmill.functions.moments import SUMMARY_COLUMNS, pool, sharpe, summarize
 from marketmill.functions.numbers import finite, relative_change
 from marketmill.operators.binding import bind_by_header
-from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest
 from marketmill.operators.ordering import lowest_first, ordered
 from marketmill.operators.records import file_faults
@@ -78,11 +77,11 @@ def _scores_of_months(months: DataFrame) -> DataFrame:
     """Pool the returns within the months with the one return that leads into each month."""
     last_before = F.lag("last_price").over(Window.partitionBy(TICKER).orderBy("month"))
     leading = months.select(TICKER, relative_change(F.col("first_price"), last_before).alias("x"))
-    between = leading.groupBy(TICKER).agg(*summarize("x"))
+    # The months' own summaries have counted every quote already.
+    between = leading.groupBy(TICKER).agg(*summarize("x")).withColumn("n_rows", F.lit(0))
     pooled = months.select(TICKER, *SUMMARY_COLUMNS).union(between).groupBy(TICKER).agg(*pool())
-    return pooled.select(TICKER, "n_values", "mean", sharpe()).toDF(
-        TICKER, "n_returns", "avg_return", "sharpe_ratio"
-    )
+    scores = pooled.where(F.col("n_rows") > 1).select(TICKER, "n_values", "mean", sharpe())
+    return scores.toDF(TICKER, "n_returns", "avg_return", "sharpe_ratio")
 
 
 class LiveValuation(StreamJob):
