@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +12,8 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal. ``lit`` would make one call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

@@ -16,7 +16,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import let
+from marketmill.functions.arrays import constant_array, let
 from marketmill.functions.text import ascii_lower, trim
 
 # Elements whose content is not markup, parts of a table, and other elements that give structure.
@@ -127,7 +127,7 @@ def _end_of(pieces: Column, element: Column, start: Column, open_at_start: Colum
         stretch = _indexes(now["index"], F.least(now["index"] + length, now["end"]))
         return F.aggregate(stretch, now, read_piece)
 
-    stretches = F.expr(f"array({', '.join(map(str, _STRETCHES))})")
+    stretches = constant_array(_STRETCHES, "int")
     initial = state(start, open_at_start, F.lit(-1), n_pieces)
     return F.aggregate(stretches, initial, read_stretch)["end"]
 
@@ -171,7 +171,7 @@ def list_items(html: Column, container: Element) -> Column:
 
     def in_container(pieces: Column) -> Column:
         # An end tag closes an item if the container opens such an element anywhere.
-        blocks = F.split(F.lit(" ".join(b for b in _BLOCKS if b not in ("li", "table"))), " ")
+        blocks = constant_array((name for name in _BLOCKS if name not in ("li", "table")), "string")
         around = F.concat_ws(" ", F.array_intersect(blocks, pieces["tag"]), F.lit("td table "))
         return let(around, lambda known: items(pieces, known))
 

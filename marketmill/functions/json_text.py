@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import let
+from marketmill.functions.arrays import constant_array, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MEMBERS = "map<string,string>"
@@ -45,7 +45,7 @@ def member(members: Column, key: str) -> Column:
 
 def has_keys(members: Column, keys: Iterable[str]) -> Column:
     """Whether an object has all these keys, even if they hold null; false for no object."""
-    missing = F.array_except(F.array(*(F.lit(f"{key}=") for key in keys)), F.map_keys(members))
+    missing = F.array_except(_marked(keys), F.map_keys(members))
     return F.array_size(missing).eqNullSafe(0)
 
 
@@ -71,5 +71,8 @@ def as_text(value: Column) -> Column:
 
 def texts_of(members: Column, keys: Iterable[str]) -> Column:
     """An array with :func:`as_text` of each key's value."""
-    marked = F.array(*(F.lit(f"{key}=") for key in keys))
-    return F.transform(marked, lambda key: let(members[key], as_text))
+    return F.transform(_marked(keys), lambda key: let(members[key], as_text))
+
+
+def _marked(keys: Iterable[str]) -> Column:
+    return constant_array((f"{key}=" for key in keys), "string")

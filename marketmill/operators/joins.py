@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.functions.arrays import constant_array
 from marketmill.runtime import shuffle_partitions, small_group_rows
 
 MAX_SALTED_KEYS = 256
@@ -34,7 +35,7 @@ def salted_join(
         return rows.join(table, keys, how)
 
     hashes, counts = zip(*salts_by_hash.items())
-    salts = F.map_from_arrays(F.lit(list(hashes)).cast("array<bigint>"), F.lit(list(counts)))
+    salts = F.map_from_arrays(constant_array(hashes, "bigint"), constant_array(counts, "int"))
     n_salts = F.when(key_hash.isin(*hashes), salts[key_hash]).otherwise(1)
     # A retried task gives each row the same salt again; the partition id separates exact copies.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int")

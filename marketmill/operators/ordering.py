@@ -14,6 +14,7 @@ plan, so a task that is run again sees the same slices.
 
 from __future__ import annotations
 
+import itertools
 import math
 import operator
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from marketmill.functions.arrays import constant_array
 from marketmill.runtime import materialize, shuffle_partitions, small_group_rows
 
 MAX_SLICES = 32_768
@@ -55,7 +57,7 @@ class OrderedRows:
     _input: DataFrame
     _within: list[str]
     _order: list[Column | str]
-    _cuts: list[str]
+    _cuts: _Cuts
 
     def with_previous(self, name: str, *columns: str) -> OrderedRows:
         """Add a struct of the preceding row's ``columns``, which must be sort keys.
@@ -63,8 +65,8 @@ class OrderedRows:
         The struct is null on the first row of a group.
         """
         previous = F.lag(F.struct(*columns)).over(self._window())
-        if self._cuts:
-            cut = self._cut(F.col(_SLICE) - 1)
+        if self._cuts.keys:
+            cut = self._cuts.at(F.col(_SLICE) - 1)
             at_cut = F.struct(*(cut[column].alias(column) for column in columns))
             previous = F.coalesce(previous, F.when(self._in_group_of(cut), at_cut))
         return replace(self, _rows=self._rows.withColumn(name, previous))
@@ -74,46 +76,44 @@ class OrderedRows:
         return self.with_running_sum(name, F.lit(1), total)
 
     def with_running_sum(self, name: str, weight: Column, total: str | None = None) -> OrderedRows:
-        """Sum an integer ``weight`` up to each row. ``total`` names a column for the group's sum."""
+        """Sum an integer ``weight`` up to each row. ``total`` names a column for the whole sum."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         running, overall = F.sum(weight).over(so_far), F.sum(weight).over(whole)
-        if self._cuts:
-            up_to_cut, of_cut_group = (
-                F.from_json(F.lit(str(sums)), "array<bigint>") for sums in self._cut_sums(weight)
-            )
+        if self._cuts.keys:
             lower, upper = F.col(_SLICE) - 1, F.col(_SLICE)
-            continues, goes_on = (self._in_group_of(self._cut(end)) for end in (lower, upper))
+            continues, goes_on = (self._in_group_of(self._cuts.at(end)) for end in (lower, upper))
+            up_to_cut, in_all = (
+                constant_array(sums, "bigint") for sums in self._sums(weight, continues, goes_on)
+            )
             running += F.when(continues, F.get(up_to_cut, lower)).otherwise(0)
             shared_cut = F.when(continues, lower).when(goes_on, upper)
-            overall = F.coalesce(F.get(of_cut_group, shared_cut), overall)
+            overall = F.coalesce(F.get(in_all, shared_cut), overall)
         columns = {name: running, total: overall} if total else {name: running}
         return replace(self, _rows=self._rows.withColumns(columns))
 
     def rows(self) -> DataFrame:
         """The input columns followed by the added ones."""
-        return self._rows.drop(_KEY, _SLICE, _TIE)
+        return self._rows.drop(_SLICE, _TIE)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._within, _SLICE).orderBy(*self._order)
 
-    def _cut(self, index: Column) -> Column:
-        """The key of the last row of a slice; null before the first slice and for the last."""
-        return F.get(_constant(self._cuts, self._input), index)
-
     def _in_group_of(self, cut: Column) -> Column:
         same = (cut[column].eqNullSafe(F.col(column)) for column in self._within)
         return reduce(operator.and_, same, cut.isNotNull())
 
-    def _cut_sums(self, weight: Column) -> tuple[list[int], list[int]]:
-        """For each cut, the weight of its group up to the cut and in all."""
-        continues, goes_on = (self._in_group_of(self._cut(F.col(_SLICE) - n)) for n in (1, 0))
+    def _sums(self, weight: Column, continues: Column, goes_on: Column) -> tuple[list, list]:
+        """For each cut, the weight of its group up to the cut and in all.
+
+        ``continues`` and ``goes_on`` tell if a row's group is that of the cut before and after it.
+        """
         per_slice = self._input.groupBy(_SLICE).agg(
             F.sum(F.when(continues, weight).otherwise(0)).alias("head"),
             F.sum(F.when(goes_on, weight).otherwise(0)).alias("tail"),
             F.bool_or(continues & goes_on).alias("is_one_group"),
         )
-        n_cuts = len(self._cuts)
+        n_cuts = len(self._cuts.keys)
         head, tail, is_one_group = ([0] * (n_cuts + 1) for _ in range(3))
         for index, *sums in per_slice.collect():
             head[index], tail[index], is_one_group[index] = sums
@@ -129,60 +129,64 @@ class OrderedRows:
         return up_to_cut, in_all
 
 
-def ordered(
-    rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] = ()
-) -> OrderedRows:
+def ordered(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] = ()) -> OrderedRows:
     """Order each group of ``within`` by the keys ``by``, ascending with nulls first.
 
     ``rows`` is counted and sampled here and read again later, so pass a scan or a stored table.
     """
     order, within = list(by), list(within)
-    keyed = rows.withColumn(_KEY, F.struct(*within, *order))
     n_rows = rows.count()
-    n_slices = _slice_count(rows, n_rows, grouped=bool(within))
-    cuts = _sample_cuts(keyed, n_rows, n_slices)
-    if len(set(cuts)) < len(cuts):
+    cuts = _sample_cuts(rows, n_rows, within, order)
+    if len(set(cuts.keys)) < len(cuts.keys):
         # Equal rows fill a whole slice. A stored serial number lets a cut fall between them.
-        order.append(_TIE)
         rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
-        keyed = rows.withColumn(_KEY, F.struct(*within, *order))
-        cuts = _sample_cuts(keyed, n_rows, n_slices)
-    sliced = _with_slice(keyed, cuts)
+        order.append(_TIE)
+        cuts = _sample_cuts(rows, n_rows, within, order)
+    sliced = cuts.assign(rows, F.struct(*within, *order))
     return OrderedRows(sliced, sliced, within, order, cuts)
 
 
-def _slice_count(rows: DataFrame, n_rows: int, grouped: bool) -> int:
+@dataclass(frozen=True)
+class _Cuts:
+    """The sort keys, as JSON and in order, of the rows that each end a slice."""
+
+    keys: Sequence[str] = ()
+    key_type: StructType | None = None
+
+    def at(self, index: Column, start: int = 0, step: int = 1) -> Column:
+        """An element of ``keys[start::step]``, or null beyond its ends."""
+        text = F.lit(f"[{','.join(self.keys[start::step])}]")
+        return F.get(F.from_json(text, ArrayType(self.key_type), _EXACT_JSON), index)
+
+    def assign(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the number of cuts below each row's key, found by bisection one bit at a time."""
+        if not self.keys:
+            return rows.withColumn(_SLICE, F.lit(0))
+        rows = rows.withColumns({_KEY: key.cast(self.key_type), _SLICE: F.lit(0)})
+        key, so_far = F.col(_KEY), F.col(_SLICE)
+        for bit in reversed(range(len(self.keys).bit_length())):
+            is_above = key > self.at(so_far, start=2**bit - 1, step=2 ** (bit + 1))
+            rows = rows.withColumn(_SLICE, 2 * so_far + F.when(is_above, 1).otherwise(0))
+        return rows.drop(_KEY)
+
+
+def _sample_cuts(rows: DataFrame, n_rows: int, within: list[str], order: list) -> _Cuts:
+    """Cuts that divide the large groups evenly. A group smaller than a slice is not cut."""
     spark = rows.sparkSession
-    wanted = max(math.ceil(n_rows / small_group_rows(spark)), 1 if grouped else 2)
-    return min(wanted, n_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-
-
-def _sample_cuts(keyed: DataFrame, n_rows: int, n_slices: int) -> list[str]:
-    """Sort keys of actual rows, as JSON and in order, that divide the rows evenly."""
+    wanted = max(math.ceil(n_rows / small_group_rows(spark)), 1 if within else 2)
+    n_slices = min(wanted, n_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     if n_slices < 2:
-        return []
-    size = n_slices * SAMPLES_PER_SLICE
-    text = F.to_json(_KEY, _EXACT_JSON)
-    reads_back = F.from_json(text, _key_type(keyed), _EXACT_JSON) == F.col(_KEY)
-    sample = keyed.select(_KEY).sample(min(size / n_rows, 1.0), seed=0).where(reads_back)
-    keys = [key for (key,) in sample.orderBy(_KEY).limit(2 * size).select(text).collect()]
-    step = max(math.ceil(len(keys) / n_slices), 1)
-    return keys[step - 1 : -1 : step]
-
-
-def _with_slice(keyed: DataFrame, cuts: list[str]) -> DataFrame:
-    """Add the number of cuts below each row's key, found by bisection one bit at a time."""
-    rows = keyed.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        midpoints = _constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], keyed)
-        is_above = F.col(_KEY) > F.get(midpoints, _SLICE)
-        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_above, 1).otherwise(0))
-    return rows
+        return _Cuts()
 
-
-def _key_type(keyed: DataFrame) -> StructType:
-    return keyed.schema[_KEY].dataType
-
-
-def _constant(cuts: list[str], keyed: DataFrame) -> Column:
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(_key_type(keyed)), _EXACT_JSON)
+    size = min(n_slices * SAMPLES_PER_SLICE, n_rows)
+    sample = rows.sample(size / n_rows, seed=0).select(F.struct(*within, *order).alias(_KEY))
+    key_type = sample.schema[_KEY].dataType.toNullable()
+    text = F.to_json(_KEY, _EXACT_JSON)
+    group = F.to_json(F.struct(*(f"{_KEY}.{column}" for column in within)), _EXACT_JSON)
+    reads_back = F.from_json(text, key_type, _EXACT_JSON) == F.col(_KEY)
+    sampled = sample.where(reads_back).orderBy(_KEY).limit(2 * size).select(group, text).collect()
+
+    step, keys = math.ceil(size / n_slices), []
+    for _, members in itertools.groupby(sampled, key=operator.itemgetter(0)):
+        keys += [key for _, key in members][step - 1 :: step]
+    return _Cuts(keys, key_type)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketmill.functions.arrays import constant_array
 from marketmill.functions.numbers import relative_change
 from marketmill.operators.latest import latest
 from marketmill.plans.ranking.factors import RETURN, TICKER, series_growth, usable_rows
@@ -73,7 +74,6 @@ def calendar_index(calendar: list, day: Column | str = "eod_date") -> Column:
     """The position of a date in a trading calendar, from 0."""
     if not calendar:
         return F.lit(None).cast("int")
-    positions = {(date - calendar[0]).days: str(index) for index, date in enumerate(calendar)}
-    by_offset = ",".join(positions.get(offset, "null") for offset in range(max(positions) + 1))
-    table = F.from_json(F.lit(f"[{by_offset}]"), "array<int>")
-    return F.get(table, F.datediff(day, F.lit(calendar[0])))
+    positions = {(date - calendar[0]).days: index for index, date in enumerate(calendar)}
+    by_offset = constant_array(map(positions.get, range(max(positions) + 1)), "int")
+    return F.get(by_offset, F.datediff(day, F.lit(calendar[0])))

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.functions.arrays import constant_array
 from marketmill.functions.numbers import round_score
 from marketmill.operators.latest import latest
 from marketmill.plans.prices.analysis import valuation_history
@@ -67,7 +68,7 @@ def run_trials(
     places: DataFrame, forward: DataFrame, candidates: Sequence[Sequence[float]], size: int
 ) -> DataFrame:
     """The next month's mean return of the best ``size`` tickers, per month end and candidate."""
-    weights = F.from_json(F.lit(str([list(c) for c in candidates])), "array<array<double>>")
+    weights = constant_array(candidates, "array<double>")
     squares = (F.col(name).cast("double") * F.col(name) for name in FACTORS)
     norm = sum(F.get("weights", index) * square for index, square in enumerate(squares))
     scored = (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,9 +13,10 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from marketmill.filesystem import TemporaryFolder
+from marketmill.functions.arrays import constant_array
 
 T = TypeVar("T")
 
@@ -100,8 +100,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or fitted values, as a constant that needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(fields.names, row)) for row in rows], default=str)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+    values = constant_array((dict(zip(fields.names, row)) for row in rows), fields.simpleString())
+    return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
 def spread(rows: DataFrame) -> DataFrame:
