@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketmill.functions.arrays import constant_array, let
-from marketmill.functions.text import ascii_lower, trim
+from marketmill.functions.text import trim
 
 # Elements whose content is not markup, parts of a table, and other elements that give structure.
 _OPAQUE = ("script", "style", "title", "textarea", "iframe", "template")
@@ -42,17 +42,16 @@ def _skipping(*names: str) -> str:
 
 # Open elements are listed innermost first, as in "li ul td table ". With a tag's name put in
 # front, this matches the name and all that the tag closes. The last case closes nothing.
-_CLOSED_BY_TAG = "|".join(
-    [
-        rf"\A/?(?:{'|'.join(_CELLS + _ROWS)}) {_skipping('table')}(?=table )",
-        rf"\A/table {_skipping('table')}table ",
-        rf"\Atable {_skipping('table', *_CELLS)}table ",
-        r"\Ali (?:div )*+li ",
-        rf"\A/li {_skipping('li', 'ul', 'ol', 'table', *_CELLS)}li ",
-        r"\A/(?!li )(\S++) " + _skipping(r"\1", "table", *_CELLS) + r"\1 ",
-        r"\A\S*+ ",
-    ]
+_CLOSING_RULES = (
+    rf"/?(?:{'|'.join(_CELLS + _ROWS)}) {_skipping('table')}(?=table )",
+    rf"/table {_skipping('table')}table ",
+    rf"table {_skipping('table', *_CELLS)}table ",
+    r"li (?:div )*+li ",
+    rf"/li {_skipping('li', 'ul', 'ol', 'table', *_CELLS)}li ",
+    r"/(?!li )(\S++) " + _skipping(r"\1", "table", *_CELLS) + r"\1 ",
+    r"\S*+ ",
 )
+_CLOSED_BY_TAG = rf"\A(?:{'|'.join(_CLOSING_RULES)})"
 # A fold over an array cannot stop early, so it is run over stretches of growing length.
 _STRETCHES = [2, 16, 128, 1024, 8192, 65_536, 524_288, 2**30]
 
@@ -70,6 +69,29 @@ class Element:
     attribute: str | None = None
     value: str | None = None
 
+    @property
+    def start_tag(self) -> str:
+        """Matches markup that starts with such an element."""
+        named = rf"\A(?=<(?i:{re.escape(self.tag)}){_NAME_END})"
+        if self.attribute is None:
+            return named
+        value = "".join(map(_any_spelling, self.value))
+        quoted = rf"""(?:"{value}"|'{value}'|{value}(?=[\s>]))"""
+        return rf"{named}{_up_to_value(self.attribute)}\s*+=\s*+{quoted}"
+
+
+def _any_spelling(character: str) -> str:
+    """Matches a character as itself or as an entity."""
+    code = ord(character)
+    names = (f"&{name}" for name, text in html5.items() if text == character)
+    return f"(?:{'|'.join([re.escape(character), f'&#0*{code};', f'(?i:&#x0*{code:x};)', *names])})"
+
+
+def _up_to_value(attribute_name: str) -> str:
+    """Matches a start tag as far as the name of its first such attribute."""
+    wanted = rf"(?i:{re.escape(attribute_name)})(?=[\s/>=])"
+    return rf"<[^\s/>]++(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}"
+
 
 def _up_to(tags: str) -> str:
     """Matches text and markup up to the next of the given tags."""
@@ -82,7 +104,7 @@ def _pieces(html: Column, container: Element) -> Column:
     piece = rf"(?is)\G{_up_to(tags)}({_TAG}{_up_to(tags)})"
 
     def named(text: Column) -> Column:
-        tag = ascii_lower(F.regexp_extract(text, r"\A<(/?[^\s/>]++)", 1))
+        tag = F.lower(F.regexp_extract(text, r"\A<(/?[^\s/>]++)", 1))
         return F.struct(tag.alias("tag"), text.alias("text"))
 
     return F.transform(F.regexp_extract_all(html, F.lit(piece)), named)
@@ -111,7 +133,7 @@ def _end_of(pieces: Column, element: Column, start: Column, open_at_start: Colum
         tag = pieces[index]["tag"]
 
         def after(left_open: Column) -> Column:
-            opens = ~tag.rlike(rf"\A(?:/|(?:{'|'.join(_ROWS)})\z)")
+            opens = ~(tag.startswith("/") | tag.isin(*_ROWS))
             depth = F.octet_length(left_open)
             return state(
                 index + 1,
@@ -135,18 +157,13 @@ def _end_of(pieces: Column, element: Column, start: Column, open_at_start: Colum
 def _first_element(html: Column, container: Element) -> Column:
     """The pieces of the first matching element, its start tag included; null if there is none."""
 
-    def matches(piece: Column) -> Column:
-        is_named = piece["tag"] == container.tag
-        if container.attribute is None:
-            return is_named
-        return is_named & (attribute(piece["text"], container.attribute) == container.value)
-
     def cut_out(pieces: Column, start: Column) -> Column:
         end = _end_of(pieces, start, F.lit(0), F.lit(""))
         return F.when(start >= 0, F.slice(pieces, start + 1, end - start))
 
     def search(pieces: Column) -> Column:
-        start = F.array_position(F.transform(pieces, matches), True).cast("int") - 1
+        matches = F.transform(pieces, lambda piece: piece["text"].rlike(container.start_tag))
+        start = F.array_position(matches, True).cast("int") - 1
         return let(start, lambda found: cut_out(pieces, found))
 
     return let(_pieces(html, container), search)
@@ -186,9 +203,8 @@ def anchors(html: Column) -> Column:
 
 def attribute(element: Column, name: str) -> Column:
     """An attribute of the tag that the markup starts with; null if it has none of that name."""
-    wanted = rf"{re.escape(name)}(?=[\s/>=])"
     value = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    pattern = rf"(?i)\A<[^\s/>]++(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}(?:{value})?"
+    pattern = rf"\A{_up_to_value(name)}(?:{value})?"
     raw = F.get(F.regexp_extract_all(element, F.lit(pattern)), 0)
     return decode_entities(raw, in_attribute=True)
 
@@ -217,7 +233,11 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
             .otherwise(F.coalesce(named[part], part))
         )
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(token), 0), decode), "")
+    def decode_all(whole: Column) -> Column:
+        parts = F.transform(F.regexp_extract_all(whole, F.lit(token), 0), decode)
+        return F.when(whole.contains("&"), F.array_join(parts, "")).otherwise(whole)
+
+    return let(text, decode_all)
 
 
 def _numbered_character(number: Column) -> Column:

@@ -1,25 +1,25 @@
 """Repeated removal of outliers from groups of any size.
 
-What is left of a group is always an interval of values, so the state of a group is two bounds and
-a summary. Groups that fit in an array finish inside one row. Only the larger ones take a Spark
-aggregation per pass.
+A group of bounded size finishes all its passes inside one task. Of a larger group, what is left is
+always an interval of values, so its state is two bounds and each pass is one Spark aggregation.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import let
 from marketmill.functions.moments import MIN_DEVIATION, summarize
 from marketmill.functions.numbers import finite
-from marketmill.runtime import materialize, materialize_and_count, small_group_rows
+from marketmill.runtime import materialize, materialize_and_count, send_by_value, small_group_rows
 
-# Bare numbers are far lighter than rows, so an array may hold several small groups' worth.
-ARRAY_GROUPS = 4
+# Bare numbers are far lighter than rows, so one task may take several small groups' worth.
+GROUPS_PER_TASK = 4
+
+_RESULT = "n_rows bigint, n_passes int, n_values bigint, mean double, m2 double"
 
 
 def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
@@ -28,91 +28,66 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float) -> D
     Returns per key ``n_rows`` (its finite values), ``n_passes`` (those that removed something)
     and the ``n_values``, ``mean`` and ``m2`` of what is left.
     """
+    if deviations <= 1:
+        raise ValueError("one deviation or less could remove a whole group")
     values = materialize(rows.select(key, finite(F.col(value)).alias("value")).dropna())
     sizes = values.groupBy(key).agg(F.count("*").alias("n_rows"))
-    is_large = F.col("n_rows") > ARRAY_GROUPS * small_group_rows(rows.sparkSession)
+    is_large = F.col("n_rows") > GROUPS_PER_TASK * small_group_rows(rows.sparkSession)
     large, n_large = materialize_and_count(sizes.where(is_large))
     if not n_large:
-        return _clip_in_arrays(values, key, deviations)
-    small = _clip_in_arrays(values.join(large, key, "left_anti"), key, deviations)
+        return _clip_in_tasks(values, key, deviations)
+    small = _clip_in_tasks(values.join(large, key, "left_anti"), key, deviations)
     large_values = materialize(values.join(large, key, "left_semi"))
     return small.unionByName(_clip_in_passes(large_values, large, key, deviations))
 
 
-def _narrowed(state: Callable[[str], Column], deviations: float) -> list[Column]:
-    """The bounds for the next pass. They only move inwards, so no value comes back."""
-    reach = deviations * F.sqrt(state("m2") / state("n_values")) + MIN_DEVIATION
-    return [
-        F.greatest(state("low"), finite(state("mean") - reach)).alias("low"),
-        F.least(state("high"), finite(state("mean") + reach)).alias("high"),
-    ]
-
-
-def _unbounded() -> list[Column]:
-    """The state before the first summary, which is not a pass that removed something."""
-    return [
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
-        F.lit(-1).alias("n_passes"),
-        F.lit(-1).cast("bigint").alias("n_values"),
-        F.lit(0.0).alias("mean"),
-        F.lit(0.0).alias("m2"),
-        F.lit(False).alias("is_done"),
-    ]
-
-
-def _clip_in_arrays(values: DataFrame, key: str, deviations: float) -> DataFrame:
-    def summary(kept: Column, state: Column) -> Column:
-        mean = F.aggregate(kept, F.lit(0.0), lambda total, x: total + x) / F.size(kept)
-        m2 = let(mean, lambda m: F.aggregate(kept, F.lit(0.0), lambda s, x: s + (x - m) * (x - m)))
-        n_values = F.size(kept).cast("bigint").alias("n_values")
-        bounds = (state[bound].alias(bound) for bound in ("low", "high"))
-        return F.struct(*bounds, n_values, mean.alias("mean"), m2.alias("m2"))
-
-    def advance(state: Column, _: Column) -> Column:
-        def following(now: Column) -> Column:
-            is_done = now["n_values"] == state["n_values"]
-            return F.struct(
-                *_narrowed(now.getField, deviations),
-                (state["n_passes"] + (~is_done).cast("int")).alias("n_passes"),
-                *(now[name].alias(name) for name in ("n_values", "mean", "m2")),
-                is_done.alias("is_done"),
-            )
-
-        kept = F.filter("values", lambda x: x.between(state["low"], state["high"]))
-        step = let(let(kept, lambda left: summary(left, state)), following)
-        return F.when(state["is_done"], state).otherwise(step)
-
-    # Every pass but the last removes a value, so one step per value is enough.
-    final = F.aggregate("values", F.struct(*_unbounded()), advance)
-    return (
-        values.groupBy(key)
-        .agg(F.sort_array(F.collect_list("value")).alias("values"), F.count("*").alias("n_rows"))
-        .select(key, "n_rows", F.inline(F.array(final)))
-        .drop("low", "high", "is_done")
-    )
+def _clip_in_tasks(values: DataFrame, key: str, deviations: float) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        kept, n_passes = group["value"].to_numpy(), 0
+        while (is_far := abs(kept - kept.mean()) > deviations * kept.std() + MIN_DEVIATION).any():
+            kept, n_passes = kept[~is_far], n_passes + 1
+        return pa.table(
+            {
+                key: group[key][:1],
+                "n_rows": [len(group)],
+                "n_passes": pa.array([n_passes], pa.int32()),
+                "n_values": [len(kept)],
+                "mean": [kept.mean()],
+                "m2": [kept.var() * len(kept)],
+            }
+        )
+
+    key_type = values.schema[key].dataType.simpleString()
+    return values.groupBy(key).applyInArrow(clip, f"{key} {key_type}, {_RESULT}")
 
 
 def _clip_in_passes(values: DataFrame, sizes: DataFrame, key: str, deviations: float) -> DataFrame:
-    states, n_open = sizes.select(key, "n_rows", *_unbounded()), 1
+    # The first pass only takes the first summary, so the count of passes starts below 0.
+    start = {"low": -math.inf, "high": math.inf, "n_passes": -1, "n_values": -1, "is_done": False}
+    states, n_open = sizes.withColumns({name: F.lit(value) for name, value in start.items()}), 1
+
+    is_done = F.col("n_values") == F.col("n_before")
+    reach = deviations * F.sqrt(F.col("m2") / F.col("n_values")) + MIN_DEVIATION
+    following = {
+        "low": F.greatest("low", finite(F.col("mean") - reach)),
+        "high": F.least("high", finite(F.col("mean") + reach)),
+        "n_passes": F.col("n_passes") + (~is_done).cast("int"),
+        "is_done": is_done,
+    }
+    is_kept = F.col("value").between(F.col("low"), F.col("high"))
     while n_open:
         still_open = states.where(~F.col("is_done")).withColumnRenamed("n_values", "n_before")
-        kept = values.join(still_open, key).where(F.col("value").between(F.col("low"), F.col("high")))
-        summaries = kept.groupBy(key, "n_rows", "low", "high", "n_passes", "n_before").agg(
-            *summarize("value")[1:]
-        )
-        is_done = F.col("n_values") == F.col("n_before")
-        advanced = summaries.select(
-            key,
-            "n_rows",
-            *_narrowed(F.col, deviations),
-            (F.col("n_passes") + (~is_done).cast("int")).alias("n_passes"),
-            "n_values",
-            "mean",
-            "m2",
-            is_done.alias("is_done"),
-        )
-        states, n_open = materialize_and_count(
-            advanced.unionByName(states.where("is_done")), ~F.col("is_done")
+        advanced = (
+            values.join(still_open, key)
+            .where(is_kept)
+            .groupBy(key, "n_rows", "low", "high", "n_passes", "n_before")
+            .agg(*summarize("value")[1:])
+            .withColumns(following)
+            .drop("n_before")
+            .unionByName(states.where("is_done"), allowMissingColumns=True)
         )
+        states, n_open = materialize_and_count(advanced, ~F.col("is_done"))
     return states.drop("low", "high", "is_done")
+
+
+send_by_value(__name__)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from marketmill.runtime import materialize, materialize_and_count
 
-# The number of stored levels after which a search gathers them into one table.
-_MAX_OPEN_LEVELS = 32
+# A search drops its spent edges once its frontier is this many times smaller than what it reached.
+_PRUNING_RATIO = 24
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -85,22 +85,27 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, with its least ``depth``.
 
     ``parent`` is the smallest node one level up that links to it. ``edges`` is read once per
-    level, so pass a stored table.
+    level, so pass a stored table. When the frontier has dwindled, the edges into reached nodes are
+    dropped, so that a long thin tail of levels does not read the whole graph again and again.
     """
     no_parent = F.lit(None).cast(starts.schema[0].dataType)
     level = starts.toDF("node").select("node", F.lit(0).alias("depth"), no_parent.alias("parent"))
-    seen: list[DataFrame] = []
-    while True:
-        frontier, n_nodes = materialize_and_count(level)
-        if len(seen) == _MAX_OPEN_LEVELS:
-            seen = [materialize(reduce(DataFrame.union, seen))]
-        seen.append(frontier)
-        reached = reduce(DataFrame.union, seen)
-        if not n_nodes:
-            return reached
+    frontier, n_frontier = materialize_and_count(level.distinct())
+    # Of the reached levels, only the recent ones still have edges leading into them.
+    levels, recent, n_recent = [frontier], frontier, n_frontier
+    while n_frontier:
         level = (
             edges.join(frontier.select(F.col("node").alias("source"), "depth"), "source")
             .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
             .agg(F.min("source").alias("parent"))
-            .join(reached, "node", "left_anti")
+            .join(recent, "node", "left_anti")
         )
+        frontier, n_frontier = materialize_and_count(level)
+        levels.append(frontier)
+        if 0 < _PRUNING_RATIO * n_frontier < n_recent:
+            spent = recent.select(F.col("node").alias("target"))
+            edges = materialize(edges.join(spent, "target", "left_anti"))
+            recent, n_recent = frontier, n_frontier
+        else:
+            recent, n_recent = recent.union(frontier), n_recent + n_frontier
+    return reduce(DataFrame.union, levels)

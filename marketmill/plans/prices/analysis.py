@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.functions.moments import MIN_DEVIATION, pool, sharpe, summarize
+from marketmill.functions.moments import MIN_DEVIATION, sharpe, summarize
 from marketmill.functions.numbers import relative_change, round_score
 from marketmill.operators.clipping import clip_outliers
 from marketmill.operators.joins import salted_join
+from marketmill.operators.trailing import pool_trailing_days
 from marketmill.plans.prices import quotes
 from marketmill.plans.prices.quotes import QUOTE_KEY, by_day, month_start
 from marketmill.plans.ranking import factors
@@ -41,10 +42,8 @@ def rolling_scores(prices: DataFrame, days: int = 90, min_returns: int = 20) ->
     paired = factors.with_previous_value(prices.select(*QUOTE_KEY, "adj_close"), RETURN)
     change = relative_change(F.col("adj_close"), F.col("base"))
     daily = paired.groupBy(*QUOTE_KEY).agg(*summarize(change))
-    trailing = Window.partitionBy(TICKER).orderBy("day_no").rangeBetween(1 - days, 0)
-    pooled = daily.withColumn("day_no", F.unix_date("eod_date")).select(*QUOTE_KEY, *pool(trailing))
     enough = F.col("n_values") >= min_returns
-    return pooled.select(
+    return pool_trailing_days(daily, *QUOTE_KEY, days).select(
         *QUOTE_KEY,
         F.col("n_values").alias("n_returns"),
         F.when(enough, F.col("mean")).alias("avg_return"),

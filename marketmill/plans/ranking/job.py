@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from marketmill.plans.ranking.factors import (
     VALUATION_RANK,
     GrowthFactor,
 )
-from marketmill.runtime import concurrently, materialize
+from marketmill.runtime import concurrently, materialize, side_jobs
 from marketmill.sources.catalog import conform
 from marketmill.sources.output import OutputFolder
 
@@ -78,13 +78,13 @@ def main_spec(
     return RankingSpec((RETURN, REVENUE), further, valuation_date)
 
 
-class Ranking:
-    """One run of a ranking over ``tables``, which holds the inputs of ``spec`` by name.
+class RankingJob:
+    """A ranking of ``tables``, which holds the inputs of ``spec`` by name.
 
-    Each stage is computed when it is first asked for. With an ``output`` every stage replaces its
-    table there: ``<factor>_growth``, ``<factor>_scores``, ``positive_scores``, ``valuation``,
-    ``<factor>_ranks`` and ``ranking``. No stage reads what an earlier run left, so a rerun always
-    ends with the same tables. Without one, only per-ticker results are kept, in scratch space.
+    With an ``output`` every stage replaces its table there: ``<factor>_growth``,
+    ``<factor>_scores``, ``positive_scores``, ``valuation``, ``<factor>_ranks`` and ``ranking``. No
+    stage reads what an earlier run left, so a rerun always ends with the same tables. Without an
+    ``output`` only per-ticker results are kept, in scratch space.
 
     ``stored_valuation`` supplies the ratios in place of those of the valuation date.
     """
@@ -113,47 +113,30 @@ class Ranking:
         is_valued = self.spec.valuation_date or self._stored_valuation is not None
         return columns | {VALUATION: VALUATION_RANK} if is_valued else columns
 
-    @cached_property
-    def scores(self) -> dict[str, DataFrame]:
-        """The score table of each growth factor and the table of ratios, by factor name."""
+    def run(self) -> DataFrame:
+        """Run all stages. Returns the tickers that hold every rank, with their ``norm_rank``.
+
+        Lower is better. Ranks keep the gaps that the dropped tickers leave, and a ticker with
+        several ratios has a row for each.
+        """
+        ranks = self._rank(self.score())
+        with side_jobs(self._spark) as start:
+            start(self._store_rank_tables, ranks)
+            return self._combine(ranks)
+
+    def score(self) -> dict[str, DataFrame]:
+        """Run the first stage only. Returns each factor's scores, or ratios, by factor name."""
         stages = {f.name: partial(self._score, f) for f in self.spec.growth_factors}
         if VALUATION in self.rank_columns:
             stages[VALUATION] = self._value
         return dict(zip(stages, concurrently(self._spark, *stages.values())))
 
-    @cached_property
-    def ranks(self) -> DataFrame:
-        """All rank tables in one: ``factor``, ``idx``, ticker and ``score``."""
-        required = {factor.name: self.scores[factor.name] for factor in self.spec.required}
-        further = {factor.name: self.scores[factor.name] for factor in self.spec.further}
-        positive = self._keep("positive_scores", positive_scores(required))
-        entries = rank_entries(positive, further, self.scores.get(VALUATION))
-        ranks = materialize(rank_by_factor(entries))
-        if self._output:
-            tables = {n: ranks.where(F.col("factor") == n).drop("factor") for n in self.rank_columns}
-            writes = (partial(self._keep, f"{name}_ranks", rows) for name, rows in tables.items())
-            concurrently(self._spark, *writes)
+    def rank(self) -> DataFrame:
+        """Run the first two stages. Returns all places: ``factor``, ``idx``, ticker, ``score``."""
+        ranks = self._rank(self.score())
+        self._store_rank_tables(ranks)
         return ranks
 
-    @cached_property
-    def combined(self) -> DataFrame:
-        """The tickers that hold every rank, with ``norm_rank``; lower is better.
-
-        Ranks keep the gaps that the dropped tickers leave. A ticker with several ratios has a row
-        for each.
-        """
-        columns = {factor.name: factor.rank_column for factor in self.spec.growth_factors}
-        rows = best_places(self.ranks, columns).dropna()
-        if VALUATION in self.rank_columns:
-            places = self.ranks.where(F.col("factor") == VALUATION)
-            places = places.select(TICKER, F.col("idx").alias(VALUATION_RANK))
-            rows = salted_join(places, rows, TICKER)
-        ranks = [F.col(column) for column in self.rank_columns.values()]
-        rows = rows.select(TICKER, *ranks, self.spec.norm(*ranks).alias("norm_rank"))
-        if self._output:
-            return self._output.replace_table("ranking", rows, cluster_by=["norm_rank", TICKER])
-        return rows
-
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         return self._output.replace_table(name, rows) if self._output else materialize(rows)
 
@@ -172,6 +155,34 @@ class Ranking:
         ratios = factors.price_to_earnings(prices, earnings, self.spec.valuation_date)
         return self._keep("valuation", ratios)
 
+    def _rank(self, scores: Mapping[str, DataFrame]) -> DataFrame:
+        required = {factor.name: scores[factor.name] for factor in self.spec.required}
+        further = {factor.name: scores[factor.name] for factor in self.spec.further}
+        positive = self._keep("positive_scores", positive_scores(required))
+        return materialize(rank_by_factor(rank_entries(positive, further, scores.get(VALUATION))))
+
+    def _store_rank_tables(self, ranks: DataFrame) -> None:
+        if self._output:
+            self._output.replace_tables(
+                {f"{name}_ranks": _places_in(ranks, name) for name in self.rank_columns}
+            )
+
+    def _combine(self, ranks: DataFrame) -> DataFrame:
+        columns = {factor.name: factor.rank_column for factor in self.spec.growth_factors}
+        rows = best_places(ranks, columns).dropna()
+        if VALUATION in self.rank_columns:
+            places = _places_in(ranks, VALUATION).select(TICKER, F.col("idx").alias(VALUATION_RANK))
+            rows = salted_join(places, rows, TICKER)
+        held = [F.col(column) for column in self.rank_columns.values()]
+        rows = rows.select(TICKER, *held, self.spec.norm(*held).alias("norm_rank"))
+        if self._output:
+            return self._output.replace_table("ranking", rows, cluster_by=["norm_rank", TICKER])
+        return rows
+
+
+def _places_in(ranks: DataFrame, factor: str) -> DataFrame:
+    return ranks.where(F.col("factor") == factor).drop("factor")
+
 
 def positive_scores(scores: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
     """The tickers whose rounded scores are all above 0, with one column per factor."""

@@ -48,9 +48,9 @@ def fit_rank_weights(
     """
     prices = tables[RETURN.table]
     known = {**tables, RETURN.table: prices.where(F.col("eod_date") <= day)}
-    ranking = job.Ranking(known, job.main_spec(day))
+    ranking = job.RankingJob(known, job.main_spec(day))
     terms = list(ranking.rank_columns.values())
-    tickers = job.best_row_per_ticker(ranking.combined)
+    tickers = job.best_row_per_ticker(ranking.run())
     examples = tickers.join(returns_after(prices, day), TICKER, "left")
 
     values = [F.when(F.isnotnull("target"), F.col(name)) for name in (*terms, "target")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketmill.plans.ranking import factors, history, models, reports, tuning
 from marketmill.plans.ranking.factors import EARNINGS, FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
-from marketmill.plans.ranking.job import Ranking, RankingSpec, main_spec, two_factor_spec
+from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.catalog import read_table, read_tables
 from marketmill.sources.jdbc import Database
@@ -28,9 +28,9 @@ FOUR_FACTORS = main_spec(VALUATION_DATE)
 SIX_FACTORS = main_spec(VALUATION_DATE, net_margin=True, earnings_growth=True)
 
 
-def _ranking(spark: SparkSession, data_dir: str, spec: RankingSpec, stored: bool = False) -> Ranking:
+def _job(spark: SparkSession, data_dir: str, spec: RankingSpec, stored: bool = False) -> RankingJob:
     output = OutputFolder.scratch(spark) if stored else None
-    return Ranking(read_tables(spark, data_dir, spec.inputs), spec, output)
+    return RankingJob(read_tables(spark, data_dir, spec.inputs), spec, output)
 
 
 def _per_factor(
@@ -53,17 +53,17 @@ def _scores(table: DataFrame, factor: GrowthFactor) -> DataFrame:
 
 def four_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: ranks on returns, revenue growth, cash-flow growth and price to earnings."""
-    return _ranking(spark, data_dir, FOUR_FACTORS, stored=True).combined
+    return _job(spark, data_dir, FOUR_FACTORS, stored=True).run()
 
 
 def two_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks on returns since a start date and on revenue growth, combined into one distance."""
-    return _ranking(spark, data_dir, TWO_FACTORS, stored=True).combined.select(TICKER, "norm_rank")
+    return _job(spark, data_dir, TWO_FACTORS, stored=True).run().select(TICKER, "norm_rank")
 
 
 def six_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main ranking with net-margin growth and earnings growth switched on."""
-    return _ranking(spark, data_dir, SIX_FACTORS, stored=True).combined
+    return _job(spark, data_dir, SIX_FACTORS, stored=True).run()
 
 
 def ranking_with_stored_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +71,12 @@ def ranking_with_stored_valuation(spark: SparkSession, data_dir: str) -> DataFra
     output, spec = OutputFolder.scratch(spark), main_spec(valuation_date=None)
     output.replace_table("stored_ratios", price_to_earnings(spark, data_dir, STORED_VALUATION_DATE))
     tables = read_tables(spark, data_dir, spec.inputs)
-    return Ranking(tables, spec, output, output.read_table("stored_ratios")).combined
+    return RankingJob(tables, spec, output, output.read_table("stored_ratios")).run()
 
 
 def factor_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six complete rank tables, with the tickers that the final ranking loses."""
-    return _ranking(spark, data_dir, SIX_FACTORS, stored=True).ranks
+    return _job(spark, data_dir, SIX_FACTORS, stored=True).rank()
 
 
 def return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,8 @@ def price_to_earnings(
 
 def ranking_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best tickers of the main ranking, as published in a delimited file."""
-    ranking = _ranking(spark, data_dir, FOUR_FACTORS)
-    return reports.publish_leaderboard(ranking.combined, OutputFolder.scratch(spark))
+    ranking = _job(spark, data_dir, FOUR_FACTORS)
+    return reports.publish_leaderboard(ranking.run(), OutputFolder.scratch(spark))
 
 
 def database_ranking_publish(
@@ -119,27 +119,27 @@ def database_ranking_publish(
     """A database table after the two-factor ranking was published and then published anew."""
     database = database or Database.embedded(spark)
     tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
-    runs = (Ranking(tables, two_factor_spec(day)) for day in (START_DATE, REPUBLISHED_START_DATE))
-    for combined in concurrently(spark, *(partial(getattr, run, "combined") for run in runs)):
+    specs = map(two_factor_spec, (START_DATE, REPUBLISHED_START_DATE))
+    for combined in concurrently(spark, *(RankingJob(tables, spec).run for spec in specs)):
         published = reports.publish_to_database(combined, database, table)
     return published
 
 
 def ranking_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ticker missing from the main ranking, where it dropped out."""
-    ranking = _ranking(spark, data_dir, FOUR_FACTORS)
-    return reports.exclusions(ranking.inputs, ranking.scores, VALUATION_DATE)
+    ranking = _job(spark, data_dir, FOUR_FACTORS)
+    return reports.exclusions(ranking.inputs, ranking.score(), VALUATION_DATE)
 
 
 def factor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each two of the six factors agree."""
-    ranking = _ranking(spark, data_dir, SIX_FACTORS)
-    return reports.rank_correlations(ranking.ranks, list(ranking.rank_columns))
+    ranking = _job(spark, data_dir, SIX_FACTORS)
+    return reports.rank_correlations(ranking.rank(), list(ranking.rank_columns))
 
 
 def rank_pareto_fronts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that none beats on all four ranks, and the next four such layers."""
-    return reports.fronts(_ranking(spark, data_dir, FOUR_FACTORS).combined)
+    return reports.fronts(_job(spark, data_dir, FOUR_FACTORS).run())
 
 
 def approx_factor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def factor_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers grouped into styles by their return, revenue and cash-flow scores."""
-    scores = _ranking(spark, data_dir, main_spec(valuation_date=None)).scores
+    scores = _job(spark, data_dir, main_spec(valuation_date=None)).score()
     return models.cluster_styles(scores, OutputFolder.scratch(spark))
 
 

@@ -71,25 +71,32 @@ def run_trials(
     weights = constant_array(candidates, "array<double>")
     squares = (F.col(name).cast("double") * F.col(name) for name in FACTORS)
     norm = sum(F.get("weights", index) * square for index, square in enumerate(squares))
+    # If a whole portfolio has no rank worse than r, no weighting picks a norm above that of r.
+    # That spares sorting most tickers, at the cost of one broadcast row per month end.
+    all_rounders = _first(places, size, [AS_OF], F.greatest(*FACTORS))
+    bounds = all_rounders.groupBy(AS_OF).agg((F.max(F.greatest(*FACTORS)) + 1.0).alias("r"))
+    total_weight = sum(F.get("weights", index) for index in range(len(FACTORS)))
     scored = (
         places.join(forward, [AS_OF, TICKER], "left")
+        .join(F.broadcast(bounds), AS_OF)
         .repartition(shuffle_partitions(places.sparkSession), TICKER)
         .select("*", F.posexplode(weights).alias("candidate", "weights"))
+        .where(norm <= total_weight * F.col("r") * F.col("r"))
         .select("candidate", AS_OF, TICKER, norm.alias("norm"), "forward_return")
     )
-    # Spark applies the limit on a row number before the shuffle too, so the groups stay small.
-    place = F.row_number().over(Window.partitionBy("candidate", AS_OF).orderBy("norm", TICKER))
-    return (
-        scored.withColumn("place", place)
-        .where(F.col("place") <= size)
-        .groupBy("candidate", AS_OF)
-        .agg(
-            F.count("forward_return").alias("n_priced"),
-            round_score(F.avg("forward_return")).alias("test_return"),
-        )
+    portfolios = _first(scored, size, ["candidate", AS_OF], F.col("norm"))
+    return portfolios.groupBy("candidate", AS_OF).agg(
+        F.count("forward_return").alias("n_priced"),
+        round_score(F.avg("forward_return")).alias("test_return"),
     )
 
 
+def _first(rows: DataFrame, size: int, per: Sequence[str], order: Column) -> DataFrame:
+    # Spark applies the limit on a row number before the shuffle too, so the groups stay small.
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(order, TICKER))
+    return rows.withColumn("place", place).where(F.col("place") <= size)
+
+
 def walk_forward(trials: DataFrame, min_months: int) -> DataFrame:
     """Each month's trial of the candidate with the best mean return over the earlier months.
 

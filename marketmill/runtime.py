@@ -5,9 +5,10 @@ from __future__ import annotations
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +24,8 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_ROWS_SETTING = "spark.marketmill.smallGroupRows"
 DEFAULT_GROUP_ROWS = 25_000
+SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
+MAX_SIDE_JOBS = 16
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -89,12 +92,30 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     return materialize(rows.observe(written, counted)), written.get["n"]
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``start(action, *arguments)``, which runs a Spark action while the block goes on.
+
+    The block ends when all such actions have, and raises the error of any that failed.
+    """
+    started: list[Future] = []
+
+    def start(action: Callable, *arguments) -> Future:
+        inheriting = inheritable_thread_target(spark)(partial(action, *arguments))
+        started.append(pool.submit(copy_context().run, inheriting))
+        return started[-1]
+
+    with ThreadPoolExecutor(MAX_SIDE_JOBS) as pool:
+        yield start
+    for job in started:
+        job.result()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
-        running = [pool.submit(copy_context().run, action) for action in inheriting]
-        return [action.result() for action in running]
+    with side_jobs(spark) as start:
+        jobs = [start(action) for action in actions]
+    return [job.result() for job in jobs]
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -105,9 +126,15 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores, ahead of costly parsing."""
+    """Deal out a few small files over all cores, ahead of costly parsing.
+
+    Spark sizes its tasks by bytes, so it would leave most cores idle. Larger inputs stay in place.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    n_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if n_bytes < cores * SMALL_INPUT_BYTES_PER_CORE and 0 < len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
