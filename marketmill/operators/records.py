@@ -3,6 +3,9 @@
 A table of files has one row per file: ``file_id``, its dialect in ``sep_char``, ``quote_char`` and
 ``escape_char``, the number of preamble lines in ``skip_lines`` and its text in ``body``. Reading it
 needs no shuffle.
+
+A large file may be spread over several rows of whole records. Such parts also have the number of
+``records_before`` them and the file's ``first_record``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from marketmill.functions.arrays import let
 from marketmill.runtime import spread, with_columns_once
 
 DIALECT_COLUMNS = ("sep_char", "quote_char", "escape_char")
+PART_COLUMNS = ("records_before", "first_record")
 FAULTS = ("no_body", "bad_dialect", "cut_off")
 
 
@@ -72,20 +76,32 @@ def file_records(
     its fields, once per file, goes with the other records as ``header``.
     """
     split = split_files(files)
+    kept = [c for c in split.columns if c not in ("records", "rules", "status", *PART_COLUMNS)]
     if read_header:
-        first = fields_of(F.get("records", 0))
-        split = with_columns_once(split, header=let(first, read_header))
-    kept = [c for c in split.columns if c not in ("records", "rules", "status")]
-    records = split.select(*kept, "rules", F.posexplode("records").alias("index", "record"))
-    if read_header:
-        records = records.where(F.col("index") > 0)
-    return records.select(
-        *kept, (F.col("index") + 1).alias("record_no"), fields_of(F.col("record")).alias("fields")
+        first = F.get("records", 0)
+        first = F.coalesce("first_record", first) if has_parts(files) else first
+        split = with_columns_once(split, header=let(fields_of(first), read_header))
+        kept.append("header")
+    records = split.select("*", F.posexplode("records").alias("index", "record")).select(
+        *kept,
+        (records_before(files) + F.col("index") + 1).alias("record_no"),
+        fields_of(F.col("record")).alias("fields"),
     )
+    return records.where(F.col("record_no") > 1) if read_header else records
 
 
 def file_faults(files: DataFrame) -> DataFrame:
     """The files that are unreadable or cut off, the latter with the number of the open record."""
     faulty = split_files(files).where(F.col("status").isin(*FAULTS))
-    open_record = F.when(F.col("status") == "cut_off", F.size("records") + 1)
-    return faulty.withColumn("record_no", open_record).drop("records", "rules")
+    following = records_before(files) + F.size("records") + 1
+    open_record = F.when(F.col("status") == "cut_off", following)
+    return faulty.withColumn("record_no", open_record).drop("records", "rules", *PART_COLUMNS)
+
+
+def has_parts(files: DataFrame) -> bool:
+    return set(PART_COLUMNS) <= set(files.columns)
+
+
+def records_before(files: DataFrame) -> Column:
+    """The number of its file's records that come before a row of ``files``."""
+    return F.zeroifnull("records_before") if has_parts(files) else F.lit(0)

@@ -16,7 +16,14 @@ from marketmill.functions.delimited import (
     split_at_commas,
 )
 from marketmill.operators.joins import salted_join
-from marketmill.operators.records import fields_of, file_faults, file_records, split_files
+from marketmill.operators.records import (
+    fields_of,
+    file_faults,
+    file_records,
+    has_parts,
+    records_before,
+    split_files,
+)
 from marketmill.runtime import concurrently, materialize, with_columns_once
 from marketmill.sources.output import OutputFolder
 
@@ -62,17 +69,23 @@ def convert_files(
     ``folder_per_file`` puts each file below its own ``file_id=<id>``.
     """
     rewritten = F.transform("records", lambda record: format_fields(fields_of(record), dialect))
-    converted = materialize(split_files(files).select("file_id", rewritten.alias("records")))
-    by = ["file_id"] if folder_per_file else []
+    split = split_files(files)
+    converted = materialize(
+        split.select("file_id", records_before(files).alias("before"), rewritten.alias("records"))
+    )
     texts = converted.where(F.size("records") > 0)
+    if has_parts(files):
+        texts = texts.orderBy("file_id", "before")
+    by = ["file_id"] if folder_per_file else []
     texts = texts.select(*by, F.array_join("records", dialect.line_end))
     concurrently(
         output.spark,
         partial(output.replace_text, "converted", texts, dialect.line_end, by),
         partial(output.replace_table, "faults", file_faults(files)),
     )
-    records = converted.select("file_id", F.posexplode("records").alias("index", "out_record"))
-    return records.select("file_id", (F.col("index") + 1).alias("record_no"), "out_record")
+    records = converted.select("*", F.posexplode("records").alias("index", "out_record"))
+    record_no = F.col("before") + F.col("index") + 1
+    return records.select("file_id", record_no.alias("record_no"), "out_record")
 
 
 def quarantine_malformed(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ from marketmill.operators.binding import (
     trimming,
 )
 from marketmill.operators.records import file_faults, file_records
-from marketmill.plans.ranking.factors import TRAILING_PERIOD, YEAR_END
-from marketmill.runtime import concurrently, materialize, with_columns_once
+from marketmill.plans.factors import TRAILING_PERIOD, YEAR_END
+from marketmill.runtime import materialize, side_jobs, with_columns_once
 from marketmill.sources.output import OutputFolder
 
 ORDERS = Binding("name string, id string, order_number string, num int")
@@ -75,14 +76,11 @@ def import_files(
     Replaces the typed table ``name``, ``<name>_refused`` with each refused file's first bad record
     and ``<name>_faults`` with the files that were unreadable or cut off.
     """
-
-    def store_rows() -> DataFrame:
+    with side_jobs(output.spark) as start:
+        start(output.replace_table, f"{name}_faults", file_faults(files))
         rows, refused = refuse_bad_files(bind_by_header(files, binding, mapping))
-        writes = {name: rows, f"{name}_refused": refused}
-        return output.replace_tables(writes)[name]
-
-    store_faults = partial(output.replace_table, f"{name}_faults", file_faults(files))
-    return concurrently(output.spark, store_rows, store_faults)[0]
+        start(output.replace_table, f"{name}_refused", refused)
+        return output.replace_table(name, rows)
 
 
 def import_orders(files: DataFrame, output: OutputFolder) -> DataFrame:
@@ -134,24 +132,33 @@ def statement_fields(position: Column, header: Column) -> Column:
     )
 
 
-def import_statements(
+def statement_figures(
     files: DataFrame, mapping: FieldMapping = statement_fields, binding: Binding = STATEMENTS
 ) -> DataFrame:
     """Turn wide statement files into one row per item and period, flagging the bad amounts."""
     cells = bind_by_header(files, binding, mapping, repeating="amount")
-    return cells.select(
-        "file_id",
-        "record_no",
-        "field_no",
-        *(name for name in binding.columns.names if name != "amount"),
-        trim("field_header").alias("period"),
-        "amount",
-        F.isnotnull("bad_column").alias("is_bad"),
-    )
+    described = {"period": trim("field_header"), "is_bad": F.isnotnull("bad_column")}
+    return cells.withColumns(described).drop("field_header", "bad_column")
 
 
-def import_addresses(files: DataFrame) -> DataFrame:
-    """Import headerless address files, whose addresses span several lines."""
-    names = ADDRESSES.columns.names
-    bound = bind_by_position(file_records(files), names, ADDRESSES)
-    return bound.select("file_id", "record_no", *names)
+def addresses(files: DataFrame) -> DataFrame:
+    """The rows of headerless address files, whose addresses span several lines."""
+    bound = bind_by_position(file_records(files), ADDRESSES.columns.names, ADDRESSES)
+    return bound.drop("fields", "bad_column")
+
+
+def _import_all(
+    name: str, read: Callable[[DataFrame], DataFrame], files: DataFrame, output: OutputFolder
+) -> DataFrame:
+    """An import that refuses no file: replaces ``name`` and ``<name>_faults``."""
+    return output.replace_tables({name: read(files), f"{name}_faults": file_faults(files)})[name]
+
+
+FEEDS: dict[str, Callable[[DataFrame, OutputFolder], DataFrame]] = {
+    "orders": import_orders,
+    "prices": import_prices,
+    "statements": partial(_import_all, "statements", statement_figures),
+    "addresses": partial(_import_all, "addresses", addresses),
+    "records": partial(_import_all, "records", file_records),
+}
+"""The import for each kind of file. ``records`` takes any file and leaves its fields as text."""

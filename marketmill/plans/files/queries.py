@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions.delimited import OutputDialect, split_fields, split_fields_strictly
-from marketmill.plans.files import exports, handling, imports
+from marketmill.plans.factors import FISCAL_FACTORS, TICKER
+from marketmill.plans.files import exports, handling, imports, statements
 from marketmill.runtime import spread
-from marketmill.sources.catalog import read_feed, read_table
+from marketmill.sources.catalog import read_feed, read_table, read_tables
 from marketmill.sources.delimited import export_table
 from marketmill.sources.output import OutputFolder
 
+RECORD_KEY = ("file_id", "record_no")
 ENTRY_TEXT_COLUMNS = ("entry_id", "account_name", "currency_code", "remarks")
 INTERCHANGE_NAMES = {
     "entry_id": "entry",
@@ -46,7 +48,7 @@ def order_import_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the order files that hold no bad value."""
     files = read_feed(spark, data_dir, "orders")
     orders = imports.import_orders(files, OutputFolder.scratch(spark))
-    return orders.select("file_id", "record_no", *imports.ORDERS.columns.names)
+    return orders.select(*RECORD_KEY, *imports.ORDERS.columns.names)
 
 
 def order_import_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +61,26 @@ def price_import_by_translation(spark: SparkSession, data_dir: str) -> DataFrame
     """The rows of the second source's sound price files, in the price schema."""
     files = read_feed(spark, data_dir, "prices")
     prices = imports.import_prices(files, OutputFolder.scratch(spark))
-    return prices.select("file_id", "record_no", *imports.PRICES.columns.names)
+    return prices.select(*RECORD_KEY, *imports.PRICES.columns.names)
 
 
 def statement_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement files as one row per ticker, item and period."""
-    return imports.import_statements(read_feed(spark, data_dir, "statements"))
+    figures = imports.statement_figures(read_feed(spark, data_dir, "statements"))
+    return figures.select(*RECORD_KEY, "field_no", TICKER, "item", "period", "amount", "is_bad")
+
+
+def imported_statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the statement files insert into, confirm of or restate in the fiscal tables."""
+    figures = imports.statement_figures(read_feed(spark, data_dir, "statements"))
+    tables = read_tables(spark, data_dir, [factor.table for factor in FISCAL_FACTORS])
+    return statements.merge_statements(figures, tables, OutputFolder.scratch(spark))
 
 
 def address_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, address and email of each record of the address files."""
-    return imports.import_addresses(read_feed(spark, data_dir, "addresses"))
+    addresses = imports.addresses(read_feed(spark, data_dir, "addresses"))
+    return addresses.select(*RECORD_KEY, *imports.ADDRESSES.columns.names)
 
 
 def _split_messages(spark: SparkSession, data_dir: str, fields: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from marketmill.plans.funding.crawl import FETCH_ORDER, is_document, stored_fetc
 from marketmill.runtime import materialize, spread
 
 TOTAL_TYPE = "decimal(28,2)"
+IDENTITY_COLUMNS = ("json_url", "homepage_url", "company_name", "city")
 TRACKED_COLUMNS = ("company_name", "city", "number_of_employees", "total_money_raised", "n_rounds")
 
 # How a stated total such as $5.25M is written.
@@ -148,24 +149,27 @@ def profile_history(fetches: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_groups(profiles: DataFrame) -> DataFrame:
-    """Group the profiles that share a site, or a name and a city, directly or through others.
+def duplicates(profiles: DataFrame) -> DataFrame:
+    """Map each ``json_url`` that repeats a company to the company's smallest, its ``group_url``.
 
-    The profiles that share a value are each linked to the smallest of them, not to one another,
-    so a parked homepage used by many adds one edge per profile.
+    Profiles describe the same company if they share a site, or a name and a city, directly or
+    through others. Those that share a value are each linked to the smallest of them, not to one
+    another, so a parked homepage used by many adds one edge per profile. Pass a stored table.
     """
-    site = F.regexp_replace(ascii_lower("homepage_url"), r"\A(?:https?://)?(?:www\.)?", "")
-    traits = F.array(
-        F.array(F.rtrim(site, F.lit("/"))), F.array(ascii_lower("company_name"), ascii_lower("city"))
-    )
-    usable = F.filter(traits, lambda parts: F.forall(parts, lambda part: part != ""))
-    companies = materialize(profiles.select("json_url", usable.alias("traits")))
-
-    holders = companies.select(F.col("json_url").alias("source"), F.explode("traits").alias("trait"))
+    address = F.regexp_replace(ascii_lower("homepage_url"), r"\A(?:https?://)?(?:www\.)?", "")
+    site = F.array(F.rtrim(address, F.lit("/")))
+    name_and_city = F.array(ascii_lower("company_name"), ascii_lower("city"))
+    traits = F.filter(F.array(site, name_and_city), lambda t: F.forall(t, lambda part: part != ""))
+    holders = profiles.select(F.col("json_url").alias("source"), F.explode(traits).alias("trait"))
     firsts = holders.groupBy("trait").agg(F.min("source").alias("target"), F.count("*").alias("n"))
     edges = salted_join(holders, firsts.where(F.col("n") > 1), "trait").select("source", "target")
-    merged = connected_components(edges).toDF("json_url", "group_url")
+    return connected_components(edges).toDF("json_url", "group_url")
 
+
+def duplicate_groups(profiles: DataFrame) -> DataFrame:
+    """Each profile with the ``group_url`` and ``group_size`` of its company."""
+    companies = materialize(profiles.select(*IDENTITY_COLUMNS))
+    merged = duplicates(companies)
     sizes = merged.groupBy("group_url").agg((F.count("*") + 1).alias("group_size"))
     leaders = companies.join(merged, "json_url", "left_anti")
     leaders = leaders.select("json_url", F.col("json_url").alias("group_url"))
@@ -173,3 +177,28 @@ def duplicate_groups(profiles: DataFrame) -> DataFrame:
         leaders.join(sizes, "group_url", "left").fillna(1)
     )
     return members.select("json_url", "group_url", "group_size")
+
+
+def totals_without_duplicates(parsed: DataFrame) -> DataFrame:
+    """Funding per currency and year, counting once what several entries of a company report.
+
+    Rounds are the same if their amount, currency, year and date are. Equal rounds within one entry
+    are taken as real, so a company counts as many of them as its fullest entry has.
+    """
+    valid = materialize(parsed.where(F.isnull("fault")).drop("html", "lost_rounds"))
+    year = ["currency_code", "funded_year"]
+    same_round = [*year, "amount", "funded_on"]
+    reported = documents.typed_rounds(valid).dropna(subset=year).groupBy("json_url", *same_round)
+    counted = (
+        reported.count()
+        .join(duplicates(valid), "json_url", "left")
+        .groupBy(F.coalesce("group_url", "json_url").alias("company"), *same_round)
+        .agg(F.max("count").alias("n"), (F.sum("count") - F.max("count")).alias("n_repeats"))
+    )
+    return counted.groupBy(*year).agg(
+        F.count_distinct("company").alias("n_companies"),
+        F.sum("n").alias("n_rounds"),
+        F.sum(F.col("n") * F.col("amount")).cast(TOTAL_TYPE).alias("total_amount"),
+        F.sum("n_repeats").alias("n_repeated_rounds"),
+        F.sum(F.col("n_repeats") * F.col("amount")).cast(TOTAL_TYPE).alias("repeated_amount"),
+    )

@@ -52,10 +52,8 @@ def stored_fetches(fetches: DataFrame) -> DataFrame:
 
 def latest_pages(fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest stored ``html`` of each ``url``, or of those in the single column of ``urls``."""
-    pages = latest(stored_fetches(fetches), ["url"], FETCH_ORDER).select("url", "html")
-    if urls is not None:
-        pages = pages.join(urls.toDF("url").distinct(), "url", "left_semi")
-    return spread(pages)
+    pages = spread(latest(stored_fetches(fetches), ["url"], FETCH_ORDER).select("url", "html"))
+    return pages if urls is None else pages.join(urls.toDF("url").distinct(), "url", "left_semi")
 
 
 def url_states(fetches: DataFrame, *columns: str) -> DataFrame:

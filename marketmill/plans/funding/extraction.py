@@ -15,7 +15,8 @@ Stages hand over through the tables, so a comma or quote in a name cannot lose a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,65 +26,75 @@ from marketmill.operators.joins import salted_join
 from marketmill.plans.funding import documents, listings
 from marketmill.plans.funding.crawl import Directory, latest_pages
 from marketmill.plans.funding.documents import EXPORTED_COMPANY_COLUMNS, ROUND_KEYS
-from marketmill.runtime import concurrently, materialize, with_columns_once
+from marketmill.runtime import materialize, side_jobs, with_columns_once
 from marketmill.sources.delimited import write_records
 from marketmill.sources.output import OutputFolder
 
 STAGES = ("companies", "links", "rounds")
 EXPORT_COLUMNS = (*EXPORTED_COMPANY_COLUMNS, *ROUND_KEYS)
-LIST_DIALECT = OutputDialect(escape=None)
+
+# The delimited files of each stage: their name, columns and dialect.
+_FILES = {
+    "companies": ("company_list", ("company_name", "company_url"), OutputDialect(escape=None)),
+    "links": ("link_list", ("company_name", "company_url", "json_url"), OutputDialect(escape=None)),
+    "rounds": ("funding_export", EXPORT_COLUMNS, OutputDialect()),
+}
 
 
 def extract_funding(
-    fetches: DataFrame, directory: Directory, output: OutputFolder, start_at: str = STAGES[0]
-) -> DataFrame:
-    """Run the stages from ``start_at`` on, taking earlier results from ``output``."""
-    if start_at not in STAGES:
-        raise ValueError(f"start_at must be one of {STAGES}")
-    if start_at == "companies":
-        links = store_links(store_companies(fetches, directory, output), fetches, directory, output)
-    elif start_at == "links":
-        links = store_links(output.read_table("companies"), fetches, directory, output)
-    else:
-        links = output.read_table("links")
-    rounds, rejects = linked_rounds(links.select("json_url", "company_url"), fetches)
-    return _store_rounds(rounds.select(*EXPORT_COLUMNS), rejects, output)
-
-
-def store_companies(fetches: DataFrame, directory: Directory, output: OutputFolder) -> DataFrame:
-    """The first stage: list each company's name and page."""
-    companies, rejects = listings.list_companies(fetches, directory)
-    listed = ("company_name", "company_url")
-    return _store_stage(output, "companies", companies, rejects, "company_list", listed, LIST_DIALECT)
-
-
-def store_links(
-    companies: DataFrame, fetches: DataFrame, directory: Directory, output: OutputFolder
+    fetches: DataFrame,
+    directory: Directory,
+    output: OutputFolder,
+    start_at: str = STAGES[0],
+    stop_after: str = STAGES[-1],
 ) -> DataFrame:
-    """The second stage: find the links to documents on each company's page."""
-    links, rejects = listings.find_document_links(companies, fetches, directory)
-    return _store_stage(output, "links", links, rejects, "link_list", links.columns, LIST_DIALECT)
+    """Run a span of the stages and return the table of the last one.
 
-
-def extract_from_link_lines(lines: DataFrame, fetches: DataFrame, output: OutputFolder) -> DataFrame:
+    A run that starts at a later stage takes the table of the stage before from ``output``.
+    """
+    if start_at not in STAGES or stop_after not in STAGES[STAGES.index(start_at) :]:
+        raise ValueError(f"the stages are {', '.join(STAGES)}, in this order")
+    first, last = STAGES.index(start_at), STAGES.index(stop_after)
+
+    def read_documents(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rounds, rejects = linked_rounds(links.select("json_url", "company_url"), fetches)
+        return rounds.select(*EXPORT_COLUMNS), rejects
+
+    steps = {
+        "companies": lambda _: listings.list_companies(fetches, directory),
+        "links": lambda companies: listings.find_document_links(companies, fetches, directory),
+        "rounds": read_documents,
+    }
+    table = output.read_table(STAGES[first - 1]) if first else None
+    with _stage_store(output) as store:
+        for stage in STAGES[first : last + 1]:
+            table = store(stage, *steps[stage](table))
+    return table
+
+
+def extract_from_link_lines(
+    lines: DataFrame, fetches: DataFrame, output: OutputFolder
+) -> DataFrame:
     """The last stage for a link file kept elsewhere, with the url in each line's third field."""
     links = materialize(document_links(lines))
-    rounds, rejects = linked_rounds(links.where(F.isnull("reason")).drop("reason"), fetches)
-    lost_lines = links.where(F.isnotnull("reason")).join(lines, "line_id")
+    usable = links.where(F.isnull("reason")).select("line_id", "json_url")
+    rounds, rejects = linked_rounds(usable, fetches)
+    lost_lines = links.where(F.isnotnull("reason"))
     lost_lines = lost_lines.select("line_id", "reason", F.col("line_text").alias("raw_text"))
     rejects = rejects.unionByName(lost_lines, allowMissingColumns=True)
-    return _store_rounds(rounds.select("line_id", "round_no", *EXPORT_COLUMNS), rejects, output)
+    with _stage_store(output) as store:
+        return store("rounds", rounds.select("line_id", "round_no", *EXPORT_COLUMNS), rejects)
 
 
 def document_links(lines: DataFrame) -> DataFrame:
-    """Each link line's ``json_url``, or the ``reason`` why it has none."""
+    """Add each link line's ``json_url``, or the ``reason`` why it has none."""
     split = with_columns_once(lines, fields=split_fields(F.col("line_text")))
     reason = (
         F.when(F.isnull("line_text"), "no_text")
         .when(F.isnull("fields"), "open_quote")
         .when(F.size("fields") < 3, "too_few_fields")
     )
-    return split.select("line_id", F.get("fields", 2).alias("json_url"), reason.alias("reason"))
+    return split.withColumns({"json_url": F.get("fields", 2), "reason": reason}).drop("fields")
 
 
 def linked_rounds(links: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,27 +127,16 @@ def quarantine_documents(fetches: DataFrame, output: OutputFolder) -> DataFrame:
     return output.replace_table("rejects/documents", documents.rejects_of(parsed, "json_url"))
 
 
-def _store_rounds(rounds: DataFrame, rejects: DataFrame, output: OutputFolder) -> DataFrame:
-    return _store_stage(
-        output, "rounds", rounds, rejects, "funding_export", EXPORT_COLUMNS, OutputDialect()
-    )
-
-
-def _store_stage(
-    output: OutputFolder,
-    stage: str,
-    rows: DataFrame,
-    rejects: DataFrame,
-    file_name: str,
-    file_columns: Sequence[str],
-    dialect: OutputDialect,
-) -> DataFrame:
-    def store_rows() -> DataFrame:
-        stored = output.replace_table(stage, rows)
-        write_records(stored.select(*file_columns), output, file_name, dialect)
-        return stored
+@contextmanager
+def _stage_store(output: OutputFolder) -> Iterator[Callable[..., DataFrame]]:
+    """Gives ``store(stage, rows, rejects)``, which returns as soon as the table is stored."""
+    with side_jobs(output.spark) as start:
 
-    def store_rejects() -> DataFrame:
-        return output.replace_table(f"rejects/{stage}", rejects)
+        def store(stage: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+            start(output.replace_table, f"rejects/{stage}", rejects)
+            stored = output.replace_table(stage, rows)
+            name, columns, dialect = _FILES[stage]
+            start(write_records, stored.select(*columns), output, name, dialect)
+            return stored
 
-    return concurrently(output.spark, store_rows, store_rejects)[0]
+        yield store

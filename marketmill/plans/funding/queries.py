@@ -39,23 +39,24 @@ def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.current_rounds(_fetches(spark, data_dir))
 
 
+def _extract(spark: SparkSession, data_dir: str, last_stage: str) -> DataFrame:
+    fetches, output = _fetches(spark, data_dir), OutputFolder.scratch(spark)
+    return extraction.extract_funding(fetches, DIRECTORY, output, stop_after=last_stage)
+
+
 def funding_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole extraction: one row of text per funding round of each listed company."""
-    fetches = _fetches(spark, data_dir)
-    return extraction.extract_funding(fetches, DIRECTORY, OutputFolder.scratch(spark))
+    return _extract(spark, data_dir, "rounds")
 
 
 def company_directory_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and page of each company on the directory's index pages."""
-    fetches = _fetches(spark, data_dir)
-    return extraction.store_companies(fetches, DIRECTORY, OutputFolder.scratch(spark))
+    return _extract(spark, data_dir, "companies")
 
 
 def company_json_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to JSON documents on each listed company's page."""
-    fetches = _fetches(spark, data_dir)
-    companies, _ = listings.list_companies(fetches, DIRECTORY)
-    return extraction.store_links(companies, fetches, DIRECTORY, OutputFolder.scratch(spark))
+    return _extract(spark, data_dir, "links")
 
 
 def funding_rounds_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +150,12 @@ def company_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.duplicate_groups(company_profiles(spark, data_dir))
 
 
+def deduplicated_funding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly funding with each company's rounds counted once, however often it is registered."""
+    parsed = documents.parse_documents(_documents(spark, data_dir))
+    return analysis.totals_without_duplicates(parsed)
+
+
 def follow_on_funding_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each round's learned chance of being followed by another within two years."""
     rounds = _rounds(spark, data_dir)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.constraints import key_violations, offending_rows
-from marketmill.plans.ranking.factors import FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
-from marketmill.runtime import concurrently, constant_rows, materialize
+from marketmill.plans.factors import FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
+from marketmill.runtime import concurrently, constant_rows, materialize, side_jobs
 from marketmill.sources.keyed import BATCH, COMMITTED, KeyedTable, admit_batches
 from marketmill.sources.output import OutputFolder
 
@@ -28,22 +28,25 @@ def name_table(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output, "names", "name string, i int", "name", MAX_NAME_LENGTH)
 
 
-def load_batches(inserts: DataFrame, output: OutputFolder) -> DataFrame:
-    """Load the table anew, and report each batch's status and the table's totals after it.
+def load_batches(inserts: DataFrame, output: OutputFolder, append: bool = False) -> DataFrame:
+    """Load the table, and report each batch's status and the table's totals after it.
 
-    ``refused_names`` gets the names that stood in the way of each refused batch.
+    The table starts empty unless ``append`` is set. ``refused_names`` gets the names that stood in
+    the way of each refused batch.
     """
-    table = name_table(output)
-    table.recreate()
-    admission = table.append(inserts)
-    sizes = inserts.groupBy(BATCH).agg(F.count("*"), F.zeroifnull(F.sum("i")))
-    batches, _ = concurrently(
-        output.spark,
-        sizes.collect,
-        partial(output.replace_table, "refused_names", admission.offenders),
-    )
-    report, table_rows, table_sum = [], 0, 0
-    for batch, n_rows, total in sorted(batches):
+    table, totals = name_table(output), (F.count("*"), F.zeroifnull(F.sum("i")))
+    if append:
+        table_rows, table_sum = table.read().agg(*totals).first()
+    else:
+        table.recreate()
+        table_rows, table_sum = 0, 0
+    with side_jobs(output.spark) as start:
+        sizes = start(inserts.groupBy(BATCH).agg(*totals).collect)
+        admission = table.append(inserts)
+        output.replace_table("refused_names", admission.offenders)
+
+    report = []
+    for batch, n_rows, total in sorted(sizes.result()):
         if admission.status[batch] == COMMITTED:
             table_rows, table_sum = table_rows + n_rows, table_sum + total
         report.append((batch, admission.status[batch], n_rows, table_rows, table_sum))

@@ -14,8 +14,8 @@ from marketmill.operators.joins import salted_join
 from marketmill.operators.trailing import pool_trailing_days
 from marketmill.plans.prices import quotes
 from marketmill.plans.prices.quotes import QUOTE_KEY, by_day, month_start
-from marketmill.plans.ranking import factors
-from marketmill.plans.ranking.factors import EARNINGS, RETURN, TICKER, YEAR_END, usable_rows
+from marketmill.plans import factors
+from marketmill.plans.factors import EARNINGS, RETURN, TICKER, YEAR_END, usable_rows
 from marketmill.runtime import materialize
 from marketmill.sources.output import OutputFolder
 
@@ -108,6 +108,45 @@ def adjustment_events(prices: DataFrame, min_jump: float = 1.25) -> DataFrame:
     return jumps.where((ratio >= min_jump) | (ratio <= 1 / min_jump))
 
 
+def price_spikes(prices: DataFrame, min_jump: float = 3.0) -> DataFrame:
+    """Days whose price is ``min_jump`` times above or below both of its neighbours.
+
+    A move that is gone again the next day is nearly always a bad tick, and one is enough to decide
+    a ticker's return score.
+    """
+    price = F.col("adj_close")
+    days = quotes.adjusted_closes(prices).withColumns(
+        {"price_before": F.lag(price).over(by_day()), "price_after": F.lead(price).over(by_day())}
+    )
+    neighbours = ["price_before", "price_after"]
+    is_high = price >= min_jump * F.greatest(*neighbours)
+    is_low = price * min_jump <= F.least(*neighbours)
+    spikes = days.dropna(subset=neighbours).where(is_high | is_low)
+    direction = F.when(is_high, "up").otherwise("down").alias("direction")
+    return spikes.select(*QUOTE_KEY, direction, "adj_close", *neighbours)
+
+
+def drawdowns(prices: DataFrame) -> DataFrame:
+    """Each ticker's deepest fall from an earlier peak, and the day it regained that peak, if any.
+
+    The return score treats swings up and down alike and ignores their order; this shows the loss
+    that a holder would have sat through. Of equally deep falls the earliest counts.
+    """
+    price, day = F.col("adj_close"), F.col("eod_date")
+    peak = F.max(F.struct(price, day)).over(by_day())
+    days = quotes.adjusted_closes(prices).withColumn("peak", peak)
+    fall = F.struct((price / F.col("peak.adj_close") - 1).alias("depth"), day, "peak")
+    days = days.withColumn("worst", F.min(fall).over(Window.partitionBy(TICKER)))
+    is_regained = (day > F.col("worst.eod_date")) & (price >= F.col("worst.peak.adj_close"))
+    falls = days.where(F.col("worst.depth") < 0).groupBy(
+        TICKER,
+        F.col("worst.depth").alias("drawdown"),
+        F.col("worst.peak.eod_date").alias("peak_date"),
+        F.col("worst.eod_date").alias("trough_date"),
+    )
+    return falls.agg(F.min(F.when(is_regained, day)).alias("recovery_date"))
+
+
 def market_beta(prices: DataFrame, min_returns: int = 20) -> DataFrame:
     """Each ticker's regression on the mean return of all tickers."""
     returns = materialize(quotes.day_returns(prices))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import finite
 from marketmill.operators.vectors import gram_matrix, similar_pairs
 from marketmill.plans.prices.quotes import calendar_index, day_returns, trading_calendar
-from marketmill.plans.ranking.factors import TICKER
+from marketmill.plans.factors import TICKER
 from marketmill.runtime import constant_rows, materialize
 
 

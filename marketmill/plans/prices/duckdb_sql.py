@@ -62,6 +62,29 @@ PRICE_ADJUSTMENT_EVENTS = f"""
     FROM ({CURRENT_QUOTES}) WHERE close > 0 AND adj_close > 0 {_BY_DAY}
     QUALIFY factor_ratio >= 1.25 OR factor_ratio <= 0.8"""
 
+PRICE_SPIKE_AUDIT = f"""
+    SELECT ticker_symbol, eod_date, if(adj_close > price_before, 'up', 'down') AS direction,
+           adj_close, price_before, price_after
+    FROM (
+        SELECT *, lag(adj_close) OVER by_day AS price_before,
+               lead(adj_close) OVER by_day AS price_after
+        FROM ({CURRENT_QUOTES}) WHERE adj_close > 0 {_BY_DAY})
+    WHERE (adj_close >= 3 * price_before AND adj_close >= 3 * price_after)
+          OR (3 * adj_close <= price_before AND 3 * adj_close <= price_after)"""
+
+PRICE_DRAWDOWNS = f"""
+    WITH days AS MATERIALIZED (FROM ({CURRENT_QUOTES}) WHERE adj_close > 0),
+    falls AS (
+        SELECT a.ticker_symbol, b.adj_close / a.adj_close - 1 AS drawdown, a.eod_date AS peak_date,
+               b.eod_date AS trough_date, a.adj_close AS peak
+        FROM days a JOIN days b ON a.ticker_symbol = b.ticker_symbol AND a.eod_date < b.eod_date
+        WHERE drawdown < 0
+        QUALIFY row_number() OVER (
+            PARTITION BY a.ticker_symbol ORDER BY drawdown, trough_date, peak_date DESC) = 1)
+    SELECT f.* EXCLUDE peak, min(eod_date) AS recovery_date FROM falls f LEFT JOIN days d
+    ON d.ticker_symbol = f.ticker_symbol AND eod_date > trough_date AND adj_close >= peak
+    GROUP BY ALL"""
+
 MARKET_BETA = f"""
     SELECT ticker_symbol, count(*) AS n_returns,
            CASE WHEN var_pop(market) >= 1e-24 THEN regr_slope(day_change, market) END AS beta,

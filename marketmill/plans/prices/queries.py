@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmill.plans.files.imports import import_prices
 from marketmill.plans.prices import analysis, comovement, upkeep
-from marketmill.plans.ranking import factors
+from marketmill.plans import factors
 from marketmill.runtime import concurrently
 from marketmill.sources.catalog import read_feed, read_table
 from marketmill.sources.output import OutputFolder
@@ -58,6 +58,16 @@ def price_adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.adjustment_events(_prices(spark, data_dir))
 
 
+def price_spike_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single days whose price is far from both of its neighbours, as bad ticks are."""
+    return analysis.price_spikes(_prices(spark, data_dir))
+
+
+def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's deepest fall from a peak, with the dates of peak, trough and recovery."""
+    return analysis.drawdowns(_prices(spark, data_dir))
+
+
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ticker's return follows the market, and how much is its own."""
     return analysis.market_beta(_prices(spark, data_dir))

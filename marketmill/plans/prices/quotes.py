@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.arrays import constant_array
 from marketmill.functions.numbers import relative_change
 from marketmill.operators.latest import latest
-from marketmill.plans.ranking.factors import RETURN, TICKER, series_growth, usable_rows
+from marketmill.plans.factors import RETURN, TICKER, series_growth, usable_rows
 
 QUOTE_KEY = (TICKER, "eod_date")
 QUOTE_PRECEDENCE = ("loaded_at", "adj_close", "close")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest
 from marketmill.plans.prices.quotes import QUOTE_KEY, QUOTE_PRECEDENCE, month_start
-from marketmill.plans.ranking import factors
-from marketmill.plans.ranking.factors import RETURN, TICKER, usable_rows
+from marketmill.plans import factors
+from marketmill.plans.factors import RETURN, TICKER, usable_rows
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.catalog import SCHEMAS
 from marketmill.sources.jdbc import Database
@@ -129,6 +129,6 @@ def refresh_scores(history: DataFrame, load: DataFrame, output: OutputFolder) ->
 
 
 def import_from_database(database: Database, table: str, output: OutputFolder) -> DataFrame:
-    """Replace ``eod_prices`` with a copy of a database table, read in parallel by date range."""
+    """Replace ``eod_prices.parquet`` with a database table, read in parallel by date range."""
     rows = database.read(output.spark, table, SCHEMAS["eod_prices"], split_by="eod_date")
-    return output.replace_table("eod_prices", rows)
+    return output.replace_table("eod_prices.parquet", rows)

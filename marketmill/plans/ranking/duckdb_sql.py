@@ -213,6 +213,21 @@ CURRENT_QUOTES = """
         PARTITION BY ticker_symbol, eod_date
         ORDER BY loaded_at DESC, adj_close DESC NULLS LAST, close DESC NULLS LAST) = 1"""
 
+_QUINTILES = f"""
+    SELECT as_of, ticker_symbol, (5 * (p - 1) // n + 1)::INT AS quintile
+    FROM (
+        SELECT as_of, ticker_symbol, count(*) OVER (PARTITION BY as_of) AS n,
+               row_number() OVER (PARTITION BY as_of ORDER BY norm_rank, ticker_symbol) AS p
+        FROM ({RANKING_HISTORY}))"""
+
+RANKING_TRANSITIONS = f"""
+    WITH fifths AS MATERIALIZED ({_QUINTILES})
+    SELECT a.quintile, b.quintile AS next_quintile, count(*) AS n_moves,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.quintile) AS share
+    FROM fifths a LEFT JOIN fifths b
+    ON a.ticker_symbol = b.ticker_symbol AND b.as_of = last_day(a.as_of + 1)
+    WHERE a.as_of <= '2012-03-31' GROUP BY a.quintile, b.quintile"""
+
 RANKING_BACKTEST = f"""
     WITH month_prices AS MATERIALIZED (
         SELECT ticker_symbol, last_day(eod_date) AS as_of, arg_max(adj_close, eod_date) AS price
@@ -220,14 +235,11 @@ RANKING_BACKTEST = f"""
     forward AS (
         SELECT a.ticker_symbol, a.as_of, b.price / a.price - 1 AS gain
         FROM month_prices a JOIN month_prices b
-        ON a.ticker_symbol = b.ticker_symbol AND b.as_of = last_day(a.as_of + 1)),
-    placed AS (
-        SELECT as_of, ticker_symbol, count(*) OVER (PARTITION BY as_of) AS n,
-               row_number() OVER (PARTITION BY as_of ORDER BY norm_rank, ticker_symbol) AS p
-        FROM ({RANKING_HISTORY}) WHERE as_of <= '2012-03-31')
-    SELECT as_of, (5 * (p - 1) // n + 1)::INT AS quintile, count(*) AS n_tickers,
-           count(gain) AS n_priced, avg(gain) AS avg_forward_return
-    FROM placed LEFT JOIN forward USING (as_of, ticker_symbol) GROUP BY ALL"""
+        ON a.ticker_symbol = b.ticker_symbol AND b.as_of = last_day(a.as_of + 1))
+    SELECT as_of, quintile, count(*) AS n_tickers, count(gain) AS n_priced,
+           avg(gain) AS avg_forward_return
+    FROM ({_QUINTILES}) LEFT JOIN forward USING (as_of, ticker_symbol)
+    WHERE as_of <= '2012-03-31' GROUP BY ALL"""
 
 REVENUE_TREND_FORECAST = """
     SELECT ticker_symbol, count(*) AS n_points, exp(regr_slope(y, x)) AS yearly_factor,

@@ -12,18 +12,20 @@ import datetime
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.moments import SUMMARY_COLUMNS, pool, sharpe, summarize
-from marketmill.functions.numbers import squared_norm
+from marketmill.functions.numbers import euclidean_norm, squared_norm
 from marketmill.operators.ordering import ordered
 from marketmill.plans.prices.quotes import month_end_prices
-from marketmill.plans.ranking import factors, job
-from marketmill.plans.ranking.factors import RETURN, REVENUE, TICKER, GrowthFactor
+from marketmill.plans import factors
+from marketmill.plans.ranking import job
+from marketmill.plans.factors import RETURN, REVENUE, TICKER, GrowthFactor
 from marketmill.runtime import concurrently, materialize
 
 AS_OF = "as_of"
+RANK_COLUMNS = {RETURN.name: "return_rank", REVENUE.name: "revenue_rank"}
 
 
 def month_ends(first: datetime.date, last: datetime.date) -> list[datetime.date]:
@@ -80,55 +82,76 @@ def ranks_as_of(
     return job.rank_by_factor(entries, [AS_OF])
 
 
-def two_factor_history(
+def two_factor_places(
     tables: Mapping[str, DataFrame], start_date: datetime.date, dates: Sequence[datetime.date]
 ) -> DataFrame:
-    """The two-factor ranking at each month end, with each ticker's norm of the month before."""
-    spec = job.two_factor_spec(start_date)
-    columns = {RETURN.name: "return_rank", REVENUE.name: "revenue_rank"}
-    places = job.best_places(ranks_as_of(tables, spec, dates), columns, [AS_OF])
-    ranked = places.withColumn("norm_rank", spec.norm(*map(F.col, columns.values())))
+    """The ``return_rank`` and ``revenue_rank`` of each ticker that is ranked at a month end."""
+    ranks = ranks_as_of(tables, job.two_factor_spec(start_date), dates)
+    return job.best_places(ranks, RANK_COLUMNS, [AS_OF])
+
+
+def with_norms(places: DataFrame) -> DataFrame:
+    """Add ``norm_rank`` to :func:`two_factor_places`, and its value at the month end before."""
+    ranked = places.withColumn("norm_rank", euclidean_norm(*map(F.col, RANK_COLUMNS.values())))
+    return ranked.withColumn("previous_norm_rank", _months_later("norm_rank", -1))
+
+
+def _months_later(column: str, months: int) -> Column:
+    """A ticker's value at the month end just before or after; null if it has no row there."""
     in_time = Window.partitionBy(TICKER).orderBy(AS_OF)
-    follows = F.lag(AS_OF).over(in_time) == F.last_day(F.add_months(AS_OF, -1))
-    previous = F.when(follows, F.lag("norm_rank").over(in_time))
-    return ranked.withColumn("previous_norm_rank", previous)
+    is_adjacent = F.lead(AS_OF, months).over(in_time) == F.last_day(F.add_months(AS_OF, months))
+    return F.when(is_adjacent, F.lead(column, months).over(in_time))
+
+
+def quintiles(places: DataFrame) -> DataFrame:
+    """The fifth of its month's ranking that each of :func:`two_factor_places` is in; 1 is best."""
+    norm = squared_norm(*map(F.col, RANK_COLUMNS.values())).alias("norm")
+    best_first = ordered(materialize(places), [norm, TICKER], [AS_OF])
+    quintile = F.expr("5 * (place - 1) div n + 1").cast("int").alias("quintile")
+    return best_first.with_position("place", total="n").rows().select(AS_OF, TICKER, quintile)
 
 
 def forward_returns(prices: DataFrame) -> DataFrame:
     """Each ticker's return over the month after ``as_of``, where both months have a price."""
-    in_time = Window.partitionBy(TICKER).orderBy("month_start")
-    is_next = F.lead("month_start").over(in_time) == F.add_months("month_start", 1)
-    gain = F.lead("adj_close").over(in_time) / F.col("adj_close") - 1
-    months = month_end_prices(prices).select(
-        F.last_day("month_start").alias(AS_OF), TICKER, F.when(is_next, gain).alias("forward_return")
-    )
-    return months.where(F.isnotnull("forward_return"))
+    months = month_end_prices(prices).withColumn(AS_OF, F.last_day("month_start"))
+    gain = _months_later("adj_close", 1) / F.col("adj_close") - 1
+    return months.select(AS_OF, TICKER, gain.alias("forward_return")).dropna()
 
 
 def backtest(
-    tables: Mapping[str, DataFrame],
-    start_date: datetime.date,
-    dates: Sequence[datetime.date],
-    n_groups: int = 5,
+    tables: Mapping[str, DataFrame], start_date: datetime.date, dates: Sequence[datetime.date]
 ) -> DataFrame:
     """The mean return of the following month for each fifth of each month's ranking."""
     prices = tables[RETURN.table]
-    history, forward = concurrently(
+    fifths, forward = concurrently(
         prices.sparkSession,
-        lambda: materialize(
-            two_factor_history(tables, start_date, dates).drop("norm_rank", "previous_norm_rank")
-        ),
+        lambda: quintiles(two_factor_places(tables, start_date, dates)),
         lambda: materialize(forward_returns(prices)),
     )
-    norm = squared_norm(F.col("return_rank"), F.col("revenue_rank")).alias("norm")
-    placed = ordered(history, [norm, TICKER], [AS_OF]).with_position("place", total="n").rows()
-    quintile = F.expr(f"{n_groups} * (place - 1) div n + 1").cast("int")
     return (
-        placed.join(forward, [AS_OF, TICKER], "left")
-        .groupBy(AS_OF, quintile.alias("quintile"))
+        fifths.join(forward, [AS_OF, TICKER], "left")
+        .groupBy(AS_OF, "quintile")
         .agg(
             F.count("*").alias("n_tickers"),
             F.count("forward_return").alias("n_priced"),
             F.avg("forward_return").alias("avg_forward_return"),
         )
     )
+
+
+def transitions(
+    tables: Mapping[str, DataFrame], start_date: datetime.date, dates: Sequence[datetime.date]
+) -> DataFrame:
+    """How often the tickers of each fifth are in each fifth a month later, or unranked (null).
+
+    The ``share`` that leaves the best fifth is what following the ranking costs in trading.
+    """
+    fifths = quintiles(two_factor_places(tables, start_date, dates))
+    moves = fifths.withColumn("next_quintile", _months_later("quintile", 1))
+    counts = (
+        moves.where(F.col(AS_OF) < max(dates))
+        .groupBy("quintile", "next_quintile")
+        .agg(F.count("*").alias("n_moves"))
+    )
+    in_all = F.sum("n_moves").over(Window.partitionBy("quintile"))
+    return counts.withColumn("share", F.col("n_moves") / in_all)

@@ -14,8 +14,8 @@ from marketmill.functions.moments import Nulls
 from marketmill.functions.numbers import euclidean_norm, round_score, squared_norm
 from marketmill.operators.joins import salted_join
 from marketmill.operators.ordering import highest_first, ordered
-from marketmill.plans.ranking import factors
-from marketmill.plans.ranking.factors import (
+from marketmill.plans import factors
+from marketmill.plans.factors import (
     CASH_FLOW,
     EARNINGS,
     NET_MARGIN,

@@ -16,7 +16,7 @@ from marketmill.functions.numbers import round_score
 from marketmill.operators.ordering import ordered
 from marketmill.plans.prices.quotes import adjusted_closes
 from marketmill.plans.ranking import job
-from marketmill.plans.ranking.factors import (
+from marketmill.plans.factors import (
     CASH_FLOW,
     RETURN,
     REVENUE,

@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.plans.ranking import factors, history, models, reports, tuning
-from marketmill.plans.ranking.factors import EARNINGS, FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
+from marketmill.plans import factors
+from marketmill.plans.ranking import history, models, reports, tuning
+from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.catalog import read_table, read_tables
@@ -151,7 +152,7 @@ def approx_factor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-factor ranking as it stood at every month end."""
     tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
-    return history.two_factor_history(tables, START_DATE, MONTH_ENDS)
+    return history.with_norms(history.two_factor_places(tables, START_DATE, MONTH_ENDS))
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +161,12 @@ def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backtest(tables, START_DATE, MONTH_ENDS[:-1])
 
 
+def ranking_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tickers move between the fifths of the ranking from one month to the next."""
+    tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
+    return history.transitions(tables, START_DATE, MONTH_ENDS)
+
+
 def ranking_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor weights that a walk-forward search picks at each month end, and how they did."""
     tables = read_tables(spark, data_dir, SIX_FACTORS.inputs)

@@ -20,7 +20,7 @@ from marketmill.operators.latest import latest
 from marketmill.plans.prices.analysis import valuation_history
 from marketmill.plans.prices.quotes import QUOTE_PRECEDENCE
 from marketmill.plans.ranking import history, job
-from marketmill.plans.ranking.factors import (
+from marketmill.plans.factors import (
     EARNINGS,
     FISCAL_FACTORS,
     RETURN,

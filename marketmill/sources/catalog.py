@@ -75,9 +75,14 @@ def conform(rows: DataFrame, schema: str, name: str) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or a folder of them, and check it against the schema of ``name``."""
+    return conform(spark.read.parquet(path), SCHEMAS[name], name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, and check its schema."""
-    return conform(spark.read.parquet(f"{folder}/{name}.parquet"), SCHEMAS[name], name)
+    """Read ``<folder>/<name>.parquet`` and check its schema."""
+    return read_as(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, DataFrame]:

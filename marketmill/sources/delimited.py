@@ -11,10 +11,13 @@ from pyspark.sql import types as T
 from marketmill.functions.delimited import Dialect, OutputDialect, format_record
 from marketmill.functions.render import Renderer, render
 from marketmill.operators.ordering import ordered
+from marketmill.operators.parts import cut_into_parts
 from marketmill.operators.records import DIALECT_COLUMNS
 from marketmill.runtime import materialize
 from marketmill.sources.output import OutputFolder
 
+WHOLE_FILE_BYTES = 32 * 2**20
+
 
 def read_csv(
     spark: SparkSession,
@@ -23,13 +26,14 @@ def read_csv(
     dialect: Dialect = Dialect(),
     header: bool = False,
     multiline: bool = False,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read regular files with Spark's own reader; a record that does not fit the schema fails.
 
     Quotes within a field are escaped or, in a dialect without an escape, doubled. An empty string
-    field is an empty string, and line ends within a field become LF. With ``multiline`` each file
-    is read by one task. For files that mix both kinds of quotes, have a preamble or have ragged
-    records, use :func:`read_files`.
+    field is an empty string, and line ends within a field become LF. With ``multiline`` records end
+    at ``line_end`` and each file is read by one task. For files that are too large for that, mix
+    both kinds of quotes, or have a preamble or ragged records, use :func:`read_files`.
     """
     escape = dialect.escape or dialect.quote or ""
     rows = spark.read.csv(
@@ -41,6 +45,8 @@ def read_csv(
         charToEscapeQuoteEscaping=escape,
         header=header,
         multiLine=multiline,
+        # Left to guess, the reader goes by the first line end it meets, even inside a field.
+        lineSep=line_end if multiline else None,
         mode="FAILFAST",
     )
     strings = [name for name, kind in rows.dtypes if kind == "string"]
@@ -50,32 +56,46 @@ def read_csv(
 
 
 def read_files(
-    spark: SparkSession, folder: str, dialect: Dialect = Dialect(), skip_lines: int = 0
+    spark: SparkSession,
+    folder: str,
+    dialect: Dialect = Dialect(),
+    skip_lines: int = 0,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """A folder of UTF-8 files as a table of files, with each one's ``path`` and time of receipt.
 
-    ``file_id`` is a hash of the path, so it stays the same when more files arrive.
+    ``file_id`` is a hash of the path, so it stays the same when more files arrive. A file over
+    ``whole_file_bytes`` is read by many tasks and comes as several parts.
     """
-    return spark.read.text(folder, wholetext=True).select(
+    of_file = [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("path"),
-        *(value.alias(name) for value, name in zip(dialect.columns(), DIALECT_COLUMNS)),
-        F.lit(skip_lines).alias("skip_lines"),
-        F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-    )
+    ]
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    whole = spark.read.text(folder, wholetext=True).where(~is_large)
+    files = whole.select(*of_file, F.lit(skip_lines).alias("skip_lines"), whole.value.alias("body"))
+    lines = spark.read.text(folder).where(is_large)
+    if not lines.isEmpty():
+        parts = cut_into_parts(lines.select(*of_file, *_placed_line()), dialect, skip_lines)
+        parts = parts.withColumn("skip_lines", F.lit(0))
+        files = files.unionByName(parts, allowMissingColumns=True)
+    return files.withColumns(dict(zip(DIALECT_COLUMNS, dialect.columns())))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``line_id``, counted from 1 in file order, and ``line_text``."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
+    lines = materialize(spark.read.text(path).select("_metadata.file_path", *_placed_line()))
+    numbered = ordered(lines, ["file_path", "block", "serial"]).with_position("line_id").rows()
+    return numbered.select("line_id", F.col("line").alias("line_text"))
+
+
+def _placed_line() -> list[Column]:
+    return [
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    in_order = ordered(materialize(lines), ["file_path", "file_block_start", "serial"])
-    return in_order.with_position("line_id").rows().select("line_id", "line_text")
+        F.col("value").alias("line"),
+    ]
 
 
 def write_records(

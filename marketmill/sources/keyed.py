@@ -115,7 +115,11 @@ class KeyedTable:
         self.output.replace_table(self.name, nothing, partition_by=[BATCH])
 
     def append(self, offered: DataFrame) -> Admission:
-        """Commit the batches of ``offered`` that keep the key sound, in order."""
+        """Commit the batches of ``offered`` that keep the key sound, in order.
+
+        A number must not be used again for different rows. After a stop, the same batches can be
+        offered again: those that are already stored are refused for their keys.
+        """
         admission = admit_batches(offered, self.key, self.max_key_length, self.read())
         rows = offered.where(F.col(BATCH).isin(admission.committed))
         staged = f"{self.name}_staged"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from marketmill import filesystem
 from marketmill.runtime import concurrently, constant_rows, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -60,6 +63,7 @@ class OutputFolder:
         path = self.path_of(name)
         laid_out = clustered(rows, cluster_by) if cluster_by else rows
         _replacing(laid_out, partition_by).parquet(path)
+        log.info("Replaced the table %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -71,7 +75,9 @@ class OutputFolder:
         self, name: str, lines: DataFrame, line_end: str = "\n", partition_by: Sequence[str] = ()
     ) -> None:
         """Store a single string column as UTF-8 text files."""
-        _replacing(lines, partition_by).text(self.path_of(name), lineSep=line_end)
+        path = self.path_of(name)
+        _replacing(lines, partition_by).text(path, lineSep=line_end)
+        log.info("Replaced the text files in %s", path)
 
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

@@ -18,17 +18,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, scratch_scope
+from marketmill.sources.catalog import read_stream, read_table
 from marketmill.sources.output import OutputFolder
 
 
 class StreamJob(abc.ABC):
-    """A stream that keeps tables in ``output`` current, with its progress in ``progress/<name>``."""
+    """A stream that keeps tables in ``output`` current, with its progress in ``progress/<name>``.
+
+    Its inputs are the tables named by ``streams`` and then the unchanging ones of ``lookups``.
+    """
 
     name: str
+    streams: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
 
     def __init__(self, output: OutputFolder):
         self.output = output
 
+    def inputs_in(self, folder: str) -> list[DataFrame]:
+        """The job's inputs, read from a folder of tables. Any other source works as well."""
+        spark = self.output.spark
+        streams = [read_stream(spark, folder, name) for name in self.streams]
+        return streams + [read_table(spark, folder, name) for name in self.lookups]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state and may take several inputs."""
         return stream
@@ -52,9 +64,9 @@ class StreamJob(abc.ABC):
             .start(checkpointLocation=self.output.path_of(f"progress/{self.name}"))
         )
 
-    def catch_up(self, *inputs: DataFrame) -> Self:
-        """Process all that has arrived since the last run."""
-        self.start(*inputs).awaitTermination()
+    def catch_up(self, folder: str) -> Self:
+        """Process all that has arrived in a folder of tables since the last run."""
+        self.start(*self.inputs_in(folder)).awaitTermination()
         return self
 
 
@@ -73,11 +85,14 @@ class BatchLog:
         folder = f"{self.name}/batch_id={batch_id}"
         return self.output.replace_table(folder, rows, partition_by=self.partition_by)
 
-    def before(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The rows of the earlier batches, which have the columns of ``like``."""
-        schema = f"{like.schema.toNullable().toDDL()}, batch_id bigint"
-        stored = self.output.read_or_empty(self.name, schema)
-        return stored.where(F.col("batch_id") < batch_id).select(*like.columns)
+    def before(self, batch_id: int, near: DataFrame) -> DataFrame:
+        """The earlier batches' rows in the partitions that ``near`` falls in, with its columns."""
+        schema = f"{near.schema.toNullable().toDDL()}, batch_id bigint"
+        earlier = self.output.read_or_empty(self.name, schema).where(F.col("batch_id") < batch_id)
+        for column in self.partition_by:
+            touched = [value for (value,) in near.select(column).distinct().collect()]
+            earlier = earlier.where(F.col(column).isin(touched))
+        return earlier.select(*near.columns)
 
     def with_earlier(self, new: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
         """A stored batch together with the earlier rows of the keys that it has.
@@ -86,9 +101,6 @@ class BatchLog:
         """
         if batch_id == 0:
             return new
-        earlier = self.before(batch_id, like=new)
-        for column in self.partition_by:
-            touched = [value for (value,) in new.select(column).distinct().collect()]
-            earlier = earlier.where(F.col(column).isin(touched))
-        concerned = salted_join(earlier, new.select(*key).distinct(), key, "left_semi")
+        keys = new.select(*key).distinct()
+        concerned = salted_join(self.before(batch_id, near=new), keys, key, "left_semi")
         return new.unionByName(materialize(concerned))

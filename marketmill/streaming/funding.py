@@ -28,6 +28,7 @@ class FundingTotals(StreamJob):
     """
 
     name = "funding_totals"
+    streams = ("crawl_pages",)
 
     @property
     def versions(self) -> MergedTable:
@@ -81,6 +82,7 @@ class LinkResolution(StreamJob):
     """
 
     name = "link_resolution"
+    streams = ("link_lines", "crawl_pages")
 
     @property
     def table(self) -> MergedTable:
@@ -94,7 +96,7 @@ class LinkResolution(StreamJob):
         return MergedTable(self.output, "fetched_urls", schema, key, hash_bucket(*key))
 
     def prepare(self, lines: DataFrame, fetches: DataFrame) -> DataFrame:
-        links = document_links(lines).where(F.isnull("reason")).drop("reason")
+        links = document_links(lines).where(F.isnull("reason")).select("line_id", "json_url")
         counts = (
             stored_fetches(fetches)
             .groupBy(F.col("url").alias("json_url"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmill.plans.files.imports import ORDER_MESSAGES, bind_order_messages
 from marketmill.runtime import concurrently, materialize
-from marketmill.sources.merged import MergedTable
+from marketmill.sources.merged import MergedTable, calendar_month
 from marketmill.streaming.batches import BatchLog, StreamJob
 
 TOTALS = ("n_bound", "n_rejected", "total_num")
@@ -18,11 +18,13 @@ TOTALS = ("n_bound", "n_rejected", "total_num")
 class OrderImport(StreamJob):
     """Imports each order message once, into ``orders`` or ``rejected_orders``, with daily totals.
 
-    A redelivery may come at any time, so the stream's state keeps every message id. On a large
-    queue, choose Spark's RocksDB state store, which holds the state on disk.
+    A redelivery may come at any time, so no watermark could bound a state of message ids. The two
+    tables serve as that state instead: a copy has its original's time of sending, so a batch is
+    checked against the ids of just the months that it touches.
     """
 
     name = "order_import"
+    streams = ("csv_records",)
 
     @property
     def table(self) -> MergedTable:
@@ -30,26 +32,32 @@ class OrderImport(StreamJob):
         return MergedTable(self.output, "order_totals", schema, ["sent_on"], F.year("sent_on"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return bind_order_messages(messages.dropDuplicates(["record_id"]))
+        return messages.withColumn("month", calendar_month("sent_at"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        messages, is_bound = materialize(batch), F.isnull("reason")
-        names = ORDER_MESSAGES.columns.names
-        orders = messages.where(is_bound).select("record_id", "sent_at", *names)
-        rejects = messages.where(~is_bound).drop(*names)
-        added = messages.groupBy(F.col("sent_at").cast("date").alias("sent_on")).agg(
-            F.count_if(is_bound), F.count_if(~is_bound), F.zeroifnull(F.sum("num"))
-        )
-
-        def update_totals() -> None:
-            log = BatchLog(self.output, "order_counts")
-            new = log.store(added.toDF("sent_on", *TOTALS), batch_id)
-            days = log.with_earlier(new, batch_id, ["sent_on"]).groupBy("sent_on")
-            self.table.upsert(days.agg(*(F.sum(name).alias(name) for name in TOTALS)))
-
+        orders = BatchLog(self.output, "orders", ["month"])
+        rejects = BatchLog(self.output, "rejected_orders", ["month"])
+        messages = materialize(bind_order_messages(batch.distinct()))
+        if batch_id > 0:
+            ids = messages.select("record_id", "month")
+            seen = orders.before(batch_id, ids).union(rejects.before(batch_id, ids))
+            messages = materialize(messages.join(seen, "record_id", "left_anti"))
+
+        names, is_bound = ORDER_MESSAGES.columns.names, F.isnull("reason")
+        bound = messages.where(is_bound).select("record_id", "sent_at", *names, "month")
         concurrently(
             self.output.spark,
-            update_totals,
-            partial(BatchLog(self.output, "orders").store, orders, batch_id),
-            partial(BatchLog(self.output, "rejected_orders").store, rejects, batch_id),
+            partial(orders.store, bound, batch_id),
+            partial(rejects.store, messages.where(~is_bound).drop(*names), batch_id),
+            partial(self._add_to_totals, messages, batch_id),
+        )
+
+    def _add_to_totals(self, messages: DataFrame, batch_id: int) -> None:
+        is_bound = F.isnull("reason")
+        added = messages.groupBy(F.col("sent_at").cast("date")).agg(
+            F.count_if(is_bound), F.count_if(~is_bound), F.zeroifnull(F.sum("num"))
         )
+        log = BatchLog(self.output, "order_counts")
+        new = log.store(added.toDF("sent_on", *TOTALS), batch_id)
+        days = log.with_earlier(new, batch_id, ["sent_on"]).groupBy("sent_on")
+        self.table.upsert(days.agg(*(F.sum(name).alias(name) for name in TOTALS)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +17,7 @@ from marketmill.operators.records import file_faults
 from marketmill.plans.files.imports import PRICE_HEADERS, PRICES, refuse_bad_files
 from marketmill.plans.prices.quotes import QUOTE_KEY
 from marketmill.plans.prices.upkeep import FILE_PRECEDENCE, lacks_key
-from marketmill.plans.ranking.factors import (
+from marketmill.plans.factors import (
     RETURN,
     TICKER,
     VALUATION,
@@ -25,6 +26,7 @@ from marketmill.plans.ranking.factors import (
 )
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.merged import MergedTable, calendar_month, hash_bucket
+from marketmill.sources.output import OutputFolder
 from marketmill.streaming.batches import BatchLog, StreamJob
 
 
@@ -37,6 +39,12 @@ class ReturnScores(StreamJob):
     """
 
     name = "return_scores"
+    streams = ("eod_prices",)
+
+    def __init__(self, output: OutputFolder, start_date: datetime.date | None = None):
+        """Prices up to ``start_date`` are ignored. It must not change between runs."""
+        super().__init__(output)
+        self.start_date = start_date
 
     @property
     def table(self) -> MergedTable:
@@ -53,6 +61,8 @@ class ReturnScores(StreamJob):
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         rows = usable_rows(quotes.select(*QUOTE_KEY, "adj_close"), RETURN)
+        if self.start_date:
+            rows = rows.where(F.col("eod_date") > self.start_date)
         return rows.withColumn("month", calendar_month("eod_date"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,6 +101,8 @@ class LiveValuation(StreamJob):
     """
 
     name = "live_valuation"
+    streams = ("eod_prices",)
+    lookups = ("fiscal_eps",)
 
     @property
     def table(self) -> MergedTable:
@@ -119,6 +131,7 @@ class FeedHealth(StreamJob):
     """
 
     name = "feed_health"
+    streams = ("eod_prices",)
 
     @property
     def table(self) -> MergedTable:
@@ -164,12 +177,16 @@ class PriceFileImport(StreamJob):
     """
 
     name = "price_file_import"
+    streams = ("csv_files",)
 
     @property
     def table(self) -> MergedTable:
         schema = f"{PRICES.schema}, file_id bigint, received_at timestamp_ntz, record_no int"
         return MergedTable(self.output, "file_prices", schema, QUOTE_KEY, calendar_month("eod_date"))
 
+    def prepare(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("feed") == "prices")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows, refused = refuse_bad_files(bind_by_header(batch, PRICES, PRICE_HEADERS))
         concurrently(

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketmill.plans.ranking.queries import START_DATE
-from marketmill.sources.catalog import read_stream, read_table
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.funding import FundingTotals, LinkResolution
 from marketmill.streaming.orders import OrderImport
@@ -15,43 +13,35 @@ from marketmill.streaming.prices import FeedHealth, LiveValuation, PriceFileImpo
 
 def stream_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's risk-adjusted return since the start date, late quotes included."""
-    quotes = read_stream(spark, data_dir, "eod_prices").where(F.col("eod_date") > START_DATE)
-    return ReturnScores(OutputFolder.scratch(spark)).catch_up(quotes).table.read()
+    return ReturnScores(OutputFolder.scratch(spark), START_DATE).catch_up(data_dir).table.read()
 
 
 def stream_live_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest close and price-to-earnings ratio."""
-    quotes = read_stream(spark, data_dir, "eod_prices")
-    earnings = read_table(spark, data_dir, "fiscal_eps")
-    return LiveValuation(OutputFolder.scratch(spark)).catch_up(quotes, earnings).table.read()
+    return LiveValuation(OutputFolder.scratch(spark)).catch_up(data_dir).table.read()
 
 
 def stream_price_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tickers, late arrivals and unusable prices for each trading day."""
-    quotes = read_stream(spark, data_dir, "eod_prices")
-    return FeedHealth(OutputFolder.scratch(spark)).catch_up(quotes).table.read()
+    return FeedHealth(OutputFolder.scratch(spark)).catch_up(data_dir).table.read()
 
 
 def stream_price_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each ticker and date among the delivered price files."""
-    files = read_stream(spark, data_dir, "csv_files").where(F.col("feed") == "prices")
-    prices = PriceFileImport(OutputFolder.scratch(spark)).catch_up(files).table.read()
+    prices = PriceFileImport(OutputFolder.scratch(spark)).catch_up(data_dir).table.read()
     return prices.drop("received_at", "record_no")
 
 
 def stream_funding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding totals per currency and year, over new and refetched documents."""
-    fetches = read_stream(spark, data_dir, "crawl_pages")
-    return FundingTotals(OutputFolder.scratch(spark)).catch_up(fetches).totals()
+    return FundingTotals(OutputFolder.scratch(spark)).catch_up(data_dir).totals()
 
 
 def stream_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watch-list link with the latest fetch of its document, or none if it still waits."""
-    inputs = (read_stream(spark, data_dir, name) for name in ("link_lines", "crawl_pages"))
-    return LinkResolution(OutputFolder.scratch(spark)).catch_up(*inputs).table.read()
+    return LinkResolution(OutputFolder.scratch(spark)).catch_up(data_dir).table.read()
 
 
 def stream_order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals of the order messages, each counted once despite redeliveries."""
-    messages = read_stream(spark, data_dir, "csv_records")
-    return OrderImport(OutputFolder.scratch(spark)).catch_up(messages).table.read()
+    return OrderImport(OutputFolder.scratch(spark)).catch_up(data_dir).table.read()

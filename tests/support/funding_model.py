@@ -239,3 +239,16 @@ def duplicate_groups(fetches):
             merged = groups[url] | groups[holders.setdefault(trait, url)]
             groups |= dict.fromkeys(merged, merged)
     return [(url, min(group), len(group)) for url, group in groups.items()]
+
+
+def deduplicated_totals(fetches):
+    company = {url: group for url, group, _ in duplicate_groups(fetches)}
+    for year, members in grouped(_dated_rounds(fetches), lambda r: (r.currency, r.year)).items():
+        kept, repeated = [], []
+        for same in grouped(members, lambda r: (company[r.url], r.amount, r.day)).values():
+            n_real = max(map(len, grouped(same, lambda r: r.url).values()))
+            kept += same[:n_real]
+            repeated += same[n_real:]
+        _, (n_rounds, _, total) = _summary(kept)
+        excess = None if total is None else sum((r.amount or 0 for r in repeated), 0 * CENT)
+        yield *year, len({company[r.url] for r in members}), n_rounds, total, len(repeated), excess

@@ -75,6 +75,7 @@ CASES = {
     funding.funding_total_check: (funding_model.total_check, CRAWL),
     funding.company_profile_history: (funding_model.profile_history, CRAWL),
     funding.company_duplicate_groups: (funding_model.duplicate_groups, CRAWL),
+    funding.deduplicated_funding_totals: (funding_model.deduplicated_totals, CRAWL),
     streams.stream_funding_totals: (funding_model.yearly_totals, CRAWL),
     streams.stream_link_resolution: (funding_model.resolved_links, ["link_lines", *CRAWL]),
     streams.stream_price_file_import: (current_file_prices, FILES),

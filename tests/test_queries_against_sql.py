@@ -31,6 +31,7 @@ CASES = {
     ranking.rank_pareto_fronts: ranking_sql.RANK_PARETO_FRONTS,
     ranking.ranking_history: ranking_sql.RANKING_HISTORY,
     ranking.ranking_backtest: ranking_sql.RANKING_BACKTEST,
+    ranking.ranking_transitions: ranking_sql.RANKING_TRANSITIONS,
     ranking.revenue_trend_forecast: ranking_sql.REVENUE_TREND_FORECAST,
     prices.daily_returns: prices_sql.DAILY_RETURNS,
     prices.rolling_return_scores: prices_sql.ROLLING_RETURN_SCORES,
@@ -38,6 +39,8 @@ CASES = {
     prices.price_to_earnings_history: prices_sql.PRICE_TO_EARNINGS_HISTORY,
     prices.price_gap_audit: prices_sql.PRICE_GAP_AUDIT,
     prices.price_adjustment_events: prices_sql.PRICE_ADJUSTMENT_EVENTS,
+    prices.price_spike_audit: prices_sql.PRICE_SPIKE_AUDIT,
+    prices.price_drawdowns: prices_sql.PRICE_DRAWDOWNS,
     prices.market_beta: prices_sql.MARKET_BETA,
     prices.clustered_price_layout: prices_sql.CLUSTERED_PRICE_LAYOUT,
     prices.price_upsert: prices_sql.PRICE_UPSERT,
