@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import posixpath
 from argparse import Namespace
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -28,10 +29,13 @@ class Command:
     run: Handler
     options: tuple[Option, ...]
 
+    @property
+    def name(self) -> str:
+        return self.run.__name__.replace("_", "-")
+
     def add_to(self, subcommands) -> None:
-        name, description = self.run.__name__.replace("_", "-"), self.run.__doc__
-        summary = description.partition("\n")[0]
-        parser = subcommands.add_parser(name, help=summary, description=description)
+        summary = self.run.__doc__.partition("\n")[0]
+        parser = subcommands.add_parser(self.name, help=summary, description=self.run.__doc__)
         for flag, settings in self.options:
             parser.add_argument(flag, **settings)
         parser.set_defaults(run=self.run)
@@ -74,7 +78,7 @@ def database_of(options: Namespace) -> Database:
 
 def check_inputs_are_outside_output(options: Namespace) -> None:
     """Results replace whatever has their name in the output folder, so no input may lie there."""
-    output = getattr(options, "output", None)
-    for path in vars(options).values():
-        if output and isinstance(path, InputPath) and PurePosixPath(path).is_relative_to(output):
+    inputs = [value for value in vars(options).values() if isinstance(value, InputPath)]
+    for path in inputs if options.output else []:
+        if PurePosixPath(posixpath.abspath(path)).is_relative_to(posixpath.abspath(options.output)):
             raise ValueError(f"the input {path} lies inside the output folder")

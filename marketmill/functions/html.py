@@ -57,8 +57,13 @@ _STRETCHES = [2, 16, 128, 1024, 8192, 65_536, 524_288, 2**30]
 
 # Named entities, with those for the lowest and most common characters first.
 _ENTITIES = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda item: item[1])}
+# Some old ones need no semicolon, and some newer names start with one of those.
 _WITHOUT_SEMICOLON = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True))
-_WINDOWS_CODES = {chr(n): c for n in range(128, 160) if (c := bytes([n]).decode("cp1252", "ignore"))}
+_LONGER_NAMES = "|".join(n for n in html5 if re.match(f"(?:{_WITHOUT_SEMICOLON})[^;]", n))
+# Browsers read the numbers of these control characters as codes of Windows-1252.
+_WINDOWS_CODES = {
+    chr(code): text for code in range(128, 160) if (text := bytes([code]).decode("cp1252", "ignore"))
+}
 
 
 @dataclass(frozen=True)
@@ -222,8 +227,8 @@ def text_of(html: Column) -> Column:
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     """Decode named and numeric entities. In an attribute, ``&copy=1`` is a query parameter."""
-    bare = f"(?:{_WITHOUT_SEMICOLON})" + ("(?![=a-zA-Z0-9])" if in_attribute else "")
-    token = f"[^&]++|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++;|{bare})?"
+    old = f"(?:{_WITHOUT_SEMICOLON})" + ("(?:;|(?![=a-zA-Z0-9]))" if in_attribute else ";?")
+    token = f"[^&]++|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|{_LONGER_NAMES}|{old}|[a-zA-Z0-9]++;)?"
 
     def decode(part: Column) -> Column:
         named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string,string>")

@@ -97,8 +97,9 @@ def cluster_styles(
     """Group tickers by k-means on their score positions. The centres replace ``style_centres``."""
     names = list(STYLE_FEATURES.values())
     features, n_tickers = materialize_and_count(style_features(scores))
-    centres = []
-    if n_tickers:
+    if n_tickers <= n_styles:
+        centres = sorted(features.select(*names).collect())
+    else:
         # The seeded start depends on the layout of the rows, so the layout is fixed first.
         n_parts = n_tickers // small_group_rows(output.spark) + 1
         fixed = features.repartition(n_parts, TICKER).sortWithinPartitions(TICKER)

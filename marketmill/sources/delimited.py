@@ -32,8 +32,11 @@ def read_csv(
 
     Quotes within a field are escaped or, in a dialect without an escape, doubled. An empty string
     field is an empty string, and line ends within a field become LF. With ``multiline`` records end
-    at ``line_end`` and each file is read by one task. For files that are too large for that, mix
-    both kinds of quotes, or have a preamble or ragged records, use :func:`read_files`.
+    at ``line_end`` and each file is read by one task.
+
+    Spark skips lines of nothing but white space, even if that is the separator. For files in which
+    those count, and for files that are too large for one task, mix both kinds of quotes, or have a
+    preamble or ragged records, use :func:`read_files`.
     """
     escape = dialect.escape or dialect.quote or ""
     rows = spark.read.csv(

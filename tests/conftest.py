@@ -61,3 +61,14 @@ def tiny_groups(spark):
     """Makes a handful of rows count as a large group, so that groups are split and salted."""
     with setting(spark, {GROUP_ROWS_SETTING: 5}):
         yield
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Plans as for large tables: nothing is small enough to broadcast or to merge partitions."""
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with setting(spark, values):
+        yield

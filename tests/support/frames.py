@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,17 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def evaluate(spark, function, values, kind="string"):
+    """The result of a column function for each of the values, in order."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return rows.select(function(rows["value"]).alias("result")).toArrow()["result"].to_pylist()
+
+
+def assert_gives(spark, function, cases, kind="string"):
+    """``cases`` maps each input of a column function to its expected result."""
+    assert dict(zip(cases, evaluate(spark, function, cases, kind))) == cases
+
+
 def write_table(folder, name, rows, part="part-0"):
     """Add one file of rows to an input table."""
     table = Path(folder) / f"{name}.parquet"
@@ -58,6 +70,10 @@ def run_sql(folder, sql):
         return pa.table(database.sql(sql))
 
 
+def sql_rows(folder, sql):
+    return tuples(run_sql(folder, sql))
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7e}") for value in row if isinstance(value, float)]
@@ -84,6 +100,12 @@ def assert_matches_sql(result, folder, sql):
     assert_same_rows(result, expected)
 
 
+def largest_share(rows):
+    """The share of the rows that the fullest partition holds."""
+    sizes = rows.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    return max(sizes) / sum(sizes)
+
+
 def executed_plan(rows):
     """The final physical plan of a DataFrame, after running it."""
     rows.collect()
