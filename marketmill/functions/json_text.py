@@ -1,78 +1,80 @@
-"""Reading JSON one level at a time, with values kept as they were written.
+"""Reading JSON with its values kept as they were written.
 
-Alone, ``from_json`` turns ``27000000.0`` into ``2.7E7``, cannot tell a missing key from a null or
-the string ``"[]"`` from an array, and ignores whatever follows the first value. So before parsing,
-each string gets ``=`` appended and each number becomes a string that starts with ``=``. An object
-is then parsed into a map of such *values*, whose last character tells their kind.
+A document is parsed once into Spark's variant type, which tells a missing key from a null and the
+string ``"[]"`` from an array. Left alone, that parser would turn ``27000000.0`` into ``27000000``
+and ignore whatever follows the first value, so the text is prepared for it.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import constant_array, let
+from marketmill.functions.arrays import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MEMBERS = "map<string,string>"
-_CHARACTERS = r'(?:[^"\\]++|\\.?+)*+'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_SCALAR = rf'(?s)"({_CHARACTERS})(?:"|\z)|(?<![0-9])({_NUMBER})(?=\s*+[,\]}}])'
-_MARKED_SCALAR = rf'(?s)"=({_NUMBER})"|("(?:[^"\\=]++|\\.|=(?!"))*+)=(")'
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_UP_TO_OTHER_NUMBER = rf'(?s)\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
+# Any number but a plain integer is parsed as the text inside this object. Its key is one of the
+# characters that Unicode reserves for a program's own use.
+_BOXED_NUMBER = '{"\ufdd0":"%s"}'
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys count. By default Spark refuses the whole text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_object(text: Column) -> Column:
-    """The members of a text that is exactly one well-formed JSON object, else null."""
-    marked = F.regexp_replace(text, _SCALAR, '"$1=$2"')
-    # The closing object is reached only if the text is a single value. Its key has no mark, so
-    # the text cannot supply it.
-    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":""}]}'))
-    options = _STRICT | {"columnNameOfCorruptRecord": "corrupt"}
+    """The value of a text that is exactly one well-formed JSON object, else null."""
+    boxed = F.regexp_replace(text, _UP_TO_OTHER_NUMBER, "$1" + _BOXED_NUMBER % "$2")
+    # The parser reaches the second element only if the text is a single value, and no text can
+    # supply its own hash.
+    end = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), boxed, F.lit(","), end, F.lit("]")))
 
-    def only_value(parsed: Column) -> Column:
-        is_whole = parsed["corrupt"].isNull() & F.get(parsed["values"], 1)["end"].isNotNull()
-        return F.when(is_whole, F.get(parsed["values"], 0))
+    def if_whole(values: Column) -> Column:
+        is_whole = F.try_variant_get(values, "$[1]", "bigint") == end
+        return F.when(is_whole, F.try_variant_get(values, "$[0]", "variant"))
 
-    return let(F.from_json(wrapped, f"values array<{_MEMBERS}>, corrupt string", options), only_value)
+    return F.when(text.rlike(r"\A\s*+\{"), let(pair, if_whole))
 
 
-def member(members: Column, key: str) -> Column:
-    """The value of a key; null if it is missing or holds null."""
-    return members[f"{key}="]
+def member(value: Column, key: str) -> Column:
+    """The value of a key, which may be JSON's null; SQL's null if there is no such key."""
+    return F.try_variant_get(value, f"$['{key}']", "variant")
 
 
-def has_keys(members: Column, keys: Iterable[str]) -> Column:
-    """Whether an object has all these keys, even if they hold null; false for no object."""
-    missing = F.array_except(_marked(keys), F.map_keys(members))
-    return F.array_size(missing).eqNullSafe(0)
+def has_keys(value: Column, keys: Iterable[str]) -> Column:
+    """Whether a value is an object with all these keys, even if they hold null."""
+    return reduce(operator.and_, (F.isnotnull(member(value, key)) for key in keys))
 
 
 def as_object(value: Column) -> Column:
-    """The members of a value that is an object, else null."""
-    return F.when(value.endswith("}"), F.from_json(value, _MEMBERS))
+    """A map of the members of a value that is an object, else null."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def as_array(value: Column) -> Column:
     """The elements of a value that is an array, else null."""
-    return F.when(value.endswith("]"), F.from_json(value, "array<string>"))
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
 def as_text(value: Column) -> Column:
-    """A string decoded, a number or truth value as written, and anything larger as JSON."""
-    size = F.length(value)
-    return (
-        F.when(value.endswith("="), F.substring(value, 1, size - 1))
-        .when(value.startswith("="), F.substring(value, 2, size))
-        .otherwise(F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3"))
-    )
+    """A string decoded, a number or truth value as written, and anything larger as compact JSON."""
+    return _text_at(value, "$")
 
 
-def texts_of(members: Column, keys: Iterable[str]) -> Column:
-    """An array with :func:`as_text` of each key's value."""
-    return F.transform(_marked(keys), lambda key: let(members[key], as_text))
+def text_of(value: Column, key: str) -> Column:
+    """:func:`as_text` of an object's member."""
+    return _text_at(value, f"$['{key}']")
 
 
-def _marked(keys: Iterable[str]) -> Column:
-    return constant_array((f"{key}=" for key in keys), "string")
+def _text_at(value: Column, path: str) -> Column:
+    text = F.try_variant_get(value, path, "string")
+    return F.regexp_replace(text, "\\" + _BOXED_NUMBER % '([^"]++)', "$1")

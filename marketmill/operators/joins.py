@@ -7,57 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import constant_array
-from marketmill.runtime import shuffle_partitions, small_group_rows
-
-MAX_SALTED_KEYS = 256
-SAMPLES_PER_GROUP = 32
+from marketmill.operators.hot_keys import find_hot_keys
+from marketmill.runtime import is_broadcast_by_spark
 
 _SALT = "_salt"
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Return ``rows.join(table, on, how)``, for ``rows`` in which some keys may be very frequent.
 
-    A sample finds the frequent keys. Their rows are dealt out over several salts, and their
-    partners in ``table`` are repeated once per salt; all other keys join as usual. Keys beyond
-    the most frequent ``MAX_SALTED_KEYS`` are left to adaptive execution. ``rows`` is read twice,
-    so pass a scan or a stored table.
+    A ``table`` under Spark's broadcast threshold leaves the rows where they are. Otherwise the rows
+    of frequent keys are dealt out over several salts, and their partners in ``table`` are repeated
+    once per salt; all other keys join as usual, with adaptive execution as the last resort. Finding
+    those keys reads ``rows`` a second time, so pass a scan or a stored table.
+
+    Partners must also meet ``condition``, which may use the other columns of both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of the table")
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts_by_hash = _frequent_keys(rows, key_hash)
-    if not salts_by_hash:
-        return rows.join(table, keys, how)
-
-    hashes, counts = zip(*salts_by_hash.items())
-    salts = F.map_from_arrays(constant_array(hashes, "bigint"), constant_array(counts, "int"))
-    n_salts = F.when(key_hash.isin(*hashes), salts[key_hash]).otherwise(1)
-    # A retried task gives each row the same salt again; the partition id separates exact copies.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int")
-    dealt = rows.withColumn(_SALT, F.when(n_salts > 1, salt).otherwise(0))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
-def _frequent_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of salts for each key that has more rows than one task should get."""
-    spark = rows.sparkSession
-    group_rows = small_group_rows(spark)
-    fraction = min(SAMPLES_PER_GROUP / group_rows, 1.0)
-    tasks = F.ceil(F.count(F.lit(1)) / (fraction * group_rows))
-    frequent = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .agg(tasks.alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    most_salts = 4 * shuffle_partitions(spark)
-    return {key: min(tasks, most_salts) for key, tasks in frequent.collect()}
+    if not is_broadcast_by_spark(table) and (hot_keys := find_hot_keys(rows, keys)):
+        n_salts = hot_keys.n_tasks()
+        # A retried task gives each row the same salt again; the partition separates exact copies.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int")
+        rows = rows.withColumn(_SALT, F.when(n_salts > 1, salt).otherwise(0))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        keys.append(_SALT)
+    if condition is None:
+        return rows.join(table, keys, how).drop(_SALT)
+
+    of_table = {key: f"_table_{key}" for key in keys}
+    are_equal = [F.col(key) == F.col(renamed) for key, renamed in of_table.items()]
+    joined = rows.join(table.withColumnsRenamed(of_table), [*are_equal, condition], how)
+    return joined.drop(_SALT, *of_table.values())

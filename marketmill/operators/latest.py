@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.operators.hot_keys import find_hot_keys
+
 
 def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest by ``precedence``, with nulls lowest.
@@ -15,5 +17,25 @@ def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> Da
     key however often the key occurs, and it works on streams as well.
     """
     ranked = [*precedence, *(c for c in rows.columns if c not in (*key, *precedence))]
+    if not ranked:
+        return rows.distinct()
     winners = rows.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("_winner"))
     return winners.select(*key, "_winner.*").select(*rows.columns)
+
+
+def latest_by_series(
+    rows: DataFrame, series: str, time: str, precedence: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`latest` per series and time, with each series left together in one partition.
+
+    Windows and aggregates per series that follow need no shuffle of their own, so most rows are
+    shuffled once in all. Only the series with very many rows are reduced beforehand, in a shuffle
+    that spreads them by time. ``rows`` is read again for that, so pass a scan or a stored table.
+    """
+    key, hot_keys = [series, time], find_hot_keys(rows, [series])
+    if not hot_keys.is_complete:
+        return latest(rows, key, precedence).repartition(series)
+    if hot_keys:
+        is_hot = hot_keys.is_hot()
+        rows = rows.where(~is_hot).union(latest(rows.where(is_hot), key, precedence))
+    return latest(rows.repartition(series), key, precedence)

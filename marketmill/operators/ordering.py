@@ -32,7 +32,7 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
-_KEY, _SLICE, _TIE = "_key", "_slice", "_tie"
+_GROUP, _KEY, _SLICE, _TIE = "_group", "_key", "_slice", "_tie"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -64,7 +64,9 @@ class OrderedRows:
 
         The struct is null on the first row of a group.
         """
-        previous = F.lag(F.struct(*columns)).over(self._window())
+        # Lagging the struct itself would send a second copy of the columns through the shuffle.
+        lagged = (F.lag(column).over(self._window()).alias(column) for column in columns)
+        previous = F.when(F.lag(F.lit(True)).over(self._window()), F.struct(*lagged))
         if self._cuts.keys:
             cut = self._cuts.at(F.col(_SLICE) - 1)
             at_cut = F.struct(*(cut[column].alias(column) for column in columns))
@@ -142,15 +144,19 @@ def ordered(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] =
         rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
         order.append(_TIE)
         cuts = _sample_cuts(rows, n_rows, within, order)
-    sliced = cuts.assign(rows, F.struct(*within, *order))
+    sliced = cuts.assign(rows, within, order)
     return OrderedRows(sliced, sliced, within, order, cuts)
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sort keys, as JSON and in order, of the rows that each end a slice."""
+    """The sort keys, as JSON and in order, of the rows that each end a slice.
+
+    ``groups`` holds the hashes of the groups that these rows belong to.
+    """
 
     keys: Sequence[str] = ()
+    groups: Sequence[int] = ()
     key_type: StructType | None = None
 
     def at(self, index: Column, start: int = 0, step: int = 1) -> Column:
@@ -158,16 +164,25 @@ class _Cuts:
         text = F.lit(f"[{','.join(self.keys[start::step])}]")
         return F.get(F.from_json(text, ArrayType(self.key_type), _EXACT_JSON), index)
 
-    def assign(self, rows: DataFrame, key: Column) -> DataFrame:
-        """Add the number of cuts below each row's key, found by bisection one bit at a time."""
+    def assign(self, rows: DataFrame, within: list[str], order: list) -> DataFrame:
+        """Add the number of cuts below each row's key, found by bisection one bit at a time.
+
+        The rows of groups without a cut get no key, which spares them the search.
+        """
         if not self.keys:
             return rows.withColumn(_SLICE, F.lit(0))
-        rows = rows.withColumns({_KEY: key.cast(self.key_type), _SLICE: F.lit(0)})
+        has_cuts = F.expr(f"{_GROUP} IN ({', '.join(map(str, self.groups))})")
+        key = F.when(has_cuts, F.struct(*within, *order).cast(self.key_type))
+        rows = rows.select("*", _group_hash(within)).withColumns({_KEY: key, _SLICE: F.lit(0)})
         key, so_far = F.col(_KEY), F.col(_SLICE)
         for bit in reversed(range(len(self.keys).bit_length())):
             is_above = key > self.at(so_far, start=2**bit - 1, step=2 ** (bit + 1))
             rows = rows.withColumn(_SLICE, 2 * so_far + F.when(is_above, 1).otherwise(0))
-        return rows.drop(_KEY)
+        return rows.drop(_GROUP, _KEY)
+
+
+def _group_hash(within: list[str]) -> Column:
+    return F.xxhash64(F.lit(0), *within).alias(_GROUP)
 
 
 def _sample_cuts(rows: DataFrame, n_rows: int, within: list[str], order: list) -> _Cuts:
@@ -179,14 +194,16 @@ def _sample_cuts(rows: DataFrame, n_rows: int, within: list[str], order: list) -
         return _Cuts()
 
     size = min(n_slices * SAMPLES_PER_SLICE, n_rows)
-    sample = rows.sample(size / n_rows, seed=0).select(F.struct(*within, *order).alias(_KEY))
+    key = F.struct(*within, *order).alias(_KEY)
+    sample = rows.sample(size / n_rows, seed=0).select(_group_hash(within), key)
     key_type = sample.schema[_KEY].dataType.toNullable()
     text = F.to_json(_KEY, _EXACT_JSON)
-    group = F.to_json(F.struct(*(f"{_KEY}.{column}" for column in within)), _EXACT_JSON)
     reads_back = F.from_json(text, key_type, _EXACT_JSON) == F.col(_KEY)
-    sampled = sample.where(reads_back).orderBy(_KEY).limit(2 * size).select(group, text).collect()
-
-    step, keys = math.ceil(size / n_slices), []
-    for _, members in itertools.groupby(sampled, key=operator.itemgetter(0)):
-        keys += [key for _, key in members][step - 1 :: step]
-    return _Cuts(keys, key_type)
+    sampled = sample.where(reads_back).orderBy(_KEY).limit(2 * size).select(_GROUP, text).collect()
+
+    step, keys, groups = math.ceil(size / n_slices), [], []
+    for group, members in itertools.groupby(sampled, key=operator.itemgetter(0)):
+        if cuts := [key for _, key in members][step - 1 :: step]:
+            keys += cuts
+            groups.append(group)
+    return _Cuts(keys, groups, key_type)

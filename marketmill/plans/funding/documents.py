@@ -42,31 +42,25 @@ def parse_documents(documents: DataFrame, with_rounds: bool = True) -> DataFrame
     ``with_rounds`` adds ``rounds``, the funding rounds before the first incomplete one, and
     ``lost_rounds``, the JSON text of the rest. All values are text, as they were written.
     """
-    members, offices, elements, office = map(F.col, ("_members", "_offices", "_rounds", "_office"))
-    parsed = with_columns_once(documents, _members=json_text.parse_object(F.col("html")))
-    parsed = with_columns_once(
-        parsed,
-        _offices=json_text.as_array(json_text.member(members, "offices")),
-        _rounds=json_text.as_array(json_text.member(members, "funding_rounds")),
-    )
-    parsed = with_columns_once(parsed, _office=json_text.as_object(F.get(offices, 0)))
-    has_office = F.size(offices) > 0
+    document, offices, elements = map(F.col, ("_document", "_offices", "_funding_rounds"))
+    lists = {f"_{key}": json_text.as_array(json_text.member(document, key)) for key in LIST_KEYS}
+    parsed = _with_document(documents).withColumns(lists)
+
+    office, has_office = F.get(offices, 0), F.size(offices) > 0
     fault = (
-        F.when(members.isNull(), "not_object")
-        .when(~json_text.has_keys(members, COMPANY_KEYS + LIST_KEYS), "missing_key")
+        F.when(document.isNull(), "not_object")
+        .when(~json_text.has_keys(document, COMPANY_KEYS + LIST_KEYS), "missing_key")
         .when(offices.isNull() | elements.isNull(), "not_array")
         .when(has_office & ~json_text.has_keys(office, OFFICE_KEYS), "bad_office")
     )
-    nowhere = F.array_repeat(F.lit(""), len(OFFICE_KEYS))
-    place = F.when(has_office, json_text.texts_of(office, OFFICE_KEYS)).otherwise(nowhere)
-    texts = F.concat(json_text.texts_of(members, COMPANY_KEYS), place)
-    parsed = with_columns_once(parsed, fault=fault, _texts=texts)
-    added = [
-        "fault",
-        *_named(F.col("_texts"), COMPANY_COLUMNS + OFFICE_KEYS),
-        F.array_size(offices).alias("n_offices"),
-        F.array_size(elements).alias("n_rounds"),
-    ]
+    parsed = with_columns_once(parsed, fault=fault)
+    values = (
+        *(json_text.text_of(document, key) for key in COMPANY_KEYS),
+        *(F.when(has_office, json_text.text_of(office, key)).otherwise("") for key in OFFICE_KEYS),
+        F.array_size(offices),
+        F.array_size(elements),
+    )
+    added = ["fault", *(value.alias(name) for name, value in zip(PROFILE_COLUMNS, values))]
     if with_rounds:
         complete = F.when(F.isnull("fault"), _complete_rounds(elements, ROUND_KEYS))
         parsed = with_columns_once(parsed, rounds=complete)
@@ -75,23 +69,20 @@ def parse_documents(documents: DataFrame, with_rounds: bool = True) -> DataFrame
     return parsed.select(*documents.columns, *added)
 
 
-def _named(texts: Column, names: Sequence[str]) -> list[Column]:
-    return [F.get(texts, index).alias(name) for index, name in enumerate(names)]
+def _with_document(documents: DataFrame) -> DataFrame:
+    json_text.accept_repeated_keys(documents.sparkSession)
+    return with_columns_once(documents, _document=json_text.parse_object(F.col("html")))
 
 
 def _complete_rounds(elements: Column, keys: Sequence[str]) -> Column:
     """The values of ``keys`` for each element before the first that lacks one of them."""
 
-    def values(members: Column) -> Column:
-        row = let(json_text.texts_of(members, keys), lambda texts: F.struct(*_named(texts, keys)))
-        return F.when(json_text.has_keys(members, keys), row)
-
-    def before_first_gap(rounds: Column) -> Column:
-        gaps = F.array_append(F.transform(rounds, lambda row: row.isNull()), True)
-        return F.slice(rounds, 1, F.array_position(gaps, True).cast("int") - 1)
+    def values(element: Column) -> Column:
+        return F.struct(*(json_text.text_of(element, key).alias(key) for key in keys))
 
-    read = F.transform(elements, lambda element: let(json_text.as_object(element), values))
-    return let(read, before_first_gap)
+    are_complete = F.transform(elements, lambda element: json_text.has_keys(element, keys))
+    first_gap = F.array_position(F.array_append(are_complete, False), False).cast("int")
+    return F.transform(F.slice(elements, 1, first_gap - 1), values)
 
 
 def profiles(documents: DataFrame) -> DataFrame:
@@ -124,9 +115,9 @@ def rejects_of(parsed: DataFrame, *columns: str) -> DataFrame:
 def round_amounts(documents: DataFrame) -> DataFrame:
     """Amount, currency, month and day of each round, whatever else its document lacks."""
     keys = [key for key in ROUND_KEYS if key != "funded_year"]
-    listed = json_text.member(json_text.parse_object(F.col("html")), "funding_rounds")
-    rounds = _complete_rounds(let(listed, json_text.as_array), keys)
-    return rounds_of(with_columns_once(documents, rounds=rounds), "json_url")
+    elements = json_text.as_array(json_text.member(F.col("_document"), "funding_rounds"))
+    rounds = let(elements, lambda known: _complete_rounds(known, keys))
+    return rounds_of(with_columns_once(_with_document(documents), rounds=rounds), "json_url")
 
 
 def amount_of(text: Column) -> Column:

@@ -20,7 +20,8 @@ ROUND_SCHEMA = (
 
 def funding_table(output: OutputFolder) -> MergedTable:
     """The stored table ``funding_rounds``. A document's rounds are always replaced together."""
-    return MergedTable(output, "funding_rounds", ROUND_SCHEMA, ["json_url"], hash_bucket("json_url"))
+    bucket = hash_bucket(output, "json_url")
+    return MergedTable(output, "funding_rounds", ROUND_SCHEMA, ["json_url"], bucket)
 
 
 def store_funding_table(fetches: DataFrame, output: OutputFolder) -> DataFrame:

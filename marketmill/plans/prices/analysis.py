@@ -11,12 +11,14 @@ from marketmill.functions.moments import MIN_DEVIATION, sharpe, summarize
 from marketmill.functions.numbers import relative_change, round_score
 from marketmill.operators.clipping import clip_outliers
 from marketmill.operators.joins import salted_join
+from marketmill.operators.latest import latest_by_series
 from marketmill.operators.trailing import pool_trailing_days
 from marketmill.plans.prices import quotes
 from marketmill.plans.prices.quotes import QUOTE_KEY, by_day, month_start
 from marketmill.plans import factors
 from marketmill.plans.factors import EARNINGS, RETURN, TICKER, YEAR_END, usable_rows
 from marketmill.runtime import materialize
+from marketmill.sources.merged import calendar_month
 from marketmill.sources.output import OutputFolder
 
 
@@ -61,31 +63,31 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
 def valuation_history(prices: DataFrame, earnings: DataFrame) -> DataFrame:
     """Each quote against the earnings of the last fiscal year that ended before its month.
 
-    A ticker's fiscal years, one entry per year end, travel as a single row. The as-of lookup is
-    then an equi-join that multiplies no quotes.
+    Each fiscal year holds until the next one ends, so a quote has one partner at most.
     """
     reported = usable_rows(earnings, EARNINGS).dropna().where(F.col("period").rlike(YEAR_END))
-    years = reported.groupBy(TICKER, "period").agg(F.max("diluted_eps").alias("diluted_eps"))
-    ended = F.replace("period", F.lit("-")).cast("int").alias("ended")
-    in_order = F.sort_array(F.collect_list(F.struct(ended, "period", "diluted_eps")))
-    histories = years.groupBy(TICKER).agg(in_order.alias("years"))
+    ended = F.replace("period", F.lit("-")).cast("int")
+    next_ended = F.lead(ended).over(Window.partitionBy(TICKER).orderBy("period"))
+    years = (
+        reported.groupBy(TICKER, "period")
+        .agg(F.max("diluted_eps").alias("diluted_eps"))
+        .withColumns({"ended": ended, "next_ended": next_ended})
+    )
 
     closes = usable_rows(prices.select(*QUOTE_KEY, "close"), RETURN)
-    closes = closes.withColumn("month", F.year("eod_date") * 100 + F.month("eod_date"))
-    before = F.filter("years", lambda year: year["ended"] < F.col("month"))
-    valued = salted_join(closes, histories, TICKER, "left").select(
-        *QUOTE_KEY, "close", F.try_element_at(before, F.lit(-1)).alias("year")
-    )
-    profit = F.when(F.col("year.diluted_eps") > 0, F.col("year.diluted_eps"))
+    closes = closes.withColumn("month", calendar_month("eod_date"))
+    is_last_ended = F.expr("ended < month AND (next_ended IS NULL OR month <= next_ended)")
+    valued = salted_join(closes, years, TICKER, "left", is_last_ended)
+    profit = F.when(F.col("diluted_eps") > 0, F.col("diluted_eps"))
     ratio = (F.col("close") / profit).alias(factors.VALUATION)
-    return valued.select(*QUOTE_KEY, "close", "year.period", "year.diluted_eps", ratio)
+    return valued.select(*QUOTE_KEY, "close", "period", "diluted_eps", ratio)
 
 
 def price_gaps(prices: DataFrame) -> DataFrame:
     """The runs of trading days on which a ticker has no usable price, between two that do."""
     rows = usable_rows(prices, RETURN)
     day_no = quotes.calendar_index(quotes.trading_calendar(rows))
-    priced = rows.where(F.isnotnull("adj_close")).select(*QUOTE_KEY).distinct()
+    priced = latest_by_series(rows.where(F.isnotnull("adj_close")).select(*QUOTE_KEY), *QUOTE_KEY)
     steps = priced.withColumn("day_no", day_no).select(
         TICKER,
         F.lag("eod_date").over(by_day()).alias("before_date"),

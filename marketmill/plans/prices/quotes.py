@@ -1,7 +1,8 @@
 """Views of the price history that the analyses share.
 
 Raw quotes can repeat without bound, but after :func:`current_quotes` a ticker has at most one row
-per calendar day. From there on a plain window per ticker is small, whatever the skew of the input.
+per calendar day. From there on a plain window per ticker is small, whatever the skew of the input,
+and needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.arrays import constant_array
 from marketmill.functions.numbers import relative_change
-from marketmill.operators.latest import latest
+from marketmill.operators.latest import latest_by_series
 from marketmill.plans.factors import RETURN, TICKER, series_growth, usable_rows
 
 QUOTE_KEY = (TICKER, "eod_date")
@@ -34,13 +35,13 @@ def tick_returns(prices: DataFrame) -> DataFrame:
 
 def current_quotes(prices: DataFrame) -> DataFrame:
     """The most recently loaded quote of each ticker and day."""
-    return latest(usable_rows(prices, RETURN), QUOTE_KEY, QUOTE_PRECEDENCE)
+    return latest_by_series(usable_rows(prices, RETURN), *QUOTE_KEY, QUOTE_PRECEDENCE)
 
 
 def adjusted_closes(prices: DataFrame) -> DataFrame:
     """The current adjusted close of each ticker and day, where it is positive."""
     quotes = usable_rows(prices.select(*QUOTE_KEY, "loaded_at", "adj_close"), RETURN)
-    current = latest(quotes, QUOTE_KEY, ["loaded_at", "adj_close"])
+    current = latest_by_series(quotes, *QUOTE_KEY, ["loaded_at", "adj_close"])
     return current.where(F.col("adj_close") > 0).drop("loaded_at")
 
 

@@ -35,7 +35,7 @@ def price_table(output: OutputFolder) -> MergedTable:
 
 def score_table(output: OutputFolder) -> MergedTable:
     """The stored table ``return_scores``, with one row per ticker."""
-    return MergedTable(output, "return_scores", SCORE_SCHEMA, [TICKER], hash_bucket(TICKER))
+    return MergedTable(output, "return_scores", SCORE_SCHEMA, [TICKER], hash_bucket(output, TICKER))
 
 
 def lacks_key() -> Column:
@@ -114,8 +114,9 @@ def refresh_scores(history: DataFrame, load: DataFrame, output: OutputFolder) ->
     after it, so the tickers concerned are scored again from their history; no other is.
     """
     table = score_table(output)
-    loaded = materialize(load.where(~lacks_key()).groupBy(TICKER).agg(F.count("*").alias("n_new_rows")))
-    series = factors.validated(history, RETURN)
+    per_ticker = load.where(~lacks_key()).groupBy(TICKER)
+    loaded = materialize(per_ticker.agg(F.count("*").alias("n_new_rows")))
+    series = factors.validated(history, RETURN).drop("close")
     concerned = materialize(salted_join(series, loaded, TICKER, "left_semi"))
     table.recover()
     old = table.read_partitions_of(loaded).select(

@@ -125,6 +125,12 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
+def is_broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether the optimizer's size for a table is within the session's broadcast threshold."""
+    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a few small files over all cores, ahead of costly parsing.
 

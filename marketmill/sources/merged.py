@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +15,31 @@ from marketmill.runtime import materialize
 from marketmill.sources.output import OutputFolder
 
 PART = "part"
+BUCKETS_SETTING = "spark.marketmill.tableBuckets"
 DEFAULT_BUCKETS = 8
 
+_BUCKETS_MARKER = "_BUCKETS-"
 
-def hash_bucket(*key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partitioning for keys that have no useful order. It must not change between runs."""
+
+def hash_bucket(output: OutputFolder, *key: str) -> Column:
+    """A partitioning for keys that have no useful order.
+
+    Stored rows would not be found under another number of buckets. So the session's number is
+    recorded in the output folder when it is first needed, and holds there from then on.
+    """
+    spark = output.spark
+    recorded = _numbers_after(_BUCKETS_MARKER, filesystem.child_names(spark, output.path))
+    buckets = min(recorded, default=int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+    if buckets < 1:
+        raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
+    filesystem.touch(spark, output.path_of(f"{_BUCKETS_MARKER}{buckets}"))
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
+def _numbers_after(prefix: str, names: Iterable[str]) -> set[int]:
+    return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+
 def calendar_month(day: str) -> Column:
     """A partitioning by month, as numbers like 201203."""
     return F.year(day) * 100 + F.month(day)
@@ -62,8 +79,13 @@ class MergedTable:
 
         The outcome depends neither on the order of merges nor on repeating one.
         """
-        incoming = latest(rows.select(*self._columns()), self.key, precedence)
-        self._change(incoming, None, lambda old, new: latest(old.union(new), self.key, precedence))
+
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            # A key occurs twice at most, so one shuffle both finds the winners and lays them out.
+            ranges = self._placed(old.union(new)).repartitionByRange(PART, *self.key)
+            return latest(ranges, [PART, *self.key], precedence)
+
+        self._change(latest(rows.select(*self._columns()), self.key, precedence), None, combine)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys.
@@ -73,7 +95,7 @@ class MergedTable:
 
         def combine(old: DataFrame, new: DataFrame) -> DataFrame:
             replaced = (new if keys is None else keys).select(*self.key).distinct()
-            return old.join(replaced, list(self.key), "left_anti").unionByName(new)
+            return self._laid_out(old.join(replaced, list(self.key), "left_anti").unionByName(new))
 
         self._change(rows.select(*self._columns()), keys, combine)
 
@@ -94,16 +116,15 @@ class MergedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         self.recover()
-        if not self._numbered(self.name, PART):
+        if not self._stored_partitions(self.name):
             self._write(self._laid_out(rows), self.name, "dynamic")
             return
         rows = materialize(rows)
         touched = self._partitions_of(rows if keys is None else keys)
         if not touched:
             return
-        contents = combine(self._read_partitions(touched), rows)
-        self._write(self._laid_out(contents), self._staged, "static")
-        for emptied in touched - self._numbered(self._staged, PART):
+        self._write(combine(self._read_partitions(touched), rows), self._staged, "static")
+        for emptied in touched - self._stored_partitions(self._staged):
             self._mark(f"_EMPTY-{emptied}")
         self._mark("_READY")
         self._apply_staged()
@@ -111,16 +132,18 @@ class MergedTable:
     def _apply_staged(self) -> None:
         staged = self._read(self._staged)
         self._write(staged, self.name, "dynamic")
-        for emptied in self._numbered(self._staged, "_EMPTY", "-"):
+        for emptied in _numbers_after("_EMPTY-", self._children(self._staged)):
             self.output.replace_table(f"{self.name}/{PART}={emptied}", staged.drop(PART).limit(0))
         self._mark("_APPLIED")
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._columns(), self.partition.alias(PART))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        placed = rows.select(*self._columns(), self.partition.alias(PART))
-        return placed.hint("rebalance", PART).sortWithinPartitions(PART, *self.key)
+        return self._placed(rows).hint("rebalance", PART).sortWithinPartitions(PART, *self.key)
 
     def _write(self, rows: DataFrame, name: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
@@ -138,9 +161,8 @@ class MergedTable:
     def _children(self, name: str) -> list[str]:
         return filesystem.child_names(self.output.spark, self.output.path_of(name))
 
-    def _numbered(self, name: str, label: str, joint: str = "=") -> set[int]:
-        entries = (child.partition(joint) for child in self._children(name))
-        return {int(number) for prefix, _, number in entries if prefix == label}
+    def _stored_partitions(self, name: str) -> set[int]:
+        return _numbers_after(f"{PART}=", self._children(name))
 
     def _mark(self, marker: str) -> None:
         filesystem.touch(self.output.spark, self.output.path_of(f"{self._staged}/{marker}"))

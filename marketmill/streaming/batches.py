@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, scratch_scope
 from marketmill.sources.catalog import read_stream, read_table
+from marketmill.sources.merged import MergedTable, hash_bucket
 from marketmill.sources.output import OutputFolder
 
 
@@ -41,6 +42,10 @@ class StreamJob(abc.ABC):
         streams = [read_stream(spark, folder, name) for name in self.streams]
         return streams + [read_table(spark, folder, name) for name in self.lookups]
 
+    def bucketed_table(self, name: str, schema: str, *key: str) -> MergedTable:
+        """A table in the job's output that is partitioned by a hash of its first key column."""
+        return MergedTable(self.output, name, schema, key, hash_bucket(self.output, key[0]))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state and may take several inputs."""
         return stream

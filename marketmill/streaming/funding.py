@@ -14,17 +14,24 @@ from marketmill.plans.funding.crawl import FETCH_ORDER, is_document, stored_fetc
 from marketmill.plans.funding.extraction import document_links
 from marketmill.plans.funding.upkeep import funding_table
 from marketmill.runtime import concurrently, materialize
-from marketmill.sources.merged import MergedTable, hash_bucket
+from marketmill.sources.merged import MergedTable
 from marketmill.streaming.batches import BatchLog, StreamJob
 
 _VERSION = "fetch_id bigint, fetched_at timestamp_ntz"
+_YEAR = ["currency_code", "funded_year"]
+_TOTALS = (
+    "currency_code string, funded_year int, n_rounds bigint, n_companies bigint,"
+    " total_amount decimal(28,2), largest_amount decimal(18,2)"
+)
 
 
 class FundingTotals(StreamJob):
     """Keeps ``funding_rounds`` and ``funding_totals`` current as documents are fetched.
 
     ``document_versions`` names the fetch that each document's rounds come from, so an older fetch
-    that arrives late is not even parsed. What a current document loses goes to ``rejected_fetches``.
+    that arrives late is not even parsed. What a current document loses goes to
+    ``rejected_fetches``. A company lies in one bucket of the funding table, so the totals are sums
+    of subtotals per bucket, and a batch reads only the buckets that it changes.
     """
 
     name = "funding_totals"
@@ -32,44 +39,65 @@ class FundingTotals(StreamJob):
 
     @property
     def versions(self) -> MergedTable:
-        schema, key = f"json_url string, {_VERSION}", ["json_url"]
-        return MergedTable(self.output, "document_versions", schema, key, hash_bucket(*key))
+        """The fetch that is current for each document."""
+        return self.bucketed_table("document_versions", f"json_url string, {_VERSION}", "json_url")
+
+    @property
+    def subtotals(self) -> MergedTable:
+        """The totals of each bucket of the funding table."""
+        schema = f"bucket int, {_TOTALS}"
+        return MergedTable(self.output, "funding_subtotals", schema, ["bucket"], F.lit(0))
 
     def totals(self) -> DataFrame:
         """Rounds, companies, total and largest amount per currency and year."""
-        return self.output.read_or_empty(
-            "funding_totals",
-            "currency_code string, funded_year int, n_rounds bigint, n_companies bigint,"
-            " total_amount decimal(28,2), largest_amount decimal(18,2)",
-        )
+        return self.output.read_or_empty("funding_totals", _TOTALS)
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
         fetched = stored_fetches(fetches.where(is_document(F.col("url"))))
         return fetched.withColumnRenamed("url", "json_url")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.versions.recover()
-        version = F.struct(*FETCH_ORDER)
-        known = self.versions.read().select("json_url", version.alias("known"))
-        newest = latest(batch, ["json_url"], FETCH_ORDER).join(known, "json_url", "left")
-        # An equal version passes too: it is this very batch, being repeated after a stop.
-        current = newest.where(F.isnull("known") | (version >= F.col("known"))).drop("known")
-        parsed = materialize(documents.parse_documents(current))
-
-        rounds, quarantine = funding_table(self.output), BatchLog(self.output, "rejected_fetches")
+        parsed = materialize(documents.parse_documents(self._not_outdated(batch, batch_id)))
+        rejects = documents.rejects_of(parsed, "json_url", "fetch_id")
         concurrently(
             self.output.spark,
-            partial(rounds.upsert, documents.typed_rounds(parsed), keys=parsed.select("json_url")),
-            partial(quarantine.store, documents.rejects_of(parsed, "json_url", "fetch_id"), batch_id),
+            partial(self._replace_rounds, parsed),
+            partial(BatchLog(self.output, "rejected_fetches").store, rejects, batch_id),
             partial(self.versions.upsert, parsed),
         )
-        dated = rounds.read().dropna(subset=["currency_code", "funded_year"])
-        totals = dated.groupBy("currency_code", "funded_year").agg(
+
+    def _not_outdated(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        newest = latest(batch, ["json_url"], FETCH_ORDER)
+        if batch_id == 0:
+            return newest
+        self.versions.recover()
+        version = F.struct(*FETCH_ORDER)
+        known = self.versions.read_partitions_of(batch).select("json_url", version.alias("known"))
+        # An equal version passes too: it is this very batch, being repeated after a stop.
+        is_current = F.isnull("known") | (version >= F.col("known"))
+        return newest.join(known, "json_url", "left").where(is_current).drop("known")
+
+    def _replace_rounds(self, parsed: DataFrame) -> None:
+        table, urls = funding_table(self.output), parsed.select("json_url")
+        table.upsert(documents.typed_rounds(parsed), keys=urls)
+
+        bucket = table.partition.alias("bucket")
+        changed = table.read_partitions_of(urls).dropna(subset=_YEAR)
+        subtotals = changed.groupBy(bucket, *_YEAR).agg(
             F.count("*").alias("n_rounds"),
             F.count_distinct("json_url").alias("n_companies"),
             F.sum("amount").alias("total_amount"),
             F.max("amount").alias("largest_amount"),
         )
+        self.subtotals.upsert(subtotals, keys=urls.select(bucket))
+
+        years = self.subtotals.read().groupBy(*_YEAR)
+        totals = years.agg(
+            F.sum("n_rounds").alias("n_rounds"),
+            F.sum("n_companies").alias("n_companies"),
+            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
+            F.max("largest_amount").alias("largest_amount"),
+        )
         self.output.replace_table("funding_totals", totals)
 
 
@@ -86,14 +114,15 @@ class LinkResolution(StreamJob):
 
     @property
     def table(self) -> MergedTable:
+        """Each link with the number of its fetches and the latest of them."""
         schema = f"line_id bigint, json_url string, n_fetches bigint, {_VERSION}"
-        key = ["json_url", "line_id"]
-        return MergedTable(self.output, "watched_links", schema, key, hash_bucket("json_url"))
+        return self.bucketed_table("watched_links", schema, "json_url", "line_id")
 
     @property
     def fetched_urls(self) -> MergedTable:
-        schema, key = f"json_url string, n_fetches bigint, {_VERSION}", ["json_url"]
-        return MergedTable(self.output, "fetched_urls", schema, key, hash_bucket(*key))
+        """The same for every url that was fetched, whether or not a link names it yet."""
+        schema = f"json_url string, n_fetches bigint, {_VERSION}"
+        return self.bucketed_table("fetched_urls", schema, "json_url")
 
     def prepare(self, lines: DataFrame, fetches: DataFrame) -> DataFrame:
         links = document_links(lines).where(F.isnull("reason")).select("line_id", "json_url")

@@ -25,7 +25,7 @@ from marketmill.plans.factors import (
     usable_rows,
 )
 from marketmill.runtime import concurrently, materialize
-from marketmill.sources.merged import MergedTable, calendar_month, hash_bucket
+from marketmill.sources.merged import MergedTable, calendar_month
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.batches import BatchLog, StreamJob
 
@@ -49,7 +49,7 @@ class ReturnScores(StreamJob):
     @property
     def table(self) -> MergedTable:
         schema = f"{TICKER} string, n_returns bigint, avg_return double, sharpe_ratio double"
-        return MergedTable(self.output, "live_scores", schema, [TICKER], hash_bucket(TICKER))
+        return self.bucketed_table("live_scores", schema, TICKER)
 
     @property
     def months(self) -> MergedTable:
@@ -109,7 +109,7 @@ class LiveValuation(StreamJob):
         schema = (
             f"{TICKER} string, eod_date date, close double, diluted_eps double, {VALUATION} double"
         )
-        return MergedTable(self.output, "live_valuation", schema, [TICKER], hash_bucket(TICKER))
+        return self.bucketed_table("live_valuation", schema, TICKER)
 
     def prepare(self, quotes: DataFrame, earnings: DataFrame) -> DataFrame:
         closes = usable_rows(quotes.drop("adj_close"), RETURN).where(F.isnotnull("close"))

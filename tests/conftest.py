@@ -9,6 +9,8 @@ from marketmill.sources.output import OutputFolder
 from tests.support.frames import setting
 from tests.support.odd_tables import write_odd_tables
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tables are too small to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving, to catch anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -47,7 +51,7 @@ def tables(request, spark):
     if request.param == "sample":
         yield request.getfixturevalue("data_dir")
     else:
-        with setting(spark, {GROUP_ROWS_SETTING: 40}):
+        with setting(spark, {GROUP_ROWS_SETTING: 40, **NO_BROADCAST}):
             yield request.getfixturevalue("odd_dir")
 
 
@@ -59,16 +63,12 @@ def output(spark, tmp_path) -> OutputFolder:
 @pytest.fixture
 def tiny_groups(spark):
     """Makes a handful of rows count as a large group, so that groups are split and salted."""
-    with setting(spark, {GROUP_ROWS_SETTING: 5}):
+    with setting(spark, {GROUP_ROWS_SETTING: 5, **NO_BROADCAST}):
         yield
 
 
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Plans as for large tables: nothing is small enough to broadcast or to merge partitions."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with setting(spark, values):
+    with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, **NO_BROADCAST}):
         yield

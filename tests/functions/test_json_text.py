@@ -42,3 +42,14 @@ def test_a_string_is_not_taken_for_the_array_or_object_that_it_spells(spark):
         return is_array.cast("int") + 2 * let(value_of(text), json_text.as_object).isNotNull().cast("int")
 
     assert_gives(spark, kind, {'{"k": []}': 1, '{"k": {}}': 2, '{"k": "[]"}': 0, '{"k": "{}"}': 0})
+
+
+def test_numbers_inside_strings_are_left_alone(spark):
+    cases = {r'{"a": "\\", "b": 0.10, "k": "\": 1.50, 1e3]"}': '": 1.50, 1e3]', "1.50": None}
+    assert_gives(spark, lambda text: json_text.text_of(json_text.parse_object(text), "k"), cases)
+
+
+def test_the_last_of_equal_keys_counts(spark):
+    json_text.accept_repeated_keys(spark)
+    cases = {'{"k": 1, "k": 2.0}': "2.0", '{"k": 1, "other": {"a": 1, "a": 2}}': "1"}
+    assert_gives(spark, lambda text: json_text.as_text(value_of(text)), cases)

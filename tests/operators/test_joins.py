@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from marketmill.operators.constraints import key_violations, offending_rows
 from marketmill.operators.joins import salted_join
-from marketmill.operators.latest import latest
+from marketmill.operators.latest import latest, latest_by_series
 from marketmill.runtime import GROUP_ROWS_SETTING
-from tests.support.frames import assert_same_rows, frame, largest_share, setting
+from tests.support.frames import assert_same_rows, executed_plan, frame, largest_share, setting
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -15,6 +17,22 @@ def test_salting_does_not_change_a_join(spark, tiny_groups, how):
     assert_same_rows(salted_join(rows, table, "k", how), rows.join(table, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_partners_must_meet_a_further_condition(spark, tiny_groups, how):
+    rows = frame(spark, "k int, n int", [(1, n % 7) for n in range(60)] + [(2, 0), (None, 0)])
+    table = frame(spark, "k int, low int", [(1, 3), (1, 5), (2, 1), (None, 0)])
+    condition = F.col("n") >= F.col("low")
+    expected = rows.join(table, [rows.k == table.k, condition], how).drop(table.k)
+    assert_same_rows(salted_join(rows, table, "k", how, condition), expected)
+
+
+def test_a_table_that_is_broadcast_needs_no_salt(spark):
+    rows = spark.range(2_000).selectExpr("id % 2 AS id")
+    with setting(spark, {GROUP_ROWS_SETTING: 5}):
+        plan = executed_plan(salted_join(rows, spark.range(9), "id"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_frequent_key_is_shared_among_tasks(spark, as_on_a_cluster):
     rows = spark.range(20_000).selectExpr("if(id % 4 = 0, id, 0) AS k", "id AS n")
     table = spark.range(20_000).toDF("k")
@@ -34,6 +52,22 @@ def test_the_latest_row_is_taken_whole_with_nulls_lowest(spark):
     assert_same_rows(winners, [("a", 2, None), ("b", 0, 2), (None, 1, 1)])
 
 
+@pytest.mark.parametrize("n_long_series", [0, 2, 300])
+def test_the_latest_rows_do_not_depend_on_how_many_series_are_long(spark, tiny_groups, n_long_series):
+    rows = [(series, n % 3, n % 5) for series in range(n_long_series) for n in range(12)]
+    rows += [(-1, 1, 2), (-1, 1, None), (None, 1, 1), (None, None, 4), (None, None, 3)]
+    table = frame(spark, "series int, day int, x int", rows)
+    expected = table.groupBy("series", "day").max("x")
+    assert_same_rows(latest_by_series(table, "series", "day", ["x"]), expected)
+
+
+def test_a_window_over_the_latest_rows_of_a_series_adds_no_shuffle(spark):
+    rows = spark.range(999).selectExpr("id % 90 AS series", "id % 7 AS day", "id AS x")
+    previous = F.lag("x").over(Window.partitionBy("series").orderBy("day"))
+    plan = executed_plan(latest_by_series(rows, "series", "day").withColumn("before", previous))
+    assert plan.count("Exchange") == 1
+
+
 def test_a_key_can_break_several_rules(spark):
     rows = [("ok", 1, 0), ("long", 1, 1), ("long", 1, 2), ("ok", None, 3), ("ok", None, 4)]
     table, key = frame(spark, "name string, part int, x int", rows), ["name", "part"]

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marketmill.sources.merged import MergedTable
-from tests.support.frames import assert_same_rows, frame
+from marketmill.sources.merged import BUCKETS_SETTING, MergedTable, hash_bucket
+from tests.support.frames import assert_same_rows, frame, setting
 
 SCHEMA = "k int, version int, x string"
 STORED = [(1, 1, "a"), (2, 5, "b"), (11, 1, "c"), (21, 1, "d")]
@@ -64,3 +64,13 @@ def test_a_change_that_was_not_staged_completely_is_ignored(spark, table, monkey
         table.upsert(frame(spark, SCHEMA, [(3, 1, "new")]))
     table.recover()
     assert_same_rows(table.read(), STORED)
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_started_with(spark, output):
+    for version, buckets in enumerate((3, 5)):
+        with setting(spark, {BUCKETS_SETTING: buckets}):
+            table = MergedTable(output, "rows", SCHEMA, ["k"], hash_bucket(output, "k"))
+        rows = [(key, version, "x") for key in range(40)]
+        table.upsert(frame(spark, SCHEMA, rows))
+    assert_same_rows(table.read(), rows)
+    assert len(list(Path(output.path_of("rows")).glob("part=*"))) == 3
