@@ -18,6 +18,7 @@ COMMANDS = (*markets.COMMANDS, *funding.COMMANDS, *files.COMMANDS, *reports.COMM
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. It sets ``run`` to the handler of the chosen one."""
     parser = argparse.ArgumentParser(
         prog="marketmill",
         description="Stock rankings, startup funding extraction and delimited-file exchange.",

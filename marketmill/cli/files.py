@@ -11,6 +11,7 @@ from marketmill.functions.delimited import Dialect, OutputDialect
 from marketmill.plans.factors import FISCAL_FACTORS
 from marketmill.plans.files import exports, handling, imports, statements
 from marketmill.plans.keys import loading
+from marketmill.plans.prices.upkeep import merge_imported
 from marketmill.sources import delimited
 from marketmill.sources.catalog import read_as, read_tables
 from marketmill.sources.output import OutputFolder
@@ -63,6 +64,13 @@ def merge_statements(spark: SparkSession, options: Namespace) -> None:
     output.replace_table("statement_changes", statements.merge_statements(figures, tables, output))
 
 
+@command(*SOURCE, OUTPUT)
+def merge_price_files(spark: SparkSession, options: Namespace) -> None:
+    """Import a second source's price files and merge them into the stored price table."""
+    output = OutputFolder(spark, options.output)
+    merge_imported(imports.import_prices(_source_files(spark, options), output), output)
+
+
 @command(
     *SOURCE,
     OUTPUT,
@@ -110,4 +118,21 @@ def load_keys(spark: SparkSession, options: Namespace) -> None:
     output.replace_table("batches", loading.load_batches(inserts, output, options.append))
 
 
-COMMANDS = (import_files, import_messages, merge_statements, convert_files, export_table, load_keys)
+@command(input_path("--requests", "the names to look up, as Parquet"), OUTPUT)
+def look_up_keys(spark: SparkSession, options: Namespace) -> None:
+    """Answer requests from the keyed table that load-keys keeps in the output folder."""
+    requests = read_as(spark, options.requests, "key_lookups")
+    output = OutputFolder(spark, options.output)
+    output.replace_table("answers", loading.name_table(output).look_up(requests))
+
+
+COMMANDS = (
+    import_files,
+    import_messages,
+    merge_statements,
+    merge_price_files,
+    convert_files,
+    export_table,
+    load_keys,
+    look_up_keys,
+)

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.cli.options import OUTPUT, command, date, input_path, option
+from marketmill.cli.options import OUTPUT, command, date, input_path, option, switch
 from marketmill.plans.funding import extraction, upkeep
-from marketmill.plans.funding.crawl import Directory
+from marketmill.plans.funding.crawl import Directory, following_redirects
 from marketmill.plans.funding.extraction import STAGES
 from marketmill.sources.catalog import read_as
 from marketmill.sources.delimited import read_lines
 from marketmill.sources.output import OutputFolder
 
 PAGES = input_path("--pages", "the stored fetches of the crawl, as Parquet")
+FOLLOW_REDIRECTS = switch("--follow-redirects", "read a moved page where its redirects end")
+
+
+def _pages_to_visit(spark: SparkSession, options: Namespace) -> DataFrame:
+    fetches = read_as(spark, options.pages, "crawl_pages")
+    return following_redirects(fetches) if options.follow_redirects else fetches
 
 
 @command(
@@ -24,18 +30,24 @@ PAGES = input_path("--pages", "the stored fetches of the crawl, as Parquet")
     OUTPUT,
     option("--start-at", "the first stage to run", choices=STAGES, default=STAGES[0]),
     option("--stop-after", "the last stage to run", choices=STAGES, default=STAGES[-1]),
+    FOLLOW_REDIRECTS,
 )
 def extract_funding(spark: SparkSession, options: Namespace) -> None:
     """Export the funding rounds of all companies that a stored directory lists."""
-    fetches = read_as(spark, options.pages, "crawl_pages")
+    fetches = _pages_to_visit(spark, options)
     directory, output = Directory(options.index_url), OutputFolder(spark, options.output)
     extraction.extract_funding(fetches, directory, output, options.start_at, options.stop_after)
 
 
-@command(input_path("--links", "lines of company name, page url and document url"), PAGES, OUTPUT)
+@command(
+    input_path("--links", "lines of company name, page url and document url"),
+    PAGES,
+    OUTPUT,
+    FOLLOW_REDIRECTS,
+)
 def export_funding(spark: SparkSession, options: Namespace) -> None:
     """Export the funding rounds of the companies that a link file names."""
-    lines, fetches = read_lines(spark, options.links), read_as(spark, options.pages, "crawl_pages")
+    lines, fetches = read_lines(spark, options.links), _pages_to_visit(spark, options)
     extraction.extract_from_link_lines(lines, fetches, OutputFolder(spark, options.output))
 
 

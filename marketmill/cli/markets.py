@@ -17,14 +17,17 @@ from marketmill.cli.options import (
     option,
     switch,
 )
+from marketmill.plans.factors import EARNINGS, RETURN, TICKER, price_to_earnings
 from marketmill.plans.keys import loading
 from marketmill.plans.prices import analysis, upkeep
+from marketmill.plans.prices.database import IMPORTABLE_TABLES, import_from_database
 from marketmill.plans.ranking import reports
 from marketmill.plans.ranking.job import RankingJob, main_spec, two_factor_spec
 from marketmill.sources.catalog import read_as, read_table, read_tables
 from marketmill.sources.output import OutputFolder
 
 LOAD = input_path("--load", "newly arrived quotes, as Parquet")
+PUBLISH = option("--publish-to", "a database table to replace with the ranking", metavar="TABLE")
 
 
 @command(
@@ -35,34 +38,48 @@ LOAD = input_path("--load", "newly arrived quotes, as Parquet")
     switch("--net-margin", "also rank on growth of the net margin"),
     switch("--earnings-growth", "also rank on growth of earnings per share"),
     option("--leaderboard", "also write the best N tickers to a file", type=int, metavar="N"),
+    PUBLISH,
+    *DATABASE,
 )
 def rank(spark: SparkSession, options: Namespace) -> None:
     """Rank tickers on returns, revenue growth, cash-flow growth and price to earnings."""
     if bool(options.valuation_date) == bool(options.stored_valuation):
         raise ValueError("give either --valuation-date or --stored-valuation")
+    database = database_of(options) if options.publish_to else None
     spec = main_spec(options.valuation_date, options.net_margin, options.earnings_growth)
     ratios = spark.read.parquet(options.stored_valuation) if options.stored_valuation else None
     output = OutputFolder(spark, options.output)
-    job = RankingJob(read_tables(spark, options.tables, spec.inputs), spec, output, ratios)
-    ranking = job.run()
+    ranking = RankingJob(spec.read_inputs(spark, options.tables), spec, output, ratios).run()
     if options.leaderboard:
         reports.publish_leaderboard(ranking, output, options.leaderboard)
+    if database:
+        reports.publish_to_database(ranking, database, options.publish_to)
 
 
 @command(
     TABLES,
     OUTPUT,
     date("--start-date", "prices up to this day are ignored", required=True),
-    option("--publish-to", "a database table to replace with the ranking", metavar="TABLE"),
+    PUBLISH,
     *DATABASE,
 )
 def rank_two_factors(spark: SparkSession, options: Namespace) -> None:
     """Rank tickers on returns since a start date and on revenue growth."""
     database = database_of(options) if options.publish_to else None
     spec, output = two_factor_spec(options.start_date), OutputFolder(spark, options.output)
-    ranking = RankingJob(read_tables(spark, options.tables, spec.inputs), spec, output).run()
+    ranking = RankingJob(spec.read_inputs(spark, options.tables), spec, output).run()
     if database:
-        reports.publish_to_database(ranking, database, options.publish_to)
+        norms = ranking.select(TICKER, "norm_rank")
+        reports.publish_to_database(norms, database, options.publish_to)
+
+
+@command(TABLES, OUTPUT, date("--valuation-date", "the day of the closing prices", required=True))
+def store_valuation(spark: SparkSession, options: Namespace) -> None:
+    """Store a day's price-to-earnings ratios, for a ranking with --stored-valuation."""
+    prices = read_table(spark, options.tables, RETURN.table, RETURN.schema)
+    earnings = read_table(spark, options.tables, EARNINGS.table)
+    ratios = price_to_earnings(prices, earnings, options.valuation_date)
+    OutputFolder(spark, options.output).replace_table("valuation", ratios)
 
 
 @command(TABLES, OUTPUT, switch("--strict", "fail if any key breaks a rule"))
@@ -107,16 +124,22 @@ def refresh_scores(spark: SparkSession, options: Namespace) -> None:
     output.replace_table("score_changes", upkeep.refresh_scores(history, load, output))
 
 
-@command(option("--table", "the database table of prices", required=True), *DATABASE, OUTPUT)
+@command(
+    option("--table", "the database table to copy", required=True),
+    option("--holds", "the input that it holds", choices=IMPORTABLE_TABLES, default=RETURN.table),
+    *DATABASE,
+    OUTPUT,
+)
 def import_database(spark: SparkSession, options: Namespace) -> None:
-    """Copy a database's price table to Parquet, reading it in parallel."""
+    """Copy a database's price table or a fiscal table to Parquet, reading it in parallel."""
     output = OutputFolder(spark, options.output)
-    upkeep.import_from_database(database_of(options), options.table, output)
+    import_from_database(database_of(options), options.table, output, options.holds)
 
 
 COMMANDS = (
     rank,
     rank_two_factors,
+    store_valuation,
     check_inputs,
     store_returns,
     lay_out_prices,

@@ -31,9 +31,11 @@ class Command:
 
     @property
     def name(self) -> str:
+        """The name on the command line."""
         return self.run.__name__.replace("_", "-")
 
     def add_to(self, subcommands) -> None:
+        """Add the command to the subparsers of an ``ArgumentParser``."""
         summary = self.run.__doc__.partition("\n")[0]
         parser = subcommands.add_parser(self.name, help=summary, description=self.run.__doc__)
         for flag, settings in self.options:
@@ -42,22 +44,27 @@ class Command:
 
 
 def command(*options: Option) -> Callable[[Handler], Command]:
+    """Make a handler into a command that takes these options."""
     return lambda handler: Command(handler, options)
 
 
 def option(flag: str, text: str, **settings) -> Option:
+    """An option with its help text and any further settings of ``argparse``."""
     return flag, {"help": text, **settings}
 
 
 def switch(flag: str, text: str) -> Option:
+    """An option that is either given or not."""
     return option(flag, text, action="store_true")
 
 
 def input_path(flag: str, text: str) -> Option:
+    """A required path that the command reads, and which must not lie in its output."""
     return option(flag, text, type=InputPath, metavar="PATH", required=True)
 
 
 def date(flag: str, text: str, required: bool = False) -> Option:
+    """A date written as 2012-03-08."""
     return option(flag, text, type=datetime.date.fromisoformat, metavar="DATE", required=required)
 
 
@@ -70,6 +77,7 @@ DATABASE = (
 
 
 def database_of(options: Namespace) -> Database:
+    """The database that the options of ``DATABASE`` name."""
     if not options.jdbc_url:
         raise ValueError("--jdbc-url is needed to reach the database")
     settings = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}

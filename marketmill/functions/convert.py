@@ -30,7 +30,9 @@ class Converter:
     blanks: tuple[str, ...] = ()
 
     def value(self, text: Column) -> Column:
-        return F.when(~text.isin(*self.blanks), self.parse(text)) if self.blanks else self.parse(text)
+        """The value of a text; null for a blank or a bad one."""
+        parsed = self.parse(text)
+        return F.when(~text.isin(*self.blanks), parsed) if self.blanks else parsed
 
     def is_bad(self, text: Column, value: Column) -> Column:
         """Whether ``text`` should have given a value but gave null."""

@@ -46,6 +46,7 @@ class Dialect:
             raise ValueError("separator, quote and escape must be single, different characters")
 
     def columns(self) -> list[Column]:
+        """The separator, quote and escape as constant columns."""
         return [F.lit(c).cast("string") for c in (self.separator, self.quote, self.escape)]
 
 
@@ -103,7 +104,8 @@ def split_closed_record(record: Column, rules: Column) -> Column:
         return text.contains(rules["quote"]) | text.contains(rules["escape"])
 
     def value(raw: Column) -> Column:
-        return F.when(has_markup(raw), F.regexp_replace(raw, rules["markup"], "$1$2")).otherwise(raw)
+        unquoted = F.regexp_replace(raw, rules["markup"], "$1$2")
+        return F.when(has_markup(raw), unquoted).otherwise(raw)
 
     raw_fields = F.regexp_extract_all(F.concat(record, rules["separator"]), rules["field"])
     plain_fields = F.split(record, rules["separator_pattern"])

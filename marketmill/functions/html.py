@@ -61,9 +61,8 @@ _ENTITIES = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda
 _WITHOUT_SEMICOLON = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True))
 _LONGER_NAMES = "|".join(n for n in html5 if re.match(f"(?:{_WITHOUT_SEMICOLON})[^;]", n))
 # Browsers read the numbers of these control characters as codes of Windows-1252.
-_WINDOWS_CODES = {
-    chr(code): text for code in range(128, 160) if (text := bytes([code]).decode("cp1252", "ignore"))
-}
+_WINDOWS_CHARACTERS = bytes(range(128, 160)).decode("cp1252", "ignore")
+_CONTROL_CHARACTERS = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
 
 
 @dataclass(frozen=True)
@@ -250,7 +249,7 @@ def _numbered_character(number: Column) -> Column:
         is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         # The byte order mark in front keeps U+FEFF itself from being taken for one.
         decoded = F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32")
-        as_browsers = F.translate(decoded, "".join(_WINDOWS_CODES), "".join(_WINDOWS_CODES.values()))
+        as_browsers = F.translate(decoded, _CONTROL_CHARACTERS, _WINDOWS_CHARACTERS)
         return F.when(is_valid, as_browsers).otherwise("\N{REPLACEMENT CHARACTER}")
 
     from_hex = F.conv(F.regexp_extract(number, r"\A[xX]0*(.{1,6})\z", 1), 16, 10)

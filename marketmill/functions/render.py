@@ -26,6 +26,7 @@ def formatted(pattern: str) -> Renderer:
 
 
 def as_text(value: Column) -> Column:
+    """Render a value as Spark spells it."""
     return value.cast("string")
 
 

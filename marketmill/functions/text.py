@@ -24,4 +24,5 @@ def matching(text: Column, pattern: str) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
+    """The text, or null in place of the empty string."""
     return F.when(text != "", text)

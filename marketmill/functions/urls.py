@@ -36,6 +36,7 @@ def absolute_url(link: Column, base: Column) -> Column:
 
 
 def without_fragment(url: Column) -> Column:
+    """The url up to its first ``#``."""
     return F.substring_index(url, "#", 1)
 
 

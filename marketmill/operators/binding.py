@@ -34,6 +34,7 @@ class Binding:
 
     @property
     def columns(self) -> T.StructType:
+        """The parsed schema."""
         return T.StructType.fromDDL(self.schema)
 
     def converter(self, column: T.StructField) -> Converter | None:

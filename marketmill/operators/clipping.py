@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.moments import MIN_DEVIATION, summarize
 from marketmill.functions.numbers import finite
+from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, materialize_and_count, send_by_value, small_group_rows
 
 # Bare numbers are far lighter than rows, so one task may take several small groups' worth.
@@ -36,8 +37,8 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float) -> D
     large, n_large = materialize_and_count(sizes.where(is_large))
     if not n_large:
         return _clip_in_tasks(values, key, deviations)
-    small = _clip_in_tasks(values.join(large, key, "left_anti"), key, deviations)
-    large_values = materialize(values.join(large, key, "left_semi"))
+    small = _clip_in_tasks(salted_join(values, large, key, "left_anti"), key, deviations)
+    large_values = materialize(salted_join(values, large, key, "left_semi"))
     return small.unionByName(_clip_in_passes(large_values, large, key, deviations))
 
 
@@ -78,7 +79,7 @@ def _clip_in_passes(values: DataFrame, sizes: DataFrame, key: str, deviations: f
     while n_open:
         still_open = states.where(~F.col("is_done")).withColumnRenamed("n_values", "n_before")
         advanced = (
-            values.join(still_open, key)
+            salted_join(values, still_open, key)
             .where(is_kept)
             .groupBy(key, "n_rows", "low", "high", "n_passes", "n_before")
             .agg(*summarize("value")[1:])

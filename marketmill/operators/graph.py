@@ -1,8 +1,7 @@
 """Chains, components and distances in graphs given as tables of ``source`` and ``target``.
 
 Every step is written to shared storage, so plans stay short and a lost executor costs one step at
-most. It also makes both sides of each join plain tables of known size. That is the form in which
-adaptive execution splits the partition of a node with very many edges.
+most. The edges of a node that has very many are shared among tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, materialize_and_count
 
 # A search drops its spent edges once its frontier is this many times smaller than what it reached.
@@ -22,25 +22,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each source's single link to the first node that has none.
 
     Returns ``source``, that last node as ``target`` and ``n_hops``; the latter two are null where
-    the chain runs into a cycle. Each step doubles the distance covered.
+    the chain runs into a cycle. Each step doubles the distance covered. The first reads ``links``
+    more than once, so it should be cheap to compute.
     """
-    state = materialize(
-        links.select(
-            "source", "target", F.lit(1).cast("bigint").alias("n_hops"), F.lit(False).alias("is_end")
-        )
-    )
+    state = links.selectExpr("source", "target", "1L AS n_hops", "false AS is_end")
     n_open = None
     while n_open != 0:
         onward = state.toDF("target", "next_target", "next_hops", "next_is_end")
-        jumped = (
-            state.where(~F.col("is_end"))
-            .join(onward, "target", "left")
-            .select(
-                "source",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("n_hops") + F.zeroifnull("next_hops")).alias("n_hops"),
-                F.coalesce("next_is_end", F.lit(True)).alias("is_end"),
-            )
+        jumped = salted_join(state.where("NOT is_end"), onward, "target", "left").selectExpr(
+            "source",
+            "coalesce(next_target, target) AS target",
+            "n_hops + zeroifnull(next_hops) AS n_hops",
+            "coalesce(next_is_end, true) AS is_end",
         )
         n_open_before = n_open
         state, n_open = materialize_and_count(jumped.union(state.where("is_end")), ~F.col("is_end"))
@@ -60,10 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def descending(pairs: DataFrame) -> DataFrame:
         ends = (F.greatest("source", "target"), F.least("source", "target"))
-        return pairs.where(F.col("source") != F.col("target")).select(*ends).toDF("source", "target")
+        return pairs.where("source != target").select(*ends).toDF("source", "target")
 
     def renamed(pairs: DataFrame, end: str, merged: DataFrame) -> DataFrame:
-        joined = pairs.join(merged.toDF(end, "merged_into"), end, "left")
+        joined = salted_join(pairs, merged.toDF(end, "merged_into"), end, "left")
         return joined.withColumn(end, F.coalesce("merged_into", end)).select("source", "target")
 
     remaining, n_edges = materialize_and_count(descending(edges))
@@ -95,7 +88,7 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     levels, recent, n_recent = [frontier], frontier, n_frontier
     while n_frontier:
         level = (
-            edges.join(frontier.select(F.col("node").alias("source"), "depth"), "source")
+            salted_join(edges, frontier.select(F.col("node").alias("source"), "depth"), "source")
             .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
             .agg(F.min("source").alias("parent"))
             .join(recent, "node", "left_anti")

@@ -94,9 +94,14 @@ class OrderedRows:
         columns = {name: running, total: overall} if total else {name: running}
         return replace(self, _rows=self._rows.withColumns(columns))
 
-    def rows(self) -> DataFrame:
-        """The input columns followed by the added ones."""
-        return self._rows.drop(_SLICE, _TIE)
+    def rows(self, slice_column: str | None = None) -> DataFrame:
+        """The input columns followed by the added ones.
+
+        ``slice_column`` names a column for each row's slice. An aggregate whose keys include the
+        group and the slice needs no further shuffle.
+        """
+        rows = self._rows.withColumn(slice_column, F.col(_SLICE)) if slice_column else self._rows
+        return rows.drop(_SLICE, _TIE)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._within, _SLICE).orderBy(*self._order)

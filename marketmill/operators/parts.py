@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.delimited import Dialect, ends_inside_quoting, split_records
+from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, with_columns_once
 
 _LINE_COLUMNS = ("block", "serial", "line")
@@ -39,8 +40,7 @@ def cut_into_parts(
     parts = materialize(parts.agg(_joined(F.col("piece"), "block", "chunk").alias("body")))
     first_record = F.get(split_records(F.col("body"), *dialect.columns()), 0).alias("first_record")
     firsts = parts.where(F.col("records_before") == 0).select("file_id", first_record)
-    # Both sides are stored tables, so Spark broadcasts the small one or splits a large file's rows.
-    return parts.join(materialize(firsts), "file_id", "left")
+    return salted_join(parts, materialize(firsts), "file_id", "left")
 
 
 def _joined(text: Column, *order: str) -> Column:

@@ -57,7 +57,8 @@ def _lines_after_preamble() -> Column:
         return F.coalesce(F.get(F.split(text, "\n", n_skipped + 1), n_skipped), F.lit(""))
 
     def terminated(text: Column) -> Column:
-        return F.when((text == "") | text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
+        is_terminated = (text == "") | text.endswith("\n")
+        return F.when(is_terminated, text).otherwise(F.concat(text, F.lit("\n")))
 
     return let(let(F.regexp_replace("body", r"\r\n?", "\n"), after_preamble), terminated)
 
@@ -99,6 +100,7 @@ def file_faults(files: DataFrame) -> DataFrame:
 
 
 def has_parts(files: DataFrame) -> bool:
+    """Whether some files of the table may be spread over several rows."""
     return set(PART_COLUMNS) <= set(files.columns)
 
 

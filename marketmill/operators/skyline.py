@@ -59,8 +59,8 @@ def _wide_fronts(
     fronts = []
     for front in range(1, depth + 1):
         own, rivals = (
-            left.toDF(*left.columns).select(key, *dimensions, home.alias(first), every.alias(second))
-            for first, second in (("own", "rival"), ("rival", "own"))
+            left.toDF(*left.columns).select(key, *dimensions, home.alias(one), every.alias(other))
+            for one, other in (("own", "rival"), ("rival", "own"))
         )
         meetings = own.groupBy("own", "rival").cogroup(rivals.groupBy("own", "rival"))
         losers = meetings.applyInPandas(beaten, left.select(key).schema)

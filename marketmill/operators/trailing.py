@@ -2,7 +2,7 @@
 
 Spark evaluates a sliding frame by aggregating the whole frame again for every row, which costs
 tens of microseconds per row for a stable variance. Here all windows of a series are the rows of
-one matrix. A series has one row per calendar day at most, so it is small however large the table.
+one matrix. A series has about one row per calendar day, so it is small however large the table.
 """
 
 from __future__ import annotations
@@ -17,27 +17,41 @@ from marketmill.runtime import send_by_value
 
 
 def pool_trailing_days(daily: DataFrame, key: str, day: str, days: int) -> DataFrame:
-    """Replace each key's summary of a ``day`` by that of the ``days`` days that end with it."""
+    """Replace each key's summary of a ``day`` by that of the ``days`` days that end with it.
+
+    A day may come as a few partial summaries; the result has one row for it.
+    """
 
     def pool_series(series: pa.Table) -> pa.Table:
         series = series.sort_by(day)
         numbers = series[day].cast(pa.int32()).to_numpy()
         # A gap longer than the span is as good as one of that length.
         starts = np.minimum(np.diff(numbers, prepend=numbers[0]), days).cumsum()
+        calendars = _pool_slots(starts + days - 1, *(series[c].to_numpy() for c in SUMMARY_COLUMNS))
+        windows = _pool_rows(*(sliding_window_view(calendar, days) for calendar in calendars))
 
-        def windows(column: str) -> np.ndarray:
-            calendar = np.zeros(starts[-1] + days)
-            calendar[starts + days - 1] = series[column].to_numpy()
-            return sliding_window_view(calendar, days)
-
-        pooled = (column.take(starts) for column in _pool(*map(windows, SUMMARY_COLUMNS)))
-        return pa.table([series[key], series[day], *pooled], names=series.column_names)
+        wanted, firsts = np.unique(starts, return_index=True)
+        labels = series.select([key, day]).take(firsts).columns
+        pooled = (column.take(wanted) for column in windows)
+        return pa.table([*labels, *pooled], names=series.column_names)
 
     summaries = daily.select(key, day, *SUMMARY_COLUMNS).fillna(0, list(SUMMARY_COLUMNS))
     return summaries.groupBy(key).applyInArrow(pool_series, summaries.schema.toNullable())
 
 
-def _pool(n_rows: np.ndarray, n_values: np.ndarray, means: np.ndarray, m2: np.ndarray) -> list:
+def _pool_slots(
+    slots: np.ndarray, n_rows: np.ndarray, n_values: np.ndarray, means: np.ndarray, m2: np.ndarray
+) -> list[np.ndarray]:
+    """Merge the summaries that share a slot, giving one summary for every slot up to the last."""
+    count = np.bincount(slots, n_values)
+    mean = np.bincount(slots, n_values * means) / np.maximum(count, 1)
+    spread = np.bincount(slots, m2 + n_values * (means - mean[slots]) ** 2)
+    return [np.bincount(slots, n_rows), count, mean, spread]
+
+
+def _pool_rows(
+    n_rows: np.ndarray, n_values: np.ndarray, means: np.ndarray, m2: np.ndarray
+) -> list[pa.Array]:
     """Merge the summaries along each row of the matrices."""
     count = n_values.sum(axis=1)
     mean = np.einsum("ij,ij->i", n_values, means) / np.maximum(count, 1)

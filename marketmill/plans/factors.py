@@ -16,7 +16,7 @@ from marketmill.functions.moments import Nulls, sharpe, summarize
 from marketmill.functions.numbers import finite, relative_change
 from marketmill.operators.joins import salted_join
 from marketmill.operators.ordering import lowest_first, ordered
-from marketmill.sources.catalog import conform
+from marketmill.sources.catalog import conform, named_by_position
 
 TICKER = "ticker_symbol"
 TRAILING_PERIOD = "TTM"
@@ -26,7 +26,10 @@ PRICE_SCHEMA = "eod_date date, ticker_symbol string, close double, adj_close dou
 
 @dataclass(frozen=True)
 class GrowthFactor:
-    """How one series becomes a score. The defaults are those of a yearly fiscal measure."""
+    """How one series becomes a score. The defaults are those of a yearly fiscal measure.
+
+    ``kept_columns`` are further columns of the input that its growth rows keep.
+    """
 
     name: str
     table: str
@@ -37,11 +40,19 @@ class GrowthFactor:
     scores_trailing_period: bool = False
     min_rows: int = 2
     nulls: Nulls = Nulls.SKIP
+    kept_columns: tuple[str, ...] = ()
 
     @property
     def is_fiscal(self) -> bool:
+        """Whether the series goes by fiscal periods and not by trading days."""
         return self.time == "period"
 
+    @property
+    def schema(self) -> str:
+        """The columns that the factor's input must have."""
+        fiscal = f"{TICKER} string, period string, {self.value} double"
+        return fiscal if self.is_fiscal else PRICE_SCHEMA
+
 
 RETURN = GrowthFactor(
     "return",
@@ -76,12 +87,8 @@ def validated(table: DataFrame, factor: GrowthFactor) -> DataFrame:
 
     A fiscal table of three columns with other names is read as ticker, period and value.
     """
-    if not factor.is_fiscal:
-        return conform(table, PRICE_SCHEMA, factor.table)
-    names = [TICKER, "period", factor.value]
-    if len(table.columns) == 3 and {c.lower() for c in table.columns} != set(names):
-        table = table.toDF(*names)
-    return conform(table, f"{TICKER} string, period string, {factor.value} double", factor.table)
+    named = named_by_position(table, factor.schema) if factor.is_fiscal else table
+    return conform(named, factor.schema, factor.table)
 
 
 def usable_rows(table: DataFrame, factor: GrowthFactor) -> DataFrame:
@@ -91,12 +98,13 @@ def usable_rows(table: DataFrame, factor: GrowthFactor) -> DataFrame:
 
 
 def with_previous_value(
-    table: DataFrame, factor: GrowthFactor, numbered: bool = False
+    table: DataFrame, factor: GrowthFactor, numbered: bool = False, slice_column: str | None = None
 ) -> DataFrame:
     """Add ``base``, the value of the ticker's preceding row, and ``is_first`` where there is none.
 
     The preceding row may be any distance back, and repeats count: rows of the same time are
-    ordered by value. ``numbered`` adds ``idx``, each row's position in the whole table.
+    ordered by value. ``numbered`` adds ``idx``, each row's position in the whole table. For
+    ``slice_column`` see :meth:`~marketmill.operators.ordering.OrderedRows.rows`.
     """
     rows = usable_rows(table, factor)
     others = [c for c in rows.columns if c not in (TICKER, factor.time, factor.value)]
@@ -105,7 +113,7 @@ def with_previous_value(
         series = ordered(rows, [TICKER, *order]).with_position("idx")
     else:
         series = ordered(rows, order, within=[TICKER])
-    paired = series.with_previous("previous", TICKER, factor.value).rows()
+    paired = series.with_previous("previous", TICKER, factor.value).rows(slice_column)
     follows = F.col(f"previous.{TICKER}").eqNullSafe(F.col(TICKER))
     base = F.when(follows, F.col(f"previous.{factor.value}"))
     return paired.withColumns({"is_first": ~follows, "base": base}).drop("previous")
@@ -124,9 +132,9 @@ def growth(table: DataFrame, factor: GrowthFactor, numbered: bool = False) -> Da
 
 
 def series_growth(table: DataFrame, factor: GrowthFactor, numbered: bool = False) -> DataFrame:
-    """:func:`growth` of just the ticker, time and value of a validated input."""
-    series = validated(table, factor).select(TICKER, factor.time, factor.value)
-    return growth(series, factor, numbered)
+    """:func:`growth` of just the columns that the factor needs or keeps of its input."""
+    columns = (TICKER, factor.time, factor.value, *factor.kept_columns)
+    return growth(validated(table, factor).select(*columns), factor, numbered)
 
 
 def summaries(growth_rows: DataFrame, factor: GrowthFactor) -> DataFrame:
@@ -146,19 +154,15 @@ def scores(growth_rows: DataFrame, factor: GrowthFactor) -> DataFrame:
 
 def return_scores(prices: DataFrame) -> DataFrame:
     """Mean and risk-adjusted return per ticker, with null returns counted as 0 and left out."""
-    return summaries(series_growth(prices, RETURN), RETURN).select(*return_score_columns())
-
-
-def return_score_columns() -> list:
-    """The columns of :func:`return_scores`, given a ticker's summary of returns."""
-    return [
+    returns = growth(prices.select(TICKER, RETURN.time, RETURN.value), RETURN)
+    return summaries(returns, RETURN).select(
         TICKER,
         "n_rows",
         F.col("n_values").alias("n_returns"),
         F.col("mean").alias("avg_return"),
         sharpe(Nulls.ZERO).alias("sharpe_ratio"),
         sharpe(Nulls.SKIP).alias("sharpe_skip_nulls"),
-    ]
+    )
 
 
 def trailing_earnings(earnings: DataFrame) -> DataFrame:

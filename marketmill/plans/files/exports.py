@@ -51,5 +51,5 @@ def write_and_read_back(rows: DataFrame, output: OutputFolder, name: str) -> Dat
     A null string comes back empty, and CRLF or CR within a value comes back as LF.
     """
     write_records(rows, output, name)
-    schema = rows.schema.toNullable().toDDL()
-    return read_csv(output.spark, output.path_of(name), schema, Dialect(escape=None), multiline=True)
+    path, schema = output.path_of(name), rows.schema.toNullable().toDDL()
+    return read_csv(output.spark, path, schema, Dialect(escape=None), multiline=True)

@@ -20,6 +20,7 @@ from marketmill.operators.binding import (
     translating,
     trimming,
 )
+from marketmill.operators.joins import salted_join
 from marketmill.operators.records import file_faults, file_records
 from marketmill.plans.factors import TRAILING_PERIOD, YEAR_END
 from marketmill.runtime import materialize, side_jobs, with_columns_once
@@ -63,9 +64,8 @@ def refuse_bad_files(bound: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.min_by("bad_column", "record_no").alias("bad_column"),
         )
     )
-    # Stored, the refusals are a plain side of known size, so Spark can split a very long file.
     refused = materialize(refused)
-    return bound.drop("bad_column").join(refused, "file_id", "left_anti"), refused
+    return salted_join(bound.drop("bad_column"), refused, "file_id", "left_anti"), refused
 
 
 def import_files(

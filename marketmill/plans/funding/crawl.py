@@ -16,6 +16,7 @@ from marketmill.operators.latest import latest
 from marketmill.runtime import materialize, spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
+FINAL_URL = "final_url"
 DOCUMENT_SUFFIX = ".js"
 
 
@@ -34,25 +35,34 @@ class Directory:
     link_label: str = "JSON"
 
     def first_index_urls(self) -> list[str]:
+        """The first index page of each letter."""
         return [self.index_url + letter for letter in string.ascii_lowercase]
 
     def is_index(self, url: Column) -> Column:
+        """Whether a url is that of an index page, a first or a later one."""
         rest = F.substr(url, F.lit(len(self.index_url) + 1))
         return url.startswith(self.index_url) & rest.rlike(r"\A[a-z](?:&page=[0-9]+)?\z")
 
 
 def is_document(url: Column) -> Column:
+    """Whether a url is that of a JSON document."""
     return url.endswith(DOCUMENT_SUFFIX)
 
 
 def stored_fetches(fetches: DataFrame) -> DataFrame:
     """The fetches that brought a page."""
-    return fetches.where(F.isnotnull("html")).select("url", *FETCH_ORDER, "html")
+    contents = [column for column in ("html", FINAL_URL) if column in fetches.columns]
+    return fetches.where(F.isnotnull("html")).select("url", *FETCH_ORDER, *contents)
+
+
+def base_url(pages: DataFrame) -> Column:
+    """The address against which a page's relative links are resolved."""
+    return F.coalesce(FINAL_URL, "url") if FINAL_URL in pages.columns else F.col("url")
 
 
 def latest_pages(fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest stored ``html`` of each ``url``, or of those in the single column of ``urls``."""
-    pages = spread(latest(stored_fetches(fetches), ["url"], FETCH_ORDER).select("url", "html"))
+    pages = spread(latest(stored_fetches(fetches), ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
     return pages if urls is None else pages.join(urls.toDF("url").distinct(), "url", "left_semi")
 
 
@@ -64,7 +74,7 @@ def url_states(fetches: DataFrame, *columns: str) -> DataFrame:
 
 
 def resolve_redirects(fetches: DataFrame) -> DataFrame:
-    """Follow each redirecting url to its end: a stored ``page``, a ``missing`` one or a ``loop``."""
+    """Follow each redirecting url to a stored ``page``, a ``missing`` one or a ``loop``."""
     states = materialize(url_states(fetches, "redirect_url"))
     chains = follow_chains(states.dropna().toDF("source", "target"))
     stored = states.select(F.col("url").alias("target"), F.lit(True).alias("is_stored"))
@@ -72,11 +82,27 @@ def resolve_redirects(fetches: DataFrame) -> DataFrame:
     return salted_join(chains, stored, "target", "left").select(
         F.col("source").alias("url"),
         outcome.otherwise("missing").alias("outcome"),
-        F.col("target").alias("final_url"),
+        F.col("target").alias(FINAL_URL),
         F.col("n_hops").cast("int"),
     )
 
 
+def following_redirects(fetches: DataFrame) -> DataFrame:
+    """The stored fetches as a browser would have met them.
+
+    A url whose redirects end at a stored page has that page in place of its own, and names it in
+    ``final_url``. One whose redirects lead nowhere has no page.
+    """
+    redirects, stored = materialize(resolve_redirects(fetches)), stored_fetches(fetches)
+    ends = redirects.select(F.col(FINAL_URL).alias("url")).distinct()
+    pages = latest(salted_join(stored, ends, "url", "left_semi"), ["url"], FETCH_ORDER)
+    moved = salted_join(
+        redirects.select("url", FINAL_URL), pages.withColumnRenamed("url", FINAL_URL), FINAL_URL
+    )
+    unmoved = salted_join(stored, redirects, "url", "left_anti")
+    return unmoved.unionByName(materialize(moved), allowMissingColumns=True)
+
+
 def link_depths(fetches: DataFrame, directory: Directory) -> DataFrame:
     """Every stored url that links and redirects lead to from the index pages, and how far away."""
     url = F.col("url")

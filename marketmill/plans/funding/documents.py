@@ -100,8 +100,8 @@ def rounds_of(parsed: DataFrame, *columns: str) -> DataFrame:
 def rejects_of(parsed: DataFrame, *columns: str) -> DataFrame:
     """One row per invalid document, as round 0, and per lost round, with reason and raw text."""
 
-    def reject(round_no: Column, reason: Column, raw_text: Column) -> Column:
-        return F.struct(round_no.alias("round_no"), reason.alias("reason"), raw_text.alias("raw_text"))
+    def reject(round_no: Column, reason: Column, text: Column) -> Column:
+        return F.struct(round_no.alias("round_no"), reason.alias("reason"), text.alias("raw_text"))
 
     def lost_round(text: Column, index: Column) -> Column:
         reason = F.when(index == 0, "bad_round").otherwise("after_bad_round")

@@ -122,7 +122,7 @@ def export_round_amounts(fetches: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def quarantine_documents(fetches: DataFrame, output: OutputFolder) -> DataFrame:
-    """Replace ``rejects/documents`` with every stored document and round that cannot be exported."""
+    """Replace ``rejects/documents`` with every document and round that cannot be exported."""
     parsed = documents.parse_documents(documents.latest_documents(fetches))
     return output.replace_table("rejects/documents", documents.rejects_of(parsed, "json_url"))
 

@@ -43,7 +43,8 @@ def score_follow_on(
     """
     labelled = materialize(labelled_rounds(rounds))
     labelled = labelled.withColumn("is_training", F.col("funded_year") <= last_training_year)
-    scored = labelled.withColumn("probability", _fit(labelled.where("is_training"), penalty, output))
+    probability = _fit(labelled.where("is_training"), penalty, output)
+    scored = labelled.withColumn("probability", probability)
     held_out = scored.where(F.col("funded_year") == last_training_year + 1)
     output.replace_table("follow_on_quality", quality(held_out))
     return scored.select("json_url", "round_no", "is_training", "followed", "probability")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill.functions import html
 from marketmill.functions.urls import absolute_url
 from marketmill.operators.joins import salted_join
-from marketmill.plans.funding.crawl import Directory, latest_pages
+from marketmill.plans.funding.crawl import Directory, base_url, latest_pages
 from marketmill.runtime import constant_rows, materialize, with_columns_once
 
 
@@ -29,7 +29,7 @@ def listed_items(pages: DataFrame, container: html.Element) -> DataFrame:
         items,
         item_no=F.col("index") + 1,
         item_text=html.text_of(F.col("item")),
-        link_url=absolute_url(first_link, F.col("url")),
+        link_url=absolute_url(first_link, base_url(pages)),
     ).drop("index", "item")
 
 
@@ -57,26 +57,29 @@ def find_document_links(
 
     A page is read once, however often its company is listed.
     """
+    pages = latest_pages(fetches, companies.select("company_url"))
 
     def target(anchor: Column) -> Column:
         is_labelled = html.text_of(anchor).contains(directory.link_label)
-        return F.when(is_labelled, absolute_url(html.href(anchor), F.col("url")))
+        return F.when(is_labelled, absolute_url(html.href(anchor), base_url(pages)))
 
     box = html.first_element(F.col("html"), directory.link_box)
-    pages = latest_pages(fetches, companies.select("company_url")).select(
+    found = pages.select(
         F.col("url").alias("company_url"),
         F.lit(True).alias("has_page"),
         F.array_compact(F.transform(html.anchors(box), target)).alias("json_urls"),
     )
     listed = companies.select("company_name", "company_url")
-    visited = salted_join(listed, materialize(pages), "company_url", "left")
+    visited = salted_join(listed, materialize(found), "company_url", "left")
     links = visited.select(*listed.columns, F.explode("json_urls").alias("json_url"))
     reason = (
         F.when(F.isnull("has_page"), "missing_page")
         .when(F.isnull("json_urls"), "no_link_box")
         .when(F.size("json_urls") == 0, "no_link")
     )
-    rejects = visited.select(F.col("company_url").alias("url"), "company_name", reason.alias("reason"))
+    rejects = visited.select(
+        F.col("company_url").alias("url"), "company_name", reason.alias("reason")
+    )
     return links, rejects.where(F.isnotnull("reason"))
 
 

@@ -13,10 +13,10 @@ from marketmill.operators.clipping import clip_outliers
 from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest_by_series
 from marketmill.operators.trailing import pool_trailing_days
-from marketmill.plans.prices import quotes
-from marketmill.plans.prices.quotes import QUOTE_KEY, by_day, month_start
 from marketmill.plans import factors
 from marketmill.plans.factors import EARNINGS, RETURN, TICKER, YEAR_END, usable_rows
+from marketmill.plans.prices import quotes
+from marketmill.plans.prices.quotes import QUOTE_KEY, by_day, month_start
 from marketmill.runtime import materialize
 from marketmill.sources.merged import calendar_month
 from marketmill.sources.output import OutputFolder
@@ -41,9 +41,10 @@ def rolling_scores(prices: DataFrame, days: int = 90, min_returns: int = 20) ->
 
     Returns are summarized per day first, so the window slides over days and not over quotes.
     """
-    paired = factors.with_previous_value(prices.select(*QUOTE_KEY, "adj_close"), RETURN)
+    series = prices.select(*QUOTE_KEY, "adj_close")
+    paired = factors.with_previous_value(series, RETURN, slice_column="slice")
     change = relative_change(F.col("adj_close"), F.col("base"))
-    daily = paired.groupBy(*QUOTE_KEY).agg(*summarize(change))
+    daily = paired.groupBy(*QUOTE_KEY, "slice").agg(*summarize(change))
     enough = F.col("n_values") >= min_returns
     return pool_trailing_days(daily, *QUOTE_KEY, days).select(
         *QUOTE_KEY,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import finite
 from marketmill.operators.vectors import gram_matrix, similar_pairs
-from marketmill.plans.prices.quotes import calendar_index, day_returns, trading_calendar
 from marketmill.plans.factors import TICKER
+from marketmill.plans.prices.quotes import calendar_index, day_returns, trading_calendar
 from marketmill.runtime import constant_rows, materialize
 
 
@@ -25,7 +25,9 @@ def return_vectors(prices: DataFrame, entry: Column) -> tuple[DataFrame, list[da
     return vectors, calendar
 
 
-def correlated_pairs(prices: DataFrame, min_cosine: float = 0.9, min_returns: int = 60) -> DataFrame:
+def correlated_pairs(
+    prices: DataFrame, min_cosine: float = 0.9, min_returns: int = 60
+) -> DataFrame:
     """Pairs of tickers whose daily returns point almost the same way, with the exact cosine."""
     vectors, calendar = return_vectors(prices, F.zeroifnull(finite(F.col("day_change"))))
     takes_part = (F.size("values") >= min_returns) & F.exists("values", lambda value: value != 0)
@@ -33,7 +35,9 @@ def correlated_pairs(prices: DataFrame, min_cosine: float = 0.9, min_returns: in
     return pairs.toDF("ticker_a", "ticker_b", "similarity")
 
 
-def principal_components(prices: DataFrame, n_components: int = 3, limit: float = 0.25) -> DataFrame:
+def principal_components(
+    prices: DataFrame, n_components: int = 3, limit: float = 0.25
+) -> DataFrame:
     """The leading right singular vectors of the matrix of returns, tickers by dates.
 
     Returns are limited to ``limit`` either way, so that a bad tick is not a component. The cluster

@@ -7,6 +7,10 @@ and needs no further shuffle.
 
 from __future__ import annotations
 
+import datetime
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,8 +22,11 @@ from marketmill.plans.factors import RETURN, TICKER, series_growth, usable_rows
 QUOTE_KEY = (TICKER, "eod_date")
 QUOTE_PRECEDENCE = ("loaded_at", "adj_close", "close")
 
+_PAGE_DAYS = 512
+
 
 def month_start(day: Column | str = "eod_date") -> Column:
+    """The first day of a date's month."""
     return F.trunc(day, "month").alias("month_start")
 
 
@@ -65,16 +72,23 @@ def month_end_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def trading_calendar(rows: DataFrame) -> list:
+def trading_calendar(rows: DataFrame) -> list[datetime.date]:
     """The distinct dates in order. Their number depends on the time span, not on the row count."""
     days = rows.where(F.isnotnull("eod_date")).select("eod_date").distinct()
     return sorted(day for (day,) in days.collect())
 
 
-def calendar_index(calendar: list, day: Column | str = "eod_date") -> Column:
-    """The position of a date in a trading calendar, from 0."""
+def calendar_index(calendar: Sequence[datetime.date], day: Column | str = "eod_date") -> Column:
+    """The position of a date in a trading calendar, from 0.
+
+    The positions are looked up in pages of days, so a stray date in the year 9999 adds one page.
+    """
     if not calendar:
         return F.lit(None).cast("int")
-    positions = {(date - calendar[0]).days: index for index, date in enumerate(calendar)}
-    by_offset = constant_array(map(positions.get, range(max(positions) + 1)), "int")
-    return F.get(by_offset, F.datediff(day, F.lit(calendar[0])))
+    pages = defaultdict(lambda: [None] * _PAGE_DAYS)
+    for position, date in enumerate(calendar):
+        page, line = divmod((date - calendar[0]).days, _PAGE_DAYS)
+        pages[page][line] = position
+    table = constant_array(map(pages.get, range(max(pages) + 1)), "array<int>")
+    offset = F.datediff(day, F.lit(calendar[0]))
+    return F.get(F.get(table, (offset / _PAGE_DAYS).cast("int")), offset % _PAGE_DAYS)

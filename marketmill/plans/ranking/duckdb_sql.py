@@ -76,7 +76,8 @@ FISCAL_SCORES = f"""
 PRICE_TO_EARNINGS = """
     SELECT ticker_symbol, CASE WHEN isfinite(close) THEN close / diluted_eps END AS price_to_deps
     FROM eod_prices JOIN fiscal_eps USING (ticker_symbol)
-    WHERE eod_date = '2012-03-08' AND period = 'TTM' AND isfinite(diluted_eps) AND diluted_eps > 0"""
+    WHERE eod_date = '2012-03-08' AND period = 'TTM'
+      AND isfinite(diluted_eps) AND diluted_eps > 0"""
 
 FACTOR_RANKS = f"""
     WITH fiscal AS MATERIALIZED (
@@ -93,7 +94,8 @@ FACTOR_RANKS = f"""
     SELECT factor,
            row_number() OVER (
                PARTITION BY factor
-               ORDER BY if(factor = 'price_to_deps', score, -score) NULLS LAST, ticker_symbol) AS idx,
+               ORDER BY if(factor = 'price_to_deps', score, -score) NULLS LAST, ticker_symbol
+           ) AS idx,
            ticker_symbol, score
     FROM entries"""
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions.moments import Nulls
@@ -27,7 +27,7 @@ from marketmill.plans.factors import (
     GrowthFactor,
 )
 from marketmill.runtime import concurrently, materialize, side_jobs
-from marketmill.sources.catalog import conform
+from marketmill.sources.catalog import conform, read_tables
 from marketmill.sources.output import OutputFolder
 
 
@@ -48,6 +48,7 @@ class RankingSpec:
 
     @property
     def growth_factors(self) -> tuple[GrowthFactor, ...]:
+        """All factors but the valuation."""
         return self.required + self.further
 
     @property
@@ -56,6 +57,11 @@ class RankingSpec:
         valued = (RETURN, EARNINGS) if self.valuation_date else ()
         return {factor.table: factor for factor in (*self.growth_factors, *valued)}
 
+    def read_inputs(self, spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+        """The columns that the ranking needs of a folder of tables."""
+        schemas = {name: factor.schema for name, factor in self.inputs.items()}
+        return read_tables(spark, folder, self.inputs, schemas)
+
     def rows_in_range(self, series: DataFrame, factor: GrowthFactor) -> DataFrame:
         """Apply the start date. It comes before growth, so the first row kept has no return."""
         if self.start_date and not factor.is_fiscal:
@@ -65,8 +71,9 @@ class RankingSpec:
 
 def two_factor_spec(start_date: datetime.date) -> RankingSpec:
     """Returns after a start date and revenue growth, combined as a distance."""
-    required = tuple(replace(factor, nulls=Nulls.SKIP) for factor in (RETURN, REVENUE))
-    return RankingSpec(required, start_date=start_date, norm=euclidean_norm)
+    returns = replace(RETURN, nulls=Nulls.SKIP, kept_columns=("close",))
+    revenue = replace(REVENUE, nulls=Nulls.SKIP)
+    return RankingSpec((returns, revenue), start_date=start_date, norm=euclidean_norm)
 
 
 def main_spec(
@@ -142,10 +149,9 @@ class RankingJob:
 
     def _score(self, factor: GrowthFactor) -> DataFrame:
         series = self.spec.rows_in_range(self.inputs[factor.table], factor)
+        growth = factors.series_growth(series, factor)
         if self._output:
-            growth = self._keep(f"{factor.name}_growth", factors.growth(series, factor))
-        else:
-            growth = factors.series_growth(series, factor)
+            growth = self._keep(f"{factor.name}_growth", growth)
         return self._keep(f"{factor.name}_scores", factors.scores(growth, factor))
 
     def _value(self) -> DataFrame:

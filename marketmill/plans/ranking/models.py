@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import round_score
 from marketmill.operators.ordering import ordered
+from marketmill.plans.factors import CASH_FLOW, RETURN, REVENUE, TICKER, YEAR_END, usable_rows
 from marketmill.plans.prices.quotes import adjusted_closes
 from marketmill.plans.ranking import job
-from marketmill.plans.factors import (
-    CASH_FLOW,
-    RETURN,
-    REVENUE,
-    TICKER,
-    YEAR_END,
-    usable_rows,
-)
 from marketmill.runtime import constant_rows, materialize, materialize_and_count, small_group_rows
 from marketmill.sources.output import OutputFolder
 
@@ -39,7 +32,10 @@ def returns_after(prices: DataFrame, day: datetime.date) -> DataFrame:
 
 
 def fit_rank_weights(
-    tables: Mapping[str, DataFrame], day: datetime.date, output: OutputFolder, penalty: float = 0.001
+    tables: Mapping[str, DataFrame],
+    day: datetime.date,
+    output: OutputFolder,
+    penalty: float = 0.001,
 ) -> DataFrame:
     """Ridge regression of the returns after a day on the four ranks as of that day.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.plans import factors
-from marketmill.plans.ranking import history, models, reports, tuning
 from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
+from marketmill.plans.ranking import history, models, reports, tuning
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.catalog import read_table, read_tables
@@ -31,7 +31,7 @@ SIX_FACTORS = main_spec(VALUATION_DATE, net_margin=True, earnings_growth=True)
 
 def _job(spark: SparkSession, data_dir: str, spec: RankingSpec, stored: bool = False) -> RankingJob:
     output = OutputFolder.scratch(spark) if stored else None
-    return RankingJob(read_tables(spark, data_dir, spec.inputs), spec, output)
+    return RankingJob(spec.read_inputs(spark, data_dir), spec, output)
 
 
 def _per_factor(
@@ -71,7 +71,7 @@ def ranking_with_stored_valuation(spark: SparkSession, data_dir: str) -> DataFra
     """The main ranking with its ratios read from a table that the valuation job stored."""
     output, spec = OutputFolder.scratch(spark), main_spec(valuation_date=None)
     output.replace_table("stored_ratios", price_to_earnings(spark, data_dir, STORED_VALUATION_DATE))
-    tables = read_tables(spark, data_dir, spec.inputs)
+    tables = spec.read_inputs(spark, data_dir)
     return RankingJob(tables, spec, output, output.read_table("stored_ratios")).run()
 
 
@@ -119,10 +119,11 @@ def database_ranking_publish(
 ) -> DataFrame:
     """A database table after the two-factor ranking was published and then published anew."""
     database = database or Database.embedded(spark)
-    tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
+    tables = TWO_FACTORS.read_inputs(spark, data_dir)
     specs = map(two_factor_spec, (START_DATE, REPUBLISHED_START_DATE))
     for combined in concurrently(spark, *(RankingJob(tables, spec).run for spec in specs)):
-        published = reports.publish_to_database(combined, database, table)
+        norms = combined.select(TICKER, "norm_rank")
+        published = reports.publish_to_database(norms, database, table)
     return published
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, lang string, source string, text string",
     "pages": "page_id bigint, url string, html string",
 }
+FISCAL_TABLES = ("fiscal_revenue", "fiscal_fcf", "fiscal_eps", "fiscal_net_margin")
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
@@ -75,19 +76,34 @@ def conform(rows: DataFrame, schema: str, name: str) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet file or a folder of them, and check it against the schema of ``name``."""
-    return conform(spark.read.parquet(path), SCHEMAS[name], name)
+def named_by_position(rows: DataFrame, schema: str) -> DataFrame:
+    """Give a table the declared names if it has as many columns but calls them otherwise."""
+    names = T.StructType.fromDDL(schema).names
+    if len(rows.columns) == len(names) and {c.lower() for c in rows.columns} != set(names):
+        return rows.toDF(*names)
+    return rows
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_as(spark: SparkSession, path: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file or a folder of them, and check it against the schema of ``name``.
+
+    A job that needs only some of the columns can pass its own ``schema``. A fiscal table of three
+    columns with other names is read as ticker, period and value.
+    """
+    rows, schema = spark.read.parquet(path), schema or SCHEMAS[name]
+    return conform(named_by_position(rows, schema) if name in FISCAL_TABLES else rows, schema, name)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` and check its schema."""
-    return read_as(spark, f"{folder}/{name}.parquet", name)
+    return read_as(spark, f"{folder}/{name}.parquet", name, schema)
 
 
-def read_tables(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, folder: str, names: Collection[str], schemas: Mapping[str, str] = SCHEMAS
+) -> dict[str, DataFrame]:
     """:func:`read_table` for several tables, which are listed and checked side by side."""
-    reads = (partial(read_table, spark, folder, name) for name in names)
+    reads = (partial(read_table, spark, folder, name, schemas[name]) for name in names)
     return dict(zip(names, concurrently(spark, *reads)))
 
 

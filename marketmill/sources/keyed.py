@@ -28,6 +28,7 @@ class Admission:
 
     @property
     def committed(self) -> list[int]:
+        """The numbers of the batches that commit, in order."""
         return sorted(batch for batch, status in self.status.items() if status == COMMITTED)
 
 
@@ -109,6 +110,10 @@ class KeyedTable:
         """The stored rows, each with the ``batch_no`` that brought it."""
         return self.output.read_or_empty(self.name, f"{self.schema}, {BATCH} int")
 
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """Answer each request from the stored rows."""
+        return look_up(requests, self.read().drop(BATCH), self.key)
+
     def recreate(self) -> None:
         """Start with an empty table."""
         nothing = constant_rows(self.output.spark, [], f"{self.schema}, {BATCH} int")

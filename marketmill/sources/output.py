@@ -33,6 +33,7 @@ class OutputFolder:
         return cls(spark, scratch_folder(spark))
 
     def path_of(self, name: str) -> str:
+        """Where a result lies. A name cannot stand for the folder itself or lead out of it."""
         if any(part in ("", ".", "..") for part in name.split("/")):
             raise ValueError(f"{name!r} does not name a result inside the output folder")
         return f"{self.path.rstrip('/')}/{name}"

@@ -140,7 +140,8 @@ class LinkResolution(StreamJob):
         self.fetched_urls.upsert(counts)
 
         self.table.recover()
-        outdated = salted_join(self.table.read_partitions_of(counts), counts, "json_url", "left_semi")
+        nearby = self.table.read_partitions_of(counts)
+        outdated = salted_join(nearby, counts, "json_url", "left_semi")
         lines = (rows.select("line_id", "json_url") for rows in (arrived, outdated))
         due = materialize(DataFrame.union(*lines).dropna().distinct())
         resolved = salted_join(due, self.fetched_urls.read_partitions_of(due), "json_url", "left")

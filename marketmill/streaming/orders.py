@@ -28,6 +28,7 @@ class OrderImport(StreamJob):
 
     @property
     def table(self) -> MergedTable:
+        """The control totals of each day of sending."""
         schema = "sent_on date, n_bound bigint, n_rejected bigint, total_num bigint"
         return MergedTable(self.output, "order_totals", schema, ["sent_on"], F.year("sent_on"))
 

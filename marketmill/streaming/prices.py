@@ -14,17 +14,11 @@ from marketmill.operators.binding import bind_by_header
 from marketmill.operators.latest import latest
 from marketmill.operators.ordering import lowest_first, ordered
 from marketmill.operators.records import file_faults
+from marketmill.plans.factors import RETURN, TICKER, VALUATION, trailing_earnings, usable_rows
 from marketmill.plans.files.imports import PRICE_HEADERS, PRICES, refuse_bad_files
 from marketmill.plans.prices.quotes import QUOTE_KEY
 from marketmill.plans.prices.upkeep import FILE_PRECEDENCE, lacks_key
-from marketmill.plans.factors import (
-    RETURN,
-    TICKER,
-    VALUATION,
-    trailing_earnings,
-    usable_rows,
-)
-from marketmill.runtime import concurrently, materialize
+from marketmill.runtime import concurrently
 from marketmill.sources.merged import MergedTable, calendar_month
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.batches import BatchLog, StreamJob
@@ -48,16 +42,19 @@ class ReturnScores(StreamJob):
 
     @property
     def table(self) -> MergedTable:
+        """The current score of each ticker."""
         schema = f"{TICKER} string, n_returns bigint, avg_return double, sharpe_ratio double"
         return self.bucketed_table("live_scores", schema, TICKER)
 
     @property
     def months(self) -> MergedTable:
+        """The summary of each ticker's month."""
         schema = (
             f"{TICKER} string, month int, first_price double, last_price double,"
             " n_rows bigint, n_values bigint, mean double, m2 double"
         )
-        return MergedTable(self.output, "month_summaries", schema, [TICKER, "month"], F.col("month"))
+        key = [TICKER, "month"]
+        return MergedTable(self.output, "month_summaries", schema, key, F.col("month"))
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         rows = usable_rows(quotes.select(*QUOTE_KEY, "adj_close"), RETURN)
@@ -106,6 +103,7 @@ class LiveValuation(StreamJob):
 
     @property
     def table(self) -> MergedTable:
+        """The latest close and ratio of each ticker."""
         schema = (
             f"{TICKER} string, eod_date date, close double, diluted_eps double, {VALUATION} double"
         )
@@ -115,7 +113,8 @@ class LiveValuation(StreamJob):
         closes = usable_rows(quotes.drop("adj_close"), RETURN).where(F.isnotnull("close"))
         newest = latest(closes, [TICKER], ["eod_date", "loaded_at", "close"])
         highest = F.max("diluted_eps").alias("diluted_eps")
-        valued = newest.join(trailing_earnings(earnings).groupBy(TICKER).agg(highest), TICKER, "left")
+        trailing = trailing_earnings(earnings).groupBy(TICKER).agg(highest)
+        valued = newest.join(trailing, TICKER, "left")
         profit = F.when(F.col("diluted_eps") > 0, F.col("diluted_eps"))
         return valued.withColumn(VALUATION, F.col("close") / profit)
 
@@ -135,6 +134,7 @@ class FeedHealth(StreamJob):
 
     @property
     def table(self) -> MergedTable:
+        """The counts of each trading day."""
         schema = (
             "eod_date date, n_rows bigint, n_tickers bigint, n_late bigint, n_unusable bigint,"
             " last_loaded_at timestamp_ntz"
@@ -155,10 +155,11 @@ class FeedHealth(StreamJob):
             .withColumn("month", calendar_month("eod_date"))
         )
         log = BatchLog(self.output, "quote_counts", ["month"])
+        quarantine = BatchLog(self.output, "unkeyed_quotes")
         new, _ = concurrently(
             self.output.spark,
             partial(log.store, counts, batch_id),
-            partial(BatchLog(self.output, "unkeyed_quotes").store, batch.where(lacks_key()), batch_id),
+            partial(quarantine.store, batch.where(lacks_key()), batch_id),
         )
         days = log.with_earlier(new, batch_id, ["eod_date"]).groupBy("eod_date")
         self.table.upsert(
@@ -181,17 +182,20 @@ class PriceFileImport(StreamJob):
 
     @property
     def table(self) -> MergedTable:
+        """The newest row of each ticker and date, with its place in the files."""
         schema = f"{PRICES.schema}, file_id bigint, received_at timestamp_ntz, record_no int"
-        return MergedTable(self.output, "file_prices", schema, QUOTE_KEY, calendar_month("eod_date"))
+        month = calendar_month("eod_date")
+        return MergedTable(self.output, "file_prices", schema, QUOTE_KEY, month)
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files.where(F.col("feed") == "prices")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows, refused = refuse_bad_files(bind_by_header(batch, PRICES, PRICE_HEADERS))
+        faults = file_faults(batch)
         concurrently(
             self.output.spark,
             partial(self.table.merge, rows.where(~lacks_key()), FILE_PRECEDENCE),
             partial(BatchLog(self.output, "refused_price_files").store, refused, batch_id),
-            partial(BatchLog(self.output, "faulty_price_files").store, file_faults(batch), batch_id),
+            partial(BatchLog(self.output, "faulty_price_files").store, faults, batch_id),
         )

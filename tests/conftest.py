@@ -8,6 +8,7 @@ from marketmill.session import build_session
 from marketmill.sources.output import OutputFolder
 from tests.support.frames import setting
 from tests.support.odd_tables import write_odd_tables
+from tests.support.runs import run_side_by_side
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -55,6 +56,24 @@ def tables(request, spark):
             yield request.getfixturevalue("odd_dir")
 
 
+@pytest.fixture(scope="module")
+def results_by_folder():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, tables, query, results_by_folder):
+    """The rows that ``query`` gives on ``tables``. A module's selected queries run together."""
+    if tables not in results_by_folder:
+        selected = dict.fromkeys(
+            test.callspec.params["query"]
+            for test in request.session.items
+            if test.module is request.module and "result" in test.fixturenames
+        )
+        results_by_folder[tables] = run_side_by_side(spark, selected, tables)
+    return results_by_folder[tables][query].result()
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))

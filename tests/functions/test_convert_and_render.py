@@ -10,6 +10,8 @@ from marketmill.functions.render import render
 from marketmill.functions.text import trim
 from tests.support.frames import assert_gives
 
+# The session's zone skips this hour.
+SKIPPED_HOUR = datetime.datetime(2012, 3, 11, 2, 30, 9, 999_999)
 LEAP_DAY = datetime.date(2012, 2, 29)
 
 
@@ -41,8 +43,7 @@ def test_trimming_removes_control_characters_but_no_other_white_space(spark):
         ("bigint", {-(2**63): str(-(2**63)), None: ""}),
         ("decimal(18,2)", {Decimal("0.5"): "0.50"}),
         ("date", {LEAP_DAY: "29-Feb-2012", None: ""}),
-        # The session's zone skips this hour.
-        ("timestamp_ntz", {datetime.datetime(2012, 3, 11, 2, 30, 9, 999_999): "11-Mar-2012 02:30:09"}),
+        ("timestamp_ntz", {SKIPPED_HOUR: "11-Mar-2012 02:30:09"}),
         ("binary", {b"x": ""}),
     ],
 )

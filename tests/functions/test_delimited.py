@@ -89,7 +89,8 @@ def test_written_records_keep_null_apart_from_empty_text(spark, dialect, expecte
 
 
 @pytest.mark.parametrize(
-    "written, read", [(OutputDialect(), Dialect(escape=None)), (OutputDialect(escape="\\"), Dialect())]
+    "written, read",
+    [(OutputDialect(), Dialect(escape=None)), (OutputDialect(escape="\\"), Dialect())],
 )
 def test_written_fields_are_read_back_unchanged(spark, written, read):
     def round_trip(value):

@@ -23,8 +23,9 @@ def test_values_stay_as_they_were_written(spark):
 
 def test_only_one_whole_object_is_well_formed(spark):
     # These texts are broken on purpose.
-    broken = ["", "null", "[{}]", '"{}"', "{} {}", "{},{}", "{}]", '{"k": 1', '{"k": 1,}', "{'k': 1}"]
-    broken += ['{"k": NaN}', '{"k": 01}', '{"k": 1.}', '{"k": "a', '{},{"end":""}]}', "<html>", None]
+    broken = ["", "null", "[{}]", '"{}"', "{} {}", "{},{}", "{}]", '{"k": 1', '{"k": 1,}']
+    broken += ["{'k': 1}", '{"k": NaN}', '{"k": 01}', '{"k": 1.}', '{"k": "a', "<html>", None]
+    broken += ['{},{"end":""}]}', "{},5]"]
     cases = dict.fromkeys(broken, False) | {"{}": True, ' {"k": [{}]}\n': True}
     assert_gives(spark, lambda text: json_text.parse_object(text).isNotNull(), cases)
 
@@ -39,7 +40,8 @@ def test_a_key_that_holds_null_is_present(spark):
 def test_a_string_is_not_taken_for_the_array_or_object_that_it_spells(spark):
     def kind(text):
         is_array = let(value_of(text), json_text.as_array).isNotNull()
-        return is_array.cast("int") + 2 * let(value_of(text), json_text.as_object).isNotNull().cast("int")
+        is_object = let(value_of(text), json_text.as_object).isNotNull()
+        return is_array.cast("int") + 2 * is_object.cast("int")
 
     assert_gives(spark, kind, {'{"k": []}': 1, '{"k": {}}': 2, '{"k": "[]"}': 0, '{"k": "{}"}': 0})
 

@@ -29,7 +29,9 @@ def test_fronts_do_not_depend_on_the_blocks(spark, slope):
 
 
 def sparse(spark, matrix):
-    rows = [(n, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for n, row in enumerate(matrix)]
+    rows = [
+        (n, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for n, row in enumerate(matrix)
+    ]
     return frame(spark, "n int, indexes array<int>, values array<double>", rows)
 
 

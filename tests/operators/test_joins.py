@@ -53,7 +53,7 @@ def test_the_latest_row_is_taken_whole_with_nulls_lowest(spark):
 
 
 @pytest.mark.parametrize("n_long_series", [0, 2, 300])
-def test_the_latest_rows_do_not_depend_on_how_many_series_are_long(spark, tiny_groups, n_long_series):
+def test_the_latest_rows_are_found_in_series_of_any_length(spark, tiny_groups, n_long_series):
     rows = [(series, n % 3, n % 5) for series in range(n_long_series) for n in range(12)]
     rows += [(-1, 1, 2), (-1, 1, None), (None, 1, 1), (None, None, 4), (None, None, 3)]
     table = frame(spark, "series int, day int, x int", rows)
@@ -72,6 +72,7 @@ def test_a_key_can_break_several_rules(spark):
     rows = [("ok", 1, 0), ("long", 1, 1), ("long", 1, 2), ("ok", None, 3), ("ok", None, 4)]
     table, key = frame(spark, "name string, part int, x int", rows), ["name", "part"]
     violations = key_violations(table, key, {"too_long": ("name", 3)})
-    expected = [("long", 1, "repeated_key", 2), ("long", 1, "too_long", 2), ("ok", None, "null_key", 2)]
-    assert_same_rows(violations, expected)
-    assert sorted(row.x for row in offending_rows(table, violations, key).collect()) == [1, 1, 2, 2, 3, 4]
+    expected = [("long", 1, "repeated_key", 2), ("long", 1, "too_long", 2)]
+    assert_same_rows(violations, [*expected, ("ok", None, "null_key", 2)])
+    offenders = offending_rows(table, violations, key).collect()
+    assert sorted(row.x for row in offenders) == [1, 1, 2, 2, 3, 4]

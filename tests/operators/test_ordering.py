@@ -40,7 +40,9 @@ def test_nulls_come_last_in_both_directions(spark, tiny_groups, keys, sign):
     values = [n / 7 for n in range(-40, 40)] + [math.inf, -math.inf, 5e-324]
     rows = frame(spark, "x double", [(x,) for x in [None, *values]])
     in_order = [*sorted(values, key=lambda x: sign * x), None]
-    assert_same_rows(ordered(rows, keys("x")).with_position("n").rows(), zip(in_order, range(1, 99)))
+    assert_same_rows(
+        ordered(rows, keys("x")).with_position("n").rows(), zip(in_order, range(1, 99))
+    )
 
 
 def test_times_are_cut_to_the_microsecond(spark, tiny_groups):

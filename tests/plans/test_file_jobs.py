@@ -66,7 +66,9 @@ def test_bad_messages_are_set_aside_or_stop_the_import(spark, output):
 
 def test_every_message_is_either_clean_or_quarantined(spark, output):
     handling.quarantine_malformed(messages(spark, 'a,"b', 'a\\"', None, ""), output)
-    ids = [{row.record_id for row in output.read_table(n).collect()} for n in ("malformed", "clean")]
+    ids = [
+        {row.record_id for row in output.read_table(n).collect()} for n in ("malformed", "clean")
+    ]
     assert ids == [{0}, {1, 2, 3}]
 
 
@@ -75,7 +77,8 @@ def test_the_latest_stated_figure_becomes_the_only_row_of_its_period(spark, outp
     figures = imports.statement_figures(
         delivered(spark, header + "A,Revenue,1,(2),n/a\nA,Staff,9", header + "A,Revenue,7,7,3")
     )
-    known = [("A", "2009-12", 1.0), ("A", "2010-12", -2.0), ("A", "2010-12", 5.0), (None, "TTM", 4.0)]
+    known = [("A", "2009-12", 1.0), ("A", "2010-12", -2.0), ("A", "2010-12", 5.0)]
+    known.append((None, "TTM", 4.0))
     tables = {factor.table: frame(spark, factor.table, known) for factor in FISCAL_FACTORS}
     changes = statements.merge_statements(figures, tables, output).select("period", "outcome")
     outcomes = [("2009-12", "confirmed"), ("2010-12", "restated"), ("2011-12", "inserted")]

@@ -7,7 +7,7 @@ import pytest
 
 from marketmill.plans.funding import extraction, salvage, upkeep
 from marketmill.plans.funding import queries as funding
-from marketmill.plans.funding.crawl import Directory
+from marketmill.plans.funding.crawl import Directory, following_redirects
 from marketmill.plans.funding.documents import ROUND_KEYS, current_rounds
 from marketmill.sources.catalog import read_table
 from tests.support import funding_model
@@ -65,6 +65,24 @@ def test_each_stage_keeps_its_files_and_rejects_and_a_later_one_can_be_rerun(fet
     ]
 
 
+def test_moved_pages_are_read_where_their_redirects_end(spark, fetches, output):
+    moved = [
+        ("acme", None, f"{SITE}/between"),
+        ("between", None, f"{SITE}/new/acme"),
+        ("new/acme", "<div id=col3><a href=data.js>JSON</a></div>", None),
+        ("new/data.js", None, f"{SITE}/acme.js"),
+        ("bare", None, f"{SITE}/bare"),
+    ]
+    later = datetime.datetime(2012, 3, 1)
+    rows = [(n, f"{SITE}/{path}", *state, later) for n, (path, *state) in enumerate(moved, 10)]
+    crawl = following_redirects(fetches.union(frame(spark, "crawl_pages", rows)))
+
+    extraction.extract_funding(crawl, DIRECTORY, output)
+    assert_same_rows(output.read_table("links").select("json_url"), [(f"{SITE}/new/data.js",)])
+    assert reasons(output, "links") == [("missing_page", "/bare"), ("missing_page", "/gone")]
+    assert text_of_files(output.path_of("funding_export")) == EXPORT
+
+
 @pytest.mark.parametrize("stages", [("pages", "rounds"), ("rounds", "links")])
 def test_an_impossible_span_of_stages_is_refused(fetches, output, stages):
     with pytest.raises(ValueError):
@@ -73,11 +91,15 @@ def test_an_impossible_span_of_stages_is_refused(fetches, output, stages):
 
 def test_a_bad_link_line_affects_no_other(spark, fetches, output):
     texts = [None, "a,b", 'a,"b', f'"Acme, Inc.",page,{SITE}/acme.js', f"a,b,{SITE}/bare"]
-    extraction.extract_from_link_lines(frame(spark, "link_lines", enumerate(texts)), fetches, output)
+    extraction.extract_from_link_lines(
+        frame(spark, "link_lines", enumerate(texts)), fetches, output
+    )
     assert text_of_files(output.path_of("funding_export")) == EXPORT
     rejects = output.read_table("rejects/rounds").where("line_id != 3")
     expected = [("no_text", None), ("too_few_fields", "a,b"), ("open_quote", 'a,"b')]
-    assert_same_rows(rejects.select("reason", "raw_text"), [*expected, ("not_object", PAGES["bare"])])
+    assert_same_rows(
+        rejects.select("reason", "raw_text"), [*expected, ("not_object", PAGES["bare"])]
+    )
 
 
 def test_a_refresh_ends_with_the_new_state_and_can_be_repeated(spark, odd_dir, output):
@@ -92,7 +114,8 @@ def test_a_refresh_ends_with_the_new_state_and_can_be_repeated(spark, odd_dir, o
 
 def salvaged(spark, texts):
     documents = frame(spark, "json_url int, html string", enumerate(texts))
-    return salvage.salvage_rounds(documents).select("json_url", "round_no", "company_name", *ROUND_KEYS)
+    rounds = salvage.salvage_rounds(documents)
+    return rounds.select("json_url", "round_no", "company_name", *ROUND_KEYS)
 
 
 def test_a_document_cut_anywhere_gives_its_finished_rounds_and_no_wrong_value(spark):

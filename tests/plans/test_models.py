@@ -113,7 +113,8 @@ def test_the_follow_on_model_is_saved_and_measured_on_the_next_year(spark, outpu
 
 def test_there_is_no_probability_without_both_outcomes(spark, output):
     rounds = frame(spark, ROUNDS, [("a", 1, 2005, 9), ("b", 1, 2010, 9), ("b", 2, 2011, 9)])
-    assert [r.probability for r in follow_on.score_follow_on(rounds, 2008, output).collect()] == [None] * 3
+    scored = follow_on.score_follow_on(rounds, 2008, output)
+    assert [row.probability for row in scored.collect()] == [None] * 3
 
 
 def test_each_trial_holds_the_best_tickers_of_its_weights(spark):
@@ -136,7 +137,9 @@ def test_each_trial_holds_the_best_tickers_of_its_weights(spark):
 def test_a_month_is_given_the_candidate_that_did_best_before_it(spark):
     results = {0: [0.25, 0.25, 0.0, 0.5], 1: [0.0, 0.0, 1.0, -1.0]}
     rows = [(n, month, gain) for n, gains in results.items() for month, gain in zip(MONTHS, gains)]
-    chosen = tuning.walk_forward(frame(spark, "candidate int, as_of date, test_return double", rows), 2)
+    chosen = tuning.walk_forward(
+        frame(spark, "candidate int, as_of date, test_return double", rows), 2
+    )
     shown = chosen.select("as_of", "candidate", "test_return", "baseline_return")
     assert_same_rows(shown, [(MONTHS[2], 0, 0.0, 0.0), (MONTHS[3], 1, -1.0, 0.5)])
 

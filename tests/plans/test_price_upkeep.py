@@ -24,7 +24,9 @@ def test_imported_prices_change_only_their_keys_and_only_once(spark, odd_dir, ou
     expected = {row[:2]: row[2:4] for row in before}
     expected |= {(row.eod_date, row.ticker_symbol): (row.close, row.adj_close) for row in changes}
     assert {row[:2]: row[2:4] for row in after} == expected
-    assert {row.outcome for row in upkeep.merge_imported(imported, output).collect()} == {"unchanged"}
+    assert {
+        row.outcome for row in upkeep.merge_imported(imported, output).collect()
+    } == {"unchanged"}
     assert_same_rows(upkeep.price_table(output).read(), after)
 
 

@@ -50,9 +50,9 @@ def test_every_stage_is_stored_and_a_rerun_after_a_stop_restores_it(spark, input
     assert_same_rows(RankingJob(inputs, MAIN, output).run(), MAIN_RANKING)
     tables = stored(output)
     stages = ("growth", "scores", "ranks")
-    assert tables.keys() == {f"{f.name}_{stage}" for f in MAIN.growth_factors for stage in stages} | {
-        *("positive_scores", "valuation", "price_to_deps_ranks", "ranking")
-    }
+    of_factors = {f"{factor.name}_{stage}" for factor in MAIN.growth_factors for stage in stages}
+    others = {"positive_scores", "valuation", "price_to_deps_ranks", "ranking"}
+    assert tables.keys() == of_factors | others
     assert [row.ticker_symbol for row in tables["price_to_deps_ranks"]] == list("CEBA")
 
     # What a stopped run leaves: a table of other rows and a file that is cut off.
@@ -71,13 +71,17 @@ def test_an_optional_factor_can_be_switched_on_alone(inputs):
 def test_the_start_date_is_applied_before_returns_are_taken(inputs):
     before, on = (two_factor_spec(DAYS[0] - datetime.timedelta(days)) for days in (1, 0))
     distance = math.sqrt(5)
-    assert_same_rows(RankingJob(inputs, before).run(), [("A", 1, 2, distance), ("B", 2, 1, distance)])
+    assert_same_rows(
+        RankingJob(inputs, before).run(), [("A", 1, 2, distance), ("B", 2, 1, distance)]
+    )
     assert RankingJob(inputs, on).run().isEmpty()
 
 
 def test_stored_ratios_are_the_only_ones_and_stay_as_they_are(spark, inputs, output):
     ratios = [("A", 3.0), ("A", None), ("X", 1.0)]
-    output.replace_table("valuation", frame(spark, "ticker_symbol string, price_to_deps double", ratios))
+    output.replace_table(
+        "valuation", frame(spark, "ticker_symbol string, price_to_deps double", ratios)
+    )
     ranking = RankingJob(inputs, MAIN, output, output.read_table("valuation")).run()
     assert_same_rows(ranking, [("A", 1, 2, 2, 2, 13.0), ("A", 1, 2, 2, 3, 18.0)])
     assert_same_rows(output.read_table("valuation"), ratios)
@@ -97,9 +101,26 @@ def test_rows_are_paired_before_the_base_is_checked_whatever_the_column_names(sp
     assert_same_rows(growth, [("A", "2010-12", -5.0, -1.05)])
 
 
+def test_a_folder_needs_only_the_ranked_columns_and_may_name_fiscal_ones_freely(
+    spark, inputs, tmp_path
+):
+    for name, table in inputs.items():
+        bare = table.drop("loaded_at") if name == "eod_prices" else table.toDF("a", "b", "c")
+        bare.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(RankingJob(MAIN.read_inputs(spark, str(tmp_path)), MAIN).run(), MAIN_RANKING)
+
+
+def test_the_two_factor_returns_keep_the_close(inputs, output):
+    RankingJob(inputs, two_factor_spec(DAYS[0]), output).score()
+    returns = output.read_table("return_growth").where("ticker_symbol = 'A'")
+    assert_same_rows(returns.select("close", "growth"), [(187.5, 0.25)])
+
+
 def test_the_leaderboard_is_one_quoted_file_in_order(spark, output):
     rows = [("B", 1, 1.0), ("A", 9, 81.0), ("C", 3, 9.0), ("A", 1, 1.0)]
-    ranking = frame(spark, "ticker_symbol string, price_to_deps_rank bigint, norm_rank double", rows)
+    ranking = frame(
+        spark, "ticker_symbol string, price_to_deps_rank bigint, norm_rank double", rows
+    )
     reports.publish_leaderboard(ranking.repartition(4), output, size=2)
     text = text_of_files(output.path_of("leaderboard"))
     assert list(csv.reader(io.StringIO(text), quoting=csv.QUOTE_NONNUMERIC)) == [

@@ -89,7 +89,8 @@ def test_records_are_written_exactly_and_replace_earlier_ones(spark, output):
 
 @pytest.mark.parametrize("header", [True, False])
 def test_an_export_quotes_every_field_and_trims_none(spark, output, header):
-    rows = frame(spark, "a string, b int, c boolean", [(' 5" \\ ', None, None)]).toDF("a.1", "b", "b")
-    delimited.export_table(rows.coalesce(1), output, "export", header, names={"a.1": "size"})
+    rows = frame(spark, "a string, b int, c boolean", [(' 5" \\ ', None, None)])
+    rows = rows.toDF("a.1", "b", "b").coalesce(1)
+    delimited.export_table(rows, output, "export", header, names={"a.1": "size"})
     expected = '"size","b","b"\n' * header + '" 5"" \\ ","","false"\n'
     assert text_of_files(output.path_of("export")) == expected

@@ -37,8 +37,10 @@ def test_replacing_a_result_leaves_the_others(spark, output):
     assert [output.read_table(name).count() for name in "ab"] == [1, 2]
 
 
-def test_clustered_files_hold_sorted_ranges_and_share_a_frequent_value(spark, output, as_on_a_cluster):
-    rows = spark.range(0, 8000, numPartitions=8).selectExpr("if(id % 2 = 0, 50, id * 37 % 101) AS k")
+def test_clustered_files_are_sorted_and_share_a_frequent_value(spark, output, as_on_a_cluster):
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 50, id * 37 % 101) AS k"
+    )
     output.replace_table("by_k", rows, cluster_by=["k"])
     parts = sorted(Path(output.path_of("by_k")).glob("part-*"))
     files = [pq.read_table(part)["k"].to_pylist() for part in parts]

@@ -59,4 +59,6 @@ def test_batches_and_a_stop_lose_and_double_nothing(spark, odd_dir, tmp_path, ki
     kind(in_steps).catch_up(str(inbox))
 
     for name in STORED_TABLES[kind]:
-        assert_same_rows(*(folder.read_table(name).drop("batch_id") for folder in (in_steps, at_once)))
+        assert_same_rows(
+            *(folder.read_table(name).drop("batch_id") for folder in (in_steps, at_once))
+        )

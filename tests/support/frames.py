@@ -96,7 +96,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_sql(result, folder, sql):
     expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 

@@ -69,7 +69,8 @@ def valid_documents(fetches):
 
 def profiles(fetches):
     for url, d in valid_documents(fetches).items():
-        yield url, *(d[key] for key in COMPANY), *office(d), len(d["offices"]), len(d["funding_rounds"])
+        lengths = len(d["offices"]), len(d["funding_rounds"])
+        yield url, *(d[key] for key in COMPANY), *office(d), *lengths
 
 
 def rejects(fetches):
@@ -201,7 +202,8 @@ def total_check(fetches):
         stated = Decimal(written[2]).quantize(CENT) * 1000 ** ["", "k", "M", "B"].index(written[3])
         total = sum((r.amount or 0 for r in amounts[url, currency]), 0 * CENT)
         verdict = "stated_higher" if stated > total else "stated_lower"
-        yield url, currency, stated, total, "match" if abs(stated - total) <= stated / 100 else verdict
+        is_close = abs(stated - total) <= stated / 100
+        yield url, currency, stated, total, "match" if is_close else verdict
 
 
 def profile_history(fetches):
@@ -235,7 +237,8 @@ def duplicate_groups(fetches):
     for url, document in valid_documents(fetches).items():
         site = re.sub("^https?://", "", lower(document["homepage_url"])).removeprefix("www.")
         groups[url] = {url}
-        for trait in filter(all, [(site.rstrip("/"),), (lower(document["name"]), lower(office(document)[0]))]):
+        name_and_city = lower(document["name"]), lower(office(document)[0])
+        for trait in filter(all, [(site.rstrip("/"),), name_and_city]):
             merged = groups[url] | groups[holders.setdefault(trait, url)]
             groups |= dict.fromkeys(merged, merged)
     return [(url, min(group), len(group)) for url, group in groups.items()]

@@ -13,7 +13,8 @@ from tests.support.frames import write_table
 from tests.support.page_model import INDEX_URL
 
 SITE = "http://www.startups.example"
-TICKERS = [f"T{number:02}" for number in range(24)] + ["t00", " T01", "Ünï", "😀", "ＡＢ", "A" * 11, ""]
+TICKERS = [f"T{number:02}" for number in range(24)]
+TICKERS += ["t00", " T01", "Ünï", "😀", "ＡＢ", "A" * 11, ""]
 START = datetime.datetime(2012, 2, 20)
 
 
@@ -43,7 +44,8 @@ def eod_prices(rng):
             is_halted = ticker == "T06" and day.month in (6, 7)
             for _ in range(0 if is_halted else 14 if ticker == "T00" else _sometimes(rng, 1, 0, 2)):
                 delay = datetime.timedelta(hours=_sometimes(rng, 18, 30, 2000, 14_000))
-                quote = _sometimes(rng, price, price + 0.5, price - 0.25, rate=0.5 * (ticker == "T00"))
+                tick_rate = 0.5 * (ticker == "T00")
+                quote = _sometimes(rng, price, price + 0.5, price - 0.25, rate=tick_rate)
                 adjusted = quote if ticker == "T05" else _number(rng, quote)
                 loaded = datetime.datetime.combine(day, datetime.time()) + delay
                 key = (_sometimes(rng, value, None, rate=0.01) for value in (day, ticker))
@@ -55,7 +57,8 @@ def eod_prices(rng):
 def fiscal(rng):
     for ticker in [*TICKERS[:-2], "NOPRICE", "ONCE", None]:
         value = 10.0
-        for period in [*(f"{year}-{rng.choice(['06', '12'])}" for year in range(2005, 2012)), "TTM"]:
+        year_ends = [f"{year}-{rng.choice(['06', '12'])}" for year in range(2005, 2012)]
+        for period in [*year_ends, "TTM"]:
             value = round(value * rng.gauss(1.1, 0.1), 1)
             for _ in range(12 if ticker == "T01" else _sometimes(rng, 1, 0, 2)):
                 label = _sometimes(rng, period, None, "ttm", "2011", "a label that is too long")
@@ -69,7 +72,9 @@ def _document(rng, number):
         return _sometimes(rng, members, None, 7, [members], json.dumps(members))
 
     def funding(index):
-        amount = _sometimes(rng, 250_000 * rng.randint(1, 9), 0, None, " 12.5 ", "n/a", 2.7e7, rate=0.3)
+        amount = _sometimes(
+            rng, 250_000 * rng.randint(1, 9), 0, None, " 12.5 ", "n/a", 2.7e7, rate=0.3
+        )
         return {
             "raised_amount": _sometimes(rng, amount, 1e21, 0.125, -5, 10**15),
             "raised_currency_code": _sometimes(rng, "USD", "eur ", "", None, rate=0.2),
@@ -81,7 +86,8 @@ def _document(rng, number):
 
     def office():
         state, country = rng.choice(["QA", "", None]), rng.choice(["XAA", "XAA", "XAB", None])
-        return {"city": rng.choice(["Ulm", "ULM", "Él", ""]), "state_code": state, "country_code": country}
+        city = rng.choice(["Ulm", "ULM", "Él", ""])
+        return {"city": city, "state_code": state, "country_code": country}
 
     site = rng.choice([f"http://www.c{number}.example/", f"HTTPS://C{number // 2}.example//"])
     members = {
@@ -90,12 +96,16 @@ def _document(rng, number):
         "homepage_url": _sometimes(rng, site, "parked.example", "", None, rate=0.3),
         "total_money_raised": rng.choice(["$0", "$1.5M", "$750k", "€2B", "£1.234M", "$5 ", None]),
         "number_of_employees": rng.choice([3, 3, 3, 1.50, None]),
-        "offices": _sometimes(rng, [without_a_key(office()) for _ in range(rng.randrange(3))], "[]"),
+        "offices": _sometimes(
+            rng, [without_a_key(office()) for _ in range(rng.randrange(3))], "[]"
+        ),
         "funding_rounds": _sometimes(
             rng, [without_a_key(funding(index)) for index in range(rng.randrange(7))], None, {}
         ),
     }
-    text = json.dumps(without_a_key(members), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+    text = json.dumps(
+        without_a_key(members), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1])
+    )
     damaged = (text[: rng.randrange(len(text))], text + "]", text + text, text[:-1] + ",}", "")
     return _sometimes(rng, text, *damaged, text.replace("null", "NaN"), rate=0.15)
 
@@ -132,7 +142,8 @@ def _company_page(rng, number):
 def crawl_pages(rng):
     pages = [(INDEX_URL + "z", "<p>Back soon", None)]
     for suffix in ["a", "a", "a&page=2", "b", "c", "d", "e", "other", "b&page="]:
-        items = "".join(_index_item(rng, _sometimes(rng, rng.randrange(70), 0, rate=0.3)) for _ in range(20))
+        numbers = (_sometimes(rng, rng.randrange(70), 0, rate=0.3) for _ in range(20))
+        items = "".join(_index_item(rng, number) for number in numbers)
         decoy = '<table class="col2_table_listing wide"><tr><td><li><a href=/ad>Ad</a></table>'
         table = f"<table class=col2_table_listing><tr><td><ul>{items}</ul></table>"
         pages.append((INDEX_URL + suffix, decoy + table + table.replace("Acme", "Again"), None))
@@ -140,11 +151,14 @@ def crawl_pages(rng):
         pages.append((f"{SITE}/company/c{number}", _company_page(rng, number), None))
         url = f"http://api.startups.example/c{number}.js"
         versions = [_document(rng, number) for _ in range(3)]
-        pages += [(url, rng.choice(versions), None) for _ in range(rng.randint(1, 3) if number else 150)]
+        pages += [
+            (url, rng.choice(versions), None) for _ in range(rng.randint(1, 3) if number else 150)
+        ]
         pages.append((f"{url}?v=2&part=all", versions[0], None))
     for number in range(30):
         ends = (f"{SITE}/company/c80", f"{SITE}/gone", f"{SITE}/moved/{number}")
-        pages.append((f"{SITE}/moved/{number}", None, _sometimes(rng, f"{SITE}/moved/{number + 1}", *ends, rate=0.3)))
+        target = _sometimes(rng, f"{SITE}/moved/{number + 1}", *ends, rate=0.3)
+        pages.append((f"{SITE}/moved/{number}", None, target))
     for fetch_id, (url, html, redirect) in enumerate(pages):
         yield fetch_id, url, _sometimes(rng, html, None), redirect, _moment(rng)
 
@@ -163,29 +177,39 @@ def _delimited_lines(rng, feed):
         values = ["7", " -12 ", "+0", "2147483647"] * 12 + ["", "2147483648", "1.0", "٣"]
         return [headers] + [rng.choices(values, k=rng.randint(3, 6)) for _ in range(3)]
     if feed == "prices":
-        headers = ["SYMBOL", "date", "Close", "Volume", _sometimes(rng, "Adj Close", " Adj Close", "Close", rate=0.2)]
+        adjusted = _sometimes(rng, "Adj Close", " Adj Close", "Close", rate=0.2)
+        headers = ["SYMBOL", "date", "Close", "Volume", adjusted]
         days = ["2012-03-08", " 2012-03-30", "2013-01-02"] * 9 + ["2011-02-29", "2012-3-8"]
         prices = ["50", "50.0 ", "+1.5", "70"] * 12 + ["1e2", ".5"]
-        rows = ([rng.choice(["T00", "T05", "NEW"]), rng.choice(days), *rng.choices(prices, k=3)] for _ in range(4))
+        rows = (
+            [rng.choice(["T00", "T05", "NEW"]), rng.choice(days), *rng.choices(prices, k=3)]
+            for _ in range(4)
+        )
         return [headers] + [row[: _sometimes(rng, 5, 1, 3, rate=0.2)] for row in rows]
     if feed == "statements":
-        values = ["1,234.5", "(12.3)", "8.1%", "(8%)", "-7", "-", " ", "(-1)", "(1)%", "--1", ",", "x"]
+        values = ["1,234.5", "(12.3)", "8.1%", "(8%)", "-7", "-", " "]
+        values += ["(-1)", "(1)%", "--1", ",", "x"]
         headers = ["2009-12", "", "2010-12", " TTM ", "ttm", "2010-12", "Notes"]
-        return [headers] + [["T01", "Revenue", *rng.choices(values, k=rng.randrange(7))] for _ in range(3)]
-    return [["Ann Example", "1 Main Road\r\nUlm", "ann@mail.example"][: rng.randint(1, 3)] for _ in range(3)]
+        rows = [["T01", "Revenue", *rng.choices(values, k=rng.randrange(7))] for _ in range(3)]
+        return [headers, *rows]
+    address = ["Ann Example", "1 Main Road\r\nUlm", "ann@mail.example"]
+    return [address[: rng.randint(1, 3)] for _ in range(3)]
 
 
 def csv_files(rng):
-    dialects = [(",", '"', "\\"), ("\t", "'", "\\"), ("|", None, None), ("^", "]", "-"), ("😀", '"', None)]
+    dialects = [(",", '"', "\\"), ("\t", "'", "\\"), ("|", None, None)]
+    dialects += [("^", "]", "-"), ("😀", '"', None)]
+    impossible = [(",", ",", None), (";;", "'", None)]
     for file_id in range(160):
         feed = rng.choice(["orders", "prices", "statements", "addresses"])
-        separator, quote, escape = _sometimes(rng, rng.choice(dialects), (",", ",", None), (";;", "'", None))
+        separator, quote, escape = _sometimes(rng, rng.choice(dialects), *impossible)
         mark, skipped = quote or "", rng.choice([0, 0, 2])
         lines = ['a 12" preamble'] * skipped + [
-            separator.join(_sometimes(rng, f"{mark}{field}{mark}", field, rate=0.3) for field in fields)
+            separator.join(_sometimes(rng, mark + text + mark, text, rate=0.3) for text in fields)
             for fields in _delimited_lines(rng, feed)
         ]
-        body = rng.choice(["\n", "\r\n", "\r"]).join(lines) + rng.choice(["", "\n", "\n", "\n\n", "\n" + mark])
+        body = rng.choice(["\n", "\r\n", "\r"]).join(lines)
+        body += rng.choice(["", "\n", "\n", "\n\n", "\n" + mark])
         noise = _noise(rng, ["a", " ", "\n", "\r", "𐀀", separator, mark, escape or ""], 30)
         body = _sometimes(rng, body, None, "", "x\n", noise, noise, rate=0.25)
         yield file_id, feed, separator, quote, escape, skipped, body, _moment(rng)
@@ -193,7 +217,8 @@ def csv_files(rng):
 
 def csv_records(rng):
     for record_id in range(400):
-        usual = f'"Ann ""A"" Example",1,id{record_id},{rng.choice(["5", " -7", "", "x", "2147483647"])}'
+        num = rng.choice(["5", " -7", "", "x", "2147483647"])
+        usual = f'"Ann ""A"" Example",1,id{record_id},{num}'
         text = _sometimes(rng, _noise(rng, 'a1 ,,""\\\n', 12), usual, usual, None, rate=0.4)
         message = (record_id, rng.choice(["queue", None]), text, _moment(rng))
         yield from [message] * (_sometimes(rng, 1, 3) if record_id else 200)
@@ -205,9 +230,11 @@ def account_entries(rng):
     for entry_id in range(-3, 80):
         name, remarks = (_noise(rng, "a é,;\"'\\\r\n", 8) for _ in range(2))
         values = (
-            *(name, rng.random() < 0.5, -128, 300, -1, Decimal(rng.choice(["0.5", "-1e15", "0"])), "EUR"),
+            *(name, rng.random() < 0.5, -128, 300, -1),
+            *(Decimal(rng.choice(["0.5", "-1e15", "0"])), "EUR"),
             *(rng.choice([1e-300, 1e7, 0.1]), skipped_hour.date(), "03:02:00"),
-            *(rng.choice([skipped_hour, START]), remarks, rng.choice([[], [None], ["a", None, ""]])),
+            *(rng.choice([skipped_hour, START]), remarks),
+            rng.choice([[], [None], ["a", None, ""]]),
             rng.choice([b"", b"\x00\xab"]),
         )
         yield entry_id, *(_sometimes(rng, value, None, rate=0.15) for value in values)
@@ -221,7 +248,8 @@ def key_inserts(rng):
 
 def key_lookups(rng):
     for request_id in range(300):
-        yield request_id, rng.choice(["n1", f"n{rng.randrange(50)}", rng.choice([None, "", "N0"])]), START
+        name = rng.choice(["n1", f"n{rng.randrange(50)}", rng.choice([None, "", "N0"])])
+        yield request_id, name, START
 
 
 def documents(rng):

@@ -130,7 +130,9 @@ def missing_pages(fetches):
 
 
 def states(fetches):
-    answered = (f for f in in_fetch_order(fetches) if (f["html"], f["redirect_url"]) != (None, None))
+    answered = (
+        f for f in in_fetch_order(fetches) if (f["html"], f["redirect_url"]) != (None, None)
+    )
     return {fetch["url"]: fetch for fetch in answered}
 
 

@@ -27,7 +27,9 @@ def by_key(pairs):
 
 def as_matrix(entries):
     """The sorted row and column labels of (row, column, value) entries, and their matrix."""
-    rows, columns = ({key: n for n, key in enumerate(sorted({e[i] for e in entries}))} for i in (0, 1))
+    rows, columns = (
+        {key: n for n, key in enumerate(sorted({e[i] for e in entries}))} for i in (0, 1)
+    )
     matrix = np.zeros((len(rows), len(columns)))
     for row, column, value in entries:
         matrix[rows[row], columns[column]] = value

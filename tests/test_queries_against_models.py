@@ -33,7 +33,9 @@ def bound_messages(messages):
 
 def navigation_items(pages):
     for page in pages:
-        yield from ((page["page_id"], *i) for i in page_model.items(page["html"], page["url"], "nav"))
+        yield from (
+            (page["page_id"], *i) for i in page_model.items(page["html"], page["url"], "nav")
+        )
 
 
 def march_changes(fetches):
@@ -84,11 +86,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_model(spark, tables, query):
+def test_query_matches_model(tables, query, result):
     model, inputs = CASES[query]
     expected = list(model(*(input_rows(tables, name) for name in inputs)))
     assert expected
-    assert_same_rows(query(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
 def test_imported_prices_are_compared_with_the_current_quotes(spark, tables):

@@ -61,8 +61,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, CASES[query])
+def test_query_matches_sql(tables, query, result):
+    assert_matches_sql(result, tables, CASES[query])
 
 
 def test_typed_export_matches_sql_apart_from_the_spelling_of_doubles(spark, tables):

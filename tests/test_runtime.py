@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill import filesystem, runtime
-from tests.support.frames import executed_plan, setting
+from tests.support.frames import executed_plan
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
