@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from marketmill import __version__
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         check_inputs_are_outside_output(options)
         options.run(spark or build_session(), options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"marketmill: {error}", file=sys.stderr)
         return 1
     return 0

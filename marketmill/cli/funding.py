@@ -37,6 +37,8 @@ def extract_funding(spark: SparkSession, options: Namespace) -> None:
     fetches = _pages_to_visit(spark, options)
     directory, output = Directory(options.index_url), OutputFolder(spark, options.output)
     extraction.extract_funding(fetches, directory, output, options.start_at, options.stop_after)
+    stages = STAGES[STAGES.index(options.start_at) : STAGES.index(options.stop_after) + 1]
+    output.replace_table("funnel", extraction.funnel(output, stages))
 
 
 @command(

@@ -21,7 +21,7 @@ from marketmill.plans.factors import EARNINGS, RETURN, TICKER, price_to_earnings
 from marketmill.plans.keys import loading
 from marketmill.plans.prices import analysis, upkeep
 from marketmill.plans.prices.database import IMPORTABLE_TABLES, import_from_database
-from marketmill.plans.ranking import reports
+from marketmill.plans.ranking import cleaning, reports
 from marketmill.plans.ranking.job import RankingJob, main_spec, two_factor_spec
 from marketmill.sources.catalog import read_as, read_table, read_tables
 from marketmill.sources.output import OutputFolder
@@ -37,6 +37,7 @@ PUBLISH = option("--publish-to", "a database table to replace with the ranking",
     option("--stored-valuation", "a table of ratios to rank instead", metavar="PATH"),
     switch("--net-margin", "also rank on growth of the net margin"),
     switch("--earnings-growth", "also rank on growth of earnings per share"),
+    switch("--clean-inputs", "first remove repeats, superseded quotes and bad ticks"),
     option("--leaderboard", "also write the best N tickers to a file", type=int, metavar="N"),
     PUBLISH,
     *DATABASE,
@@ -49,7 +50,11 @@ def rank(spark: SparkSession, options: Namespace) -> None:
     spec = main_spec(options.valuation_date, options.net_margin, options.earnings_growth)
     ratios = spark.read.parquet(options.stored_valuation) if options.stored_valuation else None
     output = OutputFolder(spark, options.output)
-    ranking = RankingJob(spec.read_inputs(spark, options.tables), spec, output, ratios).run()
+    if options.clean_inputs:
+        inputs = cleaning.clean_inputs(read_tables(spark, options.tables, spec.inputs), spec)
+    else:
+        inputs = spec.read_inputs(spark, options.tables)
+    ranking = RankingJob(inputs, spec, output, ratios).run()
     if options.leaderboard:
         reports.publish_leaderboard(ranking, output, options.leaderboard)
     if database:
@@ -82,6 +87,13 @@ def store_valuation(spark: SparkSession, options: Namespace) -> None:
     OutputFolder(spark, options.output).replace_table("valuation", ratios)
 
 
+@command(input_path("--old", "a stored ranking"), input_path("--new", "another one"), OUTPUT)
+def compare_rankings(spark: SparkSession, options: Namespace) -> None:
+    """Report which tickers enter, leave, rise and fall from one ranking to another."""
+    changes = reports.place_changes(*map(spark.read.parquet, (options.old, options.new)))
+    OutputFolder(spark, options.output).replace_table("place_changes", changes)
+
+
 @command(TABLES, OUTPUT, switch("--strict", "fail if any key breaks a rule"))
 def check_inputs(spark: SparkSession, options: Namespace) -> None:
     """Find null, repeated and over-long keys in the price and fiscal tables."""
@@ -140,6 +152,7 @@ COMMANDS = (
     rank,
     rank_two_factors,
     store_valuation,
+    compare_rankings,
     check_inputs,
     store_returns,
     lay_out_prices,

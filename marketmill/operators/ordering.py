@@ -32,7 +32,7 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
-_GROUP, _KEY, _SLICE, _TIE = "_group", "_key", "_slice", "_tie"
+_GROUP, _KEY, _SLICE, _TASK, _TIE = "_group", "_key", "_slice", "_task", "_tie"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -94,17 +94,17 @@ class OrderedRows:
         columns = {name: running, total: overall} if total else {name: running}
         return replace(self, _rows=self._rows.withColumns(columns))
 
-    def rows(self, slice_column: str | None = None) -> DataFrame:
+    def rows(self, task_column: str | None = None) -> DataFrame:
         """The input columns followed by the added ones.
 
-        ``slice_column`` names a column for each row's slice. An aggregate whose keys include the
-        group and the slice needs no further shuffle.
+        ``task_column`` names a column that tells apart the tasks that share a group. An aggregate
+        whose keys include the group and this column needs no further shuffle.
         """
-        rows = self._rows.withColumn(slice_column, F.col(_SLICE)) if slice_column else self._rows
-        return rows.drop(_SLICE, _TIE)
+        rows = self._rows.withColumn(task_column, F.col(_TASK)) if task_column else self._rows
+        return rows.drop(_SLICE, _TASK, _TIE)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._within, _SLICE).orderBy(*self._order)
+        return Window.partitionBy(*self._within, _SLICE, _TASK).orderBy(*self._order)
 
     def _in_group_of(self, cut: Column) -> Column:
         same = (cut[column].eqNullSafe(F.col(column)) for column in self._within)
@@ -150,19 +150,21 @@ def ordered(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] =
         order.append(_TIE)
         cuts = _sample_cuts(rows, n_rows, within, order)
     sliced = cuts.assign(rows, within, order)
-    return OrderedRows(sliced, sliced, within, order, cuts)
+    return OrderedRows(cuts.deal(sliced, within), sliced, within, order, cuts)
 
 
 @dataclass(frozen=True)
 class _Cuts:
     """The sort keys, as JSON and in order, of the rows that each end a slice.
 
-    ``groups`` holds the hashes of the groups that these rows belong to.
+    ``groups`` holds the hashes of the groups that these rows belong to, and ``n_tasks`` is the
+    number of tasks that share all rows.
     """
 
     keys: Sequence[str] = ()
     groups: Sequence[int] = ()
     key_type: StructType | None = None
+    n_tasks: int = 1
 
     def at(self, index: Column, start: int = 0, step: int = 1) -> Column:
         """An element of ``keys[start::step]``, or null beyond its ends."""
@@ -185,6 +187,14 @@ class _Cuts:
             rows = rows.withColumn(_SLICE, 2 * so_far + F.when(is_above, 1).otherwise(0))
         return rows.drop(_GROUP, _KEY)
 
+    def deal(self, sliced: DataFrame, within: list[str]) -> DataFrame:
+        """Send a group's slices to the tasks in turn. Hashing them would give some task several."""
+        if not self.keys:
+            return sliced.withColumn(_TASK, F.lit(0))
+        first_task = _group_hash(within) % self.n_tasks
+        task = F.pmod(first_task + F.col(_SLICE), F.lit(self.n_tasks)).cast("int")
+        return sliced.withColumn(_TASK, task).repartitionById(self.n_tasks, _TASK)
+
 
 def _group_hash(within: list[str]) -> Column:
     return F.xxhash64(F.lit(0), *within).alias(_GROUP)
@@ -211,4 +221,4 @@ def _sample_cuts(rows: DataFrame, n_rows: int, within: list[str], order: list) -
         if cuts := [key for _, key in members][step - 1 :: step]:
             keys += cuts
             groups.append(group)
-    return _Cuts(keys, groups, key_type)
+    return _Cuts(keys, groups, key_type, min(n_slices, shuffle_partitions(spark)))

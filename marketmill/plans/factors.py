@@ -98,13 +98,13 @@ def usable_rows(table: DataFrame, factor: GrowthFactor) -> DataFrame:
 
 
 def with_previous_value(
-    table: DataFrame, factor: GrowthFactor, numbered: bool = False, slice_column: str | None = None
+    table: DataFrame, factor: GrowthFactor, numbered: bool = False, task_column: str | None = None
 ) -> DataFrame:
     """Add ``base``, the value of the ticker's preceding row, and ``is_first`` where there is none.
 
     The preceding row may be any distance back, and repeats count: rows of the same time are
     ordered by value. ``numbered`` adds ``idx``, each row's position in the whole table. For
-    ``slice_column`` see :meth:`~marketmill.operators.ordering.OrderedRows.rows`.
+    ``task_column`` see :meth:`~marketmill.operators.ordering.OrderedRows.rows`.
     """
     rows = usable_rows(table, factor)
     others = [c for c in rows.columns if c not in (TICKER, factor.time, factor.value)]
@@ -113,7 +113,7 @@ def with_previous_value(
         series = ordered(rows, [TICKER, *order]).with_position("idx")
     else:
         series = ordered(rows, order, within=[TICKER])
-    paired = series.with_previous("previous", TICKER, factor.value).rows(slice_column)
+    paired = series.with_previous("previous", TICKER, factor.value).rows(task_column)
     follows = F.col(f"previous.{TICKER}").eqNullSafe(F.col(TICKER))
     base = F.when(follows, F.col(f"previous.{factor.value}"))
     return paired.withColumns({"is_first": ~follows, "base": base}).drop("previous")

@@ -13,11 +13,12 @@ from marketmill.functions.urls import absolute_url, without_fragment
 from marketmill.operators.graph import breadth_first, follow_chains
 from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest
-from marketmill.runtime import materialize, spread
+from marketmill.runtime import is_broadcast_by_spark, materialize, spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 FINAL_URL = "final_url"
 DOCUMENT_SUFFIX = ".js"
+MAX_FOLDERS = 100
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,23 @@ def base_url(pages: DataFrame) -> Column:
 
 def latest_pages(fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The latest stored ``html`` of each ``url``, or of those in the single column of ``urls``."""
-    pages = spread(latest(stored_fetches(fetches), ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
-    return pages if urls is None else pages.join(urls.toDF("url").distinct(), "url", "left_semi")
+    if urls is None:
+        return spread(latest(stored_fetches(fetches), ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
+    wanted = urls.toDF("url")
+    if not is_broadcast_by_spark(wanted):
+        fetches = _in_folders_of(fetches, wanted)
+    return latest_pages(fetches).join(wanted.distinct(), "url", "left_semi")
+
+
+def _in_folders_of(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out the fetches from other folders than those of the wanted urls, if these are few.
+
+    A long list of urls filters pages only after their shuffle. This keeps the documents out of the
+    shuffle that looks for company pages, and the other way round.
+    """
+    folder = F.regexp_extract("url", r"\A[^?#]*/", 0)
+    folders = [name for (name,) in wanted.select(folder).distinct().take(MAX_FOLDERS + 1)]
+    return fetches if len(folders) > MAX_FOLDERS else fetches.where(folder.isin(folders))
 
 
 def url_states(fetches: DataFrame, *columns: str) -> DataFrame:

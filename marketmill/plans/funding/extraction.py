@@ -15,8 +15,9 @@ Stages hand over through the tables, so a comma or quote in a name cannot lose a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,19 @@ def extract_funding(
     return table
 
 
+def funnel(output: OutputFolder, stages: Sequence[str] = STAGES) -> DataFrame:
+    """Control totals of stored stages: the rows that each ``kept``, and its rejects by reason.
+
+    A change of the site's layout raises no error; it shows here, as one reason that grows.
+    """
+    outcomes = []
+    for stage in stages:
+        outcomes.append(output.read_table(stage).select(F.lit(stage), F.lit("kept")))
+        outcomes.append(output.read_table(f"rejects/{stage}").select(F.lit(stage), "reason"))
+    labelled = reduce(DataFrame.union, outcomes).toDF("stage", "outcome")
+    return labelled.groupBy("stage", "outcome").agg(F.count("*").alias("n_rows"))
+
+
 def extract_from_link_lines(
     lines: DataFrame, fetches: DataFrame, output: OutputFolder
 ) -> DataFrame:

@@ -59,6 +59,13 @@ def company_json_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract(spark, data_dir, "links")
 
 
+def funding_extraction_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each stage of the extraction keeps, and how many it loses for each reason."""
+    output = OutputFolder.scratch(spark)
+    extraction.extract_funding(_fetches(spark, data_dir), DIRECTORY, output)
+    return extraction.funnel(output)
+
+
 def funding_rounds_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding rounds of the companies that a hand-kept link file names."""
     lines, fetches = read_table(spark, data_dir, "link_lines"), _fetches(spark, data_dir)

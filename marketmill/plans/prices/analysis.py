@@ -21,6 +21,8 @@ from marketmill.runtime import materialize
 from marketmill.sources.merged import calendar_month
 from marketmill.sources.output import OutputFolder
 
+SPIKE_JUMP = 3.0
+
 
 def store_daily_returns(prices: DataFrame, output: OutputFolder) -> DataFrame:
     """Number all quotes by ticker and date, and return each one's change on the quote before.
@@ -42,9 +44,9 @@ def rolling_scores(prices: DataFrame, days: int = 90, min_returns: int = 20) ->
     Returns are summarized per day first, so the window slides over days and not over quotes.
     """
     series = prices.select(*QUOTE_KEY, "adj_close")
-    paired = factors.with_previous_value(series, RETURN, slice_column="slice")
+    paired = factors.with_previous_value(series, RETURN, task_column="task")
     change = relative_change(F.col("adj_close"), F.col("base"))
-    daily = paired.groupBy(*QUOTE_KEY, "slice").agg(*summarize(change))
+    daily = paired.groupBy(*QUOTE_KEY, "task").agg(*summarize(change))
     enough = F.col("n_values") >= min_returns
     return pool_trailing_days(daily, *QUOTE_KEY, days).select(
         *QUOTE_KEY,
@@ -111,22 +113,26 @@ def adjustment_events(prices: DataFrame, min_jump: float = 1.25) -> DataFrame:
     return jumps.where((ratio >= min_jump) | (ratio <= 1 / min_jump))
 
 
-def price_spikes(prices: DataFrame, min_jump: float = 3.0) -> DataFrame:
-    """Days whose price is ``min_jump`` times above or below both of its neighbours.
+def mark_spikes(days: DataFrame, min_jump: float = SPIKE_JUMP) -> DataFrame:
+    """Add ``price_before``, ``price_after`` and a spike's ``direction`` to one quote per day.
 
-    A move that is gone again the next day is nearly always a bad tick, and one is enough to decide
-    a ticker's return score.
+    A spike lies ``min_jump`` times above or below both of its neighbours. A move that is gone again
+    the next day is nearly always a bad tick, and one is enough to decide a ticker's return score.
     """
-    price = F.col("adj_close")
-    days = quotes.adjusted_closes(prices).withColumns(
-        {"price_before": F.lag(price).over(by_day()), "price_after": F.lead(price).over(by_day())}
+    price, neighbours = F.col("adj_close"), ["price_before", "price_after"]
+    around = (F.lag(price).over(by_day()), F.lead(price).over(by_day()))
+    direction = (
+        F.when(F.isnull("price_before") | F.isnull("price_after"), None)
+        .when(price >= min_jump * F.greatest(*neighbours), "up")
+        .when(price * min_jump <= F.least(*neighbours), "down")
     )
-    neighbours = ["price_before", "price_after"]
-    is_high = price >= min_jump * F.greatest(*neighbours)
-    is_low = price * min_jump <= F.least(*neighbours)
-    spikes = days.dropna(subset=neighbours).where(is_high | is_low)
-    direction = F.when(is_high, "up").otherwise("down").alias("direction")
-    return spikes.select(*QUOTE_KEY, direction, "adj_close", *neighbours)
+    return days.withColumns(dict(zip(neighbours, around))).withColumn("direction", direction)
+
+
+def price_spikes(prices: DataFrame, min_jump: float = SPIKE_JUMP) -> DataFrame:
+    """The days that :func:`mark_spikes` finds among the current adjusted closes."""
+    spikes = mark_spikes(quotes.adjusted_closes(prices), min_jump).where(F.isnotnull("direction"))
+    return spikes.select(*QUOTE_KEY, "direction", "adj_close", "price_before", "price_after")
 
 
 def drawdowns(prices: DataFrame) -> DataFrame:

@@ -79,6 +79,14 @@ PRICE_TO_EARNINGS = """
     WHERE eod_date = '2012-03-08' AND period = 'TTM'
       AND isfinite(diluted_eps) AND diluted_eps > 0"""
 
+POSITIVE_SCORES = f"""
+    SELECT * FROM (
+        SELECT ticker_symbol, round(sharpe_ratio, 9) AS sharpe_ratio,
+               round(score, 9) AS sharpe_rev_growth
+        FROM ({RETURN_SCORES}) JOIN ({FISCAL_SCORES}) USING (ticker_symbol)
+        WHERE measure = 'revenue')
+    WHERE sharpe_ratio > 0 AND sharpe_rev_growth > 0"""
+
 FACTOR_RANKS = f"""
     WITH fiscal AS MATERIALIZED (
         SELECT measure, ticker_symbol, round(score, 9) AS score FROM ({FISCAL_SCORES})),
@@ -252,3 +260,32 @@ REVENUE_TREND_FORECAST = """
         WHERE ticker_symbol IS NOT NULL AND isfinite(revenue) AND revenue > 0
               AND regexp_full_match(period, '[0-9]{4}-[0-9]{2}'))
     GROUP BY ticker_symbol HAVING count(DISTINCT x) >= 3"""
+
+
+def _cleaned_figures(value: str, table: str) -> str:
+    return f"""
+        cleaned_{table} AS (
+            SELECT ticker_symbol, period, max({value}) AS {value} FROM {table}
+            WHERE isfinite({value}) AND regexp_full_match(period, '[0-9]{{4}}-[0-9]{{2}}|TTM')
+            GROUP BY ALL)"""
+
+
+_PLACES = f"""
+    SELECT ticker_symbol, row_number() OVER (ORDER BY norm_rank, ticker_symbol) AS place
+    FROM ({BEST_ROW_PER_TICKER})"""
+_CLEANED_PLACES = _PLACES.replace("eod_prices", "cleaned").replace("fiscal_", "cleaned_fiscal_")
+
+RANKING_CLEANUP_EFFECT = f"""
+    WITH cleaned AS MATERIALIZED (
+        SELECT *, lag(adj_close) OVER by_day AS earlier, lead(adj_close) OVER by_day AS later
+        FROM ({CURRENT_QUOTES}) WHERE close > 0 AND adj_close > 0
+        WINDOW by_day AS (PARTITION BY ticker_symbol ORDER BY eod_date)
+        QUALIFY ((adj_close >= 3 * earlier AND adj_close >= 3 * later)
+                 OR (3 * adj_close <= earlier AND 3 * adj_close <= later)) IS NOT TRUE),
+    {",".join(_cleaned_figures(*measure) for measure in _MEASURES.items())}
+    SELECT ticker_symbol,
+           CASE WHEN a.place IS NULL THEN 'entered' WHEN b.place IS NULL THEN 'left'
+                WHEN a.place > b.place THEN 'rose' WHEN a.place < b.place THEN 'fell'
+                ELSE 'unchanged' END AS change_kind,
+           a.place AS old_place, b.place AS new_place, a.place - b.place AS places_gained
+    FROM ({_PLACES}) a FULL JOIN ({_CLEANED_PLACES}) b USING (ticker_symbol)"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketmill.plans import factors
 from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
-from marketmill.plans.ranking import history, models, reports, tuning
+from marketmill.plans.ranking import cleaning, history, job, models, reports, tuning
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.catalog import read_table, read_tables
@@ -100,6 +100,12 @@ def fiscal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_factor(spark, data_dir, FISCAL_FACTORS, "measure", _scores)
 
 
+def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that can be ranked at all: those with return and revenue scores above 0."""
+    scores = _job(spark, data_dir, RankingSpec(FOUR_FACTORS.required)).score()
+    return job.positive_scores(scores).toDF(TICKER, "sharpe_ratio", "sharpe_rev_growth")
+
+
 def price_to_earnings(
     spark: SparkSession, data_dir: str, on: datetime.date = VALUATION_DATE
 ) -> DataFrame:
@@ -133,6 +139,17 @@ def ranking_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exclusions(ranking.inputs, ranking.score(), VALUATION_DATE)
 
 
+def ranking_cleanup_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each ticker's place changes when repeats, corrections and bad ticks are removed first."""
+    tables = read_tables(spark, data_dir, FOUR_FACTORS.inputs)
+    as_delivered, cleaned = concurrently(
+        spark,
+        RankingJob(tables, FOUR_FACTORS).run,
+        lambda: RankingJob(cleaning.clean_inputs(tables, FOUR_FACTORS), FOUR_FACTORS).run(),
+    )
+    return reports.place_changes(as_delivered, cleaned)
+
+
 def factor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each two of the six factors agree."""
     ranking = _job(spark, data_dir, SIX_FACTORS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill.operators.ordering import highest_first, lowest_first, ordered
 from marketmill.operators.quantiles import exact_medians
 from marketmill.runtime import GROUP_ROWS_SETTING, materialize
-from tests.support.frames import assert_same_rows, frame, largest_share, setting
+from tests.support.frames import assert_same_rows, executed_plan, frame, largest_share, setting
 
 
 @pytest.mark.parametrize("n_values", [1, 4, 1000], ids=["copies", "ties", "distinct"])
@@ -68,6 +68,19 @@ def test_one_large_group_is_shared_among_tasks(spark, as_on_a_cluster, value):
     assert numbered.agg(F.count_distinct("n"), F.max("n")).first() == (20_000, 20_000)
 
 
+@pytest.mark.parametrize("within", [[], ["g"]], ids=["whole_table", "groups"])
+def test_slices_fill_the_tasks_evenly_in_one_shuffle(spark, as_on_a_cluster, within):
+    rows = spark.range(60_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, -1, id % 997) AS g", "id"
+    )
+    with setting(spark, {GROUP_ROWS_SETTING: 500}):
+        paired = ordered(rows, ["id"], within).with_previous("before", "id").rows("task")
+    assert largest_share(paired.where("before.id < id")) < 0.2
+    assert executed_plan(
+        paired.groupBy(*within, "task").agg(F.max("before"))
+    ).count("Exchange") == 1
+
+
 def test_medians_are_exact(spark, tiny_groups):
     rng = random.Random(2)
     groups = {key: [rng.randrange(60) for _ in range(key)] for key in (1, 2, 3, 4, 150, 151)}

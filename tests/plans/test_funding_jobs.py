@@ -7,7 +7,7 @@ import pytest
 
 from marketmill.plans.funding import extraction, salvage, upkeep
 from marketmill.plans.funding import queries as funding
-from marketmill.plans.funding.crawl import Directory, following_redirects
+from marketmill.plans.funding.crawl import MAX_FOLDERS, Directory, following_redirects, latest_pages
 from marketmill.plans.funding.documents import ROUND_KEYS, current_rounds
 from marketmill.sources.catalog import read_table
 from tests.support import funding_model
@@ -83,6 +83,16 @@ def test_moved_pages_are_read_where_their_redirects_end(spark, fetches, output):
     assert text_of_files(output.path_of("funding_export")) == EXPORT
 
 
+@pytest.mark.parametrize("n_folders", [2, MAX_FOLDERS + 5])
+def test_wanted_pages_are_found_in_few_or_many_folders(spark, as_on_a_cluster, n_folders):
+    wanted = ["", "no folder", *(f"{SITE}/{n}/page?from=/other/" for n in range(n_folders))]
+    urls = [*wanted, f"{SITE}/0/unwanted", f"{SITE}/unwanted"]
+    rows = [(n, url, "text", None, datetime.datetime(2012, 2, 1)) for n, url in enumerate(urls)]
+    asked = frame(spark, "link string", [(url,) for url in [*wanted, *wanted, None]])
+    pages = latest_pages(frame(spark, "crawl_pages", rows), asked)
+    assert_same_rows(pages, [(url, "text") for url in wanted])
+
+
 @pytest.mark.parametrize("stages", [("pages", "rounds"), ("rounds", "links")])
 def test_an_impossible_span_of_stages_is_refused(fetches, output, stages):
     with pytest.raises(ValueError):

@@ -62,6 +62,21 @@ def test_a_database_table_is_read_whole_however_it_is_divided(spark):
     assert_same_rows(database.read(spark, "prices", SCHEMAS["eod_prices"]), rows)
 
 
+def test_rows_that_a_repeated_task_doubled_are_written_again(spark, monkeypatch):
+    database, count, repeats = Database.embedded(spark), Database.count, [spark.range(2)]
+
+    def count_after_a_repeated_task(self, session, table):
+        if repeats:
+            repeats.pop().write.jdbc(self.url, table, mode="append")
+        return count(self, session, table)
+
+    monkeypatch.setattr(Database, "count", count_after_a_repeated_task)
+    database.replace(spark.range(5), "numbers", expected_rows=5)
+    assert_same_rows(database.read(spark, "numbers", "id bigint"), spark.range(5))
+    with pytest.raises(RuntimeError):
+        database.replace(spark.range(5), "numbers", expected_rows=6)
+
+
 def test_database_errors_are_raised(spark):
     with pytest.raises((Py4JJavaError, PySparkException)):
         Database.embedded(spark).replace(spark.range(1), "not a name")

@@ -75,7 +75,7 @@ def sql_rows(folder, sql):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{value:.7e}") for value in row if isinstance(value, float)]
 
 

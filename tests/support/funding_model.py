@@ -5,11 +5,11 @@ import itertools
 import json
 import re
 import statistics
-from collections import defaultdict, namedtuple
+from collections import Counter, defaultdict, namedtuple
 from decimal import Decimal
 
 from tests.support.delimited_model import split_fields
-from tests.support.page_model import in_fetch_order, json_links, latest_pages
+from tests.support.page_model import in_fetch_order, json_links, latest_pages, page_outcomes
 
 COMPANY = ["name", "profile_url", "homepage_url", "total_money_raised", "number_of_employees"]
 OFFICE = ["city", "state_code", "country_code"]
@@ -105,6 +105,20 @@ def linked_urls(lines):
     return [(line_id, fields[2]) for line_id, fields in split if len(fields) > 2]
 
 
+def funnel(fetches):
+    pages, outcomes = latest_pages(fetches), Counter(page_outcomes(fetches))
+    for _, _, url in json_links(fetches):
+        document = load(pages.get(url))
+        if reason := fault(document) if url in pages else "missing_document":
+            outcomes["rounds", reason] += 1
+            continue
+        n_lost = len(document["funding_rounds"]) - len(rounds(document))
+        outcomes["rounds", "kept"] += len(rounds(document))
+        outcomes["rounds", "bad_round"] += min(n_lost, 1)
+        outcomes["rounds", "after_bad_round"] += max(n_lost - 1, 0)
+    return [(*outcome, n) for outcome, n in outcomes.items() if n]
+
+
 def rounds_from_links(lines, fetches):
     pages = latest_pages(fetches)
     return [(n, *row) for n, url in linked_urls(lines) for row in exported(pages.get(url))]

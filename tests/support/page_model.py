@@ -121,6 +121,24 @@ def json_links(fetches):
                 yield name, url, link
 
 
+def page_outcomes(fetches):
+    pages = latest_pages(fetches)
+    for url in filter(is_index, pages):
+        table = parse(pages[url]).find("table", **{"class": "col2_table_listing"})
+        if table is None:
+            yield "companies", "no_listing"
+        for item in table.find_all("li") if table else []:
+            yield "companies", "kept" if target(item.find("a"), url) else "no_link"
+
+    linked = Counter(url for _, url, _ in json_links(fetches))
+    yield from [("links", "kept")] * linked.total()
+    for *_, url in listing(fetches):
+        if url not in pages:
+            yield "links", "missing_page"
+        elif url not in linked:
+            yield "links", "no_link" if parse(pages[url]).find("div", id="col3") else "no_link_box"
+
+
 def missing_pages(fetches):
     asked = Counter(("index", INDEX_URL + letter) for letter in string.ascii_lowercase)
     asked += Counter(("company", row[3]) for row in listing(fetches))

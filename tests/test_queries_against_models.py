@@ -65,6 +65,7 @@ CASES = {
     funding.redirect_resolution: (page_model.redirects, CRAWL),
     funding.page_navigation_links: (navigation_items, ["pages"]),
     funding.funding_extraction: (funding_model.extraction, CRAWL),
+    funding.funding_extraction_funnel: (funding_model.funnel, CRAWL),
     funding.funding_rounds_from_links: (funding_model.rounds_from_links, ["link_lines", *CRAWL]),
     funding.funding_round_amounts: (funding_model.round_amounts, CRAWL),
     funding.company_profiles: (funding_model.profiles, CRAWL),

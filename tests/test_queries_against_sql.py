@@ -23,10 +23,12 @@ CASES = {
     ranking.return_scores: ranking_sql.RETURN_SCORES,
     ranking.fiscal_growth: ranking_sql.FISCAL_GROWTH,
     ranking.fiscal_scores: ranking_sql.FISCAL_SCORES,
+    ranking.positive_scores: ranking_sql.POSITIVE_SCORES,
     ranking.price_to_earnings: ranking_sql.PRICE_TO_EARNINGS,
     ranking.ranking_leaderboard: ranking_sql.RANKING_LEADERBOARD,
     ranking.database_ranking_publish: ranking_sql.REPUBLISHED_RANKING,
     ranking.ranking_exclusions: ranking_sql.RANKING_EXCLUSIONS,
+    ranking.ranking_cleanup_effect: ranking_sql.RANKING_CLEANUP_EFFECT,
     ranking.factor_rank_correlation: ranking_sql.FACTOR_RANK_CORRELATION,
     ranking.rank_pareto_fronts: ranking_sql.RANK_PARETO_FRONTS,
     ranking.ranking_history: ranking_sql.RANKING_HISTORY,
