@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+import inspect
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from marketmill.cli.options import OUTPUT, TABLES, command, date, option
+from marketmill.plans.funding.crawl import Directory
+from marketmill.plans.ranking.history import month_ends
 from marketmill.queries import QUERIES
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.funding import FundingTotals, LinkResolution
@@ -17,14 +21,41 @@ PRICE_STREAMS = (ReturnScores, LiveValuation, FeedHealth, PriceFileImport)
 STREAMS = {job.name: job for job in (*PRICE_STREAMS, FundingTotals, LinkResolution, OrderImport)}
 
 
+def month_span(text: str) -> list[datetime.date]:
+    """The month ends of a span written as 2011-03..2012-04."""
+    first, last = (datetime.date.fromisoformat(f"{month}-01") for month in text.split(".."))
+    if first > last:
+        raise ValueError(f"{text} ends before it starts")
+    return month_ends(first, last)
+
+
+# The options that replace a query's default settings, by the name of its parameter.
+QUERY_SETTINGS = {
+    "valuation_date": date("--valuation-date", "the day whose prices are set against earnings"),
+    "start_date": date("--start-date", "prices up to this day are ignored"),
+    "months": option("--months", "the months to rank, such as 2011-03..2012-04", type=month_span),
+    "since": date("--since", "the first day of the later load"),
+    "directory": option(
+        "--index-url", "the url of the index pages", type=Directory, dest="directory", metavar="URL"
+    ),
+    "last_training_year": option("--last-training-year", "the last year to learn from", type=int),
+}
+
+
 @command(
     option("name", f"one of {', '.join(QUERIES)}", choices=QUERIES, metavar="NAME"),
     TABLES,
     option("--output", "a folder to store the whole result in", metavar="PATH"),
+    *QUERY_SETTINGS.values(),
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and store its result or show the first rows."""
-    result = QUERIES[options.name](spark, options.tables)
+    run = QUERIES[options.name]
+    settings = {name: value for name in QUERY_SETTINGS if (value := getattr(options, name))}
+    if unused := settings.keys() - inspect.signature(run).parameters.keys():
+        flags = sorted(QUERY_SETTINGS[name][0] for name in unused)
+        raise ValueError(f"{options.name} does not take {', '.join(flags)}")
+    result = run(spark, options.tables, **settings)
     if options.output:
         OutputFolder(spark, options.output).replace_table(options.name, result)
     else:

@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 
 # The patterns are format strings over the separator, the quote and the escape.
 _S, _Q, _E = "%1$s", "%2$s", "%3$s"
+# An escape with the character that it hides, if any, and a stretch from one quote to the next.
 _ESCAPED = f"{_E}[{_Q}{_E}]?+"
 _QUOTED = f"{_Q}(?:[^{_Q}{_E}]++|{_ESCAPED})*+{_Q}"
+# An escaped or doubled character. Group 1 or 2 is what it stands for.
 _LITERALS = f"{_E}([{_Q}{_E}])?|{_Q}({_Q})"
 _PATTERNS = {
+    # The next record or field: all up to a line end or separator outside quoting.
     "record": rf"\G((?:[^\n{_Q}{_E}]++|{_ESCAPED}|{_QUOTED})*+)\n",
     "field": rf"\G((?:[^{_S}{_Q}{_E}]++|{_ESCAPED}|{_QUOTED})*+){_S}",
+    # A whole text that leaves no quote open.
     "closed": rf"\A(?:[^{_Q}{_E}]++|{_ESCAPED}|{_QUOTED})*+\z",
+    # What is not part of a field's value. Replacing each match by its groups leaves the value.
     "markup": rf"\A{_Q}|\A[\s&&[^{_Q}{_E}]]++{_Q}(?!{_Q})|{_LITERALS}|{_Q}\z",
     "markup_keeping_space": rf"\A{_Q}|{_LITERALS}|{_Q}\z",
+    # The same in strict mode, where an escape works only inside quotes and all outside is dropped.
     "strict_field": rf"\G((?:[^{_S}{_Q}]++|{_QUOTED})*+){_S}",
     "strict_closed": rf"\A(?:[^{_Q}]++|{_QUOTED})*+\z",
     "strict_markup": rf"(?:\A|{_Q}(?!{_Q}))[^{_Q}]*+(?:{_Q}|\z)|{_LITERALS}",

@@ -27,6 +27,8 @@ _BLOCKS = (
     *("article", "aside", "blockquote", "fieldset", "figure", "details", "menu", "center"),
 )
 
+# A tag, whose quoted values may hold ">"; a comment or declaration; and an opaque element with its
+# content. Each may be cut off by the end of the page.
 _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
 _TAG = rf"</?[a-z][^\s/>]*+(?:[\s/]++|{_ATTRIBUTE})*+>?"
@@ -43,11 +45,15 @@ def _skipping(*names: str) -> str:
 # Open elements are listed innermost first, as in "li ul td table ". With a tag's name put in
 # front, this matches the name and all that the tag closes. The last case closes nothing.
 _CLOSING_RULES = (
+    # A cell or row ends all that is open in its table.
     rf"/?(?:{'|'.join(_CELLS + _ROWS)}) {_skipping('table')}(?=table )",
+    # A table ends at its end tag, or where another starts outside its cells.
     rf"/table {_skipping('table')}table ",
     rf"table {_skipping('table', *_CELLS)}table ",
+    # An item ends at the next item or end tag of the same list.
     r"li (?:div )*+li ",
     rf"/li {_skipping('li', 'ul', 'ol', 'table', *_CELLS)}li ",
+    # Any other end tag closes the innermost such element in the same cell.
     r"/(?!li )(\S++) " + _skipping(r"\1", "table", *_CELLS) + r"\1 ",
     r"\S*+ ",
 )

@@ -6,6 +6,7 @@ most. The edges of a node that has very many are shared among tasks.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, materialize_and_count
 
+log = logging.getLogger(__name__)
+
 # A search drops its spent edges once its frontier is this many times smaller than what it reached.
 _PRUNING_RATIO = 24
 
@@ -62,6 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, n_edges = materialize_and_count(descending(edges))
     steps = []
     while n_edges:
+        log.info("Merging components along %d edges", n_edges)
         smallest = remaining.groupBy("source").agg(F.min("target").alias("target"))
         merged = follow_chains(smallest).drop("n_hops")
         steps.append(merged)
@@ -87,6 +91,7 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     # Of the reached levels, only the recent ones still have edges leading into them.
     levels, recent, n_recent = [frontier], frontier, n_frontier
     while n_frontier:
+        log.info("Reached %d nodes at depth %d", n_frontier, len(levels) - 1)
         level = (
             salted_join(edges, frontier.select(F.col("node").alias("source"), "depth"), "source")
             .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))

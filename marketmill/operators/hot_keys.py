@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from marketmill.functions.arrays import constant_array
 from marketmill.runtime import shuffle_partitions, small_group_rows
 
+log = logging.getLogger(__name__)
+
 MAX_HOT_KEYS = 256
 SAMPLES_PER_GROUP = 32
 TASKS_PER_PARTITION = 4
@@ -62,4 +65,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .limit(MAX_HOT_KEYS)
     )
     most_tasks = TASKS_PER_PARTITION * shuffle_partitions(spark)
-    return HotKeys(key_hash, {key: min(tasks, most_tasks) for key, tasks in frequent.collect()})
+    tasks_by_hash = {key: min(tasks, most_tasks) for key, tasks in frequent.collect()}
+    if tasks_by_hash:
+        log.info("Found %d frequent values of %s", len(tasks_by_hash), ", ".join(keys))
+    return HotKeys(key_hash, tasks_by_hash)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from marketmill.plans.funding import (
     salvage,
     upkeep,
 )
+from marketmill.plans.funding.crawl import Directory
 from marketmill.runtime import spread
 from marketmill.sources.catalog import read_table
 from marketmill.sources.output import OutputFolder
 
-DIRECTORY = crawl.Directory("http://www.startups.example/companies?c=")
-REFRESH_DATE = datetime.date(2012, 3, 1)
+# The default settings of the queries.
+DIRECTORY = Directory("http://www.startups.example/companies?c=")
+REFRESH_DATE = date(2012, 3, 1)
 LAST_TRAINING_YEAR = 2008
 
 
@@ -39,30 +41,38 @@ def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.current_rounds(_fetches(spark, data_dir))
 
 
-def _extract(spark: SparkSession, data_dir: str, last_stage: str) -> DataFrame:
+def _extract(spark: SparkSession, data_dir: str, directory: Directory, stage: str) -> DataFrame:
     fetches, output = _fetches(spark, data_dir), OutputFolder.scratch(spark)
-    return extraction.extract_funding(fetches, DIRECTORY, output, stop_after=last_stage)
+    return extraction.extract_funding(fetches, directory, output, stop_after=stage)
 
 
-def funding_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_extraction(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
     """The whole extraction: one row of text per funding round of each listed company."""
-    return _extract(spark, data_dir, "rounds")
+    return _extract(spark, data_dir, directory, "rounds")
 
 
-def company_directory_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_directory_listing(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
     """The name and page of each company on the directory's index pages."""
-    return _extract(spark, data_dir, "companies")
+    return _extract(spark, data_dir, directory, "companies")
 
 
-def company_json_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_json_links(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
     """The links to JSON documents on each listed company's page."""
-    return _extract(spark, data_dir, "links")
+    return _extract(spark, data_dir, directory, "links")
 
 
-def funding_extraction_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_extraction_funnel(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
     """How many rows each stage of the extraction keeps, and how many it loses for each reason."""
     output = OutputFolder.scratch(spark)
-    extraction.extract_funding(_fetches(spark, data_dir), DIRECTORY, output)
+    extraction.extract_funding(_fetches(spark, data_dir), directory, output)
     return extraction.funnel(output)
 
 
@@ -93,14 +103,18 @@ def damaged_document_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage.salvage_rounds(_documents(spark, data_dir))
 
 
-def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_missing_pages(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
     """The pages that the extraction needs and the crawl has yet to store."""
-    return listings.missing_pages(_fetches(spark, data_dir), DIRECTORY)
+    return listings.missing_pages(_fetches(spark, data_dir), directory)
 
 
-def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_link_depth(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
     """All stored urls that can be reached from the index pages, with their depth."""
-    return crawl.link_depths(_fetches(spark, data_dir), DIRECTORY)
+    return crawl.link_depths(_fetches(spark, data_dir), directory)
 
 
 def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +133,12 @@ def typed_funding_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.store_funding_table(_fetches(spark, data_dir), OutputFolder.scratch(spark))
 
 
-def funding_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_table_refresh(
+    spark: SparkSession, data_dir: str, since: date = REFRESH_DATE
+) -> DataFrame:
     """The rounds that change when the latest month of fetches is merged into the funding table."""
     fetches, output = _fetches(spark, data_dir), OutputFolder.scratch(spark)
-    is_new = F.col("fetched_at") >= REFRESH_DATE
+    is_new = F.col("fetched_at") >= since
     upkeep.store_funding_table(fetches.where(~is_new), output)
     return upkeep.refresh_funding_table(fetches, fetches.where(is_new), output)
 
@@ -163,7 +179,9 @@ def deduplicated_funding_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return analysis.totals_without_duplicates(parsed)
 
 
-def follow_on_funding_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_on_funding_model(
+    spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR
+) -> DataFrame:
     """Each round's learned chance of being followed by another within two years."""
     rounds = _rounds(spark, data_dir)
-    return follow_on.score_follow_on(rounds, LAST_TRAINING_YEAR, OutputFolder.scratch(spark))
+    return follow_on.score_follow_on(rounds, last_training_year, OutputFolder.scratch(spark))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from marketmill.runtime import concurrently
 from marketmill.sources.catalog import read_feed, read_table
 from marketmill.sources.output import OutputFolder
 
-SECOND_LOAD_DATE = datetime.date(2012, 3, 1)
-LATE_LOAD_DATE = datetime.date(2012, 5, 1)
+# The default days from which loaded quotes count as a later load.
+SECOND_LOAD_DATE = date(2012, 3, 1)
+LATE_LOAD_DATE = date(2012, 5, 1)
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +100,10 @@ def clustered_price_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.layout_summary(copies)
 
 
-def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_upsert(spark: SparkSession, data_dir: str, since: date = SECOND_LOAD_DATE) -> DataFrame:
     """The price table after an initial load and a second one with late and corrected quotes."""
     prices, output = _prices(spark, data_dir), OutputFolder.scratch(spark)
-    is_later = F.col("loaded_at") >= SECOND_LOAD_DATE
+    is_later = F.col("loaded_at") >= since
     upkeep.merge_load(prices.where(~is_later), "initial", output)
     return upkeep.merge_load(prices.where(is_later), "second", output)
 
@@ -118,9 +119,11 @@ def imported_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_imported(imported, output)
 
 
-def incremental_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_score_refresh(
+    spark: SparkSession, data_dir: str, since: date = LATE_LOAD_DATE
+) -> DataFrame:
     """The stored return scores that a load of late prices changes, before and after."""
     prices, output = _prices(spark, data_dir), OutputFolder.scratch(spark)
-    is_late = F.col("loaded_at") >= LATE_LOAD_DATE
+    is_late = F.col("loaded_at") >= since
     upkeep.score_table(output).replace(factors.return_scores(prices.where(~is_late)))
     return upkeep.refresh_scores(prices, prices.where(is_late), output)

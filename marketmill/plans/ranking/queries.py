@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.plans import factors
-from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
+from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, REVENUE, TICKER, GrowthFactor
 from marketmill.plans.ranking import cleaning, history, job, models, reports, tuning
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
 from marketmill.runtime import concurrently, materialize
@@ -18,15 +18,12 @@ from marketmill.sources.catalog import read_table, read_tables
 from marketmill.sources.jdbc import Database
 from marketmill.sources.output import OutputFolder
 
-START_DATE = datetime.date(2011, 1, 1)
-REPUBLISHED_START_DATE = datetime.date(2011, 7, 1)
-VALUATION_DATE = datetime.date(2012, 3, 8)
-STORED_VALUATION_DATE = datetime.date(2012, 3, 30)
-MONTH_ENDS = history.month_ends(datetime.date(2011, 3, 1), datetime.date(2012, 4, 1))
-
-TWO_FACTORS = two_factor_spec(START_DATE)
-FOUR_FACTORS = main_spec(VALUATION_DATE)
-SIX_FACTORS = main_spec(VALUATION_DATE, net_margin=True, earnings_growth=True)
+# The default settings of the queries.
+START_DATE = date(2011, 1, 1)
+REPUBLISHED_START_DATE = date(2011, 7, 1)
+VALUATION_DATE = date(2012, 3, 8)
+STORED_VALUATION_DATE = date(2012, 3, 30)
+MONTH_ENDS = tuple(history.month_ends(date(2011, 3, 1), date(2012, 4, 1)))
 
 
 def _job(spark: SparkSession, data_dir: str, spec: RankingSpec, stored: bool = False) -> RankingJob:
@@ -34,6 +31,14 @@ def _job(spark: SparkSession, data_dir: str, spec: RankingSpec, stored: bool = F
     return RankingJob(spec.read_inputs(spark, data_dir), spec, output)
 
 
+def _six_factors(valuation_date: date) -> RankingSpec:
+    return main_spec(valuation_date, net_margin=True, earnings_growth=True)
+
+
+def _inputs_of(spark: SparkSession, data_dir: str, *chosen: GrowthFactor) -> dict[str, DataFrame]:
+    return read_tables(spark, data_dir, [factor.table for factor in chosen])
+
+
 def _per_factor(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +47,7 @@ def _per_factor(
     compute: Callable[[DataFrame, GrowthFactor], DataFrame],
 ) -> DataFrame:
     def labelled(factor: GrowthFactor) -> DataFrame:
-        rows = compute(read_table(spark, data_dir, factor.table), factor)
+        rows = compute(read_table(spark, data_dir, factor.table, factor.schema), factor)
         return rows.select(F.lit(factor.name).alias(label), "*")
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(labelled, f) for f in chosen)))
@@ -52,41 +57,64 @@ def _scores(table: DataFrame, factor: GrowthFactor) -> DataFrame:
     return factors.scores(factors.series_growth(table, factor), factor)
 
 
-def four_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: ranks on returns, revenue growth, cash-flow growth and price to earnings."""
-    return _job(spark, data_dir, FOUR_FACTORS, stored=True).run()
+def four_factor_ranking(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
+    """The main job: ranks on returns, revenue growth, cash-flow growth and price to earnings.
+
+    Only tickers that hold all four ranks appear, with the sum of their squares as ``norm_rank``.
+    Lower is better. A ticker with several quotes on the valuation date has a row for each.
+    """
+    return _job(spark, data_dir, main_spec(valuation_date), stored=True).run()
 
 
-def two_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_factor_ranking(
+    spark: SparkSession, data_dir: str, start_date: date = START_DATE
+) -> DataFrame:
     """Ranks on returns since a start date and on revenue growth, combined into one distance."""
-    return _job(spark, data_dir, TWO_FACTORS, stored=True).run().select(TICKER, "norm_rank")
+    ranking = _job(spark, data_dir, two_factor_spec(start_date), stored=True).run()
+    return ranking.select(TICKER, "norm_rank")
 
 
-def six_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def six_factor_ranking(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
     """The main ranking with net-margin growth and earnings growth switched on."""
-    return _job(spark, data_dir, SIX_FACTORS, stored=True).run()
+    return _job(spark, data_dir, _six_factors(valuation_date), stored=True).run()
 
 
-def ranking_with_stored_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_with_stored_valuation(
+    spark: SparkSession, data_dir: str, valuation_date: date = STORED_VALUATION_DATE
+) -> DataFrame:
     """The main ranking with its ratios read from a table that the valuation job stored."""
     output, spec = OutputFolder.scratch(spark), main_spec(valuation_date=None)
-    output.replace_table("stored_ratios", price_to_earnings(spark, data_dir, STORED_VALUATION_DATE))
+    output.replace_table("stored_ratios", price_to_earnings(spark, data_dir, valuation_date))
     tables = spec.read_inputs(spark, data_dir)
     return RankingJob(tables, spec, output, output.read_table("stored_ratios")).run()
 
 
-def factor_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_ranks(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
     """The six complete rank tables, with the tickers that the final ranking loses."""
-    return _job(spark, data_dir, SIX_FACTORS, stored=True).rank()
+    return _job(spark, data_dir, _six_factors(valuation_date), stored=True).rank()
 
 
 def return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and risk-adjusted return of every ticker, under both treatments of missing returns."""
-    return factors.return_scores(read_table(spark, data_dir, RETURN.table))
+    """Mean and risk-adjusted return of every ticker, under both treatments of missing returns.
+
+    In the deviation, ``sharpe_ratio`` counts a missing return as 0 and ``sharpe_skip_nulls`` leaves
+    it out. The main ranking uses the former and the two-factor ranking the latter.
+    """
+    return factors.return_scores(read_table(spark, data_dir, RETURN.table, RETURN.schema))
 
 
 def fiscal_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Period-over-period growth of revenue, free cash flow, net margin and earnings per share."""
+    """Period-over-period growth of revenue, free cash flow, net margin and earnings per share.
+
+    ``idx`` is a row's position in its whole table by ticker and period. Rows that follow no
+    positive figure of the same ticker have no growth and are left out.
+    """
 
     def numbered_growth(table: DataFrame, factor: GrowthFactor) -> DataFrame:
         rows = factors.series_growth(table, factor, numbered=True)
@@ -102,63 +130,86 @@ def fiscal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that can be ranked at all: those with return and revenue scores above 0."""
-    scores = _job(spark, data_dir, RankingSpec(FOUR_FACTORS.required)).score()
+    scores = _job(spark, data_dir, RankingSpec(required=(RETURN, REVENUE))).score()
     return job.positive_scores(scores).toDF(TICKER, "sharpe_ratio", "sharpe_rev_growth")
 
 
 def price_to_earnings(
-    spark: SparkSession, data_dir: str, on: datetime.date = VALUATION_DATE
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
 ) -> DataFrame:
     """The price-to-earnings ratio of every profitable ticker on the valuation date."""
-    prices, earnings = read_tables(spark, data_dir, [RETURN.table, EARNINGS.table]).values()
-    return factors.price_to_earnings(prices, earnings, on)
+    tables = RankingSpec(required=(), valuation_date=valuation_date).read_inputs(spark, data_dir)
+    return factors.price_to_earnings(tables[RETURN.table], tables[EARNINGS.table], valuation_date)
 
 
-def ranking_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_leaderboard(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
     """The hundred best tickers of the main ranking, as published in a delimited file."""
-    ranking = _job(spark, data_dir, FOUR_FACTORS)
-    return reports.publish_leaderboard(ranking.run(), OutputFolder.scratch(spark))
+    ranking = _job(spark, data_dir, main_spec(valuation_date)).run()
+    return reports.publish_leaderboard(ranking, OutputFolder.scratch(spark))
 
 
 def database_ranking_publish(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "ranking"
 ) -> DataFrame:
-    """A database table after the two-factor ranking was published and then published anew."""
+    """A database table after the two-factor ranking was published and then published anew.
+
+    The second run has a later start date, and nothing of the first remains. Without a ``database``
+    an embedded one is used, which works in local mode only.
+    """
     database = database or Database.embedded(spark)
-    tables = TWO_FACTORS.read_inputs(spark, data_dir)
     specs = map(two_factor_spec, (START_DATE, REPUBLISHED_START_DATE))
-    for combined in concurrently(spark, *(RankingJob(tables, spec).run for spec in specs)):
-        norms = combined.select(TICKER, "norm_rank")
+    for ranking in concurrently(spark, *(_job(spark, data_dir, spec).run for spec in specs)):
+        norms = ranking.select(TICKER, "norm_rank")
         published = reports.publish_to_database(norms, database, table)
     return published
 
 
-def ranking_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_exclusions(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
     """For every ticker missing from the main ranking, where it dropped out."""
-    ranking = _job(spark, data_dir, FOUR_FACTORS)
-    return reports.exclusions(ranking.inputs, ranking.score(), VALUATION_DATE)
+    ranking = _job(spark, data_dir, main_spec(valuation_date))
+    return reports.exclusions(ranking.inputs, ranking.score(), valuation_date)
+
 
+def ranking_cleanup_effect(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
+    """How each ticker's place changes when repeats, corrections and bad ticks are removed first.
 
-def ranking_cleanup_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each ticker's place changes when repeats, corrections and bad ticks are removed first."""
-    tables = read_tables(spark, data_dir, FOUR_FACTORS.inputs)
+    A ticker that falls far owes its place in the main ranking to faults of the data.
+    """
+    spec = main_spec(valuation_date)
+    tables = read_tables(spark, data_dir, spec.inputs)
     as_delivered, cleaned = concurrently(
         spark,
-        RankingJob(tables, FOUR_FACTORS).run,
-        lambda: RankingJob(cleaning.clean_inputs(tables, FOUR_FACTORS), FOUR_FACTORS).run(),
+        RankingJob(tables, spec).run,
+        lambda: RankingJob(cleaning.clean_inputs(tables, spec), spec).run(),
     )
     return reports.place_changes(as_delivered, cleaned)
 
 
-def factor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each two of the six factors agree."""
-    ranking = _job(spark, data_dir, SIX_FACTORS)
+def factor_rank_correlation(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
+    """How far each two of the six factors agree.
+
+    A factor whose ranks nearly repeat another's adds weight to the ranking but no information.
+    """
+    ranking = _job(spark, data_dir, _six_factors(valuation_date))
     return reports.rank_correlations(ranking.rank(), list(ranking.rank_columns))
 
 
-def rank_pareto_fronts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers that none beats on all four ranks, and the next four such layers."""
-    return reports.fronts(_job(spark, data_dir, FOUR_FACTORS).run())
+def rank_pareto_fronts(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
+    """The tickers that none beats on all four ranks, and the next four such layers.
+
+    Whatever weights the ranks are given, the best ticker is one of the first layer.
+    """
+    return reports.fronts(_job(spark, data_dir, main_spec(valuation_date)).run())
 
 
 def approx_factor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,34 +218,55 @@ def approx_factor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_percentiles(materialize(scores))
 
 
-def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_history(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = START_DATE,
+    months: Sequence[date] = MONTH_ENDS,
+) -> DataFrame:
     """The two-factor ranking as it stood at every month end."""
-    tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
-    return history.with_norms(history.two_factor_places(tables, START_DATE, MONTH_ENDS))
+    tables = _inputs_of(spark, data_dir, RETURN, REVENUE)
+    return history.with_norms(history.two_factor_places(tables, start_date, months))
 
 
-def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = START_DATE,
+    months: Sequence[date] = MONTH_ENDS[:-1],
+) -> DataFrame:
     """Whether better-ranked tickers went on to earn more, by fifths of each monthly ranking."""
-    tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
-    return history.backtest(tables, START_DATE, MONTH_ENDS[:-1])
+    return history.backtest(_inputs_of(spark, data_dir, RETURN, REVENUE), start_date, months)
 
 
-def ranking_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = START_DATE,
+    months: Sequence[date] = MONTH_ENDS,
+) -> DataFrame:
     """How tickers move between the fifths of the ranking from one month to the next."""
-    tables = read_tables(spark, data_dir, TWO_FACTORS.inputs)
-    return history.transitions(tables, START_DATE, MONTH_ENDS)
+    return history.transitions(_inputs_of(spark, data_dir, RETURN, REVENUE), start_date, months)
+
 
+def ranking_weight_search(
+    spark: SparkSession, data_dir: str, months: Sequence[date] = MONTH_ENDS
+) -> DataFrame:
+    """The factor weights that a walk-forward search picks at each month end, and how they did.
 
-def ranking_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor weights that a walk-forward search picks at each month end, and how they did."""
-    tables = read_tables(spark, data_dir, SIX_FACTORS.inputs)
-    return tuning.search_weights(tables, MONTH_ENDS, OutputFolder.scratch(spark))
+    Each month takes the weights with the best record before it, so ``test_return`` is out of
+    sample. ``baseline_return`` is that of the four equally weighted factors.
+    """
+    tables = _inputs_of(spark, data_dir, RETURN, *FISCAL_FACTORS)
+    return tuning.search_weights(tables, months, OutputFolder.scratch(spark))
 
 
-def factor_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_weight_regression(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
     """How much each of the four ranks should weigh, learned from the returns that followed."""
-    tables = read_tables(spark, data_dir, FOUR_FACTORS.inputs)
-    return models.fit_rank_weights(tables, VALUATION_DATE, OutputFolder.scratch(spark))
+    tables = read_tables(spark, data_dir, main_spec(valuation_date).inputs)
+    return models.fit_rank_weights(tables, valuation_date, OutputFolder.scratch(spark))
 
 
 def ticker_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,4 +277,4 @@ def ticker_factor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's revenue trend, and its forecast for the next fiscal year."""
-    return models.revenue_trends(read_table(spark, data_dir, "fiscal_revenue"))
+    return models.revenue_trends(read_table(spark, data_dir, REVENUE.table))

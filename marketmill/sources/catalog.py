@@ -54,11 +54,16 @@ def _converts(actual: T.DataType, declared: T.DataType) -> bool:
         return _INTEGERS.index(actual) <= _INTEGERS.index(declared)
     if isinstance(actual, T.NumericType) and declared == T.DoubleType():
         return True
+    if (actual, declared) == (T.TimestampType(), T.TimestampNTZType()):
+        return True
     return actual.simpleString() == declared.simpleString()
 
 
 def conform(rows: DataFrame, schema: str, name: str) -> DataFrame:
-    """Return the declared columns of ``rows`` in their declared types, or raise SchemaError."""
+    """Return the declared columns of ``rows`` in their declared types, or raise SchemaError.
+
+    Numbers are widened, and a timestamp with a zone becomes the local time of the session.
+    """
     declared = T.StructType.fromDDL(schema)
     actual = {field.name.lower(): field.dataType for field in rows.schema}
     problems = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from marketmill.operators.joins import salted_join
 from marketmill.runtime import concurrently, constant_rows, materialize
 from marketmill.sources.output import OutputFolder
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch_no"
 COMMITTED = "committed"
 # The reasons for refusing a batch. The first that applies is its status.
@@ -126,6 +129,8 @@ class KeyedTable:
         offered again: those that are already stored are refused for their keys.
         """
         admission = admit_batches(offered, self.key, self.max_key_length, self.read())
+        if refused := {batch: why for batch, why in admission.status.items() if why != COMMITTED}:
+            log.warning("The table %s refuses these batches: %s", self.name, refused)
         rows = offered.where(F.col(BATCH).isin(admission.committed))
         staged = f"{self.name}_staged"
         columns = StructType.fromDDL(self.schema).names

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from marketmill.operators.latest import latest
 from marketmill.runtime import materialize
 from marketmill.sources.output import OutputFolder
 
+log = logging.getLogger(__name__)
+
 PART = "part"
 BUCKETS_SETTING = "spark.marketmill.tableBuckets"
 DEFAULT_BUCKETS = 8
@@ -103,6 +106,7 @@ class MergedTable:
         """Finish a change that was staged completely but not copied completely."""
         markers = self._children(self._staged)
         if "_READY" in markers and "_APPLIED" not in markers:
+            log.warning("Finishing an interrupted change of the table %s", self.name)
             self._apply_staged()
 
     @property
@@ -128,6 +132,7 @@ class MergedTable:
             self._mark(f"_EMPTY-{emptied}")
         self._mark("_READY")
         self._apply_staged()
+        log.info("Rewrote %d partitions of the table %s", len(touched), self.name)
 
     def _apply_staged(self) -> None:
         staged = self._read(self._staged)

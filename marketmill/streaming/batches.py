@@ -8,6 +8,7 @@ upsert or a replacement.
 from __future__ import annotations
 
 import abc
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,6 +23,8 @@ from marketmill.sources.catalog import read_stream, read_table
 from marketmill.sources.merged import MergedTable, hash_bucket
 from marketmill.sources.output import OutputFolder
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(abc.ABC):
     """A stream that keeps tables in ``output`` current, with its progress in ``progress/<name>``.
@@ -60,6 +63,7 @@ class StreamJob(abc.ABC):
         def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.handle(batch, batch_id)
+            log.info("The stream %s has applied batch %d", self.name, batch_id)
 
         return (
             self.prepare(*inputs)

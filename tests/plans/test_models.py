@@ -13,6 +13,7 @@ from marketmill.plans.funding import follow_on
 from marketmill.plans.funding import queries as funding
 from marketmill.plans.ranking import duckdb_sql, models, tuning
 from marketmill.plans.ranking import queries as ranking
+from marketmill.plans.ranking.job import main_spec
 from marketmill.sources.catalog import read_tables
 from tests.support import funding_model
 from tests.support.frames import assert_same_rows, frame, input_rows, sql_rows, tuples
@@ -20,6 +21,8 @@ from tests.support.series_model import by_key
 
 ROUNDS = "json_url string, round_no int, funded_year int, amount int"
 MONTHS = ranking.MONTH_ENDS
+FOUR_FACTORS = main_spec(ranking.VALUATION_DATE)
+SIX_FACTORS = main_spec(ranking.VALUATION_DATE, net_margin=True, earnings_growth=True)
 
 
 def test_rank_weights_equal_a_ridge_regression(spark, tables, output):
@@ -41,9 +44,9 @@ def test_rank_weights_equal_a_ridge_regression(spark, tables, output):
     penalty = np.diag([0, *[0.001 * n] * 4])
     expected = np.linalg.solve(features.T @ features + penalty, features.T @ table[:, 4])
 
-    inputs = read_tables(spark, tables, ranking.FOUR_FACTORS.inputs)
+    inputs = read_tables(spark, tables, FOUR_FACTORS.inputs)
     models.fit_rank_weights(inputs, ranking.VALUATION_DATE, output)
-    terms = ["intercept", *(f.rank_column for f in ranking.FOUR_FACTORS.growth_factors)]
+    terms = ["intercept", *(f.rank_column for f in FOUR_FACTORS.growth_factors)]
     terms.append("price_to_deps_rank")
     assert_same_rows(output.read_table("rank_weights"), zip(terms, expected, [n] * 5), 1e-7)
 
@@ -145,7 +148,7 @@ def test_a_month_is_given_the_candidate_that_did_best_before_it(spark):
 
 
 def test_the_weight_search_does_not_look_ahead(spark, data_dir, output):
-    inputs = read_tables(spark, data_dir, ranking.SIX_FACTORS.inputs)
+    inputs = read_tables(spark, data_dir, SIX_FACTORS.inputs)
     cutoff = datetime.date(2011, 9, 30)
     inputs["eod_prices"] = inputs["eod_prices"].where(f"eod_date <= '{cutoff}'")
     then = tuning.search_weights(inputs, [month for month in MONTHS if month <= cutoff], output)

@@ -20,6 +20,12 @@ def test_columns_are_found_by_name_and_widened(spark):
     assert_same_rows(conformed, [(2, 1.5)])
 
 
+def test_a_timestamp_with_a_zone_becomes_local_time(spark):
+    rows = spark.sql("SELECT timestamp_ltz '2012-03-08 18:00:00' AS loaded_at")
+    conformed = conform(rows, "loaded_at timestamp_ntz", "quotes")
+    assert_same_rows(conformed, [(datetime.datetime(2012, 3, 8, 18),)])
+
+
 def test_all_problems_of_a_schema_are_reported_together(spark):
     with pytest.raises(SchemaError, match="quotes: n is bigint, not int; day is missing"):
         conform(frame(spark, "n bigint", []), "n int, day date", "quotes")

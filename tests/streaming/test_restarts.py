@@ -4,6 +4,7 @@ The results of a single delivery are compared with SQL and with models elsewhere
 """
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -14,10 +15,11 @@ from marketmill.streaming.funding import FundingTotals, LinkResolution
 from marketmill.streaming.orders import OrderImport
 from marketmill.streaming.prices import FeedHealth, LiveValuation, PriceFileImport, ReturnScores
 from tests.support.frames import assert_same_rows
+from tests.support.runs import QUERIES_AT_ONCE
 
 STORED_TABLES = {
-    ReturnScores: ["live_scores"],
     LiveValuation: ["live_valuation"],
+    ReturnScores: ["live_scores"],
     FeedHealth: ["feed_health", "unkeyed_quotes"],
     PriceFileImport: ["file_prices", "refused_price_files", "faulty_price_files"],
     FundingTotals: ["funding_totals", "funding_rounds"],
@@ -42,12 +44,11 @@ def stopping_before_it_saves_progress(kind):
     return Stopping
 
 
-@pytest.mark.parametrize("kind", STORED_TABLES, ids=lambda kind: kind.name)
-def test_batches_and_a_stop_lose_and_double_nothing(spark, odd_dir, tmp_path, kind):
-    at_once, in_steps = (OutputFolder(spark, str(tmp_path / name)) for name in ("once", "steps"))
+def run_at_once_and_in_steps(spark, odd_dir, folder, kind):
+    at_once, in_steps = (OutputFolder(spark, str(folder / name)) for name in ("once", "steps"))
     kind(at_once).catch_up(odd_dir)
 
-    inbox = tmp_path / "inbox"
+    inbox = folder / "inbox"
     for name in kind.lookups:
         shutil.copytree(f"{odd_dir}/{name}.parquet", inbox / f"{name}.parquet")
     deliver(kind, odd_dir, inbox, 2)
@@ -57,7 +58,25 @@ def test_batches_and_a_stop_lose_and_double_nothing(spark, odd_dir, tmp_path, ki
         stopping_before_it_saves_progress(kind)(in_steps).catch_up(str(inbox))
     deliver(kind, odd_dir, inbox, 1)
     kind(in_steps).catch_up(str(inbox))
+    return at_once, in_steps
+
 
+@pytest.fixture(scope="module")
+def runs(spark, odd_dir, tmp_path_factory):
+    """The first stream runs alone, while PySpark sets itself up for streams; the rest overlap."""
+    started = {}
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        for kind in STORED_TABLES:
+            folder = tmp_path_factory.mktemp(kind.name)
+            started[kind] = pool.submit(run_at_once_and_in_steps, spark, odd_dir, folder, kind)
+            if len(started) == 1:
+                wait(started.values())
+    return started
+
+
+@pytest.mark.parametrize("kind", STORED_TABLES, ids=lambda kind: kind.name)
+def test_batches_and_a_stop_lose_and_double_nothing(runs, kind):
+    at_once, in_steps = runs[kind].result()
     for name in STORED_TABLES[kind]:
         assert_same_rows(
             *(folder.read_table(name).drop("batch_id") for folder in (in_steps, at_once))
