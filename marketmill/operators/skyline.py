@@ -8,11 +8,16 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketmill.runtime import materialize_and_count, send_by_value, small_group_rows
+from marketmill.functions.arrays import constant_array
+from marketmill.operators.ordering import ordered
+from marketmill.runtime import materialize, materialize_and_count, send_by_value, small_group_rows
 
+MAX_COMPACT_BLOCKS = 1024
+
+_BLOCK = "_block"
 _CHUNK = 256
 
 
@@ -21,7 +26,8 @@ def pareto_fronts(points: DataFrame, key: str, dimensions: Sequence[str], depth:
 
     A point that lies deeper than ``depth`` within some block of the points does so overall. So
     blocks of bounded size are peeled side by side, and their survivors are regrouped until one
-    block remains. If the fronts themselves are too wide for that, blocks are compared in pairs.
+    block remains. If the fronts themselves are too wide for that, the survivors are put into
+    blocks of nearby points, and a block meets only those that lie partly below it.
     """
     dimensions = list(dimensions)
     block_rows = small_group_rows(points.sparkSession)
@@ -39,37 +45,67 @@ def pareto_fronts(points: DataFrame, key: str, dimensions: Sequence[str], depth:
         n_before = n_left
         left, n_left = materialize_and_count(peeled)
         if n_left > max(block_rows, 0.75 * n_before):
-            return _wide_fronts(left, key, dimensions, depth, math.ceil(n_left / block_rows))
+            block_rows = max(block_rows, math.ceil(n_left / MAX_COMPACT_BLOCKS))
+            blocks = _in_compact_blocks(left, key, dimensions, block_rows)
+            return _wide_fronts(blocks, key, dimensions, depth)
 
 
 def _block(key: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(n_blocks)), F.lit(n_blocks)).cast("int")
 
 
-def _wide_fronts(
-    left: DataFrame, key: str, dimensions: list[str], depth: int, n_blocks: int
-) -> DataFrame:
+def _in_compact_blocks(points: DataFrame, key: str, dimensions: list[str], size: int) -> DataFrame:
+    """Number blocks of ``size`` points along a Z-order curve, which keeps near points together."""
+    n_bits = min(10, 62 // len(dimensions))
+    lows, highs = points.agg(*_box(dimensions)).first()
+    bits = []
+    for index, (name, low, high) in enumerate(zip(dimensions, lows, highs)):
+        cell = f"width_bucket(`{name}`, {low}, {high + 1}, {2**n_bits}) - 1"
+        weights = (2 ** (bit * len(dimensions) + index) for bit in range(n_bits))
+        bits += [f"getbit({cell}, {bit}) * {weight}L" for bit, weight in enumerate(weights)]
+    along_curve = ordered(points, [F.expr(" + ".join(bits)).alias("_curve"), key])
+    block = F.expr(f"int(({_BLOCK} - 1) div {size})")
+    return materialize(along_curve.with_position(_BLOCK).rows().withColumn(_BLOCK, block))
+
+
+def _box(dimensions: list[str]) -> list[Column]:
+    """Aggregates for the lowest and the highest corner of the box around some points."""
+    return [F.array(*map(F.min, dimensions)), F.array(*map(F.max, dimensions))]
+
+
+def _rivalries(blocks: DataFrame, dimensions: list[str]) -> np.ndarray:
+    """A matrix that tells for each block which blocks reach below its highest corner."""
+    boxes = sorted(blocks.groupBy(_BLOCK).agg(*_box(dimensions)).collect())
+    _, lows, highs = map(np.array, zip(*boxes))
+    return (lows[None, :] < highs[:, None]).all(axis=2)
+
+
+def _wide_fronts(left: DataFrame, key: str, dimensions: list[str], depth: int) -> DataFrame:
     """Take off one front at a time; a task compares two blocks and names the beaten points."""
+    rivalries = _rivalries(left, dimensions)
+
+    def copies(points: DataFrame, role: str, other_role: str, meets: np.ndarray) -> GroupedData:
+        partners = constant_array((np.flatnonzero(row).tolist() for row in meets), "array<int>")
+        partner = F.explode(F.get(partners, _BLOCK)).alias(other_role)
+        # Renaming the columns makes the two sides of the cogroup different tables to the analyzer.
+        side = points.toDF(*points.columns).withColumn(role, F.col(_BLOCK))
+        return side.select(key, *dimensions, role, partner).groupBy("own", "rival")
 
     def beaten(own: pd.DataFrame, rivals: pd.DataFrame) -> pd.DataFrame:
         is_beaten = _beaten(own[dimensions].to_numpy(), rivals[dimensions].to_numpy())
         return own.loc[is_beaten, [key]]
 
-    home, every = _block(key, n_blocks), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     fronts = []
     for front in range(1, depth + 1):
-        own, rivals = (
-            left.toDF(*left.columns).select(key, *dimensions, home.alias(one), every.alias(other))
-            for one, other in (("own", "rival"), ("rival", "own"))
-        )
-        meetings = own.groupBy("own", "rival").cogroup(rivals.groupBy("own", "rival"))
-        losers = meetings.applyInPandas(beaten, left.select(key).schema)
+        own = copies(left, "own", "rival", rivalries)
+        rivals = copies(left, "rival", "own", rivalries.T)
+        losers = own.cogroup(rivals).applyInPandas(beaten, left.select(key).schema)
         rest, n_rest = materialize_and_count(left.join(losers, key, "left_semi"))
         fronts.append(left.join(rest, key, "left_anti").withColumn("front", F.lit(front)))
         left = rest
         if not n_rest:
             break
-    return reduce(DataFrame.union, fronts)
+    return reduce(DataFrame.union, fronts).drop(_BLOCK)
 
 
 def _fronts(points: np.ndarray, depth: int) -> np.ndarray:

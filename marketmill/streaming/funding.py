@@ -61,7 +61,7 @@ class FundingTotals(StreamJob):
         rejects = documents.rejects_of(parsed, "json_url", "fetch_id")
         concurrently(
             self.output.spark,
-            partial(self._replace_rounds, parsed),
+            partial(self._replace_rounds, parsed, batch_id),
             partial(BatchLog(self.output, "rejected_fetches").store, rejects, batch_id),
             partial(self.versions.upsert, parsed),
         )
@@ -77,10 +77,13 @@ class FundingTotals(StreamJob):
         is_current = F.isnull("known") | (version >= F.col("known"))
         return newest.join(known, "json_url", "left").where(is_current).drop("known")
 
-    def _replace_rounds(self, parsed: DataFrame) -> None:
+    def _replace_rounds(self, parsed: DataFrame, batch_id: int) -> None:
         table, urls = funding_table(self.output), parsed.select("json_url")
         table.upsert(documents.typed_rounds(parsed), keys=urls)
+        # The first batch also counts what a batch job may have stored in the table before.
+        self._recount(table, urls if batch_id else urls.union(table.read().select("json_url")))
 
+    def _recount(self, table: MergedTable, urls: DataFrame) -> None:
         bucket = table.partition.alias("bucket")
         changed = table.read_partitions_of(urls).dropna(subset=_YEAR)
         subtotals = changed.groupBy(bucket, *_YEAR).agg(

@@ -1,6 +1,7 @@
 """Pareto fronts, similar pairs and Gram matrices against brute force."""
 
 import itertools
+import operator
 import random
 
 import numpy as np
@@ -14,7 +15,7 @@ from tests.support.frames import assert_same_rows, frame, setting
 
 def peeled(points, depth):
     for front in range(1, depth + 1):
-        beaten = [p for p in points if any(q[1] < p[1] and q[2] < p[2] for q in points)]
+        beaten = [p for p in points if any(all(map(operator.lt, q[1:], p[1:])) for q in points)]
         yield from ((*point, front) for point in points if point not in beaten)
         points = beaten
 
@@ -28,6 +29,16 @@ def test_fronts_do_not_depend_on_the_blocks(spark, slope):
     assert_same_rows(fronts, peeled(points, 2))
 
 
+def test_wide_fronts_in_three_dimensions_are_exact(spark):
+    rng = random.Random(9)
+    plane = [(rng.random(), rng.randrange(-50, 50)) for _ in range(400)]
+    points = [(n, x, y, rng.randrange(12) - 100 * x - y) for n, (x, y) in enumerate(plane)]
+    points += [(n, *points[0][1:]) for n in range(400, 600)]
+    table = frame(spark, "n int, x double, y int, z double", points)
+    with setting(spark, {GROUP_ROWS_SETTING: 25}):
+        assert_same_rows(pareto_fronts(table, "n", ["x", "y", "z"], 3), peeled(points, 3))
+
+
 def sparse(spark, matrix):
     rows = [
         (n, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for n, row in enumerate(matrix)
