@@ -52,7 +52,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns of ``rows``, which should be a scan or a stored table."""
     spark = rows.sparkSession
     # The cast gives a narrower column of the same name in another table the same hash.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
     group_rows = small_group_rows(spark)
     fraction = min(SAMPLES_PER_GROUP / group_rows, 1.0)
     frequent = (
