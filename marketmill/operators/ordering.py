@@ -15,22 +15,27 @@ plan, so a task that is run again sees the same slices.
 from __future__ import annotations
 
 import itertools
+import json
 import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from marketmill.functions.arrays import constant_array
-from marketmill.runtime import materialize, shuffle_partitions, small_group_rows
+from marketmill.runtime import estimated_bytes, materialize, shuffle_partitions, small_group_rows
 
 MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
+# The sample's rate is guessed from the input's bytes. It is taken again, at the right rate, only if
+# it comes out more than this many times too small or too large.
+GUESSED_ROW_BYTES = 8
+SAMPLE_TOLERANCE = 4
 
 _GROUP, _KEY, _SLICE, _TASK, _TIE = "_group", "_key", "_slice", "_task", "_tie"
 _EXACT_JSON = {
@@ -121,7 +126,8 @@ class OrderedRows:
             F.bool_or(continues & goes_on).alias("is_one_group"),
         )
         n_cuts = len(self._cuts.keys)
-        head, tail, is_one_group = ([0] * (n_cuts + 1) for _ in range(3))
+        # A slice without rows lies between two equal cuts, so their group's sums go on across it.
+        head, tail, is_one_group = ([value] * (n_cuts + 1) for value in (0, 0, True))
         for index, *sums in per_slice.collect():
             head[index], tail[index], is_one_group[index] = sums
 
@@ -139,16 +145,15 @@ class OrderedRows:
 def ordered(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] = ()) -> OrderedRows:
     """Order each group of ``within`` by the keys ``by``, ascending with nulls first.
 
-    ``rows`` is counted and sampled here and read again later, so pass a scan or a stored table.
+    ``rows`` is sampled here and read again later, so pass a scan or a stored table.
     """
     order, within = list(by), list(within)
-    n_rows = rows.count()
-    cuts = _sample_cuts(rows, n_rows, within, order)
-    if len(set(cuts.keys)) < len(cuts.keys):
+    cuts = _sample_cuts(rows, within, order)
+    if any(a == b for a, b in itertools.pairwise(map(json.loads, cuts.keys))):
         # Equal rows fill a whole slice. A stored serial number lets a cut fall between them.
         rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
         order.append(_TIE)
-        cuts = _sample_cuts(rows, n_rows, within, order)
+        cuts = _sample_cuts(rows, within, order)
     sliced = cuts.assign(rows, within, order)
     return OrderedRows(cuts.deal(sliced, within), sliced, within, order, cuts)
 
@@ -200,25 +205,44 @@ def _group_hash(within: list[str]) -> Column:
     return F.xxhash64(F.lit(0), *within).alias(_GROUP)
 
 
-def _sample_cuts(rows: DataFrame, n_rows: int, within: list[str], order: list) -> _Cuts:
+def _sample_cuts(rows: DataFrame, within: list[str], order: list) -> _Cuts:
     """Cuts that divide the large groups evenly. A group smaller than a slice is not cut."""
     spark = rows.sparkSession
-    wanted = max(math.ceil(n_rows / small_group_rows(spark)), 1 if within else 2)
-    n_slices = min(wanted, n_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    if n_slices < 2:
-        return _Cuts()
+    slice_rows, n_partitions = small_group_rows(spark), shuffle_partitions(spark)
+    most_slices = min(SLICES_PER_PARTITION * n_partitions, MAX_SLICES)
+    most_samples = SAMPLE_TOLERANCE * SAMPLES_PER_SLICE * most_slices
 
-    size = min(n_slices * SAMPLES_PER_SLICE, n_rows)
-    key = F.struct(*within, *order).alias(_KEY)
-    sample = rows.sample(size / n_rows, seed=0).select(_group_hash(within), key)
-    key_type = sample.schema[_KEY].dataType.toNullable()
-    text = F.to_json(_KEY, _EXACT_JSON)
-    reads_back = F.from_json(text, key_type, _EXACT_JSON) == F.col(_KEY)
-    sampled = sample.where(reads_back).orderBy(_KEY).limit(2 * size).select(_GROUP, text).collect()
+    def slices_for(n_rows: int) -> int:
+        return min(max(math.ceil(n_rows / slice_rows), 1 if within else 2), n_rows, most_slices)
+
+    def rate_for(n_rows: int) -> float:
+        return min(SAMPLES_PER_SLICE * slices_for(n_rows) / n_rows, 1.0)
+
+    keyed = rows.select(_group_hash(within), F.struct(*within, *order).alias(_KEY))
+    guessed_rows = estimated_bytes(rows) // GUESSED_ROW_BYTES + 1
+    sampled, n_rows = _sample_and_count(keyed, rate_for(guessed_rows), most_samples)
+    if (n_slices := slices_for(n_rows)) < 2:
+        return _Cuts()
+    if not rate_for(n_rows) * n_rows / SAMPLE_TOLERANCE <= len(sampled) < most_samples:
+        sampled, _ = _sample_and_count(keyed, rate_for(n_rows), most_samples)
 
-    step, keys, groups = math.ceil(size / n_slices), [], []
+    step, keys, groups = math.ceil(len(sampled) / n_slices), [], []
     for group, members in itertools.groupby(sampled, key=operator.itemgetter(0)):
         if cuts := [key for _, key in members][step - 1 :: step]:
             keys += cuts
             groups.append(group)
-    return _Cuts(keys, groups, key_type, min(n_slices, shuffle_partitions(spark)))
+    return _Cuts(keys, groups, _key_type(keyed), min(n_slices, n_partitions))
+
+
+def _key_type(keyed: DataFrame) -> StructType:
+    return keyed.schema[_KEY].dataType.toNullable()
+
+
+def _sample_and_count(keyed: DataFrame, rate: float, most: int) -> tuple[list[Row], int]:
+    """In one pass, a sorted sample of the groups and keys as JSON, and the number of all rows."""
+    seen = Observation()
+    sample = keyed.observe(seen, F.count("*").alias("n")).sample(rate, seed=0)
+    text = F.to_json(_KEY, _EXACT_JSON)
+    reads_back = F.from_json(text, _key_type(keyed), _EXACT_JSON) == F.col(_KEY)
+    sampled = sample.where(reads_back).orderBy(_KEY).limit(most).select(_GROUP, text).collect()
+    return sampled, seen.get["n"]

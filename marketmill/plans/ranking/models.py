@@ -17,10 +17,11 @@ from marketmill.operators.ordering import ordered
 from marketmill.plans.factors import CASH_FLOW, RETURN, REVENUE, TICKER, YEAR_END, usable_rows
 from marketmill.plans.prices.quotes import adjusted_closes
 from marketmill.plans.ranking import job
-from marketmill.runtime import constant_rows, materialize, materialize_and_count, small_group_rows
+from marketmill.runtime import constant_rows, materialize, materialize_and_count
 from marketmill.sources.output import OutputFolder
 
 STYLE_FEATURES = {RETURN.name: "return_pct", REVENUE.name: "revenue_pct", CASH_FLOW.name: "fcf_pct"}
+_POINTS_PER_PART = 25_000
 
 
 def returns_after(prices: DataFrame, day: datetime.date) -> DataFrame:
@@ -97,7 +98,7 @@ def cluster_styles(
         centres = sorted(features.select(*names).collect())
     else:
         # The seeded start depends on the layout of the rows, so the layout is fixed first.
-        n_parts = n_tickers // small_group_rows(output.spark) + 1
+        n_parts = n_tickers // _POINTS_PER_PART + 1
         fixed = features.repartition(n_parts, TICKER).sortWithinPartitions(TICKER)
         points = VectorAssembler(inputCols=names, outputCol="features").transform(fixed)
         model = KMeans(k=n_styles, seed=0, tol=0.005).fit(points)

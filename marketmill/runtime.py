@@ -131,10 +131,14 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a table's size, which for a scan comes from the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcast_by_spark(table: DataFrame) -> bool:
     """Whether the optimizer's size for a table is within the session's broadcast threshold."""
-    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@ import itertools
 import math
 import random
 import statistics
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketmill.operators import ordering
 from marketmill.operators.ordering import highest_first, lowest_first, ordered
 from marketmill.operators.quantiles import exact_medians
 from marketmill.runtime import GROUP_ROWS_SETTING, materialize
@@ -45,6 +47,28 @@ def test_nulls_come_last_in_both_directions(spark, tiny_groups, keys, sign):
     )
 
 
+@pytest.mark.parametrize("slice_rows", [7, 40, 250])
+def test_zeros_of_both_signs_are_numbered_without_gap_or_repeat(spark, slice_rows):
+    rng = random.Random(slice_rows)
+    values = [rng.choice([0.0, -0.0]) for _ in range(460)] + [n - 120.5 for n in range(240)]
+    rows = frame(spark, "g string, x double", [("hot", x) for x in rng.sample(values, 700)])
+    with setting(spark, {GROUP_ROWS_SETTING: slice_rows}):
+        numbered = ordered(rows, ["x"], within=["g"]).with_position("n", total="of").rows()
+    found = sorted((row.n, row.x, row.of) for row in numbered.collect())
+    assert found == [(n, x, 700) for n, x in enumerate(sorted(values), 1)]
+
+
+def test_positions_go_on_across_an_empty_slice(spark, monkeypatch):
+    rows = frame(spark, "x string", [(x,) for x in "abbbcd"])
+    rows = rows.select(F.collate("x", "UTF8_LCASE").alias("x"))
+    # These two cuts differ as text and sort as equal, so no row lies between them.
+    cuts = ordering._Cuts(['{"x":"b"}', '{"x":"B"}'], [], rows.schema, n_tasks=3)
+    (group,) = rows.select(ordering._group_hash([])).first()
+    monkeypatch.setattr(ordering, "_sample_cuts", lambda *_: replace(cuts, groups=[group]))
+    numbered = ordered(rows, ["x"]).with_position("n", total="of").rows()
+    assert_same_rows(numbered.drop("x"), [(n, 6) for n in range(1, 7)])
+
+
 def test_times_are_cut_to_the_microsecond(spark, tiny_groups):
     start = datetime.datetime(2012, 3, 11, 2, 30)
     times = [start + datetime.timedelta(microseconds=n) for n in range(100)]
