@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +29,35 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the entries below a folder whose path from there matches a glob pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal}/{pattern}")
+    return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
+
+
+def files_passed_over(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The URI, size and time in milliseconds of the files that Spark's readers leave out.
+
+    These are the empty files and those whose name starts with an underscore, at a glob pattern or
+    directly in the folders that it matches. An empty file with such a name only marks a folder.
+    """
+    system, location = _locate(spark, path)
+    for match in system.globStatus(location) or ():
+        for entry in system.listStatus(match.getPath()):
+            name, size = entry.getPath().getName(), entry.getLen()
+            if name.startswith("_") != (size == 0) and name[0] != "." and entry.isFile():
+                yield entry.getPath().toUri().toString(), size, entry.getModificationTime()
+
+
+def fill_if_empty(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write into a file that exists and has no bytes yet."""
+    system, location = _locate(spark, path)
+    if system.getFileStatus(location).getLen() == 0:
+        with closing(system.create(location)) as stream:
+            stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, location = _locate(spark, path)

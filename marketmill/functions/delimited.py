@@ -28,11 +28,18 @@ _PATTERNS = {
     "closed": rf"\A(?:[^{_Q}{_E}]++|{_ESCAPED}|{_QUOTED})*+\z",
     # What is not part of a field's value. Replacing each match by its groups leaves the value.
     "markup": rf"\A{_Q}|\A[\s&&[^{_Q}{_E}]]++{_Q}(?!{_Q})|{_LITERALS}|{_Q}\z",
-    "markup_keeping_space": rf"\A{_Q}|{_LITERALS}|{_Q}\z",
-    # The same in strict mode, where an escape works only inside quotes and all outside is dropped.
-    "strict_field": rf"\G((?:[^{_S}{_Q}]++|{_QUOTED})*+){_S}",
-    "strict_closed": rf"\A(?:[^{_Q}]++|{_QUOTED})*+\z",
-    "strict_markup": rf"(?:\A|{_Q}(?!{_Q}))[^{_Q}]*+(?:{_Q}|\z)|{_LITERALS}",
+}
+# The quote modes, with the patterns in which they differ. In strict mode an escape works only
+# inside quotes, and all outside is dropped.
+STRICT, KEEP_SPACE = "strict", "keep_space"
+_PATTERNS_BY_MODE = {
+    STRICT: {
+        "record": rf"\G((?:[^\n{_Q}]++|{_QUOTED})*+)\n",
+        "field": rf"\G((?:[^{_S}{_Q}]++|{_QUOTED})*+){_S}",
+        "closed": rf"\A(?:[^{_Q}]++|{_QUOTED})*+\z",
+        "markup": rf"(?:\A|{_Q}(?!{_Q}))[^{_Q}]*+(?:{_Q}|\z)|{_LITERALS}",
+    },
+    KEEP_SPACE: {"markup": rf"\A{_Q}|{_LITERALS}|{_Q}\z"},
 }
 # Stands for a character that is turned off: no text holds half of a surrogate pair.
 _NO_CHARACTER = 0xD800
@@ -40,11 +47,18 @@ _NO_CHARACTER = 0xD800
 
 @dataclass(frozen=True)
 class Dialect:
-    """The characters of delimited input. ``None`` turns the quote or the escape off."""
+    """The characters of delimited input, and how its quotes are read.
+
+    ``None`` turns the quote or the escape off. With ``strict_quotes`` a field is only what stands
+    inside its quotes. Otherwise ``keep_leading_space`` keeps white space before an opening quote,
+    and that quote with it.
+    """
 
     separator: str = ","
     quote: str | None = '"'
     escape: str | None = "\\"
+    strict_quotes: bool = False
+    keep_leading_space: bool = False
 
     def __post_init__(self):
         used = [self.separator or "", *(c for c in (self.quote, self.escape) if c is not None)]
@@ -52,8 +66,9 @@ class Dialect:
             raise ValueError("separator, quote and escape must be single, different characters")
 
     def columns(self) -> list[Column]:
-        """The separator, quote and escape as constant columns."""
-        return [F.lit(c).cast("string") for c in (self.separator, self.quote, self.escape)]
+        """The separator, quote, escape and quote mode as constant columns."""
+        mode = STRICT if self.strict_quotes else KEEP_SPACE if self.keep_leading_space else None
+        return [F.lit(c).cast("string") for c in (self.separator, self.quote, self.escape, mode)]
 
 
 @dataclass(frozen=True)
@@ -73,29 +88,31 @@ def is_valid_dialect(separator: Column, quote: Column, escape: Column) -> Column
     return separator.isNotNull() & are_single & (F.size(F.array_distinct(used)) == F.size(used))
 
 
-def _pattern(name: str, *characters: Column) -> Column:
-    codes = (F.coalesce(F.ascii(character), F.lit(_NO_CHARACTER)) for character in characters)
-    return F.format_string(_PATTERNS[name], *(F.format_string(r"\x{%x}", code) for code in codes))
+def _pattern(name: str, separator: Column, quote: Column, escape: Column, mode: Column) -> Column:
+    of_mode = (F.when(mode == m, own[name]) for m, own in _PATTERNS_BY_MODE.items() if name in own)
+    template = F.coalesce(*of_mode, F.lit(_PATTERNS[name]))
+    codes = (F.coalesce(F.ascii(c), F.lit(_NO_CHARACTER)) for c in (separator, quote, escape))
+    return F.printf(template, *(F.format_string(r"\x{%x}", code) for code in codes))
 
 
-def field_rules(
-    separator: Column, quote: Column, escape: Column, keep_leading_space: bool = False
-) -> Column:
+def field_rules(separator: Column, quote: Column, escape: Column, mode: Column) -> Column:
     """What :func:`split_closed_record` needs to know of a dialect, to be worked out once."""
-    markup = "markup_keeping_space" if keep_leading_space else "markup"
     return F.struct(
         separator.alias("separator"),
         quote.alias("quote"),
         escape.alias("escape"),
+        mode.eqNullSafe(STRICT).alias("is_strict"),
         F.regexp_replace(separator, r"\p{Punct}", r"\\$0").alias("separator_pattern"),
-        _pattern("field", separator, quote, escape).alias("field"),
-        _pattern(markup, separator, quote, escape).alias("markup"),
+        _pattern("field", separator, quote, escape, mode).alias("field"),
+        _pattern("markup", separator, quote, escape, mode).alias("markup"),
     )
 
 
-def split_records(lines: Column, separator: Column, quote: Column, escape: Column) -> Column:
+def split_records(
+    lines: Column, separator: Column, quote: Column, escape: Column, mode: Column
+) -> Column:
     """The records of LF-terminated lines, up to the first one whose quoting is never closed."""
-    return F.regexp_extract_all(lines, _pattern("record", separator, quote, escape))
+    return F.regexp_extract_all(lines, _pattern("record", separator, quote, escape, mode))
 
 
 def split_closed_record(record: Column, rules: Column) -> Column:
@@ -107,7 +124,7 @@ def split_closed_record(record: Column, rules: Column) -> Column:
     """
 
     def has_markup(text: Column) -> Column:
-        return text.contains(rules["quote"]) | text.contains(rules["escape"])
+        return rules["is_strict"] | text.contains(rules["quote"]) | text.contains(rules["escape"])
 
     def value(raw: Column) -> Column:
         unquoted = F.regexp_replace(raw, rules["markup"], "$1$2")
@@ -123,11 +140,9 @@ def ends_inside_quoting(record: Column, dialect: Dialect = Dialect()) -> Column:
     return record.isNotNull() & ~F.rlike(record, _pattern("closed", *dialect.columns()))
 
 
-def split_fields(
-    record: Column, dialect: Dialect = Dialect(), keep_leading_space: bool = False
-) -> Column:
+def split_fields(record: Column, dialect: Dialect = Dialect()) -> Column:
     """The fields of a record; null if it is null or ends inside quoting."""
-    rules = field_rules(*dialect.columns(), keep_leading_space)
+    rules = field_rules(*dialect.columns())
     return F.when(~ends_inside_quoting(record, dialect), split_closed_record(record, rules))
 
 
@@ -136,16 +151,6 @@ def count_separators(record: Column, dialect: Dialect = Dialect()) -> Column:
     return F.regexp_count(record, _pattern("field", *dialect.columns()))
 
 
-def split_fields_strictly(record: Column, dialect: Dialect = Dialect()) -> Column:
-    """Like :func:`split_fields`, but a field is only what stands inside its quotes."""
-    closed, field, markup = (
-        _pattern(f"strict_{name}", *dialect.columns()) for name in ("closed", "field", "markup")
-    )
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(dialect.separator)), field)
-    values = F.transform(raw_fields, lambda raw: F.regexp_replace(raw, markup, "$1$2"))
-    return F.when(F.rlike(record, closed), values)
-
-
 def split_at_commas(line: Column) -> Column:
     """Cut at every comma, quoted or not, drop the empty pieces at the end and remove all quotes."""
     shortened = F.rtrim(line, F.lit(","))

@@ -118,12 +118,14 @@ def bind_by_header(
     binding: Binding,
     mapping: FieldMapping | None = None,
     repeating: str | None = None,
+    with_faults: bool = False,
 ) -> DataFrame:
     """Bind the records of each file by that file's own header.
 
     Without a ``mapping``, trimmed headers feed the columns of the same name in any case. Of several
     fields for a column, the last one that a record has wins. The exception is the column named by
     ``repeating``: each of its fields gives a row, with its ``field_no`` and ``field_header``.
+    For ``with_faults`` see :func:`~marketmill.operators.records.file_records`.
     """
     names = binding.columns.names
     mapping = mapping or trimming(translating({name: name for name in names}))
@@ -145,11 +147,12 @@ def bind_by_header(
         texts = F.transform(indexes, lambda index: F.get("fields", index))
         return F.when(F.size(f"header.sources.{name}") > 1, texts)
 
-    records = file_records(files, read_header)
+    records = file_records(files, read_header, with_faults)
     single = [name for name in names if name != repeating]
     texts = {name: F.get("fields", F.array_max(present(name))) for name in single}
     if repeating:
-        records = records.withColumn("index", F.explode(present(repeating))).withColumns(
+        indexes = F.when(F.isnull("fields"), F.array(F.lit(None))).otherwise(present(repeating))
+        records = records.withColumn("index", F.explode(indexes)).withColumns(
             {"field_no": F.col("index") + 1, "field_header": F.get("header.texts", "index")}
         )
         texts[repeating] = F.get("fields", "index")

@@ -3,85 +3,175 @@
 With multi-line fields, a task that starts in the middle of a file cannot know whether it stands
 inside a quote. So each chunk of lines is measured for both cases. A running sum over those few
 numbers then tells every chunk which case holds and how many records come before it.
+
+A table of chunks has the ``file_id``, a ``chunk`` that rises along the file, and the ``data`` as
+bytes. Its other columns describe the file and are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketmill.functions import encodings
 from marketmill.functions.delimited import Dialect, ends_inside_quoting, split_records
 from marketmill.operators.joins import salted_join
+from marketmill.operators.records import DIALECT_COLUMNS, lines_after
 from marketmill.runtime import materialize, with_columns_once
 
-_LINE_COLUMNS = ("block", "serial", "line")
-_CHUNK = ["file_id", "block", "chunk"]
+BLOCKS_PER_CHUNK = 256
+
+_CHUNK = ["file_id", "chunk"]
+
+
+def parts_of_blocks(
+    blocks: DataFrame,
+    dialect: Dialect = Dialect(),
+    skip_lines: int = 0,
+    blocks_per_chunk: int = BLOCKS_PER_CHUNK,
+) -> DataFrame:
+    """A table of files in parts, from each one's ``block_text`` in the order of ``block_id``.
+
+    Blocks may be cut anywhere, even within a line end or an escape, and their ids may have gaps.
+    """
+    chunk = F.expr(f"block_id div {blocks_per_chunk}").alias("chunk")
+    data = joined(F.col("block_text").cast("binary"), "block_id").alias("data")
+    chunks = blocks.groupBy(*blocks.drop("block_id", "block_text").columns, chunk).agg(data)
+    return cut_into_parts(at_line_ends(materialize(chunks), encodings.UTF_8), dialect, skip_lines)
+
+
+def joined(data: Column, order: str) -> Column:
+    """An aggregate that joins bytes in the given order."""
+    text = encodings.bytes_as_characters(data).alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct(order, text)))
+    return F.encode(F.array_join(in_order["text"], ""), encodings.LATIN_1)
+
+
+def at_line_ends(chunks: DataFrame, encoding: str) -> DataFrame:
+    """Move what follows the last line end of each of the stored chunks to the next that has one."""
+
+    def pattern(text: str) -> str:
+        return "".join(rf"\x{byte:02x}" for byte in text.encode(encoding))
+
+    width = len("\n".encode(encoding))
+    unit, feed, carriage = "." * width, pattern("\n"), pattern("\r")
+    # A carriage return at the very end may be half of a line end.
+    whole_lines = rf"(?s)\A(?:%s(?:{unit})*(?:{feed}|{carriage}(?={unit})))?"
+    raw = encodings.bytes_as_characters(F.col("data"))
+    # A chunk may begin within a character, so its whole lines are measured for each such case.
+    lengths = (F.length(F.regexp_extract(raw, whole_lines % ("." * n), 0)) for n in range(width))
+    measured = chunks.select(*_CHUNK, F.length("data").alias("size"), F.array(*lengths).alias("n"))
+
+    length = F.get("n", (F.zeroifnull(F.sum("size").over(_earlier())) % width).cast("int"))
+    cuts = measured.select(*_CHUNK, length.alias("length"))
+    cuts = cuts.withColumn("ended_before", F.count_if(F.col("length") > 0).over(_earlier()))
+    length, head = F.col("length"), F.col("ended_before")
+    pieces = F.stack(
+        F.lit(2),
+        *(head, F.substr("data", F.lit(1), length)),
+        *(head + (length > 0).cast("int"), F.substr("data", length + 1)),
+    )
+    cut = chunks.join(materialize(cuts), _CHUNK).select("*", pieces.alias("target", "piece"))
+    regrouped = cut.groupBy(*_of_file(chunks), "target").agg(joined(F.col("piece"), "chunk"))
+    return regrouped.toDF(*_of_file(chunks), "chunk", "data")
 
 
 def cut_into_parts(
-    lines: DataFrame, dialect: Dialect, skip_lines: int = 0, lines_per_part: int = 2048
+    chunks: DataFrame,
+    dialect: Dialect,
+    skip_lines: int = 0,
+    encoding: str = encodings.UTF_8,
+    may_have_mark: bool = True,
 ) -> DataFrame:
-    """One row per part, with its ``body``, ``records_before`` and the file's ``first_record``.
+    """A table of files in parts, from chunks of whole lines.
 
-    ``lines`` has each ``line`` with its ``file_id``, the offset of the ``block`` that it was read
-    from and a ``serial`` that rises within the block. Other columns describe the file and are kept.
-    The preamble must end in a file's first block.
+    The preamble may span any number of chunks. A byte order mark is looked for at the start of
+    chunk 0 if the files ``may_have_mark``. A file with a byte that is invalid in its encoding comes
+    as a single row with the ``fault`` ``undecodable``.
     """
-    of_file = [column for column in lines.columns if column not in _LINE_COLUMNS]
-    number = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("serial"))
-    chunks = materialize(
-        lines.withColumn("serial", number - F.when(F.col("block") == 0, skip_lines).otherwise(0))
-        .where(F.col("serial") > 0)
-        .groupBy(*of_file, "block", F.ceil(F.col("serial") / lines_per_part).alias("chunk"))
-        .agg(_joined(F.concat("line", F.lit("\n")), "serial").alias("text"))
+    of_file = _of_file(chunks)
+    text = encodings.try_decode(F.col("data"), F.lit(encoding))
+    if may_have_mark:
+        text = F.when(F.col("chunk") == 0, encodings.without_byte_order_mark(text)).otherwise(text)
+    decoded = with_columns_once(chunks, text=text).drop("data")
+    texts = materialize(decoded.withColumn("n_lines", F.regexp_count("text", F.lit(r"\r\n?|\n"))))
+
+    skips = texts.select(
+        *_CHUNK,
+        (skip_lines - F.zeroifnull(F.sum("n_lines").over(_earlier()))).alias("n_to_skip"),
+        F.bool_and(F.isnotnull("n_lines")).over(Window.partitionBy("file_id")).alias("is_decoded"),
+    )
+    after_preamble = F.when(F.col("is_decoded"), lines_after(F.col("text"), F.col("n_to_skip")))
+    lines = with_columns_once(texts.join(materialize(skips), _CHUNK), lines=after_preamble)
+    pieces = _pieces(lines.join(materialize(_placed(lines, dialect)), _CHUNK), dialect)
+
+    def parts(of_pieces: DataFrame) -> DataFrame:
+        body = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"], "")
+        return of_pieces.groupBy(*of_file, "is_decoded", "records_before").agg(body.alias("body"))
+
+    first = F.get(split_records(F.col("body"), *dialect.columns()), 0).alias("first_record")
+    firsts = parts(pieces.where("n_before = 0 AND records_before = 0")).select("file_id", first)
+    return salted_join(materialize(parts(pieces)), materialize(firsts), "file_id").select(
+        *of_file,
+        F.when(F.col("is_decoded"), F.col("body")).alias("body"),
+        F.when(~F.col("is_decoded"), "undecodable").alias("fault"),
+        F.col("records_before").cast("int"),
+        "first_record",
+        F.lit(0).alias("skip_lines"),
+        *(column.alias(name) for name, column in zip(DIALECT_COLUMNS, dialect.columns())),
     )
-    pieces = _pieces(chunks.join(_placed(chunks, dialect), _CHUNK), dialect)
-    parts = pieces.groupBy(*of_file, F.col("part").alias("records_before"))
-    parts = materialize(parts.agg(_joined(F.col("piece"), "block", "chunk").alias("body")))
-    first_record = F.get(split_records(F.col("body"), *dialect.columns()), 0).alias("first_record")
-    firsts = parts.where(F.col("records_before") == 0).select("file_id", first_record)
-    return salted_join(parts, materialize(firsts), "file_id", "left")
 
 
-def _joined(text: Column, *order: str) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
-    return F.array_join(in_order["text"], "")
+def _of_file(chunks: DataFrame) -> list[str]:
+    return chunks.drop("chunk", "data").columns
 
 
-def _records(starts_open: Column, dialect: Dialect) -> Column:
-    """The records that end in a chunk. One that began earlier gets a quote in front."""
-    opening = F.when(starts_open, dialect.quote)
-    return split_records(F.concat_ws("", opening, "text"), *dialect.columns())
+def _earlier() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _as_if(starts_open: Column, dialect: Dialect) -> Column:
+    """A chunk's lines, with a quote in front that stands for a record which began earlier."""
+    return F.concat_ws("", F.when(starts_open, dialect.quote), "lines")
 
 
 def _placed(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Each chunk's state of quoting and its place among the records, without its text."""
+    cases = [_as_if(F.lit(starts_open), dialect) for starts_open in (False, True)]
     measured = chunks.select(
         *_CHUNK,
-        ends_inside_quoting(F.col("text"), dialect).alias("flips"),
-        F.size(_records(F.lit(False), dialect)).alias("n_if_closed"),
-        F.size(_records(F.lit(True), dialect)).alias("n_if_open"),
-    )
-    in_order = Window.partitionBy("file_id").orderBy("block", "chunk")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        *(ends_inside_quoting(lines, dialect) for lines in cases),
+        *(F.size(split_records(lines, *dialect.columns())) for lines in cases),
+    ).toDF(*_CHUNK, "opens", "stays_open", "n_if_closed", "n_if_open")
+
+    # A chunk keeps the state, flips it or, with strict quotes, sets it whatever it was. So the
+    # state is the one that was set last, flipped as often as chunks have done so since.
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("n_flips")
+    measured = measured.withColumn("n_flips", F.count_if(opens & ~stays_open).over(_earlier()))
+    last_set = F.last(F.when(opens == stays_open, flips + opens.cast("int")), ignorenulls=True)
+    starts_open = (flips + F.zeroifnull(last_set.over(_earlier()))) % 2 == 1
     n_records = F.when(F.col("starts_open"), F.col("n_if_open")).otherwise(F.col("n_if_closed"))
-    return measured.withColumn("starts_open", F.count_if("flips").over(earlier) % 2 == 1).select(
+    return measured.withColumn("starts_open", starts_open).select(
         *_CHUNK,
         "starts_open",
-        F.zeroifnull(F.sum(n_records).over(earlier)).alias("n_before"),
+        (F.count("*").over(_earlier()) == 0).alias("is_first"),
+        F.zeroifnull(F.sum(n_records).over(_earlier())).alias("n_before"),
         F.sum(n_records).over(Window.partitionBy("file_id")).alias("n_in_file"),
     )
 
 
 def _pieces(chunks: DataFrame, dialect: Dialect) -> DataFrame:
-    """Cut each chunk after its last record. The rest goes to the ``part`` that completes it."""
-    chunks = with_columns_once(chunks, ended=_records(F.col("starts_open"), dialect))
+    """Cut each chunk after its last record. The rest goes to the part that completes it."""
+    ended = split_records(_as_if(F.col("starts_open"), dialect), *dialect.columns())
+    chunks = with_columns_once(chunks, ended=ended)
     n_ended, n_before = F.size("ended"), F.col("n_before")
     length = F.length(F.array_join("ended", "")) + n_ended - F.col("starts_open").cast("int")
     length = F.greatest(length, F.lit(0))
-    rest = F.substr("text", length + 1)
+    rest = F.substr("lines", length + 1)
     # A record that is never closed may be as long as the file, so just a quote stands for it.
     opens_last = (rest != "") & ((n_ended > 0) | ~F.col("starts_open"))
     rest = F.when(n_before + n_ended < F.col("n_in_file"), rest).when(opens_last, dialect.quote)
-    both = F.stack(F.lit(2), n_before, F.left("text", length), n_before + n_ended, rest)
-    return chunks.select("*", both.alias("part", "piece")).where(F.col("piece") != "")
+    both = F.stack(F.lit(2), n_before, F.left("lines", length), n_before + n_ended, rest)
+    # Every file keeps a first part, even an empty one.
+    is_needed = (F.col("piece") != "") | (F.col("is_first") & (F.col("records_before") == 0))
+    return chunks.select("*", both.alias("records_before", "piece")).where(is_needed)

@@ -2,7 +2,7 @@
 
 A table of files has one row per file: ``file_id``, its dialect in ``sep_char``, ``quote_char`` and
 ``escape_char``, the number of preamble lines in ``skip_lines`` and its text in ``body``. Reading it
-needs no shuffle.
+needs no shuffle. A ``quote_mode`` may be given too, and a ``fault`` that tells why a body is null.
 
 A large file may be spread over several rows of whole records. Such parts also have the number of
 ``records_before`` them and the file's ``first_record``.
@@ -15,52 +15,74 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions import delimited
+from marketmill.functions import delimited, encodings
 from marketmill.functions.arrays import let
-from marketmill.runtime import spread, with_columns_once
+from marketmill.runtime import materialize, spread, with_columns_once
 
-DIALECT_COLUMNS = ("sep_char", "quote_char", "escape_char")
+DIALECT_COLUMNS = ("sep_char", "quote_char", "escape_char", "quote_mode")
 PART_COLUMNS = ("records_before", "first_record")
-FAULTS = ("no_body", "bad_dialect", "cut_off")
+SOUND = ("ok", "empty")
+
+_CONTENT_COLUMNS = ("body", "fault", "skip_lines", *DIALECT_COLUMNS)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Replace ``body_bytes`` and ``charset_name`` by the ``body``, without a byte order mark.
+
+    A file that has bytes but no text gets the ``fault`` ``unknown_charset`` or ``undecodable``.
+    """
+    data, name = F.col("body_bytes"), F.col("charset_name")
+    body = encodings.without_byte_order_mark(encodings.try_decode(data, name))
+    fault = F.when(encodings.is_known_encoding(name), "undecodable").otherwise("unknown_charset")
+    return (
+        with_columns_once(files, body=body)
+        .withColumn("fault", F.when(data.isNotNull() & F.isnull("body"), fault))
+        .drop("body_bytes", "charset_name")
+    )
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's text and dialect by its ``records``, field ``rules`` and ``status``.
 
     Lines end at LF, CRLF or CR, and a record goes on over line ends while a quote is open. The
-    status is ``no_body``, ``bad_dialect``, ``cut_off`` (a last record is still open and is left
-    out), ``empty`` or ``ok``.
+    status is the file's own fault, ``no_body``, ``bad_dialect``, ``cut_off`` (a last record is
+    still open and is left out), ``empty`` or ``ok``.
     """
-    dialect = [F.col(name) for name in DIALECT_COLUMNS]
-    lines = F.when(delimited.is_valid_dialect(*dialect), _lines_after_preamble())
+    *characters, mode = (_optional(files, name) for name in DIALECT_COLUMNS)
+    lines = lines_after(F.col("body"), F.col("skip_lines"))
+    lines = F.when(delimited.is_valid_dialect(*characters), lines)
     split = with_columns_once(
         with_columns_once(spread(files), lines=lines),
-        records=F.coalesce(delimited.split_records(F.col("lines"), *dialect), F.array()),
-        rules=delimited.field_rules(*dialect),
+        records=F.coalesce(delimited.split_records(F.col("lines"), *characters, mode), F.array()),
+        rules=delimited.field_rules(*characters, mode),
     )
     n_bytes_read = F.octet_length(F.array_join("records", "")) + F.size("records")
     status = (
-        F.when(F.isnull("body"), "no_body")
+        F.when(F.isnull("body"), F.coalesce(_optional(files, "fault"), F.lit("no_body")))
         .when(F.isnull("lines"), "bad_dialect")
         .when(n_bytes_read < F.octet_length("lines"), "cut_off")
         .when(F.size("records") == 0, "empty")
         .otherwise("ok")
     )
-    return split.withColumn("status", status).drop("body", "lines", "skip_lines", *DIALECT_COLUMNS)
+    return split.withColumn("status", status).drop("lines", *_CONTENT_COLUMNS)
+
 
+def _optional(files: DataFrame, name: str) -> Column:
+    return F.col(name) if name in files.columns else F.lit(None).cast("string")
 
-def _lines_after_preamble() -> Column:
-    """The body without its first lines, every line ending in LF."""
 
-    def after_preamble(text: Column) -> Column:
-        n_skipped = F.least(F.greatest("skip_lines", F.lit(0)), F.octet_length(text))
-        return F.coalesce(F.get(F.split(text, "\n", n_skipped + 1), n_skipped), F.lit(""))
+def lines_after(text: Column, n_lines: Column) -> Column:
+    """A text without its first lines, every line ending in LF."""
 
-    def terminated(text: Column) -> Column:
-        is_terminated = (text == "") | text.endswith("\n")
-        return F.when(is_terminated, text).otherwise(F.concat(text, F.lit("\n")))
+    def after_preamble(lines: Column) -> Column:
+        n_skipped = F.least(F.greatest(n_lines, F.lit(0)), F.octet_length(lines)).cast("int")
+        return F.coalesce(F.get(F.split(lines, "\n", n_skipped + 1), n_skipped), F.lit(""))
 
-    return let(let(F.regexp_replace("body", r"\r\n?", "\n"), after_preamble), terminated)
+    def terminated(lines: Column) -> Column:
+        is_terminated = (lines == "") | lines.endswith("\n")
+        return F.when(is_terminated, lines).otherwise(F.concat(lines, F.lit("\n")))
+
+    return let(let(F.regexp_replace(text, r"\r\n?", "\n"), after_preamble), terminated)
 
 
 def fields_of(record: Column) -> Column:
@@ -68,35 +90,54 @@ def fields_of(record: Column) -> Column:
     return delimited.split_closed_record(record, F.col("rules"))
 
 
+def first_record(files: DataFrame) -> Column:
+    """The first record of the file that a row of :func:`split_files` belongs to."""
+    return F.coalesce(_optional(files, "first_record"), F.get("records", 0))
+
+
 def file_records(
-    files: DataFrame, read_header: Callable[[Column], Column] | None = None
+    files: DataFrame,
+    read_header: Callable[[Column], Column] | None = None,
+    with_faults: bool = False,
 ) -> DataFrame:
     """One row per record with ``record_no``, ``fields`` and its file's other columns.
 
     With ``read_header``, each file's first record is not returned. What that function makes of
     its fields, once per file, goes with the other records as ``header``.
+
+    ``with_faults`` adds a row without fields for each file that is unreadable or cut off, the
+    latter with the number of the open record. Only these rows have a ``status``. That way one pass
+    over the files gives both results; see :func:`split_off_faults`.
     """
-    split = split_files(files)
-    kept = [c for c in split.columns if c not in ("records", "rules", "status", *PART_COLUMNS)]
+    split, kept = split_files(files), file_columns(files)
     if read_header:
-        first = F.get("records", 0)
-        first = F.coalesce("first_record", first) if has_parts(files) else first
-        split = with_columns_once(split, header=let(fields_of(first), read_header))
+        split = with_columns_once(split, header=let(fields_of(first_record(files)), read_header))
         kept.append("header")
-    records = split.select("*", F.posexplode("records").alias("index", "record")).select(
+    records, status = F.col("records"), F.col("status")
+    if with_faults:
+        records = F.when(status.isin(*SOUND), records).otherwise(F.array_append(records, None))
+    is_record, number = F.isnotnull("record"), records_before(files) + F.col("index") + 1
+    rows = split.select("*", F.posexplode(records).alias("index", "record"))
+    if read_header:
+        rows = rows.where((number > 1) | ~is_record)
+    return rows.select(
         *kept,
-        (records_before(files) + F.col("index") + 1).alias("record_no"),
+        F.when(is_record | (status == "cut_off"), number).alias("record_no"),
         fields_of(F.col("record")).alias("fields"),
+        *([F.when(~is_record, status).alias("status")] if with_faults else []),
     )
-    return records.where(F.col("record_no") > 1) if read_header else records
 
 
-def file_faults(files: DataFrame) -> DataFrame:
-    """The files that are unreadable or cut off, the latter with the number of the open record."""
-    faulty = split_files(files).where(F.col("status").isin(*FAULTS))
-    following = records_before(files) + F.size("records") + 1
-    open_record = F.when(F.col("status") == "cut_off", following)
-    return faulty.withColumn("record_no", open_record).drop("records", "rules", *PART_COLUMNS)
+def split_off_faults(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store what was read from ``files`` with their faults, and return the rows and the faults."""
+    stored = materialize(rows)
+    faults = stored.where(F.isnotnull("status")).select(*file_columns(files), "status", "record_no")
+    return stored.where(F.isnull("status")).drop("status"), faults
+
+
+def file_columns(files: DataFrame) -> list[str]:
+    """The columns that describe a file, as opposed to its content."""
+    return [name for name in files.columns if name not in (*_CONTENT_COLUMNS, *PART_COLUMNS)]
 
 
 def has_parts(files: DataFrame) -> bool:

@@ -8,6 +8,18 @@ TYPED_TABLE_EXPORT = """
                           '' AS tag_list, '' AS seal)
         FROM account_entries)"""
 
+TYPED_DIALECT_EXPORT = rf"""
+    WITH rendered AS (SELECT * EXCLUDE (fx_rate) FROM ({TYPED_TABLE_EXPORT})),
+    records (record_key, fields) AS (
+        SELECT 'header', string_split(
+            'entry_id account_name is_cleared risk_grade branch_no quantity amount currency_code'
+            || ' booked_on booked_time updated_at remarks tag_list seal', ' ')
+        UNION ALL SELECT entry_id, [*COLUMNS(*)] FROM rendered)
+    SELECT record_key,
+           array_to_string(['''' || regexp_replace(field, '[''\\]', '\\\0', 'g') || ''''
+                            FOR field IN fields], chr(9)) || chr(13) || chr(10) AS out_record
+    FROM records"""
+
 CUSTOM_FORMAT_EXPORT = """
     SELECT entry_id::VARCHAR AS entry,
            CASE is_cleared WHEN true THEN 'Y' WHEN false THEN 'N' ELSE 'NA' END AS cleared,

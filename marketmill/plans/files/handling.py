@@ -17,43 +17,79 @@ from marketmill.functions.delimited import (
 )
 from marketmill.operators.joins import salted_join
 from marketmill.operators.records import (
+    SOUND,
     fields_of,
-    file_faults,
+    file_columns,
     file_records,
+    first_record,
     has_parts,
     records_before,
     split_files,
+    split_off_faults,
 )
 from marketmill.runtime import concurrently, materialize, with_columns_once
 from marketmill.sources.output import OutputFolder
 
+_COUNTS = ("n_records", "n_ragged", "n_multiline")
+
 
 def read_records(files: DataFrame, output: OutputFolder) -> DataFrame:
     """The records of all files. Unreadable files and open records are reported in ``faults``."""
-    output.replace_table("faults", file_faults(files))
-    return file_records(files).select("file_id", "record_no", "fields")
+    records, faults = split_off_faults(file_records(files, with_faults=True), files)
+    output.replace_table("faults", faults)
+    return records
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """For each file its status, its counts of odd records and the file that it repeats, if any.
 
-    Copies are found by a SHA-256 digest of the text, so no text is shuffled.
+    A file repeats an earlier one of its ``feed`` that has the same body. Files from a folder, whose
+    bodies may come in parts, do so if they have the same records and status. Both are found by a
+    digest, so no text is shuffled.
     """
-    split = split_files(files.withColumn("digest", F.unhex(F.sha2("body", 256))))
-    widths = F.transform("records", lambda record: F.size(fields_of(record)))
-    audited = with_columns_once(split, widths=widths).select(
-        "file_id",
-        "feed",
-        "status",
-        F.size("records").alias("n_records"),
-        F.size(F.filter("widths", lambda width: width != F.get("widths", 0))).alias("n_ragged"),
-        F.size(F.filter("records", lambda record: record.contains("\n"))).alias("n_multiline"),
-        "digest",
+    of_file = [name for name in ("file_id", "path", "feed") if name in files.columns]
+    if has_parts(files):
+        audited = _totalled(_audited(files, of_file, _hashes_of_records(files)), of_file)
+    else:
+        digested = files.withColumn("digest", F.unhex(F.sha2("body", 256)))
+        audited = _audited(digested, of_file, F.col("digest"))
+    audited, content = materialize(audited), [*{"feed"}.intersection(of_file), "digest"]
+    originals = audited.groupBy(*content).agg(F.min("file_id").alias("original"))
+    return salted_join(audited, originals, content, "left").select(
+        *of_file, "status", *_COUNTS, F.nullif("original", "file_id").alias("copy_of")
     )
-    audited = materialize(audited)
-    originals = audited.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
-    return salted_join(audited, originals, ["feed", "digest"], "left").select(
-        *audited.drop("digest").columns, F.nullif("original", "file_id").alias("copy_of")
+
+
+def _audited(files: DataFrame, of_file: list[str], digest: Column) -> DataFrame:
+    split = with_columns_once(split_files(files), width=F.size(fields_of(first_record(files))))
+    counted = (
+        F.col("records"),
+        F.filter("records", lambda record: F.size(fields_of(record)) != F.col("width")),
+        F.filter("records", lambda record: record.contains("\n")),
+    )
+    counts = (F.size(records).alias(name) for name, records in zip(_COUNTS, counted))
+    return split.select(*of_file, "status", *counts, digest.alias("digest"))
+
+
+def _hashes_of_records(files: DataFrame) -> Column:
+    """Two hashes of a part's records and their numbers, which combine over parts by XOR."""
+
+    def hashed(seed: int) -> Column:
+        before = records_before(files)
+        each = F.transform("records", lambda text, n: F.xxhash64(F.lit(seed), before + n, text))
+        return F.aggregate(each, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+
+    return F.array(hashed(0), hashed(1))
+
+
+def _totalled(parts: DataFrame, of_file: list[str]) -> DataFrame:
+    """One row per file. Of a file's parts only the last can have another status than ``ok``."""
+    status = F.coalesce(F.max(F.nullif("status", F.lit("ok"))), F.lit("ok"))
+    digest = F.concat_ws(" ", status, *(F.bit_xor(F.get("digest", index)) for index in (0, 1)))
+    return parts.groupBy(*of_file).agg(
+        status.alias("status"),
+        *(F.sum(name).cast("int").alias(name) for name in _COUNTS),
+        F.when(status.isin(*SOUND, "cut_off"), digest).alias("digest"),
     )
 
 
@@ -69,19 +105,25 @@ def convert_files(
     ``folder_per_file`` puts each file below its own ``file_id=<id>``.
     """
     rewritten = F.transform("records", lambda record: format_fields(fields_of(record), dialect))
-    split = split_files(files)
-    converted = materialize(
-        split.select("file_id", records_before(files).alias("before"), rewritten.alias("records"))
-    )
+    is_part = F.isnotnull("records_before") if has_parts(files) else F.lit(False)
+    added = {"before": records_before(files), "is_part": is_part, "records": rewritten}
+    split = split_files(files).withColumns(added)
+    converted = materialize(split.select(*file_columns(files), "status", *added))
+
     texts = converted.where(F.size("records") > 0)
     if has_parts(files):
-        texts = texts.orderBy("file_id", "before")
+        parts_in_order = texts.where("is_part").orderBy("file_id", "before")
+        texts = texts.where("NOT is_part").union(parts_in_order)
     by = ["file_id"] if folder_per_file else []
     texts = texts.select(*by, F.array_join("records", dialect.line_end))
+    open_record = F.when(F.col("status") == "cut_off", F.col("before") + F.size("records") + 1)
+    faults = converted.where(~F.col("status").isin(*SOUND)).select(
+        *file_columns(files), "status", open_record.alias("record_no")
+    )
     concurrently(
         output.spark,
         partial(output.replace_text, "converted", texts, dialect.line_end, by),
-        partial(output.replace_table, "faults", file_faults(files)),
+        partial(output.replace_table, "faults", faults),
     )
     records = converted.select("*", F.posexplode("records").alias("index", "out_record"))
     record_no = F.col("before") + F.col("index") + 1

@@ -21,9 +21,9 @@ from marketmill.operators.binding import (
     trimming,
 )
 from marketmill.operators.joins import salted_join
-from marketmill.operators.records import file_faults, file_records
+from marketmill.operators.records import file_records, split_off_faults
 from marketmill.plans.factors import TRAILING_PERIOD, YEAR_END
-from marketmill.runtime import materialize, side_jobs, with_columns_once
+from marketmill.runtime import materialize, with_columns_once
 from marketmill.sources.output import OutputFolder
 
 ORDERS = Binding("name string, id string, order_number string, num int")
@@ -53,9 +53,16 @@ class BadRecordError(ValueError):
     """A record did not convert, and the import was told to stop at that."""
 
 
-def refuse_bad_files(bound: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split bound records into the rows of the sound files and each other file's first fault."""
-    bound = materialize(bound)
+def bind_sound_files(
+    files: DataFrame, binding: Binding, mapping: FieldMapping | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bind files by their headers, splitting each once.
+
+    Returns the rows of the files without a bad value, each other file's first bad record, and the
+    files that are unreadable or cut off.
+    """
+    with_faults = bind_by_header(files, binding, mapping, with_faults=True)
+    bound, faults = split_off_faults(with_faults, files)
     refused = (
         bound.where(F.isnotnull("bad_column"))
         .groupBy(*(column for column in ("file_id", "path") if column in bound.columns))
@@ -65,22 +72,23 @@ def refuse_bad_files(bound: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     refused = materialize(refused)
-    return salted_join(bound.drop("bad_column"), refused, "file_id", "left_anti"), refused
+    return salted_join(bound.drop("bad_column"), refused, "file_id", "left_anti"), refused, faults
 
 
 def import_files(
-    files: DataFrame, binding: Binding, mapping: FieldMapping, output: OutputFolder, name: str
+    files: DataFrame,
+    binding: Binding,
+    mapping: FieldMapping | None,
+    output: OutputFolder,
+    name: str,
 ) -> DataFrame:
     """Import files by their headers; one bad value refuses its whole file.
 
     Replaces the typed table ``name``, ``<name>_refused`` with each refused file's first bad record
     and ``<name>_faults`` with the files that were unreadable or cut off.
     """
-    with side_jobs(output.spark) as start:
-        start(output.replace_table, f"{name}_faults", file_faults(files))
-        rows, refused = refuse_bad_files(bind_by_header(files, binding, mapping))
-        start(output.replace_table, f"{name}_refused", refused)
-        return output.replace_table(name, rows)
+    names = (name, f"{name}_refused", f"{name}_faults")
+    return output.replace_tables(dict(zip(names, bind_sound_files(files, binding, mapping))))[name]
 
 
 def import_orders(files: DataFrame, output: OutputFolder) -> DataFrame:
@@ -106,14 +114,17 @@ def bind_order_messages(messages: DataFrame, dialect: Dialect = Dialect()) -> Da
 
 
 def import_order_messages(
-    messages: DataFrame, output: OutputFolder, stop_at_bad_record: bool = False
+    messages: DataFrame,
+    output: OutputFolder,
+    stop_at_bad_record: bool = False,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Import headerless order messages into ``orders`` and set the bad ones aside.
 
     ``rejected_orders`` gets their raw text and reason. With ``stop_at_bad_record`` any reject
     raises BadRecordError instead, and ``orders`` stays as it was.
     """
-    bound = bind_order_messages(messages)
+    bound = bind_order_messages(messages, dialect)
     names = ORDER_MESSAGES.columns.names
     orders = bound.where(F.isnull("reason")).select("record_id", *names)
     rejects = bound.where(F.isnotnull("reason")).drop(*names)
@@ -133,25 +144,30 @@ def statement_fields(position: Column, header: Column) -> Column:
 
 
 def statement_figures(
-    files: DataFrame, mapping: FieldMapping = statement_fields, binding: Binding = STATEMENTS
+    files: DataFrame,
+    mapping: FieldMapping = statement_fields,
+    binding: Binding = STATEMENTS,
+    with_faults: bool = False,
 ) -> DataFrame:
     """Turn wide statement files into one row per item and period, flagging the bad amounts."""
-    cells = bind_by_header(files, binding, mapping, repeating="amount")
+    cells = bind_by_header(files, binding, mapping, repeating="amount", with_faults=with_faults)
     described = {"period": trim("field_header"), "is_bad": F.isnotnull("bad_column")}
     return cells.withColumns(described).drop("field_header", "bad_column")
 
 
-def addresses(files: DataFrame) -> DataFrame:
+def addresses(files: DataFrame, with_faults: bool = False) -> DataFrame:
     """The rows of headerless address files, whose addresses span several lines."""
-    bound = bind_by_position(file_records(files), ADDRESSES.columns.names, ADDRESSES)
+    records = file_records(files, with_faults=with_faults)
+    bound = bind_by_position(records, ADDRESSES.columns.names, ADDRESSES)
     return bound.drop("fields", "bad_column")
 
 
 def _import_all(
-    name: str, read: Callable[[DataFrame], DataFrame], files: DataFrame, output: OutputFolder
+    name: str, read: Callable[..., DataFrame], files: DataFrame, output: OutputFolder
 ) -> DataFrame:
     """An import that refuses no file: replaces ``name`` and ``<name>_faults``."""
-    return output.replace_tables({name: read(files), f"{name}_faults": file_faults(files)})[name]
+    rows, faults = split_off_faults(read(files, with_faults=True), files)
+    return output.replace_tables({name: rows, f"{name}_faults": faults})[name]
 
 
 FEEDS: dict[str, Callable[[DataFrame, OutputFolder], DataFrame]] = {

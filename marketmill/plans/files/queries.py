@@ -5,16 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.functions.delimited import OutputDialect, split_fields, split_fields_strictly
+from marketmill.functions.delimited import (
+    KEEP_SPACE,
+    STRICT,
+    Dialect,
+    OutputDialect,
+    format_record,
+    split_fields,
+)
+from marketmill.operators.binding import Binding
+from marketmill.operators.parts import parts_of_blocks
+from marketmill.operators.records import decode_files
 from marketmill.plans.factors import FISCAL_FACTORS, TICKER
 from marketmill.plans.files import exports, handling, imports, statements
 from marketmill.runtime import spread
 from marketmill.sources.catalog import read_feed, read_table, read_tables
-from marketmill.sources.delimited import export_table
+from marketmill.sources.delimited import export_table, header_of
 from marketmill.sources.output import OutputFolder
 
 RECORD_KEY = ("file_id", "record_no")
 ENTRY_TEXT_COLUMNS = ("entry_id", "account_name", "currency_code", "remarks")
+CONTACTS = Binding("name string, address string, email string, notes string")
+CONTACT_PREAMBLE_LINES = 2
+TAB_SEPARATED = OutputDialect(separator="\t", quote="'", escape="\\", line_end="\r\n")
 INTERCHANGE_NAMES = {
     "entry_id": "entry",
     "is_cleared": "cleared",
@@ -29,10 +42,37 @@ INTERCHANGE_NAMES = {
 
 def csv_read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every delivered file, each file read in its own dialect."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = read_table(spark, data_dir, "csv_files").drop("feed", "received_at")
     return handling.read_records(files, OutputFolder.scratch(spark))
 
 
+def _statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_files(read_table(spark, data_dir, "statement_files"))
+
+
+def csv_encoded_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the files that were delivered as bytes, each decoded by its own charset."""
+    files = _statement_files(spark, data_dir).drop("received_at")
+    return handling.read_records(files, OutputFolder.scratch(spark))
+
+
+def csv_read_quote_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same files read with strict quotes, and again with space kept before opening quotes."""
+    mode = F.explode(F.lit([STRICT, KEEP_SPACE])).alias("mode")
+    files = _statement_files(spark, data_dir).drop("received_at").select(mode, "*")
+    files = files.withColumn("quote_mode", F.col("mode"))
+    records = handling.read_records(files, OutputFolder.scratch(spark))
+    return records.withColumnRenamed("mode", "quote_mode")
+
+
+def csv_block_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts in one very large file with multi-line fields, read in parallel from blocks."""
+    blocks = read_table(spark, data_dir, "large_file_blocks").withColumn("file_id", F.lit(0))
+    parts = parts_of_blocks(blocks, skip_lines=CONTACT_PREAMBLE_LINES)
+    contacts = imports.import_files(parts, CONTACTS, None, OutputFolder.scratch(spark), "contacts")
+    return contacts.select("record_no", *CONTACTS.columns.names)
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check of every delivered file: readability, ragged and multi-line records, and copies."""
     return handling.audit_files(read_table(spark, data_dir, "csv_files"))
@@ -72,9 +112,9 @@ def statement_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imported_statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the statement files insert into, confirm of or restate in the fiscal tables."""
-    figures = imports.statement_figures(read_feed(spark, data_dir, "statements"))
+    files = _statement_files(spark, data_dir)
     tables = read_tables(spark, data_dir, [factor.table for factor in FISCAL_FACTORS])
-    return statements.merge_statements(figures, tables, OutputFolder.scratch(spark))
+    return statements.merge_statement_files(files, tables, OutputFolder.scratch(spark))
 
 
 def address_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +136,8 @@ def csv_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_split_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each order message, keeping only what stands inside quotes."""
-    return _split_messages(spark, data_dir, split_fields_strictly(F.col("record_text")))
+    fields = split_fields(F.col("record_text"), Dialect(strict_quotes=True))
+    return _split_messages(spark, data_dir, fields)
 
 
 def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +157,18 @@ def typed_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_table(entries, OutputFolder.scratch(spark), "account_entries")
 
 
+def typed_dialect_export(
+    spark: SparkSession, data_dir: str, dialect: OutputDialect = TAB_SEPARATED
+) -> DataFrame:
+    """The header and each account entry as exported with tabs, apostrophes and CRLF."""
+    entries = read_table(spark, data_dir, "account_entries").drop("fx_rate")
+    rendered = export_table(entries, OutputFolder.scratch(spark), "entries", dialect=dialect)
+    header = spark.range(1, numPartitions=1).select(F.lit("header"), header_of(rendered, dialect))
+    record = format_record(*map(F.col, rendered.columns), dialect=dialect)
+    lines = header.union(rendered.select("entry_id", record)).toDF("record_key", "out_record")
+    return lines.withColumn("out_record", F.concat("out_record", F.lit(dialect.line_end)))
+
+
 def custom_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account entries as exported for other programs, with their names and formats."""
     return export_table(

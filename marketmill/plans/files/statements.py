@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest
+from marketmill.operators.records import split_off_faults
 from marketmill.plans import factors
 from marketmill.plans.factors import CASH_FLOW, EARNINGS, NET_MARGIN, REVENUE, TICKER
-from marketmill.runtime import materialize
+from marketmill.plans.files.imports import statement_figures
+from marketmill.runtime import materialize, side_jobs
 from marketmill.sources.output import OutputFolder
 
 # The item under which statements report each fiscal measure.
@@ -27,6 +29,16 @@ _KEY = ["measure", TICKER, "period"]
 _PRECEDENCE = ["received_at", "file_id", "record_no", "field_no"]
 
 
+def merge_statement_files(
+    files: DataFrame, tables: Mapping[str, DataFrame], output: OutputFolder
+) -> DataFrame:
+    """:func:`merge_statements` for a table of files, whose faults replace ``statements_faults``."""
+    figures, faults = split_off_faults(statement_figures(files, with_faults=True), files)
+    with side_jobs(output.spark) as start:
+        start(output.replace_table, "statements_faults", faults)
+        return merge_statements(figures, tables, output)
+
+
 def merge_statements(
     statements: DataFrame, tables: Mapping[str, DataFrame], output: OutputFolder
 ) -> DataFrame:
@@ -36,10 +48,20 @@ def merge_statements(
     ``inserted`` if the table lacks the period, ``confirmed`` if all its rows for it agree, and else
     ``restated``. Each ``<table>.parquet`` in ``output`` is replaced by a copy of the table in which
     the figure is that period's only row.
+
+    Figures without a ticker, of an unknown item or with a bad amount replace ``figures_set_aside``,
+    each with that ``reason``. An empty cell states nothing.
     """
     measure = F.coalesce(*(F.when(F.col("item") == item, f.name) for item, f in ITEMS.items()))
-    figures = statements.withColumn("measure", measure).select(*_KEY, *_PRECEDENCE, "amount")
-    stated = materialize(latest(figures.dropna(), _KEY, _PRECEDENCE).select(*_KEY, "amount"))
+    reason = (
+        F.when(F.col(TICKER) == "", "no_ticker")
+        .when(measure.isNull(), "unknown_item")
+        .when(F.col("is_bad"), "bad_amount")
+    )
+    filled = statements.where("amount IS NOT NULL OR is_bad").withColumn("reason", reason)
+    usable = filled.where(F.isnull("reason")).withColumn("measure", measure)
+    figures = usable.select(*_KEY, *_PRECEDENCE, "amount")
+    stated = materialize(latest(figures, _KEY, _PRECEDENCE).select(*_KEY, "amount"))
 
     labelled = (
         factors.validated(tables[factor.table], factor).select(F.lit(factor.name), "*")
@@ -47,14 +69,13 @@ def merge_statements(
     )
     known = reduce(DataFrame.union, labelled).toDF(*_KEY, "amount")
     updated = salted_join(known, stated, _KEY, "left_anti").unionByName(stated)
-    output.replace_tables(
-        {
-            f"{factor.table}.parquet": updated.where(F.col("measure") == factor.name).select(
-                TICKER, "period", F.col("amount").alias(factor.value)
-            )
-            for factor in ITEMS.values()
-        }
-    )
+    copies = {
+        f"{factor.table}.parquet": updated.where(F.col("measure") == factor.name).select(
+            TICKER, "period", F.col("amount").alias(factor.value)
+        )
+        for factor in ITEMS.values()
+    }
+    output.replace_tables(copies | {"figures_set_aside": filled.where(F.isnotnull("reason"))})
 
     before = known.groupBy(*_KEY).agg(
         F.count("*").alias("n_old_rows"),

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from marketmill.runtime import concurrently
 
+_FETCHES = "fetch_id bigint, url string, html string, redirect_url string, fetched_at timestamp_ntz"
 SCHEMAS = {
     "eod_prices": (
         "eod_date date, ticker_symbol string, close double, adj_close double,"
@@ -20,14 +21,18 @@ SCHEMAS = {
     "fiscal_fcf": "ticker_symbol string, period string, free_cash_flow double",
     "fiscal_eps": "ticker_symbol string, period string, diluted_eps double",
     "fiscal_net_margin": "ticker_symbol string, period string, net_margin double",
-    "crawl_pages": (
-        "fetch_id bigint, url string, html string, redirect_url string, fetched_at timestamp_ntz"
-    ),
+    "crawl_pages": _FETCHES,
+    "recrawl_pages": _FETCHES,
     "link_lines": "line_id bigint, line_text string",
     "csv_files": (
         "file_id bigint, feed string, sep_char string, quote_char string, escape_char string,"
         " skip_lines int, body string, received_at timestamp_ntz"
     ),
+    "statement_files": (
+        "file_id bigint, charset_name string, sep_char string, quote_char string,"
+        " escape_char string, skip_lines int, body_bytes binary, received_at timestamp_ntz"
+    ),
+    "large_file_blocks": "block_id bigint, block_text string",
     "csv_records": "record_id bigint, sender string, record_text string, sent_at timestamp_ntz",
     "account_entries": (
         "entry_id bigint, account_name string, is_cleared boolean, risk_grade tinyint,"

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.moments import SUMMARY_COLUMNS, pool, sharpe, summarize
 from marketmill.functions.numbers import finite, relative_change
-from marketmill.operators.binding import bind_by_header
 from marketmill.operators.latest import latest
 from marketmill.operators.ordering import lowest_first, ordered
-from marketmill.operators.records import file_faults
 from marketmill.plans.factors import RETURN, TICKER, VALUATION, trailing_earnings, usable_rows
-from marketmill.plans.files.imports import PRICE_HEADERS, PRICES, refuse_bad_files
+from marketmill.plans.files.imports import PRICE_HEADERS, PRICES, bind_sound_files
 from marketmill.plans.prices.quotes import QUOTE_KEY
 from marketmill.plans.prices.upkeep import FILE_PRECEDENCE, lacks_key
 from marketmill.runtime import concurrently
@@ -191,8 +189,7 @@ class PriceFileImport(StreamJob):
         return files.where(F.col("feed") == "prices")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows, refused = refuse_bad_files(bind_by_header(batch, PRICES, PRICE_HEADERS))
-        faults = file_faults(batch)
+        rows, refused, faults = bind_sound_files(batch, PRICES, PRICE_HEADERS)
         concurrently(
             self.output.spark,
             partial(self.table.merge, rows.where(~lacks_key()), FILE_PRECEDENCE),

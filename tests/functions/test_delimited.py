@@ -36,9 +36,10 @@ def test_every_short_record_is_split_as_the_model_splits_it(spark):
     assert evaluate(spark, delimited.split_fields, texts) == [
         delimited_model.split_fields(text) for text in texts
     ]
-    assert evaluate(spark, delimited.split_fields_strictly, texts) == [
-        delimited_model.split_strictly(text) for text in texts
-    ]
+    modes = {"strict": {"strict_quotes": True}, "keep_space": {"keep_leading_space": True}}
+    for mode, settings in modes.items():
+        split = partial(delimited.split_fields, dialect=Dialect(**settings))
+        assert evaluate(spark, split, texts) == list(map(delimited_model.SPLITTERS[mode], texts))
 
 
 @pytest.mark.parametrize("characters", [("|", "'", "^"), ("]", None, "-"), ("\\", "$", None)])
@@ -50,7 +51,7 @@ def test_characters_with_a_meaning_in_patterns_work_in_a_dialect(spark, characte
 
 
 def test_space_before_a_quote_can_be_kept(spark):
-    split = partial(delimited.split_fields, keep_leading_space=True)
+    split = partial(delimited.split_fields, dialect=Dialect(keep_leading_space=True))
     assert_gives(spark, split, {'"x", "y"': ["x", ' "y']})
 
 

@@ -1,4 +1,5 @@
 import datetime
+from collections import defaultdict
 
 import pytest
 
@@ -89,17 +90,20 @@ def test_the_latest_stated_figure_becomes_the_only_row_of_its_period(spark, outp
 
 
 def test_stated_figures_are_compared_with_the_fiscal_tables(spark, tables):
-    received = input_rows(tables, "csv_files")
+    received = list(delimited_model.decoded(input_rows(tables, "statement_files")))
     received.sort(key=lambda file: (file["received_at"], file["file_id"]))
     stated = {
         (statements.ITEMS[item], ticker, period): amount
         for *_, ticker, item, period, amount, _ in delimited_model.statements(received)
-        if item in statements.ITEMS and amount is not None
+        if ticker and item in statements.ITEMS and amount is not None
     }
-    known = {factor: input_rows(tables, factor.table) for factor in FISCAL_FACTORS}
+    known = defaultdict(set)
+    for factor in FISCAL_FACTORS:
+        for row in input_rows(tables, factor.table):
+            known[factor, row["ticker_symbol"], row["period"]].add(row[factor.value])
     expected = []
     for (factor, *key), amount in stated.items():
-        old = {r[factor.value] for r in known[factor] if [r["ticker_symbol"], r["period"]] == key}
+        old = known[factor, *key]
         outcome = "confirmed" if old == {amount} else "restated" if old else "inserted"
         expected.append((factor.name, *key, outcome, amount))
     changes = files.imported_statement_merge(spark, tables)

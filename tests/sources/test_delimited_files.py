@@ -1,11 +1,13 @@
 import random
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from marketmill.functions.delimited import Dialect, OutputDialect
-from marketmill.operators.records import file_faults, file_records
+from marketmill.operators.records import file_records
+from marketmill.plans.files import handling, imports
 from marketmill.sources import delimited
 from tests.support import delimited_model
 from tests.support.frames import assert_same_rows, frame, setting, text_of_files
@@ -17,7 +19,7 @@ def folder_of(tmp_path, **bodies):
     folder = tmp_path / "delivered"
     folder.mkdir()
     for name, body in bodies.items():
-        (folder / name).write_bytes(body.encode())
+        (folder / name).write_bytes(body if isinstance(body, bytes) else body.encode())
     return str(folder)
 
 
@@ -25,11 +27,22 @@ def file_name():
     return F.substring_index("path", "/", -1)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 100], ids=["whole", "in_parts"])
-def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize(
+    "whole_file_bytes, encoding, mode",
+    [
+        (10**6, "utf-8", None),
+        (100, "utf-8", None),
+        (100, "utf-16le", "strict"),
+        (100, "utf-16be", "keep_space"),
+    ],
+)
+def test_a_file_gives_the_same_records_however_it_is_cut(
+    spark, tmp_path, whole_file_bytes, encoding, mode
+):
     rng = random.Random(9)
-    # Random text, so that blocks end inside quotes, escapes and line ends.
-    alphabet = ["a", "é", "😀", ",", ",", '"', "\\", "\n", "\n", "\r\n", "\r"]
+    # Random text, so that blocks end inside quotes, escapes and line ends. In UTF-16 the first
+    # three characters hold the byte of a line feed.
+    alphabet = ["Ċ", "ਅ", "😊", " ", ",", ",", '"', "\\", "\n", "\n", "\r\n", "\r"]
     bodies = {f"noise{n}": "".join(rng.choices(alphabet, k=900)) for n in range(4)}
     bodies["long_field"] = '12" preamble\n"' + "line\n" * 300 + '",end\nlast'
     bodies["never_closed"] = 'preamble\nfirst\n"' + "line\n" * 300
@@ -38,22 +51,84 @@ def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, whole_
 
     records, faults = [], []
     for name, body in bodies.items():
-        dialect = {"sep_char": ",", "quote_char": '"', "escape_char": "\\"}
+        dialect = {"sep_char": ",", "quote_char": '"', "escape_char": "\\", "quote_mode": mode}
         status, read = delimited_model.read_file({**dialect, "skip_lines": 1, "body": body})
         records += [(name, number, fields) for number, (fields, _) in enumerate(read, 1)]
         faults += [(name, len(read) + 1)] * (status == "cut_off")
 
     with setting(spark, SMALL_BLOCKS):
-        folder = folder_of(tmp_path, **bodies)
-        files = delimited.read_files(spark, folder, skip_lines=1, whole_file_bytes=whole_file_bytes)
+        folder = folder_of(tmp_path, **{n: body.encode(encoding) for n, body in bodies.items()})
+        dialect = Dialect(strict_quotes=mode == "strict", keep_leading_space=mode == "keep_space")
+        files = delimited.read_files(spark, folder, dialect, 1, whole_file_bytes, encoding)
     assert (files.count() > 2 * len(bodies)) == (whole_file_bytes == 100)
     assert_same_rows(file_records(files).select(file_name(), "record_no", "fields"), records)
-    assert_same_rows(file_faults(files).select(file_name(), "record_no"), faults)
+    cut_off = file_records(files, with_faults=True).where("status IS NOT NULL")
+    assert_same_rows(cut_off.select(file_name(), "record_no"), faults)
     headers = file_records(files, read_header=lambda fields: fields).select(file_name(), "header")
     first = {name: fields for name, number, fields in records if number == 1}
     assert_same_rows(headers, [(name, first[name]) for name, number, _ in records if number > 1])
 
 
+def test_rows_schemas_faults_and_audits_are_equal_at_every_threshold(spark, tmp_path, output):
+    preamble = 'a 12" line of the preamble\r\n' * 50
+    body = preamble + "name,num\n" + "".join(f'"a\nb",{n}\n' for n in range(200)) + "ragged\n"
+    folder = folder_of(
+        tmp_path,
+        sound=body,
+        with_mark="\ufeff" + body,
+        cut_off=body + '"open',
+        only_preamble=preamble,
+        empty="",
+        invalid=body.encode() + b"\xff",
+        _hidden=body,
+        _SUCCESS="",
+    )
+    results = []
+    for threshold in (10**6, 2000, 0):
+        with setting(spark, SMALL_BLOCKS):
+            files = delimited.read_files(spark, folder, skip_lines=50, whole_file_bytes=threshold)
+        records = handling.read_records(files, output)
+        tables = records, output.read_table("faults"), handling.audit_files(files)
+        results.append([table.toArrow() for table in tables])
+    for tables in results[1:]:
+        for table, expected in zip(tables, results[0]):
+            assert table.schema.types == expected.schema.types
+            assert_same_rows(table, expected)
+
+    audit = {row["path"].rpartition("/")[2]: row for row in results[0][2].to_pylist()}
+    assert {name: (row["status"], row["n_records"]) for name, row in audit.items()} == {
+        "sound": ("ok", 202),
+        "with_mark": ("ok", 202),
+        "cut_off": ("cut_off", 202),
+        "only_preamble": ("empty", 0),
+        "empty": ("empty", 0),
+        "invalid": ("undecodable", 0),
+        "_hidden": ("hidden", 0),
+    }
+    assert (audit["sound"]["n_ragged"], audit["sound"]["n_multiline"]) == (1, 200)
+    assert audit["sound"]["copy_of"] or audit["with_mark"]["copy_of"]
+    assert sorted(results[0][1]["status"].to_pylist()) == ["cut_off", "hidden", "undecodable"]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "in_parts"])
+@pytest.mark.parametrize(
+    "encoding, data",
+    [
+        ("UTF-8", b"\xef\xbb\xbfname,num\n\xe2\x82\xac,1"),
+        ("windows-1252", b"name,num\r\x80,1\r"),
+        ("UTF-16LE", b"\xff\xfen\0a\0m\0e\0,\0n\0u\0m\0\n\0\xac\x20,\x001\0\n\0"),
+    ],
+)
+def test_the_first_column_survives_a_byte_order_mark_in_any_encoding(
+    spark, tmp_path, output, encoding, data, whole_file_bytes
+):
+    folder = folder_of(tmp_path, orders=data)
+    files = delimited.read_files(spark, folder, Dialect(), 0, whole_file_bytes, encoding)
+    assert_same_rows(imports.import_orders(files, output).select("name", "num"), [("€", 1)])
+    regular = delimited.read_csv(spark, folder, "a string, b int", header=True, encoding=encoding)
+    assert_same_rows(regular, [("€", 1)])
+
+
 def test_lines_are_numbered_in_file_order_across_blocks(spark, tmp_path):
     lines = [f"line {n}" if n % 9 else "" for n in range(1, 400)]
     with setting(spark, SMALL_BLOCKS):
@@ -94,3 +169,18 @@ def test_an_export_quotes_every_field_and_trims_none(spark, output, header):
     delimited.export_table(rows, output, "export", header, names={"a.1": "size"})
     expected = '"size","b","b"\n' * header + '" 5"" \\ ","","false"\n'
     assert text_of_files(output.path_of("export")) == expected
+
+
+@pytest.mark.parametrize(
+    "dialect, header, record",
+    [
+        (OutputDialect("\t", "'", "\\", "\r\n"), "'n'\t'text'\r\n", "'{}'\t'é\\'\"\\\\'\r\n"),
+        (OutputDialect(quote=None, escape=None), "n,text\n", "{},é'\"\\\n"),
+    ],
+)
+def test_every_exported_file_starts_with_the_header(spark, output, dialect, header, record):
+    rows = spark.range(3, numPartitions=3).toDF("n").withColumn("text", F.lit("é'\"\\"))
+    delimited.export_table(rows.where("n > 0"), output, "export", dialect=dialect)
+    files = sorted(Path(output.path_of("export")).glob("part-*"))
+    expected = [header, header + record.format(1), header + record.format(2)]
+    assert [file.read_bytes().decode() for file in files] == expected

@@ -1,13 +1,16 @@
 """Delimited files read one character at a time, as a check on the patterns."""
 
+import contextlib
 import datetime
 import re
 from collections import defaultdict
+from functools import partial
 
 CONTROL = "".join(map(chr, range(33)))
+CHARSETS = ("utf-8", "utf-16le", "utf-16be", "iso-8859-1", "windows-1252")
 
 
-def split_fields(text, separator=",", quote='"', escape="\\"):
+def split_fields(text, separator=",", quote='"', escape="\\", space=" \t\n\v\f\r"):
     if text is None:
         return None
     fields, value, start, is_open, at = [], [], 0, False, 0
@@ -19,7 +22,7 @@ def split_fields(text, separator=",", quote='"', escape="\\"):
             at += 1
         elif char == quote:
             is_open = not is_open
-            if is_open and not text[start:at].strip(" \t\n\v\f\r"):
+            if is_open and not text[start:at].strip(space):
                 value = []
             elif is_open or following not in ("", separator):
                 value.append(char)
@@ -32,24 +35,31 @@ def split_fields(text, separator=",", quote='"', escape="\\"):
     return None if is_open else [*fields, "".join(value)]
 
 
-def split_strictly(text):
+def split_strictly(text, separator=",", quote='"', escape="\\"):
     if text is None:
         return None
     fields, is_open, rest = [""], False, list(reversed(text))
     while rest:
         char = rest.pop()
         if not is_open:
-            is_open = char == '"'
-            fields += [""] * (char == ",")
-        elif char + "".join(rest[-1:]) in ('""', '\\"', "\\\\"):
+            is_open = char == quote
+            fields += [""] * (char == separator)
+        elif (char, *rest[-1:]) in ((quote, quote), (escape, quote), (escape, escape)):
             fields[-1] += rest.pop()
-        elif char == '"':
+        elif char == quote:
             is_open = False
-        elif char != "\\":
+        elif char != escape:
             fields[-1] += char
     return None if is_open else fields
 
 
+SPLITTERS = {
+    None: split_fields,
+    "strict": split_strictly,
+    "keep_space": partial(split_fields, space=""),
+}
+
+
 def read_file(file):
     """A file's status, and each record's fields and raw text."""
     dialect = [file["sep_char"], file["quote_char"], file["escape_char"]]
@@ -64,7 +74,7 @@ def read_file(file):
     records, pending = [], []
     for line in lines[max(file["skip_lines"], 0) :]:
         pending.append(line)
-        if (fields := split_fields("\n".join(pending), *dialect)) is not None:
+        if (fields := SPLITTERS[file.get("quote_mode")]("\n".join(pending), *dialect)) is not None:
             records.append((fields, "\n".join(pending)))
             pending = []
     return "cut_off" if pending else "ok" if records else "empty", records
@@ -78,6 +88,38 @@ def read_files(files):
     return [(f["file_id"], n, fields) for f in files for n, fields in enumerate(records_of(f), 1)]
 
 
+def decoded(files):
+    for file in files:
+        name, body = file["charset_name"] or "", None
+        if name.encode().lower().decode() in CHARSETS and file["body_bytes"] is not None:
+            with contextlib.suppress(UnicodeDecodeError):
+                body = file["body_bytes"].decode(name).removeprefix("\ufeff")
+        yield {**file, "feed": "statements", "body": body}
+
+
+def read_encoded_files(files):
+    return read_files(decoded(files))
+
+
+def read_in_quote_modes(files):
+    for mode in ("strict", "keep_space"):
+        records = read_files({**file, "quote_mode": mode} for file in decoded(files))
+        yield from ((mode, *record) for record in records)
+
+
+def contacts(blocks):
+    text = "".join(block["block_text"] for block in sorted(blocks, key=lambda b: b["block_id"]))
+    lines, records, is_open = re.split("\r\n|\r|\n", text)[2:], [], False
+    for line in lines[: -1 if lines[-1] == "" else None]:
+        if is_open:
+            records[-1].append(line)
+        else:
+            records.append([line])
+        is_open ^= re.sub(r'\\["\\]', "", line).count('"') % 2 == 1
+    for number, record in enumerate(records[1 : -1 if is_open else None], 2):
+        yield number, *(split_fields("\n".join(record)) + [None] * 3)[:4]
+
+
 def audit(files):
     first = {}
     for file in sorted(files, key=lambda file: file["file_id"]):

@@ -163,6 +163,24 @@ def crawl_pages(rng):
         yield fetch_id, url, _sometimes(rng, html, None), redirect, _moment(rng)
 
 
+def recrawl_pages(rng):
+    pages = []
+    for number in range(0, 70, 2):
+        new_page, new_document = f"http://new.example/org/c{number}", f"{SITE}/v2/c{number}.js"
+        dead_ends = (f"{SITE}/moved/{number % 30}", f"{SITE}/company/c{number}", f"{SITE}/gone")
+        target = _sometimes(rng, new_page, "http://new.example/org/c0", *dead_ends, rate=0.4)
+        relative = '<div id=col3><a href="data.js">JSON</a><a href="./data.js">JSON</a></div>'
+        pages += [
+            (f"{SITE}/company/c{number}", rng.choice([None, "<p>Moved"]), target),
+            (new_page, rng.choice([relative, _company_page(rng, number)]), None),
+            (f"http://api.startups.example/c{number // 2}.js", None, new_document),
+            (new_document, _document(rng, number), _sometimes(rng, None, new_document, rate=0.1)),
+        ]
+    pages.append(("http://new.example/org/data.js", None, f"{SITE}/v2/c4.js"))
+    for fetch_id, page in enumerate(pages):
+        yield fetch_id, *page, _sometimes(rng, START + datetime.timedelta(60), _moment(rng))
+
+
 def link_lines(rng):
     for line_id in range(120):
         url = f"http://api.startups.example/c{_sometimes(rng, rng.randrange(100), 0, rate=0.33)}.js"
@@ -215,6 +233,35 @@ def csv_files(rng):
         yield file_id, feed, separator, quote, escape, skipped, body, _moment(rng)
 
 
+def statement_files(rng):
+    charsets = ["UTF-8", "utf-16LE", "UTF-16BE", "iso-8859-1", "Windows-1252"]
+    for file_id in range(120):
+        separator, quote, escape = _sometimes(
+            rng, (",", '"', "\\"), (";", None, "\\"), ("é", "'", None), (",", ",", None), rate=0.3
+        )
+        marks = [quote or ""] * 3 + [f" {quote}", ""]
+        lines = [
+            separator.join(rng.choice(marks) + text + marks[0] for text in fields)
+            for fields in _delimited_lines(rng, "statements")
+        ]
+        alphabet = ["a", " ", "\n", "\r", "€", "😊", "\ufeff", "\ufffe", separator, marks[0], "\\"]
+        text = rng.choice(["", "\ufeff"]) + "\r\n".join([*lines, _noise(rng, alphabet, 30)])
+        charset = rng.choice(charsets)
+        data = text.encode(charset, "ignore")
+        data += _sometimes(rng, b"", b"\x81", b"\xd8\xd8", b"\xed\xa0\x80", rate=0.2)
+        name = _sometimes(rng, charset, None, "UTF-8 ", "utf-16", "ıso-8859-1", rate=0.1)
+        body = _sometimes(rng, data, None, b"")
+        yield file_id, name, separator, quote, escape, _sometimes(rng, 0, 1), body, _moment(rng)
+
+
+def large_file_blocks(rng):
+    noise = "".join(rng.choices(["a", "é", ",", ",", '"', "\\", "\r\n", "\n", "\r"], k=4000))
+    text = f'\ufeffa 12" preamble\r\n\r\nname,address,email,notes\r\n{noise}'
+    edges = [0, *sorted(rng.choices(range(len(text)), k=900)), len(text)]
+    for number, (start, end) in enumerate(zip(edges, edges[1:])):
+        yield 150 * number - 500, text[start:end]
+
+
 def csv_records(rng):
     for record_id in range(400):
         num = rng.choice(["5", " -7", "", "x", "2147483647"])
@@ -269,6 +316,7 @@ def pages(rng):
 
 def write_odd_tables(folder, seed=0):
     makers = (eod_prices, crawl_pages, link_lines, csv_files, csv_records, account_entries)
+    makers += (statement_files, large_file_blocks, recrawl_pages)
     tables = {make.__name__: make for make in (*makers, key_inserts, key_lookups, documents, pages)}
     tables |= {f"fiscal_{name}": fiscal for name in ("revenue", "fcf", "eps", "net_margin")}
     for name, make in tables.items():
