@@ -73,34 +73,35 @@ def merge_load(load: DataFrame, load_name: str, output: OutputFolder) -> DataFra
     return table.read()
 
 
-def merge_imported(imported: DataFrame, output: OutputFolder) -> DataFrame:
-    """Apply a second source's complete quotes to the price table and report each outcome.
+def newest_imported(imported: DataFrame) -> DataFrame:
+    """Of a second source's complete quotes for a key, the last one of the latest file."""
+    complete = imported.dropna(subset=[*QUOTE_KEY, "close", "adj_close"])
+    return latest(complete, QUOTE_KEY, FILE_PRECEDENCE)
+
 
-    Of several quotes for a key, the last one of the latest file counts. An inserted or updated row
-    is stamped with its file's time of receipt. The report replaces ``price_changes``.
+def price_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Whether each incoming quote is ``inserted``, ``updated`` or ``unchanged``, with old prices.
+
+    ``loaded_at`` is its file's time of receipt, or that of the stored quote if this is later.
     """
-    table = price_table(output)
-    complete = imported.dropna(subset=[*QUOTE_KEY, "close", "adj_close"])
-    incoming = materialize(latest(complete, QUOTE_KEY, FILE_PRECEDENCE))
-    table.recover()
-    stored = table.read_partitions_of(incoming).withColumnsRenamed(
-        {"close": "old_close", "adj_close": "old_adj_close"}
-    )
-    is_same = (F.col("close") == F.col("old_close")) & (
-        F.col("adj_close") == F.col("old_adj_close")
-    )
-    outcome = (
-        F.when(F.isnull("loaded_at"), "inserted").when(is_same, "unchanged").otherwise("updated")
-    )
-    compared = incoming.join(stored, list(QUOTE_KEY), "left").select(
+    stored = stored.withColumnsRenamed({"close": "old_close", "adj_close": "old_adj_close"})
+    is_same = F.expr("close = old_close AND adj_close = old_adj_close")
+    outcome = F.when(F.isnull("loaded_at"), "inserted").when(is_same, "unchanged")
+    return incoming.join(stored, list(QUOTE_KEY), "left").select(
         *QUOTE_KEY,
-        outcome.alias("outcome"),
+        outcome.otherwise("updated").alias("outcome"),
         "close",
         "adj_close",
         "old_close",
         "old_adj_close",
         F.greatest("received_at", "loaded_at").alias("loaded_at"),
     )
+
+
+def merge_imported(imported: DataFrame, output: OutputFolder) -> DataFrame:
+    """Apply a second source's newest quotes to the price table, and replace ``price_changes``."""
+    table, incoming = price_table(output), materialize(newest_imported(imported))
+    compared = price_changes(incoming, table.read_partitions_of(incoming))
     changes = output.replace_table("price_changes", compared)
     table.upsert(changes.where(F.col("outcome") != "unchanged"))
     return changes.drop("loaded_at")
@@ -117,7 +118,6 @@ def refresh_scores(history: DataFrame, load: DataFrame, output: OutputFolder) ->
     loaded = materialize(per_ticker.agg(F.count("*").alias("n_new_rows")))
     series = factors.validated(history, RETURN).drop("close")
     concerned = materialize(salted_join(series, loaded, TICKER, "left_semi"))
-    table.recover()
     old = table.read_partitions_of(loaded).select(
         TICKER, F.col("sharpe_ratio").alias("old_sharpe_ratio")
     )

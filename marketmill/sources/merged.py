@@ -1,9 +1,9 @@
-"""A partitioned Parquet table that takes inserts, updates and deletes."""
+"""A partitioned table that takes inserts, updates and deletes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,11 @@ from marketmill import filesystem
 from marketmill.operators.latest import latest
 from marketmill.runtime import materialize
 from marketmill.sources.output import OutputFolder
+from marketmill.sources.versions import IS_DELETED, VersionedTable
 
 log = logging.getLogger(__name__)
 
-PART = "part"
+PART = "_part"
 BUCKETS_SETTING = "spark.marketmill.tableBuckets"
 DEFAULT_BUCKETS = 8
 
@@ -31,7 +32,8 @@ def hash_bucket(output: OutputFolder, *key: str) -> Column:
     recorded in the output folder when it is first needed, and holds there from then on.
     """
     spark = output.spark
-    recorded = _numbers_after(_BUCKETS_MARKER, filesystem.child_names(spark, output.path))
+    markers = filesystem.matching_names(spark, output.path, f"{_BUCKETS_MARKER}*")
+    recorded = (int(name.removeprefix(_BUCKETS_MARKER)) for name in markers)
     buckets = min(recorded, default=int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
     if buckets < 1:
         raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
@@ -39,10 +41,6 @@ def hash_bucket(output: OutputFolder, *key: str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-def _numbers_after(prefix: str, names: Iterable[str]) -> set[int]:
-    return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
-
 def calendar_month(day: str) -> Column:
     """A partitioning by month, as numbers like 201203."""
     return F.year(day) * 100 + F.month(day)
@@ -50,12 +48,12 @@ def calendar_month(day: str) -> Column:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table of which a change rewrites only the partitions that it touches.
+    """A table of which a change writes only the rows that it brings.
 
-    ``partition`` is a non-null integer computed from the key. The table is plain Parquet that any
-    tool can read. New partition contents are first completed in ``<name>_staged`` and only then
-    copied over the old ones, so a writer that stops halfway loses nothing: the next change
-    finishes the copy first. There must be one writer at a time.
+    Each change is a version of a :class:`~marketmill.sources.versions.VersionedTable`, which is
+    resolved on reading and compacted now and then. ``partition`` is a non-null integer computed
+    from the key, by which a job reads just the part of the table that concerns it. There must be
+    one writer at a time.
     """
 
     output: OutputFolder
@@ -66,108 +64,55 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        return self._read(self.name).drop(PART)
+        return self._read().drop(PART)
 
     def read_partitions_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``keys`` fall in."""
-        return self._read_partitions(self._partitions_of(keys))
+        parts = [part for (part,) in keys.select(self.partition).distinct().collect()]
+        return self._read().where(F.col(PART).isin(parts)).drop(PART)
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table anew."""
-        self.recover()
-        self._write(self._laid_out(rows), self.name, "static")
+        self.output.replace_table(self.name, self._placed(rows).limit(0), partition_by=[PART])
+        self.upsert(rows)
 
     def merge(self, rows: DataFrame, precedence: Sequence[str]) -> None:
         """Keep each key's greatest row by ``precedence``, among the stored and the given ones.
 
         The outcome depends neither on the order of merges nor on repeating one.
         """
-
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            # A key occurs twice at most, so one shuffle both finds the winners and lays them out.
-            ranges = self._placed(old.union(new)).repartitionByRange(PART, *self.key)
-            return latest(ranges, [PART, *self.key], precedence)
-
-        self._change(latest(rows.select(*self._columns()), self.key, precedence), None, combine)
+        columns = StructType.fromDDL(self.schema).names
+        new = latest(rows.select(*columns), self.key, precedence)
+        if self._versions.last_version():
+            new = materialize(new)
+            rank = F.struct(*precedence, *(c for c in columns if c not in (*self.key, *precedence)))
+            old = self.read_partitions_of(new).select(*self.key, rank.alias("_old"))
+            wins = F.isnull("_old") | (rank > F.col("_old"))
+            new = new.join(old, list(self.key), "left").where(wins)
+        self.upsert(new)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys.
 
         ``keys`` lists the keys to replace, if some of them are to be left without rows.
         """
+        change = self._placed(rows).withColumn(IS_DELETED, F.lit(False))
+        if keys is not None:
+            deleted = self._placed(keys, self.key).distinct().withColumn(IS_DELETED, F.lit(True))
+            change = change.unionByName(deleted, allowMissingColumns=True)
+        version = self._versions.last_version() + 1
+        self._versions.append(change, version)
+        log.info("Stored version %d of the table %s", version, self.name)
 
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            replaced = (new if keys is None else keys).select(*self.key).distinct()
-            return self._laid_out(old.join(replaced, list(self.key), "left_anti").unionByName(new))
-
-        self._change(rows.select(*self._columns()), keys, combine)
+    @property
+    def _versions(self) -> VersionedTable:
+        path = self.output.path_of(self.name)
+        return VersionedTable(self.output.spark, path, [PART, *self.key], [PART])
 
-    def recover(self) -> None:
-        """Finish a change that was staged completely but not copied completely."""
-        markers = self._children(self._staged)
-        if "_READY" in markers and "_APPLIED" not in markers:
-            log.warning("Finishing an interrupted change of the table %s", self.name)
-            self._apply_staged()
+    def _placed(self, rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+        fields = (f for f in StructType.fromDDL(self.schema) if only is None or f.name in only)
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in fields))
+        return typed.withColumn(PART, self.partition.cast("int"))
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.name}_staged"
-
-    def _change(
-        self,
-        rows: DataFrame,
-        keys: DataFrame | None,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        self.recover()
-        if not self._stored_partitions(self.name):
-            self._write(self._laid_out(rows), self.name, "dynamic")
-            return
-        rows = materialize(rows)
-        touched = self._partitions_of(rows if keys is None else keys)
-        if not touched:
-            return
-        self._write(combine(self._read_partitions(touched), rows), self._staged, "static")
-        for emptied in touched - self._stored_partitions(self._staged):
-            self._mark(f"_EMPTY-{emptied}")
-        self._mark("_READY")
-        self._apply_staged()
-        log.info("Rewrote %d partitions of the table %s", len(touched), self.name)
-
-    def _apply_staged(self) -> None:
-        staged = self._read(self._staged)
-        self._write(staged, self.name, "dynamic")
-        for emptied in _numbers_after("_EMPTY-", self._children(self._staged)):
-            self.output.replace_table(f"{self.name}/{PART}={emptied}", staged.drop(PART).limit(0))
-        self._mark("_APPLIED")
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns(), self.partition.alias(PART))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return self._placed(rows).hint("rebalance", PART).sortWithinPartitions(PART, *self.key)
-
-    def _write(self, rows: DataFrame, name: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(PART).parquet(self.output.path_of(name))
-
-    def _read(self, name: str) -> DataFrame:
-        return self.output.read_or_empty(name, f"{self.schema}, {PART} int")
-
-    def _read_partitions(self, parts: set[int]) -> DataFrame:
-        return self._read(self.name).where(F.col(PART).isin(*parts)).drop(PART)
-
-    def _partitions_of(self, keys: DataFrame) -> set[int]:
-        return {part for (part,) in keys.select(self.partition).distinct().collect()}
-
-    def _children(self, name: str) -> list[str]:
-        return filesystem.child_names(self.output.spark, self.output.path_of(name))
-
-    def _stored_partitions(self, name: str) -> set[int]:
-        return _numbers_after(f"{PART}=", self._children(name))
-
-    def _mark(self, marker: str) -> None:
-        filesystem.touch(self.output.spark, self.output.path_of(f"{self._staged}/{marker}"))
+    def _read(self) -> DataFrame:
+        return self._versions.read(f"{self.schema}, {PART} int")

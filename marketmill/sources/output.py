@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketmill import filesystem
 from marketmill.runtime import concurrently, constant_rows, scratch_folder
+from marketmill.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ class OutputFolder:
 
     def read_table(self, name: str) -> DataFrame:
         """Read a stored table; it is an error if there is none."""
-        return self.spark.read.parquet(self.path_of(name))
+        return read_stored(self.spark, self.path_of(name))
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Read a table of known schema that may not have been written yet."""
@@ -75,12 +76,20 @@ class OutputFolder:
     def replace_text(
         self, name: str, lines: DataFrame, line_end: str = "\n", partition_by: Sequence[str] = ()
     ) -> None:
-        """Store a single string column as UTF-8 text files."""
+        """Store a single string column as UTF-8 text, in one file per partition."""
         path = self.path_of(name)
-        _replacing(lines, partition_by).text(path, lineSep=line_end)
+        _replacing(lines, partition_by).option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
         log.info("Replaced the text files in %s", path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored, be it plain Parquet or versioned."""
+    if versioned := VersionedTable.found_at(spark, path):
+        rows = versioned.read()
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+    return spark.read.parquet(path)
+
+
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by)

@@ -22,6 +22,7 @@ from marketmill.runtime import materialize, scratch_scope
 from marketmill.sources.catalog import read_stream, read_table
 from marketmill.sources.merged import MergedTable, hash_bucket
 from marketmill.sources.output import OutputFolder
+from marketmill.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -81,23 +82,23 @@ class StreamJob(abc.ABC):
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that grows by one folder per batch. Storing a batch again replaces its folder."""
+    """A table that grows by one version per batch, and is compacted as it does.
+
+    Every batch must be stored, even an empty one. Storing the last batch again replaces it.
+    """
 
     output: OutputFolder
     name: str
     partition_by: Sequence[str] = ()
 
     def store(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        folder = f"{self.name}/batch_id={batch_id}"
-        return self.output.replace_table(folder, rows, partition_by=self.partition_by)
+        """Store a batch's rows with their ``batch_id``, and return them as stored, without it."""
+        labelled = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return self._versions.append(labelled, batch_id + 1).select(*rows.columns)
 
     def before(self, batch_id: int, near: DataFrame) -> DataFrame:
         """The earlier batches' rows in the partitions that ``near`` falls in, with its columns."""
-        schema = f"{near.schema.toNullable().toDDL()}, batch_id bigint"
-        earlier = self.output.read_or_empty(self.name, schema).where(F.col("batch_id") < batch_id)
+        earlier = self._versions.read(near.schema.toNullable().toDDL(), through=batch_id)
         for column in self.partition_by:
             touched = [value for (value,) in near.select(column).distinct().collect()]
             earlier = earlier.where(F.col(column).isin(touched))
@@ -113,3 +114,8 @@ class BatchLog:
         keys = new.select(*key).distinct()
         concerned = salted_join(self.before(batch_id, near=new), keys, key, "left_semi")
         return new.unionByName(materialize(concerned))
+
+    @property
+    def _versions(self) -> VersionedTable:
+        path = self.output.path_of(self.name)
+        return VersionedTable(self.output.spark, path, partition_by=self.partition_by)

@@ -15,7 +15,7 @@ from marketmill.plans.funding.extraction import document_links
 from marketmill.plans.funding.upkeep import funding_table
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.merged import MergedTable
-from marketmill.streaming.batches import BatchLog, StreamJob
+from marketmill.streaming.batches import StreamJob
 
 _VERSION = "fetch_id bigint, fetched_at timestamp_ntz"
 _YEAR = ["currency_code", "funded_year"]
@@ -29,9 +29,10 @@ class FundingTotals(StreamJob):
     """Keeps ``funding_rounds`` and ``funding_totals`` current as documents are fetched.
 
     ``document_versions`` names the fetch that each document's rounds come from, so an older fetch
-    that arrives late is not even parsed. What a current document loses goes to
-    ``rejected_fetches``. A company lies in one bucket of the funding table, so the totals are sums
-    of subtotals per bucket, and a batch reads only the buckets that it changes.
+    that arrives late is not even parsed. What a current document loses stands in
+    ``rejected_fetches`` until a newer fetch replaces it. A company lies in one bucket of the
+    funding table, so the totals are sums of subtotals per bucket, and a batch reads only the
+    buckets that it changes.
     """
 
     name = "funding_totals"
@@ -42,6 +43,12 @@ class FundingTotals(StreamJob):
         """The fetch that is current for each document."""
         return self.bucketed_table("document_versions", f"json_url string, {_VERSION}", "json_url")
 
+    @property
+    def rejects(self) -> MergedTable:
+        """The current documents that are invalid, and the rounds that current documents lose."""
+        schema = "json_url string, fetch_id bigint, round_no int, reason string, raw_text string"
+        return self.bucketed_table("rejected_fetches", schema, "json_url")
+
     @property
     def subtotals(self) -> MergedTable:
         """The totals of each bucket of the funding table."""
@@ -62,7 +69,7 @@ class FundingTotals(StreamJob):
         concurrently(
             self.output.spark,
             partial(self._replace_rounds, parsed, batch_id),
-            partial(BatchLog(self.output, "rejected_fetches").store, rejects, batch_id),
+            partial(self.rejects.upsert, rejects, keys=parsed),
             partial(self.versions.upsert, parsed),
         )
 
@@ -70,7 +77,6 @@ class FundingTotals(StreamJob):
         newest = latest(batch, ["json_url"], FETCH_ORDER)
         if batch_id == 0:
             return newest
-        self.versions.recover()
         version = F.struct(*FETCH_ORDER)
         known = self.versions.read_partitions_of(batch).select("json_url", version.alias("known"))
         # An equal version passes too: it is this very batch, being repeated after a stop.
@@ -142,7 +148,6 @@ class LinkResolution(StreamJob):
         counts = arrived.where(F.isnull("line_id"))
         self.fetched_urls.upsert(counts)
 
-        self.table.recover()
         nearby = self.table.read_partitions_of(counts)
         outdated = salted_join(nearby, counts, "json_url", "left_semi")
         lines = (rows.select("line_id", "json_url") for rows in (arrived, outdated))

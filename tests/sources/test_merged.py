@@ -1,10 +1,13 @@
-import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketmill import filesystem
+from marketmill.sources import versions
 from marketmill.sources.merged import BUCKETS_SETTING, MergedTable, hash_bucket
+from marketmill.streaming.batches import BatchLog
 from tests.support.frames import assert_same_rows, frame, setting
 
 SCHEMA = "k int, version int, x string"
@@ -17,53 +20,84 @@ class Stop(Exception):
 
 @pytest.fixture
 def table(spark, output):
-    merged = MergedTable(output, "rows", SCHEMA, ["k"], F.expr("int(k div 10)"))
+    merged = MergedTable(output, "rows", SCHEMA, ["k"], F.expr("k div 10"))
     merged.replace(frame(spark, SCHEMA, STORED))
     return merged
 
 
-def files_of(table, part):
-    return sorted(Path(table.output.path_of(f"rows/part={part}")).glob("part-*"))
+@pytest.fixture
+def early_compaction(monkeypatch):
+    monkeypatch.setattr(versions, "FAN_IN", 2)
+
+
+def rows_written_by(output, change):
+    before = set(Path(output.path).rglob("part-*.parquet"))
+    change()
+    after = set(Path(output.path).rglob("part-*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in after - before)
 
 
-def test_a_merge_keeps_the_newest_rows_and_leaves_other_partitions_alone(spark, table):
-    untouched = files_of(table, 1)
-    for _ in range(2):
-        table.merge(frame(spark, SCHEMA, [(1, 2, None), (2, 4, "late"), (35, 1, "e")]), ["version"])
+def test_a_merge_keeps_the_newest_rows_and_writes_only_those(spark, table, output):
+    load = frame(spark, SCHEMA, [(1, 2, None), (2, 4, "late"), (35, 1, "e")])
+    for n_new in (2, 0):
+        assert rows_written_by(output, lambda: table.merge(load, ["version"])) == n_new
         assert_same_rows(table.read(), [(1, 2, None), *STORED[1:], (35, 1, "e")])
-    assert files_of(table, 1) == untouched
 
 
-def test_an_upsert_can_empty_a_partition(spark, table):
+def test_forty_keys_into_a_large_table_write_forty_rows(spark, output):
+    table = MergedTable(output, "rows", SCHEMA, ["k"], hash_bucket(output, "k"))
+    table.replace(spark.range(100_000).selectExpr("id AS k", "1 AS version", "'old' AS x"))
+    load = frame(spark, SCHEMA, [(key * 2500, 2, "new") for key in range(40)])
+    assert rows_written_by(output, lambda: table.upsert(load)) == 40
+    assert_same_rows(output.read_table("rows").groupBy("x").count(), [("old", 99_960), ("new", 40)])
+
+
+def test_an_upsert_can_empty_a_partition_and_a_replacement_everything(spark, table):
     keys = frame(spark, "k int", [(2,), (11,)])
-    table.upsert(frame(spark, SCHEMA, [(2, 0, "older")]), keys)
-    assert_same_rows(table.read(), [(1, 1, "a"), (2, 0, "older"), (21, 1, "d")])
-    table.upsert(frame(spark, SCHEMA, []), frame(spark, "k int", [(21,)]))
+    table.upsert(frame(spark, SCHEMA, [(2, 0, "older"), (2, 0, "twice")]), keys)
+    assert_same_rows(table.read(), [(1, 1, "a"), (2, 0, "older"), (2, 0, "twice"), (21, 1, "d")])
+    table.upsert(frame(spark, SCHEMA, []), frame(spark, "k int", [(21,), (2,)]))
     table.upsert(frame(spark, SCHEMA, []))
-    assert_same_rows(table.read(), [(1, 1, "a"), (2, 0, "older")])
-
+    assert_same_rows(table.read(), [(1, 1, "a")])
+    table.replace(frame(spark, SCHEMA, [(7, 1, "anew")]))
+    assert_same_rows(table.read(), [(7, 1, "anew")])
 
-def test_a_stop_while_a_partition_is_being_swapped_loses_nothing(spark, table, monkeypatch):
-    def stop_after_removing_the_old_partition(_):
-        shutil.rmtree(table.output.path_of("rows/part=0"))
-        raise Stop
 
-    with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(MergedTable, "_apply_staged", stop_after_removing_the_old_partition)
-        table.upsert(frame(spark, SCHEMA, [(3, 1, "new")]))
-    table.upsert(frame(spark, SCHEMA, [(22, 1, "next")]))
-    assert_same_rows(table.read(), [*STORED, (3, 1, "new"), (22, 1, "next")])
+def test_compaction_keeps_updates_and_deletions(spark, table, output, early_compaction):
+    expected = {row[0]: row for row in STORED}
+    for step, (kept, deleted) in enumerate([(3, 1), (1, 2), (12, 3), (2, 11), (3, 12), (5, 1)]):
+        expected[kept] = (kept, step, "new")
+        del expected[deleted]
+        keys = frame(spark, "k int", [(kept,), (deleted,)])
+        table.upsert(frame(spark, SCHEMA, [expected[kept]]), keys)
+        assert_same_rows(table.read(), expected.values())
+    assert_same_rows(output.read_table("rows"), expected.values())
+    assert_same_rows(table.read_partitions_of(frame(spark, "k int", [(29,)])), [(21, 1, "d")])
+    assert len(list(Path(output.path).rglob("slot=*"))) == 3
 
 
-def test_a_change_that_was_not_staged_completely_is_ignored(spark, table, monkeypatch):
+def test_a_version_that_was_not_completed_is_ignored(spark, table, monkeypatch, early_compaction):
     def stop(*_):
         raise Stop
 
     with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(MergedTable, "_mark", stop)
-        table.upsert(frame(spark, SCHEMA, [(3, 1, "new")]))
-    table.recover()
+        patched.setattr(filesystem, "touch", stop)
+        table.upsert(frame(spark, SCHEMA, [(3, 1, "lost")]))
     assert_same_rows(table.read(), STORED)
+    table.upsert(frame(spark, SCHEMA, [(22, 1, "next")]))
+    assert_same_rows(table.read(), [*STORED, (22, 1, "next")])
+
+
+def test_a_log_is_compacted_and_a_repeated_batch_counts_once(spark, output, early_compaction):
+    log = BatchLog(output, "log", ["month"])
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        rows = [(batch_id, batch_id % 2)] if batch_id != 2 else []
+        batch = frame(spark, "x int, month int", rows)
+        assert_same_rows(log.store(batch, batch_id), rows)
+    assert_same_rows(log.before(6, near=batch), [(0, 0), (4, 0)])
+    logged = output.read_table("log").select("x", "batch_id")
+    assert_same_rows(logged, [(n, n) for n in (0, 1, 3, 4, 5, 6)])
+    assert len(list(Path(output.path).rglob("slot=*"))) == 3
 
 
 def test_a_table_keeps_the_number_of_buckets_that_it_was_started_with(spark, output):
@@ -73,4 +107,4 @@ def test_a_table_keeps_the_number_of_buckets_that_it_was_started_with(spark, out
         rows = [(key, version, "x") for key in range(40)]
         table.upsert(frame(spark, SCHEMA, rows))
     assert_same_rows(table.read(), rows)
-    assert len(list(Path(output.path_of("rows")).glob("part=*"))) == 3
+    assert len({folder.name for folder in Path(output.path).rglob("_part=*")}) == 3

@@ -22,7 +22,7 @@ STORED_TABLES = {
     ReturnScores: ["live_scores"],
     FeedHealth: ["feed_health", "unkeyed_quotes"],
     PriceFileImport: ["file_prices", "refused_price_files", "faulty_price_files"],
-    FundingTotals: ["funding_totals", "funding_rounds"],
+    FundingTotals: ["funding_totals", "funding_rounds", "rejected_fetches"],
     LinkResolution: ["watched_links"],
     OrderImport: ["order_totals", "orders", "rejected_orders"],
 }
