@@ -2,25 +2,30 @@
 
 Tag case does not matter, tags may be left open, comments and scripts hold no elements, and
 entities are decoded. No document tree is built. The markup is cut into pieces at the tags that give
-it structure, and an element's end is found by following which elements are open. The work is linear
-in the size of the page.
+it structure, and one pass over those follows which elements are open and notes where each ends. A
+step costs as much as the elements are nested deep.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import constant_array, let
+from marketmill.functions.arrays import let
+from marketmill.functions.encodings import as_windows_1252
 from marketmill.functions.text import trim
 
 # Elements whose content is not markup, parts of a table, and other elements that give structure.
-_OPAQUE = ("script", "style", "title", "textarea", "iframe", "template")
+_OPAQUE = (
+    *("script", "style", "title", "textarea", "iframe", "template"),
+    *("noframes", "noembed", "xmp"),
+)
 _CELLS, _ROWS = ("td", "th", "caption"), ("tr", "tbody", "thead", "tfoot")
 _BLOCKS = (
     *("table", "ul", "ol", "li", "dl", "div", "nav", "header", "footer", "main", "section"),
@@ -42,8 +47,9 @@ def _skipping(*names: str) -> str:
     return rf"(?:(?!(?:{'|'.join(names)}) )\S++ )*+"
 
 
-# Open elements are listed innermost first, as in "li ul td table ". With a tag's name put in
-# front, this matches the name and all that the tag closes. The last case closes nothing.
+# Open elements are listed innermost first, as in "li 7ul td table ". An item in the container has
+# the index of its piece after its space. With a tag's name put in front, this matches the name and
+# all that the tag closes. The last case closes nothing.
 _CLOSING_RULES = (
     # A cell or row ends all that is open in its table.
     rf"/?(?:{'|'.join(_CELLS + _ROWS)}) {_skipping('table')}(?=table )",
@@ -57,18 +63,24 @@ _CLOSING_RULES = (
     r"/(?!li )(\S++) " + _skipping(r"\1", "table", *_CELLS) + r"\1 ",
     r"\S*+ ",
 )
-_CLOSED_BY_TAG = rf"\A(?:{'|'.join(_CLOSING_RULES)})"
-# A fold over an array cannot stop early, so it is run over stretches of growing length.
-_STRETCHES = [2, 16, 128, 1024, 8192, 65_536, 524_288, 2**30]
+_CLOSED_BY_TAG = rf"\A(?:{'|'.join(_CLOSING_RULES)})".replace(" ", r" \d*+")
+# A fold copies its array of results at each addition, so it starts a new one every so many pieces.
+_STRETCH = 128
+
+# A drawing, which ends at its end tag or at a tag that cannot be part of it. Only in there can an
+# opaque element be closed by the slash of its own start tag.
+_DRAWINGS = "svg|math"
+_ENDS_DRAWING = rf"<(?:/(?:{_DRAWINGS})|/?(?:{'|'.join(_BLOCKS)}|p|br|span|b|i|img)){_NAME_END}"
+_SELF_CLOSED = rf"{_NAME_END}(?:[\s/]++|{_ATTRIBUTE})*+(?<=/)>"
+_DRAWING = (
+    rf"<(?:{_DRAWINGS})(?:{_SELF_CLOSED}|(?:[^<]++|(?!{_ENDS_DRAWING})(?:{_TAG}|{_COMMENT}|<))*+)"
+)
 
 # Named entities, with those for the lowest and most common characters first.
 _ENTITIES = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda item: item[1])}
 # Some old ones need no semicolon, and some newer names start with one of those.
 _WITHOUT_SEMICOLON = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True))
 _LONGER_NAMES = "|".join(n for n in html5 if re.match(f"(?:{_WITHOUT_SEMICOLON})[^;]", n))
-# Browsers read the numbers of these control characters as codes of Windows-1252.
-_WINDOWS_CHARACTERS = bytes(range(128, 160)).decode("cp1252", "ignore")
-_CONTROL_CHARACTERS = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
 
 
 @dataclass(frozen=True)
@@ -108,109 +120,129 @@ def _up_to(tags: str) -> str:
     return f"(?:[^<]++|(?!<(?:{tags}){_NAME_END}[^>]*+>)(?:{_MARKUP}|<))*+"
 
 
+def _without_empty_opaque(html: Column) -> Column:
+    """Remove tags such as ``<title/>`` from drawings, where they hide nothing."""
+    has_any = rf"(?i)<(?:{'|'.join(_OPAQUE)}){_SELF_CLOSED}"
+    stretch = rf"(?is)\G(?:(?=<(?:{_DRAWINGS}){_NAME_END}){_DRAWING}|{_up_to(_DRAWINGS)})"
+
+    def cleaned(text: Column) -> Column:
+        is_drawing = text.rlike(rf"(?i)\A<(?:{_DRAWINGS}){_NAME_END}")
+        return F.when(is_drawing, F.regexp_replace(text, has_any, "")).otherwise(text)
+
+    def if_needed(page: Column) -> Column:
+        stretches = F.transform(F.regexp_extract_all(page, F.lit(stretch), 0), cleaned)
+        return F.when(page.rlike(has_any), F.array_join(stretches, "")).otherwise(page)
+
+    return let(html, if_needed)
+
+
 def _pieces(html: Column, container: Element) -> Column:
-    """The markup cut before every structural tag, as structs of ``tag`` and ``text``."""
+    """The markup cut before every structural tag."""
     tags = f"/?(?:{'|'.join((*_BLOCKS, *_CELLS, *_ROWS, container.tag))})"
     piece = rf"(?is)\G{_up_to(tags)}({_TAG}{_up_to(tags)})"
-
-    def named(text: Column) -> Column:
-        tag = F.lower(F.regexp_extract(text, r"\A<(/?[^\s/>]++)", 1))
-        return F.struct(tag.alias("tag"), text.alias("text"))
-
-    return F.transform(F.regexp_extract_all(html, F.lit(piece)), named)
+    return F.regexp_extract_all(_without_empty_opaque(html), F.lit(piece))
 
 
-def _indexes(start: Column, end: Column) -> Column:
-    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+def _markup(pieces: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(start, end - 1), lambda index: pieces[index]), "")
 
 
-def _text_between(pieces: Column, start: Column, end: Column) -> Column:
-    return F.array_join(F.transform(_indexes(start, end), lambda i: pieces[i]["text"]), "")
+def _items_ending(open_names: Column, end: Column) -> Column:
+    """The ``start`` and the given ``end`` of each item among some open elements."""
+    starts = F.regexp_extract_all(open_names, F.lit(r" (\d++)")).cast("array<int>")
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), end.alias("end")))
 
 
-def _end_of(pieces: Column, element: Column, start: Column, open_at_start: Column) -> Column:
-    """The index of the first piece after the element that the piece ``element`` opens.
+def _follow(pieces: Column, container: Column) -> Column:
+    """Read from the first piece to the ``end`` of the element that the piece ``container`` opens.
 
-    Reading begins at ``start``, at or before the element, with the given elements open.
+    The result also has the ``items`` that ended on the way, and the elements still ``open``.
     """
-    n_pieces = F.size(pieces)
+    no_items = F.array().cast("array<struct<start: int, end: int>>")
 
-    def state(index: Column, open_names: Column, outside: Column, end: Column) -> Column:
-        fields = {"index": index, "open": open_names, "outside": outside, "end": end}
+    def state(open_names: Column, outside: Column, end: Column, items: Column) -> Column:
+        fields = {"open": open_names, "outside": outside, "end": end, "items": items}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def read_piece(now: Column, index: Column) -> Column:
-        tag = pieces[index]["tag"]
-
-        def after(left_open: Column) -> Column:
-            opens = ~(tag.startswith("/") | tag.isin(*_ROWS))
-            depth = F.octet_length(left_open)
+        def after(tag_and_closed: Column) -> Column:
+            tag = F.substring_index(tag_and_closed, " ", 1)
+            left_open = F.substr(now["open"], F.length(tag_and_closed) - F.length(tag))
+            depth = F.length(now["open"]) + F.length(tag) + 1 - F.length(tag_and_closed)
+            is_stray_cell = tag.isin(*_CELLS) & ~left_open.contains("table ")
+            opens = ~(tag.startswith("/") | tag.isin(*_ROWS) | is_stray_cell)
+            is_over = depth <= now["outside"]
+            number = F.when((tag == "li") & (index > container) & ~is_over, index.cast("string"))
+            ended = F.concat(now["items"], _items_ending(tag_and_closed, index))
             return state(
-                index + 1,
-                F.when(opens, F.concat_ws(" ", tag, left_open)).otherwise(left_open),
-                F.when(index == element, depth).otherwise(now["outside"]),
-                F.when(depth <= now["outside"], index).otherwise(n_pieces),
+                F.concat_ws("", F.when(opens, F.concat(tag, F.lit(" "))), number, left_open),
+                F.when(index == container, depth).otherwise(now["outside"]),
+                F.when(is_over, index).otherwise(now["end"]),
+                F.when(index > container, ended).otherwise(now["items"]),
             )
 
-        left_open = F.regexp_replace(F.concat_ws(" ", tag, now["open"]), _CLOSED_BY_TAG, "")
-        return F.when(index < now["end"], let(left_open, after)).otherwise(now)
+        tag = F.lower(F.regexp_extract(pieces[index], r"\A<(/?[^\s/>]++)", 1))
+        closed = F.regexp_extract(F.concat_ws(" ", tag, now["open"]), _CLOSED_BY_TAG, 0)
+        return F.when(index < now["end"], let(closed, after)).otherwise(now)
+
+    def read_stretch(now: Column, first: Column) -> Column:
+        def with_earlier_items(later: Column) -> Column:
+            return later.withField("items", F.concat(now["items"], later["items"]))
 
-    def read_stretch(now: Column, length: Column) -> Column:
-        stretch = _indexes(now["index"], F.least(now["index"] + length, now["end"]))
-        return F.aggregate(stretch, now, read_piece)
+        indexes = F.sequence(first, F.least(first + _STRETCH, now["end"]) - 1)
+        fresh = now.withField("items", no_items)
+        later = F.aggregate(indexes, fresh, read_piece, with_earlier_items)
+        return F.when(first < now["end"], later).otherwise(now)
 
-    stretches = constant_array(_STRETCHES, "int")
-    initial = state(start, open_at_start, F.lit(-1), n_pieces)
-    return F.aggregate(stretches, initial, read_stretch)["end"]
+    firsts = F.sequence(F.lit(0), F.size(pieces) - 1, F.lit(_STRETCH))
+    return F.aggregate(firsts, state(F.lit(""), F.lit(-1), F.size(pieces), no_items), read_stretch)
 
 
-def _first_element(html: Column, container: Element) -> Column:
-    """The pieces of the first matching element, its start tag included; null if there is none."""
+def _in_first(
+    html: Column, container: Element, read: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """``read`` the pieces, the first matching one's index and its :func:`_follow`; else null."""
 
-    def cut_out(pieces: Column, start: Column) -> Column:
-        end = _end_of(pieces, start, F.lit(0), F.lit(""))
-        return F.when(start >= 0, F.slice(pieces, start + 1, end - start))
+    def at(pieces: Column, start: Column) -> Column:
+        return F.when(start >= 0, let(_follow(pieces, start), lambda end: read(pieces, start, end)))
 
     def search(pieces: Column) -> Column:
-        matches = F.transform(pieces, lambda piece: piece["text"].rlike(container.start_tag))
+        matches = F.transform(pieces, lambda piece: piece.rlike(container.start_tag))
         start = F.array_position(matches, True).cast("int") - 1
-        return let(start, lambda found: cut_out(pieces, found))
+        return let(start, lambda found: at(pieces, found))
 
     return let(_pieces(html, container), search)
 
 
 def first_element(html: Column, container: Element) -> Column:
     """The markup of the first matching element with all that is nested in it, or null."""
-    return F.array_join(_first_element(html, container)["text"], "")
+    return _in_first(html, container, lambda pieces, start, at: _markup(pieces, start, at["end"]))
 
 
 def list_items(html: Column, container: Element) -> Column:
     """The markup of each ``li`` in the first matching element, nested ones too, or null."""
 
-    def items(pieces: Column, around: Column) -> Column:
-        found = F.filter(_indexes(F.lit(1), F.size(pieces)), lambda i: pieces[i]["tag"] == "li")
-
-        def item(start: Column) -> Column:
-            end = _end_of(pieces, start, start, around)
-            return let(end, lambda known: _text_between(pieces, start, known))
-
-        return F.transform(found, item)
-
-    def in_container(pieces: Column) -> Column:
-        # An end tag closes an item if the container opens such an element anywhere.
-        blocks = constant_array((name for name in _BLOCKS if name not in ("li", "table")), "string")
-        around = F.concat_ws(" ", F.array_intersect(blocks, pieces["tag"]), F.lit("td table "))
-        return let(around, lambda known: items(pieces, known))
+    def items(pieces: Column, _: Column, at: Column) -> Column:
+        spans = F.sort_array(F.concat(at["items"], _items_ending(at["open"], at["end"])))
+        return F.transform(spans, lambda span: _markup(pieces, span["start"], span["end"]))
 
-    return let(_first_element(html, container), lambda p: F.when(p.isNotNull(), in_container(p)))
+    return _in_first(html, container, items)
 
 
 def anchors(html: Column) -> Column:
-    """The markup of each ``a`` element. One left open ends at the next, or with its table cell."""
+    """The markup of each ``a`` element. One left open ends at the next, or with its table cell.
+
+    ``html`` is an element or item that was found here; a whole page needs :func:`page_anchors`.
+    """
     ends = f"/?(?:a|{'|'.join(_CELLS + _ROWS)})|/table"
     return F.regexp_extract_all(html, F.lit(rf"(?is)\G{_up_to('a')}({_TAG}{_up_to(ends)})"))
 
 
+def page_anchors(page: Column) -> Column:
+    """The :func:`anchors` of a whole page."""
+    return anchors(_without_empty_opaque(page))
+
+
 def attribute(element: Column, name: str) -> Column:
     """An attribute of the tag that the markup starts with; null if it has none of that name."""
     value = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
@@ -255,8 +287,7 @@ def _numbered_character(number: Column) -> Column:
         is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         # The byte order mark in front keeps U+FEFF itself from being taken for one.
         decoded = F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32")
-        as_browsers = F.translate(decoded, _CONTROL_CHARACTERS, _WINDOWS_CHARACTERS)
-        return F.when(is_valid, as_browsers).otherwise("\N{REPLACEMENT CHARACTER}")
+        return F.when(is_valid, as_windows_1252(decoded)).otherwise("\N{REPLACEMENT CHARACTER}")
 
     from_hex = F.conv(F.regexp_extract(number, r"\A[xX]0*(.{1,6})\z", 1), 16, 10)
     return let(F.coalesce(from_hex, number).try_cast("int"), character)

@@ -55,11 +55,6 @@ def has_keys(value: Column, keys: Iterable[str]) -> Column:
     return reduce(operator.and_, (F.isnotnull(member(value, key)) for key in keys))
 
 
-def as_object(value: Column) -> Column:
-    """A map of the members of a value that is an object, else null."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
 def as_array(value: Column) -> Column:
     """The elements of a value that is an array, else null."""
     return F.try_variant_get(value, "$", "array<variant>")

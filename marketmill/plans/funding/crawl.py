@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,14 +63,36 @@ def base_url(pages: DataFrame) -> Column:
     return F.coalesce(FINAL_URL, "url") if FINAL_URL in pages.columns else F.col("url")
 
 
-def latest_pages(fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The latest stored ``html`` of each ``url``, or of those in the single column of ``urls``."""
-    if urls is None:
-        return spread(latest(stored_fetches(fetches), ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
-    wanted = urls.toDF("url")
-    if not is_broadcast_by_spark(wanted):
-        fetches = _in_folders_of(fetches, wanted)
-    return latest_pages(fetches).join(wanted.distinct(), "url", "left_semi")
+def pooled(*crawls: DataFrame) -> DataFrame:
+    """Several crawls as one. Of fetches equal in time and id, that of the later crawl is newer."""
+    numbered = (
+        crawl.withColumn("fetch_id", F.struct("fetch_id", F.lit(number).alias("crawl")))
+        for number, crawl in enumerate(crawls)
+    )
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def latest_pages(
+    fetches: DataFrame,
+    urls: DataFrame | None = None,
+    read: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The latest stored ``html`` of each ``url``, or of those in the single column of ``urls``.
+
+    ``read`` replaces each row's ``html`` by what is needed of it. It runs on every fetch before the
+    latest is chosen, so that its result is sorted and shuffled and the pages are not.
+    """
+    pages, wanted = stored_fetches(fetches), None if urls is None else urls.toDF("url")
+    if wanted is not None and is_broadcast_by_spark(wanted):
+        pages, wanted = pages.join(wanted, "url", "left_semi"), None
+    elif wanted is not None:
+        pages = _in_folders_of(pages, wanted)
+    if read:
+        pages = read(spread(pages))
+    pages = latest(pages, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
+    if wanted is not None:
+        pages = pages.join(wanted.distinct(), "url", "left_semi")
+    return pages if read else spread(pages)
 
 
 def _in_folders_of(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -122,9 +146,8 @@ def following_redirects(fetches: DataFrame) -> DataFrame:
 def link_depths(fetches: DataFrame, directory: Directory) -> DataFrame:
     """Every stored url that links and redirects lead to from the index pages, and how far away."""
     url = F.col("url")
-    targets = F.transform(
-        html.anchors(F.col("html")), lambda a: without_fragment(absolute_url(html.href(a), url))
-    )
+    anchors = html.page_anchors(F.col("html"))
+    targets = F.transform(anchors, lambda a: without_fragment(absolute_url(html.href(a), url)))
     links = F.when(F.isnotnull("redirect_url"), F.array("redirect_url")).when(
         ~is_document(url), F.array_distinct(targets)
     )

@@ -36,6 +36,19 @@ def latest_documents(fetches: DataFrame) -> DataFrame:
     return pages.withColumnRenamed("url", "json_url")
 
 
+def parse_latest(fetches: DataFrame, urls: DataFrame) -> DataFrame:
+    """:func:`parse_documents` for the current page of each of the ``urls``, as ``json_url``.
+
+    Only an invalid document keeps its ``html``, so no other is shuffled.
+    """
+
+    def read(pages: DataFrame) -> DataFrame:
+        raw_text = F.when(F.isnotnull("fault"), F.col("html"))
+        return parse_documents(pages).withColumn("html", raw_text)
+
+    return latest_pages(fetches, urls, read).withColumnRenamed("url", "json_url")
+
+
 def parse_documents(documents: DataFrame, with_rounds: bool = True) -> DataFrame:
     """Add each document's profile columns, and the ``fault`` that makes it invalid, if any.
 

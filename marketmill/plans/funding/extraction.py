@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.delimited import OutputDialect, split_fields
 from marketmill.operators.joins import salted_join
 from marketmill.plans.funding import documents, listings
-from marketmill.plans.funding.crawl import Directory, latest_pages
+from marketmill.plans.funding.crawl import Directory
 from marketmill.plans.funding.documents import EXPORTED_COMPANY_COLUMNS, ROUND_KEYS
 from marketmill.runtime import materialize, side_jobs, with_columns_once
 from marketmill.sources.delimited import write_records
@@ -114,12 +114,10 @@ def document_links(lines: DataFrame) -> DataFrame:
 def linked_rounds(links: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The funding rounds behind each link's ``json_url``, and what each link loses.
 
-    A document is parsed once, however many links name it.
+    A fetch is parsed once, however many links name it.
     """
-    pages = latest_pages(fetches, links.select("json_url")).withColumnRenamed("url", "json_url")
-    parsed = documents.parse_documents(pages).withColumns(
-        {"html": F.when(F.isnotnull("fault"), F.col("html")), "is_stored": F.lit(True)}
-    )
+    parsed = documents.parse_latest(fetches, links.select("json_url"))
+    parsed = parsed.withColumn("is_stored", F.lit(True))
     followed = salted_join(links, materialize(parsed), "json_url", "left").withColumn(
         "fault", F.when(F.col("is_stored"), F.col("fault")).otherwise("missing_document")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,24 +19,34 @@ def listed_items(pages: DataFrame, container: html.Element) -> DataFrame:
 
     A page without items keeps one row of nulls, in which ``has_container`` tells why.
     """
-    kept = [column for column in pages.columns if column != "html"]
-    found = with_columns_once(pages, items=html.list_items(F.col("html"), container))
-    items = found.withColumn("has_container", F.isnotnull("items")).select(
-        *kept, "has_container", F.posexplode_outer("items").alias("index", "item")
+    return _one_row_per_item(_with_items(pages, container))
+
+
+def _with_items(pages: DataFrame, container: html.Element) -> DataFrame:
+    """Replace each page's ``html`` by the text and first link of its ``items``."""
+
+    def read(item: Column) -> Column:
+        link = absolute_url(html.href(F.get(html.anchors(item), 0)), base_url(pages))
+        return F.struct(html.text_of(item).alias("item_text"), link.alias("link_url"))
+
+    items = F.transform(html.list_items(F.col("html"), container), read)
+    return with_columns_once(pages, items=items).drop("html")
+
+
+def _one_row_per_item(pages: DataFrame) -> DataFrame:
+    items = pages.select(
+        *pages.drop("items").columns,
+        F.isnotnull("items").alias("has_container"),
+        F.posexplode_outer("items").alias("index", "item"),
     )
-    first_link = html.href(F.get(html.anchors(F.col("item")), 0))
-    return with_columns_once(
-        items,
-        item_no=F.col("index") + 1,
-        item_text=html.text_of(F.col("item")),
-        link_url=absolute_url(first_link, base_url(pages)),
-    ).drop("index", "item")
+    return items.select("*", (F.col("index") + 1).alias("item_no"), "item.*").drop("index", "item")
 
 
 def list_companies(fetches: DataFrame, directory: Directory) -> tuple[DataFrame, DataFrame]:
     """The companies on the index pages, and the pages and items that gave none."""
-    pages = latest_pages(fetches.where(directory.is_index(F.col("url"))))
-    items = materialize(listed_items(pages, directory.listing))
+    read = partial(_with_items, container=directory.listing)
+    pages = latest_pages(fetches.where(directory.is_index(F.col("url"))), read=read)
+    items = materialize(_one_row_per_item(pages))
     companies = items.where(F.isnotnull("link_url")).select(
         F.col("url").alias("index_url"),
         "item_no",
@@ -55,21 +65,23 @@ def find_document_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Each listed company's links to documents, and the companies that have none.
 
-    A page is read once, however often its company is listed.
+    ``companies`` has a ``company_url`` and may have a ``company_name``. A fetch is read once,
+    however often its company is listed.
     """
-    pages = latest_pages(fetches, companies.select("company_url"))
 
-    def target(anchor: Column) -> Column:
-        is_labelled = html.text_of(anchor).contains(directory.link_label)
-        return F.when(is_labelled, absolute_url(html.href(anchor), base_url(pages)))
+    def read(pages: DataFrame) -> DataFrame:
+        def target(anchor: Column) -> Column:
+            is_labelled = html.text_of(anchor).contains(directory.link_label)
+            return F.when(is_labelled, absolute_url(html.href(anchor), base_url(pages)))
 
-    box = html.first_element(F.col("html"), directory.link_box)
-    found = pages.select(
-        F.col("url").alias("company_url"),
-        F.lit(True).alias("has_page"),
-        F.array_compact(F.transform(html.anchors(box), target)).alias("json_urls"),
-    )
-    listed = companies.select("company_name", "company_url")
+        box = html.first_element(F.col("html"), directory.link_box)
+        links = F.array_compact(F.transform(html.anchors(box), target))
+        return pages.withColumn("json_urls", links).drop("html")
+
+    pages = latest_pages(fetches, companies.select("company_url"), read)
+    found = pages.selectExpr("url AS company_url", "true AS has_page", "json_urls")
+    names = [name for name in companies.columns if name == "company_name"]
+    listed = companies.select(*names, "company_url")
     visited = salted_join(listed, materialize(found), "company_url", "left")
     links = visited.select(*listed.columns, F.explode("json_urls").alias("json_url"))
     reason = (
@@ -77,9 +89,7 @@ def find_document_links(
         .when(F.isnull("json_urls"), "no_link_box")
         .when(F.size("json_urls") == 0, "no_link")
     )
-    rejects = visited.select(
-        F.col("company_url").alias("url"), "company_name", reason.alias("reason")
-    )
+    rejects = visited.select(F.col("company_url").alias("url"), *names, reason.alias("reason"))
     return links, rejects.where(F.isnotnull("reason"))
 
 

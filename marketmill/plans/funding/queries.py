@@ -15,6 +15,7 @@ from marketmill.plans.funding import (
     extraction,
     follow_on,
     listings,
+    moved,
     salvage,
     upkeep,
 )
@@ -122,6 +123,14 @@ def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.resolve_redirects(_fetches(spark, data_dir))
 
 
+def moved_company_funding(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
+    """The funding rounds of listed companies whose page or document has moved."""
+    fetches = crawl.pooled(_fetches(spark, data_dir), read_table(spark, data_dir, "recrawl_pages"))
+    return moved.recover_moved_funding(fetches, directory, OutputFolder.scratch(spark))
+
+
 def page_navigation_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing extraction on pages of any site: the items of each one's navigation block."""
     items = listings.listed_items(spread(read_table(spark, data_dir, "pages")), Element("nav"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.plans.funding import documents
-from marketmill.plans.funding.crawl import is_document, latest_pages, stored_fetches
+from marketmill.plans.funding.crawl import is_document, stored_fetches
 from marketmill.runtime import materialize
 from marketmill.sources.merged import MergedTable, hash_bucket
 from marketmill.sources.output import OutputFolder
@@ -38,11 +38,9 @@ def refresh_funding_table(fetches: DataFrame, load: DataFrame, output: OutputFol
     parsed, and only those whose rounds changed are rewritten.
     """
     table = funding_table(output)
-    table.recover()
     fetched = stored_fetches(load.where(is_document(F.col("url"))))
     urls = materialize(fetched.select(F.col("url").alias("json_url")).distinct())
-    pages = latest_pages(fetches, urls).withColumnRenamed("url", "json_url")
-    new = materialize(documents.typed_rounds(documents.parse_documents(pages)))
+    new = materialize(documents.typed_rounds(documents.parse_latest(fetches, urls)))
     old = table.read_partitions_of(urls).join(urls, "json_url", "left_semi")
 
     changes = output.replace_table("funding_changes", round_changes(old, new))

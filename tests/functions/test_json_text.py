@@ -40,10 +40,11 @@ def test_a_key_that_holds_null_is_present(spark):
 def test_a_string_is_not_taken_for_the_array_or_object_that_it_spells(spark):
     def kind(text):
         is_array = let(value_of(text), json_text.as_array).isNotNull()
-        is_object = let(value_of(text), json_text.as_object).isNotNull()
+        is_object = let(value_of(text), lambda value: json_text.has_keys(value, ["a"]))
         return is_array.cast("int") + 2 * is_object.cast("int")
 
-    assert_gives(spark, kind, {'{"k": []}': 1, '{"k": {}}': 2, '{"k": "[]"}': 0, '{"k": "{}"}': 0})
+    cases = {'{"k": []}': 1, '{"k": {"a": 1}}': 2, '{"k": "[]"}': 0, r'{"k": "{\"a\": 1}"}': 0}
+    assert_gives(spark, kind, cases)
 
 
 def test_numbers_inside_strings_are_left_alone(spark):

@@ -8,6 +8,7 @@ import statistics
 from collections import Counter, defaultdict, namedtuple
 from decimal import Decimal
 
+from tests.support import page_model
 from tests.support.delimited_model import split_fields
 from tests.support.page_model import in_fetch_order, json_links, latest_pages, page_outcomes
 
@@ -100,6 +101,18 @@ def extraction(fetches):
     return [row[1:] for *_, url in json_links(fetches) for row in exported(pages.get(url))]
 
 
+def moved_rounds(*crawls):
+    fetches = [fetch for crawl in crawls for fetch in crawl]
+    pages, ends = latest_pages(fetches), {row[0]: row[2] for row in page_model.redirects(fetches)}
+    paths = set()
+    for *_, company_url in page_model.listing(fetches):
+        page_url = ends.get(company_url, company_url)
+        for link in page_model.links_in_box(pages.get(page_url, ""), page_url):
+            if company_url in ends or link in ends:
+                paths.add((company_url, page_url, ends.get(link, link)))
+    return [(*path, *row[:2], *row[-5:]) for path in paths for row in exported(pages.get(path[2]))]
+
+
 def linked_urls(lines):
     split = ((line["line_id"], split_fields(line["line_text"]) or []) for line in lines)
     return [(line_id, fields[2]) for line_id, fields in split if len(fields) > 2]

@@ -54,6 +54,8 @@ class TreeBuilder(HTMLParser):
         if tag in ("li", "a"):
             self.close_innermost({tag}, lambda name: name in INLINE | {"div"})
         if tag in ("td", "tr"):
+            if not any(node.tag == "table" for node in self.open):
+                return
             self.close_innermost({"td"}, lambda name: name != "table")
         node = Node(tag, {name: value or "" for name, value in reversed(attrs)})
         self.open[-1].children.append(node)
@@ -115,10 +117,14 @@ def listing(fetches):
 def json_links(fetches):
     pages = latest_pages(fetches)
     for _, _, name, url in listing(fetches):
-        box = parse(pages.get(url, "")).find("div", id="col3")
-        for anchor in box.find_all("a") if box else []:
-            if "JSON" in anchor.text() and (link := target(anchor, url)):
-                yield name, url, link
+        yield from ((name, url, link) for link in links_in_box(pages.get(url, ""), url))
+
+
+def links_in_box(html, url):
+    box = parse(html).find("div", id="col3")
+    for anchor in box.find_all("a") if box else []:
+        if "JSON" in anchor.text() and (link := target(anchor, url)):
+            yield link
 
 
 def page_outcomes(fetches):

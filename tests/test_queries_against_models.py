@@ -49,6 +49,9 @@ def current_file_prices(delivered):
 CRAWL, FILES, MESSAGES = ["crawl_pages"], ["csv_files"], ["csv_records"]
 CASES = {
     files.csv_read_files: (delimited_model.read_files, FILES),
+    files.csv_encoded_import: (delimited_model.read_encoded_files, ["statement_files"]),
+    files.csv_read_quote_modes: (delimited_model.read_in_quote_modes, ["statement_files"]),
+    files.csv_block_import: (delimited_model.contacts, ["large_file_blocks"]),
     files.csv_file_audit: (delimited_model.audit, FILES),
     files.csv_convert: (converted, FILES),
     files.order_import_by_header: (delimited_model.orders, FILES),
@@ -67,6 +70,7 @@ CASES = {
     funding.funding_extraction: (funding_model.extraction, CRAWL),
     funding.funding_extraction_funnel: (funding_model.funnel, CRAWL),
     funding.funding_rounds_from_links: (funding_model.rounds_from_links, ["link_lines", *CRAWL]),
+    funding.moved_company_funding: (funding_model.moved_rounds, [*CRAWL, "recrawl_pages"]),
     funding.funding_round_amounts: (funding_model.round_amounts, CRAWL),
     funding.company_profiles: (funding_model.profiles, CRAWL),
     funding.company_document_rejects: (funding_model.rejects, CRAWL),
