@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.constraints import key_violations, offending_rows
+from marketmill.operators.ordering import ordered
 from marketmill.plans.factors import FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
-from marketmill.runtime import concurrently, constant_rows, materialize, side_jobs
-from marketmill.sources.keyed import BATCH, COMMITTED, KeyedTable, admit_batches
+from marketmill.runtime import concurrently, materialize, side_jobs
+from marketmill.sources.keyed import BATCH, COMMITTED, KeyedTable
 from marketmill.sources.output import OutputFolder
 
 # The declared lengths of the key columns.
@@ -34,30 +35,30 @@ def load_batches(inserts: DataFrame, output: OutputFolder, append: bool = False)
     The table starts empty unless ``append`` is set. ``refused_names`` gets the names that stood in
     the way of each refused batch.
     """
-    table, totals = name_table(output), (F.count("*"), F.zeroifnull(F.sum("i")))
-    if append:
-        table_rows, table_sum = table.read().agg(*totals).first()
-    else:
+    table = name_table(output)
+    totals = (F.count("*").alias("n_rows"), F.zeroifnull(F.sum("i")).alias("total"))
+    if not append:
         table.recreate()
-        table_rows, table_sum = 0, 0
+    rows_before, sum_before = table.read().agg(*totals).first() if append else (0, 0)
+
+    admission = table.admit(inserts)
     with side_jobs(output.spark) as start:
-        sizes = start(inserts.groupBy(BATCH).agg(*totals).collect)
-        admission = table.append(inserts)
-        output.replace_table("refused_names", admission.offenders)
-
-    report = []
-    for batch, n_rows, total in sorted(sizes.result()):
-        if admission.status[batch] == COMMITTED:
-            table_rows, table_sum = table_rows + n_rows, table_sum + total
-        report.append((batch, admission.status[batch], n_rows, table_rows, table_sum))
-    schema = "batch_no int, status string, n_rows bigint, table_rows bigint, table_sum bigint"
-    return constant_rows(output.spark, report, schema)
-
-
-def committed_rows(inserts: DataFrame) -> DataFrame:
-    """What the table holds after a load of ``inserts``, without storing it."""
-    committed = admit_batches(inserts, "name", MAX_NAME_LENGTH).committed
-    return inserts.where(F.col(BATCH).isin(committed)).select("name", "i")
+        start(table.append, inserts, admission)
+        start(output.replace_table, "refused_names", admission.offenders())
+        batches = materialize(admission.batches.join(inserts.groupBy(BATCH).agg(*totals), BATCH))
+        counts = (F.col("status") == COMMITTED).cast("bigint")
+        running = (
+            ordered(batches, [BATCH])
+            .with_running_sum("rows_so_far", counts * F.col("n_rows"))
+            .with_running_sum("sum_so_far", counts * F.col("total"))
+        )
+    return running.rows().select(
+        BATCH,
+        "status",
+        "n_rows",
+        (F.col("rows_so_far") + rows_before).alias("table_rows"),
+        (F.col("sum_so_far") + sum_before).alias("table_sum"),
+    )
 
 
 def frequent_names(requests: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:

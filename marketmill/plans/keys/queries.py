@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.plans.keys import loading
 from marketmill.sources.catalog import read_table, read_tables
-from marketmill.sources.keyed import look_up
 from marketmill.sources.output import OutputFolder
 
 
@@ -19,8 +18,9 @@ def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded table's answer to every request, as one join."""
     tables = read_tables(spark, data_dir, ["key_inserts", "key_lookups"])
-    requests = tables["key_lookups"].select("request_id", "name")
-    answers = look_up(requests, loading.committed_rows(tables["key_inserts"]), "name")
+    stored = loading.name_table(OutputFolder.scratch(spark))
+    stored.append(tables["key_inserts"])
+    answers = stored.look_up(tables["key_lookups"].select("request_id", "name"))
     return answers.select("request_id", "name", "is_found", "i")
 
 

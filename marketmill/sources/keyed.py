@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from marketmill import filesystem
 from marketmill.operators.joins import salted_join
-from marketmill.runtime import concurrently, constant_rows, materialize
+from marketmill.runtime import (
+    concurrently,
+    constant_rows,
+    materialize,
+    materialize_and_count,
+    small_group_rows,
+)
 from marketmill.sources.output import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -21,18 +28,33 @@ COMMITTED = "committed"
 # The reasons for refusing a batch. The first that applies is its status.
 REFUSALS = ("null_key", "too_long", "repeated_key", "existing_key")
 
+_LOAD = "load"
+
 
 @dataclass(frozen=True)
 class Admission:
-    """The ``status`` of each batch by its number, and the ``offenders``: batch, key and reason."""
+    """``batches`` has each ``batch_no`` with its ``status``; ``claims`` what was checked."""
+
+    batches: DataFrame
+    claims: DataFrame
+    key: str
 
-    status: dict[int, str]
-    offenders: DataFrame
+    def committed(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose batch commits."""
+        committed = self.batches.where(F.col("status") == COMMITTED)
+        return salted_join(rows, committed, BATCH, "left_semi")
 
-    @property
-    def committed(self) -> list[int]:
-        """The numbers of the batches that commit, in order."""
-        return sorted(batch for batch, status in self.status.items() if status == COMMITTED)
+    def offenders(self) -> DataFrame:
+        """The batch, key and ``reason`` of each key that stands in the way of its batch."""
+        holders = self.committed(self.claims).select(self.key, F.col(BATCH).alias("holder"))
+        is_taken = F.when(F.col("holder") < F.col(BATCH), len(REFUSALS) - 1)
+        reason = _refusal_name(F.coalesce("refusal", is_taken)).alias("reason")
+        judged = self.claims.join(holders, self.key, "left").select(BATCH, self.key, reason)
+        return judged.where(F.isnotnull("reason"))
+
+
+def _refusal_name(index: Column) -> Column:
+    return F.get(F.lit(list(REFUSALS)), index)
 
 
 def admit_batches(
@@ -40,9 +62,8 @@ def admit_batches(
 ) -> Admission:
     """Decide which batches commit when they are applied in the order of ``batch_no``.
 
-    All batches are checked together, and only facts about whole batches are collected. A key that
-    several batches offer is a contest that the earliest committed one wins, so a refused batch
-    never blocks a later one.
+    All batches are checked together. A key that several sound batches offer is a contest that the
+    earliest committed one wins, so a refused batch never blocks a later one.
     """
     claims = offered.groupBy(key, BATCH).count()
     is_stored = F.lit(False)
@@ -53,54 +74,71 @@ def admit_batches(
     refusal = F.coalesce(*(F.when(is_broken, index) for index, is_broken in enumerate(breaks)))
     claims = materialize(claims.select(key, BATCH, refusal.alias("refusal")))
 
-    worst = claims.groupBy(BATCH).agg(F.min("refusal"))
-    rivals = claims.groupBy(key).agg(F.collect_list(BATCH).alias("rivals"))
-    refusals, contests = concurrently(
-        offered.sparkSession, worst.collect, lambda: materialize(rivals.where(F.size("rivals") > 1))
-    )
-    status = {batch: REFUSALS[index] for batch, index in refusals if index is not None}
-    winners, losers = _settle(contests, {batch for batch, _ in refusals} - status.keys())
-    status |= dict.fromkeys(winners, COMMITTED) | dict.fromkeys(losers, REFUSALS[-1])
-
-    broken = claims.select(BATCH, key, F.get(F.lit(list(REFUSALS)), "refusal").alias("reason"))
-    beaten = (
-        contests.withColumn(BATCH, F.explode("rivals"))
-        .where(F.col(BATCH) > F.array_min(_among(winners)))
-        .select(BATCH, key, F.lit(REFUSALS[-1]))
+    named = claims.select(F.col(key).alias("key"), BATCH)
+    worst, contested = concurrently(
+        offered.sparkSession,
+        lambda: materialize(claims.groupBy(BATCH).agg(F.min("refusal").alias("refusal"))),
+        lambda: materialize(named.join(_contests(named), "key", "left_semi")),
     )
-    return Admission(status, broken.where(F.isnotnull("reason")).union(beaten))
+    sound = salted_join(contested, worst.where(F.isnull("refusal")), BATCH, "left_semi")
+    beaten = _losers(sound).withColumn("refusal", F.lit(len(REFUSALS) - 1))
+    status = F.coalesce(_refusal_name(F.min("refusal")), F.lit(COMMITTED)).alias("status")
+    return Admission(materialize(worst.union(beaten).groupBy(BATCH).agg(status)), claims, key)
 
 
-def _among(batches: set[int]) -> Column:
-    return F.filter("rivals", lambda batch: batch.isin(*batches))
+def _contests(claims: DataFrame) -> DataFrame:
+    """The keys that several batches claim, each with the earliest of them as its ``leader``."""
+    keys = claims.groupBy("key").agg(F.min(BATCH).alias("leader"), F.count("*").alias("n_claims"))
+    return keys.where(F.col("n_claims") > 1).drop("n_claims")
 
 
-def _settle(contests: DataFrame, undecided: set[int]) -> tuple[set[int], set[int]]:
-    """Split sound batches into winners and losers. Each pass decides at least the earliest."""
-    winners, losers = set(), set()
-    while undecided:
-        leader = F.array_min(_among(winners | undecided)).alias("leader")
-        behind = contests.select(leader, F.explode(_among(undecided)).alias(BATCH))
-        behind = behind.where(F.col("leader") < F.col(BATCH))
-        leaders = dict(behind.groupBy(BATCH).agg(F.collect_set("leader")).collect())
-        winners |= undecided - leaders.keys()
-        losers |= {batch for batch, ahead in leaders.items() if winners.intersection(ahead)}
-        undecided = undecided - winners - losers
-    return winners, losers
+def _losers(claims: DataFrame) -> DataFrame:
+    """The batches that claim a key of an earlier batch that commits.
 
-
-def look_up(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add ``is_found`` and the table's other columns to each request."""
-    entries = table.select(key, F.lit(True).alias("is_found"), *table.drop(key).columns)
-    return salted_join(requests, entries, key, "left").fillna(False, "is_found")
+    Each pass decides the batches that lead all their contests, however many and large they are. A
+    chain of conflicts would take a pass per link that way, so each pass also goes through a bounded
+    number of the earliest claims one batch after the other.
+    """
+    step, losers = small_group_rows(claims.sparkSession), []
+    claims, n_claims = materialize_and_count(claims)
+    while n_claims > step:
+        log.info("Settling %d claims to contested keys", n_claims)
+        behind = claims.join(_contests(claims), "key").where(F.col("leader") < F.col(BATCH))
+        leaders = claims.select(BATCH).distinct().subtract(behind.select(BATCH).distinct())
+        earliest = _in_turn(claims.orderBy(BATCH).limit(step), is_last_whole=False)
+        winners = materialize(leaders.union(earliest.select(F.explode("winners"))).distinct())
+
+        taken = salted_join(claims, winners, BATCH, "left_semi").select("key")
+        others = materialize(salted_join(claims, winners, BATCH, "left_anti"))
+        losers.append(materialize(others.join(taken, "key", "left_semi").select(BATCH).distinct()))
+        undecided = salted_join(others, losers[-1], BATCH, "left_anti")
+        claims, n_claims = materialize_and_count(undecided)
+    last = _in_turn(claims, is_last_whole=True).select(F.explode("losers").alias(BATCH))
+    return reduce(DataFrame.union, losers, last)
+
+
+def _in_turn(claims: DataFrame, is_last_whole: bool) -> DataFrame:
+    """One row with the ``winners`` and ``losers`` among a bounded number of claims."""
+    per_batch = claims.groupBy(BATCH).agg(F.collect_list("key").alias("keys"))
+    batches = F.sort_array(F.collect_list(F.struct(BATCH, "keys")))
+    if not is_last_whole:
+        batches = F.slice(batches, 1, F.greatest(F.size(batches) - 1, F.lit(0)))
+
+    def admit(so_far: Column, batch: Column) -> Column:
+        is_beaten = F.arrays_overlap(F.flatten(so_far["keys"]), batch["keys"])
+        return F.when(is_beaten, so_far).otherwise(F.array_append(so_far, batch))
+
+    winners = F.aggregate("batches", F.slice("batches", 1, 0), admit)[BATCH].alias("winners")
+    decided = per_batch.agg(batches.alias("batches")).select("batches", winners)
+    return decided.select("winners", F.array_except(f"batches.{BATCH}", "winners").alias("losers"))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one folder per committed batch. There must be one writer at a time.
+    """A Parquet table with one folder per load. There must be one writer at a time.
 
-    A batch is completed under another name and then renamed into the table, so a stop never
-    leaves part of it visible on a file system whose renames are atomic.
+    A load's committed batches are completed under another name and then renamed into the table, so
+    a stop never leaves part of a batch visible on a file system whose renames are atomic.
     """
 
     output: OutputFolder
@@ -111,31 +149,41 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The stored rows, each with the ``batch_no`` that brought it."""
-        return self.output.read_or_empty(self.name, f"{self.schema}, {BATCH} int")
+        return self.output.read_or_empty(self.name, self._stored_schema).drop(_LOAD)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
-        """Answer each request from the stored rows."""
-        return look_up(requests, self.read().drop(BATCH), self.key)
+        """Add ``is_found`` and the stored columns to each request."""
+        stored = self.read().drop(BATCH)
+        entries = stored.select(F.lit(True).alias("is_found"), "*")
+        return salted_join(requests, entries, self.key, "left").fillna(False, "is_found")
 
     def recreate(self) -> None:
         """Start with an empty table."""
-        nothing = constant_rows(self.output.spark, [], f"{self.schema}, {BATCH} int")
-        self.output.replace_table(self.name, nothing, partition_by=[BATCH])
+        if self._n_loads():
+            nothing = constant_rows(self.output.spark, [], self._stored_schema)
+            self.output.replace_table(self.name, nothing, partition_by=[_LOAD])
+
+    def admit(self, offered: DataFrame) -> Admission:
+        """Decide which batches of ``offered`` keep the key sound, taken in order."""
+        stored = self.read() if self._n_loads() else None
+        return admit_batches(offered, self.key, self.max_key_length, stored)
 
-    def append(self, offered: DataFrame) -> Admission:
-        """Commit the batches of ``offered`` that keep the key sound, in order.
+    def append(self, offered: DataFrame, admission: Admission | None = None) -> None:
+        """Commit the batches that :meth:`admit` lets in.
 
-        A number must not be used again for different rows. After a stop, the same batches can be
-        offered again: those that are already stored are refused for their keys.
+        After a stop the same batches can be offered again: any that are already stored are refused
+        for their keys.
         """
-        admission = admit_batches(offered, self.key, self.max_key_length, self.read())
-        if refused := {batch: why for batch, why in admission.status.items() if why != COMMITTED}:
-            log.warning("The table %s refuses these batches: %s", self.name, refused)
-        rows = offered.where(F.col(BATCH).isin(admission.committed))
-        staged = f"{self.name}_staged"
+        rows = (admission or self.admit(offered)).committed(offered)
+        staged, target = f"{self.name}_staged", f"{self.name}/{_LOAD}={self._n_loads()}"
         columns = StructType.fromDDL(self.schema).names
-        self.output.replace_table(staged, rows.select(*columns, BATCH), partition_by=[BATCH])
-        for batch in admission.committed:
-            paths = (self.output.path_of(f"{name}/{BATCH}={batch}") for name in (staged, self.name))
-            filesystem.publish(self.output.spark, *paths)
-        return admission
+        self.output.replace_table(staged, rows.select(*columns, BATCH))
+        filesystem.publish(self.output.spark, *map(self.output.path_of, (staged, target)))
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {BATCH} int, {_LOAD} int"
+
+    def _n_loads(self) -> int:
+        folder = self.output.path_of(self.name)
+        return len(filesystem.matching_names(self.output.spark, folder, f"{_LOAD}=*"))

@@ -2,7 +2,8 @@ import pytest
 
 from marketmill import filesystem
 from marketmill.plans.keys.loading import load_batches, name_table
-from tests.support.frames import assert_same_rows, frame
+from marketmill.runtime import GROUP_ROWS_SETTING
+from tests.support.frames import assert_same_rows, frame, setting
 
 
 def inserts(spark, *batches, first=1):
@@ -17,7 +18,7 @@ def stored_names(output):
 def test_a_refused_batch_leaves_no_trace(spark, output):
     batches = (["a", "b"], ["b", "c"], ["c", "A"], ["d", "d"], [None, "x" * 11], ["d", "😀" * 10])
     report = load_batches(inserts(spark, *batches), output)
-    assert [(row.status, row.table_rows, row.table_sum) for row in report.collect()] == [
+    assert [(row.status, row.table_rows, row.table_sum) for row in sorted(report.collect())] == [
         ("committed", 2, 20),
         ("existing_key", 2, 20),
         ("committed", 4, 40),
@@ -39,16 +40,30 @@ def test_a_load_starts_anew_unless_it_appends(spark, output):
 
 
 def test_a_stop_shows_whole_batches_only_and_the_load_can_go_on(spark, output, monkeypatch):
-    offered, publish = inserts(spark, ["a", "b"], ["c", "d"]), filesystem.publish
-
-    def stop_at_the_second_batch(session, staged, target):
-        if target.endswith("=2"):
-            raise InterruptedError
-        publish(session, staged, target)
+    def stop(*_):
+        raise InterruptedError
 
+    offered = inserts(spark, ["a", "b"], ["c", "d"], ["e"])
+    load_batches(offered.where("batch_no = 1"), output)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(filesystem, "publish", stop_at_the_second_batch)
-        load_batches(offered, output)
+        patched.setattr(filesystem, "publish", stop)
+        load_batches(offered, output, append=True)
     assert stored_names(output) == ["a", "b"]
     load_batches(offered, output, append=True)
-    assert stored_names(output) == ["a", "b", "c", "d"]
+    assert stored_names(output) == ["a", "b", "c", "d", "e"]
+
+
+def test_thousands_of_batches_with_a_chain_of_conflicts(spark, output):
+    # Each batch of the chain shares a key with the next, so its fate hangs on all before it. The
+    # first batch is too large to be settled in turn, and a third of the batches want one key.
+    chain = [[f"k{n}", f"k{n + 1}"] for n in range(2000)]
+    large = [f"big{n}" for n in range(2500)]
+    batches = [large, [*large, "k7"], *chain, *(["hot", f"own{n}"] for n in range(1000))]
+    expected, stored = [], set()
+    for number, names in enumerate(batches, 1):
+        status = "committed" if stored.isdisjoint(names) else "existing_key"
+        stored.update(names if status == "committed" else ())
+        expected.append((number, status, len(names), len(stored), 10 * len(stored)))
+    with setting(spark, {GROUP_ROWS_SETTING: 2000}):
+        assert_same_rows(load_batches(inserts(spark, *batches), output), expected)
+    assert stored_names(output) == sorted(stored)
