@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # A search drops its spent edges once its frontier is this many times smaller than what it reached.
 _PRUNING_RATIO = 24
+# A frontier of at most this many nodes becomes a filter on the scan of the edges.
+_MAX_LISTED_NODES = 512
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -81,10 +83,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, with its least ``depth``.
 
-    ``parent`` is the smallest node one level up that links to it. ``edges`` is read once per
-    level, so pass a stored table. When the frontier has dwindled, the edges into reached nodes are
-    dropped, so that a long thin tail of levels does not read the whole graph again and again.
+    ``parent`` is the smallest node one level up that links to it. The edges are stored sorted by
+    source, so that a small frontier reads only the row groups that hold its own. When the frontier
+    has dwindled, the edges into reached nodes are dropped, and with them the need to look those
+    nodes up again. A long thin tail of levels thus costs little, however large the graph is.
     """
+    edges = _by_source(edges)
     no_parent = F.lit(None).cast(starts.schema[0].dataType)
     level = starts.toDF("node").select("node", F.lit(0).alias("depth"), no_parent.alias("parent"))
     frontier, n_frontier = materialize_and_count(level.distinct())
@@ -93,17 +97,27 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     while n_frontier:
         log.info("Reached %d nodes at depth %d", n_frontier, len(levels) - 1)
         level = (
-            salted_join(edges, frontier.select(F.col("node").alias("source"), "depth"), "source")
-            .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
-            .agg(F.min("source").alias("parent"))
+            _leaving(edges, frontier.select(F.col("node").alias("source")), n_frontier)
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.lit(len(levels)).alias("depth"), F.min("source").alias("parent"))
             .join(recent, "node", "left_anti")
         )
         frontier, n_frontier = materialize_and_count(level)
         levels.append(frontier)
         if 0 < _PRUNING_RATIO * n_frontier < n_recent:
             spent = recent.select(F.col("node").alias("target"))
-            edges = materialize(edges.join(spent, "target", "left_anti"))
+            edges = _by_source(salted_join(edges, spent, "target", "left_anti"))
             recent, n_recent = frontier, n_frontier
         else:
             recent, n_recent = recent.union(frontier), n_recent + n_frontier
     return reduce(DataFrame.union, levels)
+
+
+def _by_source(edges: DataFrame) -> DataFrame:
+    return materialize(edges.select("source", "target").orderBy("source", "target"))
+
+
+def _leaving(edges: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
+    if n_sources > _MAX_LISTED_NODES:
+        return salted_join(edges, sources, "source", "left_semi")
+    return edges.where(F.col("source").isin([source for (source,) in sources.collect()]))

@@ -11,12 +11,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketmill.functions.arrays import constant_array
 from marketmill.operators.ordering import ordered
-from marketmill.runtime import materialize, materialize_and_count, send_by_value, small_group_rows
-
-MAX_COMPACT_BLOCKS = 1024
-
+from marketmill.runtime import (
+    constant_rows,
+    materialize,
+    materialize_and_count,
+    send_by_value,
+    small_group_rows,
+)
+
+# Blocks are found through a tree of boxes, in which a box holds this many smaller ones.
+_BRANCHES = 8
 _BLOCK = "_block"
 _CHUNK = 256
 
@@ -27,7 +32,7 @@ def pareto_fronts(points: DataFrame, key: str, dimensions: Sequence[str], depth:
     A point that lies deeper than ``depth`` within some block of the points does so overall. So
     blocks of bounded size are peeled side by side, and their survivors are regrouped until one
     block remains. If the fronts themselves are too wide for that, the survivors are put into
-    blocks of nearby points, and a block meets only those that lie partly below it.
+    blocks of the same size of nearby points, and a block meets only those partly below it.
     """
     dimensions = list(dimensions)
     block_rows = small_group_rows(points.sparkSession)
@@ -45,9 +50,9 @@ def pareto_fronts(points: DataFrame, key: str, dimensions: Sequence[str], depth:
         n_before = n_left
         left, n_left = materialize_and_count(peeled)
         if n_left > max(block_rows, 0.75 * n_before):
-            block_rows = max(block_rows, math.ceil(n_left / MAX_COMPACT_BLOCKS))
             blocks = _in_compact_blocks(left, key, dimensions, block_rows)
-            return _wide_fronts(blocks, key, dimensions, depth)
+            rivalries = find_rivalries(blocks, dimensions, math.ceil(n_left / block_rows))
+            return _wide_fronts(blocks, rivalries, key, dimensions, depth)
 
 
 def _block(key: str, n_blocks: int) -> Column:
@@ -73,23 +78,39 @@ def _box(dimensions: list[str]) -> list[Column]:
     return [F.array(*map(F.min, dimensions)), F.array(*map(F.max, dimensions))]
 
 
-def _rivalries(blocks: DataFrame, dimensions: list[str]) -> np.ndarray:
-    """A matrix that tells for each block which blocks reach below its highest corner."""
-    boxes = sorted(blocks.groupBy(_BLOCK).agg(*_box(dimensions)).collect())
-    _, lows, highs = map(np.array, zip(*boxes))
-    return (lows[None, :] < highs[:, None]).all(axis=2)
+def find_rivalries(blocks: DataFrame, dimensions: list[str], n_blocks: int) -> DataFrame:
+    """The pairs of blocks of which the ``rival`` reaches below the highest corner of the ``own``.
 
-
-def _wide_fronts(left: DataFrame, key: str, dimensions: list[str], depth: int) -> DataFrame:
+    Runs of successive blocks form ever larger boxes. Starting from the box of all points, only the
+    pairs of boxes that are rivals are divided further.
+    """
+    boxes = materialize(blocks.groupBy(_BLOCK).agg(*_box(dimensions)).toDF(_BLOCK, "low", "high"))
+    low, high = (
+        F.array(*(extreme(F.get(corner, index)) for index in range(len(dimensions)))).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    )
+    reaches_below = F.forall(F.zip_with("low", "high", lambda a, b: a < b), lambda is_so: is_so)
+
+    pairs = constant_rows(blocks.sparkSession, [(0, 0)], "own int, rival int")
+    for level in reversed(range(math.floor(math.log(n_blocks, _BRANCHES)) + 1)):
+        box = F.expr(f"int({_BLOCK} div {_BRANCHES**level})")
+        for role, corner in (("own", high), ("rival", low)):
+            first = F.col(role) * _BRANCHES
+            pairs = pairs.withColumn(role, F.explode(F.sequence(first, first + _BRANCHES - 1)))
+            pairs = pairs.join(boxes.groupBy(box.alias(role)).agg(corner), role)
+        pairs = materialize(pairs.where(reaches_below).select("own", "rival"))
+    return pairs
+
+
+def _wide_fronts(
+    left: DataFrame, rivalries: DataFrame, key: str, dimensions: list[str], depth: int
+) -> DataFrame:
     """Take off one front at a time; a task compares two blocks and names the beaten points."""
-    rivalries = _rivalries(left, dimensions)
 
-    def copies(points: DataFrame, role: str, other_role: str, meets: np.ndarray) -> GroupedData:
-        partners = constant_array((np.flatnonzero(row).tolist() for row in meets), "array<int>")
-        partner = F.explode(F.get(partners, _BLOCK)).alias(other_role)
+    def copies(points: DataFrame, role: str) -> GroupedData:
+        side = points.select(key, *dimensions, F.col(_BLOCK).alias(role)).join(rivalries, role)
         # Renaming the columns makes the two sides of the cogroup different tables to the analyzer.
-        side = points.toDF(*points.columns).withColumn(role, F.col(_BLOCK))
-        return side.select(key, *dimensions, role, partner).groupBy("own", "rival")
+        return side.toDF(*side.columns).groupBy("own", "rival")
 
     def beaten(own: pd.DataFrame, rivals: pd.DataFrame) -> pd.DataFrame:
         is_beaten = _beaten(own[dimensions].to_numpy(), rivals[dimensions].to_numpy())
@@ -97,8 +118,7 @@ def _wide_fronts(left: DataFrame, key: str, dimensions: list[str], depth: int) -
 
     fronts = []
     for front in range(1, depth + 1):
-        own = copies(left, "own", "rival", rivalries)
-        rivals = copies(left, "rival", "own", rivalries.T)
+        own, rivals = copies(left, "own"), copies(left, "rival")
         losers = own.cogroup(rivals).applyInPandas(beaten, left.select(key).schema)
         rest, n_rest = materialize_and_count(left.join(losers, key, "left_semi"))
         fronts.append(left.join(rest, key, "left_anti").withColumn("front", F.lit(front)))

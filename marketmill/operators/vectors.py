@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.joins import salted_join
-from marketmill.runtime import materialize, send_by_value
+from marketmill.runtime import materialize, send_by_value, small_group_rows
 
 _SIGNATURE_WORDS = 4
 _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
+# The banding is planned on this many vectors, and weighs an entry in a bucket as so many pairs.
+_PLANNING_VECTORS = 1024
+_PAIRS_PER_ENTRY = 16
+_MAX_PLANES = 62
+_VECTORS_PER_STEP = 512
 
 
 def _dense(batch: pa.RecordBatch, length: int) -> np.ndarray:
@@ -29,6 +34,20 @@ def _dense(batch: pa.RecordBatch, length: int) -> np.ndarray:
     return matrix
 
 
+def _units(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    matrix = _dense(batch, length)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _step_starts(batch: pa.RecordBatch) -> range:
+    return range(0, batch.num_rows, _VECTORS_PER_STEP)
+
+
+def _agreement(cosine: np.ndarray | float) -> np.ndarray:
+    """The chance that a random hyperplane leaves two vectors on the same side."""
+    return 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
@@ -53,25 +72,49 @@ def gram_matrix(vectors: DataFrame, length: int) -> np.ndarray:
     return gram
 
 
+def plan_bands(
+    sample: np.ndarray, n_vectors: int, min_cosine: float, miss_rate: float
+) -> tuple[int, int]:
+    """The planes per band and the bands that keep the ``miss_rate`` with the least work.
+
+    The work is the entries in buckets and the pairs that meet there, which a ``sample`` of unit
+    vectors foretells, however much the vectors have in common.
+    """
+    agreements = _agreement((sample @ sample.T)[np.triu_indices(len(sample), 1)])
+
+    def n_bands(n_planes: int) -> int:
+        misses = max(1 - _agreement(min_cosine) ** n_planes, miss_rate)
+        return math.ceil(math.log(miss_rate) / min(math.log(misses), -1e-12))
+
+    def work(n_planes: int) -> float:
+        n_met = n_vectors * (agreements**n_planes).sum() / max(len(agreements), 1)
+        return n_bands(n_planes) * (_PAIRS_PER_ENTRY + n_met)
+
+    best = min(range(4, _MAX_PLANES + 1), key=work)
+    return best, n_bands(best)
+
+
 def similar_pairs(
     vectors: DataFrame, key: str, length: int, min_cosine: float, miss_rate: float = 0.005
 ) -> DataFrame:
     """Pairs ``a`` < ``b`` of non-zero vectors whose exact ``similarity`` reaches ``min_cosine``.
 
     Candidates are the vectors that lie on the same sides of all random hyperplanes of some band
-    (Charikar, 2002). A band has enough planes to leave about one vector per bucket, and there are
+    (Charikar, 2002). The more alike the vectors are, the more planes a band gets, and there are
     enough bands that a pair right at the threshold is missed with probability ``miss_rate``.
-    Only keys and short signatures enter the buckets. ``vectors`` is read twice.
+    Only keys and short signatures enter the buckets, and a bucket that is large all the same is
+    compared in tiles of bounded size. ``vectors`` is read three times.
     """
-    agreement = 1 - math.acos(min_cosine) / math.pi
-    n_bits = max(vectors.count().bit_length(), 4)
-    n_bands = math.ceil(math.log(miss_rate) / math.log(max(1 - agreement**n_bits, miss_rate)))
+    agreement = float(_agreement(min_cosine))
+    sample = vectors.orderBy(F.xxhash64(key)).limit(_PLANNING_VECTORS).toArrow().to_batches()
+    units = np.vstack([np.empty((0, length)), *(_units(batch, length) for batch in sample)])
+    n_bits, n_bands = plan_bands(units, vectors.count(), min_cosine, miss_rate)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(0).normal(size=(length, _SIGNATURE_BITS + n_bands * n_bits))
-        for batch in batches:
-            units = _dense(batch, length)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+        steps = (b.slice(n, _VECTORS_PER_STEP) for b in batches for n in _step_starts(b))
+        for batch in steps:
+            units = _units(batch, length)
             signs, bands = np.split(units @ planes > 0, [_SIGNATURE_BITS], axis=1)
             signatures = np.packbits(signs, axis=1).view(np.int64)
             buckets = bands.reshape(-1, n_bands, n_bits) @ (1 << np.arange(n_bits))
@@ -84,28 +127,50 @@ def similar_pairs(
 
     pairs = _candidates(indexed, agreement)
     for side in "ab":
-        pairs = pairs.join(indexed.select("key", "unit").toDF(side, f"unit_{side}"), side)
+        of_side = indexed.select("key", "unit").toDF(side, f"unit_{side}")
+        pairs = salted_join(materialize(pairs), of_side, side)
     products = F.zip_with("unit_a", "unit_b", lambda x, y: x * y)
     cosine = F.least(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), F.lit(1.0))
     measured = pairs.select("a", "b", F.explode(F.array(cosine)).alias("similarity"))
     return measured.where(F.col("similarity") >= min_cosine)
 
 
+def in_tiles(members: DataFrame, bucket: list[str], key: str, tile_size: int) -> DataFrame:
+    """Prepare the members of each ``bucket`` to be paired in tasks of bounded size.
+
+    A bucket is divided into tiles of about ``tile_size`` members. Each member has its ``own`` tile,
+    and comes once for each ``other`` tile of its bucket. Buckets of one member are left out.
+    """
+    sizes = members.groupBy(*bucket).count().where(F.col("count") > 1)
+    n_tiles = F.ceil(F.col("count") / tile_size)
+    tiled = salted_join(members, materialize(sizes), bucket).select(
+        "*",
+        F.pmod(F.xxhash64(key), n_tiles).alias("own"),
+        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other"),
+    )
+    return tiled.drop("count")
+
+
 def _candidates(indexed: DataFrame, agreement: float) -> DataFrame:
     """The pairs that share a bucket and whose signatures do not rule them out."""
-    words = range(_SIGNATURE_WORDS)
+    words, bucket = range(_SIGNATURE_WORDS), ["band", "bucket"]
+    members = indexed.select("key", "signature", F.posexplode("buckets").alias(*bucket))
+    tile_size = math.isqrt(_PAIRS_PER_ENTRY * small_group_rows(indexed.sparkSession))
+    tiled = materialize(in_tiles(members, bucket, "key", tile_size))
     a, b = (
-        indexed.select(
+        tiled.select(
             F.col("key").alias(side),
             *(F.get("signature", word).alias(f"{side}{word}") for word in words),
-            F.posexplode("buckets").alias("band", "bucket"),
+            *bucket,
+            F.col("own").alias(f"tile_{side}"),
+            F.col("other").alias(f"tile_{other_side}"),
         )
-        for side in "ab"
+        for side, other_side in ("ab", "ba")
     )
     n_different = sum(F.bit_count(F.col(f"a{w}").bitwiseXOR(F.col(f"b{w}"))) for w in words)
     expected = _SIGNATURE_BITS * (1 - agreement)
     is_close = n_different <= expected + 4 * math.sqrt(expected * agreement)
-    met = salted_join(a, b, ["band", "bucket"])
+    met = a.join(b, [*bucket, "tile_a", "tile_b"])
     return met.where((F.col("a") < F.col("b")) & is_close).select("a", "b").distinct()
 
 

@@ -7,8 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from marketmill.operators.skyline import pareto_fronts
-from marketmill.operators.vectors import gram_matrix, similar_pairs
+from marketmill.operators.skyline import find_rivalries, pareto_fronts
+from marketmill.operators.vectors import gram_matrix, in_tiles, plan_bands, similar_pairs
 from marketmill.runtime import GROUP_ROWS_SETTING
 from tests.support.frames import assert_same_rows, frame, setting
 
@@ -39,6 +39,14 @@ def test_wide_fronts_in_three_dimensions_are_exact(spark):
         assert_same_rows(pareto_fronts(table, "n", ["x", "y", "z"], 3), peeled(points, 3))
 
 
+def test_on_a_wide_front_a_block_meets_only_its_neighbours(spark):
+    # Each block is a box on the falling diagonal that overlaps the next.
+    corners = [(n, 10 * n + d, -10 * n + d) for n in range(2000) for d in (0, 15)]
+    blocks = frame(spark, "_block int, x int, y int", corners)
+    expected = [(n, m) for n in range(2000) for m in (n - 1, n, n + 1) if 0 <= m < 2000]
+    assert_same_rows(find_rivalries(blocks, ["x", "y"], 2000), expected)
+
+
 def sparse(spark, matrix):
     rows = [
         (n, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for n, row in enumerate(matrix)
@@ -61,6 +69,31 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, tiny_groups):
     assert all(similarity == pytest.approx(cosines[a, b]) for a, b, similarity in found)
 
 
+def test_a_common_factor_gets_more_planes_and_loses_no_more_pairs(spark):
+    rng = np.random.default_rng(5)
+    own = rng.normal(size=(500, 200))
+    matrix = own + rng.normal(size=200)
+    matrix = np.vstack([matrix, matrix[:100] + 0.6 * rng.normal(size=(100, 200))])
+    unrelated, units = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (own, matrix))
+    for n_vectors, share_that_meets in ((200_000, 0.02), (20_000_000, 0.002)):
+        few, _ = plan_bands(unrelated, n_vectors, 0.9, 0.005)
+        planes, bands = plan_bands(units[:500], n_vectors, 0.9, 0.005)
+        # Two vectors with a cosine of a half agree on two thirds of all planes.
+        assert planes > few and bands * (2 / 3) ** planes < share_that_meets
+
+    cosines = np.triu(units @ units.T, 1)
+    true = set(zip(*np.nonzero(cosines >= 0.9)))
+    found = {(a, b) for a, b, _ in similar_pairs(sparse(spark, matrix), "n", 200, 0.9).collect()}
+    assert found <= true and len(found) >= 0.95 * len(true) > 50
+
+
+def test_a_large_bucket_is_compared_in_small_tiles(spark):
+    members = spark.range(1001).selectExpr("id", "if(id < 1000, 'hot', 'alone') AS bucket")
+    tiles = in_tiles(members, ["bucket"], "id", 100).groupBy("bucket", "own", "other").count()
+    sizes = [row["count"] for row in tiles.collect()]
+    assert (len(sizes), sum(sizes)) == (100, 10_000) and max(sizes) < 150
+
+
 def test_the_gram_matrix_sums_over_all_partitions(spark):
     matrix = np.random.default_rng(8).normal(size=(50, 6)).round()
     assert gram_matrix(sparse(spark, matrix).repartition(4), 6) == pytest.approx(matrix.T @ matrix)

@@ -1,8 +1,9 @@
 import itertools
 import random
 
+from marketmill.operators import graph
 from marketmill.operators.graph import breadth_first, connected_components, follow_chains
-from tests.support.frames import assert_same_rows, frame
+from tests.support.frames import assert_same_rows, frame, largest_share, setting
 
 EDGES = "source int, target int"
 
@@ -28,3 +29,19 @@ def test_a_search_finds_least_depths_and_smallest_parents_along_a_thin_tail(spar
     reached = breadth_first(frame(spark, "n int", [(0,), (0,)]), frame(spark, EDGES, wide + tail))
     expected = [(0, 0, None), (100, 2, 5), (101, 3, 100), (102, 4, 101)]
     assert_same_rows(reached, expected + [(n, 1, 0) for n in range(1, 60)])
+
+
+def test_links_to_a_hot_target_are_shared_among_tasks(spark, tiny_groups, monkeypatch):
+    shares, store = [], graph._by_source
+
+    def recording(edges):
+        shares.append(largest_share(edges))
+        return store(edges)
+
+    monkeypatch.setattr(graph, "_by_source", recording)
+    reachable = [(0, n) for n in range(1, 60)] + [(1, 100), (100, 101), (101, 999)]
+    edges = frame(spark, EDGES, reachable + [(n, 999) for n in range(1000, 3000)])
+    with setting(spark, {"spark.sql.adaptive.enabled": False}):
+        reached = breadth_first(frame(spark, "n int", [(0,)]), edges)
+    assert_same_rows(reached.where("depth > 1"), [(100, 2, 1), (101, 3, 100), (999, 4, 101)])
+    assert len(shares) == 2 and shares[1] < 0.4
