@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cli.options import OUTPUT, TABLES, Option, command, input_path, option, switch
 from marketmill.functions.delimited import Dialect, OutputDialect
+from marketmill.functions.encodings import ENCODINGS, UTF_8
 from marketmill.plans.factors import FISCAL_FACTORS
 from marketmill.plans.files import exports, handling, imports, statements
 from marketmill.plans.keys import loading
 from marketmill.plans.prices.upkeep import merge_imported
 from marketmill.sources import delimited
 from marketmill.sources.catalog import read_as, read_tables
-from marketmill.sources.output import OutputFolder
+from marketmill.sources.output import OutputFolder, read_stored
 
 _NAMED_CHARACTERS = {"tab": "\t", "none": None}
 
@@ -24,88 +25,122 @@ def _character(flag: str, default: str) -> Option:
     return option(flag, text, type=lambda c: _NAMED_CHARACTERS.get(c, c), default=default)
 
 
-SOURCE = (
-    input_path("--source", "a delimited file, or a folder of them"),
+QUOTE_MODES = (
+    switch("--strict-quotes", "take only what stands inside quotes as a field's value"),
+    switch("--keep-leading-space", "keep white space before an opening quote"),
+)
+SOURCE_FORMAT = (
     _character("--separator", Dialect.separator),
     _character("--quote", Dialect.quote),
     _character("--escape", Dialect.escape),
+    *QUOTE_MODES,
     option("--skip-lines", "the number of preamble lines in each file", type=int, default=0),
+    option("--encoding", "that of the files", type=str.lower, choices=ENCODINGS, default=UTF_8),
+)
+SOURCE = (input_path("--source", "a delimited file, or a folder of them"), *SOURCE_FORMAT)
+TARGET_FORMAT = (
+    _character("--to-separator", OutputDialect.separator),
+    _character("--to-quote", OutputDialect.quote),
+    _character("--to-escape", OutputDialect.escape),
+    switch("--crlf", "end records with CRLF instead of LF"),
 )
 
 
-def _source_files(spark: SparkSession, options: Namespace) -> DataFrame:
-    dialect = Dialect(options.separator, options.quote, options.escape)
-    return delimited.read_files(spark, options.source, dialect, options.skip_lines)
+def source_files(spark: SparkSession, options: Namespace, path: str | None = None) -> DataFrame:
+    """The files at ``path``, or else at --source, read as ``SOURCE_FORMAT`` says."""
+    characters = (options.separator, options.quote, options.escape)
+    dialect = Dialect(*characters, options.strict_quotes, options.keep_leading_space)
+    return delimited.read_files(
+        spark, path or options.source, dialect, options.skip_lines, encoding=options.encoding
+    )
+
+
+def _target_dialect(options: Namespace) -> OutputDialect:
+    line_end = "\r\n" if options.crlf else "\n"
+    return OutputDialect(options.to_separator, options.to_quote, options.to_escape, line_end)
 
 
 @command(option("feed", "the kind of files", choices=imports.FEEDS), *SOURCE, OUTPUT)
 def import_files(spark: SparkSession, options: Namespace) -> None:
     """Import delimited files into a table, and report the files that are refused or faulty."""
-    imports.FEEDS[options.feed](_source_files(spark, options), OutputFolder(spark, options.output))
+    imports.FEEDS[options.feed](source_files(spark, options), OutputFolder(spark, options.output))
 
 
 @command(
     input_path("--messages", "order messages, as Parquet"),
     OUTPUT,
     switch("--strict", "fail at a bad record instead of setting it aside"),
+    *QUOTE_MODES,
 )
 def import_messages(spark: SparkSession, options: Namespace) -> None:
     """Import order messages, which are one headerless record each."""
     messages = read_as(spark, options.messages, "csv_records")
-    imports.import_order_messages(messages, OutputFolder(spark, options.output), options.strict)
+    dialect = Dialect(
+        strict_quotes=options.strict_quotes, keep_leading_space=options.keep_leading_space
+    )
+    output = OutputFolder(spark, options.output)
+    imports.import_order_messages(messages, output, options.strict, dialect)
 
 
 @command(*SOURCE, TABLES, OUTPUT)
 def merge_statements(spark: SparkSession, options: Namespace) -> None:
     """Write copies of the fiscal tables that include the figures of statement files."""
-    figures = imports.statement_figures(_source_files(spark, options))
     tables = read_tables(spark, options.tables, [factor.table for factor in FISCAL_FACTORS])
     output = OutputFolder(spark, options.output)
-    output.replace_table("statement_changes", statements.merge_statements(figures, tables, output))
+    changes = statements.merge_statement_files(source_files(spark, options), tables, output)
+    output.replace_table("statement_changes", changes)
 
 
 @command(*SOURCE, OUTPUT)
 def merge_price_files(spark: SparkSession, options: Namespace) -> None:
     """Import a second source's price files and merge them into the stored price table."""
     output = OutputFolder(spark, options.output)
-    merge_imported(imports.import_prices(_source_files(spark, options), output), output)
+    merge_imported(imports.import_prices(source_files(spark, options), output), output)
 
 
 @command(
     *SOURCE,
     OUTPUT,
-    _character("--to-separator", OutputDialect.separator),
-    _character("--to-quote", OutputDialect.quote),
-    _character("--to-escape", OutputDialect.escape),
-    switch("--crlf", "end records with CRLF instead of LF"),
+    *TARGET_FORMAT,
     switch("--folder-per-file", "keep each file's records in a folder of their own"),
 )
 def convert_files(spark: SparkSession, options: Namespace) -> None:
     """Rewrite delimited files in another dialect, with every field quoted."""
-    line_end = "\r\n" if options.crlf else "\n"
-    dialect = OutputDialect(options.to_separator, options.to_quote, options.to_escape, line_end)
-    files, output = _source_files(spark, options), OutputFolder(spark, options.output)
-    handling.convert_files(files, output, dialect, options.folder_per_file)
+    files, output = source_files(spark, options), OutputFolder(spark, options.output)
+    handling.convert_files(files, output, _target_dialect(options), options.folder_per_file)
 
 
 @command(
-    input_path("--source", "any Parquet table"),
+    input_path("--source", "any Parquet table, or one that a job keeps current"),
     OUTPUT,
     option("--name", "the name of the export in the output folder", default="export"),
     switch("--no-header", "leave out the row of column names"),
     switch("--interchange", "write ISO dates, keep lists and binary values, and mark nulls"),
+    *TARGET_FORMAT,
 )
 def export_table(spark: SparkSession, options: Namespace) -> None:
-    """Export a table as fully quoted text, rendering each value by its type."""
+    """Export a table as delimited text, rendering each value by its type."""
     delimited.export_table(
-        spark.read.parquet(options.source),
+        read_stored(spark, options.source),
         OutputFolder(spark, options.output),
         options.name,
         header=not options.no_header,
         renderers=exports.INTERCHANGE_RENDERERS if options.interchange else None,
+        dialect=_target_dialect(options),
     )
 
 
+@command(
+    input_path("--source", "a table that a job keeps current"),
+    OUTPUT,
+    option("--name", "the name of the copy in the output folder", default="snapshot"),
+)
+def snapshot_table(spark: SparkSession, options: Namespace) -> None:
+    """Copy the current rows of a versioned table to plain Parquet, which any tool can read."""
+    rows = read_stored(spark, options.source)
+    OutputFolder(spark, options.output).replace_table(options.name, rows)
+
+
 @command(
     input_path("--inserts", "numbered batches of names and values, as Parquet"),
     OUTPUT,
@@ -133,6 +168,7 @@ COMMANDS = (
     merge_price_files,
     convert_files,
     export_table,
+    snapshot_table,
     load_keys,
     look_up_keys,
 )

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.cli.options import OUTPUT, command, date, input_path, option, switch
-from marketmill.plans.funding import extraction, upkeep
-from marketmill.plans.funding.crawl import Directory, following_redirects
+from marketmill.plans.funding import extraction, moved, upkeep
+from marketmill.plans.funding.crawl import Directory, following_redirects, pooled
 from marketmill.plans.funding.extraction import STAGES
 from marketmill.sources.catalog import read_as
 from marketmill.sources.delimited import read_lines
 from marketmill.sources.output import OutputFolder
 
 PAGES = input_path("--pages", "the stored fetches of the crawl, as Parquet")
+INDEX_URL = option("--index-url", "the url of the index pages, without their letter", required=True)
 FOLLOW_REDIRECTS = switch("--follow-redirects", "read a moved page where its redirects end")
 
 
@@ -26,7 +27,7 @@ def _pages_to_visit(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @command(
     PAGES,
-    option("--index-url", "the url of the index pages, without their letter", required=True),
+    INDEX_URL,
     OUTPUT,
     option("--start-at", "the first stage to run", choices=STAGES, default=STAGES[0]),
     option("--stop-after", "the last stage to run", choices=STAGES, default=STAGES[-1]),
@@ -65,4 +66,12 @@ def update_funding(spark: SparkSession, options: Namespace) -> None:
         upkeep.store_funding_table(fetches, output)
 
 
-COMMANDS = (extract_funding, export_funding, update_funding)
+@command(PAGES, input_path("--later-pages", "the fetches of a later crawl"), INDEX_URL, OUTPUT)
+def recover_moved(spark: SparkSession, options: Namespace) -> None:
+    """Recover the funding rounds of the companies whose page or document has moved."""
+    crawls = (read_as(spark, path, "crawl_pages") for path in (options.pages, options.later_pages))
+    output = OutputFolder(spark, options.output)
+    moved.recover_moved_funding(pooled(*crawls), Directory(options.index_url), output)
+
+
+COMMANDS = (extract_funding, export_funding, update_funding, recover_moved)

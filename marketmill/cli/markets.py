@@ -6,6 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
+from marketmill.cli.files import SOURCE_FORMAT, source_files
 from marketmill.cli.options import (
     DATABASE,
     OUTPUT,
@@ -21,7 +22,7 @@ from marketmill.plans.factors import EARNINGS, RETURN, TICKER, price_to_earnings
 from marketmill.plans.keys import loading
 from marketmill.plans.prices import analysis, upkeep
 from marketmill.plans.prices.database import IMPORTABLE_TABLES, import_from_database
-from marketmill.plans.ranking import cleaning, reports
+from marketmill.plans.ranking import cleaning, deliveries, reports
 from marketmill.plans.ranking.job import RankingJob, main_spec, two_factor_spec
 from marketmill.sources.catalog import read_as, read_table, read_tables
 from marketmill.sources.output import OutputFolder
@@ -38,6 +39,7 @@ PUBLISH = option("--publish-to", "a database table to replace with the ranking",
     switch("--net-margin", "also rank on growth of the net margin"),
     switch("--earnings-growth", "also rank on growth of earnings per share"),
     switch("--clean-inputs", "first remove repeats, superseded quotes and bad ticks"),
+    switch("--number-returns", "store the returns with their idx, laid out by date and ticker"),
     option("--leaderboard", "also write the best N tickers to a file", type=int, metavar="N"),
     PUBLISH,
     *DATABASE,
@@ -54,7 +56,7 @@ def rank(spark: SparkSession, options: Namespace) -> None:
         inputs = cleaning.clean_inputs(read_tables(spark, options.tables, spec.inputs), spec)
     else:
         inputs = spec.read_inputs(spark, options.tables)
-    ranking = RankingJob(inputs, spec, output, ratios).run()
+    ranking = RankingJob(inputs, spec, output, ratios, options.number_returns).run()
     if options.leaderboard:
         reports.publish_leaderboard(ranking, output, options.leaderboard)
     if database:
@@ -78,6 +80,28 @@ def rank_two_factors(spark: SparkSession, options: Namespace) -> None:
         reports.publish_to_database(norms, database, options.publish_to)
 
 
+@command(
+    TABLES,
+    input_path("--price-files", "a folder of delivered price files"),
+    input_path("--statement-files", "a folder of delivered statement files"),
+    *SOURCE_FORMAT,
+    OUTPUT,
+    date("--valuation-date", "the day whose prices are set against earnings", required=True),
+)
+def rank_deliveries(spark: SparkSession, options: Namespace) -> None:
+    """Apply delivered files to copies of the inputs, rank again and report who moved.
+
+    The output folder holds the updated inputs, and so can be the --tables of the next run.
+    """
+    deliveries.rank_with_deliveries(
+        read_tables(spark, options.tables, [series.table for series in loading.SERIES]),
+        source_files(spark, options, options.price_files),
+        source_files(spark, options, options.statement_files),
+        options.valuation_date,
+        OutputFolder(spark, options.output),
+    )
+
+
 @command(TABLES, OUTPUT, date("--valuation-date", "the day of the closing prices", required=True))
 def store_valuation(spark: SparkSession, options: Namespace) -> None:
     """Store a day's price-to-earnings ratios, for a ranking with --stored-valuation."""
@@ -151,6 +175,7 @@ def import_database(spark: SparkSession, options: Namespace) -> None:
 COMMANDS = (
     rank,
     rank_two_factors,
+    rank_deliveries,
     store_valuation,
     compare_rankings,
     check_inputs,

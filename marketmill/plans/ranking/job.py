@@ -93,7 +93,9 @@ class RankingJob:
     stage reads what an earlier run left, so a rerun always ends with the same tables. Without an
     ``output`` only per-ticker results are kept, in scratch space.
 
-    ``stored_valuation`` supplies the ratios in place of those of the valuation date.
+    ``stored_valuation`` supplies the ratios in place of those of the valuation date. With
+    ``numbered_returns`` the stored returns have each quote's ``idx`` in the whole history and are
+    laid out by date and ticker, which costs a second shuffle of the prices.
     """
 
     def __init__(
@@ -102,6 +104,7 @@ class RankingJob:
         spec: RankingSpec,
         output: OutputFolder | None = None,
         stored_valuation: DataFrame | None = None,
+        numbered_returns: bool = False,
     ):
         if stored_valuation is not None:
             spec = replace(spec, valuation_date=None)
@@ -112,6 +115,7 @@ class RankingJob:
         self._spark = next(iter(self.inputs.values())).sparkSession
         self._output = output
         self._stored_valuation = stored_valuation
+        self._numbered_returns = numbered_returns
 
     @property
     def rank_columns(self) -> dict[str, str]:
@@ -149,9 +153,13 @@ class RankingJob:
 
     def _score(self, factor: GrowthFactor) -> DataFrame:
         series = self.spec.rows_in_range(self.inputs[factor.table], factor)
-        growth = factors.series_growth(series, factor)
-        if self._output:
-            growth = self._keep(f"{factor.name}_growth", growth)
+        is_numbered = self._numbered_returns and not factor.is_fiscal
+        growth, name = factors.series_growth(series, factor, is_numbered), f"{factor.name}_growth"
+        if self._output and is_numbered:
+            layout = [factor.time, TICKER, "idx"]
+            growth = self._output.replace_table(name, materialize(growth), cluster_by=layout)
+        elif self._output:
+            growth = self._keep(name, growth)
         return self._keep(f"{factor.name}_scores", factors.scores(growth, factor))
 
     def _value(self) -> DataFrame:

@@ -9,12 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.operators.records import decode_files
 from marketmill.plans import factors
 from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, REVENUE, TICKER, GrowthFactor
-from marketmill.plans.ranking import cleaning, history, job, models, reports, tuning
+from marketmill.plans.ranking import cleaning, deliveries, history, job, models, reports, tuning
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
 from marketmill.runtime import concurrently, materialize
-from marketmill.sources.catalog import read_table, read_tables
+from marketmill.sources.catalog import read_feed, read_table, read_tables
 from marketmill.sources.jdbc import Database
 from marketmill.sources.output import OutputFolder
 
@@ -93,6 +94,19 @@ def ranking_with_stored_valuation(
     return RankingJob(tables, spec, output, output.read_table("stored_ratios")).run()
 
 
+def ranking_from_deliveries(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
+    """Who moves in the main ranking when the delivered price and statement files are applied."""
+    return deliveries.rank_with_deliveries(
+        _inputs_of(spark, data_dir, RETURN, *FISCAL_FACTORS),
+        read_feed(spark, data_dir, "prices"),
+        decode_files(read_table(spark, data_dir, "statement_files")),
+        valuation_date,
+        OutputFolder.scratch(spark),
+    )
+
+
 def factor_ranks(
     spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
 ) -> DataFrame:

@@ -1,3 +1,7 @@
+import datetime
+
+from pyspark.sql import functions as F
+
 from marketmill.plans import factors
 from marketmill.plans.files.imports import import_prices
 from marketmill.plans.prices import duckdb_sql, upkeep
@@ -39,7 +43,15 @@ def test_refreshed_scores_equal_scoring_everything_again(spark, odd_dir, output)
         assert_matches_sql(upkeep.score_table(output).read(), odd_dir, RETURN_SCORES)
 
 
-def test_a_filter_on_a_layout_reaches_its_files(spark, odd_dir, output):
+def test_a_filter_on_a_layout_needs_few_of_its_files(spark, odd_dir, output, as_on_a_cluster):
     copies = upkeep.store_layouts(read_table(spark, odd_dir, "eod_prices"), output)
     one_ticker = copies["by_ticker"].where("ticker_symbol = 'T07'")
     assert "EqualTo(ticker_symbol,T07)" in executed_plan(one_ticker)
+
+    def n_files_for(layout, column, value):
+        ranges = copies[layout].groupBy(F.input_file_name()).agg(F.min(column), F.max(column))
+        return sum(low <= value <= high for _, low, high in ranges.collect())
+
+    ticker, day = ("ticker_symbol", "T07"), ("eod_date", datetime.date(2011, 6, 1))
+    assert n_files_for("by_ticker", *ticker) <= 2 < 6 <= n_files_for("by_date", *ticker)
+    assert n_files_for("by_date", *day) <= 2 < 5 <= n_files_for("by_ticker", *day)
