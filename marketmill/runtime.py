@@ -79,23 +79,25 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts lineage and outlives any executor.
 
     Unlike a checkpoint, the Parquet copy is compressed, can be read column by column and tells
-    the optimizer its true size.
+    the optimizer its true size. ``compression`` replaces the session's codec.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_and_count(
+    rows: DataFrame, where: Column | None = None, compression: str | None = None
+) -> tuple[DataFrame, int]:
     """:func:`materialize`, counting on the way the rows that meet a condition, or all of them."""
     written = Observation()
     counted = F.count_if(F.lit(True) if where is None else where).alias("n")
-    return materialize(rows.observe(written, counted)), written.get["n"]
+    return materialize(rows.observe(written, counted), compression), written.get["n"]
 
 
 @contextmanager

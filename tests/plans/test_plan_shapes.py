@@ -39,9 +39,9 @@ def stored_plans(monkeypatch):
     """The plan of every table that is written during a test."""
     plans, write = [], DataFrameWriter.parquet
 
-    def recording(writer, path):
+    def recording(writer, path, **options):
         plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
