@@ -7,7 +7,6 @@ with every dictionary, and belongs to the language that makes it smallest.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property

@@ -50,7 +50,8 @@ def test_the_graph_is_well_formed_and_finds_the_nearest(kind):
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 5.0], 3: [-1e150, 0.0], 4: [1.0], 5: [2.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*usable.items(), *enumerate(odd, 10), (None, [9.0, 9.0]), (0, [1.0, 0.0]), (2, [3.0, 0.0])]
+    rows = [*usable.items(), *enumerate(odd, 10)]
+    rows += [(None, [9.0, 9.0]), (0, [1.0, 0.0]), (2, [3.0, 0.0])]
     vectors = with_clashing_columns(frame(spark, VECTORS, rows))
     found = build_index(vectors, shard_rows=3).search(vectors, 20, block_rows=4)
     assert_same_rows(found, brute_force(usable, usable, 20))
@@ -76,7 +77,8 @@ def test_an_empty_table_gives_an_empty_index(spark):
 
 def test_recall_on_the_sample_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
-    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in input_rows(folder, "embeddings")}
+    rows = input_rows(folder, "embeddings")
+    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in rows}
     found = tuples(queries.nearest_neighbours(spark, folder))
     exact = list(brute_force(vectors, [key for key in vectors if key % 20 == 0], 20))
     assert len(found) == len(exact) and recall(found, exact) > 0.95

@@ -31,7 +31,7 @@ def plain_counts(text):
 
 def distances(spark, groups, **options):
     """``groups`` maps pairs of language and source to points in the plane."""
-    rows = [(*key, n, *xy) for key, points in groups.items() for n, xy in enumerate(points.tolist())]
+    rows = [(*key, n, *xy) for key in groups for n, xy in enumerate(groups[key].tolist())]
     table = frame(spark, "lang string, source string, n long, x double, y double", rows)
     features = [Feature(F.col(name), 0.01) for name in "xy"]
     found = with_robust_distance(table, "d", features, ["lang", "source"], **options).collect()
@@ -79,8 +79,8 @@ def test_junk_goes_and_clean_rows_stay_unchanged(spark):
     clean = [(n, prose(n, 30 + 5 * n), "xx", ("web", None)[n % 2]) for n in range(120)]
     clean += [(None, prose(-1, 40_000), None, None), clean[0]]
     # Deliberately corrupted text.
-    junk = [" | ".join(prose(1, 99).split()), "### ".join(prose(2, 99).split()), prose(3, 99).upper()]
-    junk += [None, "", prose(4, 19), "the same eight words come again and again " * 9]
+    junk = [" | ".join(prose(1, 99).split()), "### ".join(prose(2, 99).split()), None, ""]
+    junk += [prose(3, 99).upper(), prose(4, 19), "the same eight words come again and again " * 9]
     docs = with_clashing_columns(documents(spark, clean + list(enumerate(junk, 200))))
     kept = drop_low_quality(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
