@@ -97,12 +97,14 @@ def _pattern(name: str, separator: Column, quote: Column, escape: Column, mode:
 
 def field_rules(separator: Column, quote: Column, escape: Column, mode: Column) -> Column:
     """What :func:`split_closed_record` needs to know of a dialect, to be worked out once."""
+    # Not by regexp_replace, which garbles constants when two jobs fold one expression side by side.
+    escaped = F.concat_ws("", F.when(separator.rlike(r"\p{Punct}"), "\\"), separator)
     return F.struct(
         separator.alias("separator"),
         quote.alias("quote"),
         escape.alias("escape"),
         mode.eqNullSafe(STRICT).alias("is_strict"),
-        F.regexp_replace(separator, r"\p{Punct}", r"\\$0").alias("separator_pattern"),
+        escaped.alias("separator_pattern"),
         _pattern("field", separator, quote, escape, mode).alias("field"),
         _pattern("markup", separator, quote, escape, mode).alias("markup"),
     )
