@@ -74,8 +74,8 @@ def remove_repeats(
     n_anchors = 2 * n_bytes / (windows.max_lead + 2)
     keys = SuffixKeys(windows, sizes.bucket_keys, _hot_routes(rows, windows, sizes))
 
-    # The three uses of the texts share this one shuffle.
-    texts = rows.dropna(subset="doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+    # The three uses of the texts share this one shuffle, as long as they are planned alike.
+    texts = rows.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max("text").alias("text"))
     candidates = texts.join(_shared_anchors(texts, windows, n_anchors, sizes), "doc_id")
     n_buckets = max(math.ceil(n_anchors / sizes.bucket_keys), 1)
     repeats = (
@@ -87,8 +87,8 @@ def remove_repeats(
         .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")))
         .toDF("doc_id", "spans")
     )
-    marked = texts.join(repeats, "doc_id", "left")
-    marked = marked.unionByName(rows.where(F.isnull("doc_id")), allowMissingColumns=True)
+    unplaced = rows.where(F.isnull("doc_id"))
+    marked = unplaced.unionByName(texts.join(repeats, "doc_id", "left"), allowMissingColumns=True)
     cleaned = with_fields(marked, per_row(_without_spans, _CLEANED, "text", "spans"))
     n_bytes = F.length("text").cast("long").alias("n_bytes")
     return cleaned.select("doc_id", n_bytes, "kept_bytes", "removed_spans")

@@ -13,7 +13,7 @@ from marketmill.llm import queries, repeats
 from marketmill.llm.repeats import SortSizes, remove_repeats
 from marketmill.llm.sorted_runs import Exchange, front_coded, merge_runs, read_run
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support.frames import assert_same_rows, input_rows, tuples
+from tests.support.frames import assert_same_rows, executed_plan, input_rows, tuples
 
 KEYS = st.lists(st.sampled_from([0, 1, 255]), min_size=5, max_size=5).map(bytes)
 
@@ -27,7 +27,8 @@ def without_repeats(texts, length):
             if data[start : start + length] in seen:
                 is_removed[start : start + length] = b"\1" * length
             seen.add(data[start : start + length])
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", is_removed)]
+        runs = re.finditer(b"\1+", is_removed)
+        spans = [{"start": run.start(), "end": run.end()} for run in runs]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         yield doc_id, len(data), kept, spans
 
@@ -94,6 +95,10 @@ def test_a_line_that_all_documents_share_is_spread_over_the_buckets(spark, monke
         assert len(sizes) > 4 and max(sizes) < 2 * np.median(sizes)
 
 
+def test_the_texts_are_shuffled_once(spark, data_dir, as_on_a_cluster):
+    assert executed_plan(queries.repeated_passages(spark, data_dir)).count("ReusedExchange") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
