@@ -88,6 +88,10 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> list[tuple[int, int
     with_gap: list[list[int]] = [[] for _ in counts]
     places, n_opened = [], 0
     for length in lengths:
+        if length == capacity:
+            places.append((n_opened, 0))
+            n_opened += 1
+            continue
         gaps = counts[length:capacity].nonzero()[0] + length
         if n_opened < n_needed or not len(gaps):
             gaps = np.append(gaps, capacity)

@@ -7,7 +7,10 @@ through the tokenizer once per worker. The ids are exactly those of encoding eac
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
+import string
 import struct
 
 import numpy as np
@@ -16,8 +19,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_REMEMBERED_STRETCHES = 1_000_000
-_STRETCHES_PER_CALL = 4096
+MAX_REMEMBERED_STRETCHES = 500_000
+MAX_REMEMBERED_BYTES = 32
+
+# Latin or Cyrillic letters after at most one space, which the split pattern never divides.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# The character for each byte in a byte-level vocabulary: itself if visible, else one from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(n) if n in _INVISIBLE else n) for n in range(256))
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -26,12 +35,13 @@ def packed_ids(ids: list[int]) -> bytes:
 
 
 def splits_at_words(definition: str) -> bool:
-    """Whether a tokenizer, given as JSON, cuts at least where :func:`_stretch_starts` does."""
+    """Whether a tokenizer, given as JSON, cuts at least where :func:`_stretch_edges` does."""
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     are_whole = (
         not (token["lstrip"] or token["rstrip"] or token["single_word"])
         and set(token["content"]).isdisjoint(" \n.,")
+        and token["content"][0] in string.punctuation
         for token in parts.get("added_tokens", ())
     )
     return (
@@ -42,20 +52,28 @@ def splits_at_words(definition: str) -> bool:
     )
 
 
-def _stretch_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the bytes before which the byte-level split pattern cuts, whatever else is around.
+def _stretch_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """The edges of some joined texts, and places in them where the split pattern always cuts.
 
-    These are a space or line feed after a visible character, a space before one, and a full stop
-    or comma after a letter. The mask has one more place, for the end.
+    It does so before a space or line feed that follows a visible character or precedes a word,
+    between a line feed and a word, and before a full stop or comma that follows a letter.
     """
-    is_visible = (data > 0x20) & (data < 0x7F)
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_space = data == ord(" ")
-    is_gap, is_stop = is_space | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
+    # The characters from U+00C0 to U+07FF take two bytes, and none of them is white space.
+    leads_two = (data >= 0xC3) & (data <= 0xDF)
+    ends_visible = ((data > 0x20) & (data < 0x7F)) | np.roll(leads_two, 1)
+    starts_word = is_letter | leads_two
+    starts_word[text_edges[text_edges < len(data)]] = False
+    is_feed = data == ord("\n")
+    is_gap, is_stop = is_feed | (data == ord(" ")), (data == ord(".")) | (data == ord(","))
+
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (is_visible[:-1] & is_gap[1:]) | (is_letter[:-1] & is_stop[1:])
-    starts[:-2] |= is_space[:-1] & is_visible[1:]
-    return starts
+    starts[:-2] = is_gap[:-1] & starts_word[1:]
+    starts[1:-1] |= ends_visible[:-1] & is_gap[1:]
+    starts[1:-1] |= is_feed[:-1] & starts_word[1:]
+    starts[1:-1] |= is_letter[:-1] & is_stop[1:]
+    starts[text_edges] = True
+    return np.flatnonzero(starts)
 
 
 class Encoder:
@@ -68,18 +86,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._splits_at_words = splits_at_words(definition)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The :func:`packed_ids` of each text, which is given in UTF-8."""
         if not self._splits_at_words:
-            return self._tokenize(texts)
+            return [self._encode_whole(text.decode(errors="replace")) for text in texts]
         data = b"".join(texts)
         text_edges = np.cumsum([0, *map(len, texts)])
-        starts = _stretch_starts(np.frombuffer(data, np.uint8))
-        starts[text_edges] = True
-        edges = np.flatnonzero(starts)
+        edges = _stretch_edges(np.frombuffer(data, np.uint8), text_edges)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
@@ -90,22 +107,21 @@ class Encoder:
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _look_up(self, stretches: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, stretches))
-        places = [place for place, known in enumerate(ids) if known is None]
-        new = [stretches[place] for place in places]
-        encoded = self._tokenize(new)
-        for place, its_ids in zip(places, encoded):
-            ids[place] = its_ids
+        known = map(self._known.get, stretches)
+        return [ids or self._encode_new(stretch) for stretch, ids in zip(stretches, known)]
+
+    def _encode_new(self, stretch: bytes) -> bytes:
+        text = stretch.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text):
+            # Nothing is left to split, so the word can go straight to the tokenizer's merges.
+            symbols, _ = codecs.charmap_decode(stretch, "strict", _SYMBOLS)
+            ids = packed_ids([token.id for token in self._model.tokenize(symbols)])
+        else:
+            ids = self._encode_whole(text)
         # Frequent words come early, so a full memory is worth more than an emptied one.
-        if len(self._known) < MAX_REMEMBERED_STRETCHES:
-            self._known.update(pair for pair in zip(new, encoded) if len(pair[0]) <= 32)
+        if len(self._known) < MAX_REMEMBERED_STRETCHES and len(stretch) <= MAX_REMEMBERED_BYTES:
+            self._known[stretch] = ids
         return ids
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        ids = []
-        for start in range(0, len(texts), _STRETCHES_PER_CALL):
-            some = texts[start : start + _STRETCHES_PER_CALL]
-            decoded = [text.decode(errors="replace") for text in some]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            ids += [packed_ids(encoding.ids) for encoding in encodings]
-        return ids
+    def _encode_whole(self, text: str) -> bytes:
+        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)

@@ -1,3 +1,4 @@
+import itertools
 import json
 import math
 import os
@@ -7,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from marketmill.llm.tokens import Encoder, packed_ids, splits_at_words
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.frames import assert_same_rows, frame, input_rows, tuples
 
-FRAGMENTS = [*" \n\t\r.,'!a Z7é 　\x1c\x85", "'s", "'ll", "  ", "<|endoftext|>", "日本"]
+FRAGMENTS = [*" \n\t\r.,'!a Z7é 　\x1c\x85", "'s", "'ll", "  ", "<|endoftext|>", "日本", "×я"]
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +40,8 @@ def encoder(tokenizer_file):
 
 def n_sequences(placed, capacity):
     """Also asserts that the pieces of each sequence follow each other and fit."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(placed.select("sequence_id", "offset", "length"))):
+    filled, places = defaultdict(int), placed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(tuples(places)):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity
@@ -48,6 +49,7 @@ def n_sequences(placed, capacity):
 
 
 @settings(max_examples=500, deadline=None)
+@example(["\n\n", "0"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_stretches_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
     assert encoder.encode([text.encode() for text in texts]) == [
@@ -55,6 +57,13 @@ def test_encoding_by_stretches_gives_the_ids_of_whole_texts(encoder, ids_of, tex
     ]
 
 
+def test_every_short_text_is_encoded_as_the_tokenizer_encodes_it(encoder, ids_of):
+    texts = list(map("".join, itertools.product(" \n\t.'sé×\u00a0", repeat=5)))
+    assert encoder.encode([text.encode() for text in texts]) == [
+        packed_ids(ids_of(text)) for text in texts
+    ]
+
+
 def test_a_tokenizer_that_splits_otherwise_gets_whole_texts(tokenizer_file):
     definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     assert splits_at_words(json.dumps(definition))
@@ -81,8 +90,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest(lengths):
 
 
 def test_odd_documents_come_back_from_their_sequences(spark, tokenizer_file, ids_of, tiny_groups):
-    rows = [(0, None), (1, ""), (2, " a" * 15), (3, " a" * 16), (4, prose(0, 3000)), (None, "no id")]
-    rows += [(5, prose(1, 12))] * 30
+    rows = [(0, None), (1, ""), (2, " a" * 15), (3, " a" * 16), (4, prose(0, 3000))]
+    rows += [(None, "no id"), *[(5, prose(1, 12))] * 30]
     docs = with_clashing_columns(documents(spark, rows))
     placed = pack_pieces(cut_into_pieces(docs, tokenizer_file, 2, 16), 16, shard_pieces=100)
     sequences = dict(tuples(assemble_sequences(placed).select("sequence_id", "ids")))
