@@ -5,7 +5,7 @@ becomes smallest (Csirik and others, "On the Sum-of-Squares Algorithm for Bin Pa
 keeps a stock of every gap, so that later pieces find one which they fill exactly.
 
 The pieces are dealt into shards of bounded size by hash. Each is a fair sample of the lengths, and
-so packs almost as well as all of them together. Only lengths are shuffled for that, not tokens.
+so packs almost as well as all of them together. The shards get lengths only, and no tokens.
 """
 
 from __future__ import annotations
@@ -124,7 +124,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -
     numbered = pieces.drop("copy", "sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("serial"), row
     )
-    stored, n_pieces = materialize_and_count(numbered)
+    # Token ids are mostly zero bytes, of which the default codec removes few.
+    stored, n_pieces = materialize_and_count(numbered, compression="zstd")
     keys = stored.select("serial", "row.doc_id", "row.piece", "row.length")
     copies = ordered(keys, ["serial"], within=["doc_id", "piece"]).with_position("copy").rows()
     n_shards = max(math.ceil(n_pieces / shard_pieces), 1)
@@ -151,7 +152,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -
         .groupBy("shard")
         .applyInArrow(pack_shard, "serial long, copy long, sequence_id long, offset long")
     )
-    return stored.join(places, "serial").select("row.*", "copy", "sequence_id", "offset")
+    return stored.join(places, "serial").select("row.*", "sequence_id", "offset", "copy")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -79,21 +79,20 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_index(vectors).search(queries, N_NEIGHBOURS)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum.
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces of at most 1,024 tokens, each with the CRC-32 of its ids.
 
     ``tokenizer_dir`` defaults to the folder that the environment variable TOKENIZER_DIR names.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.pack_pieces(checked, SEQUENCE_TOKENS)
-    return placed.select(*checked.columns, "sequence_id", "offset", "copy")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The :func:`sequence_layout` of all documents."""
-    return sequence_layout(read_table(spark, sf_dir, "documents"))
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    pieces = checked_pieces(read_table(spark, sf_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

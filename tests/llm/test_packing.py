@@ -118,7 +118,7 @@ def test_the_layout_does_not_depend_on_partitions_or_other_columns(spark):
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert queries.sequence_layout(documents(spark, [])).isEmpty()
+    assert pack_pieces(queries.checked_pieces(documents(spark, [])), 1024).isEmpty()
 
 
 def test_the_sample_corpus_is_packed_almost_without_waste(spark, data_dir, ids_of):

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -25,6 +26,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert row["text"].endswith(" [EMAIL]") and row["n_chars"] == len(row["text"])
     assert mixed.keys() <= redacted.keys() and set(mixed.values()) == {1, 2}
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == mixed
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
+
+
+@pytest.mark.parametrize(
+    "name, n_rows", [("quality_rules", 3), ("near_dedup", 4), ("pii", 5), ("packing", 5)]
+)
+def test_a_stage_takes_odd_rows_that_an_earlier_one_would_have_dropped(spark, name, n_rows):
+    rows = [(0, None, None, None), (1, ""), (2, prose(2, 30)), (2, prose(2, 30))]
+    docs = with_clashing_columns(documents(spark, [*rows, (None, prose(3, 30))]))
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, "").count() == n_rows
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
