@@ -1,19 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents, extra ones included, and an empty table passes through
+all of them. Null texts go in the first stage and repeated rows in the second; a null language,
+source or id is no reason to drop a document.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.llm.mixing import mix
 from marketmill.llm.near_duplicates import drop_near_duplicates
+from marketmill.llm.packing import pack_pieces
 from marketmill.llm.pii import redact_personal_data
 from marketmill.llm.quality import drop_low_quality
-from marketmill.llm.queries import MIXTURE, sequence_layout
+from marketmill.llm.queries import MIXTURE, SEQUENCE_TOKENS, checked_pieces
+from marketmill.session import build_session
 from marketmill.sources.output import OutputFolder
 
 
@@ -41,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences, giving one row per piece and copy."""
-    return sequence_layout(docs)
+    """Tokenize every row, and give each piece's ids with their sequence and offset."""
+    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -65,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.replace_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
