@@ -4,11 +4,12 @@ A bucket may hold a third of the corpus, so its members are never paired all wit
 
 1. Documents with equal shingle sets are stood in for by the first of them.
 2. Each bucket's members are compared with its first member only. That joins most groups.
-3. A bucket is finished once its members lie in one group. Of the members of the others, only those
-   stay that share enough shingles with other groups to be linked to one. This exact bound removes
-   the documents that met because of a common passage.
-4. What is left is compared across groups, for a growing number of pivots per bucket at a time, so
-   that each link that is found spares the later comparisons between the groups that it joins.
+3. A bucket is finished once its members lie in one group. The members of the others are put into
+   new buckets by their rarest shingles, of which any two linked documents share one (Xiao and
+   others, "Efficient Similarity Joins for Near Duplicate Detection", 2008). This exact filter parts
+   the documents that met because of a common passage or a common original.
+4. Those buckets are compared across groups, for a growing number of pivots at a time, so that each
+   link that is found spares the later comparisons between the groups that it joins.
 
 No pair that shares a bucket is given up: it is compared, connected or proven to be too far apart.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
@@ -29,7 +30,7 @@ from marketmill.runtime import materialize, materialize_and_count, spread
 
 log = logging.getLogger(__name__)
 
-PIVOT_GROWTH = 32
+FIRST_PIVOTS, PIVOT_GROWTH = 8, 32
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -80,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of the buckets that hold several documents, each with the ``first`` member."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
+    members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
     shared = (
         members.groupBy("bucket")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -96,22 +97,11 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the buckets that still span several components, and their number.
-
-    Each gets its bucket's ``main`` component and the number of ``outsiders`` to it.
-    """
-    sizes = members.groupBy("bucket", "component").count()
-    open_buckets = (
-        sizes.groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("main"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where("outsiders > 0")
-    )
-    open_buckets, n_open = materialize_and_count(open_buckets)
-    return salted_join(members, open_buckets, "bucket"), n_open
+def _spanning(members: DataFrame) -> DataFrame:
+    """The buckets whose members lie in several components, with their ``n_members``."""
+    is_spanning = (F.min("component") < F.max("component")).alias("is_spanning")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_members"), is_spanning)
+    return buckets.where("is_spanning").drop("is_spanning")
 
 
 @dataclass(frozen=True)
@@ -128,20 +118,20 @@ class _Search:
         components = connected_components(self._links_among(with_first).union(copies))
 
         labelled = materialize(_with_components(others.drop("first"), components))
-        pending, n_open = _in_open_buckets(labelled)
-        if n_open:
-            pending, n_open = _in_open_buckets(self._able_to_link(materialize(pending)))
-        n_pivots = PIVOT_GROWTH
-        while n_open:
-            log.info("Comparing about %d pivots in each of %d open buckets", n_pivots, n_open)
+        unfinished, n_unfinished = materialize_and_count(_spanning(labelled))
+        if not n_unfinished:
+            return components
+        documents = salted_join(labelled, unfinished, "bucket", "left_semi").drop("bucket")
+        left, n_pivots = self._by_rarest_shingles(documents.distinct()), FIRST_PIVOTS
+        while (pending := self._in_open_buckets(materialize(left))) is not None:
+            log.info("Comparing about %d pivots in each open bucket", n_pivots)
             is_pivot = _is_pivot(n_pivots)
             pairs = self._pairs_across_components(pending, pending.where(is_pivot))
             links, n_links = materialize_and_count(self._links_among(pairs))
             if n_links:
                 components = connected_components(links.union(components))
             left = pending.where(~is_pivot).drop("component", "main", "outsiders")
-            pending, n_open = _in_open_buckets(materialize(_with_components(left, components)))
-            n_pivots *= PIVOT_GROWTH
+            left, n_pivots = _with_components(left, components), n_pivots * PIVOT_GROWTH
         return components
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
@@ -154,37 +144,54 @@ class _Search:
         judged = with_fields(with_texts, F.struct(are_linked.alias("are_linked")))
         return judged.where("are_linked").select("source", "target")
 
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """The members with enough shingles that occur in another component, ``n_shared`` of them.
+    def _by_rarest_shingles(self, documents: DataFrame) -> DataFrame:
+        """Each document once for every shingle that may be the rarest that a link rests on.
 
-        Components only grow, so the count stays an upper bound on any intersection that matters.
+        Only shingles that also occur in another component count. ``n_shared`` is the number of a
+        document's shingles from this one to its most frequent, which bounds its intersection with
+        any document that shares no rarer one. Components only grow, so the bound stays true.
         """
-        documents = members.select("doc_id", "component").distinct().join(self.texts, "doc_id")
-        hashes = per_row(self.similarity.shingle_hashes, "array<long>", "text")
-        shingles = materialize(
-            documents.select("doc_id", "component", F.explode(hashes).alias("shingle"))
+        hashes = per_row(self.similarity.shingle_hashes, "array<long>", "text").alias("hashes")
+        hashed = with_fields(documents.join(self.texts, "doc_id"), F.struct(hashes))
+        of_document = "doc_id", "component", F.size("hashes").cast("long").alias("n_shingles")
+        shingles = materialize(hashed.select(*of_document, F.explode("hashes").alias("bucket")))
+        frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("n_members"), "bucket")
+        return (
+            salted_join(shingles, materialize(_spanning(shingles)), "bucket")
+            .withColumn("n_shared", F.row_number().over(frequent_first).cast("long"))
+            .where(self._suffices(F.col("n_shared"), other_size=F.col("n_shared")))
+            .drop("n_members")
         )
-        shared = (
-            shingles.groupBy("shingle")
-            .agg((F.min("component") < F.max("component")).alias("is_shared"))
-            .where("is_shared")
+
+    def _suffices(self, n_common: Column, other_size: Column) -> Column:
+        """Whether so many common shingles would link a member to a document of the other size."""
+        n_either = F.col("n_shingles") + other_size - n_common
+        return 100 * n_common >= self.similarity.min_percent * n_either
+
+    def _in_open_buckets(self, members: DataFrame) -> DataFrame | None:
+        """The members that may yet be linked within a bucket; None if no bucket is left open.
+
+        Each gets its bucket's ``main`` component and the number of ``outsiders`` to it.
+        """
+        sizes = members.groupBy("bucket", "component").agg(
+            F.count("*").alias("n"), F.min("n_shingles").alias("smallest")
         )
-        counts = (
-            salted_join(shingles.drop("component"), materialize(shared), "shingle", "left_semi")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("n_shared"))
+        buckets = sizes.groupBy("bucket").agg(
+            F.max(F.struct("n", "component"))["component"].alias("main"),
+            (F.sum("n") - F.max("n")).alias("outsiders"),
+            F.min("smallest").alias("smallest"),
         )
-        is_able = 100 * F.col("n_shared") >= self.similarity.min_percent * F.col("n_shingles")
-        return materialize(members.drop("main", "outsiders").join(counts, "doc_id").where(is_able))
+        open_buckets, n_open = materialize_and_count(buckets.where("outsiders > 0"))
+        if not n_open:
+            return None
+        may_link = self._suffices(F.col("n_shared"), F.col("smallest"))
+        return salted_join(members, open_buckets, "bucket").where(may_link).drop("smallest")
 
     def _pairs_across_components(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         """Pair pivots with the members of other components, unless their counts rule out a link."""
         of_pivot = F.struct("doc_id", "component", "n_shingles", "n_shared").alias("pivot")
-        n_common = F.least("n_shared", "pivot.n_shared")
-        n_either = F.col("n_shingles") + F.col("pivot.n_shingles") - n_common
-        may_link = (F.col("component") != F.col("pivot.component")) & (
-            100 * n_common >= self.similarity.min_percent * n_either
-        )
+        may_link = self._suffices(F.least("n_shared", "pivot.n_shared"), F.col("pivot.n_shingles"))
+        may_link &= F.col("component") != F.col("pivot.component")
         pivots = materialize(pivots.select("bucket", of_pivot))
         pairs = salted_join(members, pivots, "bucket", condition=may_link)
         return pairs.select(F.col("doc_id").alias("source"), F.col("pivot.doc_id").alias("target"))

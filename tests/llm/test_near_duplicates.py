@@ -81,7 +81,9 @@ def test_large_buckets_cost_few_comparisons_per_member(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates._Search, "_links_among", counting)
     texts = [edited(prose(0, 300), 2, seed) for seed in range(600)]
     texts += [f"{prose(1, 100)} {prose(10 + seed, 50)}" for seed in range(600)]
-    assert find_near_duplicates(documents(spark, texts)).where("kept").count() == 601
+    # These are just too far from the same original, and from each other, to be linked.
+    texts += [edited(prose(0, 300), 14, seed + 1000) for seed in range(300)]
+    assert find_near_duplicates(documents(spark, texts)).where("kept").count() == 901
     assert sum(counts) < 10 * len(texts)
 
 
