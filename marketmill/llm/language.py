@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
@@ -82,7 +82,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Build a dictionary for each ``lang`` from a bounded sample of its ``text``.
 
-    The sample is ``n_excerpts`` documents per language, chosen by a hash of ``doc_id`` and text,
+    The sample is up to ``n_excerpts`` documents per language, chosen by a hash of id and text,
     and of each a stretch of ``excerpt_chars`` characters at a place chosen by hash. Equal excerpts
     enter once. Rows with a null language or without a letter are ignored, so the model may be
     empty. More than ``max_languages`` languages are an error, which bounds the model's size.
@@ -90,15 +90,13 @@ def fit_languages(
     text = text_or_empty()
     n_places = F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring(text, F.pmod(F.hash(text), n_places) + 1, excerpt_chars)
-    by_draw = Window.partitionBy("lang").orderBy("draw")
+    draw = F.xxhash64("doc_id", text)
+    # Each place in the sample is an aggregate of its own, so a common language fills many tasks.
     sample = (
         docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-        .select("lang", excerpt.alias("excerpt"), F.xxhash64("doc_id", text).alias("draw"))
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= n_excerpts)
-        .orderBy("place", "lang")
-        .limit((max_languages + 1) * n_excerpts)
-        .select("lang", "place", "excerpt")
+        .groupBy("lang", F.pmod(draw, F.lit(n_excerpts)))
+        .agg(F.min_by(excerpt, draw).alias("excerpt"))
+        .limit(max_languages * n_excerpts + 1)
     )
     dictionaries = {
         lang: _prepared(" ".join(dict.fromkeys(row["excerpt"] for row in rows)))
