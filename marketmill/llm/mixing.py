@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.arrays import constant_array
@@ -19,6 +19,7 @@ from marketmill.operators.ordering import lowest_first, ordered
 from marketmill.runtime import constant_rows, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+_DRAW_BITS_PER_RANGE = 58
 
 Weights = Callable[[DataFrame], DataFrame]
 """Adds a ``weight`` to a stored table of ``source`` and ``source_size``."""
@@ -137,15 +138,32 @@ def _whole_epochs() -> Column:
 def _last_draws(lots: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the largest draw that its fractional epoch takes.
 
-    Documents are taken in the order of their draws, while more than half of each still fits.
+    Documents are taken in the order of their draws, while more than half of each still fits. Sums
+    over ranges of draws tell in which range that ends, and only this one is sorted.
     """
-    in_order = ordered(lots, ["draw"], within=["source"])
-    summed = in_order.with_running_sum("so_far", F.col("size")).rows()
+    lots = lots.withColumn("range", F.shiftright("draw", _DRAW_BITS_PER_RANGE))
     wanted = F.col("target") - _whole_epochs() * F.col("source_size")
-    fractions = targets.select("source", wanted.alias("wanted"))
-    return (
-        with_looked_up(summed, F.col("source"), fractions)
-        .where(F.col("so_far") - F.col("size") / 2 < F.col("wanted"))
+    ranges = with_looked_up(
+        materialize(lots.groupBy("source", "range").agg(F.sum("size").alias("size"))),
+        F.col("source"),
+        targets.select("source", wanted.alias("wanted")),
+    )
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("range")) - F.col("size")
+    last_ranges = materialize(
+        ranges.withColumn("wanted", F.col("wanted") - before)
+        .where("wanted > 0")
         .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.max("range").alias("range"), F.min("wanted").alias("wanted"))
+    )
+
+    key = F.struct("source", "range").alias("key")
+    contested = with_looked_up(lots, key, last_ranges.select(key, "wanted")).dropna(subset="wanted")
+    taken = (
+        ordered(materialize(contested), ["draw"], within=["source"])
+        .with_running_sum("so_far", F.col("size"))
+        .rows()
+        .where(F.col("so_far") - F.col("size") / 2 < F.col("wanted"))
     )
+    below_range = F.try_subtract(F.shiftleft("range", _DRAW_BITS_PER_RANGE), F.lit(1))
+    draws = taken.select("source", "draw").union(last_ranges.select("source", below_range))
+    return draws.groupBy("source").agg(F.max("draw").alias("last_draw"))
