@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.arrays import let
 from marketmill.functions.encodings import as_windows_1252
-from marketmill.functions.text import trim
+from marketmill.functions.text import ascii_lower, trim
 
 # Elements whose content is not markup, parts of a table, and other elements that give structure.
 _OPAQUE = (
@@ -181,7 +181,7 @@ def _follow(pieces: Column, container: Column) -> Column:
                 F.when(index > container, ended).otherwise(now["items"]),
             )
 
-        tag = F.lower(F.regexp_extract(pieces[index], r"\A<(/?[^\s/>]++)", 1))
+        tag = ascii_lower(F.regexp_extract(pieces[index], r"\A<(/?[^\s/>]++)", 1))
         closed = F.regexp_extract(F.concat_ws(" ", tag, now["open"]), _CLOSED_BY_TAG, 0)
         return F.when(index < now["end"], let(closed, after)).otherwise(now)
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -32,8 +32,8 @@ from marketmill.runtime import estimated_bytes, materialize, shuffle_partitions,
 MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
-# The sample's rate is guessed from the input's bytes. It is taken again, at the right rate, only if
-# it comes out more than this many times too small or too large.
+# The sample's rate is guessed from the input's bytes, and its size then tells the number of rows.
+# Only if it is this many times too small or too large are the rows counted and sampled again.
 GUESSED_ROW_BYTES = 8
 SAMPLE_TOLERANCE = 4
 
@@ -215,34 +215,33 @@ def _sample_cuts(rows: DataFrame, within: list[str], order: list) -> _Cuts:
     def slices_for(n_rows: int) -> int:
         return min(max(math.ceil(n_rows / slice_rows), 1 if within else 2), n_rows, most_slices)
 
-    def rate_for(n_rows: int) -> float:
+    def rate_for(n_rows: int, at_least: int = 1) -> float:
+        n_rows = max(n_rows, at_least)
         return min(SAMPLES_PER_SLICE * slices_for(n_rows) / n_rows, 1.0)
 
-    keyed = rows.select(_group_hash(within), F.struct(*within, *order).alias(_KEY))
-    guessed_rows = estimated_bytes(rows) // GUESSED_ROW_BYTES + 1
-    sampled, n_rows = _sample_and_count(keyed, rate_for(guessed_rows), most_samples)
+    keyed = [_group_hash(within), F.struct(*within, *order).alias(_KEY)]
+    rate = rate_for(estimated_bytes(rows) // GUESSED_ROW_BYTES + 1)
+    sampled, key_type = _sorted_keys(rows.sample(rate, seed=0).select(*keyed), most_samples)
+    n_rows = math.ceil((len(sampled) + 1) / rate)
+    if len(sampled) == most_samples or rate * SAMPLE_TOLERANCE < rate_for(n_rows, slice_rows):
+        n_rows = rows.count()
+        sample = rows.sample(rate_for(n_rows), seed=0)
+        sampled, key_type = _sorted_keys(sample.select(*keyed), most_samples)
     if (n_slices := slices_for(n_rows)) < 2:
         return _Cuts()
-    if not rate_for(n_rows) * n_rows / SAMPLE_TOLERANCE <= len(sampled) < most_samples:
-        sampled, _ = _sample_and_count(keyed, rate_for(n_rows), most_samples)
 
     step, keys, groups = math.ceil(len(sampled) / n_slices), [], []
     for group, members in itertools.groupby(sampled, key=operator.itemgetter(0)):
         if cuts := [key for _, key in members][step - 1 :: step]:
             keys += cuts
             groups.append(group)
-    return _Cuts(keys, groups, _key_type(keyed), min(n_slices, n_partitions))
+    return _Cuts(keys, groups, key_type, min(n_slices, n_partitions))
 
 
-def _key_type(keyed: DataFrame) -> StructType:
-    return keyed.schema[_KEY].dataType.toNullable()
-
-
-def _sample_and_count(keyed: DataFrame, rate: float, most: int) -> tuple[list[Row], int]:
-    """In one pass, a sorted sample of the groups and keys as JSON, and the number of all rows."""
-    seen = Observation()
-    sample = keyed.observe(seen, F.count("*").alias("n")).sample(rate, seed=0)
+def _sorted_keys(sample: DataFrame, most: int) -> tuple[list[Row], StructType]:
+    """A sample's groups and keys as JSON, in order, and the type of the keys."""
+    key_type = sample.schema[_KEY].dataType.toNullable()
     text = F.to_json(_KEY, _EXACT_JSON)
-    reads_back = F.from_json(text, _key_type(keyed), _EXACT_JSON) == F.col(_KEY)
-    sampled = sample.where(reads_back).orderBy(_KEY).limit(most).select(_GROUP, text).collect()
-    return sampled, seen.get["n"]
+    reads_back = F.from_json(text, key_type, _EXACT_JSON) == F.col(_KEY)
+    in_order = sample.where(reads_back).orderBy(_KEY).limit(most)
+    return in_order.select(_GROUP, text).collect(), key_type

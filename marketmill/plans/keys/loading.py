@@ -45,10 +45,11 @@ def load_batches(inserts: DataFrame, output: OutputFolder, append: bool = False)
     with side_jobs(output.spark) as start:
         start(table.append, inserts, admission)
         start(output.replace_table, "refused_names", admission.offenders())
-        batches = materialize(admission.batches.join(inserts.groupBy(BATCH).agg(*totals), BATCH))
+        sized = admission.batches.join(inserts.groupBy(BATCH).agg(*totals), BATCH)
+        batches = materialize(sized.withColumn("table", F.lit(table.name)))
         counts = (F.col("status") == COMMITTED).cast("bigint")
         running = (
-            ordered(batches, [BATCH])
+            ordered(batches, [BATCH], within=["table"])
             .with_running_sum("rows_so_far", counts * F.col("n_rows"))
             .with_running_sum("sum_so_far", counts * F.col("total"))
         )

@@ -75,13 +75,13 @@ def admit_batches(
     claims = materialize(claims.select(key, BATCH, refusal.alias("refusal")))
 
     named = claims.select(F.col(key).alias("key"), BATCH)
-    worst, contested = concurrently(
+    worst, (contested, n_contested) = concurrently(
         offered.sparkSession,
         lambda: materialize(claims.groupBy(BATCH).agg(F.min("refusal").alias("refusal"))),
-        lambda: materialize(named.join(_contests(named), "key", "left_semi")),
+        lambda: materialize_and_count(named.join(_contests(named), "key", "left_semi")),
     )
     sound = salted_join(contested, worst.where(F.isnull("refusal")), BATCH, "left_semi")
-    beaten = _losers(sound).withColumn("refusal", F.lit(len(REFUSALS) - 1))
+    beaten = _losers(sound, n_contested).withColumn("refusal", F.lit(len(REFUSALS) - 1))
     status = F.coalesce(_refusal_name(F.min("refusal")), F.lit(COMMITTED)).alias("status")
     return Admission(materialize(worst.union(beaten).groupBy(BATCH).agg(status)), claims, key)
 
@@ -92,15 +92,14 @@ def _contests(claims: DataFrame) -> DataFrame:
     return keys.where(F.col("n_claims") > 1).drop("n_claims")
 
 
-def _losers(claims: DataFrame) -> DataFrame:
-    """The batches that claim a key of an earlier batch that commits.
+def _losers(claims: DataFrame, n_claims: int) -> DataFrame:
+    """The batches that claim a key of an earlier batch that commits, given at most ``n_claims``.
 
     Each pass decides the batches that lead all their contests, however many and large they are. A
     chain of conflicts would take a pass per link that way, so each pass also goes through a bounded
     number of the earliest claims one batch after the other.
     """
     step, losers = small_group_rows(claims.sparkSession), []
-    claims, n_claims = materialize_and_count(claims)
     while n_claims > step:
         log.info("Settling %d claims to contested keys", n_claims)
         behind = claims.join(_contests(claims), "key").where(F.col("leader") < F.col(BATCH))
