@@ -9,8 +9,12 @@ from marketmill.sources.catalog import SCHEMAS
 from tests.support.frames import write_table
 
 DOCUMENTATION = Path(__file__).parents[1] / "docs" / "queries.md"
-# These report on each pair of factors and on the first index page of each letter in any case.
-ROWS_WITHOUT_INPUT = {"factor_rank_correlation": 15, "crawl_missing_pages": 26}
+# These give each pair of factors, the first index page of each letter and the header in any case.
+ROWS_WITHOUT_INPUT = {
+    "factor_rank_correlation": 15,
+    "crawl_missing_pages": 26,
+    "typed_dialect_export": 1,
+}
 
 
 @pytest.fixture(scope="module")
