@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from marketmill.plans.funding import extraction, salvage, upkeep
+from marketmill.plans.funding import crawl, extraction, moved, salvage, upkeep
 from marketmill.plans.funding import queries as funding
 from marketmill.plans.funding.crawl import MAX_FOLDERS, Directory, following_redirects, latest_pages
 from marketmill.plans.funding.documents import ROUND_KEYS, current_rounds
@@ -160,3 +160,29 @@ def test_only_rejected_documents_are_salvaged(spark, tables):
     rounds = [row[:2] for row in tuples(funding.damaged_document_salvage(spark, tables))]
     assert len(set(rounds)) == len(rounds) > 0
     assert {url for url, _ in rounds} <= {url for url, round_no, _ in rejects if round_no == 0}
+
+
+def test_a_moved_company_is_recovered_and_dead_ends_are_rejects(spark, fetches, output):
+    links = "".join(f"<a href={name}.js>JSON</a>" for name in ("old", "old", "cut", "lost", "loop"))
+    pages = {"new/acme": f"<div id=col3>{links}", "new/cut.js": '{"name": '}
+    moves = {"acme": "new/acme", "new/old.js": "acme.js", "new/loop.js": "new/loop.js"}
+    moves |= {"gone": "gone", "bare": "nowhere"}
+    later = [(path, html, None) for path, html in pages.items()]
+    later += [(path, "<p>Moved", f"{SITE}/{target}") for path, target in moves.items()]
+    # The move of acme has the time and id of its first fetch, and counts as that of a later crawl.
+    moment = datetime.datetime(2012, 2, 1)
+    rows = [(n, f"{SITE}/{path}", *rest, moment) for n, (path, *rest) in enumerate(later)]
+    pool = crawl.pooled(fetches, frame(spark, "recrawl_pages", rows))
+
+    rounds = moved.recover_moved_funding(pool, DIRECTORY, output)
+    urls = (f"{SITE}/{path}" for path in ("acme", "new/acme", "acme.js"))
+    assert_same_rows(rounds, [(*urls, 1, COMPANY["name"], "2500.0", "EUR", "2010", "4", None)])
+    assert reasons(output, "moved") == [
+        ("after_bad_round", "/acme.js"),
+        ("bad_round", "/acme.js"),
+        ("loop", "/gone"),
+        ("loop", "/new/loop.js"),
+        ("missing_document", "/new/lost.js"),
+        ("missing_page", "/nowhere"),
+        ("not_object", "/new/cut.js"),
+    ]
