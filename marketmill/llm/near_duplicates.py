@@ -26,7 +26,8 @@ from marketmill.llm.frames import per_row, text_or_empty, with_fields
 from marketmill.llm.minhash import Similarity
 from marketmill.operators.graph import connected_components
 from marketmill.operators.joins import salted_join
-from marketmill.runtime import materialize, materialize_and_count, spread
+from marketmill.runtime import materialize, materialize_and_count, scratch_scope, spread
+from marketmill.sources.output import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     id takes no part: it is kept, with a null component. Rows that share an id get the same answer,
     as one document that has the links of all their texts. An empty table gives an empty result.
     """
+    kept = OutputFolder.scratch(docs.sparkSession)
+    with scratch_scope():
+        return kept.replace_table("groups", _groups(docs, similarity))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = spread(docs.select("doc_id", text_or_empty().cast("binary").alias("text")))
     sketch = "n_shingles long, digest binary, buckets array<long>"
     sketches = materialize(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
 from marketmill.llm.outliers import Feature, with_robust_distance
+from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, spread
 
 MIN_WORDS = 20
@@ -137,9 +138,13 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, by: Sequence[str] = ("lang", "source"), max_distance: float = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
-    # The row is carried along without its text, which is stored only once.
-    without_text = F.struct("*").withField("text", F.lit(False)).alias("row")
-    judged = judge_quality(measure_texts(docs.select("text", *by, without_text)), by, max_distance)
-    row = F.col("row").withField("text", F.col("text"))
-    return judged.where("kept").select(row.alias("row")).select("row.*")
+    """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged.
+
+    Only the statistics are stored. A row finds its verdict by ``doc_id`` and a hash of all that the
+    verdict depends on, so rows with a null or repeated id are judged each by itself.
+    """
+    key = F.struct("doc_id", F.xxhash64("text", F.to_json(F.struct(F.lit(0), *by))).alias("hash"))
+    measured = measure_texts(docs.select("text", *by, key.alias("key"))).drop("text")
+    rejected = judge_quality(measured, by, max_distance).where("NOT kept").select("key").distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return salted_join(rows, materialize(rejected), "key", "left_anti").select("row.*")
