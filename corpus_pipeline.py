@@ -19,6 +19,7 @@ from marketmill.llm.packing import pack_pieces
 from marketmill.llm.pii import redact_personal_data
 from marketmill.llm.quality import drop_low_quality
 from marketmill.llm.queries import MIXTURE, SEQUENCE_TOKENS, checked_pieces
+from marketmill.runtime import scratch_scope
 from marketmill.session import build_session
 from marketmill.sources.output import OutputFolder
 
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = OutputFolder(spark, output) if output else OutputFolder.scratch(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = folder.replace_table(name, stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = folder.replace_table(name, stage(spark, docs, sf_dir))
     return docs
 
 
