@@ -21,14 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside a folder; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
-
-
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries below a folder whose path from there matches a glob pattern."""
     literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)

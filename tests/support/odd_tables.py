@@ -300,7 +300,7 @@ def key_lookups(rng):
 
 
 def documents(rng):
-    alphabet = ["a", " ", ",", '"', '"', "\\", "\r", "\n", "#", "é", "\t", "\0", "﻿", "\\N"]
+    alphabet = ["a", " ", ",", '"', '"', "\\", "\r", "\n", "#", "é", "\t", "\0", "\ufeff", "\\N"]
     for doc_id in range(300):
         yield doc_id, *(_sometimes(rng, _noise(rng, alphabet, 8), None) for _ in range(3))
 
