@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUTE_BYTES = 4
-MAX_KEY_BYTES = 2**16 - 1
 
 Run = Iterator[tuple[int, bytes]]
 """Keys in order, each after the length of its common prefix with the one before it, or 0."""

@@ -64,7 +64,7 @@ def test_groups_equal_those_of_all_pairs(spark, tiny_groups):
     texts = [edited(base, 3 + seed % 5, seed) for seed in range(90)] + [base] * 30
     texts += [f"{passage} {prose(100 + seed, 8 + seed)}" for seed in range(40)]
     texts += [numbered(start, start + 104) for start in range(0, 140, 14)]
-    texts += [None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a b", "a b"]
+    texts += [None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a\u00a0b", "a b"]
     texts += [prose(2, 30_000), edited(prose(2, 30_000), 100, 0), prose(2, 10_000)]
     ids = random.Random(0).sample(range(-1000, 1000), len(texts))
     found = find_near_duplicates(with_clashing_columns(documents(spark, list(zip(ids, texts)))))

@@ -19,7 +19,7 @@ from marketmill.llm.tokens import Encoder, packed_ids, splits_at_words
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.frames import assert_same_rows, frame, input_rows, tuples
 
-FRAGMENTS = [*" \n\t\r.,'!a Z7é 　\x1c\x85", "'s", "'ll", "  ", "<|endoftext|>", "日本", "×я"]
+FRAGMENTS = [*" \n\t\r.,'!a Z7é\u00a0\u3000\x1c\x85", "'s", "'ll", "  ", "<|endoftext|>", "日本", "×я"]
 
 
 @pytest.fixture(scope="module")
