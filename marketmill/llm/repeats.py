@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketmill.llm import anchors
@@ -26,6 +26,7 @@ from marketmill.llm.batches import gathered
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
 from marketmill.llm.sorted_runs import Exchange, front_coded, routes_of
 from marketmill.llm.suffixes import SuffixKeys
+from marketmill.runtime import shuffle_partitions
 
 MAX_WINDOW_BYTES = 4096
 MAX_HOT_CORES = 100_000
@@ -78,10 +79,9 @@ def remove_repeats(
     texts = rows.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max("text").alias("text"))
     candidates = texts.join(_shared_anchors(texts, windows, n_anchors, sizes), "doc_id")
     n_buckets = max(math.ceil(n_anchors / sizes.bucket_keys), 1)
+    exchange = Exchange(n_buckets, sizes.fan_out, front_coded, keys.merge)
     repeats = (
-        Exchange(n_buckets, sizes.fan_out, front_coded, keys.merge)
-        .runs(candidates, keys.sorted_keys)
-        .groupBy("bucket")
+        _by_bucket(exchange.runs(candidates, keys.sorted_keys), n_buckets)
         .applyInArrow(lambda runs: keys.repeats(runs), "doc_id long, start int, end int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")))
@@ -94,6 +94,13 @@ def remove_repeats(
     return cleaned.select("doc_id", n_bytes, "kept_bytes", "removed_spans")
 
 
+def _by_bucket(runs: DataFrame, n_buckets: int) -> GroupedData:
+    """Send the buckets to the tasks in turn. Hashing them would give some task twice its share."""
+    n_tasks = min(n_buckets, shuffle_partitions(runs.sparkSession))
+    numbered = runs.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
 def _hot_routes(rows: DataFrame, windows: anchors.Windows, sizes: SortSizes) -> np.ndarray:
     """The fingerprints of the most frequent cores, by a sample. They only divide the work."""
 
@@ -124,10 +131,9 @@ def _shared_anchors(
         return map(anchors.without_crowds, gathered(windows.anchors(batches), bucket_size))
 
     n_buckets = max(math.ceil(n_anchors / bucket_size), 1)
+    exchange = Exchange(n_buckets, sizes.fan_out, anchors.pack, anchors.unpack)
     return (
-        Exchange(n_buckets, sizes.fan_out, anchors.pack, anchors.unpack)
-        .runs(texts, sort)
-        .groupBy("bucket")
+        _by_bucket(exchange.runs(texts, sort), n_buckets)
         .applyInArrow(anchors.shared_anchors, "doc_id long, anchor long")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("anchor")).alias("anchors"))
