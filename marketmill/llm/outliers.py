@@ -56,45 +56,59 @@ class Feature:
         return F.rint(self.value * (GRID_STEPS / self.min_spread)) / GRID_STEPS
 
 
-def with_robust_distance(
+@dataclass(frozen=True)
+class RobustModel:
+    """The stored ``estimates`` of each group ``by``, for the ``features``."""
+
+    estimates: DataFrame
+    features: Sequence[Feature]
+    by: Sequence[str]
+
+    def with_distance(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's Mahalanobis distance from its group's estimate; null without one."""
+        values = [feature.scaled() for feature in self.features]
+        located = with_looked_up(rows, _path(self.by)[0], self.estimates.toDF("group", name))
+        located = located.withColumn(name, F.col(name).withField("point", F.array(*values)))
+        point = [f"`{name}`.point[{index}]" for index in range(len(values))]
+        return located.withColumn(name, F.sqrt(_squared_distance(point, f"`{name}`.")))
+
+
+def fit_robust_model(
     rows: DataFrame,
-    name: str,
     features: Sequence[Feature],
     by: Sequence[str],
     support: float = 0.75,
     min_rows: int = 40,
     max_steps: int = 20,
-) -> DataFrame:
-    """Add as ``name`` each row's Mahalanobis distance from the MCD estimate of its group.
-
-    The estimate rests on the ``support`` share of all the group's rows; rows tied in the outermost
-    shell count in part. A group with fewer than ``min_rows`` rows is measured against the group
-    that leaves out the last column of ``by``, and so on up to the whole table; if that is too small
-    as well, the distance is null. Null is a group value like any other. ``rows`` is read several
-    times, so pass a stored table.
+) -> RobustModel:
+    """Estimate the MCD of each group from all its rows.
+
+    The estimate rests on the ``support`` share of them; rows tied in the outermost shell count in
+    part. A group with fewer than ``min_rows`` rows gets the estimate of the group that leaves out
+    the last column of ``by``, and so on up to the whole table; if that is too small as well, it has
+    none. Null is a group value like any other. ``rows`` is read several times, so pass a stored
+    table.
     """
     if not 0.5 <= support < 1:
         raise ValueError("the support must be at least a half and less than 1")
     values = [feature.scaled() for feature in features]
     coordinates = [f"x{index}" for index in range(len(values))]
-    # The ids of a row's group and of the ever wider groups around it.
-    around = (F.to_json(F.struct(F.lit(depth), *by[:depth])) for depth in range(len(by), -1, -1))
-    path = F.array(*map(F.xxhash64, around))
 
-    groups = materialize(rows.groupBy(path.alias("path")).count())
+    groups = materialize(rows.groupBy(_path(by).alias("path")).count())
     choices = materialize(_narrowest_large_groups(groups, min_rows))
-    in_each_group = rows.select(F.explode(path), *values).toDF("model", *coordinates)
+    in_each_group = rows.select(F.explode(_path(by)), *values).toDF("model", *coordinates)
     used = materialize(choices.select("model").distinct())
     points = materialize(salted_join(in_each_group, used, "model", "left_semi"))
     estimates = _Concentration(coordinates, support).estimate(points, max_steps)
+    estimate = F.struct("center", "whitening").alias("estimate")
+    of_group = salted_join(choices, estimates, "model").select("group", estimate)
+    return RobustModel(materialize(of_group), features, by)
 
-    of_group = salted_join(choices, estimates, "model").select(
-        "group", F.struct("center", "whitening").alias(name)
-    )
-    located = with_looked_up(rows, path[0], materialize(of_group))
-    located = located.withColumn(name, F.col(name).withField("point", F.array(*values)))
-    point = [f"`{name}`.point[{index}]" for index in range(len(values))]
-    return located.withColumn(name, F.sqrt(_squared_distance(point, f"`{name}`.")))
+
+def _path(by: Sequence[str]) -> Column:
+    """The ids of a row's group and of the ever wider groups around it."""
+    around = (F.struct(F.lit(depth), *by[:depth]) for depth in range(len(by), -1, -1))
+    return F.array(*(F.xxhash64(F.to_json(group)) for group in around))
 
 
 def _narrowest_large_groups(groups: DataFrame, min_rows: int) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
-from marketmill.llm.outliers import Feature, with_robust_distance
-from marketmill.operators.joins import salted_join
+from marketmill.llm.outliers import Feature, RobustModel, fit_robust_model
 from marketmill.runtime import materialize, spread
 
 MIN_WORDS = 20
@@ -128,11 +127,7 @@ def judge_quality(
     ``measured`` is stored once with all its columns, so drop those that are not needed.
     """
     stored = materialize(measured)
-    passed, failed = stored.where("NOT base_failed"), stored.where("base_failed")
-    passed = with_robust_distance(passed, "distance", quality_features(), by)
-    failed = failed.withColumn("distance", F.lit(None).cast("double"))
-    is_outlier = F.zeroifnull("distance") > max_distance
-    return failed.unionByName(passed).withColumn("kept", ~F.col("base_failed") & ~is_outlier)
+    return _judged(stored, _fitted(stored, by), max_distance)
 
 
 def drop_low_quality(
@@ -140,11 +135,23 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged.
 
-    Only the statistics are stored. A row finds its verdict by ``doc_id`` and a hash of all that the
-    verdict depends on, so rows with a null or repeated id are judged each by itself.
+    The texts are measured twice, for the estimates and for the verdicts, so that they are neither
+    stored nor shuffled.
     """
-    key = F.struct("doc_id", F.xxhash64("text", F.to_json(F.struct(F.lit(0), *by))).alias("hash"))
-    measured = measure_texts(docs.select("text", *by, key.alias("key"))).drop("text")
-    rejected = judge_quality(measured, by, max_distance).where("NOT kept").select("key").distinct()
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return salted_join(rows, materialize(rejected), "key", "left_anti").select("row.*")
+    model = _fitted(materialize(measure_texts(docs.select("text", *by)).drop("text")), by)
+    measured = measure_texts(docs.select("text", *by, F.struct("*").alias("row")))
+    return _judged(measured, model, max_distance).where("kept").select("row.*")
+
+
+def _fitted(stored: DataFrame, by: Sequence[str]) -> RobustModel:
+    return fit_robust_model(stored.where("NOT base_failed"), quality_features(), by)
+
+
+def _judged(measured: DataFrame, model: RobustModel, max_distance: float) -> DataFrame:
+    passes = ~F.col("base_failed")
+    return model.with_distance(measured, "distance").withColumns(
+        {
+            "distance": F.when(passes, F.col("distance")),
+            "kept": passes & (F.zeroifnull("distance") <= max_distance),
+        }
+    )

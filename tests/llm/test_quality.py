@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketmill.llm import queries
-from marketmill.llm.outliers import Feature, consistency_factor, with_robust_distance
+from marketmill.llm.outliers import Feature, consistency_factor, fit_robust_model
 from marketmill.llm.quality import drop_low_quality, judge_quality, measure_texts, text_statistics
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 from tests.support.frames import assert_same_rows, frame, input_rows
@@ -34,12 +34,13 @@ def distances(spark, groups, **options):
     rows = [(*key, n, *xy) for key in groups for n, xy in enumerate(groups[key].tolist())]
     table = frame(spark, "lang string, source string, n long, x double, y double", rows)
     features = [Feature(F.col(name), 0.01) for name in "xy"]
-    found = with_robust_distance(table, "d", features, ["lang", "source"], **options).collect()
+    model = fit_robust_model(table, features, ["lang", "source"], **options)
+    found = model.with_distance(table, "d").collect()
     by_point = {(row.lang, row.source, row.n): row.d for row in found}
     return {key: np.array([by_point[*key, n] for n in range(len(groups[key]))]) for key in groups}
 
 
-@given(st.lists(st.sampled_from([*"ab é#|\n\r\x0b\x1c ", "a b a b a b ", "a\n"])).map("".join))
+@given(st.lists(st.sampled_from([*"ab é#|\n\r\x0b\x1c\u00a0", "a b a b a b ", "a\n"])).map("".join))
 def test_statistics_equal_their_plain_definitions(text):
     statistics = text_statistics(text.encode())
     assert tuple(getattr(statistics, name) for name in COUNTS) == plain_counts(text)
