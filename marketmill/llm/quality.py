@@ -121,7 +121,7 @@ def judge_quality(
     Documents that fail the fixed rules are not kept, have no distance and shape no estimate. Of the
     others, those are kept that lie within ``max_distance`` of the estimate for their group ``by``.
     Small groups borrow the estimate of a wider one, and in a table too small for any estimate
-    nothing is an outlier; see :func:`with_robust_distance`. Null is a language or source of its
+    nothing is an outlier; see :func:`fit_robust_model`. Null is a language or source of its
     own, repeated rows count as often as they occur, and an empty table stays empty.
 
     ``measured`` is stored once with all its columns, so drop those that are not needed.
