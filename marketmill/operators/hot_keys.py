@@ -1,9 +1,14 @@
-"""Finding the keys that have more rows than one task should get."""
+"""Finding the keys that have more rows than one task should get.
+
+At least as many keys are listed as a shuffle has tasks to give. So however large the table is, a
+key that finds no room in the list has under a quarter of the rows of an average partition.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +19,7 @@ from marketmill.runtime import shuffle_partitions, small_group_rows
 
 log = logging.getLogger(__name__)
 
-MAX_HOT_KEYS = 256
+MIN_LIST_LENGTH = 256
 SAMPLES_PER_GROUP = 32
 TASKS_PER_PARTITION = 4
 
@@ -23,38 +28,41 @@ TASKS_PER_PARTITION = 4
 class HotKeys:
     """The number of tasks that each frequent key needs, by the ``key_hash`` of its rows.
 
-    They come from a sample, so they may decide how work is divided but never what it gives.
+    They may decide how work is divided but never what it gives. Unless the list ``is_complete``,
+    there may be further frequent keys than the most frequent ones in it.
     """
 
     key_hash: Column
     tasks_by_hash: Mapping[int, int]
+    is_complete: bool = True
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
 
-    @property
-    def is_complete(self) -> bool:
-        """False if there may be further frequent keys than the most frequent ones listed."""
-        return len(self.tasks_by_hash) < MAX_HOT_KEYS
-
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
-        return self.key_hash.isin(*self.tasks_by_hash)
+        return F.array_contains(self._in_slot(self.tasks_by_hash.keys()), self.key_hash)
 
     def n_tasks(self) -> Column:
         """The number of tasks for a row's key, which is 1 unless it is frequent."""
-        hashes = constant_array(self.tasks_by_hash.keys(), "bigint")
-        tasks = F.map_from_arrays(hashes, constant_array(self.tasks_by_hash.values(), "int"))
-        return F.when(self.is_hot(), tasks[self.key_hash]).otherwise(1)
+        place = F.array_position(self._in_slot(self.tasks_by_hash.keys()), self.key_hash)
+        tasks = F.get(self._in_slot(self.tasks_by_hash.values()), place.cast("int") - 1)
+        return F.coalesce(tasks.cast("int"), F.lit(1))
+
+    def _in_slot(self, per_key: Iterable[int]) -> Column:
+        """The values of the few keys that share a row's slot, so that no row searches them all."""
+        slots = [[] for _ in range(len(self.tasks_by_hash) + 1)]
+        for key_hash, value in zip(self.tasks_by_hash, per_key):
+            slots[key_hash % len(slots)].append(value)
+        slot = F.pmod(self.key_hash, F.lit(len(slots))).cast("int")
+        return F.get(constant_array(slots, "array<bigint>"), slot)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns of ``rows``, which should be a scan or a stored table."""
-    spark = rows.sparkSession
-    # The cast gives a narrower column of the same name in another table the same hash.
-    types = rows.schema.toNullable()
-    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
-    group_rows = small_group_rows(spark)
+    key_hash, most_tasks = _key_hash(rows, keys), _most_tasks(rows)
+    list_length = max(most_tasks, MIN_LIST_LENGTH)
+    group_rows = small_group_rows(rows.sparkSession)
     fraction = min(SAMPLES_PER_GROUP / group_rows, 1.0)
     frequent = (
         rows.select(key_hash.alias("key_hash"))
@@ -63,10 +71,28 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .agg(F.ceil(F.count("*") / (fraction * group_rows)).alias("tasks"))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"))
-        .limit(MAX_HOT_KEYS)
+        .limit(list_length)
     )
-    most_tasks = TASKS_PER_PARTITION * shuffle_partitions(spark)
     tasks_by_hash = {key: min(tasks, most_tasks) for key, tasks in frequent.collect()}
     if tasks_by_hash:
         log.info("Found %d frequent values of %s", len(tasks_by_hash), ", ".join(keys))
-    return HotKeys(key_hash, tasks_by_hash)
+    return HotKeys(key_hash, tasks_by_hash, is_complete=len(tasks_by_hash) < list_length)
+
+
+def share_out_tasks(rows: DataFrame, keys: Sequence[str], counts: DataFrame) -> HotKeys:
+    """Give the largest keys tasks in proportion to their ``count``, without reading ``rows``."""
+    key_hash, most_tasks = _key_hash(rows, keys), _most_tasks(rows)
+    largest = counts.select(key_hash, "count").orderBy(F.desc("count")).limit(most_tasks).collect()
+    task_rows = max(sum(count for _, count in largest) / most_tasks, 1)
+    tasks = {key: math.ceil(count / task_rows) for key, count in largest if count > task_rows}
+    return HotKeys(key_hash, tasks)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # The cast gives a narrower column of the same name in another table the same hash.
+    types = rows.schema.toNullable()
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+
+
+def _most_tasks(rows: DataFrame) -> int:
+    return TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

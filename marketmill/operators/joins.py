@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.operators.hot_keys import find_hot_keys
+from marketmill.operators.hot_keys import HotKeys, find_hot_keys, share_out_tasks
 from marketmill.runtime import is_broadcast_by_spark
 
 _SALT = "_salt"
@@ -19,26 +19,26 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Return ``rows.join(table, on, how)``, for ``rows`` in which some keys may be very frequent.
 
     A ``table`` under Spark's broadcast threshold leaves the rows where they are. Otherwise the rows
     of frequent keys are dealt out over several salts, and their partners in ``table`` are repeated
     once per salt; all other keys join as usual, with adaptive execution as the last resort. Finding
-    those keys reads ``rows`` a second time, so pass a scan or a stored table.
+    those keys reads ``rows`` a second time, so pass a scan or a stored table, or else ``counts``,
+    a table of the keys and the ``count`` of their rows.
 
     Partners must also meet ``condition``, which may use the other columns of both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of the table")
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_broadcast_by_spark(table) and (hot_keys := find_hot_keys(rows, keys)):
-        n_salts = hot_keys.n_tasks()
-        # A retried task gives each row the same salt again; the partition separates exact copies.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int")
-        rows = rows.withColumn(_SALT, F.when(n_salts > 1, salt).otherwise(0))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        keys.append(_SALT)
+    if not is_broadcast_by_spark(table):
+        hot = find_hot_keys(rows, keys) if counts is None else share_out_tasks(rows, keys, counts)
+        if hot:
+            rows, table = _with_salts(rows, table, hot)
+            keys.append(_SALT)
     if condition is None:
         return rows.join(table, keys, how).drop(_SALT)
 
@@ -46,3 +46,19 @@ def salted_join(
     are_equal = [F.col(key) == F.col(renamed) for key, renamed in of_table.items()]
     joined = rows.join(table.withColumnsRenamed(of_table), [*are_equal, condition], how)
     return joined.drop(_SALT, *of_table.values())
+
+
+def _with_salts(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Each of the ``rows`` with one salt of its key, and each row of ``table`` with all of them."""
+    n_salts = hot.n_tasks()
+    # Spark cannot hash maps and variants, but it can hash their text.
+    values = (
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+        for name, kind in rows.dtypes
+    )
+    # A retried task gives each row the same salt again; the partition separates exact copies.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts).cast("int")
+    return (
+        rows.withColumn(_SALT, F.when(n_salts > 1, salt).otherwise(0)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )

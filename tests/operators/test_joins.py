@@ -3,6 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketmill.operators.constraints import key_violations, offending_rows
+from marketmill.operators.hot_keys import find_hot_keys
 from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest, latest_by_series
 from marketmill.runtime import GROUP_ROWS_SETTING
@@ -41,6 +42,31 @@ def test_a_frequent_key_is_shared_among_tasks(spark, as_on_a_cluster):
         assert largest_share(salted_join(rows, table, "k")) < 0.3
 
 
+def test_known_counts_spare_the_sample_and_split_a_key_of_any_size(spark, as_on_a_cluster):
+    rows = spark.range(2_000).selectExpr("if(id % 4 = 0, id, 0) AS k", "id AS n")
+    table, counts = spark.range(2_000).toDF("k"), rows.groupBy("k").count()
+    joined = salted_join(rows, table, "k", counts=counts)
+    assert_same_rows(joined, rows)
+    assert largest_share(joined) < 0.3
+    unreadable = rows.where(F.assert_true(F.col("n") < 0).isNull())
+    assert salted_join(unreadable, table, "k", counts=counts).columns == ["k", "n"]
+
+
+def test_more_partitions_make_room_for_more_frequent_keys(spark, tiny_groups):
+    rows = spark.range(12_100).selectExpr("if(id < 12000, id % 1000, id) AS k")
+    assert not find_hot_keys(rows, ["k"]).is_complete
+    with setting(spark, {"spark.sql.shuffle.partitions": 300}):
+        hot = find_hot_keys(rows, ["k"])
+    assert hot.is_complete
+    found = rows.select(F.col("k") < 1000, hot.is_hot().alias("hot"), hot.n_tasks().alias("tasks"))
+    assert_same_rows(found.distinct(), [(True, True, 3), (False, False, 1)])
+
+
+def test_rows_with_maps_and_variants_can_be_salted(spark, tiny_groups):
+    rows = spark.range(40).selectExpr("0L AS k", "struct(map(id, 1)) AS m", "parse_json('1') AS v")
+    assert salted_join(rows, spark.range(2).toDF("k"), "k").count() == 40
+
+
 def test_joins_that_keep_the_repeated_side_are_refused(spark):
     with pytest.raises(ValueError):
         salted_join(spark.range(1), spark.range(1), "id", "full")
