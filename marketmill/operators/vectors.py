@@ -25,6 +25,9 @@ _PLANNING_VECTORS = 1024
 _PAIRS_PER_ENTRY = 16
 _MAX_PLANES = 62
 _VECTORS_PER_STEP = 512
+# Singular vectors are sought in so many blocks, until they are off by this share of the strongest.
+_KEPT_BLOCKS = 3
+_MAX_RESIDUAL = 1e-9
 
 
 def _dense(batch: pa.RecordBatch, length: int) -> np.ndarray:
@@ -39,8 +42,10 @@ def _units(batch: pa.RecordBatch, length: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _step_starts(batch: pa.RecordBatch) -> range:
-    return range(0, batch.num_rows, _VECTORS_PER_STEP)
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _VECTORS_PER_STEP):
+            yield batch.slice(start, _VECTORS_PER_STEP)
 
 
 def _agreement(cosine: np.ndarray | float) -> np.ndarray:
@@ -53,23 +58,46 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def gram_matrix(vectors: DataFrame, length: int) -> np.ndarray:
-    """The matrix X'X of the vectors as rows of X. Its size does not depend on their number."""
+def gram_product(vectors: DataFrame, block: np.ndarray) -> np.ndarray:
+    """X'X times ``block``, for the vectors as rows of X, in one pass that never forms X'X."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
-        for batch in batches:
-            matrix = _dense(batch, length)
-            total += matrix.T @ matrix
-        rows, columns = np.nonzero(np.triu(total))
-        yield pa.record_batch({"i": rows, "j": columns, "entry": total[rows, columns]})
-
-    partials = vectors.mapInArrow(partial_sums, "i bigint, j bigint, entry double")
-    entries = partials.groupBy("i", "j").agg(F.sum("entry")).toArrow()
-    i, j, sums = (column.to_numpy() for column in entries.columns)
-    gram = np.zeros((length, length))
-    gram[i, j] = gram[j, i] = sums
-    return gram
+        total = np.zeros(block.shape)
+        for batch in _in_steps(batches):
+            matrix = _dense(batch, len(block))
+            total += matrix.T @ (matrix @ block)
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "entry": total.flat[cells]})
+
+    partials = vectors.mapInArrow(partial_sums, "cell bigint, entry double")
+    cells, sums = partials.groupBy("cell").agg(F.sum("entry")).toArrow().columns
+    product = np.zeros(block.shape)
+    product.flat[cells.to_numpy()] = sums.to_numpy()
+    return product
+
+
+def leading_directions(
+    vectors: DataFrame, length: int, n_directions: int, block_entries: int = 2**20
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest squared singular values of X, and its right singular vectors as rows.
+
+    Each pass multiplies X'X by a block of about ``block_entries`` numbers, takes the best
+    directions among the blocks so far, and goes on with what those still miss (block Lanczos with
+    restarts). Memory is thus a few blocks. By default, one block spans all directions of vectors
+    of up to 1,024 entries, which therefore take a single pass.
+    """
+    width = min(max(block_entries // max(length, 1), 2 * n_directions), length)
+    basis = images = np.empty((length, 0))
+    strengths, missed = np.empty(0), np.random.default_rng(0).normal(size=(length, width))
+    while np.linalg.norm(missed[:, :n_directions]) > _MAX_RESIDUAL * strengths.max(initial=0):
+        block = np.linalg.qr(np.hstack([basis, missed])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, gram_product(vectors, block)])
+        strengths, rotation = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-strengths)[: _KEPT_BLOCKS * width]
+        strengths, rotation = strengths[best], rotation[:, best]
+        basis, images = basis @ rotation, images @ rotation
+        missed = (images - basis * strengths)[:, :width]
+    return strengths[:n_directions], basis.T[:n_directions]
 
 
 def plan_bands(
@@ -112,8 +140,7 @@ def similar_pairs(
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(0).normal(size=(length, _SIGNATURE_BITS + n_bands * n_bits))
-        steps = (b.slice(n, _VECTORS_PER_STEP) for b in batches for n in _step_starts(b))
-        for batch in steps:
+        for batch in _in_steps(batches):
             units = _units(batch, length)
             signs, bands = np.split(units @ planes > 0, [_SIGNATURE_BITS], axis=1)
             signatures = np.packbits(signs, axis=1).view(np.int64)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import finite
-from marketmill.operators.vectors import gram_matrix, similar_pairs
+from marketmill.operators.vectors import leading_directions, similar_pairs
 from marketmill.plans.factors import TICKER
 from marketmill.plans.prices.quotes import calendar_index, day_returns, trading_calendar
 from marketmill.runtime import constant_rows, materialize
@@ -40,21 +40,20 @@ def principal_components(
 ) -> DataFrame:
     """The leading right singular vectors of the matrix of returns, tickers by dates.
 
-    Returns are limited to ``limit`` either way, so that a bad tick is not a component. The cluster
-    reduces all tickers to one matrix of dates by dates, which is small enough to solve exactly.
+    Returns are limited to ``limit`` either way, so that a bad tick is not a component.
     """
     limited = F.greatest(F.least("day_change", F.lit(limit)), F.lit(-limit))
     vectors, calendar = return_vectors(prices, limited)
-    gram = gram_matrix(vectors, len(calendar))
-    strengths, directions = np.linalg.eigh(gram)
-    rounding_noise = np.trace(gram) * len(calendar) * np.finfo(float).eps
+    strengths, directions = leading_directions(vectors, len(calendar), n_components)
+    squared_length = F.aggregate("values", F.lit(0.0), lambda so_far, x: so_far + x * x)
+    total = vectors.agg(F.zeroifnull(F.sum(squared_length))).first()[0]
+    rounding_noise = total * len(calendar) * np.finfo(float).eps
 
     rows = []
-    leading = zip(range(1, n_components + 1), strengths[::-1], directions.T[::-1])
-    for component, strength, direction in leading:
+    for component, (strength, direction) in enumerate(zip(strengths, directions), 1):
         if strength > rounding_noise:
             loadings = direction if direction.sum() >= 0 else -direction
-            share = strength / np.trace(gram)
+            share = strength / total
             rows += [(component, day, loading, share) for day, loading in zip(calendar, loadings)]
     schema = "component int, eod_date date, loading double, explained_share double"
     return constant_rows(prices.sparkSession, rows, schema)

@@ -1,4 +1,4 @@
-"""Pareto fronts, similar pairs and Gram matrices against brute force."""
+"""Pareto fronts, similar pairs and singular vectors against brute force."""
 
 import itertools
 import operator
@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 
 from marketmill.operators.skyline import find_rivalries, pareto_fronts
-from marketmill.operators.vectors import gram_matrix, in_tiles, plan_bands, similar_pairs
+from marketmill.operators.vectors import (
+    gram_product,
+    in_tiles,
+    leading_directions,
+    plan_bands,
+    similar_pairs,
+)
 from marketmill.runtime import GROUP_ROWS_SETTING
 from tests.support.frames import assert_same_rows, frame, setting
 
@@ -96,4 +102,22 @@ def test_a_large_bucket_is_compared_in_small_tiles(spark):
 
 def test_the_gram_matrix_sums_over_all_partitions(spark):
     matrix = np.random.default_rng(8).normal(size=(50, 6)).round()
-    assert gram_matrix(sparse(spark, matrix).repartition(4), 6) == pytest.approx(matrix.T @ matrix)
+    gram = gram_product(sparse(spark, matrix).repartition(4), np.eye(6))
+    assert gram == pytest.approx(matrix.T @ matrix)
+
+
+@pytest.mark.parametrize("block_width", [12, 200])
+def test_singular_vectors_do_not_depend_on_the_blocks(spark, block_width):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(300, 200)) + rng.normal(size=(300, 2)) @ rng.normal(size=(2, 200))
+    _, values, expected = np.linalg.svd(matrix)
+    vectors = sparse(spark, matrix).coalesce(2)
+    strengths, directions = leading_directions(vectors, 200, 3, block_entries=200 * block_width)
+    assert strengths == pytest.approx(values[:3] ** 2)
+    assert abs(directions @ expected[:3].T) == pytest.approx(np.eye(3), abs=1e-6)
+
+
+@pytest.mark.parametrize("entry", [0.0, 2.0])
+def test_the_search_for_singular_vectors_ends_when_there_are_fewer_than_asked(spark, entry):
+    strengths, _ = leading_directions(sparse(spark, np.full((5, 30), entry)), 30, 3, 1)
+    assert strengths == pytest.approx([150 * entry**2, 0, 0], abs=1e-9)
