@@ -41,20 +41,25 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpacked(packed)
 
 
-def with_looked_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+def with_looked_up(
+    rows: DataFrame, key: Column, table: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Add the other columns of the row of ``table`` whose first column equals ``key``, or nulls.
 
     They replace columns of the same names. A null key finds a null key, and the rows of a frequent
-    key are shared among tasks, for which ``rows`` may be read twice.
+    key are shared among tasks, for which ``rows`` may be read twice. A ``census``, a table with the
+    same keys that is cheaper to read, is counted instead.
     """
     table_key, *added = table.columns
+    boxed = F.struct(key.alias("value")).alias("key")
     joined = salted_join(
-        rows.select(F.struct(key.alias("value")).alias("key"), F.struct("*").alias("old")),
+        rows.select(boxed, F.struct("*").alias("old")),
         table.select(
             F.struct(F.col(table_key).alias("value")).alias("key"), F.struct(*added).alias("new")
         ),
         "key",
         "left",
+        counts=None if census is None else census.select(boxed).groupBy("key").count(),
     )
     return _unpacked(joined)
 

@@ -64,10 +64,16 @@ class RobustModel:
     features: Sequence[Feature]
     by: Sequence[str]
 
-    def with_distance(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's Mahalanobis distance from its group's estimate; null without one."""
+    def with_distance(
+        self, rows: DataFrame, name: str, census: DataFrame | None = None
+    ) -> DataFrame:
+        """Add each row's Mahalanobis distance from its group's estimate; null without one.
+
+        For ``census``, see :func:`with_looked_up`.
+        """
         values = [feature.scaled() for feature in self.features]
-        located = with_looked_up(rows, _path(self.by)[0], self.estimates.toDF("group", name))
+        estimates = self.estimates.toDF("group", name)
+        located = with_looked_up(rows, _path(self.by)[0], estimates, census)
         located = located.withColumn(name, F.col(name).withField("point", F.array(*values)))
         point = [f"`{name}`.point[{index}]" for index in range(len(values))]
         return located.withColumn(name, F.sqrt(_squared_distance(point, f"`{name}`.")))
@@ -95,11 +101,13 @@ def fit_robust_model(
     coordinates = [f"x{index}" for index in range(len(values))]
 
     groups = materialize(rows.groupBy(_path(by).alias("path")).count())
-    choices = materialize(_narrowest_large_groups(groups, min_rows))
+    on_paths = groups.select(F.explode("path").alias("model"), "count")
+    sizes = materialize(on_paths.groupBy("model").agg(F.sum("count").alias("count")))
+    choices = materialize(_narrowest_among(groups, sizes.where(F.col("count") >= min_rows)))
+    used = materialize(sizes.join(choices.select("model").distinct(), "model"))
     in_each_group = rows.select(F.explode(_path(by)), *values).toDF("model", *coordinates)
-    used = materialize(choices.select("model").distinct())
-    points = materialize(salted_join(in_each_group, used, "model", "left_semi"))
-    estimates = _Concentration(coordinates, support).estimate(points, max_steps)
+    points = materialize(salted_join(in_each_group, used, "model", "left_semi", counts=sizes))
+    estimates = _Concentration(coordinates, support).estimate(points, used, max_steps)
     estimate = F.struct("center", "whitening").alias("estimate")
     of_group = salted_join(choices, estimates, "model").select("group", estimate)
     return RobustModel(materialize(of_group), features, by)
@@ -111,13 +119,12 @@ def _path(by: Sequence[str]) -> Column:
     return F.array(*(F.xxhash64(F.to_json(group)) for group in around))
 
 
-def _narrowest_large_groups(groups: DataFrame, min_rows: int) -> DataFrame:
-    """For each ``group``, the first on its path that has enough rows to be its ``model``."""
+def _narrowest_among(groups: DataFrame, large: DataFrame) -> DataFrame:
+    """For each ``group``, the first on its path that is ``large`` enough to be its ``model``."""
     steps = groups.select(
-        F.col("path")[0].alias("group"), F.posexplode("path").alias("width", "model"), "count"
+        F.col("path")[0].alias("group"), F.posexplode("path").alias("width", "model")
     )
-    large = steps.groupBy("model").agg(F.sum("count").alias("n")).where(F.col("n") >= min_rows)
-    usable = salted_join(steps, materialize(large), "model", "left_semi")
+    usable = salted_join(steps, large, "model", "left_semi")
     return usable.groupBy("group").agg(F.min_by("model", "width").alias("model"))
 
 
@@ -153,12 +160,15 @@ class _Concentration:
     coordinates: Sequence[str]
     support: float
 
-    def estimate(self, points: DataFrame, max_steps: int) -> DataFrame:
-        """Each model's ``center`` and ``whitening``, the inverse root of its covariance."""
+    def estimate(self, points: DataFrame, counts: DataFrame, max_steps: int) -> DataFrame:
+        """Each model's ``center`` and ``whitening``, the inverse root of its covariance.
+
+        ``counts`` has each model's number of points, by which a step shares them among tasks.
+        """
         size, support = len(self.coordinates), self.support
         estimates = materialize(self._starts(points))
         for step in range(max_steps):
-            shells = self._shells(salted_join(points, estimates, "model"))
+            shells = self._shells(salted_join(points, estimates, "model", counts=counts))
             improved = shells.groupBy("model", "start").applyInArrow(
                 lambda its_shells: _next_estimate(its_shells, size, support), _ESTIMATE
             )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
-from marketmill.llm.outliers import Feature, RobustModel, fit_robust_model
+from marketmill.llm.outliers import Feature, fit_robust_model
 from marketmill.runtime import materialize, spread
 
 MIN_WORDS = 20
@@ -127,7 +127,7 @@ def judge_quality(
     ``measured`` is stored once with all its columns, so drop those that are not needed.
     """
     stored = materialize(measured)
-    return _judged(stored, _fitted(stored, by), max_distance)
+    return _judged(stored, stored, by, max_distance)
 
 
 def drop_low_quality(
@@ -138,18 +138,18 @@ def drop_low_quality(
     The texts are measured twice, for the estimates and for the verdicts, so that they are neither
     stored nor shuffled.
     """
-    model = _fitted(materialize(measure_texts(docs.select("text", *by)).drop("text")), by)
+    stored = materialize(measure_texts(docs.select("text", *by)).drop("text"))
     measured = measure_texts(docs.select("text", *by, F.struct("*").alias("row")))
-    return _judged(measured, model, max_distance).where("kept").select("row.*")
+    return _judged(measured, stored, by, max_distance).where("kept").select("row.*")
 
 
-def _fitted(stored: DataFrame, by: Sequence[str]) -> RobustModel:
-    return fit_robust_model(stored.where("NOT base_failed"), quality_features(), by)
-
-
-def _judged(measured: DataFrame, model: RobustModel, max_distance: float) -> DataFrame:
+def _judged(
+    measured: DataFrame, stored: DataFrame, by: Sequence[str], max_distance: float
+) -> DataFrame:
+    """Judge the rows of ``measured`` by estimates from a ``stored`` copy of their statistics."""
     passes = ~F.col("base_failed")
-    return model.with_distance(measured, "distance").withColumns(
+    model = fit_robust_model(stored.where(passes), quality_features(), by)
+    return model.with_distance(measured, "distance", census=stored).withColumns(
         {
             "distance": F.when(passes, F.col("distance")),
             "kept": passes & (F.zeroifnull("distance") <= max_distance),
