@@ -32,13 +32,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+def with_fields(rows: DataFrame, struct: Column, kept: Column | None = None) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
-    The struct is computed once per row, even if a later filter reads one of its fields.
+    The struct is computed once per row, even if a later filter reads one of its fields. The fields
+    of the struct ``kept``, if it is given, take the place of the columns of ``rows``.
     """
-    packed = rows.select(F.struct("*").alias("old"), F.explode(F.array(struct)).alias("new"))
-    return _unpacked(packed)
+    old = F.struct("*") if kept is None else kept
+    return _unpacked(rows.select(old.alias("old"), F.explode(F.array(struct)).alias("new")))
 
 
 def with_looked_up(

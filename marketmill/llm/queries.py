@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm import language, mixing, packing, pii, quality, toxicity
+from marketmill.functions.arrays import constant_array
+from marketmill.llm import chat, language, mixing, packing, pii, quality, toxicity, whitening
+from marketmill.llm.lines import drop_repeated_lines
 from marketmill.llm.near_duplicates import find_near_duplicates
+from marketmill.llm.negatives import mine_hard_negatives
 from marketmill.llm.neighbours import build_index
 from marketmill.llm.repeats import remove_repeats
-from marketmill.runtime import spread
+from marketmill.runtime import spread, with_columns_once
 from marketmill.sources.catalog import read_table
 
 LABELS = "doc_id bigint, toxic bigint"
@@ -24,6 +27,13 @@ N_NEIGHBOURS = 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+ANCHOR_EVERY = 100
+N_COMPONENTS = 32
+
+
+def read_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of ``vec_id``, ``embedding`` and ``label``, whatever numbers its vectors hold."""
+    return spark.read.parquet(f"{sf_dir}/embeddings.parquet")
 
 
 def is_held_out() -> Column:
@@ -72,9 +82,19 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def chat_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of what can be read back from each conversation once it is formatted as ChatML."""
+    return chat_round_trip_of(read_table(spark, sf_dir, "conversations", CONVERSATIONS))
+
+
+def chat_round_trip_of(turns: DataFrame) -> DataFrame:
+    """:func:`chat_round_trip` for any table of turns."""
+    return chat.audit_chatml(chat.format_conversations(turns, chat.chatml()))
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product."""
-    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    vectors = read_embeddings(spark, sf_dir)
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return build_index(vectors).search(queries, N_NEIGHBOURS)
 
@@ -131,3 +151,55 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.judge_quality(measured)
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when long lines of three documents or more stay only in the last."""
+    kept = drop_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five positives, the ten hardest negatives."""
+    return hard_negatives_of(read_embeddings(spark, sf_dir))
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """:func:`hard_negatives` for any table of labelled embeddings."""
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % ANCHOR_EVERY == 0))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the 32 strongest components, one row for each."""
+    return whitening_report(read_embeddings(spark, sf_dir))
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """:func:`whitened_embeddings` for any table of embeddings.
+
+    ``deviation`` is the squared distance of ``n`` times a vector from the sum of all ``n``. For
+    vectors of integers it is exact, or null if it does not fit 64 bits.
+    """
+    fitted = whitening.fit_whitening(vectors, N_COMPONENTS)
+    rows = whitening.whiten(vectors.select("vec_id", "embedding"), fitted).dropna(subset="whitened")
+    entries = vectors.where(fitted.applies_to("embedding")).select(F.posexplode("embedding"))
+    per_dimension = entries.groupBy("pos").agg(F.try_sum("col"))
+    totals = (total for _, total in sorted(per_dimension.collect()))
+    sums, n = constant_array(totals, per_dimension.dtypes[1][1]), F.lit(fitted.n_rows).cast("bigint")
+
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    zero = F.lit(0).cast(per_dimension.dtypes[1][1])
+    deviation = F.aggregate(gaps, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    coordinates = with_columns_once(rows, deviation=deviation).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant_array(fitted.explained.tolist(), "double"), "index").alias("explained"),
+        F.lit(whitening.identity_error(rows, fitted)).alias("identity_error"),
+    )

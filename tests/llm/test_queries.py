@@ -28,14 +28,31 @@ FIRST_COLUMNS = {
         "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
         "n_repeat_words:bigint,base_failed:boolean,kept:boolean"
     ),
+    queries.chat_round_trip: (
+        "conv_id:bigint,n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,"
+        "formatted_chars:bigint"
+    ),
+    queries.repeated_lines: "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
+    queries.hard_negatives: (
+        "anchor_id:bigint,positive_id:bigint,rank:int,negative_id:bigint,positive_score:bigint,"
+        "negative_score:bigint"
+    ),
+    queries.whitened_embeddings: (
+        "vec_id:bigint,component:int,n:bigint,deviation:double,whitened:double,explained:double,"
+        "identity_error:double"
+    ),
 }
 
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
-    embeddings = "vec_id long, embedding array<float>"
-    schemas = {"documents": DOCUMENTS, "labels": queries.LABELS, "embeddings": embeddings}
+    schemas = {
+        "documents": DOCUMENTS,
+        "labels": queries.LABELS,
+        "conversations": queries.CONVERSATIONS,
+        "embeddings": "vec_id long, embedding array<float>, label int",
+    }
     for name, schema in schemas.items():
         pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
     return str(folder)
