@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -28,26 +27,26 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
 
 
-def files_passed_over(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
-    """The URI, size and time in milliseconds of the files that Spark's readers leave out.
+def describe(spark: SparkSession, path: str) -> tuple[str, int | None, int]:
+    """A path in full, with its file's size (None for a folder) and its time in milliseconds."""
+    system, location = _locate(spark, path)
+    entry = system.getFileStatus(location)
+    size = entry.getLen() if entry.isFile() else None
+    return entry.getPath().toString(), size, entry.getModificationTime()
+
 
-    These are the empty files and those whose name starts with an underscore, at a glob pattern or
-    directly in the folders that it matches. An empty file with such a name only marks a folder.
-    """
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file in UTF-8."""
     system, location = _locate(spark, path)
-    for match in system.globStatus(location) or ():
-        for entry in system.listStatus(match.getPath()):
-            name, size = entry.getPath().getName(), entry.getLen()
-            if name.startswith("_") != (size == 0) and name[0] != "." and entry.isFile():
-                yield entry.getPath().toUri().toString(), size, entry.getModificationTime()
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def fill_if_empty(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write into a file that exists and has no bytes yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file in UTF-8, which must not exist."""
     system, location = _locate(spark, path)
-    if system.getFileStatus(location).getLen() == 0:
-        with closing(system.create(location)) as stream:
-            stream.write(content)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -57,7 +56,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+    """Give a finished file or folder its final name, which must be free."""
     system, source = _locate(spark, staged)
     _, destination = _locate(spark, target)
     if system.exists(destination):

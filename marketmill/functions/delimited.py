@@ -8,11 +8,15 @@ time is linear in the text and their stack use constant.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketmill.functions.charsets import Charset
+from marketmill.functions.encodings import UTF_8
+
 # The patterns are format strings over the separator, the quote and the escape.
 _S, _Q, _E = "%1$s", "%2$s", "%3$s"
 # An escape with the character that it hides, if any, and a stretch from one quote to the next.
@@ -73,12 +77,39 @@ class Dialect:
 
 @dataclass(frozen=True)
 class OutputDialect:
-    """The characters of delimited output. The default escape doubles the quotes in a field."""
+    """The characters of delimited output. The default escape doubles the quotes in a field.
+
+    A code point that the ``encoding`` lacks is written as a question mark. Files start with a
+    ``byte_order_mark`` if that is true, and by default if they are in UTF-16 or UTF-32.
+    """
 
     separator: str = ","
     quote: str | None = '"'
     escape: str | None = '"'
     line_end: str = "\n"
+    encoding: str = UTF_8
+    byte_order_mark: bool | None = None
+
+    def __post_init__(self):
+        if not Charset.named(self.encoding).byte_order_mark and self.byte_order_mark:
+            raise ValueError(f"{self.encoding} has no byte order mark")
+
+    @property
+    def has_byte_order_mark(self) -> bool:
+        """Whether files start with a byte order mark."""
+        is_wide = Charset.named(self.encoding).unit_bytes > 1
+        return is_wide if self.byte_order_mark is None else self.byte_order_mark
+
+    @property
+    def escapes(self) -> dict[str, str]:
+        """What to replace within a field, in this order."""
+        specials = (self.escape, self.quote) if self.escape else ()
+        return {special: self.escape + special for special in specials if special}
+
+    def record_of(self, fields: Iterable[str]) -> str:
+        """:func:`format_record` for texts that are at hand, such as the names in a header."""
+        quote, escapes = self.quote or "", str.maketrans(self.escapes)
+        return self.separator.join(quote + field.translate(escapes) + quote for field in fields)
 
 
 def is_valid_dialect(separator: Column, quote: Column, escape: Column) -> Column:
@@ -162,9 +193,8 @@ def split_at_commas(line: Column) -> Column:
 
 def format_field(value: Column, dialect: OutputDialect = OutputDialect()) -> Column:
     """A string as written: quoted and escaped, or nothing at all for null."""
-    if dialect.escape:
-        for special in dict.fromkeys(c for c in (dialect.escape, dialect.quote) if c):
-            value = F.replace(value, F.lit(special), F.lit(dialect.escape + special))
+    for special, escaped in dialect.escapes.items():
+        value = F.replace(value, F.lit(special), F.lit(escaped))
     quote = F.lit(dialect.quote or "")
     return F.coalesce(F.concat(quote, value, quote), F.lit(""))
 

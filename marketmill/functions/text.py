@@ -26,3 +26,8 @@ def matching(text: Column, pattern: str) -> Column:
 def null_if_empty(text: Column) -> Column:
     """The text, or null in place of the empty string."""
     return F.when(text != "", text)
+
+
+def count_line_feeds(text: Column) -> Column:
+    """The number of line feeds in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmill.functions import encodings
+from marketmill.functions.arrays import let
 from marketmill.functions.delimited import Dialect, ends_inside_quoting, split_records
+from marketmill.functions.text import count_line_feeds
 from marketmill.operators.joins import salted_join
 from marketmill.operators.records import DIALECT_COLUMNS, lines_after
 from marketmill.runtime import materialize, with_columns_once
@@ -33,77 +35,56 @@ def parts_of_blocks(
     """A table of files in parts, from each one's ``block_text`` in the order of ``block_id``.
 
     Blocks may be cut anywhere, even within a line end or an escape, and their ids may have gaps.
+    The preamble may span any number of them. A file that is not valid UTF-8 comes as a single row
+    with the ``fault`` ``undecodable``.
     """
     chunk = F.expr(f"block_id div {blocks_per_chunk}").alias("chunk")
-    data = joined(F.col("block_text").cast("binary"), "block_id").alias("data")
+    data = _joined(F.col("block_text").cast("binary"), "block_id").alias("data")
     chunks = blocks.groupBy(*blocks.drop("block_id", "block_text").columns, chunk).agg(data)
-    return cut_into_parts(at_line_ends(materialize(chunks), encodings.UTF_8), dialect, skip_lines)
+    return _cut_into_parts(_at_line_ends(materialize(chunks)), dialect, skip_lines)
 
 
-def joined(data: Column, order: str) -> Column:
+def _joined(data: Column, order: str) -> Column:
     """An aggregate that joins bytes in the given order."""
     text = encodings.bytes_as_characters(data).alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(order, text)))
     return F.encode(F.array_join(in_order["text"], ""), encodings.LATIN_1)
 
 
-def at_line_ends(chunks: DataFrame, encoding: str) -> DataFrame:
+def _at_line_ends(chunks: DataFrame) -> DataFrame:
     """Move what follows the last line end of each of the stored chunks to the next that has one."""
-
-    def pattern(text: str) -> str:
-        return "".join(rf"\x{byte:02x}" for byte in text.encode(encoding))
-
-    width = len("\n".encode(encoding))
-    unit, feed, carriage = "." * width, pattern("\n"), pattern("\r")
     # A carriage return at the very end may be half of a line end.
-    whole_lines = rf"(?s)\A(?:%s(?:{unit})*(?:{feed}|{carriage}(?={unit})))?"
-    raw = encodings.bytes_as_characters(F.col("data"))
-    # A chunk may begin within a character, so its whole lines are measured for each such case.
-    lengths = (F.length(F.regexp_extract(raw, whole_lines % ("." * n), 0)) for n in range(width))
-    measured = chunks.select(*_CHUNK, F.length("data").alias("size"), F.array(*lengths).alias("n"))
-
-    length = F.get("n", (F.zeroifnull(F.sum("size").over(_earlier())) % width).cast("int"))
-    cuts = measured.select(*_CHUNK, length.alias("length"))
-    cuts = cuts.withColumn("ended_before", F.count_if(F.col("length") > 0).over(_earlier()))
+    raw, whole_lines = encodings.bytes_as_characters(F.col("data")), r"(?s)\A(?:.*(?:\n|\r(?=.)))?"
+    cuts = chunks.select(*_CHUNK, F.length(F.regexp_extract(raw, whole_lines, 0)).alias("length"))
     length, head = F.col("length"), F.col("ended_before")
+    cuts = cuts.withColumn("ended_before", F.count_if(length > 0).over(earlier_chunks()))
     pieces = F.stack(
         F.lit(2),
         *(head, F.substr("data", F.lit(1), length)),
         *(head + (length > 0).cast("int"), F.substr("data", length + 1)),
     )
     cut = chunks.join(materialize(cuts), _CHUNK).select("*", pieces.alias("target", "piece"))
-    regrouped = cut.groupBy(*_of_file(chunks), "target").agg(joined(F.col("piece"), "chunk"))
+    regrouped = cut.groupBy(*_of_file(chunks), "target").agg(_joined(F.col("piece"), "chunk"))
     return regrouped.toDF(*_of_file(chunks), "chunk", "data")
 
 
-def cut_into_parts(
-    chunks: DataFrame,
-    dialect: Dialect,
-    skip_lines: int = 0,
-    encoding: str = encodings.UTF_8,
-    may_have_mark: bool = True,
-) -> DataFrame:
-    """A table of files in parts, from chunks of whole lines.
-
-    The preamble may span any number of chunks. A byte order mark is looked for at the start of
-    chunk 0 if the files ``may_have_mark``. A file with a byte that is invalid in its encoding comes
-    as a single row with the ``fault`` ``undecodable``.
-    """
+def _cut_into_parts(chunks: DataFrame, dialect: Dialect, skip_lines: int) -> DataFrame:
+    """A table of files in parts, from chunks of whole lines that are numbered from 0."""
     of_file = _of_file(chunks)
-    text = encodings.try_decode(F.col("data"), F.lit(encoding))
-    if may_have_mark:
-        text = F.when(F.col("chunk") == 0, encodings.without_byte_order_mark(text)).otherwise(text)
+    text = F.try_validate_utf8(F.col("data").cast("string"))
+    text = F.when(F.col("chunk") == 0, encodings.without_byte_order_mark(text)).otherwise(text)
     decoded = with_columns_once(chunks, text=text).drop("data")
     texts = materialize(decoded.withColumn("n_lines", F.regexp_count("text", F.lit(r"\r\n?|\n"))))
 
     skips = texts.select(
         *_CHUNK,
-        (skip_lines - F.zeroifnull(F.sum("n_lines").over(_earlier()))).alias("n_to_skip"),
+        (skip_lines - F.zeroifnull(F.sum("n_lines").over(earlier_chunks()))).alias("n_to_skip"),
         F.bool_and(F.isnotnull("n_lines")).over(Window.partitionBy("file_id")).alias("is_decoded"),
     )
     after_preamble = F.when(F.col("is_decoded"), lines_after(F.col("text"), F.col("n_to_skip")))
     lines = with_columns_once(texts.join(materialize(skips), _CHUNK), lines=after_preamble)
-    pieces = _pieces(lines.join(materialize(_placed(lines, dialect)), _CHUNK), dialect)
+    places = place_chunks(lines.select(*_CHUNK, "lines"), dialect)
+    pieces = _pieces(lines.join(materialize(places), _CHUNK), dialect)
 
     def parts(of_pieces: DataFrame) -> DataFrame:
         body = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"], "")
@@ -126,7 +107,8 @@ def _of_file(chunks: DataFrame) -> list[str]:
     return chunks.drop("chunk", "data").columns
 
 
-def _earlier() -> WindowSpec:
+def earlier_chunks() -> WindowSpec:
+    """The chunks of the same file that come before a chunk."""
     return Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -135,28 +117,39 @@ def _as_if(starts_open: Column, dialect: Dialect) -> Column:
     return F.concat_ws("", F.when(starts_open, dialect.quote), "lines")
 
 
-def _placed(chunks: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each chunk's state of quoting and its place among the records, without its text."""
-    cases = [_as_if(F.lit(starts_open), dialect) for starts_open in (False, True)]
-    measured = chunks.select(
-        *_CHUNK,
-        *(ends_inside_quoting(lines, dialect) for lines in cases),
-        *(F.size(split_records(lines, *dialect.columns())) for lines in cases),
-    ).toDF(*_CHUNK, "opens", "stays_open", "n_if_closed", "n_if_open")
+def place_chunks(chunks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Replace each chunk's ``lines`` by its place among the records. Only that place is shuffled.
+
+    A chunk ``starts_open`` if it starts inside a quote. ``n_ended`` records end in it, the first of
+    them after ``n_head_lines`` of its lines; ``n_before`` end before it, of ``n_in_file`` in all.
+    """
 
+    def measure(starts_open: bool) -> Column:
+        def of_records(records: Column) -> Column:
+            return F.struct(
+                F.size(records).alias("n_ended"),
+                (count_line_feeds(F.get(records, 0)) + 1).alias("n_head_lines"),
+                ends_inside_quoting(lines, dialect).alias("ends_open"),
+            )
+
+        lines = _as_if(F.lit(starts_open), dialect)
+        return let(split_records(lines, *dialect.columns()), of_records)
+
+    measured = with_columns_once(chunks, if_closed=measure(False), if_open=measure(True))
     # A chunk keeps the state, flips it or, with strict quotes, sets it whatever it was. So the
     # state is the one that was set last, flipped as often as chunks have done so since.
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("n_flips")
-    measured = measured.withColumn("n_flips", F.count_if(opens & ~stays_open).over(_earlier()))
+    opens, stays_open, flips = map(F.col, ("if_closed.ends_open", "if_open.ends_open", "n_flips"))
     last_set = F.last(F.when(opens == stays_open, flips + opens.cast("int")), ignorenulls=True)
-    starts_open = (flips + F.zeroifnull(last_set.over(_earlier()))) % 2 == 1
-    n_records = F.when(F.col("starts_open"), F.col("n_if_open")).otherwise(F.col("n_if_closed"))
-    return measured.withColumn("starts_open", starts_open).select(
-        *_CHUNK,
-        "starts_open",
-        (F.count("*").over(_earlier()) == 0).alias("is_first"),
-        F.zeroifnull(F.sum(n_records).over(_earlier())).alias("n_before"),
-        F.sum(n_records).over(Window.partitionBy("file_id")).alias("n_in_file"),
+    actual = F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    return (
+        measured.drop("lines")
+        .withColumn("n_flips", F.count_if(opens & ~stays_open).over(earlier_chunks()))
+        .withColumn("starts_open", (flips + F.zeroifnull(last_set.over(earlier_chunks()))) % 2 == 1)
+        .withColumns({name: actual[name] for name in ("n_ended", "n_head_lines")})
+        .withColumn("is_first", F.count("*").over(earlier_chunks()) == 0)
+        .withColumn("n_before", F.zeroifnull(F.sum("n_ended").over(earlier_chunks())))
+        .withColumn("n_in_file", F.sum("n_ended").over(Window.partitionBy("file_id")))
+        .drop("if_closed", "if_open", "n_flips")
     )
 
 

@@ -52,7 +52,7 @@ def split_files(files: DataFrame) -> DataFrame:
     lines = lines_after(F.col("body"), F.col("skip_lines"))
     lines = F.when(delimited.is_valid_dialect(*characters), lines)
     split = with_columns_once(
-        with_columns_once(spread(files), lines=lines),
+        with_columns_once(files if has_parts(files) else spread(files), lines=lines),
         records=F.coalesce(delimited.split_records(F.col("lines"), *characters, mode), F.array()),
         rules=delimited.field_rules(*characters, mode),
     )

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmill.functions.charsets import Charset
 from marketmill.functions.delimited import Dialect, OutputDialect, format_record
 from marketmill.functions.render import Renderer, formatted
 from marketmill.functions.text import ascii_lower
-from marketmill.runtime import concurrently
-from marketmill.sources.delimited import read_csv, write_records
+from marketmill.operators.records import file_records
+from marketmill.runtime import concurrently, constant_rows
+from marketmill.sources.delimited import read_csv, read_files
+from marketmill.sources.export import export_table, write_records
 from marketmill.sources.output import OutputFolder
 
 UNESCAPED = OutputDialect(escape=None)
 UNQUOTED = OutputDialect(quote=None, escape=None)
+HEADER_KEY = "header"
 
 
 def _or_not_available(renderer: Renderer) -> Renderer:
@@ -53,3 +57,45 @@ def write_and_read_back(rows: DataFrame, output: OutputFolder, name: str) -> Dat
     write_records(rows, output, name)
     path, schema = output.path_of(name), rows.schema.toNullable().toDDL()
     return read_csv(output.spark, path, schema, Dialect(escape=None), multiline=True)
+
+
+def exported_records(rendered: DataFrame, dialect: OutputDialect) -> DataFrame:
+    """The header and each rendered row as ``out_record``, with its line end.
+
+    ``record_key`` is a row's first field, and "header" for the header.
+    """
+    header = [(HEADER_KEY, dialect.record_of(rendered.columns) + dialect.line_end)]
+    fields = rendered.toDF(*(f"field_{index}" for index in range(len(rendered.columns))))
+    record = format_record(*map(F.col, fields.columns), dialect=dialect)
+    records = fields.select("field_0", F.concat(record, F.lit(dialect.line_end)))
+    schema = "record_key string, out_record string"
+    return constant_rows(rendered.sparkSession, header, schema).union(records)
+
+
+def export_in_encodings(rows: DataFrame, names: Sequence[str], output: OutputFolder) -> DataFrame:
+    """Replace one folder per encoding with an export of ``rows``, and import each of them again.
+
+    The first column of ``rows`` must tell them apart. Returns, for each ``charset_name`` and each
+    of the :func:`exported_records`, the bytes written as ``out_hex``, the ``n_replaced`` code
+    points that became question marks, and the ``fields`` that a receiver reads from the files.
+    """
+
+    def round_trip(name: str) -> DataFrame:
+        dialect = OutputDialect(encoding=name)
+        records = exported_records(export_table(rows, output, name, dialect=dialect), dialect)
+        sent = records.select("record_key", Charset.named(name).encoded(records[1]).alias("sent"))
+
+        files = read_files(output.spark, output.path_of(name), Dialect(escape=None), encoding=name)
+        key = F.when(F.col("record_no") == 1, HEADER_KEY).otherwise(F.get("fields", 0))
+        # Every file has the header, and all but one of those are dropped before the shuffle.
+        by_key = file_records(files).groupBy(key.alias("record_key"))
+        return sent.join(by_key.agg(F.min("fields").alias("fields")), "record_key", "left").select(
+            F.lit(name).alias("charset_name"),
+            "record_key",
+            F.hex("sent.data").alias("out_hex"),
+            "sent.n_replaced",
+            "fields",
+        )
+
+    trips = concurrently(output.spark, *(partial(round_trip, name) for name in names))
+    return reduce(DataFrame.union, trips)

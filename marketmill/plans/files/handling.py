@@ -28,6 +28,7 @@ from marketmill.operators.records import (
     split_off_faults,
 )
 from marketmill.runtime import concurrently, materialize, with_columns_once
+from marketmill.sources.export import write_lines
 from marketmill.sources.output import OutputFolder
 
 _COUNTS = ("n_records", "n_ragged", "n_multiline")
@@ -102,27 +103,22 @@ def convert_files(
     """Rewrite files of any dialects in one, and return each record as it was written.
 
     Replaces ``converted``, where each file's records stand together and in order, and ``faults``.
-    ``folder_per_file`` puts each file below its own ``file_id=<id>``.
+    ``folder_per_file`` puts each file below its own ``file_id=<id>``. The text is neither shuffled
+    nor stored on the way, so the parts of a file must come in order, as ``read_files`` gives them.
     """
     rewritten = F.transform("records", lambda record: format_fields(fields_of(record), dialect))
-    is_part = F.isnotnull("records_before") if has_parts(files) else F.lit(False)
-    added = {"before": records_before(files), "is_part": is_part, "records": rewritten}
-    split = split_files(files).withColumns(added)
-    converted = materialize(split.select(*file_columns(files), "status", *added))
+    split = split_files(files).withColumn("before", records_before(files))
+    converted = split.where(F.size("records") > 0).withColumn("records", rewritten)
 
-    texts = converted.where(F.size("records") > 0)
-    if has_parts(files):
-        parts_in_order = texts.where("is_part").orderBy("file_id", "before")
-        texts = texts.where("NOT is_part").union(parts_in_order)
     by = ["file_id"] if folder_per_file else []
-    texts = texts.select(*by, F.array_join("records", dialect.line_end))
+    texts = converted.select(*by, F.array_join("records", dialect.line_end).alias("text"))
     open_record = F.when(F.col("status") == "cut_off", F.col("before") + F.size("records") + 1)
-    faults = converted.where(~F.col("status").isin(*SOUND)).select(
+    faults = split.where(~F.col("status").isin(*SOUND)).select(
         *file_columns(files), "status", open_record.alias("record_no")
     )
     concurrently(
         output.spark,
-        partial(output.replace_text, "converted", texts, dialect.line_end, by),
+        partial(write_lines, texts, output, "converted", dialect),
         partial(output.replace_table, "faults", faults),
     )
     records = converted.select("*", F.posexplode("records").alias("index", "out_record"))

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.functions.delimited import (
-    KEEP_SPACE,
-    STRICT,
-    Dialect,
-    OutputDialect,
-    format_record,
-    split_fields,
-)
+from marketmill.functions.delimited import KEEP_SPACE, STRICT, Dialect, OutputDialect, split_fields
 from marketmill.operators.binding import Binding
 from marketmill.operators.parts import parts_of_blocks
 from marketmill.operators.records import decode_files
@@ -20,7 +13,7 @@ from marketmill.plans.factors import FISCAL_FACTORS, TICKER
 from marketmill.plans.files import exports, handling, imports, statements
 from marketmill.runtime import spread
 from marketmill.sources.catalog import read_feed, read_table, read_tables
-from marketmill.sources.delimited import export_table, header_of
+from marketmill.sources.export import export_table
 from marketmill.sources.output import OutputFolder
 
 RECORD_KEY = ("file_id", "record_no")
@@ -28,6 +21,8 @@ ENTRY_TEXT_COLUMNS = ("entry_id", "account_name", "currency_code", "remarks")
 CONTACTS = Binding("name string, address string, email string, notes string")
 CONTACT_PREAMBLE_LINES = 2
 TAB_SEPARATED = OutputDialect(separator="\t", quote="'", escape="\\", line_end="\r\n")
+RECEIVER_COLUMNS = ("entry_id", "account_name", "amount", "booked_on", "remarks")
+RECEIVER_ENCODINGS = ("windows-1252", "UTF-16LE", "KOI8-R", "GB18030")
 INTERCHANGE_NAMES = {
     "entry_id": "entry",
     "is_cleared": "cleared",
@@ -163,10 +158,13 @@ def typed_dialect_export(
     """The header and each account entry as exported with tabs, apostrophes and CRLF."""
     entries = read_table(spark, data_dir, "account_entries").drop("fx_rate")
     rendered = export_table(entries, OutputFolder.scratch(spark), "entries", dialect=dialect)
-    header = spark.range(1, numPartitions=1).select(F.lit("header"), header_of(rendered, dialect))
-    record = format_record(*map(F.col, rendered.columns), dialect=dialect)
-    lines = header.union(rendered.select("entry_id", record)).toDF("record_key", "out_record")
-    return lines.withColumn("out_record", F.concat("out_record", F.lit(dialect.line_end)))
+    return exports.exported_records(rendered, dialect)
+
+
+def csv_encoded_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account entries as written in four character encodings, and as read back from each."""
+    entries = read_table(spark, data_dir, "account_entries").select(*RECEIVER_COLUMNS)
+    return exports.export_in_encodings(entries, RECEIVER_ENCODINGS, OutputFolder.scratch(spark))
 
 
 def custom_format_export(spark: SparkSession, data_dir: str) -> DataFrame:

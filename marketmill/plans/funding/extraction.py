@@ -28,7 +28,7 @@ from marketmill.plans.funding import documents, listings
 from marketmill.plans.funding.crawl import Directory
 from marketmill.plans.funding.documents import EXPORTED_COMPANY_COLUMNS, ROUND_KEYS
 from marketmill.runtime import materialize, side_jobs, with_columns_once
-from marketmill.sources.delimited import write_records
+from marketmill.sources.export import write_records
 from marketmill.sources.output import OutputFolder
 
 STAGES = ("companies", "links", "rounds")

@@ -1,26 +1,20 @@
-"""Reading and writing delimited files."""
+"""Reading delimited files."""
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketmill import filesystem
 from marketmill.functions import encodings
-from marketmill.functions.delimited import Dialect, OutputDialect, format_record
-from marketmill.functions.render import Renderer, render
+from marketmill.functions.charsets import Charset
+from marketmill.functions.delimited import Dialect
 from marketmill.operators.ordering import ordered
-from marketmill.operators.parts import at_line_ends, cut_into_parts, joined
-from marketmill.operators.records import DIALECT_COLUMNS, decode_files
-from marketmill.runtime import constant_rows, materialize
-from marketmill.sources.output import OutputFolder
+from marketmill.operators.records import DIALECT_COLUMNS
+from marketmill.runtime import materialize
+from marketmill.sources.byte_ranges import list_files
+from marketmill.sources.file_parts import read_in_parts
 
-WHOLE_FILE_BYTES = 32 * 2**20
-LINES_PER_CHUNK = 8192
+WHOLE_FILE_BYTES = 16 * 2**20
 
 
 def read_csv(
@@ -41,8 +35,8 @@ def read_csv(
 
     Spark skips lines of nothing but white space, even if that is the separator. For files in which
     those count, and for files that are too large for one task, mix both kinds of quotes, or have a
-    preamble or ragged records, use :func:`read_files`. That also refuses invalid bytes, which are
-    replaced here.
+    preamble or ragged records, use :func:`read_files`. That also knows more encodings, and refuses
+    invalid bytes, which are replaced here.
     """
     encoding = _checked(encoding)
     multiline = multiline or encoding in encodings.UTF_16
@@ -84,169 +78,36 @@ def read_files(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     encoding: str = encodings.UTF_8,
 ) -> DataFrame:
-    """A folder of files as a table of files, with each one's ``path`` and time of receipt.
-
-    ``file_id`` is a hash of the path, so it stays the same when more files arrive. The encoding's
-    byte order mark is dropped, and so is that of UTF-8 in any encoding. A file with invalid bytes
-    has the fault ``undecodable``, and one whose name starts with an underscore, which Spark does
-    not read, the fault ``hidden``.
-
-    A file over ``whole_file_bytes`` is read by many tasks and comes as several parts. That changes
-    neither its records nor their numbers, its faults or its audit.
+    """The files at a path or glob pattern as a table of files, with ``path`` and ``received_at``.
+
+    ``file_id`` is a hash of the path, so it stays the same when more files arrive. Files that end
+    in .gz, .deflate, .bz2 or .zst are unpacked. The ``encoding`` may be any that Python knows,
+    and one byte order mark of it is dropped. A file with bytes that are invalid in it or do not
+    unpack has the fault ``undecodable``. Names that start with a dot or an underscore are kept for
+    bookkeeping: the former are left out, as are empty markers like _SUCCESS, and the others have
+    the fault ``hidden``.
+
+    A file of over ``whole_file_bytes`` comes as several parts, in order, which many tasks read in
+    place unless it is compressed. That changes neither its records nor their numbers, its faults or
+    its audit. No text is shuffled or stored, so the files must stay until the result is used.
     """
-    encoding = _checked(encoding)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = _whole_files(spark.read.text(folder, wholetext=True).where(~is_large), encoding)
-    files = small.unionByName(_files_passed_over(spark, folder)).withColumns(
-        {
-            "records_before": F.lit(None).cast("int"),
-            "first_record": F.lit(None).cast("string"),
-            "skip_lines": F.lit(skip_lines),
-            **dict(zip(DIALECT_COLUMNS, dialect.columns())),
-        }
+    name = F.substring_index("path", "/", -1)
+    is_marker = name.startswith(".") | (name.startswith("_") & (F.col("size") == 0))
+    files = list_files(spark, folder).where(~is_marker)
+    described = files.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.col("modified").cast("timestamp_ntz").alias("received_at"),
+        "size",
+        F.when(name.startswith("_"), "hidden").alias("fault"),
     )
-    is_wide = encoding in encodings.UTF_16
-    lines = spark.read.text(folder, lineSep="\n" if is_wide else None).where(is_large)
-    if lines.isEmpty():
-        return files
-    chunks = _chunks_of_lines(lines)
-    if is_wide:
-        chunks = at_line_ends(_with_true_ends(materialize(chunks)), encoding)
-    parts = cut_into_parts(chunks.drop("file_size"), dialect, skip_lines, encoding, is_wide)
-    return files.unionByName(parts)
-
-
-def _described(path: Column, time: Column) -> list[Column]:
-    return [
-        F.xxhash64(path).alias("file_id"),
-        path.alias("path"),
-        time.cast("timestamp_ntz").alias("received_at"),
-    ]
-
-
-def _described_by_spark() -> list[Column]:
-    return _described(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
-
-
-def _whole_files(texts: DataFrame, encoding: str) -> DataFrame:
-    # Spark's line reader always drops this mark, so whole files must lose it too.
-    data, mark = F.col("value").cast("binary"), codecs.BOM_UTF8
-    if encoding != encodings.UTF_8:
-        data = F.substr(data, F.when(F.startswith(data, F.lit(mark)), len(mark) + 1).otherwise(1))
-    content = data.alias("body_bytes"), F.lit(encoding).alias("charset_name")
-    return decode_files(texts.select(*_described_by_spark(), *content))
-
-
-def _files_passed_over(spark: SparkSession, folder: str) -> DataFrame:
-    listed = filesystem.files_passed_over(spark, folder)
-    return constant_rows(spark, listed, "path string, size bigint, millis bigint").select(
-        *_described(F.col("path"), F.timestamp_millis("millis")),
-        F.when(F.col("size") == 0, "").alias("body"),
-        F.when(F.col("size") > 0, "hidden").alias("fault"),
-    )
-
-
-def _chunks_of_lines(lines: DataFrame) -> DataFrame:
-    """Runs of a file's lines as bytes, with a line feed byte after each."""
-    placed = lines.select(*_described_by_spark(), "_metadata.file_size", *_placed_line())
-    chunk = F.struct("block", F.expr(f"serial div {LINES_PER_CHUNK}").alias("run")).alias("chunk")
-    data = joined(F.concat(F.col("line").cast("binary"), F.lit(b"\n")), "serial")
-    of_file = placed.drop("block", "serial", "line").columns
-    return placed.groupBy(*of_file, chunk).agg(data.alias("data"))
-
-
-def _with_true_ends(chunks: DataFrame) -> DataFrame:
-    """Drop the line feed byte after a file's last line if its size shows that it had none."""
-    of_file = Window.partitionBy("file_id")
-    sizes = chunks.select("file_id", "chunk", "file_size", F.length("data").alias("size"))
-    surplus = F.pmod(F.sum("size").over(of_file) - F.col("file_size"), len(codecs.BOM_UTF8)) == 1
-    is_last = F.col("chunk") == F.max("chunk").over(of_file)
-    true_size = (F.col("size") - (surplus & is_last).cast("int")).alias("size")
-    key = ["file_id", "chunk"]
-    sized = chunks.join(materialize(sizes.select(*key, true_size)), key)
-    return sized.withColumn("data", F.substr("data", F.lit(1), "size")).drop("size")
+    parts = read_in_parts(described, dialect, Charset.named(encoding), skip_lines, whole_file_bytes)
+    return parts.withColumns(dict(zip(DIALECT_COLUMNS, dialect.columns())))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``line_id``, counted from 1 in file order, and ``line_text``."""
-    lines = materialize(spark.read.text(path).select("_metadata.file_path", *_placed_line()))
-    numbered = ordered(lines, ["file_path", "block", "serial"]).with_position("line_id").rows()
-    return numbered.select("line_id", F.col("line").alias("line_text"))
-
-
-def _placed_line() -> list[Column]:
-    return [
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    ]
-
-
-def write_records(
-    rows: DataFrame, output: OutputFolder, name: str, dialect: OutputDialect = OutputDialect()
-) -> None:
-    """Replace ``name`` with headerless files in which null is nothing and empty text is quoted.
-
-    Spark's CSV writer cannot both quote every field and keep null apart, so the lines are built
-    as expressions.
-    """
-    output.replace_text(name, _as_records(rows, dialect), dialect.line_end)
-
-
-def _by_position(rows: DataFrame) -> DataFrame:
-    """The same table under names that are distinct and need no quoting."""
-    return rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
-
-
-def _as_records(rows: DataFrame, dialect: OutputDialect) -> DataFrame:
-    fields = _by_position(rows)
-    record = format_record(*map(F.col, fields.columns), dialect=dialect)
-    return fields.select(record.alias("record"))
-
-
-def render_table(
-    rows: DataFrame,
-    names: Mapping[str, str] | None = None,
-    renderers: Mapping[type[T.DataType], Renderer] | None = None,
-) -> DataFrame:
-    """Every column as the text of its exported field, renamed by ``names``."""
-    by_position = _by_position(rows)
-    texts = (render(F.col(c.name), c.dataType, renderers) for c in by_position.schema)
-    return by_position.select(*texts).toDF(*((names or {}).get(c, c) for c in rows.columns))
-
-
-def header_of(rendered: DataFrame, dialect: OutputDialect) -> Column:
-    """The names of a table's columns as a record, without its line end."""
-    return format_record(*map(F.lit, rendered.columns), dialect=dialect)
-
-
-def export_table(
-    rows: DataFrame,
-    output: OutputFolder,
-    name: str,
-    header: bool = True,
-    names: Mapping[str, str] | None = None,
-    renderers: Mapping[type[T.DataType], Renderer] | None = None,
-    dialect: OutputDialect = OutputDialect(),
-) -> DataFrame:
-    """Replace ``name`` with UTF-8 files of any table, and return the rendered fields.
-
-    Every field is quoted unless the dialect has no quote. Every file starts with the header, so
-    each can be handed on alone.
-    """
-    rendered = render_table(rows, names, renderers)
-    if not header:
-        write_records(rendered, output, name, dialect)
-        return rendered
-
-    spark, folder = output.spark, output.path_of(name)
-    opening = spark.sql("VALUES (0)").select(header_of(rendered, dialect)).first()[0]
-    opening += dialect.line_end
-    # Each partition becomes one file, and the lower 33 bits of this id count its rows from 0.
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    line = F.concat_ws("", F.when(opens_file, opening), "record")
-    output.replace_text(name, _as_records(rendered, dialect).select(line), dialect.line_end)
-    # The first partition gets its file even if it has no rows.
-    for file in filesystem.matching_names(spark, folder, "part-00000*"):
-        filesystem.fill_if_empty(spark, f"{folder}/{file}", opening.encode())
-    return rendered
+    order = ["file_path", "file_block_start", "serial"]
+    places = (*(f"_metadata.{name}" for name in order[:2]), F.monotonically_increasing_id())
+    lines = materialize(spark.read.text(path).select(*places, "value").toDF(*order, "line_text"))
+    return ordered(lines, order).with_position("line_id").rows().select("line_id", "line_text")

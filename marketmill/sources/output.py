@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import filesystem
+from marketmill.functions.encodings import LATIN_1
 from marketmill.runtime import concurrently, constant_rows, scratch_folder
 from marketmill.sources.versions import VersionedTable
 
@@ -73,21 +74,36 @@ class OutputFolder:
         writes = (partial(self.replace_table, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def replace_text(
-        self, name: str, lines: DataFrame, line_end: str = "\n", partition_by: Sequence[str] = ()
+    def replace_files(
+        self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), **options
     ) -> None:
-        """Store a single string column as UTF-8 text, in one file per partition."""
+        """Store ``rows`` with Spark's writer of that ``kind``, in one file per partition."""
         path = self.path_of(name)
-        _replacing(lines, partition_by).option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
-        log.info("Replaced the text files in %s", path)
+        given = {option: value for option, value in options.items() if value is not None}
+        _replacing(rows, partition_by).options(maxRecordsPerFile=0, **given).save(path, kind)
+        log.info("Replaced the files in %s", path)
+
+    def replace_text(
+        self,
+        name: str,
+        lines: DataFrame,
+        line_end: bytes = b"\n",
+        partition_by: Sequence[str] = (),
+        compression: str | None = None,
+    ) -> None:
+        """Store the bytes of a single string column, with ``line_end`` after each value."""
+        # The writer applies its encoding to the line end alone, and this one can spell any bytes.
+        ending = {"lineSep": line_end.decode(LATIN_1), "encoding": LATIN_1}
+        self.replace_files(name, lines, "text", partition_by, compression=compression, **ending)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has stored, be it plain Parquet or versioned."""
-    if versioned := VersionedTable.found_at(spark, path):
-        rows = versioned.read()
+    """The current rows of any table that a job has stored, without the columns of its layout."""
+    versioned = VersionedTable.found_at(spark, path)
+    rows = versioned.read() if versioned else spark.read.parquet(path)
+    if versioned or filesystem.matching_names(spark, path, "_*=*"):
         return rows.drop(*(name for name in rows.columns if name.startswith("_")))
-    return spark.read.parquet(path)
+    return rows
 
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -95,11 +111,12 @@ def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return writer.partitionBy(*partition_by)
 
 
+def in_ranges(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partition rows by ranges. A very frequent value spans several adjacent partitions."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*by, "_origin").drop("_origin")
+
+
 def clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Arrange rows in sorted ranges. A very frequent value spans several adjacent partitions."""
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*by)
-    )
+    """Arrange rows :func:`in_ranges` that are sorted."""
+    return in_ranges(rows, by).sortWithinPartitions(*by)

@@ -1,18 +1,33 @@
+import bz2
+import gzip
 import random
-from pathlib import Path
+import re
+import zlib
+from functools import partial
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from marketmill.functions.delimited import Dialect, OutputDialect
+from marketmill.functions.charsets import Charset
+from marketmill.functions.delimited import Dialect
 from marketmill.operators.records import file_records
 from marketmill.plans.files import handling, imports
-from marketmill.sources import delimited
+from marketmill.sources import byte_ranges, delimited
 from tests.support import delimited_model
-from tests.support.frames import assert_same_rows, frame, setting, text_of_files
+from tests.support.frames import assert_same_rows, executed_plan, largest_share, setting
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
+PACKERS = {
+    "csv": bytes,
+    "gz": lambda data: gzip.compress(data[:7]) + gzip.compress(data[7:]),
+    "deflate": zlib.compress,
+    "bz2": bz2.compress,
+    "zst": partial(pa.compress, codec="zstd", asbytes=True),
+}
 
 
 def folder_of(tmp_path, **bodies):
@@ -155,32 +170,90 @@ def test_a_carriage_return_in_the_first_field_does_not_become_the_line_end(spark
     assert_same_rows(rows, [("a\nb",), ("c\nd",)])
 
 
-def test_records_are_written_exactly_and_replace_earlier_ones(spark, output):
-    rows = frame(spark, "n int, a string, b string, c string", [(1, " é'\\\n", None, "")])
-    for dialect in (OutputDialect(), OutputDialect(";", "'", "\\", "\r\n")):
-        delimited.write_records(rows, output, "records", dialect)
-    assert text_of_files(output.path_of("records")) == "'1';' é\\'\\\\\n';;''\r\n"
-
-
-@pytest.mark.parametrize("header", [True, False])
-def test_an_export_quotes_every_field_and_trims_none(spark, output, header):
-    rows = frame(spark, "a string, b int, c boolean", [(' 5" \\ ', None, None)])
-    rows = rows.toDF("a.1", "b", "b").coalesce(1)
-    delimited.export_table(rows, output, "export", header, names={"a.1": "size"})
-    expected = '"size","b","b"\n' * header + '" 5"" \\ ","","false"\n'
-    assert text_of_files(output.path_of("export")) == expected
+@settings(deadline=None, max_examples=300)
+@given(
+    st.text("a\r\n\u0a00\u0d0a\u0100😊", max_size=60),
+    st.sampled_from(["utf-8", "utf-16le", "utf-16be", "utf-32le", "gb18030"]),
+    st.integers(1, 9),
+    st.integers(1, 3),
+)
+def test_every_line_belongs_to_the_range_in_which_it_starts(
+    tmp_path_factory, text, encoding, n_units, stride
+):
+    charset, file = Charset.named(encoding), tmp_path_factory.getbasetemp() / "lines"
+    lines = [line.encode(encoding) for line in re.findall(r"[^\r\n]*(?:\r\n?|\n)|[^\r\n]+", text)]
+    starts = [len(b"".join(lines[:n])) for n in range(len(lines))]
+    size = n_units * charset.unit_bytes
+    file.write_bytes(b"".join(lines))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(byte_ranges, "LOOK_AHEAD_BYTES", 9)
+        with byte_ranges.LineCursor(f"file:{file}", charset) as cursor:
+            for low in range(0, file.stat().st_size, size * stride):
+                own = {at: line for at, line in zip(starts, lines) if low <= at < low + size}
+                offset, data = cursor.lines_starting_in(low, low + size)
+                assert (offset, data) == (min(own, default=offset), b"".join(own.values()))
 
 
 @pytest.mark.parametrize(
-    "dialect, header, record",
+    "encoding, name",
     [
-        (OutputDialect("\t", "'", "\\", "\r\n"), "'n'\t'text'\r\n", "'{}'\t'é\\'\"\\\\'\r\n"),
-        (OutputDialect(quote=None, escape=None), "n,text\n", "{},é'\"\\\n"),
+        ("UTF-8", "\ufeff\ufeff名"),
+        ("UTF-16LE", "\ufeffਅĊ"),
+        ("UTF-16BE", "Ċਅ"),
+        ("ISO-8859-1", "ï»¿name"),
+        ("windows-1252", "ï»¿€"),
+        ("GB18030", "\ufeff名😊"),
     ],
 )
-def test_every_exported_file_starts_with_the_header(spark, output, dialect, header, record):
-    rows = spark.range(3, numPartitions=3).toDF("n").withColumn("text", F.lit("é'\"\\"))
-    delimited.export_table(rows.where("n > 0"), output, "export", dialect=dialect)
-    files = sorted(Path(output.path_of("export")).glob("part-*"))
-    expected = [header, header + record.format(1), header + record.format(2)]
-    assert [file.read_bytes().decode() for file in files] == expected
+def test_plain_and_compressed_files_agree_at_every_threshold(spark, tmp_path, encoding, name):
+    rows = [[name.removeprefix("\ufeff"), "num"], *(["a\nb", str(n)] for n in range(90))]
+    body = f"{name},num" + "".join(f'\r\n"a\rb",{n}' for n in range(90))
+    contents = {
+        f"{number}.{ending}": pack((body + last).encode(encoding))
+        for ending, pack in PACKERS.items()
+        for number, last in enumerate(["", "\n", "\r\n"])
+    }
+    expected = [(file, number, row) for file in contents for number, row in enumerate(rows, 1)]
+    # These are deliberately damaged.
+    damaged = {"cut.gz": contents["0.gz"][:-30], "plain.bz2": b"plain", "plain.zst": b"plain text"}
+    expected += [(file, None, None) for file in damaged]
+    folder = folder_of(tmp_path, **contents, **damaged, **{"empty.gz": gzip.compress(b"")})
+    for threshold in (10**6, 0):
+        with setting(spark, {**SMALL_BLOCKS, "spark.sql.files.maxPartitionBytes": 701}):
+            files = delimited.read_files(spark, folder, Dialect(), 0, threshold, encoding)
+        records = file_records(files, with_faults=True).select(file_name(), "record_no", "fields")
+        assert_same_rows(records, expected)
+
+
+def test_a_large_file_is_shared_among_tasks_and_its_text_stays_in_place(
+    spark, tmp_path, output, stored_plans
+):
+    folder = folder_of(tmp_path, large="".join(f'{n},"a\nb"\n' for n in range(800)))
+    with setting(spark, SMALL_BLOCKS):
+        files = delimited.read_files(spark, folder, whole_file_bytes=0)
+    assert largest_share(file_records(files)) < 0.2
+    for result in (file_records(files), handling.convert_files(files, output)):
+        above_the_reader, _ = executed_plan(result).split("MapInArrow")
+        assert "Exchange" not in above_the_reader
+    _, first_pass = stored_plans
+    shuffled = re.search(r"Exchange hashpartitioning\(file_id#\d+L, \d+\).*\n(.*)", first_pass)[1]
+    assert not re.search(r"[\[ ](body|lines)#\d+[,\]]", shuffled)
+
+
+def test_tasks_list_the_files_of_a_glob_pattern(spark, tmp_path):
+    names = ["2011/a 50%.csv", "2011/b.txt", "2012/a[1].csv", "2012/x/c.csv", "2013/d.csv", "2019"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+
+    def bodies(pattern):
+        files = delimited.read_files(spark, f"{tmp_path}/{pattern}")
+        return sorted(row.body for row in files.collect())
+
+    assert bodies("201{1,2,9}/*.csv") == [names[0], names[2]]
+    assert bodies("201[2-9]") == [names[2], *names[4:]]
+    assert bodies("2012/a[1].csv") == [names[2]]
+    assert bodies("*.none") == []
+    assert "a 50%" not in executed_plan(byte_ranges.list_files(spark, f"{tmp_path}/2011"))
+    with pytest.raises(FileNotFoundError):
+        bodies("2010/*")

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -112,6 +113,21 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def count_shuffles(plan):
+    return len(re.findall(r"\bExchange ", plan))
+
+
+def scanned(rows, metric):
+    """The sum of a metric, such as numFiles or numOutputRows, over the file scans of a query."""
+    with setting(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = (node for node in nodes if "parquet" in node.nodeName())
+    return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
 @contextmanager
 def setting(spark, values):
     """Change session settings for the length of a block."""
