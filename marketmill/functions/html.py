@@ -136,11 +136,35 @@ def _without_empty_opaque(html: Column) -> Column:
     return let(html, if_needed)
 
 
+def _without_templates(html: Column) -> Column:
+    """Remove what stands in templates. Unlike other hidden content, that may hold further ones."""
+    piece = rf"(?is)\G(?:(?=</?template{_NAME_END}){_TAG})?{_up_to('/?template')}"
+
+    def follow(so_far: Column, text: Column) -> Column:
+        opens, closes = (text.rlike(rf"(?i)\A<{end}template{_NAME_END}") for end in ("", "/"))
+        depth = F.greatest(so_far["depth"] + opens.cast("int") - closes.cast("int"), F.lit(0))
+        shown = F.concat(so_far["shown"], F.when(depth == 0, F.lit(b"1")).otherwise(F.lit(b"0")))
+        return F.struct(depth.alias("depth"), shown.alias("shown"))
+
+    def outside(pieces: Column) -> Column:
+        def keep(end: Column) -> Column:
+            return F.filter(pieces, lambda _, n: end["shown"].substr(n + 1, F.lit(1)) == b"1")
+
+        start = F.struct(F.lit(0).alias("depth"), F.lit(b"").alias("shown"))
+        return F.array_join(F.aggregate(pieces, start, follow, keep), "")
+
+    def if_needed(page: Column) -> Column:
+        cleaned = let(F.regexp_extract_all(page, F.lit(piece), 0), outside)
+        return F.when(page.rlike("(?i)<template"), cleaned).otherwise(page)
+
+    return let(html, if_needed)
+
+
 def _pieces(html: Column, container: Element) -> Column:
     """The markup cut before every structural tag."""
     tags = f"/?(?:{'|'.join((*_BLOCKS, *_CELLS, *_ROWS, container.tag))})"
     piece = rf"(?is)\G{_up_to(tags)}({_TAG}{_up_to(tags)})"
-    return F.regexp_extract_all(_without_empty_opaque(html), F.lit(piece))
+    return F.regexp_extract_all(_without_templates(_without_empty_opaque(html)), F.lit(piece))
 
 
 def _markup(pieces: Column, start: Column, end: Column) -> Column:
@@ -240,7 +264,7 @@ def anchors(html: Column) -> Column:
 
 def page_anchors(page: Column) -> Column:
     """The :func:`anchors` of a whole page."""
-    return anchors(_without_empty_opaque(page))
+    return anchors(_without_templates(_without_empty_opaque(page)))
 
 
 def attribute(element: Column, name: str) -> Column:

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from marketmill.functions import html
 from marketmill.functions.urls import absolute_url, without_fragment
+from marketmill.operators.bloom import likely_matches
 from marketmill.operators.graph import breadth_first, follow_chains
 from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest
-from marketmill.runtime import is_broadcast_by_spark, materialize, spread
+from marketmill.runtime import materialize, spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 FINAL_URL = "final_url"
 DOCUMENT_SUFFIX = ".js"
-MAX_FOLDERS = 100
 
 
 @dataclass(frozen=True)
@@ -79,31 +79,22 @@ def latest_pages(
 ) -> DataFrame:
     """The latest stored ``html`` of each ``url``, or of those in the single column of ``urls``.
 
-    ``read`` replaces each row's ``html`` by what is needed of it. It runs on every fetch before the
-    latest is chosen, so that its result is sorted and shuffled and the pages are not.
+    ``read`` replaces each row's ``html`` by what is needed of it. The wanted fetches are chosen by
+    their urls and times alone and then picked out of the scan, so ``read`` meets hardly any other
+    page, and only its results are shuffled.
     """
-    pages, wanted = stored_fetches(fetches), None if urls is None else urls.toDF("url")
-    if wanted is not None and is_broadcast_by_spark(wanted):
-        pages, wanted = pages.join(wanted, "url", "left_semi"), None
-    elif wanted is not None:
-        pages = _in_folders_of(pages, wanted)
-    if read:
-        pages = read(spread(pages))
-    pages = latest(pages, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
-    if wanted is not None:
-        pages = pages.join(wanted.distinct(), "url", "left_semi")
-    return pages if read else spread(pages)
-
-
-def _in_folders_of(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out the fetches from other folders than those of the wanted urls, if these are few.
-
-    A long list of urls filters pages only after their shuffle. This keeps the documents out of the
-    shuffle that looks for company pages, and the other way round.
-    """
-    folder = F.regexp_extract("url", r"\A[^?#]*/", 0)
-    folders = [name for (name,) in wanted.select(folder).distinct().take(MAX_FOLDERS + 1)]
-    return fetches if len(folders) > MAX_FOLDERS else fetches.where(folder.isin(folders))
+    pages = stored_fetches(fetches)
+    if urls is None and read is None:
+        return spread(latest(pages, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
+
+    def if_wanted(rows: DataFrame) -> DataFrame:
+        return rows if urls is None else rows.join(urls.toDF("url").distinct(), "url", "left_semi")
+
+    chosen = if_wanted(latest(pages.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER))
+    pages = spread(likely_matches(pages, chosen))
+    # A few superseded or unwanted fetches may have passed the filter.
+    results = latest(read(pages) if read else pages, ["url"], FETCH_ORDER)
+    return if_wanted(results).drop(*FETCH_ORDER)
 
 
 def url_states(fetches: DataFrame, *columns: str) -> DataFrame:

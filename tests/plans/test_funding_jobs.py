@@ -4,14 +4,16 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketmill.plans.funding import crawl, extraction, moved, salvage, upkeep
 from marketmill.plans.funding import queries as funding
-from marketmill.plans.funding.crawl import MAX_FOLDERS, Directory, following_redirects, latest_pages
+from marketmill.plans.funding.crawl import Directory, following_redirects, latest_pages
 from marketmill.plans.funding.documents import ROUND_KEYS, current_rounds
 from marketmill.sources.catalog import read_table
 from tests.support import funding_model
-from tests.support.frames import assert_same_rows, frame, input_rows, text_of_files, tuples
+from tests.support.frames import assert_same_rows, executed_plan, frame, input_rows, text_of_files, tuples
 
 SITE = "http://list.example"
 DIRECTORY = Directory(f"{SITE}/index/")
@@ -83,7 +85,7 @@ def test_moved_pages_are_read_where_their_redirects_end(spark, fetches, output):
     assert text_of_files(output.path_of("funding_export")) == EXPORT
 
 
-@pytest.mark.parametrize("n_folders", [2, MAX_FOLDERS + 5])
+@pytest.mark.parametrize("n_folders", [2, 105])
 def test_wanted_pages_are_found_in_few_or_many_folders(spark, as_on_a_cluster, n_folders):
     wanted = ["", "no folder", *(f"{SITE}/{n}/page?from=/other/" for n in range(n_folders))]
     urls = [*wanted, f"{SITE}/0/unwanted", f"{SITE}/unwanted"]
@@ -93,6 +95,26 @@ def test_wanted_pages_are_found_in_few_or_many_folders(spark, as_on_a_cluster, n
     assert_same_rows(pages, [(url, "text") for url in wanted])
 
 
+def test_hardly_more_pages_are_parsed_than_are_needed(spark, as_on_a_cluster):
+    crawl = spark.range(60_000, numPartitions=16).selectExpr(
+        "id AS fetch_id",
+        f"concat('{SITE}/', id % 500, '/', id % 20000) AS url",
+        "if(id < 50000, string(id), NULL) AS html",
+        "TIMESTAMP_NTZ '2012-02-01' AS fetched_at",
+    )
+    wanted, parsed = crawl.where("fetch_id % 10 = 0").select("url"), Observation()
+
+    def read(pages):
+        counted = pages.observe(parsed, F.count("*").alias("n"))
+        return counted.withColumn("number", F.col("html").cast("int")).drop("html")
+
+    found = latest_pages(crawl, wanted, read)
+    assert sorted(row.number for row in found.collect()) == list(range(30_000, 50_000, 10))
+    assert 2000 <= parsed.get["n"] < 2100
+    before_parsing = executed_plan(found).partition("CollectMetrics")[2].partition("Range")[0]
+    assert "BroadcastHashJoin" in before_parsing and "Exchange" not in before_parsing
+
+
 @pytest.mark.parametrize("stages", [("pages", "rounds"), ("rounds", "links")])
 def test_an_impossible_span_of_stages_is_refused(fetches, output, stages):
     with pytest.raises(ValueError):

@@ -4,7 +4,6 @@ import datetime
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from marketmill.operators.records import file_records
 from marketmill.plans import factors
@@ -13,7 +12,7 @@ from marketmill.plans.funding import queries as funding
 from marketmill.plans.ranking import queries as ranking
 from marketmill.runtime import materialize
 from marketmill.sources.catalog import read_table
-from tests.support.frames import executed_plan
+from tests.support.frames import count_shuffles, executed_plan
 
 UNWANTED = ("Python", "InArrow", "InPandas", "Cartesian", "NestedLoop", "Exchange SinglePartition")
 
@@ -34,31 +33,18 @@ def test_rows_stay_in_the_jvm_and_are_never_gathered_in_one_task(spark, data_dir
     assert [node for node in UNWANTED if node in plan] == []
 
 
-@pytest.fixture
-def stored_plans(monkeypatch):
-    """The plan of every table that is written during a test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, path, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
 def test_the_main_ranking_shuffles_the_prices_once(spark, data_dir, stored_plans, as_on_a_cluster):
     ranking.four_factor_ranking(spark, data_dir)
     assert [node for node in UNWANTED if node in "".join(stored_plans)] == []
     (of_history,) = [plan for plan in stored_plans if "adj_close" in plan]
-    assert of_history.count("Exchange") == 1
+    assert count_shuffles(of_history) == 1
 
 
 def test_the_funding_job_chooses_among_links_and_not_pages(spark, data_dir, stored_plans):
     funding.funding_extraction(spark, data_dir)
     assert [node for node in UNWANTED if node in "".join(stored_plans)] == []
     choices = re.findall(r"partial_max\(struct\(fetched_at.*", "".join(stored_plans))
-    assert len(choices) == 3 and not any("html" in choice for choice in choices[:2])
+    assert len(choices) == 6 and not any("html" in choice for choice in choices[:5])
 
 
 def test_the_valuation_reads_only_its_day_and_period(spark, data_dir):
