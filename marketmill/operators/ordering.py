@@ -8,40 +8,26 @@ the ones before it is small:
 * The row before its first row is the row at which the order was cut.
 * Positions continue from the sizes of the earlier slices.
 
-The sample only balances the slices; results do not depend on it. The cuts are constants of the
-plan, so a task that is run again sees the same slices.
+The sample only balances the slices; results do not depend on it. Both facts reach the rows as
+broadcast tables with a row per slice; see :mod:`~marketmill.operators.slices`.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
-import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from marketmill.functions.arrays import constant_array
-from marketmill.runtime import estimated_bytes, materialize, shuffle_partitions, small_group_rows
+from marketmill.operators.slices import SLICE, TASK, Slices, sample_slices
+from marketmill.runtime import materialize
 
-MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
-# The sample's rate is guessed from the input's bytes, and its size then tells the number of rows.
-# Only if it is this many times too small or too large are the rows counted and sampled again.
-GUESSED_ROW_BYTES = 8
-SAMPLE_TOLERANCE = 4
-
-_GROUP, _KEY, _SLICE, _TASK, _TIE = "_group", "_key", "_slice", "_task", "_tie"
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_TIE = "_tie"
 
 
 def lowest_first(name: str) -> list[Column | str]:
@@ -62,7 +48,7 @@ class OrderedRows:
     _input: DataFrame
     _within: list[str]
     _order: list[Column | str]
-    _cuts: _Cuts
+    _slices: Slices
 
     def with_previous(self, name: str, *columns: str) -> OrderedRows:
         """Add a struct of the preceding row's ``columns``, which must be sort keys.
@@ -72,11 +58,13 @@ class OrderedRows:
         # Lagging the struct itself would send a second copy of the columns through the shuffle.
         lagged = (F.lag(column).over(self._window()).alias(column) for column in columns)
         previous = F.when(F.lag(F.lit(True)).over(self._window()), F.struct(*lagged))
-        if self._cuts.keys:
-            cut = self._cuts.at(F.col(_SLICE) - 1)
+        rows = self._rows.withColumn(name, previous)
+        if self._slices.cuts:
+            cut = F.col("_cut")
             at_cut = F.struct(*(cut[column].alias(column) for column in columns))
-            previous = F.coalesce(previous, F.when(self._in_group_of(cut), at_cut))
-        return replace(self, _rows=self._rows.withColumn(name, previous))
+            previous = F.coalesce(name, F.when(self._in_group_of(cut), at_cut))
+            rows = self._slices.with_cut_before(rows, "_cut").withColumn(name, previous)
+        return replace(self, _rows=rows.drop("_cut"))
 
     def with_position(self, name: str, total: str | None = None) -> OrderedRows:
         """Number each group's rows from 1. ``total`` names a column for the group's size."""
@@ -86,18 +74,18 @@ class OrderedRows:
         """Sum an integer ``weight`` up to each row. ``total`` names a column for the whole sum."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        running, overall = F.sum(weight).over(so_far), F.sum(weight).over(whole)
-        if self._cuts.keys:
-            lower, upper = F.col(_SLICE) - 1, F.col(_SLICE)
-            continues, goes_on = (self._in_group_of(self._cuts.at(end)) for end in (lower, upper))
-            up_to_cut, in_all = (
-                constant_array(sums, "bigint") for sums in self._sums(weight, continues, goes_on)
-            )
-            running += F.when(continues, F.get(up_to_cut, lower)).otherwise(0)
-            shared_cut = F.when(continues, lower).when(goes_on, upper)
-            overall = F.coalesce(F.get(in_all, shared_cut), overall)
-        columns = {name: running, total: overall} if total else {name: running}
-        return replace(self, _rows=self._rows.withColumns(columns))
+        rows = self._rows.withColumns(
+            {"_running": F.sum(weight).over(so_far), "_overall": F.sum(weight).over(whole)}
+        )
+        running, overall = F.col("_running"), F.col("_overall")
+        if self._slices.cuts:
+            offset = F.col("_offset")
+            is_own = (offset[SLICE] == F.col(SLICE)) & self._in_group_of(offset)
+            rows = rows.join(F.broadcast(self._offsets(weight)), is_own, "left")
+            running += F.zeroifnull(offset["_before"])
+            overall = F.coalesce(offset["_in_all"], overall)
+        rows = rows.withColumns({name: running, total: overall} if total else {name: running})
+        return replace(self, _rows=rows.drop("_running", "_overall", "_offset"))
 
     def rows(self, task_column: str | None = None) -> DataFrame:
         """The input columns followed by the added ones.
@@ -105,41 +93,29 @@ class OrderedRows:
         ``task_column`` names a column that tells apart the tasks that share a group. An aggregate
         whose keys include the group and this column needs no further shuffle.
         """
-        rows = self._rows.withColumn(task_column, F.col(_TASK)) if task_column else self._rows
-        return rows.drop(_SLICE, _TASK, _TIE)
+        rows = self._rows.withColumn(task_column, F.col(TASK)) if task_column else self._rows
+        return rows.drop(SLICE, TASK, _TIE)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._within, _SLICE, _TASK).orderBy(*self._order)
+        return Window.partitionBy(*self._within, SLICE, TASK).orderBy(*self._order)
 
     def _in_group_of(self, cut: Column) -> Column:
         same = (cut[column].eqNullSafe(F.col(column)) for column in self._within)
         return reduce(operator.and_, same, cut.isNotNull())
 
-    def _sums(self, weight: Column, continues: Column, goes_on: Column) -> tuple[list, list]:
-        """For each cut, the weight of its group up to the cut and in all.
-
-        ``continues`` and ``goes_on`` tell if a row's group is that of the cut before and after it.
-        """
-        per_slice = self._input.groupBy(_SLICE).agg(
-            F.sum(F.when(continues, weight).otherwise(0)).alias("head"),
-            F.sum(F.when(goes_on, weight).otherwise(0)).alias("tail"),
-            F.bool_or(continues & goes_on).alias("is_one_group"),
+    def _offsets(self, weight: Column) -> DataFrame:
+        """For each slice of a cut group, that group's weight ``_before`` it and ``_in_all``."""
+        is_cut = F.col(SLICE) > 0
+        per_slice = self._input.where(is_cut).groupBy(*self._within, SLICE)
+        of_group = Window.partitionBy(*self._within, is_cut)
+        earlier = of_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offset = F.struct(
+            *self._within,
+            SLICE,
+            F.sum("_own").over(earlier).alias("_before"),
+            F.sum("_own").over(of_group).alias("_in_all"),
         )
-        n_cuts = len(self._cuts.keys)
-        # A slice without rows lies between two equal cuts, so their group's sums go on across it.
-        head, tail, is_one_group = ([value] * (n_cuts + 1) for value in (0, 0, True))
-        for index, *sums in per_slice.collect():
-            head[index], tail[index], is_one_group[index] = sums
-
-        up_to_cut = tail[:n_cuts]
-        for index in range(1, n_cuts):
-            if is_one_group[index]:
-                up_to_cut[index] += up_to_cut[index - 1]
-        in_all = [before + after for before, after in zip(up_to_cut, head[1:])]
-        for index in reversed(range(1, n_cuts)):
-            if is_one_group[index]:
-                in_all[index - 1] = in_all[index]
-        return up_to_cut, in_all
+        return per_slice.agg(F.sum(weight).alias("_own")).select(offset.alias("_offset"))
 
 
 def ordered(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] = ()) -> OrderedRows:
@@ -148,100 +124,12 @@ def ordered(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str] =
     ``rows`` is sampled here and read again later, so pass a scan or a stored table.
     """
     order, within = list(by), list(within)
-    cuts = _sample_cuts(rows, within, order)
-    if any(a == b for a, b in itertools.pairwise(map(json.loads, cuts.keys))):
+    slices = sample_slices(rows, within, order)
+    cuts = map(json.loads, itertools.chain.from_iterable(slices.cuts.values()))
+    if any(a == b for a, b in itertools.pairwise(cuts)):
         # Equal rows fill a whole slice. A stored serial number lets a cut fall between them.
         rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
         order.append(_TIE)
-        cuts = _sample_cuts(rows, within, order)
-    sliced = cuts.assign(rows, within, order)
-    return OrderedRows(cuts.deal(sliced, within), sliced, within, order, cuts)
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sort keys, as JSON and in order, of the rows that each end a slice.
-
-    ``groups`` holds the hashes of the groups that these rows belong to, and ``n_tasks`` is the
-    number of tasks that share all rows.
-    """
-
-    keys: Sequence[str] = ()
-    groups: Sequence[int] = ()
-    key_type: StructType | None = None
-    n_tasks: int = 1
-
-    def at(self, index: Column, start: int = 0, step: int = 1) -> Column:
-        """An element of ``keys[start::step]``, or null beyond its ends."""
-        text = F.lit(f"[{','.join(self.keys[start::step])}]")
-        return F.get(F.from_json(text, ArrayType(self.key_type), _EXACT_JSON), index)
-
-    def assign(self, rows: DataFrame, within: list[str], order: list) -> DataFrame:
-        """Add the number of cuts below each row's key, found by bisection one bit at a time.
-
-        The rows of groups without a cut get no key, which spares them the search.
-        """
-        if not self.keys:
-            return rows.withColumn(_SLICE, F.lit(0))
-        has_cuts = F.expr(f"{_GROUP} IN ({', '.join(map(str, self.groups))})")
-        key = F.when(has_cuts, F.struct(*within, *order).cast(self.key_type))
-        rows = rows.select("*", _group_hash(within)).withColumns({_KEY: key, _SLICE: F.lit(0)})
-        key, so_far = F.col(_KEY), F.col(_SLICE)
-        for bit in reversed(range(len(self.keys).bit_length())):
-            is_above = key > self.at(so_far, start=2**bit - 1, step=2 ** (bit + 1))
-            rows = rows.withColumn(_SLICE, 2 * so_far + F.when(is_above, 1).otherwise(0))
-        return rows.drop(_GROUP, _KEY)
-
-    def deal(self, sliced: DataFrame, within: list[str]) -> DataFrame:
-        """Send a group's slices to the tasks in turn. Hashing them would give some task several."""
-        if not self.keys:
-            return sliced.withColumn(_TASK, F.lit(0))
-        first_task = _group_hash(within) % self.n_tasks
-        task = F.pmod(first_task + F.col(_SLICE), F.lit(self.n_tasks)).cast("int")
-        return sliced.withColumn(_TASK, task).repartitionById(self.n_tasks, _TASK)
-
-
-def _group_hash(within: list[str]) -> Column:
-    return F.xxhash64(F.lit(0), *within).alias(_GROUP)
-
-
-def _sample_cuts(rows: DataFrame, within: list[str], order: list) -> _Cuts:
-    """Cuts that divide the large groups evenly. A group smaller than a slice is not cut."""
-    spark = rows.sparkSession
-    slice_rows, n_partitions = small_group_rows(spark), shuffle_partitions(spark)
-    most_slices = min(SLICES_PER_PARTITION * n_partitions, MAX_SLICES)
-    most_samples = SAMPLE_TOLERANCE * SAMPLES_PER_SLICE * most_slices
-
-    def slices_for(n_rows: int) -> int:
-        return min(max(math.ceil(n_rows / slice_rows), 1 if within else 2), n_rows, most_slices)
-
-    def rate_for(n_rows: int, at_least: int = 1) -> float:
-        n_rows = max(n_rows, at_least)
-        return min(SAMPLES_PER_SLICE * slices_for(n_rows) / n_rows, 1.0)
-
-    keyed = [_group_hash(within), F.struct(*within, *order).alias(_KEY)]
-    rate = rate_for(estimated_bytes(rows) // GUESSED_ROW_BYTES + 1)
-    sampled, key_type = _sorted_keys(rows.sample(rate, seed=0).select(*keyed), most_samples)
-    n_rows = math.ceil((len(sampled) + 1) / rate)
-    if len(sampled) == most_samples or rate * SAMPLE_TOLERANCE < rate_for(n_rows, slice_rows):
-        n_rows = rows.count()
-        sample = rows.sample(rate_for(n_rows), seed=0)
-        sampled, key_type = _sorted_keys(sample.select(*keyed), most_samples)
-    if (n_slices := slices_for(n_rows)) < 2:
-        return _Cuts()
-
-    step, keys, groups = math.ceil(len(sampled) / n_slices), [], []
-    for group, members in itertools.groupby(sampled, key=operator.itemgetter(0)):
-        if cuts := [key for _, key in members][step - 1 :: step]:
-            keys += cuts
-            groups.append(group)
-    return _Cuts(keys, groups, key_type, min(n_slices, n_partitions))
-
-
-def _sorted_keys(sample: DataFrame, most: int) -> tuple[list[Row], StructType]:
-    """A sample's groups and keys as JSON, in order, and the type of the keys."""
-    key_type = sample.schema[_KEY].dataType.toNullable()
-    text = F.to_json(_KEY, _EXACT_JSON)
-    reads_back = F.from_json(text, key_type, _EXACT_JSON) == F.col(_KEY)
-    in_order = sample.where(reads_back).orderBy(_KEY).limit(most)
-    return in_order.select(_GROUP, text).collect(), key_type
+        slices = sample_slices(rows, within, order)
+    sliced = slices.assign(rows, within, order)
+    return OrderedRows(slices.deal(sliced, within), sliced, within, order, slices)

@@ -3,16 +3,24 @@ import itertools
 import math
 import random
 import statistics
-from dataclasses import replace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketmill.operators import ordering
+from marketmill.operators import ordering, slices
 from marketmill.operators.ordering import highest_first, lowest_first, ordered
 from marketmill.operators.quantiles import exact_medians
 from marketmill.runtime import GROUP_ROWS_SETTING, materialize
-from tests.support.frames import assert_same_rows, executed_plan, frame, largest_share, setting
+from tests.support.frames import (
+    assert_same_rows,
+    count_shuffles,
+    executed_plan,
+    frame,
+    largest_share,
+    setting,
+    tuples,
+)
 
 
 @pytest.mark.parametrize("n_values", [1, 4, 1000], ids=["copies", "ties", "distinct"])
@@ -62,9 +70,9 @@ def test_positions_go_on_across_an_empty_slice(spark, monkeypatch):
     rows = frame(spark, "x string", [(x,) for x in "abbbcd"])
     rows = rows.select(F.collate("x", "UTF8_LCASE").alias("x"))
     # These two cuts differ as text and sort as equal, so no row lies between them.
-    cuts = ordering._Cuts(['{"x":"b"}', '{"x":"B"}'], [], rows.schema, n_tasks=3)
-    (group,) = rows.select(ordering._group_hash([])).first()
-    monkeypatch.setattr(ordering, "_sample_cuts", lambda *_: replace(cuts, groups=[group]))
+    (group,) = rows.select(slices._group_hash([])).first()
+    cut = slices.Slices({group: ['{"x":"b"}', '{"x":"B"}']}, rows.schema, n_tasks=3)
+    monkeypatch.setattr(ordering, "sample_slices", lambda *_: cut)
     numbered = ordered(rows, ["x"]).with_position("n", total="of").rows()
     assert_same_rows(numbered.drop("x"), [(n, 6) for n in range(1, 7)])
 
@@ -100,9 +108,27 @@ def test_slices_fill_the_tasks_evenly_in_one_shuffle(spark, as_on_a_cluster, wit
     with setting(spark, {GROUP_ROWS_SETTING: 500}):
         paired = ordered(rows, ["id"], within).with_previous("before", "id").rows("task")
     assert largest_share(paired.where("before.id < id")) < 0.2
-    assert executed_plan(
-        paired.groupBy(*within, "task").agg(F.max("before"))
-    ).count("Exchange") == 1
+    assert count_shuffles(executed_plan(paired.groupBy(*within, "task").agg(F.max("before")))) == 1
+
+
+def test_tens_of_thousands_of_cuts_leave_the_plan_small(spark, monkeypatch):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, id % 999, -1) AS g", "id")
+    monkeypatch.setattr(slices, "SLICES_PER_PARTITION", 4096)
+    with setting(spark, {GROUP_ROWS_SETTING: 10}):
+        in_order = ordered(rows, ["id"], within=["g"])
+    n_cuts = sum(map(len, in_order._slices.cuts.values()))
+    numbered = in_order.with_previous("before", "id").with_position("n", total="of").rows()
+    assert len(numbered._jdf.queryExecution().optimizedPlan().toString()) < 29_000 < n_cuts
+
+    window = Window.partitionBy("g").orderBy("id")
+    expected = rows.select(
+        "*",
+        F.lag("id").over(window),
+        F.row_number().over(window),
+        F.count("*").over(Window.partitionBy("g")),
+    )
+    found = numbered.select("g", "id", "before.id", "n", "of")
+    assert sorted(tuples(found)) == sorted(tuples(expected))
 
 
 def test_medians_are_exact(spark, tiny_groups):
