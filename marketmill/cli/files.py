@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cli.options import OUTPUT, TABLES, Option, command, input_path, option, switch
+from marketmill.functions.charsets import Charset
 from marketmill.functions.delimited import Dialect, OutputDialect
-from marketmill.functions.encodings import ENCODINGS, UTF_8
+from marketmill.functions.encodings import UTF_8
 from marketmill.plans.factors import FISCAL_FACTORS
 from marketmill.plans.files import exports, handling, imports, statements
 from marketmill.plans.keys import loading
 from marketmill.plans.prices.upkeep import merge_imported
-from marketmill.sources import delimited
+from marketmill.sources import delimited, export
 from marketmill.sources.catalog import read_as, read_tables
 from marketmill.sources.output import OutputFolder, read_stored
 
@@ -25,6 +26,14 @@ def _character(flag: str, default: str) -> Option:
     return option(flag, text, type=lambda c: _NAMED_CHARACTERS.get(c, c), default=default)
 
 
+def _encoding(flag: str) -> Option:
+    def encoding(name: str) -> str:
+        return Charset.named(name).codec
+
+    text = f"such as UTF-16LE, windows-1252, KOI8-R or GB18030 (default: {UTF_8})"
+    return option(flag, text, type=encoding, default=UTF_8)
+
+
 QUOTE_MODES = (
     switch("--strict-quotes", "take only what stands inside quotes as a field's value"),
     switch("--keep-leading-space", "keep white space before an opening quote"),
@@ -35,7 +44,7 @@ SOURCE_FORMAT = (
     _character("--escape", Dialect.escape),
     *QUOTE_MODES,
     option("--skip-lines", "the number of preamble lines in each file", type=int, default=0),
-    option("--encoding", "that of the files", type=str.lower, choices=ENCODINGS, default=UTF_8),
+    _encoding("--encoding"),
 )
 SOURCE = (input_path("--source", "a delimited file, or a folder of them"), *SOURCE_FORMAT)
 TARGET_FORMAT = (
@@ -43,6 +52,12 @@ TARGET_FORMAT = (
     _character("--to-quote", OutputDialect.quote),
     _character("--to-escape", OutputDialect.escape),
     switch("--crlf", "end records with CRLF instead of LF"),
+    _encoding("--to-encoding"),
+    option(
+        "--byte-order-mark",
+        "start each file with one (default: in UTF-16 and UTF-32)",
+        action=BooleanOptionalAction,
+    ),
 )
 
 
@@ -57,7 +72,8 @@ def source_files(spark: SparkSession, options: Namespace, path: str | None = Non
 
 def _target_dialect(options: Namespace) -> OutputDialect:
     line_end = "\r\n" if options.crlf else "\n"
-    return OutputDialect(options.to_separator, options.to_quote, options.to_escape, line_end)
+    characters = (options.to_separator, options.to_quote, options.to_escape, line_end)
+    return OutputDialect(*characters, options.to_encoding, options.byte_order_mark)
 
 
 @command(option("feed", "the kind of files", choices=imports.FEEDS), *SOURCE, OUTPUT)
@@ -116,17 +132,19 @@ def convert_files(spark: SparkSession, options: Namespace) -> None:
     option("--name", "the name of the export in the output folder", default="export"),
     switch("--no-header", "leave out the row of column names"),
     switch("--interchange", "write ISO dates, keep lists and binary values, and mark nulls"),
+    option("--compression", "pack each file", choices=("gzip", "bzip2", "deflate")),
     *TARGET_FORMAT,
 )
 def export_table(spark: SparkSession, options: Namespace) -> None:
     """Export a table as delimited text, rendering each value by its type."""
-    delimited.export_table(
+    export.export_table(
         read_stored(spark, options.source),
         OutputFolder(spark, options.output),
         options.name,
         header=not options.no_header,
         renderers=exports.INTERCHANGE_RENDERERS if options.interchange else None,
         dialect=_target_dialect(options),
+        compression=options.compression,
     )
 
 
@@ -150,7 +168,8 @@ def load_keys(spark: SparkSession, options: Namespace) -> None:
     """Load batches into the keyed table; one bad or duplicate key refuses its whole batch."""
     inserts = read_as(spark, options.inserts, "key_inserts")
     output = OutputFolder(spark, options.output)
-    output.replace_table("batches", loading.load_batches(inserts, output, options.append))
+    report = loading.load_batches(inserts, output, options.append, index_refused=True)
+    output.replace_table("batches", report)
 
 
 @command(input_path("--requests", "the names to look up, as Parquet"), OUTPUT)

@@ -14,11 +14,13 @@ from marketmill.plans.ranking.history import month_ends
 from marketmill.queries import QUERIES
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.funding import FundingTotals, LinkResolution
+from marketmill.streaming.lookups import LookupService
 from marketmill.streaming.orders import OrderImport
 from marketmill.streaming.prices import FeedHealth, LiveValuation, PriceFileImport, ReturnScores
 
 PRICE_STREAMS = (ReturnScores, LiveValuation, FeedHealth, PriceFileImport)
-STREAMS = {job.name: job for job in (*PRICE_STREAMS, FundingTotals, LinkResolution, OrderImport)}
+OTHER_STREAMS = (FundingTotals, LinkResolution, OrderImport, LookupService)
+STREAMS = {job.name: job for job in PRICE_STREAMS + OTHER_STREAMS}
 
 
 def month_span(text: str) -> list[datetime.date]:

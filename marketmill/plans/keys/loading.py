@@ -13,6 +13,7 @@ from marketmill.operators.constraints import key_violations, offending_rows
 from marketmill.operators.ordering import ordered
 from marketmill.plans.factors import FISCAL_FACTORS, RETURN, TICKER, GrowthFactor
 from marketmill.runtime import concurrently, materialize, side_jobs
+from marketmill.sources.indexed import IndexedTable
 from marketmill.sources.keyed import BATCH, COMMITTED, KeyedTable
 from marketmill.sources.output import OutputFolder
 
@@ -25,25 +26,41 @@ SERIES = (RETURN, *FISCAL_FACTORS)
 
 
 def name_table(output: OutputFolder) -> KeyedTable:
-    """The stored table ``names``, which gives each name one value."""
-    return KeyedTable(output, "names", "name string, i int", "name", MAX_NAME_LENGTH)
+    """The stored table ``names``, which gives each name one value and the batch that brought it."""
+    return KeyedTable(output, "names", f"name string, i int, {BATCH} int", "name", MAX_NAME_LENGTH)
 
 
-def load_batches(inserts: DataFrame, output: OutputFolder, append: bool = False) -> DataFrame:
+def refused_name_table(output: OutputFolder) -> IndexedTable:
+    """The stored table of all names that refused batches have offered."""
+    return IndexedTable(output, "names_of_refused_batches", "name string", "name")
+
+
+def load_batches(
+    inserts: DataFrame, output: OutputFolder, append: bool = False, index_refused: bool = False
+) -> DataFrame:
     """Load the table, and report each batch's status and the table's totals after it.
 
     The table starts empty unless ``append`` is set. ``refused_names`` gets the names that stood in
-    the way of each refused batch.
+    the way of each refused batch. ``index_refused`` also keeps the :func:`refused_name_table`, by
+    which a lookup can tell why it missed.
     """
-    table = name_table(output)
+    table, refused = name_table(output), refused_name_table(output)
     totals = (F.count("*").alias("n_rows"), F.zeroifnull(F.sum("i")).alias("total"))
     if not append:
         table.recreate()
+        refused.recreate()
     rows_before, sum_before = table.read().agg(*totals).first() if append else (0, 0)
 
     admission = table.admit(inserts)
+
+    def store() -> None:
+        if index_refused:
+            known = refused.fetch(inserts)
+            refused.insert(admission.refused_keys().join(known, "name", "left_anti"))
+        table.append(inserts, admission)
+
     with side_jobs(output.spark) as start:
-        start(table.append, inserts, admission)
+        start(store)
         start(output.replace_table, "refused_names", admission.offenders())
         sized = admission.batches.join(inserts.groupBy(BATCH).agg(*totals), BATCH)
         batches = materialize(sized.withColumn("table", F.lit(table.name)))

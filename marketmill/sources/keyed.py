@@ -2,34 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from marketmill import filesystem
+from marketmill.operators import contests
 from marketmill.operators.joins import salted_join
-from marketmill.runtime import (
-    concurrently,
-    constant_rows,
-    materialize,
-    materialize_and_count,
-    small_group_rows,
-)
-from marketmill.sources.output import OutputFolder
-
-log = logging.getLogger(__name__)
+from marketmill.runtime import concurrently, materialize, materialize_and_count
+from marketmill.sources.indexed import IndexedTable
 
 BATCH = "batch_no"
 COMMITTED = "committed"
 # The reasons for refusing a batch. The first that applies is its status.
 REFUSALS = ("null_key", "too_long", "repeated_key", "existing_key")
 
-_LOAD = "load"
-
 
 @dataclass(frozen=True)
 class Admission:
@@ -44,6 +31,12 @@ class Admission:
         committed = self.batches.where(F.col("status") == COMMITTED)
         return salted_join(rows, committed, BATCH, "left_semi")
 
+    def refused_keys(self) -> DataFrame:
+        """The distinct keys, other than null, that refused batches offer."""
+        refused = self.batches.where(F.col("status") != COMMITTED)
+        keys = salted_join(self.claims, refused, BATCH, "left_semi").select(self.key)
+        return keys.dropna().distinct()
+
     def offenders(self) -> DataFrame:
         """The batch, key and ``reason`` of each key that stands in the way of its batch."""
         holders = self.committed(self.claims).select(self.key, F.col(BATCH).alias("holder"))
@@ -58,114 +51,41 @@ def _refusal_name(index: Column) -> Column:
 
 
 def admit_batches(
-    offered: DataFrame, key: str, max_key_length: int, stored: DataFrame | None = None
+    offered: DataFrame, key: str, max_key_length: int, stored: DataFrame
 ) -> Admission:
     """Decide which batches commit when they are applied in the order of ``batch_no``.
 
     All batches are checked together. A key that several sound batches offer is a contest that the
     earliest committed one wins, so a refused batch never blocks a later one.
     """
-    claims = offered.groupBy(key, BATCH).count()
-    is_stored = F.lit(False)
-    if stored is not None:
-        claims = claims.join(stored.select(key, F.lit(True).alias("is_stored")), key, "left")
-        is_stored = F.col("is_stored")
-    breaks = (F.isnull(key), F.length(key) > max_key_length, F.col("count") > 1, is_stored)
+    taken = stored.select(key, F.lit(True).alias("is_taken"))
+    claims = offered.groupBy(key, BATCH).count().join(taken, key, "left")
+    breaks = (F.isnull(key), F.length(key) > max_key_length, F.col("count") > 1, F.col("is_taken"))
     refusal = F.coalesce(*(F.when(is_broken, index) for index, is_broken in enumerate(breaks)))
     claims = materialize(claims.select(key, BATCH, refusal.alias("refusal")))
 
-    named = claims.select(F.col(key).alias("key"), BATCH)
+    named = claims.select(key, BATCH).toDF("key", "claimant")
     worst, (contested, n_contested) = concurrently(
         offered.sparkSession,
         lambda: materialize(claims.groupBy(BATCH).agg(F.min("refusal").alias("refusal"))),
-        lambda: materialize_and_count(named.join(_contests(named), "key", "left_semi")),
+        lambda: materialize_and_count(contests.contested(named)),
     )
-    sound = salted_join(contested, worst.where(F.isnull("refusal")), BATCH, "left_semi")
-    beaten = _losers(sound, n_contested).withColumn("refusal", F.lit(len(REFUSALS) - 1))
+    sound = worst.where(F.isnull("refusal")).select(F.col(BATCH).alias("claimant"))
+    losers = contests.losers(salted_join(contested, sound, "claimant", "left_semi"), n_contested)
+    beaten = losers.withColumn("refusal", F.lit(len(REFUSALS) - 1))
     status = F.coalesce(_refusal_name(F.min("refusal")), F.lit(COMMITTED)).alias("status")
     return Admission(materialize(worst.union(beaten).groupBy(BATCH).agg(status)), claims, key)
 
 
-def _contests(claims: DataFrame) -> DataFrame:
-    """The keys that several batches claim, each with the earliest of them as its ``leader``."""
-    keys = claims.groupBy("key").agg(F.min(BATCH).alias("leader"), F.count("*").alias("n_claims"))
-    return keys.where(F.col("n_claims") > 1).drop("n_claims")
-
-
-def _losers(claims: DataFrame, n_claims: int) -> DataFrame:
-    """The batches that claim a key of an earlier batch that commits, given at most ``n_claims``.
-
-    Each pass decides the batches that lead all their contests, however many and large they are. A
-    chain of conflicts would take a pass per link that way, so each pass also goes through a bounded
-    number of the earliest claims one batch after the other.
-    """
-    step, losers = small_group_rows(claims.sparkSession), []
-    while n_claims > step:
-        log.info("Settling %d claims to contested keys", n_claims)
-        behind = claims.join(_contests(claims), "key").where(F.col("leader") < F.col(BATCH))
-        leaders = claims.select(BATCH).distinct().subtract(behind.select(BATCH).distinct())
-        earliest = _in_turn(claims.orderBy(BATCH).limit(step), is_last_whole=False)
-        winners = materialize(leaders.union(earliest.select(F.explode("winners"))).distinct())
-
-        taken = salted_join(claims, winners, BATCH, "left_semi").select("key")
-        others = materialize(salted_join(claims, winners, BATCH, "left_anti"))
-        losers.append(materialize(others.join(taken, "key", "left_semi").select(BATCH).distinct()))
-        undecided = salted_join(others, losers[-1], BATCH, "left_anti")
-        claims, n_claims = materialize_and_count(undecided)
-    last = _in_turn(claims, is_last_whole=True).select(F.explode("losers").alias(BATCH))
-    return reduce(DataFrame.union, losers, last)
-
-
-def _in_turn(claims: DataFrame, is_last_whole: bool) -> DataFrame:
-    """One row with the ``winners`` and ``losers`` among a bounded number of claims."""
-    per_batch = claims.groupBy(BATCH).agg(F.collect_list("key").alias("keys"))
-    batches = F.sort_array(F.collect_list(F.struct(BATCH, "keys")))
-    if not is_last_whole:
-        batches = F.slice(batches, 1, F.greatest(F.size(batches) - 1, F.lit(0)))
-
-    def admit(so_far: Column, batch: Column) -> Column:
-        is_beaten = F.arrays_overlap(F.flatten(so_far["keys"]), batch["keys"])
-        return F.when(is_beaten, so_far).otherwise(F.array_append(so_far, batch))
-
-    winners = F.aggregate("batches", F.slice("batches", 1, 0), admit)[BATCH].alias("winners")
-    decided = per_batch.agg(batches.alias("batches")).select("batches", winners)
-    return decided.select("winners", F.array_except(f"batches.{BATCH}", "winners").alias("losers"))
-
-
 @dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table with one folder per load. There must be one writer at a time.
-
-    A load's committed batches are completed under another name and then renamed into the table, so
-    a stop never leaves part of a batch visible on a file system whose renames are atomic.
-    """
+class KeyedTable(IndexedTable):
+    """An indexed table that checks each batch against its key before it takes it."""
 
-    output: OutputFolder
-    name: str
-    schema: str
-    key: str
     max_key_length: int
 
-    def read(self) -> DataFrame:
-        """The stored rows, each with the ``batch_no`` that brought it."""
-        return self.output.read_or_empty(self.name, self._stored_schema).drop(_LOAD)
-
-    def look_up(self, requests: DataFrame) -> DataFrame:
-        """Add ``is_found`` and the stored columns to each request."""
-        stored = self.read().drop(BATCH)
-        entries = stored.select(F.lit(True).alias("is_found"), "*")
-        return salted_join(requests, entries, self.key, "left").fillna(False, "is_found")
-
-    def recreate(self) -> None:
-        """Start with an empty table."""
-        if self._n_loads():
-            nothing = constant_rows(self.output.spark, [], self._stored_schema)
-            self.output.replace_table(self.name, nothing, partition_by=[_LOAD])
-
     def admit(self, offered: DataFrame) -> Admission:
         """Decide which batches of ``offered`` keep the key sound, taken in order."""
-        stored = self.read() if self._n_loads() else None
-        return admit_batches(offered, self.key, self.max_key_length, stored)
+        return admit_batches(offered, self.key, self.max_key_length, self.fetch(offered))
 
     def append(self, offered: DataFrame, admission: Admission | None = None) -> None:
         """Commit the batches that :meth:`admit` lets in.
@@ -173,16 +93,4 @@ class KeyedTable:
         After a stop the same batches can be offered again: any that are already stored are refused
         for their keys.
         """
-        rows = (admission or self.admit(offered)).committed(offered)
-        staged, target = f"{self.name}_staged", f"{self.name}/{_LOAD}={self._n_loads()}"
-        columns = StructType.fromDDL(self.schema).names
-        self.output.replace_table(staged, rows.select(*columns, BATCH))
-        filesystem.publish(self.output.spark, *map(self.output.path_of, (staged, target)))
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {BATCH} int, {_LOAD} int"
-
-    def _n_loads(self) -> int:
-        folder = self.output.path_of(self.name)
-        return len(filesystem.matching_names(self.output.spark, folder, f"{_LOAD}=*"))
+        self.insert((admission or self.admit(offered)).committed(offered))

@@ -26,7 +26,17 @@ _BUCKETS_MARKER = "_BUCKETS-"
 
 
 def hash_bucket(output: OutputFolder, *key: str) -> Column:
-    """A partitioning for keys that have no useful order.
+    """A partitioning for keys that have no useful order."""
+    return in_bucket(count_buckets(output), *key)
+
+
+def in_bucket(n_buckets: int, *key: Column | str) -> Column:
+    """The bucket of a key."""
+    return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int")
+
+
+def count_buckets(output: OutputFolder) -> int:
+    """The number of buckets of the tables in an output folder.
 
     Stored rows would not be found under another number of buckets. So the session's number is
     recorded in the output folder when it is first needed, and holds there from then on.
@@ -38,10 +48,10 @@ def hash_bucket(output: OutputFolder, *key: str) -> Column:
     if buckets < 1:
         raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
     filesystem.touch(spark, output.path_of(f"{_BUCKETS_MARKER}{buckets}"))
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    return buckets
 
 
-def calendar_month(day: str) -> Column:
+def calendar_month(day: Column | str) -> Column:
     """A partitioning by month, as numbers like 201203."""
     return F.year(day) * 100 + F.month(day)
 

@@ -68,8 +68,14 @@ class VersionedTable:
         return max(self._marked(), default=0)
 
     def read(self, schema: str | None = None, through: int | None = None) -> DataFrame:
-        """The current rows, or those as of a version. A table without rows needs its ``schema``."""
-        versions = self._live(self.last_version() if through is None else through)
+        """The current rows, or those as of a version. A table without rows needs its ``schema``.
+
+        The version before the newest can always be read. It is an error to ask for an older one
+        whose folders have been reused.
+        """
+        through = self.last_version() if through is None else through
+        if (versions := self._live(through)) != list(_folders_through(through)):
+            raise LookupError(f"{self.path} no longer holds, or never held, version {through}")
         return self._current(versions, schema).drop(VERSION, IS_DELETED)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:

@@ -115,6 +115,11 @@ class BatchLog:
         concerned = salted_join(self.before(batch_id, near=new), keys, key, "left_semi")
         return new.unionByName(materialize(concerned))
 
+    def add_up(self, counts: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """Store a batch's counts per ``key``, and return those keys' sums over all batches."""
+        so_far = self.with_earlier(self.store(counts, batch_id), batch_id, [key]).groupBy(key)
+        return so_far.agg(*(F.sum(name).alias(name) for name in counts.columns if name != key))
+
     @property
     def _versions(self) -> VersionedTable:
         path = self.output.path_of(self.name)

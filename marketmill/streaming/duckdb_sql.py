@@ -1,5 +1,6 @@
 """Final results of the streams stated in DuckDB's SQL, as an independent check of the jobs."""
 
+from marketmill.plans.keys.duckdb_sql import KEYED_LOOKUP
 from marketmill.plans.ranking.duckdb_sql import return_scores_where
 
 SCORES_SINCE_START = f"""
@@ -23,3 +24,12 @@ PRICE_FEED_HEALTH = """
            count(*) - count(*) FILTER (isfinite(adj_close) AND adj_close > 0) AS n_unusable,
            max(loaded_at) AS last_loaded_at
     FROM eod_prices WHERE ticker_symbol IS NOT NULL AND eod_date IS NOT NULL GROUP BY eod_date"""
+
+LOOKUP_TOTALS = f"""
+    SELECT requested_at::DATE AS request_day, count(*) AS n_requests,
+           count(*) FILTER (is_found) AS n_found,
+           count(is_offered) FILTER (NOT is_found) AS n_refused,
+           n_requests - n_found - n_refused AS n_unknown, coalesce(sum(i), 0)::BIGINT AS value_sum
+    FROM ({KEYED_LOOKUP})
+    LEFT JOIN (SELECT DISTINCT name, true AS is_offered FROM key_inserts) USING (name)
+    JOIN key_lookups USING (request_id) GROUP BY request_day"""

@@ -59,6 +59,4 @@ class OrderImport(StreamJob):
             F.count_if(is_bound), F.count_if(~is_bound), F.zeroifnull(F.sum("num"))
         )
         log = BatchLog(self.output, "order_counts")
-        new = log.store(added.toDF("sent_on", *TOTALS), batch_id)
-        days = log.with_earlier(new, batch_id, ["sent_on"]).groupBy("sent_on")
-        self.table.upsert(days.agg(*(F.sum(name).alias(name) for name in TOTALS)))
+        self.table.upsert(log.add_up(added.toDF("sent_on", *TOTALS), batch_id, "sent_on"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.plans.keys.loading import load_batches
 from marketmill.plans.ranking.queries import START_DATE
+from marketmill.sources.catalog import read_table
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.funding import FundingTotals, LinkResolution
+from marketmill.streaming.lookups import LookupService
 from marketmill.streaming.orders import OrderImport
 from marketmill.streaming.prices import FeedHealth, LiveValuation, PriceFileImport, ReturnScores
 
@@ -45,3 +48,10 @@ def stream_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals of the order messages, each counted once despite redeliveries."""
     return OrderImport(OutputFolder.scratch(spark)).catch_up(data_dir).table.read()
+
+
+def stream_lookup_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's requests to the keyed table: hits, misses from refused batches, and others."""
+    output = OutputFolder.scratch(spark)
+    load_batches(read_table(spark, data_dir, "key_inserts"), output, index_refused=True)
+    return LookupService(output).catch_up(data_dir).table.read()

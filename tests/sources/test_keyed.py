@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from marketmill import filesystem
-from marketmill.plans.keys.loading import load_batches, name_table
+from marketmill.plans.keys.loading import load_batches, name_table, refused_name_table
 from marketmill.runtime import GROUP_ROWS_SETTING
-from tests.support.frames import assert_same_rows, frame, setting
+from marketmill.sources.output import OutputFolder
+from tests.support.frames import assert_same_rows, executed_plan, frame, scanned, setting
 
 
 def inserts(spark, *batches, first=1):
@@ -55,7 +57,7 @@ def test_a_stop_shows_whole_batches_only_and_the_load_can_go_on(spark, output, m
 
 def test_thousands_of_batches_with_a_chain_of_conflicts(spark, output):
     # Each batch of the chain shares a key with the next, so its fate hangs on all before it. The
-    # first batch is too large to be settled in turn, and a third of the batches want one key.
+    # first two batches share thousands of keys, and a third of the batches want one key.
     chain = [[f"k{n}", f"k{n + 1}"] for n in range(2000)]
     large = [f"big{n}" for n in range(2500)]
     batches = [large, [*large, "k7"], *chain, *(["hot", f"own{n}"] for n in range(1000))]
@@ -67,3 +69,42 @@ def test_thousands_of_batches_with_a_chain_of_conflicts(spark, output):
     with setting(spark, {GROUP_ROWS_SETTING: 2000}):
         assert_same_rows(load_batches(inserts(spark, *batches), output), expected)
     assert stored_names(output) == sorted(stored)
+
+
+def test_the_names_of_refused_batches_are_kept_once_across_loads(spark, output):
+    load_batches(inserts(spark, ["old", "old"]), output, index_refused=True)
+    load_batches(inserts(spark, ["a"], ["a", "b", None]), output, index_refused=True)
+    load_batches(inserts(spark, ["b", "c", "c"], ["d"]), output, append=True, index_refused=True)
+    assert_same_rows(refused_name_table(output).read(), [("a",), ("b",), ("c",)])
+
+
+@pytest.fixture(scope="module")
+def large_table(spark, tmp_path_factory):
+    """60,000 names in three loads, whose ranges of names all overlap."""
+    table = name_table(OutputFolder(spark, str(tmp_path_factory.mktemp("keyed") / "it's 100%")))
+    for load in range(3):
+        rows = spark.range(load, 60_000, 3).selectExpr("'k' || id AS name", "int(id) AS i")
+        table.insert(rows.withColumn("batch_no", F.lit(load)))
+    return table
+
+
+def test_a_few_keys_are_found_without_reading_most_of_the_table(spark, large_table):
+    def fetch(*names):
+        return large_table.fetch(frame(spark, "name string", [(name,) for name in names]))
+
+    assert_same_rows(fetch("k31337", "k31337", None), [("k31337", 31337, 2)])
+    assert scanned(large_table.read(), "numFiles") == 24
+    # One bucket of each load is opened, and the Bloom filters leave one file of those three.
+    assert scanned(fetch("k31337"), "numOutputRows") < 1.2 * 60_000 / 24
+    assert scanned(fetch(*(f"k3{n}x" for n in range(12))), "numOutputRows") < 60_000 / 8
+
+
+def test_a_large_lookup_leaves_the_stored_table_in_place(spark, large_table, as_on_a_cluster):
+    requests = spark.range(3000).selectExpr("id", "'k' || if(id % 3 = 0, 7, id * 30) AS name")
+    with setting(spark, {"spark.sql.shuffle.partitions": 13}):
+        plan = executed_plan(large_table.fetch(requests))
+        answers = large_table.look_up(requests).select("id", "is_found", "i")
+        values = [7 if n % 3 == 0 else 30 * n if n < 2000 else None for n in range(3000)]
+        assert_same_rows(answers, [(n, i is not None, i) for n, i in enumerate(values)])
+    down_to_the_scan = plan.partition("FileScan")[0]
+    assert "Join" in down_to_the_scan and "Exchange" not in down_to_the_scan

@@ -10,8 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketmill.plans.keys.loading import load_batches
+from marketmill.sources.catalog import read_table
 from marketmill.sources.output import OutputFolder
 from marketmill.streaming.funding import FundingTotals, LinkResolution
+from marketmill.streaming.lookups import LookupService
 from marketmill.streaming.orders import OrderImport
 from marketmill.streaming.prices import FeedHealth, LiveValuation, PriceFileImport, ReturnScores
 from tests.support.frames import assert_same_rows
@@ -25,6 +28,7 @@ STORED_TABLES = {
     FundingTotals: ["funding_totals", "funding_rounds", "rejected_fetches"],
     LinkResolution: ["watched_links"],
     OrderImport: ["order_totals", "orders", "rejected_orders"],
+    LookupService: ["lookup_totals", "lookup_answers"],
 }
 
 
@@ -46,6 +50,9 @@ def stopping_before_it_saves_progress(kind):
 
 def run_at_once_and_in_steps(spark, odd_dir, folder, kind):
     at_once, in_steps = (OutputFolder(spark, str(folder / name)) for name in ("once", "steps"))
+    if kind is LookupService:
+        for output in (at_once, in_steps):
+            load_batches(read_table(spark, odd_dir, "key_inserts"), output, index_refused=True)
     kind(at_once).catch_up(odd_dir)
 
     inbox = folder / "inbox"
