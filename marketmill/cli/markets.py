@@ -22,13 +22,20 @@ from marketmill.plans.factors import EARNINGS, RETURN, TICKER, price_to_earnings
 from marketmill.plans.keys import loading
 from marketmill.plans.prices import analysis, upkeep
 from marketmill.plans.prices.database import IMPORTABLE_TABLES, import_from_database
-from marketmill.plans.ranking import cleaning, deliveries, reports
+from marketmill.plans.prices.worst_days import worst_days
+from marketmill.plans.ranking import cleaning, deliveries, release, reports
 from marketmill.plans.ranking.job import RankingJob, main_spec, two_factor_spec
 from marketmill.sources.catalog import read_as, read_table, read_tables
 from marketmill.sources.output import OutputFolder
+from marketmill.sources.releases import Releases
 
 LOAD = input_path("--load", "newly arrived quotes, as Parquet")
 PUBLISH = option("--publish-to", "a database table to replace with the ranking", metavar="TABLE")
+LEADERBOARD = option("--leaderboard", "write the best N tickers to a file", type=int, metavar="N")
+FURTHER_FACTORS = (
+    switch("--net-margin", "also rank on growth of the net margin"),
+    switch("--earnings-growth", "also rank on growth of earnings per share"),
+)
 
 
 @command(
@@ -36,11 +43,10 @@ PUBLISH = option("--publish-to", "a database table to replace with the ranking",
     OUTPUT,
     date("--valuation-date", "the day whose closing prices are set against earnings"),
     option("--stored-valuation", "a table of ratios to rank instead", metavar="PATH"),
-    switch("--net-margin", "also rank on growth of the net margin"),
-    switch("--earnings-growth", "also rank on growth of earnings per share"),
+    *FURTHER_FACTORS,
     switch("--clean-inputs", "first remove repeats, superseded quotes and bad ticks"),
     switch("--number-returns", "store the returns with their idx, laid out by date and ticker"),
-    option("--leaderboard", "also write the best N tickers to a file", type=int, metavar="N"),
+    LEADERBOARD,
     PUBLISH,
     *DATABASE,
 )
@@ -63,6 +69,31 @@ def rank(spark: SparkSession, options: Namespace) -> None:
         reports.publish_to_database(ranking, database, options.publish_to)
 
 
+@command(
+    TABLES,
+    OUTPUT,
+    date("--valuation-date", "the day whose prices are set against earnings", required=True),
+    *FURTHER_FACTORS,
+    LEADERBOARD,
+)
+def release_ranking(spark: SparkSession, options: Namespace) -> None:
+    """Rank tickers and publish all tables at once, so that readers never see half of a run."""
+    spec = main_spec(options.valuation_date, options.net_margin, options.earnings_growth)
+    inputs, output = spec.read_inputs(spark, options.tables), OutputFolder(spark, options.output)
+    release.release_ranking(inputs, spec, Releases(output), options.leaderboard or 0)
+
+
+@command(OUTPUT, option("--keep", "the number of releases still in use", type=int, default=2))
+def show_release(spark: SparkSession, options: Namespace) -> None:
+    """Print where the tables of the current release lie, and which runs are no longer needed."""
+    releases = Releases(OutputFolder(spark, options.output))
+    current = releases.current()
+    for name in current.results:
+        print(name, current.folder.path_of(name), sep="\t")
+    for path in releases.obsolete_runs(options.keep):
+        print("obsolete", path, sep="\t")
+
+
 @command(
     TABLES,
     OUTPUT,
@@ -135,6 +166,14 @@ def store_returns(spark: SparkSession, options: Namespace) -> None:
     analysis.store_daily_returns(prices, OutputFolder(spark, options.output))
 
 
+@command(input_path("--ranking", "a stored ranking"), OUTPUT)
+def compare_worst_days(spark: SparkSession, options: Namespace) -> None:
+    """Set each leader's worst day against the market, from what store-returns left in --output."""
+    output = OutputFolder(spark, options.output)
+    leaders = reports.leaderboard(spark.read.parquet(options.ranking))
+    output.replace_table("worst_days", worst_days(leaders, analysis.returns_table(output)))
+
+
 @command(TABLES, OUTPUT)
 def lay_out_prices(spark: SparkSession, options: Namespace) -> None:
     """Store the price history sorted by ticker, and again sorted by date."""
@@ -174,12 +213,15 @@ def import_database(spark: SparkSession, options: Namespace) -> None:
 
 COMMANDS = (
     rank,
+    release_ranking,
+    show_release,
     rank_two_factors,
     rank_deliveries,
     store_valuation,
     compare_rankings,
     check_inputs,
     store_returns,
+    compare_worst_days,
     lay_out_prices,
     merge_prices,
     refresh_scores,

@@ -20,14 +20,21 @@ from marketmill.plans.prices.quotes import QUOTE_KEY, by_day, month_start
 from marketmill.runtime import materialize
 from marketmill.sources.merged import calendar_month
 from marketmill.sources.output import OutputFolder
+from marketmill.sources.series import SeriesTable
 
 SPIKE_JUMP = 3.0
 
 
+def returns_table(output: OutputFolder) -> SeriesTable:
+    """The stored table ``returns``, which can be read by ticker as well as by date."""
+    schema = f"idx bigint, eod_date date, {TICKER} string, adj_close double, day_change double"
+    return SeriesTable(output, "returns", schema, TICKER, "eod_date")
+
+
 def store_daily_returns(prices: DataFrame, output: OutputFolder) -> DataFrame:
     """Number all quotes by ticker and date, and return each one's change on the quote before.
 
-    Replaces ``numbered_prices`` and ``returns``, the latter laid out by date and ticker.
+    Replaces ``numbered_prices`` and the :func:`returns_table`.
     """
     series = factors.validated(prices, RETURN).drop("close")
     paired = factors.with_previous_value(series, RETURN, numbered=True)
@@ -35,7 +42,7 @@ def store_daily_returns(prices: DataFrame, output: OutputFolder) -> DataFrame:
     numbered = output.replace_table("numbered_prices", paired.select(*columns, "is_first", "base"))
     change = relative_change(F.col("adj_close"), F.col("base")).alias("day_change")
     returns = numbered.where(~F.col("is_first")).select(*columns, change)
-    return output.replace_table("returns", returns, cluster_by=["eod_date", TICKER, "idx"])
+    return returns_table(output).replace(returns)
 
 
 def rolling_scores(prices: DataFrame, days: int = 90, min_returns: int = 20) -> DataFrame:

@@ -150,6 +150,30 @@ RANKING_LEADERBOARD = f"""
     SELECT (row_number() OVER (ORDER BY norm_rank, ticker_symbol))::INT AS place, *
     FROM ({BEST_ROW_PER_TICKER}) QUALIFY place <= 100"""
 
+RANKING_RELEASE = " UNION ALL ".join(
+    f"""(
+        WITH eod_prices AS (FROM main.eod_prices WHERE {loaded})
+        SELECT '{reading}' AS reading, ranking.*, n_rows AS n_return_rows, sharpe_ratio,
+               score AS price_to_deps
+        FROM ({FOUR_FACTOR_RANKING}) ranking JOIN ({RETURN_SCORES}) USING (ticker_symbol)
+        JOIN ({FACTOR_RANKS}) ON factor = 'price_to_deps' AND idx = price_to_deps_rank)"""
+    for reading, loaded in {"after_stop": "loaded_at < '2012-04-01'", "after_rerun": "true"}.items()
+)
+
+LEADERBOARD_WORST_DAYS = f"""
+    WITH changes AS MATERIALIZED (FROM ({QUOTE_RETURNS}) WHERE growth IS NOT NULL),
+    worst AS (
+        SELECT place, ticker_symbol, count(*) OVER (PARTITION BY place) AS n_returns,
+               eod_date AS worst_date, growth AS worst_return
+        FROM ({RANKING_LEADERBOARD}) JOIN changes USING (ticker_symbol)
+        QUALIFY row_number() OVER (PARTITION BY place ORDER BY growth, idx) = 1),
+    peers AS (
+        SELECT ticker_symbol AS peer, eod_date, arg_min(growth, idx) AS change
+        FROM changes GROUP BY ALL)
+    SELECT worst.*, count(peer) AS n_peers, count(*) FILTER (change < worst_return) AS n_worse,
+           median(change) AS peer_median
+    FROM worst LEFT JOIN peers ON eod_date = worst_date AND peer <> ticker_symbol GROUP BY ALL"""
+
 RANK_PARETO_FRONTS = f"""
     WITH RECURSIVE tickers AS MATERIALIZED ({BEST_ROW_PER_TICKER}),
     chains AS (

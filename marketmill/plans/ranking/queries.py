@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from marketmill.operators.records import decode_files
 from marketmill.plans import factors
 from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, REVENUE, TICKER, GrowthFactor
+from marketmill.plans.prices.analysis import returns_table, store_daily_returns
+from marketmill.plans.prices.worst_days import worst_days
 from marketmill.plans.ranking import cleaning, deliveries, history, job, models, reports, tuning
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
+from marketmill.plans.ranking.release import ranking_with_evidence, release_ranking
 from marketmill.runtime import concurrently, materialize
 from marketmill.sources.catalog import read_feed, read_table, read_tables
 from marketmill.sources.jdbc import Database
 from marketmill.sources.output import OutputFolder
+from marketmill.sources.releases import Releases
 
 # The default settings of the queries.
 START_DATE = date(2011, 1, 1)
 REPUBLISHED_START_DATE = date(2011, 7, 1)
 VALUATION_DATE = date(2012, 3, 8)
 STORED_VALUATION_DATE = date(2012, 3, 30)
+SECOND_RELEASE_LOADS = date(2012, 4, 1)
 MONTH_ENDS = tuple(history.month_ends(date(2011, 3, 1), date(2012, 4, 1)))
 
 
@@ -107,6 +112,40 @@ def ranking_from_deliveries(
     )
 
 
+def ranking_release(
+    spark: SparkSession,
+    data_dir: str,
+    valuation_date: date = VALUATION_DATE,
+    since: date = SECOND_RELEASE_LOADS,
+) -> DataFrame:
+    """What readers of the main ranking get after a new run has stopped, and after its rerun.
+
+    The first release rests on the prices loaded before ``since`` and the second on all of them.
+    """
+    spec, releases = main_spec(valuation_date), Releases(OutputFolder.scratch(spark))
+    tables = read_tables(spark, data_dir, spec.inputs)
+    earlier = tables[RETURN.table].where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))
+
+    def reading(name: str) -> DataFrame:
+        return ranking_with_evidence(releases.current()).select(F.lit(name).alias("reading"), "*")
+
+    release_ranking(tables | {RETURN.table: earlier}, spec, releases)
+    RankingJob(tables, spec, releases.begin().folder).score()
+    after_stop = reading("after_stop")
+    release_ranking(tables, spec, releases)
+    return after_stop.union(reading("after_rerun"))
+
+
+def leaderboard_worst_days(
+    spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
+) -> DataFrame:
+    """The worst day of each of the hundred best tickers, set against all other tickers that day."""
+    output, ranking = OutputFolder.scratch(spark), _job(spark, data_dir, main_spec(valuation_date))
+    store_returns = partial(store_daily_returns, ranking.inputs[RETURN.table], output)
+    combined, _ = concurrently(spark, ranking.run, store_returns)
+    return worst_days(reports.leaderboard(combined), returns_table(output))
+
+
 def factor_ranks(
     spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE
 ) -> DataFrame:

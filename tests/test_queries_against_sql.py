@@ -1,5 +1,9 @@
 """Each query that SQL can state gives the rows that DuckDB gives."""
 
+import csv
+import io
+import re
+
 import pytest
 
 from marketmill.plans.files import duckdb_sql as files_sql
@@ -19,6 +23,8 @@ CASES = {
     ranking.two_factor_ranking: ranking_sql.TWO_FACTOR_RANKING,
     ranking.six_factor_ranking: ranking_sql.SIX_FACTOR_RANKING,
     ranking.ranking_with_stored_valuation: ranking_sql.RANKING_WITH_STORED_VALUATION,
+    ranking.ranking_release: ranking_sql.RANKING_RELEASE,
+    ranking.leaderboard_worst_days: ranking_sql.LEADERBOARD_WORST_DAYS,
     ranking.factor_ranks: ranking_sql.FACTOR_RANKS,
     ranking.return_scores: ranking_sql.RETURN_SCORES,
     ranking.fiscal_growth: ranking_sql.FISCAL_GROWTH,
@@ -60,6 +66,7 @@ CASES = {
     streams.stream_return_scores: streams_sql.SCORES_SINCE_START,
     streams.stream_live_valuation: streams_sql.LIVE_VALUATION,
     streams.stream_price_feed_health: streams_sql.PRICE_FEED_HEALTH,
+    streams.stream_lookup_service: streams_sql.LOOKUP_TOTALS,
 }
 
 
@@ -77,3 +84,18 @@ def test_typed_export_matches_sql_apart_from_the_spelling_of_doubles(spark, tabl
 
     expected = run_sql(tables, files_sql.TYPED_TABLE_EXPORT)
     assert_same_rows(with_rate_as_number(exported), with_rate_as_number(expected), tolerance=0)
+
+
+def test_encoded_exports_are_the_rendered_fields_as_the_csv_module_writes_them(spark, tables):
+    rendered = tuples(run_sql(tables, files_sql.TYPED_TABLE_EXPORT).select(files.RECEIVER_COLUMNS))
+    records = {"header": files.RECEIVER_COLUMNS} | {fields[0]: fields for fields in rendered}
+    expected = []
+    for name in files.RECEIVER_ENCODINGS:
+        for key, fields in records.items():
+            lacking = [char for char in "".join(fields) if not char.encode(name, "ignore")]
+            sent = [field.translate(dict.fromkeys(map(ord, lacking), "?")) for field in fields]
+            csv.writer(line := io.StringIO(), "unix").writerow(sent)
+            as_read = [re.sub(r"\r\n?", "\n", field) for field in sent]
+            out_hex = line.getvalue().encode(name).hex().upper()
+            expected.append((name, key, out_hex, len(lacking), as_read))
+    assert_same_rows(files.csv_encoded_export(spark, tables), expected)

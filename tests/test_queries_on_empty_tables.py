@@ -14,6 +14,7 @@ ROWS_WITHOUT_INPUT = {
     "factor_rank_correlation": 15,
     "crawl_missing_pages": 26,
     "typed_dialect_export": 1,
+    "csv_encoded_export": 4,
 }
 
 
