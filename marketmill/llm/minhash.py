@@ -6,11 +6,14 @@ the 32-bit numbers, and coordinate k is the minimum of a second one that is shif
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
 import xxhash
 
+from marketmill.llm.words import window_ids, word_ids, words_of
+
 # Shingles per step, so that their matrix of coordinates stays in the processor's cache.
 _BLOCK_SHINGLES = 128
 # Odd multipliers, which make multiplication modulo a power of two a permutation.
@@ -59,16 +62,17 @@ class Similarity:
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must be above 0 and at most 100")
 
-    def shingles(self, text: bytes) -> set[bytes]:
-        """The distinct shingles, with A to Z in lower case. A shorter text is one shingle."""
-        words = text.lower().split()
-        width = min(self.shingle_words, len(words))
-        return set(map(b" ".join, zip(*(words[start:] for start in range(width)))))
-
     def shingle_hashes(self, text: bytes) -> np.ndarray:
-        """A 64-bit hash for each distinct shingle, sorted."""
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.shingles(text)), np.uint64)
-        return np.sort(hashes.view(np.int64))
+        """The distinct 64-bit hashes of the shingles, sorted.
+
+        A to Z count as lower case, and a text with fewer words than a shingle is one shingle.
+        """
+        words = words_of(text.lower())
+        first = list(itertools.islice(words, self.shingle_words))
+        copies = itertools.tee(itertools.chain(first, words), len(first))
+        runs = zip(*(itertools.islice(copy, start, None) for start, copy in enumerate(copies)))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, runs)), np.uint64)
+        return _distinct(hashes.view(np.int64))
 
     def sketch(self, text: bytes) -> tuple[int, bytes | None, np.ndarray | None]:
         """The size of a text's set and, unless that is 0, its 128-bit digest and its buckets."""
@@ -84,7 +88,17 @@ class Similarity:
 
     def are_linked(self, one: bytes, other: bytes) -> bool:
         """Compare the full sets of two texts, without any hashing."""
-        first, second = self.shingles(one), self.shingles(other)
-        n_common = len(first & second)
-        n_either = len(first) + len(second) - n_common
-        return n_common > 0 and 100 * n_common >= self.min_percent * n_either
+        first, second = word_ids(one.lower(), other.lower())
+        if min(len(first), len(second)) < self.shingle_words:
+            return len(first) > 0 and np.array_equal(first, second)
+        shingles = window_ids(np.concatenate([first, second]), self.shingle_words)
+        n_in_first = len(first) - self.shingle_words + 1
+        both = np.concatenate([_distinct(shingles[:n_in_first]), _distinct(shingles[len(first) :])])
+        n_either = len(_distinct(both))
+        return 100 * (len(both) - n_either) >= self.min_percent * n_either
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Plain sorting is much faster here than ``np.unique``."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

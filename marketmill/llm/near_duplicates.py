@@ -42,7 +42,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A text that is null or has no word has no shingles and is linked with nothing. A row without an
     id takes no part: it is kept, with a null component. Rows that share an id get the same answer,
-    as one document that has the links of all their texts. An empty table gives an empty result.
+    as one document that has the links of all their texts. An empty table gives an empty result. A
+    very long text is compared whole, with its words and shingles held as numbers.
+
+    Sets with the same 128-bit digest count as equal. Every other link is confirmed on full sets.
     """
     kept = OutputFolder.scratch(docs.sparkSession)
     with scratch_scope():
@@ -79,11 +82,16 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each group, with all its columns; see :func:`find_near_duplicates`.
 
-    Of rows that share an id one stays. Rows without an id all stay.
+    Of rows that share an id the one with the longest text stays, and a hash of all columns decides
+    among equally long ones. Rows without an id all stay.
     """
     kept = find_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    firsts = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(F.isnull("doc_id")).unionByName(firsts)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    digest = F.xxhash64("row.text", F.to_json(F.col("row").dropFields("text")))
+    longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), digest)
+    place = F.row_number().over(longest_first)
+    firsts = rows.withColumn("place", place).where("place = 1").select("row.*")
+    return docs.where(F.isnull("doc_id")).union(firsts)
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
