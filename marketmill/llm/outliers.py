@@ -7,6 +7,9 @@ followed, the plain moments and the ball around the medians, and the smaller det
 
 A step is one aggregation over all points. Their moments are summed per thin shell of distance, so
 a group of any size comes down to a few hundred rows, of which the innermost are taken.
+
+A few points say little about a covariance. So each group's estimate is mixed with that of the
+wider group around it, and counts the more the more points it has.
 """
 
 from __future__ import annotations
@@ -15,45 +18,47 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import with_looked_up
+from marketmill.llm.frames import per_row, with_fields, with_looked_up
 from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
 SHELLS_PER_E_FOLD = 16
-# Features are rounded to this fraction of their least spread. That makes sums independent of their
-# order, and leaves the exact medians few distinct values to keep.
-GRID_STEPS = 64
+# Features are rounded to so many steps per unit. That makes sums independent of their order, and
+# leaves the exact medians few distinct values to keep.
+GRID_STEPS = 4096
 CONVERGED_LOG_DETERMINANT = 0.01
 
-_ESTIMATE = (
-    "model long, start int, center array<double>, whitening array<double>,"
-    " log_determinant double, is_improving boolean"
-)
+_MOMENTS = "struct<center: array<double>, covariance: array<array<double>>>"
+_ESTIMATE = f"moments {_MOMENTS}, whitening array<double>, log_determinant double"
 
 
 @dataclass(frozen=True)
 class Feature:
-    """A finite number of bounded range per row, and the least spread that it is taken to have.
+    """A finite number of bounded range per row, and the variance of the ``noise`` in measuring it.
 
-    That spread is added to every estimate. Without it, a feature that is 0 for most rows would make
-    the covariance singular and any other value infinitely far.
+    A group's mean noise is added to its covariance. Without it, a feature that is 0 for most rows
+    would make the covariance singular and any other value infinitely far.
     """
 
     value: Column
-    min_spread: float
+    noise: Column
+
+    def rounded(self) -> Column:
+        """The value on the grid."""
+        return F.rint(self.value * GRID_STEPS) / GRID_STEPS
 
-    def scaled(self) -> Column:
-        """The value in units of its least spread."""
-        return F.rint(self.value * (GRID_STEPS / self.min_spread)) / GRID_STEPS
+    def rounded_noise(self) -> Column:
+        """The noise in whole squares of the grid, of which rounding the value adds one."""
+        return (F.rint(self.noise * GRID_STEPS**2) + 1) / GRID_STEPS**2
 
 
 @dataclass(frozen=True)
@@ -71,12 +76,12 @@ class RobustModel:
 
         For ``census``, see :func:`with_looked_up`.
         """
-        values = [feature.scaled() for feature in self.features]
+        values = [feature.rounded() for feature in self.features]
         estimates = self.estimates.toDF("group", name)
-        located = with_looked_up(rows, _path(self.by)[0], estimates, census)
+        located = with_looked_up(rows, _group_ids(self.by)[-1], estimates, census)
         located = located.withColumn(name, F.col(name).withField("point", F.array(*values)))
         point = [f"`{name}`.point[{index}]" for index in range(len(values))]
-        return located.withColumn(name, F.sqrt(_squared_distance(point, f"`{name}`.")))
+        return located.withColumn(name, F.sqrt(_squared_distance(point, f"`{name}`")))
 
 
 def fit_robust_model(
@@ -84,56 +89,60 @@ def fit_robust_model(
     features: Sequence[Feature],
     by: Sequence[str],
     support: float = 0.75,
-    min_rows: int = 40,
-    max_steps: int = 20,
+    rows_per_feature: float = 5,
 ) -> RobustModel:
-    """Estimate the MCD of each group from all its rows.
+    """Estimate the MCD of each group from all its rows, stepping until no estimate improves.
 
     The estimate rests on the ``support`` share of them; rows tied in the outermost shell count in
-    part. A group with fewer than ``min_rows`` rows gets the estimate of the group that leaves out
-    the last column of ``by``, and so on up to the whole table; if that is too small as well, it has
-    none. Null is a group value like any other. ``rows`` is read several times, so pass a stored
-    table.
+    part. It is then mixed with that of the group that leaves out the last column of ``by``, and so
+    on up to the whole table, whose own is mixed with its plain moments. Both weigh the same in a
+    group with ``rows_per_feature`` rows for each feature. So a tiny group goes by its surroundings,
+    a tiny table has no outliers, and nothing jumps at any size.
+
+    Null is a group value like any other. ``rows`` is read once.
     """
     if not 0.5 <= support < 1:
         raise ValueError("the support must be at least a half and less than 1")
-    values = [feature.scaled() for feature in features]
-    coordinates = [f"x{index}" for index in range(len(values))]
-
-    groups = materialize(rows.groupBy(_path(by).alias("path")).count())
-    on_paths = groups.select(F.explode("path").alias("model"), "count")
-    sizes = materialize(on_paths.groupBy("model").agg(F.sum("count").alias("count")))
-    choices = materialize(_narrowest_among(groups, sizes.where(F.col("count") >= min_rows)))
-    used = materialize(sizes.join(choices.select("model").distinct(), "model"))
-    in_each_group = rows.select(F.explode(_path(by)), *values).toDF("model", *coordinates)
-    points = materialize(salted_join(in_each_group, used, "model", "left_semi", counts=sizes))
-    estimates = _Concentration(coordinates, support).estimate(points, used, max_steps)
-    estimate = F.struct("center", "whitening").alias("estimate")
-    of_group = salted_join(choices, estimates, "model").select("group", estimate)
-    return RobustModel(materialize(of_group), features, by)
-
-
-def _path(by: Sequence[str]) -> Column:
-    """The ids of a row's group and of the ever wider groups around it."""
-    around = (F.struct(F.lit(depth), *by[:depth]) for depth in range(len(by), -1, -1))
-    return F.array(*(F.xxhash64(F.to_json(group)) for group in around))
-
-
-def _narrowest_among(groups: DataFrame, large: DataFrame) -> DataFrame:
-    """For each ``group``, the first on its path that is ``large`` enough to be its ``model``."""
-    steps = groups.select(
-        F.col("path")[0].alias("group"), F.posexplode("path").alias("width", "model")
+    size, ids = len(features), _group_ids(by)
+    coordinates = [f"x{index}" for index in range(size)]
+    memberships = (
+        F.struct(own.alias("group"), parent.alias("parent"), F.lit(depth).alias("depth"))
+        for depth, (parent, own) in enumerate(zip([ids[0], *ids], ids))
+    )
+    points = materialize(
+        rows.select(
+            F.inline(F.array(*memberships)),
+            *(feature.rounded().alias(name) for feature, name in zip(features, coordinates)),
+            F.array(*(feature.rounded_noise() for feature in features)).alias("noise"),
+        )
     )
-    usable = salted_join(steps, large, "model", "left_semi")
-    return usable.groupBy("group").agg(F.min_by("model", "width").alias("model"))
+    concentration = _Concentration(coordinates, support)
+    groups = materialize(concentration.describe(points))
+    robust = materialize(groups.join(concentration.estimate(points, groups), "group"))
 
+    mix = partial(_mixed, rows_per_feature * size)
+    estimates = groups.where("depth = 0").select("group", "plain")
+    for depth in range(len(ids)):
+        level = robust.where(F.col("depth") == depth)
+        with_wider = salted_join(level, estimates.toDF("parent", "wider"), "parent")
+        mixed = per_row(mix, _ESTIMATE, "estimate.moments", "wider.moments", "count")
+        estimates = materialize(with_wider.select("group", mixed.alias("estimate")))
+    return RobustModel(estimates, features, by)
 
-def _squared_distance(point: Sequence[str], prefix: str = "") -> Column:
-    """|W (x - c)|², for the columns ``center`` and ``whitening``, a lower triangle row by row."""
+
+def _group_ids(by: Sequence[str]) -> list[Column]:
+    """The ids of the whole table and of the ever narrower groups that a row belongs to."""
+    groups = (F.struct(F.lit(depth), *by[:depth]) for depth in range(len(by) + 1))
+    return [F.xxhash64(F.to_json(group)) for group in groups]
+
+
+def _squared_distance(point: Sequence[str], estimate: str) -> Column:
+    """|W (x - c)|², where an estimate's ``whitening`` W is a lower triangle, row by row."""
+    centered = [f"({x} - {estimate}.moments.center[{index}])" for index, x in enumerate(point)]
     rows = (
         " + ".join(
-            f"{prefix}whitening[{row * (row + 1) // 2 + index}] * ({x} - {prefix}center[{index}])"
-            for index, x in enumerate(point[: row + 1])
+            f"{estimate}.whitening[{row * (row + 1) // 2 + index}] * {x}"
+            for index, x in enumerate(centered[: row + 1])
         )
         for row in range(len(point))
     )
@@ -155,75 +164,91 @@ def consistency_factor(support: float, n_dimensions: int) -> float:
 
 @dataclass(frozen=True)
 class _Concentration:
-    """Concentration steps on points with a ``model`` and the columns ``coordinates``."""
+    """Concentration steps on points with a ``group`` and the columns ``coordinates``."""
 
     coordinates: Sequence[str]
     support: float
 
-    def estimate(self, points: DataFrame, counts: DataFrame, max_steps: int) -> DataFrame:
-        """Each model's ``center`` and ``whitening``, the inverse root of its covariance.
-
-        ``counts`` has each model's number of points, by which a step shares them among tasks.
-        """
-        size, support = len(self.coordinates), self.support
-        estimates = materialize(self._starts(points))
-        for step in range(max_steps):
-            shells = self._shells(salted_join(points, estimates, "model", counts=counts))
-            improved = shells.groupBy("model", "start").applyInArrow(
-                lambda its_shells: _next_estimate(its_shells, size, support), _ESTIMATE
-            )
-            estimates, n_improving = materialize_and_count(improved, F.col("is_improving"))
-            log.info("Concentration step %d improved %d estimates", step + 1, n_improving)
-            if not n_improving:
-                break
-        best = F.min(F.struct("log_determinant", "start", "center", "whitening")).alias("best")
-        return materialize(estimates.groupBy("model").agg(best).select("model", "best.*"))
-
-    def _starts(self, points: DataFrame) -> DataFrame:
-        """The medians with two metrics. Under the zero metric all points tie, and count alike."""
-        lower = np.tril_indices(len(self.coordinates))
-        unit = np.eye(len(self.coordinates))[lower]
-        metrics = F.array(F.lit(unit.tolist()), F.lit((0 * unit).tolist()))
-        medians = F.array(*map(F.median, self.coordinates)).alias("center")
-        return (
-            points.groupBy("model")
-            .agg(medians)
-            .select("*", F.posexplode(metrics).alias("start", "whitening"))
-            .withColumn("log_determinant", F.lit(math.inf))
+    def describe(self, points: DataFrame) -> DataFrame:
+        """Each group's ``count``, mean ``noise``, ``plain`` moments and ``ball`` at the medians."""
+        noises = (F.avg(F.get("noise", index)) for index in range(len(self.coordinates)))
+        groups = points.groupBy("group", "parent", "depth").agg(
+            F.count("*").alias("count"),
+            F.array(*noises).alias("noise"),
+            F.array(*map(F.median, self.coordinates)).alias("medians"),
+            self._sums(),
         )
+        kinds = f"plain struct<{_ESTIMATE}>, ball struct<{_ESTIMATE}>"
+        return with_fields(groups, per_row(_starts, kinds, "sums", "medians", "noise"))
+
+    def estimate(self, points: DataFrame, groups: DataFrame) -> DataFrame:
+        """Each described group's best ``estimate``. A start is followed for as long as it gains."""
+        starts = F.posexplode(F.array("plain", "ball")).alias("start", "estimate")
+        improving = groups.select("group", starts, F.lit(math.inf).alias("to_beat"))
+        concentrate = per_row(partial(_concentrated, self.support), _ESTIMATE, "shells", "noise")
+        reached = F.col("estimate.log_determinant")
+        has_gained = reached < F.col("to_beat") - CONVERGED_LOG_DETERMINANT
+        steps, n_improving = [], None
+        while n_improving != 0:
+            shells = self._shells(salted_join(points, improving, "group", counts=groups))
+            step = shells.join(groups, "group").withColumn("estimate", concentrate)
+            step, n_improving = materialize_and_count(step.select(*improving.columns), has_gained)
+            improving = step.where(has_gained).withColumn("to_beat", reached)
+            steps.append(step)
+            log.info("Concentration step %d improved %d estimates", len(steps), n_improving)
+        best = F.min(F.struct(reached, "estimate"))["estimate"].alias("estimate")
+        return reduce(DataFrame.union, steps).groupBy("group").agg(best)
 
     def _shells(self, located: DataFrame) -> DataFrame:
-        """Per estimate and shell, the sums of 1, of the coordinates and of their products."""
-        shell = F.floor(F.log1p(_squared_distance(self.coordinates)) * SHELLS_PER_E_FOLD)
+        """Per estimate, the sums of its ``shells`` from the inside out."""
+        distance = _squared_distance(self.coordinates, "estimate")
+        shell = F.floor(F.log1p(distance) * SHELLS_PER_E_FOLD).alias("shell")
+        per_shell = located.groupBy("group", "start", "to_beat", shell).agg(self._sums())
+        in_order = F.sort_array(F.collect_list(F.struct("shell", "sums")))["sums"]
+        return per_shell.groupBy("group", "start", "to_beat").agg(in_order.alias("shells"))
+
+    def _sums(self) -> Column:
+        """The sums of 1, of the coordinates and of their products, as a lower triangle."""
         terms = ["1D", *self.coordinates]
         sums = (f"sum({terms[a]} * {terms[b]})" for a, b in zip(*np.tril_indices(len(terms))))
-        return located.groupBy("model", "start", "log_determinant", shell.alias("shell")).agg(
-            F.expr(f"array({', '.join(sums)})").alias("sums")
-        )
+        return F.expr(f"array({', '.join(sums)})").alias("sums")
+
+
+def _moments(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    means = np.zeros((size + 1, size + 1))
+    means[np.tril_indices(size + 1)] = sums / sums[0]
+    means += np.tril(means, -1).T
+    return means[0, 1:], means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+
 
+def _as_estimate(center: np.ndarray, covariance: np.ndarray) -> tuple:
+    root = np.linalg.cholesky(covariance)
+    whitening = np.linalg.inv(root)[np.tril_indices(len(root))]
+    return (center.tolist(), covariance.tolist()), whitening, 2 * np.log(np.diag(root)).sum()
 
-def _next_estimate(shells: pa.Table, size: int, support: float) -> pa.Table:
-    """The estimate from the innermost shells of the last one, for points of ``size`` features."""
-    sums = np.array(shells.sort_by("shell")["sums"].to_pylist())
+
+def _starts(sums: list, medians: list, noise: list) -> tuple[tuple, tuple]:
+    center, covariance = _moments(np.array(sums), len(noise))
+    covariance += np.diag(noise)
+    ball = _as_estimate(np.array(medians), np.diag(covariance.diagonal()))
+    return _as_estimate(center, covariance), ball
+
+
+def _concentrated(support: float, shells: list, noise: list) -> tuple:
+    """The estimate from the innermost shells of the last one."""
+    sums = np.array(shells)
     counts = sums[:, 0]
-    wanted = support * counts.sum()
-    shares = np.clip((wanted - (np.cumsum(counts) - counts)) / counts, 0, 1)
-    moments = np.zeros((size + 1, size + 1))
-    moments[np.tril_indices(size + 1)] = shares @ sums / wanted
-    moments += np.tril(moments, -1).T
-
-    center = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(center, center)
-    root = np.linalg.cholesky(consistency_factor(support, size) * covariance + np.eye(size))
-    log_determinant = 2 * float(np.log(np.diag(root)).sum())
-    gain = shells["log_determinant"][0].as_py() - log_determinant
-    return pa.table(
-        {
-            "model": shells["model"][:1],
-            "start": shells["start"][:1],
-            "center": [center],
-            "whitening": [np.linalg.inv(root)[np.tril_indices(size)]],
-            "log_determinant": [log_determinant],
-            "is_improving": [gain > CONVERGED_LOG_DETERMINANT],
-        }
-    )
+    shares = np.clip((support * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1)
+    center, covariance = _moments(shares @ sums, len(noise))
+    factor = consistency_factor(support, len(noise))
+    return _as_estimate(center, factor * covariance + np.diag(noise))
+
+
+def _mixed(even_rows: float, own: dict, wider: dict, n_rows: int) -> tuple:
+    """The moments of a mixture of a group's own distribution and the wider one."""
+    # With weights in plain proportion, a broad distribution would swamp even a large, tight group.
+    weights = [float(n_rows) ** 4, even_rows**4]
+    centers, covariances = (np.array([own[name], wider[name]]) for name in own)
+    between = np.cov(centers.T, aweights=weights, bias=True)
+    within = np.average(covariances, axis=0, weights=weights)
+    return _as_estimate(np.average(centers, axis=0, weights=weights), within + between)

@@ -6,17 +6,19 @@ a robust estimate for its own language and source, which junk within that group
 
 from __future__ import annotations
 
-import operator
+import io
 import string
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
 from marketmill.llm.outliers import Feature, fit_robust_model
+from marketmill.llm.words import window_ids, word_ids
 from marketmill.runtime import materialize, spread
 
 MIN_WORDS = 20
@@ -28,6 +30,8 @@ MAX_DISTANCE = 6.5
 _SYMBOLS = b"#*$%&|<>"
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _CAPITALS = string.ascii_uppercase.encode()
+# White space, and the bytes that continue a character in UTF-8.
+_NO_NEW_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 
 
 class TextStatistics(NamedTuple):
@@ -50,18 +54,18 @@ class TextStatistics(NamedTuple):
 
 def text_statistics(text: bytes) -> TextStatistics:
     """Count a whole text, given in UTF-8. Characters are counted as code points."""
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+    (words,) = word_ids(text)
+    lines = Counter(line.removesuffix(b"\n") for line in io.BytesIO(text) if not line.isspace())
     return TextStatistics(
         n_words=len(words),
-        word_chars=len(b"".join(words).decode(errors="replace")),
+        word_chars=len(text.translate(None, _NO_NEW_CHARACTER)),
         n_symbols=_count_bytes(text, _SYMBOLS),
         n_not_letters=_count_bytes(text, _NOT_LETTERS),
         n_capitals=_count_bytes(text, _CAPITALS),
-        n_lines=len(lines),
-        n_dup_lines=len(lines) - len(set(lines)),
+        n_lines=lines.total(),
+        n_dup_lines=lines.total() - len(lines),
         n_repeat_words=_count_repeat_words(words),
-        n_echo_words=sum(map(operator.eq, words, words[1:])),
+        n_echo_words=int(np.count_nonzero(words[1:] == words[:-1])),
     )
 
 
@@ -69,24 +73,21 @@ def _count_bytes(text: bytes, wanted: bytes) -> int:
     return len(text) - len(text.translate(None, wanted))
 
 
-def _count_repeat_words(words: list[bytes]) -> int:
-    shifted = [words[start:] for start in range(WINDOW_WORDS)]
-    counts = Counter(zip(*shifted))
-    if len(counts) == len(shifted[-1]):
+def _count_repeat_words(words: np.ndarray) -> int:
+    windows = window_ids(words, WINDOW_WORDS)
+    in_order = np.sort(windows)
+    if not len(repeated := in_order[1:][in_order[1:] == in_order[:-1]]):
         return 0
-    n_covered = covered_to = 0
-    for start, window in enumerate(zip(*shifted)):
-        if counts[window] > 1:
-            n_covered += start + WINDOW_WORDS - max(start, covered_to)
-            covered_to = start + WINDOW_WORDS
-    return n_covered
+    starts = np.flatnonzero(repeated.take(repeated.searchsorted(windows), mode="clip") == windows)
+    return WINDOW_WORDS + int(np.minimum(np.diff(starts), WINDOW_WORDS).sum())
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add the :class:`TextStatistics` of ``text``, and ``base_failed`` for the fixed rules.
 
     These fail a text of under 20 words or with over 30% of its words repeated. A null text counts
-    as empty, and so fails. Other columns are kept unless they have an added name.
+    as empty, and so fails. A very long text is counted whole, with its words held as numbers. Other
+    columns are kept unless they have an added name.
     """
     counts = ", ".join(f"{name} long" for name in TextStatistics._fields)
     statistics = per_row(text_statistics, counts, text_or_empty().cast("binary"))
@@ -96,20 +97,29 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def quality_features() -> list[Feature]:
-    """The statistics as rates, so that length alone makes no outlier, with long tails pulled in."""
+    """The statistics as ratios, so that length alone makes no outlier.
 
-    def rate(count: str, total: str) -> Column:
-        return F.col(count) / F.greatest(total, F.lit(1))
+    Each is transformed such that its counting noise depends only on the amount of text: the root of
+    a rate of rare events has the variance 1 / 4n, and the logarithm of a mean length about 1 / n.
+    """
+
+    def mean_length(total: str, count: str) -> Feature:
+        n = F.greatest(count, F.lit(1))
+        return Feature(F.log(F.greatest(total, n) / n), 1 / n)
+
+    def rate(count: str, total: str, at_once: int = 1) -> Feature:
+        n = F.greatest(total, F.lit(1))
+        return Feature(F.sqrt(F.col(count) / n), at_once / (4 * n))
 
     return [
-        Feature(F.log1p(rate("word_chars", "n_words")), 0.05),
-        Feature(F.log1p(rate("n_words", "n_lines")), 1.0),
-        Feature(F.sqrt(rate("n_symbols", "word_chars")), 0.03),
-        Feature(F.sqrt(rate("n_not_letters", "word_chars")), 0.08),
-        Feature(F.sqrt(rate("n_capitals", "word_chars")), 0.1),
-        Feature(rate("n_dup_lines", "n_lines"), 0.1),
-        Feature(rate("n_repeat_words", "n_words"), 0.1),
-        Feature(rate("n_echo_words", "n_words"), 0.03),
+        mean_length("word_chars", "n_words"),
+        mean_length("n_words", "n_lines"),
+        rate("n_symbols", "word_chars"),
+        rate("n_not_letters", "word_chars"),
+        rate("n_capitals", "word_chars"),
+        rate("n_dup_lines", "n_lines"),
+        rate("n_repeat_words", "n_words", at_once=2 * WINDOW_WORDS),
+        rate("n_echo_words", "n_words"),
     ]
 
 
@@ -120,9 +130,9 @@ def judge_quality(
 
     Documents that fail the fixed rules are not kept, have no distance and shape no estimate. Of the
     others, those are kept that lie within ``max_distance`` of the estimate for their group ``by``.
-    Small groups borrow the estimate of a wider one, and in a table too small for any estimate
-    nothing is an outlier; see :func:`fit_robust_model`. Null is a language or source of its
-    own, repeated rows count as often as they occur, and an empty table stays empty.
+    The smaller a group is, the more it goes by the estimate of a wider one, and a table of a few
+    rows has no outliers; see :func:`fit_robust_model`. Null is a language or source of its own,
+    repeated rows count as often as they occur, and an empty table stays empty.
 
     ``measured`` is stored once with all its columns, so drop those that are not needed.
     """

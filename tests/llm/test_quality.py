@@ -1,4 +1,5 @@
 import itertools
+import random
 import re
 from collections import Counter
 
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from marketmill.llm import queries
 from marketmill.llm.outliers import Feature, consistency_factor, fit_robust_model
-from marketmill.llm.quality import drop_low_quality, judge_quality, measure_texts, text_statistics
+from marketmill.llm.quality import (
+    MAX_DISTANCE,
+    TextStatistics,
+    drop_low_quality,
+    judge_quality,
+    measure_texts,
+    text_statistics,
+)
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 from tests.support.frames import assert_same_rows, frame, input_rows
 
@@ -33,7 +41,7 @@ def distances(spark, groups, **options):
     """``groups`` maps pairs of language and source to points in the plane."""
     rows = [(*key, n, *xy) for key in groups for n, xy in enumerate(groups[key].tolist())]
     table = frame(spark, "lang string, source string, n long, x double, y double", rows)
-    features = [Feature(F.col(name), 0.01) for name in "xy"]
+    features = [Feature(F.col(name), F.lit(0.01**2)) for name in "xy"]
     model = fit_robust_model(table, features, ["lang", "source"], **options)
     found = model.with_distance(table, "d").collect()
     by_point = {(row.lang, row.source, row.n): row.d for row in found}
@@ -54,7 +62,7 @@ def test_the_estimate_is_that_of_the_subset_with_the_smallest_determinant(spark)
     covariance = consistency_factor(0.75, 2) * np.cov(best.T, bias=True) + 0.01**2 * np.eye(2)
     centered = points - best.mean(axis=0)
     expected = np.sqrt((centered @ np.linalg.inv(covariance) * centered).sum(axis=1))
-    found = distances(spark, {("a", "b"): points}, min_rows=10)["a", "b"]
+    found = distances(spark, {("a", "b"): points}, rows_per_feature=0)["a", "b"]
     assert found == pytest.approx(expected, rel=0.01)
 
 
@@ -91,8 +99,73 @@ def test_junk_goes_and_clean_rows_stay_unchanged(spark):
 @pytest.mark.parametrize("texts", [[], [None, prose(0, 20), "# " * 5 + prose(1, 15)]])
 def test_without_enough_documents_only_the_fixed_rules_apply(spark, texts):
     judged = judge_quality(measure_texts(with_clashing_columns(documents(spark, texts))))
-    expected = [(n, None, text is not None) for n, text in enumerate(texts)]
-    assert_same_rows(judged.select("doc_id", "distance", "kept"), expected)
+    expected = [(n, text is not None, text is not None) for n, text in enumerate(texts)]
+    assert_same_rows(judged.select("doc_id", F.isnotnull("distance"), "kept"), expected)
+
+
+def test_one_more_document_moves_a_distance_only_a_little(spark):
+    def distance_of_junk(n_docs):
+        texts = [" | ".join(prose(0, 99).split()), *(prose(n, 99) for n in range(1, n_docs))]
+        return by_id(judge_quality(measure_texts(documents(spark, texts))))[0]["distance"]
+
+    assert distance_of_junk(40) == pytest.approx(distance_of_junk(39), rel=0.1)
+
+
+def plain_distances(stats):
+    """The whole method once more, on rows in memory and with subsets in place of shells."""
+    count = {name: np.array([row[name] for row in stats]) for name in TextStatistics._fields}
+    words, chars, lines = count["n_words"], count["word_chars"], count["n_lines"]
+    rated = {"n_symbols": chars, "n_not_letters": chars, "n_capitals": chars}
+    rated |= {"n_dup_lines": lines, "n_repeat_words": words, "n_echo_words": words}
+    roots = [np.sqrt(count[name] / total) for name, total in rated.items()]
+    points = np.column_stack([np.log(chars / words), np.log(words / lines), *roots])
+    amounts = np.column_stack([words, lines, *rated.values()])
+    noise = [1, 1, 0.25, 0.25, 0.25, 0.25, 4, 0.25] / amounts
+
+    def squared(rows, center, covariance):
+        centered = points[rows] - center
+        return (centered @ np.linalg.inv(covariance) * centered).sum(1)
+
+    def moments(rows, group, factor=1):
+        spread = factor * np.cov(points[rows].T, bias=True) + np.diag(noise[group].mean(0))
+        return points[rows].mean(0), spread
+
+    def shrunk(group, wider):
+        own, weight = moments(group, group), 1 / (1 + (40 / len(group)) ** 4)
+        for _ in range(30):
+            nearest = group[np.argsort(squared(group, *own))[: round(0.75 * len(group))]]
+            own = moments(nearest, group, consistency_factor(0.75, 8))
+        center, within = (weight * a + (1 - weight) * b for a, b in zip(own, wider))
+        gap = own[0] - wider[0]
+        return center, within + weight * (1 - weight) * np.outer(gap, gap)
+
+    everyone, distances = np.arange(len(stats)), np.zeros(len(stats))
+    of_language = shrunk(everyone, shrunk(everyone, moments(everyone, everyone)))
+    for source in {row["source"] for row in stats}:
+        group = np.flatnonzero([row["source"] == source for row in stats])
+        distances[group] = np.sqrt(squared(group, *shrunk(group, of_language)))
+    return distances
+
+
+def test_the_estimate_of_its_source_decides_about_a_text(spark):
+    def styled(seed, shouted, tagged):
+        rng, words = random.Random(seed), prose(seed, 1200).split(" ")
+        words = (word.capitalize() if rng.random() < shouted else word for word in words)
+        return " ".join("#" * (rng.random() < tagged) + word for word in words)
+
+    # In one source capitals and tags rise together, and the other has hardly any tags.
+    rates = np.linspace(0.1, 1, 400)
+    rows = [(n, styled(n, rate, rate), "xx", "social") for n, rate in enumerate(rates)]
+    rows += [(n, styled(n, rate, 0.001), "xx", "books") for n, rate in enumerate(rates, 400)]
+    tagged, out_of_step = styled(800, 0.9, 0.9), styled(802, 0.9, 0.2)
+    rows += [(800, tagged, "xx", "social"), (801, tagged, "xx", "books")]
+    rows += [(802, out_of_step, "xx", "social")]
+    found = by_id(judge_quality(measure_texts(documents(spark, rows)).drop("text")))
+    assert [doc_id for doc_id in sorted(found) if not found[doc_id]["kept"]] == [801, 802]
+
+    expected = plain_distances(list(found.values()))
+    assert [row["kept"] for row in found.values()] == list(expected <= MAX_DISTANCE)
+    assert np.median(np.abs([row["distance"] for row in found.values()] / expected - 1)) < 0.05
 
 
 def test_equal_documents_are_no_outliers(spark):
