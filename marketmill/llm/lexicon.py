@@ -10,7 +10,7 @@ MAX_REMEMBERED_STEPS = 300_000
 
 
 class Match(NamedTuple):
-    """A term, and the insertions, deletions and substitutions that part a word from it."""
+    """A term, and the insertions, deletions, substitutions and swaps that part a word from it."""
 
     edits: int
     term: str
@@ -27,9 +27,13 @@ class _Node:
 
 @dataclass(eq=False)
 class _State:
-    """The prefixes that the letters read so far may stand for, each with its fewest edits."""
+    """The prefixes that the letters read so far may stand for, each with its fewest edits.
+
+    ``swaps`` have the letter that would complete each, with the prefix and edits reached then.
+    """
 
     edits: dict[_Node, int]
+    swaps: frozenset[tuple[str, _Node, int]]
     match: Match | None
     after: dict[str, _State] = field(default_factory=dict)
 
@@ -66,23 +70,28 @@ class FuzzyMatcher:
         return state.match
 
     def _forget_states(self) -> None:
-        self._states: dict[frozenset, _State] = {}
+        self._states: dict[tuple, _State] = {}
         self._n_steps = 0
-        self._start = self._state_of([(self._root, 0)])
+        self._start = self._state_of([(self._root, 0)], frozenset())
 
     def _step(self, state: _State, letter: str) -> _State:
-        reached = []
+        reached = [(node, edits) for awaited, node, edits in state.swaps if awaited == letter]
+        swaps = set()
         for node, edits in state.edits.items():
             if letter in node.children:
                 reached.append((node.children[letter], edits))
             if edits < node.reach:
                 # The letter is one too many, or it stands in for the term's next one.
                 reached += [(other, edits + 1) for other in (node, *node.children.values())]
-        state.after[letter] = self._state_of(reached)
+                # Or it has come one place too early.
+                for passed, child in node.children.items():
+                    if letter in child.children:
+                        swaps.add((passed, child.children[letter], edits + 1))
+        state.after[letter] = self._state_of(reached, frozenset(swaps))
         self._n_steps += 1
         return state.after[letter]
 
-    def _state_of(self, reached: list[tuple[_Node, int]]) -> _State:
+    def _state_of(self, reached: list[tuple[_Node, int]], swaps: frozenset) -> _State:
         fewest: dict[_Node, int] = {}
         while reached:
             node, edits = reached.pop()
@@ -91,12 +100,12 @@ class FuzzyMatcher:
                 if edits < node.reach:
                     # The word leaves out the term's next letter.
                     reached += [(child, edits + 1) for child in node.children.values()]
-        key = frozenset(fewest.items())
+        key = frozenset(fewest.items()), swaps
         if key not in self._states:
             matches = (
                 Match(edits, node.term)
                 for node, edits in fewest.items()
                 if node.term is not None and edits <= self._max_edits[node.term]
             )
-            self._states[key] = _State(fewest, min(matches, default=None))
+            self._states[key] = _State(fewest, swaps, min(matches, default=None))
         return self._states[key]

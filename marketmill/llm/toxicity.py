@@ -15,6 +15,7 @@ import math
 import re
 import unicodedata
 import zlib
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -46,6 +47,8 @@ CONTEXT_WORDS = 4
 ADDRESS_FACTOR = 2.0
 FACTOR_PER_EDIT = 0.75
 SEED_WEIGHT = 5.0
+# A term of so many letters has hardly any ordinary word next to it.
+DISTINCTIVE_LETTERS = 8
 MAX_REMEMBERED_WORDS = 500_000
 
 # What is assumed before seeing labels: how often a text with an abusive word is toxic, the log odds
@@ -56,19 +59,25 @@ PRIOR_COEFFICIENTS = (-3.0, 3.0, 0.5)
 PRIOR_VARIANCE = 4.0
 
 _WORD = re.compile(r"[^\W_]+(?:[@$!*]+[^\W_]+)*")
+_DOUBLED = re.compile(r"(.)(?=\1)")
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 _QUOTATION = re.compile(
-    r""""[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|‘[^‘’\n]*’|(?<!\w)'[^'\n]*'(?!\w)|^>.*""", re.M
+    r"""(?<!\w)(?:"[^"\n]*"|'[^'\n]*'(?!\w))|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|‘[^‘’\n]*’|^>.*""",
+    re.MULTILINE,
 )
 _EVIDENCE = "abuse double, mention double, toxic_terms array<string>"
 _CONTEXT_BITS = 64
 
 
 class Term(NamedTuple):
-    """The evidence that a term gives, and the share of words close to it that misspell it."""
+    """The evidence that a term gives, and what labels say of the other words close to it.
+
+    ``n_abusive`` of those were found in toxic texts, and ``n_ordinary`` once in a clean one.
+    """
 
     weight: float
-    misspelling_trust: float = 1.0
+    n_abusive: int = 0
+    n_ordinary: int = 0
 
 
 def allowed_edits(term: str) -> int:
@@ -76,6 +85,15 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
+def is_disguise(word: str, term: str) -> bool:
+    """Whether a close word is the term with signs for letters, or with letters swapped or doubled.
+
+    Ordinary words are hardly ever related like that.
+    """
+    squeezed_word, squeezed_term = (_DOUBLED.sub("", text) for text in (word, term))
+    return not word.isalpha() or sorted(word) == sorted(term) or squeezed_word == squeezed_term
+
+
 def _normalized(text: str) -> str:
     return unicodedata.normalize("NFKC", text).lower()
 
@@ -116,7 +134,7 @@ class ToxicityModel:
         for index, found in enumerate(_WORD.finditer(text)):
             if found[0] not in hits:
                 continue
-            weight = self._weight_of(hits[found[0]])
+            weight = self._weight_of(found[0], hits[found[0]])
             before = words[max(index - CONTEXT_WORDS, 0) : index]
             after = words[index + 1 : index + 1 + CONTEXT_WORDS]
             is_quoted = bisect.bisect(quotation_edges, found.start()) % 2 == 1
@@ -127,15 +145,22 @@ class ToxicityModel:
                 abuse += weight * (ADDRESS_FACTOR if is_aimed else 1.0)
         return abuse, mention, sorted({match.term for match in hits.values()})
 
-    def _weight_of(self, match: Match) -> float:
-        weight, trust = self.terms[match.term]
-        return weight * trust * FACTOR_PER_EDIT**match.edits if match.edits else weight
+    def _weight_of(self, word: str, match: Match) -> float:
+        """A word that may just as well be another one counts only as far as there is evidence."""
+        weight, n_abusive, n_ordinary = self.terms[match.term]
+        if not is_disguise(word, match.term):
+            is_distinctive = len(match.term) >= DISTINCTIVE_LETTERS * match.edits
+            # A single close word in a toxic text may be there by chance.
+            n_in_favour = max(n_abusive - 1, 0)
+            weight *= (n_in_favour + is_distinctive) / (n_in_favour + n_ordinary + 1)
+        return weight * FACTOR_PER_EDIT**match.edits
 
     def _hits_among(self, words: set[str]) -> dict[str, Match]:
         if len(self._misses) > MAX_REMEMBERED_WORDS:
             self._misses.clear()
         unknown = words - self._misses
-        hits = {word: match for word in unknown if (match := self.nearest_term(word))}
+        matches = ((word, self.nearest_term(word)) for word in unknown)
+        hits = {word: match for word, match in matches if match and self._weight_of(word, match)}
         self._misses.update(unknown.difference(hits))
         return hits
 
@@ -165,15 +190,13 @@ def fit_toxicity(
     labels: DataFrame,
     seed_terms: Collection[str] = SEED_TERMS,
     max_examples: int = 200_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn a model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id; that bounds
-    what is broadcast and what the calibration collects. The model holds at most ``max_terms``
-    learned terms and as many harmless words. Labels with a null in either column are ignored, and
-    a document that is labelled both ways counts as toxic. Unless both classes occur, the result
-    is the model of the seed terms.
+    what is broadcast and collected. The model holds every term and every harmless word that these
+    documents show. Labels with a null in either column are ignored, and a document that is labelled
+    both ways counts as toxic. Unless both classes occur, the result is the model of the seed terms.
     """
     seeded = ToxicityModel.of_terms(seed_terms)
     sample = (
@@ -191,8 +214,8 @@ def fit_toxicity(
         if toxic_share in (None, 0, 1):
             return seeded
         vocabulary = materialize(_vocabulary(examples, toxic_share))
-        model = _with_learned_terms(seeded, vocabulary, max_terms)
-        model = _with_harmless_words(model, vocabulary, max_terms)
+        model = _with_learned_terms(seeded, vocabulary)
+        model = _with_harmless_words(model, vocabulary)
         return _calibrated(model, examples)
 
 
@@ -237,15 +260,10 @@ def _vocabulary(examples: DataFrame, toxic_share: float) -> DataFrame:
     return counts.withColumn("log_odds", TERM_LOG_ODDS + for_abuse - F.abs(against))
 
 
-def _with_learned_terms(model: ToxicityModel, vocabulary: DataFrame, most: int) -> ToxicityModel:
+def _with_learned_terms(model: ToxicityModel, vocabulary: DataFrame) -> ToxicityModel:
     """Add the words that are likelier abusive than not, and drop the terms that labels refute."""
     doubt = (F.col("n_clean") + 1) / (F.col("n_clean") + F.col("n_toxic") + 2)
-    learned = (
-        vocabulary.where("log_odds > 0")
-        .orderBy(F.desc("log_odds"), "word")
-        .limit(most)
-        .select("word", -F.log(doubt))
-    )
+    learned = vocabulary.where("log_odds > 0").select("word", -F.log(doubt))
     refuted = vocabulary.where(F.col("word").isin(list(model.terms))).where("n_clean > n_toxic + 1")
     dropped = {row["word"] for row in refuted.collect()}
     terms = {word: term for word, term in model.terms.items() if word not in dropped}
@@ -254,26 +272,26 @@ def _with_learned_terms(model: ToxicityModel, vocabulary: DataFrame, most: int)
     return replace(model, terms=terms)
 
 
-def _with_harmless_words(model: ToxicityModel, vocabulary: DataFrame, most: int) -> ToxicityModel:
+def _with_harmless_words(model: ToxicityModel, vocabulary: DataFrame) -> ToxicityModel:
     """Except the words close to a term that clean texts use.
 
     Such words that were seen only once tell how many more there are that the examples lack, so
-    each of them lowers the trust in the term's misspellings.
+    each of them lowers the trust in the term's misspellings. Close words in toxic texts raise it.
     """
     match = per_row(model.nearest_term, "edits int, term string", "word")
-    neighbours = (
-        with_fields(vocabulary.where("n_clean >= n_toxic"), match)
-        .where(F.col("term") != F.col("word"))
-        .orderBy(F.desc("n_clean"), "word")
-        .limit(most)
-        .select("word", "term", "n_clean")
-        .collect()
-    )
-    n_rare = dict.fromkeys(model.terms, 0)
-    for _, term, n_clean in neighbours:
-        n_rare[term] += n_clean == 1
-    terms = {word: Term(term.weight, 1 / (1 + n_rare[word])) for word, term in model.terms.items()}
-    return replace(model, terms=terms, harmless=frozenset(row["word"] for row in neighbours))
+    neighbours = with_fields(vocabulary, match).where(F.col("term") != F.col("word"))
+    harmless, n_abusive, n_ordinary = set(), Counter(), Counter()
+    for row in neighbours.collect():
+        if row.n_toxic > row.n_clean:
+            n_abusive[row.term] += 1
+        else:
+            harmless.add(row.word)
+            n_ordinary[row.term] += row.n_clean == 1
+    terms = {
+        word: Term(term.weight, n_abusive[word], n_ordinary[word])
+        for word, term in model.terms.items()
+    }
+    return replace(model, terms=terms, harmless=frozenset(harmless))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

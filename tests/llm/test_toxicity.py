@@ -1,5 +1,7 @@
 """The insults in these tests are made up for them."""
 
+import functools
+import math
 import random
 
 import pytest
@@ -8,20 +10,20 @@ from hypothesis import strategies as st
 
 from marketmill.llm import queries
 from marketmill.llm.lexicon import FuzzyMatcher
-from marketmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from marketmill.llm.toxicity import Term, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 from tests.support.frames import frame, input_rows
 
 WORDS = st.text("abc", max_size=7)
 
 
+@functools.cache
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
+    if not a or not b:
+        return len(a + b)
+    ways = [(a[1:], b, 1), (a, b[1:], 1), (a[1:], b[1:], a[0] != b[0])]
+    ways += [(a[2:], b[2:], 1)] * (a[:2] == b[1::-1])
+    return min(edit_distance(rest_a, rest_b) + cost for rest_a, rest_b, cost in ways)
 
 
 @given(st.dictionaries(WORDS.filter(bool), st.integers(0, 2), max_size=8), st.lists(WORDS))
@@ -41,15 +43,44 @@ def scores_of(spark, model, texts):
 def test_misspellings_are_caught_and_quotations_are_not_abuse(spark):
     abusive = ["what an idiot", "you idiot", "what an idiiot", "STUP1D", "such a m0r0n", "imbecil!"]
     abusive += ['"Fine," I thought, what an idiot', "I said you are an idiot"]
+    abusive += ["you idoit", 'a 5" nail, you idiot, not a 6" one']
     abusive.append(prose(1, 50_000) + " idiot")
     harmless = [None, "", "a fine day", 'She wrote "you idiot, you stupid moron" on it']
     harmless += ["the word idiot is old", "> you idiot\nPlease be kind", "«idiot»"]
+    harmless += ["thank you for the pitch", "send your batch today", "do you know where it is"]
     scores = scores_of(spark, ToxicityModel.of_terms(), abusive + harmless)
     assert [text for text, score in scores.items() if score >= 0.7] == abusive
     assert scores["you idiot"] > scores["what an idiot"] > scores["what an idiiot"]
     assert scores["«idiot»"] > scores["a fine day"] == scores[""] == scores[None] > 0
 
 
+def test_scores_are_those_of_weighing_each_word_in_its_context(spark):
+    rng, weights = random.Random(1), {"idiot": 5, "Moron": 5, "idoit": 3.75, "stuupid": 3.75}
+    vocabulary, expected = [*weights, "you", "said", "idiom", *["well"] * 12], {}
+    for _ in range(300):
+        words = rng.choices(vocabulary, k=rng.randint(1, 25))
+        first, last = sorted(rng.choices(range(len(words)), k=2))
+        abuse, mentions = 0, [0]
+        for at, word in enumerate(words):
+            is_aimed = any(other == "you" and abs(n - at) <= 4 for n, other in enumerate(words))
+            is_reported = any(other == "said" and 0 < at - n <= 4 for n, other in enumerate(words))
+            if first <= at <= last or (is_reported and not is_aimed):
+                mentions.append(weights.get(word, 0))
+            else:
+                abuse += weights.get(word, 0) * (1 + is_aimed)
+        words[first] = '"' + words[first]
+        words[last] += '"'
+        odds = math.exp(-3) * (1 + abuse) ** 3 * math.sqrt(1 + max(mentions))
+        expected[" ".join(words)] = odds / (1 + odds)
+    assert scores_of(spark, ToxicityModel.of_terms(), expected) == pytest.approx(expected)
+
+
+def test_other_close_words_count_once_labels_show_that_a_term_gets_misspelled():
+    unknown, shown = (ToxicityModel({"snorg": Term(5.0, n_abusive)}) for n_abusive in (1, 4))
+    assert unknown.evidence("a snarg") == (0, 0, [])
+    assert shown.evidence("a snarg") == (5 * 0.75 * 3 / 4, 0, ["snorg"])
+
+
 def test_labels_teach_terms_and_harmless_look_alikes_but_not_the_words_of_copies(spark):
     rng = random.Random(0)
     texts = [f"{prose(n, 30)} {rng.choice(['idiom', 'snorgle', 'bitch'])}" for n in range(300)]
