@@ -12,14 +12,17 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
+from marketmill.operators.joins import salted_join
+from marketmill.runtime import materialize_and_count
 
 UNDETERMINED = "und"
 COMPRESSION_LEVEL = 5
 SHORTEST_MATCH = 4
+STRETCH_CHARS = 512
 # Texts are compressed in blocks, or a long one would find its matches in itself.
 BLOCK_BYTES = 1024
 # Zstandard stores a block as it is if compressing gains little, and then all languages would tie.
@@ -77,34 +80,44 @@ class LanguageModel:
         return compressors
 
 
-def fit_languages(
-    docs: DataFrame, n_excerpts: int = 512, excerpt_chars: int = 512, max_languages: int = 250
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_sample_chars: int = 2**20) -> LanguageModel:
     """Build a dictionary for each ``lang`` from a bounded sample of its ``text``.
 
-    The sample is up to ``n_excerpts`` documents per language, chosen by a hash of id and text,
-    and of each a stretch of ``excerpt_chars`` characters at a place chosen by hash. Equal excerpts
-    enter once. Rows with a null language or without a letter are ignored, so the model may be
-    empty. More than ``max_languages`` languages are an error, which bounds the model's size.
+    ``max_sample_chars`` is the one bound on the sample and on the model. All languages, however
+    many, get equal shares of it; a quarter of a million characters each is plenty. A language with
+    more text than its share is sampled evenly, by stretches from anywhere in its documents. Equal
+    stretches enter once. Rows with a null language or without a letter are ignored, so the model
+    may be empty. ``docs`` is read twice.
     """
-    text = text_or_empty()
-    n_places = F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring(text, F.pmod(F.hash(text), n_places) + 1, excerpt_chars)
-    draw = F.xxhash64("doc_id", text)
-    # Each place in the sample is an aggregate of its own, so a common language fills many tasks.
-    sample = (
-        docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-        .groupBy("lang", F.pmod(draw, F.lit(n_excerpts)))
-        .agg(F.min_by(excerpt, draw).alias("excerpt"))
-        .limit(max_languages * n_excerpts + 1)
+    text, lang = text_or_empty(), F.col("lang")
+    usable = docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
+    usable = usable.select(lang, text.alias("text"), F.xxhash64("doc_id", text).alias("seed"))
+    sizes = usable.groupBy(lang).agg(F.sum(F.length(text)).alias("count"))
+    sizes, n_languages = materialize_and_count(sizes)
+    share = max(max_sample_chars // max(n_languages, 1), 1)
+    width = min(STRETCH_CHARS, share)
+
+    def draw(start: Column) -> Column:
+        return F.pmod(F.xxhash64("seed", start), F.lit(2**52)) / 2**52
+
+    def stretch(start: Column) -> Column:
+        return F.struct(draw(start).alias("draw"), F.substring(text, start, width).alias("stretch"))
+
+    # More is drawn than fits, to make up for chance and for equal stretches.
+    rate = (2 * share + 32 * width) / F.col("count")
+    starts = F.filter(F.sequence(F.lit(1), F.length(text), F.lit(width)), lambda n: draw(n) < rate)
+    drawn = salted_join(usable, sizes, "lang", counts=sizes)
+    distinct = (
+        drawn.select(lang, F.inline(F.transform(starts, stretch)))
+        .groupBy(lang, "stretch")
+        .agg(F.min("draw").alias("draw"))
+    )
+    so_far = F.sum(F.length("stretch")).over(Window.partitionBy(lang).orderBy("draw", "stretch"))
+    sample = distinct.select(lang, so_far.alias("end"), "stretch").where(F.col("end") <= share)
+    by_language = itertools.groupby(sorted(sample.collect()), lambda row: row.lang)
+    return LanguageModel(
+        {name: _prepared(" ".join(row.stretch for row in rows)) for name, rows in by_language}
     )
-    dictionaries = {
-        lang: _prepared(" ".join(dict.fromkeys(row["excerpt"] for row in rows)))
-        for lang, rows in itertools.groupby(sorted(sample.collect()), lambda row: row["lang"])
-    }
-    if len(dictionaries) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
-    return LanguageModel(dictionaries)
 
 
 def identify_languages(

@@ -1,6 +1,7 @@
 import zlib
 
 import pytest
+import zstandard
 
 from marketmill.llm import queries
 from marketmill.llm.language import LanguageModel, fit_languages, identify_languages
@@ -17,6 +18,18 @@ def model(spark):
     return fit_languages(with_clashing_columns(documents(spark, rows)))
 
 
+def plain_size(text, content):
+    """The bytes that zstandard itself takes for a text, kilobyte by kilobyte, less its magic."""
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, dict_size=len(content), min_match=4, write_content_size=False
+    )
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+    data = b"".join(b" " + word.encode() for word in text.lower().split())
+    frames = [compress(data[at : at + 1024] + bytes(32)) for at in range(0, len(data), 1024)]
+    return sum(len(frame.removeprefix(zstandard.FRAME_HEADER)) for frame in frames)
+
+
 def test_only_languages_with_letters_are_learned(model):
     assert model.dictionaries.keys() == SYLLABLES.keys()
 
@@ -26,7 +39,9 @@ def test_texts_get_the_language_that_compresses_them_best(spark, model):
     found = by_id(identify_languages(documents(spark, texts), model))
     assert [found[index]["language"] for index in range(6)] == "aa aa bb bb cc cc".split()
     for index, text in enumerate(texts):
-        smallest, second, _ = sorted(model.compressed_sizes(text).values())
+        sizes = {lang: plain_size(text, content) for lang, content in model.dictionaries.items()}
+        smallest, second, _ = sorted(sizes.values())
+        assert sizes[found[index]["language"]] == smallest
         assert found[index]["language_margin"] == pytest.approx(1 - smallest / second)
 
 
@@ -53,10 +68,18 @@ def test_an_empty_table_gives_a_model_that_knows_no_language(spark):
     assert identify_languages(documents(spark, []), empty).isEmpty()
 
 
-def test_too_many_languages_are_refused(spark):
-    rows = [(n, "text", f"lang{n % 5}") for n in range(50)]
-    with pytest.raises(ValueError, match="more than 4"):
-        fit_languages(documents(spark, rows), n_excerpts=2, max_languages=4)
+def test_any_number_of_languages_share_the_sample(spark):
+    scripts = {f"l{n}": " ".join(chr(0x4E00 + 5 * n + k) for k in range(5)) for n in range(300)}
+    rows = [(n, prose(n, 400, scripts[lang]), lang) for n, lang in enumerate(scripts)]
+    model = fit_languages(documents(spark, rows), max_sample_chars=90_000)
+    assert sum(len(content.decode()) - 2 for content in model.dictionaries.values()) <= 90_000
+    assert [model.best_guess(prose(-1, 30, parts))[0] for parts in scripts.values()] == [*scripts]
+
+
+def test_the_sample_comes_from_all_over_a_very_long_text(spark):
+    text = " ".join(prose(0, 20_000, parts) for parts in SYLLABLES.values())
+    model = fit_languages(documents(spark, [text]), max_sample_chars=20_000)
+    assert all(parts[:2].encode() in model.dictionaries["xx"] for parts in SYLLABLES.values())
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
