@@ -119,6 +119,34 @@ class Recognizer:
 _DIGITS = "0123456789"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
+# The countries that have international bank account numbers of each length. With the length known,
+# a number does not take in the word after it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_KNOWN_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+
 # These four score so high that no context takes them below the default threshold. (*SKIP) changes
 # no match; it spares a long run that failed from being tried again at each of its characters.
 BASE_RECOGNIZERS = (
@@ -154,7 +182,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+        regex.compile(rf"\b(?=..[0-9]{{2}})(?:(?i:{_KNOWN_IBAN})|{_OTHER_IBAN})\b", regex.ASCII),
         _DIGITS,
         _is_iban,
         0.85,

@@ -102,3 +102,18 @@ def test_the_sample_corpus_equals_the_plain_patterns(spark, data_dir):
         assert row["spans"].startswith(listed)
         for kind in PLAIN_RULES:
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+
+
+@pytest.mark.parametrize(
+    "account, rest",
+    [
+        # These are published sample numbers, not real accounts.
+        ("ES91 2100 0418 4502 0005 1332", " BIC CAIXESBB"),
+        ("BE68 5390 0754 7034", " EUR 50"),
+        ("BE68 5390 0754 7034", " 2012"),
+        ("gb82 west 1234 5698 7654 32", " with that bank"),
+    ],
+)
+def test_a_bank_account_ends_at_the_length_of_its_country(account, rest):
+    text = f"IBAN {account}{rest}"
+    assert redacted(text, find_spans(text)) == f"IBAN [IBAN]{rest}"
