@@ -1,13 +1,18 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so neither a cluster nor a
-vector with very many copies burdens one task. Queries visit every shard in blocks, and the best
-results of the shards are merged.
+Vectors are divided into cells by direction, and a large cell into shards by a hash of the id, so
+neither a cluster nor a vector with very many copies burdens one task. A query visits the shards of
+its nearest cells, and their best results are merged.
+
+How many cells to visit and how wide to search a graph depends on the data. Both are therefore
+measured, by holding a few of the queries against their exact neighbours.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,138 +21,196 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.functions.arrays import constant_array
+from marketmill.llm.cells import Cells, as_matrix, directions
 from marketmill.llm.hnsw import NO_NODE, Graph
-from marketmill.runtime import materialize
+from marketmill.runtime import materialize, shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 INDEX_SCHEMA = (
-    "dimension int, shard int, node int, vec_ids array<long>, embedding array<double>,"
+    "dimension int, cell long, shard int, node int, vec_ids array<long>, embedding array<double>,"
     " neighbours array<int>"
 )
+# The queries by which the number of cells is chosen, and those by which a task chooses its beam.
+TRIAL_QUERIES = 256
+TRIAL_QUERIES_PER_TASK = 48
+FIRST_BEAM = 64
+# Magnitudes are held within this factor of their median, so that single precision suffices.
+MAGNITUDE_RANGE = 1e12
+
+_QUERIES_PER_STEP = 256
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The graphs of all shards as a table with the :data:`INDEX_SCHEMA`, which can be stored.
+    """The graphs of all shards as a table with the :data:`INDEX_SCHEMA`, and their ``cells``.
 
     A row is a node, and stands for all ``vec_ids`` of its shard that have its vector. Its
     ``neighbours`` are one flat array: ``2 * n_links`` slots for the bottom layer, then ``n_links``
-    for each further layer that the node reaches.
+    for each further layer that the node reaches. Shards are numbered on through the cells.
     """
 
     nodes: DataFrame
-    n_shards: int
+    cells: Cells
+    rows_per_cell: np.ndarray
+    shards_per_cell: np.ndarray
     n_links: int
 
     def search(
-        self, queries: DataFrame, k: int, beam_width: int | None = 128, block_rows: int = 20_000
+        self, queries: DataFrame, k: int, target_recall: float = 0.96, block_rows: int = 20_000
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``queries`` is read like the input of :func:`build_index`. A query meets the vectors of its
         own length, except the row with its own id, and gets all of them if they are fewer than
         ``k``. Scores are inner products of the original vectors in double precision, and ties go to
-        the smaller id. A wider beam finds more; with None every node is scored, which is exact.
-        """
-        if k < 1:
-            raise ValueError("k must be at least 1")
-        queries = _usable(queries)
-        n_blocks = _n_parts(queries, block_rows)
-        asking = queries.withColumn("block", _part_of_id(n_blocks, salt="block"))
-        asking = asking.withColumn("shard", _each_part(self.n_shards))
-        asked = self.nodes.withColumn("block", _each_part(n_blocks))
-        n_links = self.n_links
+        the smaller id.
 
-        def search_shard(block: pa.Table, nodes: pa.Table) -> pa.Table:
-            return _search_shard(block, nodes, n_links, k, beam_width)
+        The choice of cells and the graphs may each lose half of what ``target_recall`` allows. At 1
+        every node is scored, which is exact. A task takes about ``block_rows`` queries at most.
+        """
+        if k < 1 or not 0 < target_recall <= 1:
+            raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
+        queries, share, n_cells = _usable(queries), (1 + target_recall) / 2, len(self.cells)
+        if share < 1 and len(self.cells.centroids) > 1:
+            n_cells = self._n_cells_holding(share, queries, k)
+        return self._search(queries, k, n_cells, share, block_rows)
+
+    def recall(self, queries: DataFrame, k: int, target_recall: float = 0.96) -> float | None:
+        """The share of the true ``k`` nearest that a search finds; None if there are none."""
+        found = self.search(queries, k, target_recall).selectExpr("query_id", "vec_id", "1 AS n")
+        exact = self.search(queries, k, target_recall=1)
+        compared = exact.join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.avg(F.zeroifnull("n"))).first()[0]
 
-        keys = ("dimension", "shard", "block")
-        n_tasks = self.n_shards * n_blocks
-        task = (F.col("shard") * n_blocks + F.col("block")).alias("task")
+    def _n_cells_holding(self, share: float, queries: DataFrame, k: int) -> int:
+        """How many of a query's nearest cells hold that share of its true neighbours."""
+        trial = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES))
+        exact = self._search(trial, k, len(self.cells), 1, TRIAL_QUERIES)
+        route = self.cells.nearest(len(self.cells)).alias("route")
+        routes = trial.select(F.col("vec_id").alias("query_id"), route)
+        homes = self.nodes.select(F.explode("vec_ids").alias("vec_id"), "cell")
+        located = homes.join(materialize(exact), "vec_id").join(routes, "query_id")
+        places = F.array_position("route", F.col("cell"))
+        n_cells = math.ceil(located.agg(F.percentile(places, share)).first()[0] or len(self.cells))
+        log.info("Queries visit %d of %d cells", n_cells, len(self.cells.centroids))
+        return n_cells
+
+    def _search(
+        self, queries: DataFrame, k: int, n_cells: int, share: float, block_rows: int
+    ) -> DataFrame:
+        route = self.cells.nearest(n_cells, self.rows_per_cell, min_rows=k + 1)
+        routed = materialize(queries.withColumn("cell", route))
+        visits = routed.withColumn("cell", F.explode("cell"))
+        # Only the shards of cells that very many queries visit are sent to several tasks.
+        blocks_per_cell = -(-_count_per_cell(visits, self.cells) // block_rows)
+        n_blocks, n_shards = _of_cell(blocks_per_cell), _of_cell(self.shards_per_cell)
+        first_shard = _of_cell(_starts(self.shards_per_cell))
+        tasks_per_cell = blocks_per_cell * self.shards_per_cell
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            in_cell = (F.col("shard") - first_shard) * n_blocks + F.col("block")
+            numbered = rows.withColumn("task", _of_cell(_starts(tasks_per_cell)) + in_cell)
+            return _evenly(numbered, "task", tasks_per_cell.sum())
+
+        asking = visits.withColumn("block", _part_of_id(n_blocks, salt="block"))
+        asking = asking.withColumn("shard", _each_of(n_shards, first_shard))
+        asked = self.nodes.withColumn("block", _each_of(n_blocks))
+        n_links = self.n_links
         hits = (
-            _one_task_each(asking, n_tasks, task)
-            .groupBy("task", *keys)
-            .cogroup(_one_task_each(asked, n_tasks, task).groupBy("task", *keys))
-            .applyInArrow(search_shard, "query_id long, vec_id long, score double")
+            dealt(asking)
+            .groupBy("task", "dimension")
+            .cogroup(dealt(asked).groupBy("task", "dimension"))
+            .applyInArrow(
+                lambda block, nodes: _search_shard(block, nodes, n_links, k, share),
+                "query_id long, vec_id long, score double",
+            )
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
-    def recall(self, queries: DataFrame, k: int, beam_width: int = 128) -> float | None:
-        """The share of the true ``k`` nearest that a search finds; None if there are none."""
-        found = self.search(queries, k, beam_width).selectExpr("query_id", "vec_id", "1 AS n")
-        exact = self.search(queries, k, beam_width=None)
-        compared = exact.join(found, ["query_id", "vec_id"], "left")
-        return compared.agg(F.avg(F.zeroifnull("n"))).first()[0]
-
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = 10_000, n_links: int = 16, beam_width: int = 80
+    vectors: DataFrame,
+    shard_rows: int = 4000,
+    n_links: int = 16,
+    beam_width: int = 48,
+    max_sample_values: int = 2**24,
 ) -> VectorIndex:
     """Index every row of ``vec_id`` and ``embedding``; other columns are ignored.
 
     Rows take no part if their id or vector is null, or if the vector is empty, is zero or holds a
     null or non-finite component. Of rows that share an id, the one with the lexicographically
-    smallest vector counts. An empty table gives an empty index. Larger shards take longer to build,
-    and leave each query fewer graphs to search.
+    smallest vector counts. An empty table gives an empty index.
+
+    A shard has about ``shard_rows`` rows at most. The cells are fitted on a sample of 64 vectors
+    for each, which has ``max_sample_values`` components at most; beyond that the cells just grow.
     """
     if n_links < 2 or min(shard_rows, beam_width) < 1:
         raise ValueError("a node needs two links, a shard a row and a beam a node")
     vectors = _usable(vectors)
-    n_shards = _n_parts(vectors, shard_rows)
-
-    def build_shard(rows: pa.Table) -> pa.Table:
-        return _build_shard(rows, n_links, beam_width)
-
-    sharded = _one_task_each(vectors, n_shards, _part_of_id(n_shards, salt="shard").alias("shard"))
-    nodes = sharded.groupBy("shard", "dimension").applyInArrow(build_shard, INDEX_SCHEMA)
-    return VectorIndex(materialize(nodes), n_shards, n_links)
+    cells = Cells.fit(vectors, math.ceil(shard_rows / 2), max_sample_values)
+    placed = materialize(vectors.withColumn("cell", cells.nearest(1)[0]))
+    rows_per_cell = _count_per_cell(placed, cells)
+    shards_per_cell = -(-rows_per_cell // shard_rows)
+
+    in_cell = _part_of_id(_of_cell(shards_per_cell), salt="shard")
+    sharded = placed.withColumn("shard", _of_cell(_starts(shards_per_cell)) + in_cell)
+    nodes = (
+        _evenly(sharded, "shard", shards_per_cell.sum())
+        .groupBy("shard", "dimension")
+        .applyInArrow(lambda rows: _build_shard(rows, n_links, beam_width), INDEX_SCHEMA)
+    )
+    return VectorIndex(materialize(nodes), cells, rows_per_cell, shards_per_cell, n_links)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimension")
-    )
+    """A stored table of one ``embedding`` per ``vec_id``, with its ``dimension``."""
     are_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     is_not_zero = F.exists("embedding", lambda x: x != 0)
-    return rows.where(rows["vec_id"].isNotNull() & are_finite & is_not_zero)
+    rows = vectors.where(F.isnotnull("vec_id") & are_finite & is_not_zero)
+    per_id = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    smallest = per_id.agg(F.min("embedding").alias("embedding"))
+    return materialize(smallest.withColumn("dimension", F.size("embedding")))
 
 
-def _n_parts(rows: DataFrame, rows_per_part: int) -> int:
-    return max(math.ceil(rows.count() / rows_per_part), 1)
+def _count_per_cell(rows: DataFrame, cells: Cells) -> np.ndarray:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(len(cells))])
 
 
-def _part_of_id(n_parts: int, salt: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(salt), "vec_id"), F.lit(n_parts)).cast("int")
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
 
 
-def _each_part(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _of_cell(values: np.ndarray) -> Column:
+    return F.get(constant_array(values.tolist(), "int"), F.col("cell").cast("int"))
 
 
-def _one_task_each(rows: DataFrame, n_parts: int, part: Column) -> DataFrame:
-    """Add ``part`` and deal the parts out evenly. By their bytes Spark would merge them."""
-    rows = rows.select("*", part)
-    n_tasks = min(n_parts, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionById(n_tasks, rows.columns[-1])
+def _part_of_id(n_parts: Column, salt: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(salt), "vec_id"), n_parts).cast("int")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _each_of(count: Column, first: Column | int = 0) -> Column:
+    return F.explode(F.when(count > 0, F.sequence(F.lit(first), first + count - 1)))
 
 
-def _one_vector_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in rising order, and the smallest vector of each."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
-    by_vector = np.lexsort(vectors.T[::-1])
-    ids, firsts = np.unique(ids[by_vector], return_index=True)
-    return ids, vectors[by_vector[firsts]]
+def _evenly(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """Deal the numbered parts out to the tasks in turn. By their bytes Spark would merge them."""
+    spark = rows.sparkSession
+    most_tasks = max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartitionById(int(np.clip(n_parts, 1, most_tasks)), part)
 
 
-def _for_graph(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Scale vectors, all alike or each by itself, so that single precision cannot overflow."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _for_graph(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in single precision, at magnitudes whose products neither overflow nor vanish."""
+    magnitudes = np.abs(vectors).max(axis=1, keepdims=True)
+    logs, limit = np.log(magnitudes), math.log(MAGNITUDE_RANGE)
+    relative = np.exp(np.clip(logs - np.median(logs), -limit, limit))
+    return (vectors / magnitudes * relative).astype(np.float32)
 
 
 def _list_per_node(values: np.ndarray, nodes: np.ndarray) -> pa.ListArray:
@@ -156,7 +219,8 @@ def _list_per_node(values: np.ndarray, nodes: np.ndarray) -> pa.ListArray:
 
 
 def _build_shard(rows: pa.Table, n_links: int, beam_width: int) -> pa.Table:
-    ids, vectors = _one_vector_per_id(rows)
+    rows = rows.sort_by("vec_id")
+    ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
     # Copies would fill each other's slots and cut themselves off, so they share one node.
     distinct, of_row = np.unique(vectors, axis=0, return_inverse=True)
     numbers = np.random.default_rng(0).permutation(len(distinct))
@@ -169,6 +233,7 @@ def _build_shard(rows: pa.Table, n_links: int, beam_width: int) -> pa.Table:
     return pa.table(
         {
             "dimension": pa.repeat(rows["dimension"][0], n_nodes),
+            "cell": pa.repeat(rows["cell"][0], n_nodes),
             "shard": pa.repeat(rows["shard"][0], n_nodes),
             "node": np.arange(n_nodes, dtype=np.int32),
             "vec_ids": _list_per_node(ids, node_of_row),
@@ -190,26 +255,22 @@ def _layers(neighbours: pa.ChunkedArray, n_links: int) -> list[np.ndarray]:
     ]
 
 
-def _search_shard(
-    block: pa.Table, nodes: pa.Table, n_links: int, k: int, beam_width: int | None
-) -> pa.Table:
+def _search_shard(block: pa.Table, nodes: pa.Table, n_links: int, k: int, share: float) -> pa.Table:
     if not len(block) or not len(nodes):
         return _HITS.empty_table()
-    nodes = nodes.sort_by("node")
-    vectors, ids_of_node = _matrix(nodes), nodes["vec_ids"].to_pylist()
-    query_ids, queries = _one_vector_per_id(block)
-    if beam_width is None:
-        found = [np.arange(len(nodes))] * len(queries)
-    else:
-        graph = Graph(_for_graph(vectors), _layers(nodes["neighbours"], n_links))
-        found = graph.search(_for_graph(queries, axis=1), max(beam_width, k + 1))
+    block, nodes = block.sort_by("vec_id"), nodes.sort_by("node")
+    vectors, ids_of_node = as_matrix(nodes["embedding"]), nodes["vec_ids"].to_pylist()
+    graph = Graph(_for_graph(vectors), _layers(nodes["neighbours"], n_links))
+    queries = as_matrix(block["embedding"])
+    # One node more than k, since one may hold nothing but the query's own row.
+    n_wanted = min(k + 1, len(vectors))
+    width = _beam_finding(share, graph, vectors, queries, n_wanted)
 
     hits = []
-    for query_id, query, candidates in zip(query_ids.tolist(), queries, found):
-        candidates = candidates[candidates != NO_NODE]
+    found = _candidates(graph, vectors, queries, n_wanted, width)
+    for query_id, query, candidates in zip(block["vec_id"].to_pylist(), queries, found):
         scores = (vectors[candidates] * query).sum(axis=1)
-        # One node more than k, since one may hold nothing but the query's own row.
-        is_near = scores >= np.sort(scores)[-min(k + 1, len(scores))]
+        is_near = scores >= np.sort(scores)[-min(n_wanted, len(scores))]
         nearest = sorted(
             (-score, vec_id)
             for node, score in zip(candidates[is_near], scores[is_near].tolist())
@@ -218,3 +279,33 @@ def _search_shard(
         )
         hits += [(query_id, vec_id, -negated) for negated, vec_id in nearest[:k]]
     return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HITS)))
+
+
+def _beam_finding(
+    share: float, graph: Graph, vectors: np.ndarray, queries: np.ndarray, n_wanted: int
+) -> int:
+    """The first of ever wider beams that finds that share of the true nearest of a few queries."""
+    trial = queries[:: math.ceil(len(queries) / TRIAL_QUERIES_PER_TASK)]
+    exact = list(_candidates(graph, vectors, trial, n_wanted, len(vectors)))
+    width = max(FIRST_BEAM, n_wanted) if share < 1 else len(vectors)
+    while width < len(vectors):
+        found = _candidates(graph, vectors, trial, n_wanted, width)
+        n_true = (min(np.isin(some, true).sum(), n_wanted) for some, true in zip(found, exact))
+        if sum(n_true) >= share * n_wanted * len(trial):
+            break
+        width *= 2
+    return width
+
+
+def _candidates(
+    graph: Graph, vectors: np.ndarray, queries: np.ndarray, n_wanted: int, width: int
+) -> Iterator[np.ndarray]:
+    """The nodes that each query finds. A beam as wide as the graph gives way to scoring it all."""
+    for start in range(0, len(queries), _QUERIES_PER_STEP):
+        some = queries[start : start + _QUERIES_PER_STEP]
+        if width < len(vectors):
+            yield from (nodes[nodes != NO_NODE] for nodes in graph.search(directions(some), width))
+        else:
+            scores = some @ vectors.T
+            least = np.partition(scores, -n_wanted, axis=1)[:, -n_wanted, None]
+            yield from map(np.flatnonzero, scores >= least)

@@ -1,3 +1,4 @@
+import logging
 import math
 
 import numpy as np
@@ -57,16 +58,38 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(found, brute_force(usable, usable, 20))
 
 
-def test_shards_stay_even_under_many_copies_and_ties_go_to_the_smaller_id(spark):
+def test_shards_stay_small_under_many_copies_and_ties_go_to_the_smaller_id(spark):
     rng = np.random.default_rng(1)
     vectors = {n: [3.0] * 8 if n % 3 == 0 else rng.normal(size=8).tolist() for n in range(1500)}
     table = frame(spark, VECTORS, vectors.items())
     index = build_index(table, shard_rows=400)
     sizes = index.nodes.selectExpr("shard", "size(vec_ids) AS n").groupBy("shard").sum("n")
-    assert [300 < size < 450 for _, size in sizes.collect()] == [True] * 4
+    assert max(size for _, size in sizes.collect()) < 450 < index.rows_per_cell.max()
     asking = table.where("vec_id < 12")
-    assert_same_rows(index.search(asking, 20), brute_force(vectors, range(12), 20))
-    assert index.recall(asking, 20) == 1
+    assert_same_rows(index.search(asking, 20, 0.9999), brute_force(vectors, range(12), 20))
+    assert index.recall(asking, 20, 0.9999) == 1
+
+
+@pytest.mark.parametrize("kind", ["many_dimensions", "one_giant", "clusters"])
+def test_the_search_adapts_to_the_data_to_hold_its_recall(spark, caplog, kind):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(10_000, 256) if kind == "many_dimensions" else (6000, 32))
+    if kind == "one_giant":
+        vectors[7] *= 1e25
+    if kind == "clusters":
+        vectors += 3 * rng.normal(size=(60, 32))[rng.integers(0, 60, len(vectors))]
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    index = build_index(table, 300) if kind == "clusters" else build_index(table)
+    with caplog.at_level(logging.INFO, "marketmill.llm.neighbours"):
+        found = index.search(table.where("vec_id % 20 = 0"), 20)
+
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), 20)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    exact = [(20 * n, None, vec_id, None) for n, row in enumerate(nearest) for vec_id in row]
+    assert recall(found, exact) > 0.93
+    n_visited, n_cells = caplog.records[-1].args
+    assert kind != "clusters" or n_visited < n_cells / 8
 
 
 def test_an_empty_table_gives_an_empty_index(spark):
