@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.functions.text import count_line_feeds
 from marketmill.llm.frames import per_row, text_or_empty, with_fields
 from marketmill.llm.seen_lines import LINE_HASH, SeenLines
 from marketmill.operators.joins import salted_join
@@ -81,10 +82,9 @@ def _without_lines(docs: DataFrame, lost: DataFrame) -> DataFrame:
     text = F.col("row.text").cast("string")
     affected = F.when(F.isnotnull("lost"), text.cast("binary"))
     cut = per_row(_cut, "kept binary, n_dropped bigint", affected, "lost")
-    n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     changed = F.struct(
         F.coalesce(F.col("cut.kept").cast("string"), text).alias("text"),
-        (F.zeroifnull(n_breaks) + 1).cast("bigint").alias("n_lines"),
+        (F.zeroifnull(count_line_feeds(text)) + 1).cast("bigint").alias("n_lines"),
         F.col("cut.n_dropped"),
     )
     return with_fields(joined.withColumn("cut", cut), changed, kept=F.col("row"))

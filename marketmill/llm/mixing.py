@@ -79,7 +79,8 @@ def count_repetitions(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Null is a source like any other. A null text has no words, and a source without words has
     target 0 and gives no copies. Rows equal in id, source and text are drawn together. If the caps
     cannot hold the budget, each weighted source is taken up to its cap. An empty table stays empty,
-    and other columns are kept unless they are called ``source_size``, ``target`` or ``n_copies``.
+    and other columns are kept unless they are called ``source_size``, ``target`` or ``n_copies``. A
+    very long text is counted and taken whole, like any other.
     """
     draw = F.xxhash64(F.lit(mixture.seed).cast("long"), "doc_id", text_or_empty())
     lots = materialize(

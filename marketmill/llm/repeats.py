@@ -65,7 +65,8 @@ def remove_repeats(
 
     A null text is empty. Rows that share an id are one document, with the greatest of their texts.
     Rows without an id have no place in the order: they come back whole and cost no other document
-    anything. Other columns are ignored, and an empty table gives no rows.
+    anything. A very long text is searched whole, and must fit into one task. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not anchors.WORD_BYTES <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from {anchors.WORD_BYTES} to {MAX_WINDOW_BYTES}")

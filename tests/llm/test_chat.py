@@ -1,17 +1,18 @@
 """All chat turns in these tests are made up for them."""
 
 import hashlib
+import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from marketmill.llm.chat import TURN_END, TURN_START, audit_chatml, chatml, format_conversations
-from marketmill.llm.queries import CONVERSATIONS
+from marketmill.llm.queries import CONVERSATIONS, chat_round_trip
 from marketmill.llm.template import Compiler, Escaper, compile_template
 from marketmill.llm.template_syntax import Constant, Name, Output, TemplateError, parse
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support.frames import assert_same_rows, frame, largest_share, tuples
+from tests.support.frames import assert_same_rows, frame, input_rows, largest_share, tuples
 
 MESSAGES = [("user", " Hi "), ("assistant", "Hello"), ("user", "Bye")]
 
@@ -26,7 +27,9 @@ def expected_digests(rows):
         listed = "".join(f"{role}\n{text}\n" for role, text in pairs)
         loss = "".join(text for role, text in pairs if role == "assistant")
         of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, loss))
-        yield conv_id, len(pairs), of_turns, len(loss), of_loss, len(chatml().render(pairs)[0])
+        plain = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in pairs)
+        n_escapes = len(re.findall(r"<\\*\|", listed))
+        yield conv_id, len(pairs), of_turns, len(loss), of_loss, len(plain) + n_escapes
 
 
 def per_message(body, **settings):
@@ -127,3 +130,8 @@ def test_a_very_long_conversation_is_rendered_in_parts(spark, tiny_groups, as_on
 
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_chatml(format_conversations(frame(spark, CONVERSATIONS, []), chatml())).isEmpty()
+
+
+def test_all_sample_conversations_read_back_exactly(spark, data_dir):
+    rows = [tuple(row.values()) for row in input_rows(data_dir, "conversations")]
+    assert_same_rows(chat_round_trip(spark, data_dir), expected_digests(rows))

@@ -13,6 +13,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     # The address is made up, and the text with bars is deliberately corrupted.
     rows += [(100, f"{prose(100, 80)} me@mail.example"), (101, " | ".join(prose(101, 80).split()))]
     rows += [(102, None, None, None), (103, rows[5][1] + " more"), rows[6], (None, prose(104, 70))]
+    rows[89] = (89, prose(89, 150_000), "xx", "c")
     docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.length("text")))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -38,6 +39,21 @@ def test_a_stage_takes_odd_rows_that_an_earlier_one_would_have_dropped(spark, na
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, "").count() == n_rows
 
 
+def test_the_mix_takes_odd_rows_and_repeats_none_more_than_twice(spark):
+    rows = [(0, None, None, None), (1, ""), (2, prose(2, 30)), (2, prose(2, 30))]
+    docs = with_clashing_columns(documents(spark, [*rows, (None, prose(3, 30))]))
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    given, taken = (Counter(table.collect()) for table in (docs, mixed))
+    assert mixed.columns == docs.columns and taken <= given + given
+    assert 4 <= sum(n for row, n in taken.items() if row.text) <= 5
+
+
+def test_the_longest_of_rows_that_share_an_id_stays(spark):
+    rows = [(1, prose(1, 30)), (1, prose(2, 40)), (1, None)]
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, rows), "")
+    assert [row.text for row in kept.collect()] == [rows[1][1]]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
