@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of the documents, extra ones included, and an empty table passes through
 all of them. Null texts go in the first stage and repeated rows in the second; a null language,
-source or id is no reason to drop a document.
+source or id is no reason to drop a document. Nor is its length: every stage takes a very long text
+whole, and only the last cuts it, into pieces.
 """
 
 from __future__ import annotations
