@@ -154,7 +154,7 @@ def test_the_estimate_of_its_source_decides_about_a_text(spark):
         return " ".join("#" * (rng.random() < tagged) + word for word in words)
 
     # In one source capitals and tags rise together, and the other has hardly any tags.
-    rates = np.linspace(0.1, 1, 400)
+    rates = np.linspace(0.1, 1, 400).tolist()
     rows = [(n, styled(n, rate, rate), "xx", "social") for n, rate in enumerate(rates)]
     rows += [(n, styled(n, rate, 0.001), "xx", "books") for n, rate in enumerate(rates, 400)]
     tagged, out_of_step = styled(800, 0.9, 0.9), styled(802, 0.9, 0.2)
