@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. ``lit`` would make one call to the JVM for each element."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def is_any_of(value: Column, choices: Sequence) -> Column:
+    """``isin``, as a tree of equalities.
+
+    Parquet holds only the least and greatest value of a long list against its statistics, which
+    rules out little. Equalities are each checked by themselves.
+    """
+    if half := len(choices) // 2:
+        return is_any_of(value, choices[:half]) | is_any_of(value, choices[half:])
+    return value == choices[0] if choices else F.lit(False)

@@ -13,11 +13,9 @@ from marketmill import filesystem
 from marketmill.operators.joins import salted_join
 from marketmill.runtime import constant_rows, estimated_bytes, shuffle_partitions
 from marketmill.sources.bucketed import Buckets
-from marketmill.sources.merged import count_buckets
+from marketmill.sources.merged import MAX_LISTED_KEYS, count_buckets
 from marketmill.sources.output import OutputFolder
 
-# Up to this many keys are handed to the scan as a list.
-MAX_LISTED_KEYS = 256
 BUCKET_BYTES = 2**28
 
 _LOAD, _BUCKETS_MARKER = "load", "_BUCKETS-"

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmill import filesystem
+from marketmill.functions.arrays import is_any_of
+from marketmill.operators.joins import salted_join
 from marketmill.operators.latest import latest
 from marketmill.runtime import materialize
 from marketmill.sources.output import OutputFolder
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 PART = "_part"
 BUCKETS_SETTING = "spark.marketmill.tableBuckets"
 DEFAULT_BUCKETS = 8
+# Up to this many keys are handed to a scan as a list.
+MAX_LISTED_KEYS = 256
 
 _BUCKETS_MARKER = "_BUCKETS-"
 
@@ -81,6 +85,18 @@ class MergedTable:
         parts = [part for (part,) in keys.select(self.partition).distinct().collect()]
         return self._read().where(F.col(PART).isin(parts)).drop(PART)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose first key column has one of the values that it has in ``keys``.
+
+        A few values go to the scan as a list, which skips most of the sorted files by them.
+        """
+        name, nearby = self.key[0], self.read_partitions_of(keys)
+        values = keys.select(name).distinct()
+        listed = [value for (value,) in values.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) > MAX_LISTED_KEYS:
+            return salted_join(nearby, values, name, "left_semi").select(*nearby.columns)
+        return nearby.where(is_any_of(F.col(name), listed))
+
     def replace(self, rows: DataFrame) -> None:
         """Start the table anew."""
         self.output.replace_table(self.name, self._placed(rows).limit(0), partition_by=[PART])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,18 @@ from marketmill.plans.funding import documents
 from marketmill.plans.funding.crawl import FETCH_ORDER, is_document, stored_fetches
 from marketmill.plans.funding.extraction import document_links
 from marketmill.plans.funding.upkeep import funding_table
-from marketmill.runtime import concurrently, materialize
+from marketmill.runtime import concurrently, materialize, materialize_and_count
 from marketmill.sources.merged import MergedTable
+from marketmill.sources.versions import IS_DELETED, VersionedTable
 from marketmill.streaming.batches import StreamJob
 
 _VERSION = "fetch_id bigint, fetched_at timestamp_ntz"
 _YEAR = ["currency_code", "funded_year"]
 _TOTALS = (
     "currency_code string, funded_year int, n_rounds bigint, n_companies bigint,"
-    " total_amount decimal(28,2), largest_amount decimal(18,2)"
+    " total_amount decimal(28,2), largest_amount decimal(18,2), _n_amounts bigint"
 )
+_SUMS = ("n_rounds", "n_companies", "total_amount", "_n_amounts")
 
 
 class FundingTotals(StreamJob):
@@ -30,9 +32,10 @@ class FundingTotals(StreamJob):
 
     ``document_versions`` names the fetch that each document's rounds come from, so an older fetch
     that arrives late is not even parsed. What a current document loses stands in
-    ``rejected_fetches`` until a newer fetch replaces it. A company lies in one bucket of the
-    funding table, so the totals are sums of subtotals per bucket, and a batch reads only the
-    buckets that it changes.
+    ``rejected_fetches`` until a newer fetch replaces it.
+
+    A batch reads only the stored rounds that it replaces, and applies the difference to the totals.
+    The other rounds are read only when the largest amount of some year has left.
     """
 
     name = "funding_totals"
@@ -50,14 +53,12 @@ class FundingTotals(StreamJob):
         return self.bucketed_table("rejected_fetches", schema, "json_url")
 
     @property
-    def subtotals(self) -> MergedTable:
-        """The totals of each bucket of the funding table."""
-        schema = f"bucket int, {_TOTALS}"
-        return MergedTable(self.output, "funding_subtotals", schema, ["bucket"], F.lit(0))
+    def _totals(self) -> VersionedTable:
+        return VersionedTable(self.output.spark, self.output.path_of("funding_totals"), _YEAR)
 
     def totals(self) -> DataFrame:
         """Rounds, companies, total and largest amount per currency and year."""
-        return self.output.read_or_empty("funding_totals", _TOTALS)
+        return self._totals.read(_TOTALS).drop("_n_amounts")
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
         fetched = stored_fetches(fetches.where(is_document(F.col("url"))))
@@ -78,36 +79,65 @@ class FundingTotals(StreamJob):
         if batch_id == 0:
             return newest
         version = F.struct(*FETCH_ORDER)
-        known = self.versions.read_partitions_of(batch).select("json_url", version.alias("known"))
+        known = self.versions.rows_of(batch).select("json_url", version.alias("known"))
         # An equal version passes too: it is this very batch, being repeated after a stop.
         is_current = F.isnull("known") | (version >= F.col("known"))
         return newest.join(known, "json_url", "left").where(is_current).drop("known")
 
     def _replace_rounds(self, parsed: DataFrame, batch_id: int) -> None:
         table, urls = funding_table(self.output), parsed.select("json_url")
-        table.upsert(documents.typed_rounds(parsed), keys=urls)
+        new = materialize(documents.typed_rounds(parsed))
+        # The difference can only be told while the table is unchanged. So the totals go first, and
+        # a batch that is repeated after a stop keeps those that it has stored.
+        if self._totals.last_version() <= batch_id:
+            self._totals.append(self._next_totals(table, urls, new, batch_id), batch_id + 1)
+        table.upsert(new, keys=urls)
+
+    def _next_totals(
+        self, table: MergedTable, urls: DataFrame, new: DataFrame, batch_id: int
+    ) -> DataFrame:
         # The first batch also counts what a batch job may have stored in the table before.
-        self._recount(table, urls if batch_id else urls.union(table.read().select("json_url")))
+        so_far = self._totals.read(_TOTALS) if batch_id else _totals_of(table.read())
+        parts = {"old": so_far, "new": _totals_of(new), "gone": _totals_of(table.rows_of(urls))}
+        labelled = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
+        part, largest = F.col("part"), F.col("largest_amount")
+        sign = F.when(part == "gone", -1).otherwise(1)
+        # Of equal amounts one that arrives outweighs one that goes, and that one the old total.
+        top = F.max(F.struct(largest, F.array_position(F.lit(["old", "gone", "new"]), part), part))
+        sums = (F.sum(sign * F.col(name)).alias(name) for name in _SUMS)
+        years = reduce(DataFrame.unionByName, labelled).groupBy(*_YEAR).agg(*sums, top.alias("top"))
+
+        is_unknown = (F.col("top.part") == "gone") & (F.col("_n_amounts") > 0)
+        years, n_unknown = materialize_and_count(years, is_unknown)
+        years = years.withColumn("largest_amount", F.col("top.largest_amount"))
+        if n_unknown:
+            rounds = table.read().join(urls, "json_url", "left_anti").unionByName(new)
+            recounted = _totals_of(rounds).select(*_YEAR, largest)
+            years = years.drop(largest).join(recounted, _YEAR, "left")
+        has_amounts = F.col("_n_amounts") > 0
+        return years.select(
+            *_YEAR,
+            "n_rounds",
+            "n_companies",
+            F.when(has_amounts, F.col("total_amount")).cast("decimal(28,2)").alias("total_amount"),
+            F.when(has_amounts, largest).alias("largest_amount"),
+            "_n_amounts",
+            (F.col("n_rounds") == 0).alias(IS_DELETED),
+        )
 
-    def _recount(self, table: MergedTable, urls: DataFrame) -> None:
-        bucket = table.partition.alias("bucket")
-        changed = table.read_partitions_of(urls).dropna(subset=_YEAR)
-        subtotals = changed.groupBy(bucket, *_YEAR).agg(
+
+def _totals_of(rounds: DataFrame) -> DataFrame:
+    return (
+        rounds.dropna(subset=_YEAR)
+        .groupBy(*_YEAR)
+        .agg(
             F.count("*").alias("n_rounds"),
             F.count_distinct("json_url").alias("n_companies"),
             F.sum("amount").alias("total_amount"),
             F.max("amount").alias("largest_amount"),
+            F.count("amount").alias("_n_amounts"),
         )
-        self.subtotals.upsert(subtotals, keys=urls.select(bucket))
-
-        years = self.subtotals.read().groupBy(*_YEAR)
-        totals = years.agg(
-            F.sum("n_rounds").alias("n_rounds"),
-            F.sum("n_companies").alias("n_companies"),
-            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
-            F.max("largest_amount").alias("largest_amount"),
-        )
-        self.output.replace_table("funding_totals", totals)
+    )
 
 
 class LinkResolution(StreamJob):

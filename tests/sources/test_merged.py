@@ -8,7 +8,7 @@ from marketmill import filesystem
 from marketmill.sources import versions
 from marketmill.sources.merged import BUCKETS_SETTING, MergedTable, hash_bucket
 from marketmill.streaming.batches import BatchLog
-from tests.support.frames import assert_same_rows, frame, setting
+from tests.support.frames import assert_same_rows, frame, scanned, setting
 
 SCHEMA = "k int, version int, x string"
 STORED = [(1, 1, "a"), (2, 5, "b"), (11, 1, "c"), (21, 1, "d")]
@@ -100,6 +100,27 @@ def test_a_log_is_compacted_and_a_repeated_batch_counts_once(spark, output, earl
     assert len(list(Path(output.path).rglob("slot=*"))) == 3
 
 
+def test_a_version_whose_folders_were_reused_cannot_be_read(spark, output, early_compaction):
+    table = versions.VersionedTable(spark, output.path_of("log"))
+    newest = versions.FAN_IN + 1
+    for version in range(1, newest + 1):
+        table.append(spark.range(version, version + 1), version)
+    assert_same_rows(table.read(through=newest - 1), [(n,) for n in range(1, newest)])
+    for version in (1, newest + 1):
+        with pytest.raises(LookupError, match=f"version {version}"):
+            table.read(through=version)
+
+
+def test_a_few_keys_are_read_without_the_rest_of_their_buckets(spark, output):
+    table = MergedTable(output, "large", "id bigint", ["id"], hash_bucket(output, "id"))
+    with setting(spark, {"spark.sql.files.maxRecordsPerFile": 500}):
+        table.upsert(spark.range(80_000))
+    wanted = spark.range(12).union(spark.range(79_988, 80_000))
+    assert_same_rows(table.rows_of(wanted), wanted)
+    assert scanned(table.rows_of(wanted), "numOutputRows") < 80_000 / 4
+    assert_same_rows(table.rows_of(spark.range(79_000, 81_000)), spark.range(79_000, 80_000))
+
+
 def test_a_table_keeps_the_number_of_buckets_that_it_was_started_with(spark, output):
     for version, buckets in enumerate((3, 5)):
         with setting(spark, {BUCKETS_SETTING: buckets}):

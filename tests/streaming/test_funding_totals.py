@@ -1,8 +1,15 @@
+import datetime
+import json
+
+from marketmill.plans.funding.documents import COMPANY_KEYS, ROUND_KEYS
 from marketmill.plans.funding.upkeep import store_funding_table
 from marketmill.sources.catalog import read_table
+from marketmill.sources.merged import MergedTable
 from marketmill.streaming.funding import FundingTotals
 from tests.support import funding_model
-from tests.support.frames import assert_same_rows, input_rows
+from tests.support.frames import assert_same_rows, input_rows, write_table
+
+FETCHED_AT = datetime.datetime(2012, 2, 1)
 
 
 def test_the_stream_can_take_over_a_table_of_the_batch_job(spark, odd_dir, output, tmp_path):
@@ -12,3 +19,28 @@ def test_the_stream_can_take_over_a_table_of_the_batch_job(spark, odd_dir, outpu
 
     totals = FundingTotals(output).catch_up(f"{tmp_path}/inbox").totals()
     assert_same_rows(totals, funding_model.yearly_totals(input_rows(odd_dir, "crawl_pages")))
+
+
+def test_the_whole_table_is_read_only_when_a_largest_amount_leaves(output, tmp_path, monkeypatch):
+    fetches, whole_reads, read = [], [], MergedTable.read
+    monkeypatch.setattr(MergedTable, "read", lambda table: whole_reads.append(table) or read(table))
+
+    def arrive(**rounds_by_company):
+        new = []
+        for company, amounts in rounds_by_company.items():
+            filled = ({"raised_amount": amount, "funded_year": year} for year, amount in amounts)
+            blank = dict.fromkeys(ROUND_KEYS) | {"raised_currency_code": "USD"}
+            lists = {"offices": [], "funding_rounds": [blank | values for values in filled]}
+            text = json.dumps(dict.fromkeys(COMPANY_KEYS, company) | lists)
+            new.append((len(fetches + new), f"{company}.js", text, None, FETCHED_AT))
+        write_table(tmp_path / "inbox", "crawl_pages", new, f"part-{len(fetches)}")
+        fetches.extend(new)
+        whole_reads.clear()
+        totals = FundingTotals(output).catch_up(f"{tmp_path}/inbox").totals()
+        expected = list(funding_model.yearly_totals(input_rows(tmp_path / "inbox", "crawl_pages")))
+        assert_same_rows(totals, expected)
+        return len(expected), len(whole_reads)
+
+    arrive(a=[(2010, 9), (2011, 5)], b=[(2010, 3), (2011, None)], c=[(2009, 1)])
+    assert arrive(a=[(2010, 9), (2010, 2)], c=[]) == (2, 0)
+    assert arrive(a=[(2010, 1)]) == (2, 1)
