@@ -93,7 +93,7 @@ def _quantised(rows: DataFrame, scale: int) -> DataFrame:
 def _search(
     rows: DataFrame, n_shards: int, anchors: DataFrame, k: int, find: Callable
 ) -> DataFrame:
-    """The ``k`` best of what ``find`` gives in all shards, per anchor and positive, with ``rank``."""
+    """The ``k`` best of what ``find`` gives in all shards, ranked per anchor and positive."""
     members = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
     visits = anchors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     both = members.withColumn("is_anchor", F.lit(False)).unionByName(
@@ -159,8 +159,8 @@ class _Shard:
         """The best rows of other labels in the window of each positive, from one reading."""
         self.lists = self.lists or SortedLists(self.vectors)
         (least, most), positives = percents, anchor["positives"]
-        scores = (positive["score"] for positive in positives)
-        windows = [ScoreWindow(-(-least * score // 100), most * score // 100, k) for score in scores]
+        hundredths = ((least * one["score"], most * one["score"]) for one in positives)
+        windows = [ScoreWindow((low + 99) // 100, high // 100, k) for low, high in hundredths]
         is_other = self.labels != self.label_codes.get(anchor["label"], -1)
         self.lists.fill(windows, self._fitted(anchor), is_other)
         for window, one in zip(windows, positives):

@@ -184,12 +184,12 @@ def whitening_report(vectors: DataFrame) -> DataFrame:
     fitted = whitening.fit_whitening(vectors, N_COMPONENTS)
     rows = whitening.whiten(vectors.select("vec_id", "embedding"), fitted).dropna(subset="whitened")
     entries = vectors.where(fitted.applies_to("embedding")).select(F.posexplode("embedding"))
-    per_dimension = entries.groupBy("pos").agg(F.try_sum("col"))
-    totals = (total for _, total in sorted(per_dimension.collect()))
-    sums, n = constant_array(totals, per_dimension.dtypes[1][1]), F.lit(fitted.n_rows).cast("bigint")
+    per_dimension = entries.groupBy("pos").agg(F.try_sum("col").alias("total"))
+    kind = per_dimension.schema["total"].dataType.simpleString()
+    sums = constant_array((row.total for row in sorted(per_dimension.collect())), kind)
 
+    n, zero = F.lit(fitted.n_rows).cast("bigint"), F.lit(0).cast(kind)
     gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
-    zero = F.lit(0).cast(per_dimension.dtypes[1][1])
     deviation = F.aggregate(gaps, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     coordinates = with_columns_once(rows, deviation=deviation).select(
         "vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")

@@ -67,7 +67,8 @@ def test_odd_rows_give_the_result_of_brute_force(spark, shard_values):
     rows += [(300, 1, None), (310, None, [0.1] * 5), (320, 1, [0.1, None]), (330, 1, [math.nan])]
     rows += [(340, 2, [-math.inf]), (350, 0, [0.0] * 5), (360, 1, []), (370, 2, [0.02, 0.03])]
     rows += [(380, 7, [0.1] * 5), (390, 8, [0.1] * 6), (391, 8, [-0.1] * 6), (None, 1, [0.1] * 5)]
-    rows += [(400, 5, [9e6]), (401, 5, [9e6 - 1]), (402, 6, [8e6 + 0.01]), (410, 1, [1e30]), rows[0]]
+    rows += [(400, 5, [9e6]), (401, 5, [9e6 - 1]), (402, 6, [8e6 + 0.01]), (410, 1, [1e30])]
+    rows += rows[:3]
     table = with_clashing_columns(frame(spark, EMBEDDINGS, rows))
     found = mine_hard_negatives(table, table.where("vec_id % 10 = 0"), shard_values=shard_values)
     assert_same_rows(found, brute_force(rows, range(-40, 500, 10)))

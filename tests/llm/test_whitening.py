@@ -83,7 +83,8 @@ def test_unusable_vectors_get_null_and_other_columns_stay(spark):
     found = list(by_id(whiten(rows, fitted), "vec_id").values())
     assert fitted.n_rows == len(square)
     assert [row["whitened"] for row in found[: len(odd)]] == [None] * len(odd)
-    assert [math.hypot(*row["whitened"]) ** 2 for row in found[len(odd) :]] == pytest.approx([2] * 8)
+    lengths = [math.hypot(*row["whitened"]) for row in found[len(odd) :]]
+    assert lengths == pytest.approx([math.sqrt(2)] * len(square))
     assert {row[name] for row in found for name in ("width", "count", "new")} == {"theirs"}
 
 
