@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         check_inputs_are_outside_output(options)
         options.run(spark or build_session(), options)
-    except (ValueError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"marketmill: {error}", file=sys.stderr)
         return 1
     return 0

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system in which a path lies, such as file, hdfs or s3a."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme()
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries below a folder whose path from there matches a glob pattern."""
     literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)

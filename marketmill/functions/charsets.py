@@ -58,6 +58,16 @@ class Charset:
         except UnicodeDecodeError:
             return None
 
+    def decoded(self, data: Column) -> Column:
+        """:meth:`try_decode` for whole files that are not null, less their byte order marks."""
+
+        @F.arrow_udf("string")
+        def decode_all(column: pa.Array) -> pa.Array:
+            contents = (file.as_py().removeprefix(self.byte_order_mark) for file in column)
+            return pa.array(map(self.try_decode, contents), pa.string())
+
+        return decode_all(data)
+
     def encoded(self, text: Column) -> Column:
         """:meth:`encode` for texts that are not null: their ``data`` and ``n_replaced``."""
 

@@ -117,7 +117,7 @@ class Slices:
             yield nodes
 
     def _table(self, spark: SparkSession, rows: Iterator, schema: str, last: DataType) -> DataFrame:
-        """A table to broadcast, with its last column given as JSON. All but tiny ones are stored."""
+        """A table to broadcast, whose last column comes as JSON. All but tiny ones are stored."""
         table = constant_rows(spark, rows, schema)
         table = table.withColumn(table.columns[-1], F.from_json(table[-1], last, _EXACT_JSON))
         is_tiny = sum(map(len, self.cuts.values())) < FAN_OUT

@@ -32,7 +32,8 @@ LOOK_AHEAD_BYTES = 2**16
 MAX_READ_BYTES = 2**24
 
 _LISTED = "path string, size bigint, modified_millis bigint"
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Hadoop's names of the file systems that Arrow has too, with Arrow's names.
+_SCHEMES = {"s3a": "s3"} | {name: name for name in ("file", "hdfs", "s3", "gs", "abfs", "abfss")}
 _WILDCARD = re.compile(r"[*?\[{]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
 # Arrow has one kind of error for both, and tells bad data from a failing store only in its text.
@@ -43,6 +44,11 @@ class DamagedFileError(ValueError):
     """A compressed file does not unpack."""
 
 
+def can_open(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in one of the file systems that this module reaches."""
+    return filesystem.scheme_of(spark, path) in _SCHEMES
+
+
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path``, ``size`` and ``modified`` time of the files at a path or glob pattern.
 
@@ -98,7 +104,7 @@ def _spelled_out(pattern: str) -> list[str]:
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+    return fs.FileSystem.from_uri(f"{_SCHEMES[scheme]}:{quote(rest, '/:@')}")
 
 
 class LineCursor:

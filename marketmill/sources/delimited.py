@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions import encodings
@@ -11,11 +11,14 @@ from marketmill.functions.delimited import Dialect
 from marketmill.operators.ordering import ordered
 from marketmill.operators.records import DIALECT_COLUMNS
 from marketmill.runtime import materialize
-from marketmill.sources.byte_ranges import list_files
+from marketmill.sources.byte_ranges import can_open, list_files
 from marketmill.sources.file_parts import read_in_parts
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# The endings of compressed files that are not unpacked here, and must not be taken for text.
+_OTHER_CODECS = r"\.(?:lz4|lzo|snappy|xz|zip)\z"
+
 
 def read_csv(
     spark: SparkSession,
@@ -81,28 +84,56 @@ def read_files(
     """The files at a path or glob pattern as a table of files, with ``path`` and ``received_at``.
 
     ``file_id`` is a hash of the path, so it stays the same when more files arrive. Files that end
-    in .gz, .deflate, .bz2 or .zst are unpacked. The ``encoding`` may be any that Python knows,
-    and one byte order mark of it is dropped. A file with bytes that are invalid in it or do not
-    unpack has the fault ``undecodable``. Names that start with a dot or an underscore are kept for
-    bookkeeping: the former are left out, as are empty markers like _SUCCESS, and the others have
-    the fault ``hidden``.
+    in .gz, .deflate, .bz2 or .zst are unpacked, and other packed ones have the fault
+    ``unknown_codec``. The ``encoding`` may be any that Python knows, and one byte order mark of it
+    is dropped. A file with bytes that are invalid in it or do not unpack has the fault
+    ``undecodable``. Names that start with a dot or an underscore are kept for bookkeeping: the
+    former are left out, as are empty markers like _SUCCESS, and the rest have the fault ``hidden``.
 
     A file of over ``whole_file_bytes`` comes as several parts, in order, which many tasks read in
     place unless it is compressed. That changes neither its records nor their numbers, its faults or
     its audit. No text is shuffled or stored, so the files must stay until the result is used.
+
+    All this takes a file system that Arrow can open; see :mod:`~marketmill.sources.byte_ranges`. In
+    any other, Spark lists the files, passes over the empty and hidden ones, and reads each whole.
     """
+    charset = Charset.named(encoding)
+    if can_open(spark, folder):
+        listed = _listed(spark, folder)
+        files = read_in_parts(listed, dialect, charset, skip_lines, whole_file_bytes)
+    else:
+        files = _read_by_spark(spark, folder, charset).withColumn("skip_lines", F.lit(skip_lines))
+    return files.withColumns(dict(zip(DIALECT_COLUMNS, dialect.columns())))
+
+
+def _described(path: str, time: str) -> list[Column]:
+    return [
+        F.xxhash64(path).alias("file_id"),
+        F.col(path).alias("path"),
+        F.col(time).cast("timestamp_ntz").alias("received_at"),
+    ]
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     is_marker = name.startswith(".") | (name.startswith("_") & (F.col("size") == 0))
+    fault = F.when(name.startswith("_"), "hidden").when(name.rlike(_OTHER_CODECS), "unknown_codec")
     files = list_files(spark, folder).where(~is_marker)
-    described = files.select(
-        F.xxhash64("path").alias("file_id"),
-        "path",
-        F.col("modified").cast("timestamp_ntz").alias("received_at"),
-        "size",
-        F.when(name.startswith("_"), "hidden").alias("fault"),
+    return files.select(*_described("path", "modified"), "size", fault.alias("fault"))
+
+
+def _read_by_spark(spark: SparkSession, folder: str, charset: Charset) -> DataFrame:
+    files = spark.read.text(folder, wholetext=True).select(
+        *_described("_metadata.file_path", "_metadata.file_modification_time"),
+        charset.decoded(F.col("value").cast("binary")).alias("body"),
+    )
+    return files.withColumns(
+        {
+            "fault": F.when(F.isnull("body"), "undecodable"),
+            "records_before": F.lit(None).cast("int"),
+            "first_record": F.lit(None).cast("string"),
+        }
     )
-    parts = read_in_parts(described, dialect, Charset.named(encoding), skip_lines, whole_file_bytes)
-    return parts.withColumns(dict(zip(DIALECT_COLUMNS, dialect.columns())))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,14 @@ from marketmill.plans.funding.crawl import Directory, following_redirects, lates
 from marketmill.plans.funding.documents import ROUND_KEYS, current_rounds
 from marketmill.sources.catalog import read_table
 from tests.support import funding_model
-from tests.support.frames import assert_same_rows, executed_plan, frame, input_rows, text_of_files, tuples
+from tests.support.frames import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    input_rows,
+    text_of_files,
+    tuples,
+)
 
 SITE = "http://list.example"
 DIRECTORY = Directory(f"{SITE}/index/")

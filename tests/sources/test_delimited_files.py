@@ -235,7 +235,7 @@ def test_a_large_file_is_shared_among_tasks_and_its_text_stays_in_place(
     for result in (file_records(files), handling.convert_files(files, output)):
         above_the_reader, _ = executed_plan(result).split("MapInArrow")
         assert "Exchange" not in above_the_reader
-    _, first_pass = stored_plans
+    _, first_pass, _ = stored_plans
     shuffled = re.search(r"Exchange hashpartitioning\(file_id#\d+L, \d+\).*\n(.*)", first_pass)[1]
     assert not re.search(r"[\[ ](body|lines)#\d+[,\]]", shuffled)
 
@@ -257,3 +257,14 @@ def test_tasks_list_the_files_of_a_glob_pattern(spark, tmp_path):
     assert "a 50%" not in executed_plan(byte_ranges.list_files(spark, f"{tmp_path}/2011"))
     with pytest.raises(FileNotFoundError):
         bodies("2010/*")
+
+
+def test_a_store_that_only_spark_can_open_gives_the_same_records(spark, tmp_path):
+    bodies = {"plain": "ï»¿a,€".encode("cp1252"), "packed.gz": gzip.compress(b"b"), "bad": b"\x81"}
+    folder = folder_of(tmp_path, **bodies)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", tmp_path.as_uri())
+    for path in (folder, "viewfs://store/in/delivered"):
+        records = file_records(delimited.read_files(spark, path, encoding="cp1252"), None, True)
+        expected = [("plain", ["ï»¿a", "€"], None), ("packed.gz", ["b"], None)]
+        expected += [("bad", None, "undecodable")]
+        assert_same_rows(records.select(file_name(), "fields", "status"), expected)
