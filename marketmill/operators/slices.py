@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -64,16 +64,12 @@ class Slices:
         key = F.when(F.isnotnull("_node"), F.struct(*within, *order).cast(self.key_type))
         n_below = F.col("_n_below")
         for nodes in reversed(list(self._levels())):
-            listed = ((number, first, f"[{','.join(cuts)}]") for number, first, cuts in nodes)
-            schema = "_node bigint, _first_child bigint, _cuts string"
-            level = self._table(rows.sparkSession, listed, schema, ArrayType(self.key_type))
-            rows = rows.join(level, F.col(SLICE) == F.col("_node"), "left")
-            rows = rows.withColumns({_KEY: key, "_n_below": F.lit(0)})
+            rows = self._with_node(rows, nodes).withColumns({_KEY: key, "_n_below": F.lit(0)})
             for bit in reversed(range(max(len(cuts) for *_, cuts in nodes).bit_length())):
                 is_above = F.col(_KEY) > F.get("_cuts", n_below + (2**bit - 1))
                 rows = rows.withColumn("_n_below", n_below + F.when(is_above, 2**bit).otherwise(0))
             rows = rows.withColumn(SLICE, F.col("_first_child") + n_below)
-            rows = rows.drop(*level.columns, _KEY, "_n_below")
+            rows = rows.drop("_node", "_first_child", "_cuts", _KEY, "_n_below")
         return rows.withColumn(SLICE, F.zeroifnull(SLICE).cast("int"))
 
     def deal(self, sliced: DataFrame, within: list[str]) -> DataFrame:
@@ -90,6 +86,23 @@ class Slices:
         cuts = self._table(sliced.sparkSession, listed, f"_node int, {name} string", self.key_type)
         return sliced.join(cuts, F.col(SLICE) == F.col("_node"), "left").drop("_node")
 
+    def _with_node(self, rows: DataFrame, nodes: list[tuple[int, int, list[str]]]) -> DataFrame:
+        """Add each row's ``_node`` of a level, or null, with its ``_first_child`` and ``_cuts``."""
+        listed = [(number, first, f"[{','.join(cuts)}]") for number, first, cuts in nodes]
+        cuts_type = ArrayType(self.key_type)
+        if len(listed) > 1:
+            schema = "_node bigint, _first_child bigint, _cuts string"
+            level = self._table(rows.sparkSession, listed, schema, cuts_type)
+            return rows.join(level, F.col(SLICE) == F.col("_node"), "left")
+        ((number, first, cuts),) = listed
+        return rows.withColumns(
+            {
+                "_node": F.when(F.col(SLICE) == number, number),
+                "_first_child": F.when(F.col(SLICE) == number, first),
+                "_cuts": F.from_json(F.lit(cuts), cuts_type, _EXACT_JSON),
+            }
+        )
+
     def _slices(self) -> dict[int, list[tuple[int, str | None]]]:
         """Each group's slices, as their numbers and the cuts before them."""
         slices, first = {}, 1
@@ -116,7 +129,7 @@ class Slices:
             children = parents
             yield nodes
 
-    def _table(self, spark: SparkSession, rows: Iterator, schema: str, last: DataType) -> DataFrame:
+    def _table(self, spark: SparkSession, rows: Iterable, schema: str, last: DataType) -> DataFrame:
         """A table to broadcast, whose last column comes as JSON. All but tiny ones are stored."""
         table = constant_rows(spark, rows, schema)
         table = table.withColumn(table.columns[-1], F.from_json(table[-1], last, _EXACT_JSON))
