@@ -15,9 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Parquet shrinks each row group's Bloom filter from this size to what its keys need.
-MAX_BLOOM_FILTER_BYTES = 2**23
-BLOOM_FILTER_SIZES = 14
+# Row groups are kept small enough for their Bloom filters. Parquet chooses each filter from so many
+# sizes, halving from the largest, by the number of keys that it meets.
+FILTERED_ROW_GROUP_BYTES = 2**24
+MAX_BLOOM_FILTER_BYTES = 2**22
+BLOOM_FILTER_SIZES = 10
+FALSE_POSITIVE_RATE = 0.001
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,8 @@ class Buckets:
         return {
             f"parquet.bloom.filter.enabled#{self.key}": True,
             f"parquet.bloom.filter.candidates.number#{self.key}": BLOOM_FILTER_SIZES,
+            f"parquet.bloom.filter.fpp#{self.key}": FALSE_POSITIVE_RATE,
+            "parquet.block.size": FILTERED_ROW_GROUP_BYTES,
             "parquet.bloom.filter.adaptive.enabled": True,
             "parquet.bloom.filter.max.bytes": MAX_BLOOM_FILTER_BYTES,
         }

@@ -13,7 +13,7 @@ from marketmill import filesystem
 from marketmill.operators.joins import salted_join
 from marketmill.runtime import constant_rows, estimated_bytes, shuffle_partitions
 from marketmill.sources.bucketed import Buckets
-from marketmill.sources.merged import MAX_LISTED_KEYS, count_buckets
+from marketmill.sources.merged import as_list_if_few, count_buckets
 from marketmill.sources.output import OutputFolder
 
 BUCKET_BYTES = 2**28
@@ -48,14 +48,13 @@ class IndexedTable:
         For a few keys only their buckets are opened, and of those only the row groups that their
         Bloom filters do not rule out. Many keys are sent to the buckets, which stay in place.
         """
-        stored, keys = self.read(), wanted.select(self.key).dropna()
+        stored, keys = self.read(), wanted.select(self.key).dropna().distinct()
         if not (buckets := self._buckets()):
             return stored
-        listed = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
-        if len(listed) <= MAX_LISTED_KEYS:
+        if (listed := as_list_if_few(keys)) is not None:
             return stored.where(F.col(self.key).isin(listed))
         # Repeats go before the keys are sent to their buckets, so a frequent one arrives once.
-        in_buckets = keys.distinct().repartition(buckets.n_buckets, self.key)
+        in_buckets = keys.repartition(buckets.n_buckets, self.key)
         return stored.join(in_buckets, self.key, "left_semi").select(*stored.columns)
 
     def look_up(self, requests: DataFrame, flag: str = "is_found") -> DataFrame:

@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 PART = "_part"
 BUCKETS_SETTING = "spark.marketmill.tableBuckets"
 DEFAULT_BUCKETS = 8
-# Up to this many keys are handed to a scan as a list.
 MAX_LISTED_KEYS = 256
 
 _BUCKETS_MARKER = "_BUCKETS-"
@@ -55,6 +54,12 @@ def count_buckets(output: OutputFolder) -> int:
     return buckets
 
 
+def as_list_if_few(keys: DataFrame) -> list | None:
+    """The values of a single column, if they are few enough to be handed to a scan."""
+    listed = [key for (key,) in keys.limit(MAX_LISTED_KEYS + 1).collect()]
+    return listed if len(listed) <= MAX_LISTED_KEYS else None
+
+
 def calendar_month(day: Column | str) -> Column:
     """A partitioning by month, as numbers like 201203."""
     return F.year(day) * 100 + F.month(day)
@@ -92,8 +97,7 @@ class MergedTable:
         """
         name, nearby = self.key[0], self.read_partitions_of(keys)
         values = keys.select(name).distinct()
-        listed = [value for (value,) in values.take(MAX_LISTED_KEYS + 1)]
-        if len(listed) > MAX_LISTED_KEYS:
+        if (listed := as_list_if_few(values)) is None:
             return salted_join(nearby, values, name, "left_semi").select(*nearby.columns)
         return nearby.where(is_any_of(F.col(name), listed))
 
