@@ -19,6 +19,21 @@ _DESCENT_WIDTH = 4
 # Searches that run together, and the cells of their table of visited nodes.
 _MAX_LOCKSTEP = 256
 _MAX_VISITED_CELLS = 2**23
+_CACHED_VALUES = 2**16
+
+# A beam holds integers that sort nearest first: 32 bits of nearness, a node, and this flag.
+_EXPANDED = 1
+_NO_ENTRY = np.iinfo(np.int64).max
+
+
+def _as_entries(nodes: np.ndarray, nearness: np.ndarray) -> np.ndarray:
+    # The bits of floats are in the order of their values once those of negative ones are inverted.
+    bits = np.negative(nearness).view(np.int32).astype(np.int64)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)) << 32 | nodes << 1
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 @dataclass(frozen=True)
@@ -85,43 +100,46 @@ class Graph:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
     ) -> np.ndarray:
         """Best-first search from ``entries`` until all of the ``width`` best nodes are expanded."""
-        each = np.arange(len(queries))[:, None]
-        # The last column stands for NO_NODE, and counts as visited from the start.
-        visits = np.zeros((len(queries), len(layer) + 1), np.int16)
-        visits[:, NO_NODE] = 1
-        beam = np.full((len(queries), width), NO_NODE, np.int32)
-        nearness = np.full(beam.shape, -np.inf, np.float32)
-        is_open = np.zeros(beam.shape, bool)
-        active, reached = each, entries
+        # A query's first cell stands for NO_NODE, and counts as visited from the start.
+        n_cells = len(layer) + 1
+        visits = np.zeros(len(queries) * n_cells, np.int16)
+        visits[::n_cells] = 1
+        beam = np.full((len(queries), width), _NO_ENTRY)
+        active, reached = np.arange(len(queries)), entries
         while len(active):
+            cells = reached + (active * n_cells + 1)[:, None]
+            rows, slots = np.nonzero(visits.take(cells) == 0)
             # Of several slots that name the same new node, the one that is written last counts.
-            slots = np.arange(1, reached.shape[1] + 1, dtype=np.int16)
-            is_new = visits[active, reached] == 0
-            visits[active, reached] = slots
-            is_new &= visits[active, reached] == slots
-            reached = np.where(is_new, reached, NO_NODE)
-
-            rows = active[:, 0]
-            merged = np.hstack([nearness[rows], self._nearness(queries[rows], reached)])
-            best = (each[: len(rows)], np.argsort(-merged, axis=1, kind="stable")[:, :width])
-            nearness[rows] = merged[best]
-            beam[rows] = np.hstack([beam[rows], reached])[best]
-            is_open[rows] = np.hstack([is_open[rows], is_new])[best]
-
-            active = each[is_open.any(axis=1)]
-            places = np.argsort(~is_open[active[:, 0]], axis=1, kind="stable")[:, :_EXPANSIONS]
-            links = np.where(is_open[active, places, None], layer[beam[active, places]], NO_NODE)
-            reached = links.reshape(len(active), places.shape[1] * layer.shape[1])
-            is_open[active, places] = False
-        return beam
-
-    def _nearness(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The inner product of each query with its row of nodes; minus infinity for -1."""
-        rows, columns = np.nonzero(nodes != NO_NODE)
-        nearness = np.full(nodes.shape, -np.inf, np.float32)
-        pairs = queries.take(rows, axis=0), self.vectors.take(nodes[rows, columns], axis=0)
-        nearness[rows, columns] = np.einsum("ij,ij->i", *pairs)
-        return nearness
+            cells = cells[rows, slots]
+            visits[cells] = slots + 1
+            is_last = visits.take(cells) == slots + 1
+            rows, slots = rows[is_last], slots[is_last]
+
+            merged = np.full((len(active), width + reached.shape[1]), _NO_ENTRY)
+            merged[:, :width], nodes = beam[active], reached[rows, slots]
+            nearness = self._products(queries, active[rows], nodes)
+            merged[rows, width + slots] = _as_entries(nodes, nearness)
+            merged.sort(axis=1)
+            beam[active] = merged[:, :width]
+
+            is_open = merged[:, :width] & _EXPANDED == 0
+            active, is_open = active[is_open.any(axis=1)], is_open[is_open.any(axis=1)]
+            turn = is_open.cumsum(axis=1) - 1
+            rows, places = np.nonzero(is_open & (turn < _EXPANSIONS))
+            links = np.full((len(active), _EXPANSIONS, layer.shape[1]), NO_NODE, np.int32)
+            links[rows, turn[rows, places]] = layer[_nodes_of(beam[active[rows], places])]
+            beam[active[rows], places] |= _EXPANDED
+            reached = links.reshape(len(active), _EXPANSIONS * layer.shape[1])
+        return _nodes_of(beam)
+
+    def _products(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The inner products of pairs of a query and a node, as many at once as a cache holds."""
+        products = np.empty(len(rows), np.float32)
+        step = max(_CACHED_VALUES // queries.shape[1], 1)
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            pairs = queries.take(rows[some], axis=0), self.vectors.take(nodes[some], axis=0)
+            products[some] = np.einsum("ij,ij->i", *pairs)
+        return products
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, n_wanted: int) -> np.ndarray:
         """Choose each node's neighbours so that they lead in different directions.
@@ -130,7 +148,9 @@ class Graph:
         to the node. Those passed over fill the slots that stay free.
         """
         each = np.arange(len(nodes))[:, None]
-        nearness = self._nearness(self.vectors[nodes], candidates)
+        rows, slots = np.nonzero(candidates != NO_NODE)
+        nearness = np.full(candidates.shape, -np.inf, np.float32)
+        nearness[rows, slots] = self._products(self.vectors, nodes[rows], candidates[rows, slots])
         order = (each, np.argsort(-nearness, axis=1, kind="stable"))
         candidates, nearness = candidates[order], nearness[order]
         vectors = self.vectors[candidates]
@@ -142,7 +162,10 @@ class Graph:
         return candidates[each, np.argsort(~is_chosen, axis=1, kind="stable")[:, :n_wanted]]
 
     def _link_back(self, layer: np.ndarray, new: np.ndarray, chosen: np.ndarray) -> None:
-        """Offer each new node to the neighbours that it chose, which choose again when full."""
+        """Offer each new node to the neighbours that it chose, which choose again when full.
+
+        They then leave a few slots free, so that not every further offer makes them choose anew.
+        """
         rows, columns = np.nonzero(chosen != NO_NODE)
         by_target = np.argsort(chosen[rows, columns], kind="stable")
         sources = new[rows[by_target]]
@@ -150,6 +173,7 @@ class Graph:
             chosen[rows, columns][by_target], return_index=True, return_counts=True
         )
         n_slots = layer.shape[1]
+        n_kept = n_slots - n_slots // 6
         # Targets go together with others that have about as many offers, to keep padding small.
         widths = 2 ** np.ceil(np.log2(counts)).astype(int)
         for width in np.unique(widths):
@@ -159,5 +183,6 @@ class Graph:
             nodes = targets[some]
             links = -np.sort(-np.hstack([layer[nodes], offers]), axis=1)
             is_full = links[:, n_slots] != NO_NODE
-            links[is_full, :n_slots] = self._diverse(nodes[is_full], links[is_full], n_slots)
+            links[is_full, :n_kept] = self._diverse(nodes[is_full], links[is_full], n_kept)
+            links[is_full, n_kept:] = NO_NODE
             layer[nodes] = links[:, :n_slots]
