@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -32,6 +33,16 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def all_finite(vector: Column) -> Column:
+    """True for an array of finite numbers, and false or null for any other or an empty one.
+
+    Unlike ``forall``, these functions are compiled. The first gives null on a null entry, and NaN
+    is above infinity in Spark's order.
+    """
+    has_no_null = ~F.array_contains(vector, math.inf)
+    return has_no_null & (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf)
+
+
 def with_fields(rows: DataFrame, struct: Column, kept: Column | None = None) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Vectors are divided into cells by direction, and a large cell into shards by a hash of the id, so
-neither a cluster nor a vector with very many copies burdens one task. A query visits the shards of
-its nearest cells, and their best results are merged.
+Equal vectors are one node. The nodes are divided into cells by direction, and a large cell into
+shards by a hash of the id, so neither very many copies nor a dense cluster burden one task. A query
+visits the shards of its nearest cells, in :mod:`~marketmill.llm.waves` from the nearest on.
 
 How many cells to visit and how wide to search a graph depends on the data. Both are therefore
 measured, by holding a few of the queries against their exact neighbours.
@@ -14,6 +14,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,24 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.arrays import constant_array
 from marketmill.llm.cells import Cells, as_matrix, directions
+from marketmill.llm.frames import all_finite
 from marketmill.llm.hnsw import NO_NODE, Graph
+from marketmill.llm.waves import best_in_waves, ranked
+from marketmill.operators.joins import salted_join
 from marketmill.runtime import materialize, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 INDEX_SCHEMA = (
-    "dimension int, cell long, shard int, node int, vec_ids array<long>, embedding array<double>,"
+    "dimension int, cell long, shard int, node int, vec_id long, embedding array<double>,"
     " neighbours array<int>"
 )
 # The queries by which the number of cells is chosen, and those by which a task chooses its beam.
 TRIAL_QUERIES = 256
 TRIAL_QUERIES_PER_TASK = 48
 FIRST_BEAM = 64
+# A beam is judged by as many of a shard's nearest as a query can still use, but by no fewer.
+MIN_JUDGED_NODES = 5
 # Magnitudes are held within this factor of their median, so that single precision suffices.
 MAGNITUDE_RANGE = 1e12
 
@@ -47,12 +53,14 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 class VectorIndex:
     """The graphs of all shards as a table with the :data:`INDEX_SCHEMA`, and their ``cells``.
 
-    A row is a node, and stands for all ``vec_ids`` of its shard that have its vector. Its
-    ``neighbours`` are one flat array: ``2 * n_links`` slots for the bottom layer, then ``n_links``
-    for each further layer that the node reaches. Shards are numbered on through the cells.
+    A row of ``nodes`` is a distinct vector under its smallest id. If several rows have that vector,
+    ``copies`` gives each of them as a ``copy_id`` of this ``vec_id``. A node's ``neighbours`` are
+    one flat array: ``2 * n_links`` slots for the bottom layer, then ``n_links`` for each further
+    layer that it reaches. Shards are numbered on through the cells.
     """
 
     nodes: DataFrame
+    copies: DataFrame
     cells: Cells
     rows_per_cell: np.ndarray
     shards_per_cell: np.ndarray
@@ -74,9 +82,16 @@ class VectorIndex:
         if k < 1 or not 0 < target_recall <= 1:
             raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
         queries, share, n_cells = _usable(queries), (1 + target_recall) / 2, len(self.cells)
+        # One node more than k, since one may hold nothing but the query's own row.
         if share < 1 and len(self.cells.centroids) > 1:
-            n_cells = self._n_cells_holding(share, queries, k)
-        return self._search(queries, k, n_cells, share, block_rows)
+            n_cells = self._n_cells_holding(share, queries, k + 1)
+        route = self.cells.nearest(n_cells, self.rows_per_cell, min_rows=k + 1)
+        routed = materialize(queries.withColumn("route", route))
+        longest_route = routed.agg(F.max(F.size("route"))).first()[0] or 1
+        in_cells = partial(self._search_cells, routed, k + 1, share, block_rows)
+        nodes = best_in_waves(in_cells, ["query_id"], k + 1, longest_route, n_first=1)
+        rows = self._with_copies(materialize(nodes), k + 1).where("vec_id != query_id")
+        return ranked(rows, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
 
     def recall(self, queries: DataFrame, k: int, target_recall: float = 0.96) -> float | None:
         """The share of the true ``k`` nearest that a search finds; None if there are none."""
@@ -87,25 +102,35 @@ class VectorIndex:
 
     def _n_cells_holding(self, share: float, queries: DataFrame, k: int) -> int:
         """How many of a query's nearest cells hold that share of its true neighbours."""
-        trial = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES))
-        exact = self._search(trial, k, len(self.cells), 1, TRIAL_QUERIES)
-        route = self.cells.nearest(len(self.cells)).alias("route")
-        routes = trial.select(F.col("vec_id").alias("query_id"), route)
-        homes = self.nodes.select(F.explode("vec_ids").alias("vec_id"), "cell")
-        located = homes.join(materialize(exact), "vec_id").join(routes, "query_id")
+        drawn = queries.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES)
+        trial = materialize(drawn.withColumn("route", self.cells.nearest(len(self.cells))))
+        hits = self._search_cells(trial, k, 1, TRIAL_QUERIES, range(len(self.cells)), None)
+        exact = materialize(ranked(hits, ["query_id"], k))
+        routes = trial.select(F.col("vec_id").alias("query_id"), "route")
+        located = self.nodes.join(exact, "vec_id").join(routes, "query_id")
         places = F.array_position("route", F.col("cell"))
         n_cells = math.ceil(located.agg(F.percentile(places, share)).first()[0] or len(self.cells))
         log.info("Queries visit %d of %d cells", n_cells, len(self.cells.centroids))
         return n_cells
 
-    def _search(
-        self, queries: DataFrame, k: int, n_cells: int, share: float, block_rows: int
+    def _search_cells(
+        self,
+        routed: DataFrame,
+        k: int,
+        share: float,
+        block_rows: int,
+        places: range,
+        floors: DataFrame | None,
     ) -> DataFrame:
-        route = self.cells.nearest(n_cells, self.rows_per_cell, min_rows=k + 1)
-        routed = materialize(queries.withColumn("cell", route))
-        visits = routed.withColumn("cell", F.explode("cell"))
+        """What each query finds, from its floor up, in the cells at these places of its route."""
+        cell = F.explode(F.slice("route", places.start + 1, len(places)))
+        if floors is None:
+            queries = routed.withColumn("floor", F.lit(-math.inf))
+        else:
+            queries = routed.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+            queries = queries.fillna(-math.inf, "floor")
         # Only the shards of cells that very many queries visit are sent to several tasks.
-        blocks_per_cell = -(-_count_per_cell(visits, self.cells) // block_rows)
+        blocks_per_cell = -(-_count_per_cell(routed.select(cell), self.cells) // block_rows)
         n_blocks, n_shards = _of_cell(blocks_per_cell), _of_cell(self.shards_per_cell)
         first_shard = _of_cell(_starts(self.shards_per_cell))
         tasks_per_cell = blocks_per_cell * self.shards_per_cell
@@ -115,11 +140,12 @@ class VectorIndex:
             numbered = rows.withColumn("task", _of_cell(_starts(tasks_per_cell)) + in_cell)
             return _evenly(numbered, "task", tasks_per_cell.sum())
 
+        visits = queries.withColumn("cell", cell).drop("route")
         asking = visits.withColumn("block", _part_of_id(n_blocks, salt="block"))
         asking = asking.withColumn("shard", _each_of(n_shards, first_shard))
         asked = self.nodes.withColumn("block", _each_of(n_blocks))
         n_links = self.n_links
-        hits = (
+        return (
             dealt(asking)
             .groupBy("task", "dimension")
             .cogroup(dealt(asked).groupBy("task", "dimension"))
@@ -128,9 +154,15 @@ class VectorIndex:
                 "query_id long, vec_id long, score double",
             )
         )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first).alias("rank")
-        return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    def _with_copies(self, nodes: DataFrame, most: int) -> DataFrame:
+        """Each found node as its rows. No ranking can take more than the ``most`` smallest ids."""
+        place = F.row_number().over(Window.partitionBy("vec_id").orderBy("copy_id"))
+        smallest = self.copies.withColumn("place", place).where(F.col("place") <= most)
+        listed = smallest.groupBy("vec_id").agg(F.collect_list("copy_id").alias("ids"))
+        found = salted_join(nodes, materialize(listed), "vec_id", "left")
+        ids = F.explode(F.coalesce("ids", F.array("vec_id")))
+        return found.select("query_id", ids.alias("vec_id"), "score")
 
 
 def build_index(
@@ -146,15 +178,21 @@ def build_index(
     null or non-finite component. Of rows that share an id, the one with the lexicographically
     smallest vector counts. An empty table gives an empty index.
 
-    A shard has about ``shard_rows`` rows at most. The cells are fitted on a sample of 64 vectors
+    A shard has about ``shard_rows`` nodes at most. The cells are fitted on a sample of 64 vectors
     for each, which has ``max_sample_values`` components at most; beyond that the cells just grow.
     """
     if n_links < 2 or min(shard_rows, beam_width) < 1:
         raise ValueError("a node needs two links, a shard a row and a beam a node")
     vectors = _usable(vectors)
     cells = Cells.fit(vectors, math.ceil(shard_rows / 2), max_sample_values)
-    placed = materialize(vectors.withColumn("cell", cells.nearest(1)[0]))
-    rows_per_cell = _count_per_cell(placed, cells)
+    distinct = vectors.groupBy("embedding", "dimension").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("n_rows")
+    )
+    placed = materialize(distinct.withColumn("cell", cells.nearest(1)[0]))
+    rows = vectors.select(F.col("vec_id").alias("copy_id"), "embedding")
+    repeated = materialize(placed.where("n_rows > 1").select("embedding", "vec_id"))
+    copies = materialize(salted_join(rows, repeated, "embedding").drop("embedding"))
+    rows_per_cell = _count_per_cell(placed.select("cell"), cells)
     shards_per_cell = -(-rows_per_cell // shard_rows)
 
     in_cell = _part_of_id(_of_cell(shards_per_cell), salt="shard")
@@ -164,21 +202,20 @@ def build_index(
         .groupBy("shard", "dimension")
         .applyInArrow(lambda rows: _build_shard(rows, n_links, beam_width), INDEX_SCHEMA)
     )
-    return VectorIndex(materialize(nodes), cells, rows_per_cell, shards_per_cell, n_links)
+    return VectorIndex(materialize(nodes), copies, cells, rows_per_cell, shards_per_cell, n_links)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """A stored table of one ``embedding`` per ``vec_id``, with its ``dimension``."""
-    are_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    is_not_zero = F.exists("embedding", lambda x: x != 0)
-    rows = vectors.where(F.isnotnull("vec_id") & are_finite & is_not_zero)
+    is_not_zero = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
+    rows = vectors.where(F.isnotnull("vec_id") & all_finite(F.col("embedding")) & is_not_zero)
     per_id = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     smallest = per_id.agg(F.min("embedding").alias("embedding"))
     return materialize(smallest.withColumn("dimension", F.size("embedding")))
 
 
-def _count_per_cell(rows: DataFrame, cells: Cells) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
+def _count_per_cell(named: DataFrame, cells: Cells) -> np.ndarray:
+    counts = dict(named.groupBy(named[0]).count().collect())
     return np.array([counts.get(cell, 0) for cell in range(len(cells))])
 
 
@@ -219,12 +256,8 @@ def _list_per_node(values: np.ndarray, nodes: np.ndarray) -> pa.ListArray:
 
 
 def _build_shard(rows: pa.Table, n_links: int, beam_width: int) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
-    # Copies would fill each other's slots and cut themselves off, so they share one node.
-    distinct, of_row = np.unique(vectors, axis=0, return_inverse=True)
-    numbers = np.random.default_rng(0).permutation(len(distinct))
-    vectors, node_of_row = distinct[np.argsort(numbers)], numbers[of_row]
+    rows = rows.sort_by("vec_id").take(np.random.default_rng(0).permutation(len(rows)))
+    vectors = as_matrix(rows["embedding"])
     layers = Graph.build(_for_graph(vectors), n_links, beam_width).layers
 
     slots = np.concatenate([layer.ravel() for layer in layers])
@@ -236,7 +269,7 @@ def _build_shard(rows: pa.Table, n_links: int, beam_width: int) -> pa.Table:
             "cell": pa.repeat(rows["cell"][0], n_nodes),
             "shard": pa.repeat(rows["shard"][0], n_nodes),
             "node": np.arange(n_nodes, dtype=np.int32),
-            "vec_ids": _list_per_node(ids, node_of_row),
+            "vec_id": rows["vec_id"],
             "embedding": _list_per_node(vectors.ravel(), np.arange(n_nodes).repeat(dimension)),
             "neighbours": _list_per_node(slots, node_of_slot),
         }
@@ -258,54 +291,62 @@ def _layers(neighbours: pa.ChunkedArray, n_links: int) -> list[np.ndarray]:
 def _search_shard(block: pa.Table, nodes: pa.Table, n_links: int, k: int, share: float) -> pa.Table:
     if not len(block) or not len(nodes):
         return _HITS.empty_table()
-    block, nodes = block.sort_by("vec_id"), nodes.sort_by("node")
-    vectors, ids_of_node = as_matrix(nodes["embedding"]), nodes["vec_ids"].to_pylist()
-    graph = Graph(_for_graph(vectors), _layers(nodes["neighbours"], n_links))
-    queries = as_matrix(block["embedding"])
-    # One node more than k, since one may hold nothing but the query's own row.
-    n_wanted = min(k + 1, len(vectors))
-    width = _beam_finding(share, graph, vectors, queries, n_wanted)
-
-    hits = []
-    found = _candidates(graph, vectors, queries, n_wanted, width)
-    for query_id, query, candidates in zip(block["vec_id"].to_pylist(), queries, found):
-        scores = (vectors[candidates] * query).sum(axis=1)
-        is_near = scores >= np.sort(scores)[-min(n_wanted, len(scores))]
-        nearest = sorted(
-            (-score, vec_id)
-            for node, score in zip(candidates[is_near], scores[is_near].tolist())
-            for vec_id in ids_of_node[node][: k + 1]
-            if vec_id != query_id
-        )
-        hits += [(query_id, vec_id, -negated) for negated, vec_id in nearest[:k]]
-    return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HITS)))
-
-
-def _beam_finding(
-    share: float, graph: Graph, vectors: np.ndarray, queries: np.ndarray, n_wanted: int
-) -> int:
-    """The first of ever wider beams that finds that share of the true nearest of a few queries."""
-    trial = queries[:: math.ceil(len(queries) / TRIAL_QUERIES_PER_TASK)]
-    exact = list(_candidates(graph, vectors, trial, n_wanted, len(vectors)))
-    width = max(FIRST_BEAM, n_wanted) if share < 1 else len(vectors)
-    while width < len(vectors):
-        found = _candidates(graph, vectors, trial, n_wanted, width)
-        n_true = (min(np.isin(some, true).sum(), n_wanted) for some, true in zip(found, exact))
-        if sum(n_true) >= share * n_wanted * len(trial):
-            break
-        width *= 2
-    return width
-
-
-def _candidates(
-    graph: Graph, vectors: np.ndarray, queries: np.ndarray, n_wanted: int, width: int
-) -> Iterator[np.ndarray]:
-    """The nodes that each query finds. A beam as wide as the graph gives way to scoring it all."""
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        some = queries[start : start + _QUERIES_PER_STEP]
-        if width < len(vectors):
-            yield from (nodes[nodes != NO_NODE] for nodes in graph.search(directions(some), width))
-        else:
-            scores = some @ vectors.T
-            least = np.partition(scores, -n_wanted, axis=1)[:, -n_wanted, None]
-            yield from map(np.flatnonzero, scores >= least)
+    block, shard = block.sort_by("vec_id"), _Shard(nodes.sort_by("node"), n_links)
+    queries, floors = as_matrix(block["embedding"]), block["floor"].to_numpy()
+    k = min(k, len(nodes))
+    width = shard.beam_finding(share, queries, floors, k)
+    askers, found, scores = shard.nearest(queries, floors, k, width)
+    return pa.table([block["vec_id"].take(askers), shard.ids[found], scores], _HITS)
+
+
+class _Shard:
+    """The graph of one shard. A beam as wide as the graph gives way to scoring all its nodes."""
+
+    def __init__(self, nodes: pa.Table, n_links: int):
+        self.ids, self.vectors = nodes["vec_id"].to_numpy(), as_matrix(nodes["embedding"])
+        self.graph = Graph(_for_graph(self.vectors), _layers(nodes["neighbours"], n_links))
+
+    def beam_finding(self, share: float, queries: np.ndarray, floors: np.ndarray, k: int) -> int:
+        """The first of ever wider beams that finds that share of a few queries' true nearest."""
+        n_nodes, step = len(self.ids), math.ceil(len(queries) / TRIAL_QUERIES_PER_TASK)
+        if share == 1:
+            return n_nodes
+        trial, no_floors = queries[::step], np.full(len(floors[::step]), -np.inf)
+        n_useful = np.bincount(self.nearest(trial, floors[::step], k, n_nodes)[0])
+        n_judged = min(n_useful.max(initial=MIN_JUDGED_NODES), k)
+
+        def pairs(width: int) -> np.ndarray:
+            askers, found, _ = self.nearest(trial, no_floors, n_judged, width)
+            return askers * n_nodes + found
+
+        exact, width = pairs(n_nodes), max(FIRST_BEAM, k)
+        while width < n_nodes and np.isin(exact, pairs(width)).sum() < share * len(exact):
+            width += width // 2
+        return width
+
+    def nearest(
+        self, queries: np.ndarray, floors: np.ndarray, k: int, width: int
+    ) -> list[np.ndarray]:
+        """Up to ``k`` nodes per query that reach its floor, as queries, nodes and their scores."""
+        steps = []
+        for start, nodes, scores in self._scored(queries, width):
+            kth = np.partition(scores, -k, axis=1)[:, -k]
+            least = np.fmax(kth, floors[start : start + len(nodes)])
+            is_near = (scores >= least[:, None]) & (nodes != NO_NODE)
+            askers, nodes, scores = start + is_near.nonzero()[0], nodes[is_near], scores[is_near]
+            order = np.lexsort((self.ids[nodes], -scores, askers))
+            kept = order[np.arange(len(askers)) - askers.searchsorted(askers) < k]
+            steps.append((askers[kept], nodes[kept], scores[kept]))
+        return list(map(np.concatenate, zip(*steps)))
+
+    def _scored(self, queries: np.ndarray, width: int) -> Iterator[tuple]:
+        """For some queries at a time: where they start, the nodes they find, and exact scores."""
+        for start in range(0, len(queries), _QUERIES_PER_STEP):
+            some = queries[start : start + _QUERIES_PER_STEP]
+            if width < len(self.ids):
+                nodes = self.graph.search(directions(some), width)
+                scores = np.array([self.vectors[own] @ query for own, query in zip(nodes, some)])
+                yield start, nodes, np.where(nodes == NO_NODE, -np.inf, scores)
+            else:
+                scores = some @ self.vectors.T
+                yield start, np.broadcast_to(np.arange(len(self.ids)), scores.shape), scores

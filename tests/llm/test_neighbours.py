@@ -6,7 +6,8 @@ import pytest
 
 from marketmill.llm import queries
 from marketmill.llm.hnsw import NO_NODE, Graph
-from marketmill.llm.neighbours import build_index
+from marketmill.llm.neighbours import VectorIndex, build_index
+from marketmill.runtime import materialize_and_count
 from tests.llm.corpus import with_clashing_columns
 from tests.support.frames import assert_same_rows, frame, input_rows, tuples
 
@@ -58,16 +59,35 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(found, brute_force(usable, usable, 20))
 
 
-def test_shards_stay_small_under_many_copies_and_ties_go_to_the_smaller_id(spark):
+@pytest.mark.parametrize("jitter", [0, 1e-3], ids=["copies", "near_copies"])
+def test_shards_stay_small_under_many_copies_and_ties_go_to_the_smaller_id(spark, jitter):
     rng = np.random.default_rng(1)
-    vectors = {n: [3.0] * 8 if n % 3 == 0 else rng.normal(size=8).tolist() for n in range(1500)}
+    drawn = enumerate(rng.normal(size=(1500, 8)))
+    vectors = {n: (3 + jitter * vector if n % 3 == 0 else vector).tolist() for n, vector in drawn}
     table = frame(spark, VECTORS, vectors.items())
-    index = build_index(table, shard_rows=400)
-    sizes = index.nodes.selectExpr("shard", "size(vec_ids) AS n").groupBy("shard").sum("n")
-    assert max(size for _, size in sizes.collect()) < 450 < index.rows_per_cell.max()
+    index = build_index(table, shard_rows=400, max_sample_values=1024)
+    assert max(size for _, size in index.nodes.groupBy("shard").count().collect()) < 450
+    assert index.rows_per_cell.max() > 450
+    assert (index.nodes.count(), index.copies.count()) == ((1500, 0) if jitter else (1001, 500))
     asking = table.where("vec_id < 12")
     assert_same_rows(index.search(asking, 20, 0.9999), brute_force(vectors, range(12), 20))
-    assert index.recall(asking, 20, 0.9999) == 1
+    assert jitter or index.recall(asking, 20, 0.9999) == 1
+
+
+def test_hits_do_not_grow_with_the_cells_that_a_query_visits(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(3000, 48)).tolist()))
+    table, n_hits, search = frame(spark, VECTORS, vectors.items()), [], VectorIndex._search_cells
+
+    def counted(*arguments):
+        hits, n_rows = materialize_and_count(search(*arguments))
+        n_hits.append(n_rows)
+        return hits
+
+    monkeypatch.setattr(VectorIndex, "_search_cells", counted)
+    index = build_index(table, shard_rows=100)
+    found = index.search(table.where("vec_id < 30"), 9, target_recall=1)
+    assert_same_rows(found, brute_force(vectors, range(30), 9))
+    assert len(index.cells) > 50 and sum(n_hits) < 8 * 30 * 10
 
 
 @pytest.mark.parametrize("kind", ["many_dimensions", "one_giant", "clusters"])
