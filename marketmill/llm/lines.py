@@ -39,7 +39,8 @@ def drop_repeated_lines(
     depend on ``n_batches``.
 
     To go through a corpus that arrives over time, give each call the same ``seen``. A line that an
-    earlier call entered stays where it was then, and that place counts as one of its documents.
+    earlier call entered stays where it was then, and the documents of all calls count towards
+    ``min_documents``. A call that stopped or finished can be made again with the same documents.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id are one
     document, and each is returned; a null id is the smallest. A very long text is read line by
@@ -58,7 +59,7 @@ def drop_repeated_lines(
         for is_in_batch in _by_falling_id(holders, n_batches)
     ]
     repeats = materialize(holders.subtract(reduce(DataFrame.union, keepers).hint("merge")))
-    frequent = repeats.groupBy(LINE_HASH).count().where(F.col("count") >= min_documents - 1)
+    frequent = seen.count_repeats(repeats).where(F.col("n_repeats") >= min_documents - 1)
     lost = salted_join(repeats, materialize(frequent), LINE_HASH, "left_semi")
     return _without_lines(docs, lost)
 

@@ -5,6 +5,9 @@ against the runs in an anti-join, and what is left becomes a run of level 0. Onc
 ``fan_in`` runs they are compacted into one of the next level. After n batches there are thus about
 log n runs, and each hash has been rewritten about log n times. All runs share their buckets, so
 the anti-join shuffles the batch alone.
+
+An entry names the document that holds a line, or counts documents that repeat it. Equal entries
+count once, so a batch that is entered again after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill import filesystem
 from marketmill.runtime import scratch_folder, shuffle_partitions
 from marketmill.sources.bucketed import Buckets
 
 LINE_HASH = "line_hash"
-ENTRY = f"{LINE_HASH} binary, doc_id bigint"
+CLAIM = f"{LINE_HASH} binary, doc_id bigint"
 
 
 @dataclass(frozen=True)
@@ -59,16 +63,34 @@ class SeenLines:
         return runs
 
     def add(self, batch: DataFrame) -> DataFrame:
-        """Store and return the rows of a batch whose hash no earlier batch had.
+        """Store and return the rows of a batch whose line no other document holds yet.
 
         The batch has each ``line_hash`` once, with the ``doc_id`` that lays claim to it.
         """
         runs = self._compacted(self.runs())
         unseen = batch.repartition(self.n_buckets, LINE_HASH)
+        is_rival = [F.col(LINE_HASH) == F.col("held"), ~F.col("doc_id").eqNullSafe(F.col("holder"))]
         for run in runs:
-            unseen = unseen.join(self._read(run).hint("merge"), LINE_HASH, "left_anti")
+            claims = self._read(run).where("n_repeats = 0").drop("n_repeats").toDF("held", "holder")
+            unseen = unseen.join(claims.hint("merge"), is_rival, "left_anti")
+        return self._append(runs, unseen.withColumn("n_repeats", F.expr("0L"))).drop("n_repeats")
+
+    def count_repeats(self, repeats: DataFrame) -> DataFrame:
+        """Enter distinct pairs of a ``line_hash`` and a ``doc_id`` that did not get its line.
+
+        Returns each of these lines with the ``n_repeats`` of this and all earlier calls.
+        """
+        runs = self._compacted(self.runs())
+        tally = F.max("doc_id").alias("doc_id"), F.count("*").alias("n_repeats")
+        own = self._append(runs, repeats.groupBy(LINE_HASH).agg(*tally))
+        tallies = (self._read(run).where("n_repeats > 0") for run in runs)
+        earlier = (rows.join(own.hint("merge"), LINE_HASH, "left_semi") for rows in tallies)
+        per_line = reduce(DataFrame.union, earlier, own).distinct().groupBy(LINE_HASH)
+        return per_line.agg(F.sum("n_repeats").alias("n_repeats"))
+
+    def _append(self, runs: list[range], entries: DataFrame) -> DataFrame:
         n_batches = runs[-1].stop if runs else 0
-        return self._read(self._write(unseen, range(n_batches, n_batches + 1)))
+        return self._read(self._write(entries, range(n_batches, n_batches + 1)))
 
     def _compacted(self, runs: list[range]) -> list[range]:
         """Merge the newest runs for as long as ``fan_in`` of them are of one level."""
@@ -96,4 +118,4 @@ class SeenLines:
 
     @property
     def _buckets(self) -> Buckets:
-        return Buckets(ENTRY, LINE_HASH, self.n_buckets)
+        return Buckets(f"{CLAIM}, n_repeats bigint", LINE_HASH, self.n_buckets)
