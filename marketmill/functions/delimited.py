@@ -91,8 +91,18 @@ class OutputDialect:
     byte_order_mark: bool | None = None
 
     def __post_init__(self):
-        if not Charset.named(self.encoding).byte_order_mark and self.byte_order_mark:
+        charset = Charset.named(self.encoding)
+        if not charset.byte_order_mark and self.byte_order_mark:
             raise ValueError(f"{self.encoding} has no byte order mark")
+        markup = "".join(filter(None, (self.separator, self.quote, self.escape, self.line_end)))
+        # Only the encodings that have all of Unicode have a byte order mark.
+        if not charset.byte_order_mark and "?" in charset.try_decode(charset.encode(markup)):
+            raise ValueError(f"in {self.encoding}, {markup!r} looks like a missing character")
+
+    def as_input(self) -> Dialect:
+        """The dialect in which these files are read."""
+        escape = None if self.escape == self.quote else self.escape
+        return Dialect(self.separator, self.quote, escape)
 
     @property
     def has_byte_order_mark(self) -> bool:

@@ -11,7 +11,7 @@ import fnmatch
 import math
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 from urllib.parse import quote
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketmill import filesystem
 from marketmill.functions.charsets import Charset
-from marketmill.runtime import constant_rows, send_by_value
+from marketmill.runtime import constant_rows, materialize_and_count, send_by_value
 
 send_by_value(__name__)
 
@@ -35,6 +35,7 @@ _LISTED = "path string, size bigint, modified_millis bigint"
 # Hadoop's names of the file systems that Arrow has too, with Arrow's names.
 _SCHEMES = {"s3a": "s3"} | {name: name for name in ("file", "hdfs", "s3", "gs", "abfs", "abfss")}
 _WILDCARD = re.compile(r"[*?\[{]")
+_PARTITION = r"/[^/.][^/]*=[^/]*\z"
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
 # Arrow has one kind of error for both, and tells bad data from a failing store only in its text.
 _BAD_DATA = re.compile("inflate failed|decompress|truncated compressed", re.IGNORECASE)
@@ -50,11 +51,11 @@ def can_open(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path``, ``size`` and ``modified`` time of the files at a path or glob pattern.
+    """A stored table of the ``path``, ``size`` and ``modified`` time of the files at a pattern.
 
-    A folder stands for the files directly in it. Tasks list the folders, one level after the other,
-    so the application never sees a file. It is an error if the path up to the first wildcard does
-    not exist.
+    A folder stands for the files in it and in its subfolders with names like ``column=value``.
+    Tasks list the folders, one level after the other, so the application never sees a file. It is
+    an error if the path up to the first wildcard does not exist.
     """
     names = pattern.split("/")
     n_plain = next((index for index, name in enumerate(names) if _WILDCARD.search(name)), None)
@@ -66,10 +67,18 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
         raise FileNotFoundError(root)
 
     entries = constant_rows(spark, [filesystem.describe(spark, root)], _LISTED)
+    is_folder, n_tasks = F.isnull("size"), spark.sparkContext.defaultParallelism
     for level in levels:
-        matches = entries.where(F.isnull("size")).mapInArrow(partial(_descend, level), _LISTED)
-        entries = matches.repartition(spark.sparkContext.defaultParallelism, "path")
-    files = entries.mapInArrow(partial(_descend, "*"), _LISTED).where(F.isnotnull("size"))
+        matches = entries.where(is_folder).mapInArrow(partial(_descend, level), _LISTED)
+        entries = matches.repartition(n_tasks, "path")
+
+    is_partition, found, n_partitions = is_folder & F.col("path").rlike(_PARTITION), [], None
+    while n_partitions != 0:
+        contents = entries.mapInArrow(partial(_descend, "*"), _LISTED)
+        contents, n_partitions = materialize_and_count(contents, is_partition)
+        found.append(contents.where(~is_folder))
+        entries = contents.where(is_partition).repartition(n_tasks, "path")
+    files = reduce(DataFrame.union, found)
     return files.select("path", "size", F.timestamp_millis("modified_millis").alias("modified"))
 
 

@@ -90,6 +90,8 @@ def read_files(
     ``undecodable``. Names that start with a dot or an underscore are kept for bookkeeping: the
     former are left out, as are empty markers like _SUCCESS, and the rest have the fault ``hidden``.
 
+    Subfolders are read too if their names are like ``column=value``, as those of an export are.
+
     A file of over ``whole_file_bytes`` comes as several parts, in order, which many tasks read in
     place unless it is compressed. That changes neither its records nor their numbers, its faults or
     its audit. No text is shuffled or stored, so the files must stay until the result is used.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,8 @@ from marketmill.runtime import constant_rows
 from marketmill.sources.output import OutputFolder
 
 _PLAIN_CHARACTERS = frozenset(string.punctuation + "\t")
+# What Spark calls the subfolder of a null or empty value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_records(
@@ -28,18 +31,24 @@ def write_records(
     Spark's CSV writer cannot both quote every field and keep null apart, so the lines are built
     as expressions.
     """
-    write_lines(_as_records(rows, dialect), output, name, dialect)
+    write_lines(as_records(rows, dialect), output, name, dialect)
 
 
 def render_table(
     rows: DataFrame,
     names: Mapping[str, str] | None = None,
     renderers: Mapping[type[T.DataType], Renderer] | None = None,
+    folder_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Every column as the text of its exported field, renamed by ``names``."""
-    by_position = _by_position(rows)
-    texts = (render(F.col(c.name), c.dataType, renderers) for c in by_position.schema)
-    return by_position.select(*texts).toDF(*((names or {}).get(c, c) for c in rows.columns))
+    """Every column as the text of its exported field, renamed by ``names``.
+
+    The columns ``folder_by`` come first instead, as the values that their subfolders stand for.
+    """
+    by_position, folders, fields = _by_position(rows, folder_by)
+    values = (F.nullif(F.col(own).cast("string"), F.lit("")) for own in folders)
+    texts = (render(F.col(own), by_position.schema[own].dataType, renderers) for own in fields)
+    headings = ((names or {}).get(name, name) for name in fields.values())
+    return by_position.select(*values, *texts).toDF(*folder_by, *headings)
 
 
 def export_table(
@@ -51,19 +60,24 @@ def export_table(
     renderers: Mapping[type[T.DataType], Renderer] | None = None,
     dialect: OutputDialect = OutputDialect(),
     compression: str | None = None,
+    folder_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace ``name`` with delimited files of any table, and return the rendered fields.
 
     Every field is quoted unless the dialect has no quote. A file gets the header when it is opened,
     so each can be handed on alone, and a table without rows gives one file with just the header.
     ``compression`` names one of Spark's codecs, such as gzip. Nothing is shuffled.
+
+    The columns ``folder_by`` are not written but make subfolders, named ``column=value``, of which
+    null and the empty text share one. A task writes a file in each subfolder that it has rows for.
     """
-    rendered = render_table(rows, names, renderers)
+    rendered = render_table(rows, names, renderers, folder_by)
     if _suits_spark(dialect) and all(rendered.columns):
         output.replace_files(
             name,
-            rendered,
+            _grouped(rendered, folder_by),
             "csv",
+            folder_by,
             header=header,
             compression=compression,
             sep=dialect.separator.replace("\\", "\\\\"),
@@ -76,8 +90,9 @@ def export_table(
             ignoreTrailingWhiteSpace=False,
         )
     else:
-        first_line = dialect.record_of(rendered.columns) if header else None
-        write_lines(_as_records(rendered, dialect), output, name, dialect, first_line, compression)
+        first_line = dialect.record_of(rendered.columns[len(folder_by) :]) if header else None
+        lines = as_records(rendered, dialect, folder_by)
+        write_lines(lines, output, name, dialect, first_line, compression)
     return rendered
 
 
@@ -91,29 +106,46 @@ def write_lines(
 ) -> None:
     """Replace ``name`` with the texts of the last column, in the dialect's encoding and line end.
 
-    Each partition becomes one file that opens with the byte order mark and ``header``, if any.
-    Columns before the last make subfolders, whose files cannot have such an opening.
+    Columns before the last make subfolders. Each partition becomes one file in each of its
+    subfolders, which opens with the byte order mark and ``header``, if any, and keeps its order.
     """
     *folders, text = lines.columns
     charset = Charset.named(dialect.encoding)
     mark = charset.byte_order_mark if dialect.has_byte_order_mark else b""
-    has_opening = bool(mark) or header is not None
-    if folders and has_opening:
-        raise ValueError("files in subfolders can have neither a header nor a byte order mark")
 
     def write(texts: DataFrame) -> None:
-        output.replace_text(name, texts, charset.encode(dialect.line_end), folders, compression)
+        line_end = charset.encode(dialect.line_end)
+        output.replace_text(name, _grouped(texts, folders), line_end, folders, compression)
 
-    if charset.codec == UTF_8 and not has_opening:
+    if charset.codec == UTF_8 and not mark and header is None:
         write(lines)
         return
-    valid, written = lines.withColumn(text, F.make_valid_utf8(lines[text])), Observation()
-    write(_encoded(valid, charset, mark, header).observe(written, F.count("*").alias("n_lines")))
-    if header is not None and not written.get["n_lines"]:
+    valid = _grouped(lines.withColumn(text, F.make_valid_utf8(lines[text])), folders)
+    encoded, written = _encoded(valid, charset, mark, header), Observation()
+    if folders or header is None:
+        write(encoded)
+        return
+    write(encoded.observe(written, F.count("*").alias("n_lines")))
+    if not written.get["n_lines"]:
         # A plan that is known to be empty has no partition, so no task has opened a file.
         write(_encoded(constant_rows(output.spark, [(header,)], "line string"), charset, mark))
 
 
+def as_records(
+    rows: DataFrame, dialect: OutputDialect = OutputDialect(), folder_by: Sequence[str] = ()
+) -> DataFrame:
+    """The columns ``folder_by``, followed by one record of all others, without its line end."""
+    by_position, folders, fields = _by_position(rows, folder_by)
+    record = format_record(*map(F.col, fields), dialect=dialect)
+    return by_position.select(*folders, record).toDF(*folder_by, "_record")
+
+
+def folder_of_file(path: Column, column: str) -> Column:
+    """The value of a column of ``folder_by`` that the path of an exported file stands for."""
+    escaped = F.regexp_extract(path, f"(?s).*/{re.escape(column)}=([^/]*)/", 1)
+    return F.nullif(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), F.lit(_NULL_FOLDER))
+
+
 def _suits_spark(dialect: OutputDialect) -> bool:
     """Whether Spark's CSV writer can state a dialect. It puts its line end into fields as well."""
     is_plain = _PLAIN_CHARACTERS.issuperset([dialect.separator, dialect.quote, dialect.escape])
@@ -127,26 +159,47 @@ def _encoded(
     """The lines' bytes as strings, which Spark's text writer passes on without looking at them."""
     *folders, text = lines.columns
 
-    def encode_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = mark
-        if header is not None:
-            yield pa.record_batch({text: [pending + charset.encode(header)]})
-            pending = b""
-        for batch in filter(len, batches):
-            first, *others = map(charset.encode, batch[text].to_pylist())
-            yield batch.set_column(len(folders), text, pa.array([pending + first, *others]))
-            pending = b""
+    def encode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = None
+        if header is not None and not folders:
+            open_folder = []
+            yield pa.record_batch({text: [mark + charset.encode(header)]})
+        for batch in batches:
+            rows, encoded = [], []
+            for row, (*folder, line) in enumerate(zip(*batch.to_pydict().values())):
+                if folder == open_folder:
+                    pieces = [charset.encode(line)]
+                elif header is None:
+                    pieces = [mark + charset.encode(line)]
+                else:
+                    pieces = [mark + charset.encode(header), charset.encode(line)]
+                open_folder = folder
+                rows += [row] * len(pieces)
+                encoded += pieces
+            repeated = batch.take(pa.array(rows, pa.int32()))
+            yield repeated.set_column(len(folders), text, pa.array(encoded, pa.binary()))
 
     schema = lines.withColumn(text, lines[text].cast("binary")).schema.toNullable()
-    return lines.mapInArrow(encode_file, schema).withColumn(text, F.col(text).cast("string"))
+    return lines.mapInArrow(encode_files, schema).withColumn(text, F.col(text).cast("string"))
 
 
-def _by_position(rows: DataFrame) -> DataFrame:
-    """The same table under names that are distinct and need no quoting."""
-    return rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+def _grouped(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Each partition's rows by subfolder and otherwise in their order, which Spark's sort loses."""
+    if not folders:
+        return rows
+    values = {name: F.nullif(F.col(name).cast("string"), F.lit("")) for name in folders}
+    numbered = rows.withColumns(values).withColumn("_serial", F.monotonically_increasing_id())
+    return numbered.sortWithinPartitions(*folders, "_serial").drop("_serial")
 
 
-def _as_records(rows: DataFrame, dialect: OutputDialect) -> DataFrame:
-    fields = _by_position(rows)
-    record = format_record(*map(F.col, fields.columns), dialect=dialect)
-    return fields.select(record.alias("record"))
+def _by_position(
+    rows: DataFrame, folder_by: Sequence[str]
+) -> tuple[DataFrame, list[str], dict[str, str]]:
+    """The same table under names that are distinct and need no quoting.
+
+    Beside it come the new names of ``folder_by``, and those of the other columns with their old.
+    """
+    renamed = {f"_{index}": name for index, name in enumerate(rows.columns)}
+    folders = [f"_{rows.columns.index(name)}" for name in folder_by]
+    fields = {own: name for own, name in renamed.items() if own not in folders}
+    return rows.toDF(*renamed), folders, fields

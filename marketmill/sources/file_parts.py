@@ -44,12 +44,12 @@ _UNDECODABLE = {"fault": "undecodable"}
 def read_in_parts(
     files: DataFrame, dialect: Dialect, charset: Charset, skip_lines: int, whole_file_bytes: int
 ) -> DataFrame:
-    """Read listed ``files``, except those that have a ``fault`` already, as a table of files.
+    """Read a stored list of ``files``, except those with a ``fault`` already, as a table of files.
 
     Tasks are sized by the same settings as those of Spark's own readers.
     """
     spark, settings = files.sparkSession, files.sparkSession._jconf
-    files = materialize(files.withColumn("is_compressed", is_compressed(F.col("path"))))
+    files = files.withColumn("is_compressed", is_compressed(F.col("path")))
     task_bytes, open_cost = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
     n_bytes = files.agg(F.zeroifnull(F.sum(F.col("size") + open_cost))).first()[0]
     n_tasks = max(math.ceil(n_bytes / task_bytes), spark.sparkContext.defaultParallelism)

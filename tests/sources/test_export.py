@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.delimited import Dialect, OutputDialect
 from marketmill.operators.records import file_records
 from marketmill.sources.delimited import read_files
-from marketmill.sources.export import export_table, write_records
+from marketmill.sources.export import export_table, folder_of_file, write_records
 from tests.support.frames import assert_same_rows, frame, setting, text_of_files
 
 
@@ -103,6 +103,34 @@ def test_an_export_reads_back_equal_but_for_missing_characters(
     assert_same_rows(file_records(files).select("fields"), [([arrives],), ([' "\n\\'],)])
 
 
+@pytest.mark.parametrize("encoding, header", [("UTF-8", 1), ("UTF-16LE", 1), ("UTF-16LE", 0)])
+def test_files_in_subfolders_have_their_opening_and_their_order(spark, output, encoding, header):
+    values = [None, "a+b c", "", "50%/é=1"]
+    by = F.get(F.lit(values), (F.col("id") % 4).cast("int"))
+    rows = spark.range(400, numPartitions=2).withColumns({"by": by, "half": F.col("id") < 100})
+    dialect, folder_by = OutputDialect(encoding=encoding), ["half", "by"]
+    with setting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        export_table(rows, output, "export", bool(header), dialect=dialect, folder_by=folder_by)
+
+    files = list(Path(output.path_of("export")).glob("half=*/by=*/part-*"))
+    opening = "\ufeff" * (encoding != "UTF-8") + '"id"\n' * header
+    assert len(files) == 9
+    for text in (file.read_bytes().decode(encoding) for file in files):
+        ids = [int(line.strip('"')) for line in text.removeprefix(opening).splitlines()]
+        assert text.startswith(opening) and ids == sorted(ids)
+    records = file_records(read_files(spark, output.path_of("export"), encoding=encoding))
+    folder = folder_of_file(F.col("path"), "by")
+    found = records.where(F.col("record_no") > header).select("fields", folder)
+    assert_same_rows(found, [([str(n)], values[n % 4] or None) for n in range(400)])
+
+
+@pytest.mark.parametrize("separator", ["¦", "?"])
+def test_markup_must_differ_from_what_a_missing_character_becomes(separator):
+    OutputDialect(separator, encoding="GB18030")
+    with pytest.raises(ValueError, match="missing character"):
+        OutputDialect(separator, encoding="KOI8-R")
+
+
 @pytest.mark.parametrize(
     "encoding, mark", [("klingon", None), ("hex", None), ("UTF-16", None), ("KOI8-R", True)]
 )
