@@ -27,7 +27,8 @@ SERIES = (RETURN, *FISCAL_FACTORS)
 
 def name_table(output: OutputFolder) -> KeyedTable:
     """The stored table ``names``, which gives each name one value and the batch that brought it."""
-    return KeyedTable(output, "names", f"name string, i int, {BATCH} int", "name", MAX_NAME_LENGTH)
+    schema = f"name string, i int, {BATCH} int"
+    return KeyedTable(output, "names", schema, "name", MAX_NAME_LENGTH, summed=["i"])
 
 
 def refused_name_table(output: OutputFolder) -> IndexedTable:
@@ -49,7 +50,7 @@ def load_batches(
     if not append:
         table.recreate()
         refused.recreate()
-    rows_before, sum_before = table.read().agg(*totals).first() if append else (0, 0)
+    rows_before, sum_before = table.totals()
 
     admission = table.admit(inserts)
 
@@ -79,6 +80,17 @@ def load_batches(
     )
 
 
+def compact_names(source: OutputFolder, target: OutputFolder) -> None:
+    """Copy the table and its refused names to a folder without them, each as a single load.
+
+    A lookup opens a file of every load, and the buckets of the first may have become too few.
+    """
+    if any(table_in(target).totals()[0] for table_in in (name_table, refused_name_table)):
+        raise ValueError(f"{target.path} has a keyed table already")
+    for table_in in (refused_name_table, name_table):
+        table_in(target).insert(table_in(source).read())
+
+
 def frequent_names(requests: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """All names with at least ``share`` of the requests, and none with under ``share - error``.
 

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Row groups are kept small enough for their Bloom filters. Parquet chooses each filter from so many
@@ -43,17 +44,27 @@ class Buckets:
             bucketed = writer.bucketBy(self.n_buckets, self.key).sortBy(self.key)
             bucketed.saveAsTable(name, "parquet", path=path)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The files that :meth:`write` has by now left in a folder or in any of its subfolders."""
+    def read(self, spark: SparkSession, path: str, keys: DataFrame | None = None) -> DataFrame:
+        """The files that :meth:`write` has by now left in a folder or in any of its subfolders.
+
+        Given a table of ``keys``, just the files of their buckets are read.
+        """
+        pattern = "*" if keys is None else self._files_of(keys)
         with _table_name(spark) as name:
             location = path.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
                 f"CREATE TABLE {name} ({self.schema}) USING parquet"
-                f" OPTIONS (recursiveFileLookup true) CLUSTERED BY (`{self.key}`)"
-                f" SORTED BY (`{self.key}`) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
+                f" OPTIONS (recursiveFileLookup true, pathGlobFilter '{pattern}')"
+                f" CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`)"
+                f" INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
             )
             return spark.table(name)
 
+    def _files_of(self, keys: DataFrame) -> str:
+        """A glob pattern for the buckets of ``keys``. A file's name ends in its bucket."""
+        buckets = keys.select(F.pmod(F.hash(self.key), F.lit(self.n_buckets))).distinct()
+        return "*_{" + ",".join(f"{bucket:05}" for (bucket,) in sorted(buckets.collect())) + "}.*"
+
     def _options(self) -> dict[str, object]:
         if not self.bloom_filters:
             return {}

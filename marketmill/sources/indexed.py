@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmill import filesystem
 from marketmill.operators.joins import salted_join
@@ -18,7 +21,7 @@ from marketmill.sources.output import OutputFolder
 
 BUCKET_BYTES = 2**28
 
-_LOAD, _BUCKETS_MARKER = "load", "_BUCKETS-"
+_LOAD, _BUCKETS_MARKER, _TOTALS_FILE = "load", "_BUCKETS-", "_totals.json"
 
 
 @dataclass(frozen=True)
@@ -30,29 +33,40 @@ class IndexedTable:
     visible on a file system whose renames are atomic.
 
     The first load fixes the number of buckets: that of the output folder, or more if it is large.
+    Each load also records the table's :meth:`totals` after it.
     """
 
     output: OutputFolder
     name: str
     schema: str
     key: str
+    summed: Sequence[str] = field(default=(), kw_only=True)
 
     def read(self) -> DataFrame:
         """The rows that are stored by now."""
         spark, buckets = self.output.spark, self._buckets()
         return buckets.read(spark, self._path) if buckets else constant_rows(spark, [], self.schema)
 
+    def totals(self) -> list[int]:
+        """The number of rows and the sums of the integer columns ``summed``, without a scan."""
+        if not (n_loads := self._count_loads()):
+            return [0] * (1 + len(self.summed))
+        recorded = f"{self._path}/{_LOAD}={n_loads - 1}/{_TOTALS_FILE}"
+        return json.loads(filesystem.read_text(self.output.spark, recorded))
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``, which should be cheap to read twice.
+        """The stored rows whose keys occur in ``wanted``, which should be cheap to read again.
 
-        For a few keys only their buckets are opened, and of those only the row groups that their
-        Bloom filters do not rule out. Many keys are sent to the buckets, which stay in place.
+        Only the buckets of these keys are opened. For a few keys, so are only the row groups that
+        the Bloom filters do not rule out. Many keys are sent to the buckets, which stay in place.
         """
-        stored, keys = self.read(), wanted.select(self.key).dropna().distinct()
         if not (buckets := self._buckets()):
-            return stored
-        if (listed := as_list_if_few(keys)) is not None:
-            return stored.where(F.col(self.key).isin(listed))
+            return self.read()
+        key = F.col(self.key).try_cast(StructType.fromDDL(self.schema)[self.key].dataType)
+        named = wanted.select(key.alias(self.key)).dropna()
+        if (listed := as_list_if_few(keys := named.distinct())) is not None:
+            return self.read().where(F.col(self.key).isin(listed))
+        stored = buckets.read(self.output.spark, self._path, named)
         # Repeats go before the keys are sent to their buckets, so a frequent one arrives once.
         in_buckets = keys.repartition(buckets.n_buckets, self.key)
         return stored.join(in_buckets, self.key, "left_semi").select(*stored.columns)
@@ -75,13 +89,19 @@ class IndexedTable:
         staged = f"{self._path}_staged/{uuid.uuid4().hex}"
         buckets.write(rows, staged)
         filesystem.touch(spark, f"{staged}/{_BUCKETS_MARKER}{buckets.n_buckets}")
-        n_loads = len(filesystem.matching_names(spark, self._path, f"{_LOAD}=*"))
-        filesystem.publish(spark, staged, f"{self._path}/{_LOAD}={n_loads}")
+        sums = (F.zeroifnull(F.sum(name)) for name in self.summed)
+        added = spark.read.schema(self.schema).parquet(staged).agg(F.count("*"), *sums).first()
+        totals = [before + own for before, own in zip(self.totals(), added, strict=True)]
+        filesystem.write_text(spark, f"{staged}/{_TOTALS_FILE}", json.dumps(totals))
+        filesystem.publish(spark, staged, f"{self._path}/{_LOAD}={self._count_loads()}")
 
     @property
     def _path(self) -> str:
         return self.output.path_of(self.name)
 
+    def _count_loads(self) -> int:
+        return len(filesystem.matching_names(self.output.spark, self._path, f"{_LOAD}=*"))
+
     def _buckets_for(self, rows: DataFrame) -> int:
         by_size = math.ceil(estimated_bytes(rows) / BUCKET_BYTES)
         return max(count_buckets(self.output), min(by_size, shuffle_partitions(rows.sparkSession)))

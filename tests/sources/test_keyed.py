@@ -2,8 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill import filesystem
+from marketmill.plans.keys import loading
 from marketmill.plans.keys.loading import load_batches, name_table, refused_name_table
 from marketmill.runtime import GROUP_ROWS_SETTING
+from marketmill.sources import merged
+from marketmill.sources.bucketed import Buckets
 from marketmill.sources.output import OutputFolder
 from tests.support.frames import assert_same_rows, executed_plan, frame, scanned, setting
 
@@ -108,3 +111,25 @@ def test_a_large_lookup_leaves_the_stored_table_in_place(spark, large_table, as_
         assert_same_rows(answers, [(n, i is not None, i) for n, i in enumerate(values)])
     down_to_the_scan = plan.partition("FileScan")[0]
     assert "Join" in down_to_the_scan and "Exchange" not in down_to_the_scan
+
+
+def test_keys_too_many_to_list_open_only_their_buckets(spark, large_table, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_LISTED_KEYS", 1)
+    found = large_table.fetch(frame(spark, "name string", [("k7",), ("k8",), (None,)]))
+    assert_same_rows(found, [("k7", 7, 1), ("k8", 8, 2)])
+    assert scanned(found, "numFiles") <= 2 * 3
+
+
+def test_totals_are_known_without_reading_the_table(large_table, monkeypatch):
+    monkeypatch.delattr(Buckets, "read")
+    assert large_table.totals() == [60_000, sum(range(60_000))]
+
+
+def test_a_compacted_copy_has_one_file_per_bucket(spark, large_table, output):
+    with setting(spark, {merged.BUCKETS_SETTING: 5}):
+        loading.compact_names(large_table.output, output)
+    copy = name_table(output)
+    assert (copy.totals(), scanned(copy.read(), "numFiles")) == (large_table.totals(), 5)
+    assert_same_rows(copy.fetch(frame(spark, "name string", [("k7",)])), [("k7", 7, 1)])
+    with pytest.raises(ValueError, match="already"):
+        loading.compact_names(large_table.output, output)
