@@ -12,6 +12,7 @@ from marketmill.functions.delimited import Dialect, OutputDialect
 from marketmill.functions.encodings import UTF_8
 from marketmill.plans.factors import FISCAL_FACTORS
 from marketmill.plans.files import exports, handling, imports, statements
+from marketmill.plans.files.delivery import delivery_note
 from marketmill.plans.keys import loading
 from marketmill.plans.prices.upkeep import merge_imported
 from marketmill.sources import delimited, export
@@ -133,19 +134,28 @@ def convert_files(spark: SparkSession, options: Namespace) -> None:
     switch("--no-header", "leave out the row of column names"),
     switch("--interchange", "write ISO dates, keep lists and binary values, and mark nulls"),
     option("--compression", "pack each file", choices=("gzip", "bzip2", "deflate")),
+    option("--folder-by", "columns that make subfolders", nargs="+", default=(), metavar="COLUMN"),
+    switch("--check", "read the files back, store their control totals, and fail if they differ"),
     *TARGET_FORMAT,
 )
 def export_table(spark: SparkSession, options: Namespace) -> None:
     """Export a table as delimited text, rendering each value by its type."""
-    export.export_table(
+    output, has_header = OutputFolder(spark, options.output), not options.no_header
+    dialect, folder_by = _target_dialect(options), options.folder_by
+    exported = export.export_table(
         read_stored(spark, options.source),
-        OutputFolder(spark, options.output),
+        output,
         options.name,
-        header=not options.no_header,
+        has_header,
         renderers=exports.INTERCHANGE_RENDERERS if options.interchange else None,
-        dialect=_target_dialect(options),
+        dialect=dialect,
         compression=options.compression,
+        folder_by=folder_by,
     )
+    if options.check:
+        note = delivery_note(exported, output.path_of(options.name), dialect, folder_by, has_header)
+        if not output.replace_table(f"{options.name}_note", note).where("NOT is_intact").isEmpty():
+            raise ValueError(f"the files do not read back as written; see {options.name}_note")
 
 
 @command(
@@ -180,6 +190,12 @@ def look_up_keys(spark: SparkSession, options: Namespace) -> None:
     output.replace_table("answers", loading.name_table(output).look_up(requests))
 
 
+@command(input_path("--source", "a folder in which load-keys keeps a keyed table"), OUTPUT)
+def compact_keys(spark: SparkSession, options: Namespace) -> None:
+    """Copy a keyed table that many loads have built as one load, in buckets that suit its size."""
+    loading.compact_names(OutputFolder(spark, options.source), OutputFolder(spark, options.output))
+
+
 COMMANDS = (
     import_files,
     import_messages,
@@ -190,4 +206,5 @@ COMMANDS = (
     snapshot_table,
     load_keys,
     look_up_keys,
+    compact_keys,
 )

@@ -20,6 +20,13 @@ TYPED_DIALECT_EXPORT = rf"""
                             FOR field IN fields], chr(9)) || chr(13) || chr(10) AS out_record
     FROM records"""
 
+MONTHLY_EXPORT_TOTALS = r"""
+    SELECT strftime(booked_on, '%Y-%m') AS booked_month, count(*) AS n_sent, count(*) AS n_received,
+           sum(length(regexp_replace(concat(account_name, currency_code, booked_time, remarks),
+                                     '[\x00-\xff]', '', 'g')))::BIGINT AS n_replaced,
+           true AS is_intact
+    FROM account_entries GROUP BY ALL"""
+
 CUSTOM_FORMAT_EXPORT = """
     SELECT entry_id::VARCHAR AS entry,
            CASE is_cleared WHEN true THEN 'Y' WHEN false THEN 'N' ELSE 'NA' END AS cleared,

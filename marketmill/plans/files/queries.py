@@ -11,6 +11,7 @@ from marketmill.operators.parts import parts_of_blocks
 from marketmill.operators.records import decode_files
 from marketmill.plans.factors import FISCAL_FACTORS, TICKER
 from marketmill.plans.files import exports, handling, imports, statements
+from marketmill.plans.files.delivery import delivery_note
 from marketmill.runtime import spread
 from marketmill.sources.catalog import read_feed, read_table, read_tables
 from marketmill.sources.export import export_table
@@ -23,6 +24,7 @@ CONTACT_PREAMBLE_LINES = 2
 TAB_SEPARATED = OutputDialect(separator="\t", quote="'", escape="\\", line_end="\r\n")
 RECEIVER_COLUMNS = ("entry_id", "account_name", "amount", "booked_on", "remarks")
 RECEIVER_ENCODINGS = ("windows-1252", "UTF-16LE", "KOI8-R", "GB18030")
+LEDGER_DIALECT = OutputDialect(separator=";", line_end="\r\n", encoding="ISO-8859-1")
 INTERCHANGE_NAMES = {
     "entry_id": "entry",
     "is_cleared": "cleared",
@@ -167,6 +169,15 @@ def csv_encoded_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_in_encodings(entries, RECEIVER_ENCODINGS, OutputFolder.scratch(spark))
 
 
+def monthly_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the account entries' export in packed files by month, as read back."""
+    month, by = F.left(F.col("booked_on").cast("string"), F.lit(7)), ["booked_month"]
+    entries = read_table(spark, data_dir, "account_entries").withColumn("booked_month", month)
+    output, settings = OutputFolder.scratch(spark), {"dialect": LEDGER_DIALECT, "folder_by": by}
+    exported = export_table(entries, output, "entries", compression="gzip", **settings)
+    return delivery_note(exported, output.path_of("entries"), **settings).drop("n_files")
+
+
 def custom_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account entries as exported for other programs, with their names and formats."""
     return export_table(

@@ -56,6 +56,7 @@ CASES = {
     files.csv_malformed_records: files_sql.CSV_MALFORMED_RECORDS,
     files.link_lines_plain_split: files_sql.LINK_LINES_PLAIN_SPLIT,
     files.typed_dialect_export: files_sql.TYPED_DIALECT_EXPORT,
+    files.monthly_export_check: files_sql.MONTHLY_EXPORT_TOTALS,
     files.custom_format_export: files_sql.CUSTOM_FORMAT_EXPORT,
     files.csv_write_dialects: files_sql.CSV_WRITE_DIALECTS,
     files.csv_write_raw: files_sql.CSV_WRITE_RAW,
