@@ -79,7 +79,9 @@ class RobustModel:
         values = [feature.rounded() for feature in self.features]
         estimates = self.estimates.toDF("group", name)
         located = with_looked_up(rows, _group_ids(self.by)[-1], estimates, census)
-        located = located.withColumn(name, F.col(name).withField("point", F.array(*values)))
+        # As a plain column the point would be copied into every term, too many to compile.
+        with_point = F.col(name).withField("point", F.array(*values))
+        located = with_fields(located, F.struct(with_point.alias(name)))
         point = [f"`{name}`.point[{index}]" for index in range(len(values))]
         return located.withColumn(name, F.sqrt(_squared_distance(point, f"`{name}`")))
 
