@@ -1,9 +1,10 @@
 """Hard negatives for contrastive training: rows of other labels that score close to a positive.
 
-The rows are dealt into shards of bounded size by a hash of their id, so no label or repeated vector
-weighs on one task. A task sorts its shard's lists once, and the anchors then stream past it in
-blocks; see :mod:`~marketmill.llm.threshold_search`. The best of all shards are merged. That is done
-twice, since the positives set the windows of the negatives. The result is exact.
+The rows are dealt into shards and the anchors into blocks, both of bounded size and by a hash of
+the id, so no label or repeated vector weighs on one task. A task sorts a shard's lists once and a
+block streams past them; see :mod:`~marketmill.llm.threshold_search`. The shards are searched in
+:mod:`~marketmill.llm.waves`, so in later ones a window starts from its kth score so far. All this
+is done twice, since the positives set the windows of the negatives. The result is exact.
 """
 
 from __future__ import annotations
@@ -15,17 +16,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.batches import gathered
 from marketmill.llm.threshold_search import ScoreWindow, SortedLists
+from marketmill.llm.waves import best_in_waves
 from marketmill.operators.latest import latest
-from marketmill.runtime import materialize
+from marketmill.runtime import materialize, materialize_and_count
 
 # No product of two vectors below this squared length overflows a signed integer of 64 bits.
 MAX_SCORE = 9 * 10**18
 FOUND_ROWS_PER_BATCH = 2**16
+FIRST_WAVE_SHARDS = 4
 
 _FOUND = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
 
@@ -49,18 +52,21 @@ def mine_hard_negatives(
     below zero thus gets none, and gives no row.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score``
-    and ``negative_score``. ``shard_values`` bounds the components that a task holds, and does not
-    change the result.
+    and ``negative_score``. ``shard_values`` bounds the components of a shard and of a block of
+    anchors, and does not change the result.
 
     A row takes no part if its id, its label, its vector or a component is null, if a component is
     not finite, or if its score with itself would not fit 64 bits. Of rows that share an id, the one
     with the greatest label as text, and then vector, counts. Shorter vectors, even empty ones, are
     padded with zeros. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows, anchors = materialize(_quantised(rows, scale)), materialize(_quantised(anchors, scale))
+    if min(n_positives, n_negatives, scale, shard_values) < 1:
+        raise ValueError("the counts, the scale and the size of a shard must be at least 1")
+    rows = materialize(_quantised(rows, scale))
+    anchors, n_anchors = materialize_and_count(_quantised(anchors, scale))
     n_rows, width = rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    search = partial(_search, rows, max(math.ceil(n_rows * width / shard_values), n_cores))
+    n_shards, n_blocks = (math.ceil(n * width / shard_values) for n in (n_rows, n_anchors))
+    search = partial(_search, rows, max(n_shards, FIRST_WAVE_SHARDS), n_blocks)
 
     positives = search(anchors, n_positives, _Shard.positives)
     listed = F.collect_list(F.struct("vec_id", "score")).alias("positives")
@@ -91,21 +97,43 @@ def _quantised(rows: DataFrame, scale: int) -> DataFrame:
 
 
 def _search(
-    rows: DataFrame, n_shards: int, anchors: DataFrame, k: int, find: Callable
+    rows: DataFrame, n_shards: int, min_blocks: int, anchors: DataFrame, k: int, find: Callable
 ) -> DataFrame:
     """The ``k`` best of what ``find`` gives in all shards, ranked per anchor and positive."""
-    members = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
-    visits = anchors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    both = members.withColumn("is_anchor", F.lit(False)).unionByName(
-        visits.withColumn("is_anchor", F.lit(True)), allowMissingColumns=True
-    )
-    found = (
-        both.repartitionById(n_shards, "shard")
-        .sortWithinPartitions("is_anchor")
-        .mapInArrow(partial(_search_shard, find, k), ", ".join(f"{c} bigint" for c in _FOUND))
-    )
-    best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+
+    def in_shards(shards: range, floors: DataFrame | None) -> DataFrame:
+        n_blocks = max(min_blocks, math.ceil(n_cores / len(shards)))
+        members = rows.withColumn("shard", _part_of_id(n_shards) - shards.start)
+        members = members.where(F.col("shard").between(0, len(shards) - 1))
+        asked = members.withColumns({"block": _each_of(n_blocks), "is_anchor": F.lit(False)})
+        asking = _with_floors(anchors, floors).withColumn("block", _part_of_id(n_blocks))
+        asking = asking.withColumns({"shard": _each_of(len(shards)), "is_anchor": F.lit(True)})
+        return (
+            asked.unionByName(asking, allowMissingColumns=True)
+            .repartitionById(len(shards) * n_blocks, F.col("shard") * n_blocks + F.col("block"))
+            .sortWithinPartitions("is_anchor")
+            .mapInArrow(partial(_search_shard, find, k), ", ".join(f"{c} bigint" for c in _FOUND))
+        )
+
+    return best_in_waves(in_shards, ["anchor_id", "positive_id"], k, n_shards, FIRST_WAVE_SHARDS)
+
+
+def _part_of_id(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
+
+
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+
+
+def _with_floors(anchors: DataFrame, floors: DataFrame | None) -> DataFrame:
+    """Give each anchor that has full windows their ``floors``, by the ids of its positives."""
+    if floors is None:
+        return anchors
+    by_positive = F.map_from_entries(F.collect_list(F.struct("positive_id", "floor")))
+    per_anchor = floors.groupBy("anchor_id").agg(by_positive).toDF("vec_id", "floors")
+    return anchors.join(per_anchor, "vec_id", "left")
 
 
 def _search_shard(
@@ -151,7 +179,7 @@ class _Shard:
         rows = np.flatnonzero(self.labels == code)
         if code not in self.lists_by_label:
             self.lists_by_label[code] = SortedLists(self.vectors[rows])
-        ids, window = self.ids[rows], ScoreWindow(-MAX_SCORE, MAX_SCORE, k)
+        ids, window = self.ids[rows], ScoreWindow(_floor(anchor), MAX_SCORE, k)
         self.lists_by_label[code].fill([window], self._fitted(anchor), ids != anchor["vec_id"])
         yield _as_found(window, ids, anchor["vec_id"])
 
@@ -159,8 +187,10 @@ class _Shard:
         """The best rows of other labels in the window of each positive, from one reading."""
         self.lists = self.lists or SortedLists(self.vectors)
         (least, most), positives = percents, anchor["positives"]
-        hundredths = ((least * one["score"], most * one["score"]) for one in positives)
-        windows = [ScoreWindow((low + 99) // 100, high // 100, k) for low, high in hundredths]
+        windows = []
+        for one in positives:
+            low, high = (least * one["score"] + 99) // 100, most * one["score"] // 100
+            windows.append(ScoreWindow(max(low, _floor(anchor, one["vec_id"])), high, k))
         is_other = self.labels != self.label_codes.get(anchor["label"], -1)
         self.lists.fill(windows, self._fitted(anchor), is_other)
         for window, one in zip(windows, positives):
@@ -172,6 +202,10 @@ class _Shard:
         return np.array((anchor["vector"] + [0] * width)[:width], np.int64)
 
 
+def _floor(anchor: dict, positive_id: int = 0) -> int:
+    return dict(anchor.get("floors") or ()).get(positive_id, -MAX_SCORE)
+
+
 def _as_found(
     window: ScoreWindow, ids: np.ndarray, anchor_id: int, positive_id: int = 0, score: int = 0
 ) -> np.ndarray:

@@ -18,6 +18,11 @@ FIRST_DEPTH = 8
 DEPTH_GROWTH = 4
 
 
+def _integers_for(bound: float) -> type:
+    """A type for magnitudes up to ``bound``. The narrow one halves what scoring reads."""
+    return np.int32 if bound < 2**31 else np.int64
+
+
 class ScoreWindow:
     """The ``k`` best ``rows`` so far whose ``scores`` lie from ``low`` to ``high``, best first."""
 
@@ -45,7 +50,8 @@ class SortedLists:
     """A matrix of integer vectors with one list of its rows per dimension, by rising value."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+        self.magnitudes = np.abs(vectors).max(axis=0).astype(float)
+        self.vectors = vectors.astype(_integers_for(self.magnitudes.max()))
         self.lists = np.empty(vectors.shape[::-1], np.int32)
         for dimension, values in enumerate(vectors.T):
             self.lists[dimension] = np.argsort(values)
@@ -55,6 +61,7 @@ class SortedLists:
 
         The lists are read in steps that grow, so that a step is a few operations on arrays.
         """
+        anchor = anchor.astype(_integers_for(np.abs(anchor) @ (self.magnitudes + 1)))
         # An anchor of zeros scores all rows alike, and any one list leads to them.
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.arange(1)
         weights, n_rows = anchor[dimensions], len(self.vectors)

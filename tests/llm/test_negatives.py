@@ -59,6 +59,14 @@ def test_the_search_stops_long_before_it_has_scored_all_rows(anchor):
     assert n_scored < len(vectors) / 5
 
 
+@pytest.mark.parametrize("row_scale, anchor_scale", [(2**14, 2**14), (1, 2**32), (2**31, 1)])
+def test_scores_beyond_32_bits_are_exact(row_scale, anchor_scale):
+    vectors = np.random.default_rng(0).integers(-3, 4, (200, 4)) * [row_scale, row_scale, 1, 0]
+    anchor, window = np.array([3, -2, 1, 1]) * anchor_scale, ScoreWindow(0, 2**62, 30)
+    SortedLists(vectors).fill([window], anchor, np.ones(len(vectors), bool))
+    assert window.scores.tolist() == sorted(vectors @ anchor, reverse=True)[:30]
+
+
 @pytest.mark.parametrize("shard_values", [100, 10**6])
 def test_odd_rows_give_the_result_of_brute_force(spark, shard_values):
     rng = random.Random(3)
