@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import with_fields
+from marketmill.llm.frames import all_finite, with_fields
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def fit_whitening(
     table.
     """
     lengths = rows.where(_is_finite(column)).groupBy(F.size(column).alias("width")).count()
-    commonest = lengths.where("width > 0").orderBy(F.desc("count"), F.desc("width")).first()
+    commonest = lengths.orderBy(F.desc("count"), F.desc("width")).first()
     width, n_rows = commonest or (0, 0)
     vectors = rows.where(_is_usable(column, width)).select(_as_doubles(column))
     mean, extent = _mean_and_extent(vectors)
@@ -129,12 +129,11 @@ def _as_doubles(column: str) -> Column:
 
 
 def _is_finite(column: str) -> Column:
-    # NaN is above infinity in Spark's order, and a null entry makes the answer null.
-    return F.forall(_as_doubles(column), lambda entry: F.abs(entry) < math.inf)
+    return all_finite(_as_doubles(column))
 
 
 def _is_usable(column: str, width: int) -> Column:
-    return F.lit(width > 0) & (F.size(column) == width) & _is_finite(column)
+    return (F.size(column) == width) & _is_finite(column)
 
 
 def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
