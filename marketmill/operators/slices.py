@@ -23,6 +23,7 @@ from marketmill.runtime import (
     materialize,
     shuffle_partitions,
     small_group_rows,
+    with_columns_once,
 )
 
 MAX_SLICES = 32_768
@@ -70,7 +71,9 @@ class Slices:
                 rows = rows.withColumn("_n_below", n_below + F.when(is_above, 2**bit).otherwise(0))
             rows = rows.withColumn(SLICE, F.col("_first_child") + n_below)
             rows = rows.drop("_node", "_first_child", "_cuts", _KEY, "_n_below")
-        return rows.withColumn(SLICE, F.zeroifnull(SLICE).cast("int"))
+        # A filter on a plain column would get a copy of the search, which doubles with each step.
+        found = {SLICE: F.zeroifnull("_node").cast("int")}
+        return with_columns_once(rows.withColumnRenamed(SLICE, "_node"), **found).drop("_node")
 
     def deal(self, sliced: DataFrame, within: list[str]) -> DataFrame:
         """Send a group's slices to the tasks in turn. Hashing them would give some task several."""
