@@ -50,7 +50,8 @@ def read_in_parts(
     """
     spark, settings = files.sparkSession, files.sparkSession._jconf
     files = files.withColumn("is_compressed", is_compressed(F.col("path")))
-    task_bytes, open_cost = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
+    task_bytes = settings.filesMaxPartitionBytes()
+    open_cost = min(settings.filesOpenCostInBytes(), task_bytes)
     n_bytes = files.agg(F.zeroifnull(F.sum(F.col("size") + open_cost))).first()[0]
     n_tasks = max(math.ceil(n_bytes / task_bytes), spark.sparkContext.defaultParallelism)
     range_units = math.ceil(min(task_bytes, MAX_RANGE_BYTES) / charset.unit_bytes)
