@@ -135,6 +135,7 @@ def convert_files(spark: SparkSession, options: Namespace) -> None:
     switch("--interchange", "write ISO dates, keep lists and binary values, and mark nulls"),
     option("--compression", "pack each file", choices=("gzip", "bzip2", "deflate")),
     option("--folder-by", "columns that make subfolders", nargs="+", default=(), metavar="COLUMN"),
+    option("--rows-per-file", "start a new file, with its header, after so many rows", type=int),
     switch("--check", "read the files back, store their control totals, and fail if they differ"),
     *TARGET_FORMAT,
 )
@@ -151,6 +152,7 @@ def export_table(spark: SparkSession, options: Namespace) -> None:
         dialect=dialect,
         compression=options.compression,
         folder_by=folder_by,
+        rows_per_file=options.rows_per_file,
     )
     if options.check:
         note = delivery_note(exported, output.path_of(options.name), dialect, folder_by, has_header)

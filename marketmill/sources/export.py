@@ -61,6 +61,7 @@ def export_table(
     dialect: OutputDialect = OutputDialect(),
     compression: str | None = None,
     folder_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Replace ``name`` with delimited files of any table, and return the rendered fields.
 
@@ -70,7 +71,11 @@ def export_table(
 
     The columns ``folder_by`` are not written but make subfolders, named ``column=value``, of which
     null and the empty text share one. A task writes a file in each subfolder that it has rows for.
+    For receivers that limit a file's length, it starts a new one after ``rows_per_file`` rows, not
+    counting the header.
     """
+    if rows_per_file is not None and rows_per_file < 1:
+        raise ValueError("a file must be allowed at least one row")
     rendered = render_table(rows, names, renderers, folder_by)
     if _suits_spark(dialect) and all(rendered.columns):
         output.replace_files(
@@ -78,6 +83,7 @@ def export_table(
             _grouped(rendered, folder_by),
             "csv",
             folder_by,
+            rows_per_file,
             header=header,
             compression=compression,
             sep=dialect.separator.replace("\\", "\\\\"),
@@ -92,7 +98,7 @@ def export_table(
     else:
         first_line = dialect.record_of(rendered.columns[len(folder_by) :]) if header else None
         lines = as_records(rendered, dialect, folder_by)
-        write_lines(lines, output, name, dialect, first_line, compression)
+        write_lines(lines, output, name, dialect, first_line, compression, rows_per_file)
     return rendered
 
 
@@ -103,11 +109,13 @@ def write_lines(
     dialect: OutputDialect = OutputDialect(),
     header: str | None = None,
     compression: str | None = None,
+    rows_per_file: int | None = None,
 ) -> None:
     """Replace ``name`` with the texts of the last column, in the dialect's encoding and line end.
 
     Columns before the last make subfolders. Each partition becomes one file in each of its
-    subfolders, which opens with the byte order mark and ``header``, if any, and keeps its order.
+    subfolders, or one for every ``rows_per_file`` texts there. A file opens with the byte order
+    mark and ``header``, if any, and keeps its order.
     """
     *folders, text = lines.columns
     charset = Charset.named(dialect.encoding)
@@ -115,13 +123,16 @@ def write_lines(
 
     def write(texts: DataFrame) -> None:
         line_end = charset.encode(dialect.line_end)
-        output.replace_text(name, _grouped(texts, folders), line_end, folders, compression)
+        # To Spark's text writer the header is a row like any other.
+        most_rows = rows_per_file and rows_per_file + (header is not None)
+        grouped = _grouped(texts, folders)
+        output.replace_text(name, grouped, line_end, folders, compression, most_rows)
 
     if charset.codec == UTF_8 and not mark and header is None:
         write(lines)
         return
     valid = _grouped(lines.withColumn(text, F.make_valid_utf8(lines[text])), folders)
-    encoded, written = _encoded(valid, charset, mark, header), Observation()
+    encoded, written = _encoded(valid, charset, mark, header, rows_per_file), Observation()
     if folders or header is None:
         write(encoded)
         return
@@ -154,26 +165,31 @@ def _suits_spark(dialect: OutputDialect) -> bool:
 
 
 def _encoded(
-    lines: DataFrame, charset: Charset, mark: bytes, header: str | None = None
+    lines: DataFrame,
+    charset: Charset,
+    mark: bytes,
+    header: str | None = None,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """The lines' bytes as strings, which Spark's text writer passes on without looking at them."""
     *folders, text = lines.columns
 
     def encode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_folder = None
+        open_folder, n_in_file = None, 0
         if header is not None and not folders:
             open_folder = []
             yield pa.record_batch({text: [mark + charset.encode(header)]})
         for batch in batches:
             rows, encoded = [], []
             for row, (*folder, line) in enumerate(zip(*batch.to_pydict().values())):
-                if folder == open_folder:
+                is_same_file = folder == open_folder and n_in_file != rows_per_file
+                if is_same_file:
                     pieces = [charset.encode(line)]
                 elif header is None:
                     pieces = [mark + charset.encode(line)]
                 else:
                     pieces = [mark + charset.encode(header), charset.encode(line)]
-                open_folder = folder
+                open_folder, n_in_file = folder, n_in_file + 1 if is_same_file else 1
                 rows += [row] * len(pieces)
                 encoded += pieces
             repeated = batch.take(pa.array(rows, pa.int32()))

@@ -75,12 +75,21 @@ class OutputFolder:
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def replace_files(
-        self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), **options
+        self,
+        name: str,
+        rows: DataFrame,
+        kind: str,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
+        **options,
     ) -> None:
-        """Store ``rows`` with Spark's writer of that ``kind``, in one file per partition."""
-        path = self.path_of(name)
+        """Store ``rows`` with Spark's writer of that ``kind``.
+
+        A file ends with its partition or after ``rows_per_file``, whatever the session says.
+        """
+        path, writer = self.path_of(name), _replacing(rows, partition_by)
         given = {option: value for option, value in options.items() if value is not None}
-        _replacing(rows, partition_by).options(maxRecordsPerFile=0, **given).save(path, kind)
+        writer.options(maxRecordsPerFile=rows_per_file or 0, **given).save(path, kind)
         log.info("Replaced the files in %s", path)
 
     def replace_text(
@@ -90,11 +99,14 @@ class OutputFolder:
         line_end: bytes = b"\n",
         partition_by: Sequence[str] = (),
         compression: str | None = None,
+        rows_per_file: int | None = None,
     ) -> None:
         """Store the bytes of a single string column, with ``line_end`` after each value."""
         # The writer applies its encoding to the line end alone, and this one can spell any bytes.
         ending = {"lineSep": line_end.decode(LATIN_1), "encoding": LATIN_1}
-        self.replace_files(name, lines, "text", partition_by, compression=compression, **ending)
+        self.replace_files(
+            name, lines, "text", partition_by, rows_per_file, compression=compression, **ending
+        )
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -124,6 +124,35 @@ def test_files_in_subfolders_have_their_opening_and_their_order(spark, output, e
     assert_same_rows(found, [([str(n)], values[n % 4] or None) for n in range(400)])
 
 
+@pytest.mark.parametrize("folder_by", [[], ["by"]], ids=["flat", "subfolders"])
+@pytest.mark.parametrize("header", [True, False])
+@pytest.mark.parametrize("encoding, end", [("UTF-8", "\n"), ("UTF-8", "\r\n"), ("UTF-16LE", "\n")])
+def test_each_file_of_bounded_length_has_its_opening_and_whole_records(
+    spark, output, encoding, end, header, folder_by
+):
+    rows = spark.range(12, numPartitions=2).withColumn("text", F.lit("a\nb"))
+    rows = rows.withColumns({name: F.col("id") >= 4 for name in folder_by})
+    layout = {"folder_by": folder_by, "rows_per_file": 3}
+    dialect = OutputDialect(line_end=end, encoding=encoding)
+    with setting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        export_table(rows, output, "export", header, dialect=dialect, **layout)
+
+    first_task = [[0, 1, 2], [3], [4, 5]] if folder_by else [[0, 1, 2], [3, 4, 5]]
+    opening = "\ufeff" * (encoding != "UTF-8") + f'"id","text"{end}' * header
+    expected = [
+        opening + "".join(f'"{n}","a\nb"{end}' for n in ids)
+        for ids in [*first_task, [6, 7, 8], [9, 10, 11]]
+    ]
+    files = Path(output.path_of("export")).rglob("part-*")
+    assert sorted(file.read_bytes().decode(encoding) for file in files) == sorted(expected)
+
+
+def test_files_of_no_rows_are_refused_before_anything_is_written(spark, output):
+    with pytest.raises(ValueError, match="at least one row"):
+        export_table(spark.range(1), output, "export", rows_per_file=0)
+    assert not Path(output.path).exists()
+
+
 @pytest.mark.parametrize("separator", ["¦", "?"])
 def test_markup_must_differ_from_what_a_missing_character_becomes(separator):
     OutputDialect(separator, encoding="GB18030")
