@@ -188,6 +188,13 @@ class LineCursor:
         while self.offset < offset and self.has_more():
             self.read(min(offset - self.offset, MAX_READ_BYTES))
 
+    def copy_to(self, path: str) -> None:
+        """Write all that is left to a new plain file."""
+        system, location = _locate(path)
+        with system.open_output_stream(location, compression=None) as copy:
+            while self.has_more():
+                copy.write(self.read(MAX_READ_BYTES))
+
     def _line_length(self, most: float = math.inf) -> int:
         searched = 0
         while searched < most:

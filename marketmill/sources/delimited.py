@@ -93,8 +93,10 @@ def read_files(
     Subfolders are read too if their names are like ``column=value``, as those of an export are.
 
     A file of over ``whole_file_bytes`` comes as several parts, in order, which many tasks read in
-    place unless it is compressed. That changes neither its records nor their numbers, its faults or
-    its audit. No text is shuffled or stored, so the files must stay until the result is used.
+    place unless it is compressed. A compressed one that would hold up the job is unpacked into
+    scratch space and shared from there. Neither changes a file's records, their numbers, its faults
+    or its audit. No other text is stored and none is shuffled, so the files must stay until the
+    result is used.
 
     All this takes a file system that Arrow can open; see :mod:`~marketmill.sources.byte_ranges`. In
     any other, Spark lists the files, passes over the empty and hidden ones, and reads each whole.

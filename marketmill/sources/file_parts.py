@@ -5,30 +5,35 @@ first pass measures each range's quotes and records. Running sums over those few
 which line the first record of each range starts. The second pass reads from one such place to the
 next. So only offsets and counts are ever shuffled or stored.
 
-A compressed file takes the same two passes over the same ranges, but through a single task.
+A compressed file can only be read from its start, so it takes the same two passes through a single
+task. That is enough while the other files keep the cores busy. One that is more than a core's share
+of the input is first unpacked into shared scratch space, and read from there as a plain file.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketmill import filesystem
 from marketmill.functions.charsets import Charset
 from marketmill.functions.delimited import Dialect
 from marketmill.functions.text import count_line_feeds
 from marketmill.operators.parts import earlier_chunks, place_chunks
 from marketmill.operators.records import lines_after
-from marketmill.runtime import materialize, send_by_value, with_columns_once
-from marketmill.sources.byte_ranges import DamagedFileError, LineCursor, is_compressed
+from marketmill.runtime import materialize, scratch_folder, send_by_value, with_columns_once
+from marketmill.sources.byte_ranges import DamagedFileError, LineCursor, can_open, is_compressed
 
 send_by_value(__name__)
 
@@ -36,7 +41,9 @@ MAX_RANGE_BYTES = 8 * 2**20
 MAX_BATCH_ROWS = 1024
 
 _OF_FILE = "file_id bigint, path string, received_at timestamp_ntz, fault string"
-_RANGES = f"{_OF_FILE}, chunk bigint, start bigint, stop bigint, body string"
+# A file's bytes are read from its location, which is its path or that of its unpacked copy.
+_LOCATED = f"{_OF_FILE}, location string"
+_RANGES = f"{_LOCATED}, chunk bigint, start bigint, stop bigint, body string"
 _PARTS = f"{_OF_FILE}, body string, records_before int, first_record string, skip_lines int"
 _UNDECODABLE = {"fault": "undecodable"}
 
@@ -49,15 +56,21 @@ def read_in_parts(
     Tasks are sized by the same settings as those of Spark's own readers.
     """
     spark, settings = files.sparkSession, files.sparkSession._jconf
-    files = files.withColumn("is_compressed", is_compressed(F.col("path")))
-    task_bytes = settings.filesMaxPartitionBytes()
-    open_cost = min(settings.filesOpenCostInBytes(), task_bytes)
-    n_bytes = files.agg(F.zeroifnull(F.sum(F.col("size") + open_cost))).first()[0]
-    n_tasks = max(math.ceil(n_bytes / task_bytes), spark.sparkContext.defaultParallelism)
+    task_bytes, n_cores = settings.filesMaxPartitionBytes(), spark.sparkContext.defaultParallelism
     range_units = math.ceil(min(task_bytes, MAX_RANGE_BYTES) / charset.unit_bytes)
     reader = _Reader(charset, skip_lines, whole_file_bytes, range_units * charset.unit_bytes)
 
-    is_shared = ~is_compressed(F.col("path")) & F.isnull("fault")
+    files = files.withColumn("location", F.col("path"))
+    is_packed, is_sound = is_compressed(F.col("location")), F.isnull("fault")
+    packed_size = F.when(is_packed & is_sound, F.col("size")).otherwise(0)
+    total = F.zeroifnull(F.sum(F.col("size") + min(settings.filesOpenCostInBytes(), task_bytes)))
+    n_bytes, largest_packed = files.agg(total, F.zeroifnull(F.max(packed_size))).first()
+    if largest_packed > (share := max(n_bytes // n_cores, whole_file_bytes)):
+        files = _with_unpacked(files, packed_size > share, reader)
+        (n_bytes,) = files.agg(total).first()
+    n_tasks = max(math.ceil(n_bytes / task_bytes), n_cores)
+
+    files, is_shared = files.withColumn("is_compressed", is_packed), ~is_packed & is_sound
     chunks = F.sequence(F.lit(0), F.expr(f"(size - 1) div {reader.range_bytes}"))
     chunk = F.explode_outer(F.when(is_shared & (F.col("size") > whole_file_bytes), chunks))
     wanted = files.withColumn("chunk", chunk).repartition(n_tasks, "file_id", "chunk")
@@ -67,6 +80,17 @@ def read_in_parts(
     return _per_file(in_order.sortWithinPartitions("file_id", "chunk"), reader.parts, _PARTS)
 
 
+def _with_unpacked(files: DataFrame, is_large: Column, reader: _Reader) -> DataFrame:
+    """Give the large files the location and size of a plain copy, if tasks can write one."""
+    spark = files.sparkSession
+    folder, *_ = filesystem.describe(spark, scratch_folder(spark))
+    if not can_open(spark, folder):
+        return files
+    large = files.where(is_large).repartitionByRange(spark.sparkContext.defaultParallelism, "path")
+    copies = _per_file(large, partial(reader.unpacked, folder), f"{_LOCATED}, size bigint")
+    return files.where(~is_large).unionByName(materialize(copies))
+
+
 def _plan_parts(ranges: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per part, with the places of its ``beginning`` and ``end``, or one for a whole file.
 
@@ -97,7 +121,7 @@ def _plan_parts(ranges: DataFrame, dialect: Dialect) -> DataFrame:
     has_parts = F.isnull("fault") & (F.count("beginning").over(of_file) > 0)
     is_needed = F.when(has_parts, F.isnotnull("beginning")).otherwise(F.col("is_first"))
     return placed.select(
-        *StructType.fromDDL(_OF_FILE).names,
+        *StructType.fromDDL(_LOCATED).names,
         "chunk",
         "beginning",
         end.alias("end"),
@@ -130,13 +154,24 @@ def _per_file(
 
 @dataclass(frozen=True)
 class _Reader:
-    """What a task does with one file in each of the two passes."""
+    """What a task does with one file before and in each of the two passes."""
 
     charset: Charset
     skip_lines: int
     whole_file_bytes: int
     range_bytes: int
 
+    def unpacked(self, folder: str, listed: list[dict]) -> Iterator[dict]:
+        """Copy a compressed file's text into ``folder``. Each attempt writes under a new name."""
+        (file,), location = listed, f"{folder}/{uuid.uuid4().hex}"
+        try:
+            with LineCursor(file["location"], self.charset) as cursor:
+                cursor.copy_to(location)
+        except DamagedFileError:
+            yield file | _UNDECODABLE
+        else:
+            yield file | {"location": location, "size": cursor.offset}
+
     def ranges(self, wanted: list[dict]) -> Iterator[dict]:
         """The text of each wanted ``chunk``, or else of all chunks if the file turns out large."""
         file, chunks = wanted[0], [row["chunk"] for row in wanted]
@@ -144,7 +179,7 @@ class _Reader:
             yield file
             return
         try:
-            with LineCursor(file["path"], self.charset) as cursor:
+            with LineCursor(file["location"], self.charset) as cursor:
                 if chunks != [None]:
                     yield from self._read_ranges(file, cursor, sorted(chunks))
                 elif cursor.has_more(self.whole_file_bytes):
@@ -161,7 +196,7 @@ class _Reader:
         if file["fault"]:
             yield file
         elif file["chunk"] is None:
-            yield file | self._read_whole(file["path"])
+            yield file | self._read_whole(file["location"])
         elif file["beginning"] is None:
             yield file | {"body": "", "skip_lines": 0}
         else:
@@ -177,7 +212,7 @@ class _Reader:
         return _UNDECODABLE if body is None else {"body": body, "skip_lines": self.skip_lines}
 
     def _read_ranges(self, file: dict, cursor: LineCursor, chunks: Iterable[int]) -> Iterator[dict]:
-        records_start = self._records_start(file["path"])
+        records_start = self._records_start(file["location"])
         for chunk in chunks:
             limits = chunk * self.range_bytes, (chunk + 1) * self.range_bytes
             start, data = cursor.lines_starting_in(*limits)
@@ -188,7 +223,7 @@ class _Reader:
 
     def _read_parts(self, planned: list[dict]) -> Iterator[dict]:
         """Read parts that follow one another, each along with the file's first record."""
-        path, n_header_lines = planned[0]["path"], planned[0]["n_header_lines"]
+        path, n_header_lines = planned[0]["location"], planned[0]["n_header_lines"]
         with LineCursor(path, self.charset) as cursor:
             cursor.skip_to(self._records_start(path))
             lines = (cursor.read_lines(1) for _ in range(n_header_lines or 0))

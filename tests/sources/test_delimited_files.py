@@ -16,7 +16,7 @@ from marketmill.functions.charsets import Charset
 from marketmill.functions.delimited import Dialect
 from marketmill.operators.records import file_records
 from marketmill.plans.files import handling, imports
-from marketmill.sources import byte_ranges, delimited
+from marketmill.sources import byte_ranges, delimited, file_parts
 from tests.support import delimited_model
 from tests.support.frames import assert_same_rows, executed_plan, largest_share, setting
 
@@ -240,6 +240,35 @@ def test_a_large_file_is_shared_among_tasks_and_its_text_stays_in_place(
     assert not re.search(r"[\[ ](body|lines)#\d+[,\]]", shuffled)
 
 
+@pytest.mark.parametrize("can_write_scratch", [True, False])
+def test_a_compressed_file_with_most_of_the_records_is_parsed_by_many_tasks(
+    spark, tmp_path, monkeypatch, can_write_scratch
+):
+    body = "\ufeffpreamble\r\n" + "".join(f'{n},"a\nb"\r\n' for n in range(800))
+    large, small = (gzip.compress(text.encode("utf-16le")) for text in (body, "preamble\nc"))
+    # The last file is deliberately cut off.
+    folder = folder_of(tmp_path, **{"large.gz": large, "small.gz": small, "cut.gz": large[:-30]})
+    if not can_write_scratch:
+        monkeypatch.setattr(file_parts, "can_open", lambda *_: False)
+    with setting(spark, {**SMALL_BLOCKS, "spark.sql.files.maxPartitionBytes": 1501}):
+        files = delimited.read_files(spark, folder, Dialect(), 1, 100, "UTF-16LE")
+
+    expected = [("large.gz", n + 1, [str(n), "a\nb"], None) for n in range(800)]
+    expected += [("small.gz", 1, ["c"], None), ("cut.gz", None, None, "undecodable")]
+    records = file_records(files, with_faults=True)
+    assert_same_rows(records.select(file_name(), "record_no", "fields", "status"), expected)
+    assert (largest_share(records) < 0.3) == can_write_scratch
+
+
+def test_compressed_files_that_keep_all_cores_busy_are_not_copied(spark, tmp_path, monkeypatch):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    folder = folder_of(tmp_path, **{f"{n}.gz": gzip.compress(b"a\nb\n") for n in range(n_files)})
+    monkeypatch.setattr(file_parts, "scratch_folder", lambda _: pytest.fail("a file was copied"))
+    with setting(spark, SMALL_BLOCKS):
+        files = delimited.read_files(spark, folder, whole_file_bytes=0)
+    assert file_records(files).count() == 2 * n_files
+
+
 def test_tasks_list_the_files_of_a_glob_pattern(spark, tmp_path):
     names = ["2011/a 50%.csv", "2011/b.txt", "2012/a[1].csv", "2012/x/c.csv", "2013/d.csv", "2019"]
     for name in names:
