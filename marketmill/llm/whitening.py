@@ -8,7 +8,8 @@ step from breaking down until the rows are nearly orthonormal. The product of th
 its singular values and vectors are those of A.
 
 Q is never stored and no row is shuffled. A pass moves one square matrix per task, and the
-application holds a few such matrices however many rows there are.
+application holds a few such matrices however many rows there are. R then stands in for its rows, so
+embeddings that arrive later extend a fit without the earlier ones being read again.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import all_finite, with_fields
@@ -52,6 +53,70 @@ class Whitening:
         return _is_usable(column, len(self.mean))
 
 
+@dataclass(frozen=True)
+class Factorisation:
+    """The ``mean`` of ``n_rows`` vectors, and R of the centred ones as ``triangle`` times ``unit``.
+
+    The unit is a power of two, or 0 if the vectors do not vary.
+    """
+
+    n_rows: int
+    mean: np.ndarray
+    triangle: np.ndarray
+    unit: float
+
+    def whitening(self, n_components: int | None = None) -> Whitening:
+        """The strongest ``n_components``, or all; see :func:`fit_whitening`."""
+        n_rows, mean, width = self.n_rows, self.mean, len(self.mean)
+        if not self.unit:
+            return Whitening(n_rows, mean, np.empty((0, width)), np.empty(0), np.empty(0))
+        _, singular_values, components = np.linalg.svd(self.triangle)
+        deviations = singular_values / math.sqrt(n_rows) * self.unit
+        noise = width * EPSILON * max(deviations[0], np.abs(mean).max())
+        kept = np.flatnonzero(deviations > noise)[:n_components]
+        largest = np.take_along_axis(components, np.abs(components).argmax(1, keepdims=True), 1)
+        explained = singular_values**2 / np.sum(singular_values**2)
+        signed = components * np.sign(largest)
+        return Whitening(n_rows, mean, signed[kept], deviations[kept], explained[kept])
+
+    def merged(self, other: Factorisation) -> Factorisation:
+        """That of the vectors of both. Either may be empty; otherwise their lengths must agree."""
+        if not (self.n_rows and other.n_rows):
+            return self if self.n_rows else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"the vectors have {len(self.mean)} and {len(other.mean)} entries")
+        n_rows, gap = self.n_rows + other.n_rows, other.mean - self.mean
+        if not (unit := max(self.unit, other.unit, _unit_for(np.abs(gap).max()))):
+            return replace(self, n_rows=n_rows)
+        # Centring both on their common mean adds as much as this one row does.
+        between = gap / unit * math.sqrt(self.n_rows * other.n_rows / n_rows)
+        triangles = (part.triangle * (part.unit / unit) for part in (self, other))
+        triangle = np.linalg.qr(np.vstack([*triangles, between]), mode="r")
+        return Factorisation(n_rows, self.mean + gap * (other.n_rows / n_rows), triangle, unit)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store it as a Parquet table with one row per dimension. The path must be free."""
+        width = len(self.mean)
+        columns = {
+            "dimension": np.arange(width),
+            "mean": self.mean,
+            "factor": pa.array(list(self.triangle), pa.list_(pa.float64())),
+            "n_rows": np.full(width, self.n_rows),
+            "unit": np.full(width, self.unit),
+        }
+        spark.createDataFrame(pa.table(columns)).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Factorisation:
+        """Exactly what :meth:`save` stored."""
+        stored = spark.read.parquet(path).toArrow().sort_by("dimension").combine_chunks()
+        if not (width := len(stored)):
+            return cls(0, np.empty(0), np.empty((0, 0)), 0.0)
+        n_rows, unit = (stored[name][0].as_py() for name in ("n_rows", "unit"))
+        triangle = _as_matrix(stored["factor"].chunk(0), width)
+        return cls(n_rows, stored["mean"].to_numpy(), triangle, unit)
+
+
 def fit_whitening(
     rows: DataFrame, n_components: int | None = None, column: str = "embedding"
 ) -> Whitening:
@@ -66,25 +131,19 @@ def fit_whitening(
     ``rows`` is read four times, or up to seven if it is nearly singular, so pass a scan or a stored
     table.
     """
+    return factorise(rows, column).whitening(n_components)
+
+
+def factorise(rows: DataFrame, column: str = "embedding") -> Factorisation:
+    """The passes of :func:`fit_whitening`, with a result that can be stored and extended."""
     lengths = rows.where(_is_finite(column)).groupBy(F.size(column).alias("width")).count()
     commonest = lengths.orderBy(F.desc("count"), F.desc("width")).first()
     width, n_rows = commonest or (0, 0)
     vectors = rows.where(_is_usable(column, width)).select(_as_doubles(column))
     mean, extent = _mean_and_extent(vectors)
-    if extent == 0:
-        return Whitening(n_rows, mean, np.empty((0, width)), np.empty(0), np.empty(0))
-
-    # Dividing by a power of two is exact, and keeps the squares of any finite values finite.
-    unit = math.ldexp(0.5, math.frexp(extent)[1])
-    triangle = _triangular_factor(vectors, n_rows, mean, unit)
-    _, singular_values, components = np.linalg.svd(triangle)
-    deviations = singular_values / math.sqrt(n_rows) * unit
-    noise = width * EPSILON * max(deviations[0], np.abs(mean).max())
-    kept = np.flatnonzero(deviations > noise)[:n_components]
-    largest = np.take_along_axis(components, np.abs(components).argmax(1, keepdims=True), 1)
-    explained = singular_values**2 / np.sum(singular_values**2)
-    signed = components * np.sign(largest)
-    return Whitening(n_rows, mean, signed[kept], deviations[kept], explained[kept])
+    unit = _unit_for(extent)
+    triangle = _triangular_factor(vectors, n_rows, mean, unit) if unit else np.zeros((width, width))
+    return Factorisation(n_rows, mean, triangle, unit)
 
 
 def whiten(rows: DataFrame, whitening: Whitening, column: str = "embedding") -> DataFrame:
@@ -124,6 +183,11 @@ def identity_error(whitened: DataFrame, whitening: Whitening) -> float:
     return float(np.abs(covariance - np.eye(width)).max(initial=0))
 
 
+def _unit_for(extent: float) -> float:
+    """Dividing by a power of two is exact, and keeps the squares of any finite values finite."""
+    return math.ldexp(0.5, math.frexp(extent)[1]) if extent else 0.0
+
+
 def _as_doubles(column: str) -> Column:
     return F.col(column).cast("array<double>")
 

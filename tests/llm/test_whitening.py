@@ -1,10 +1,19 @@
 import math
+from dataclasses import astuple
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from marketmill.llm import queries
-from marketmill.llm.whitening import fit_whitening, identity_error, solve_triangular, whiten
+from marketmill.llm.whitening import (
+    Factorisation,
+    factorise,
+    fit_whitening,
+    identity_error,
+    solve_triangular,
+    whiten,
+)
 from tests.llm.corpus import by_id, with_clashing_columns
 from tests.support.frames import executed_plan, frame, input_rows
 
@@ -95,6 +104,35 @@ def test_the_identity_error_shows_drift(spark):
     assert identity_error(drifted, fitted) == pytest.approx(3)
 
 
+def test_merged_deliveries_whiten_all_rows_down_to_the_weakest_direction(spark):
+    deviations = np.logspace(0, -10, 6) * 1e-200
+    matrix = with_deviations(deviations)
+    deliveries = np.split(matrix[matrix[:, 0].argsort()], [0, 1, 4])
+    merged = reduce(Factorisation.merged, (factorise(embeddings(spark, d)) for d in deliveries))
+    fitted = merged.whitening()
+    assert fitted.n_rows == len(matrix)
+    np.testing.assert_allclose(fitted.deviations, deviations, rtol=1e-4)
+    assert identity_error(whiten(embeddings(spark, matrix), fitted), fitted) < 1e-4
+
+
+def test_deliveries_of_equal_vectors_vary_only_between_each_other(spark):
+    deliveries = [[1.0, 2.0]] * 3, [[5.0, 2.0]], [[1.0]], []
+    left, right, shorter, empty = (factorise(embeddings(spark, rows)) for rows in deliveries)
+    assert len(left.merged(left).merged(empty).whitening().components) == 0
+    fitted = left.merged(right).whitening()
+    assert (fitted.mean.tolist(), fitted.components.tolist()) == ([2, 2], [[1, 0]])
+    assert fitted.deviations == pytest.approx([math.sqrt(3)])
+    with pytest.raises(ValueError, match="2 and 1 entries"):
+        left.merged(shorter)
+
+
+@pytest.mark.parametrize("vectors", [[], [[0.1, 2.0], [0.3, -1.0], [7.0, 1e-9]]])
+def test_a_stored_factorisation_reads_back_exactly(spark, tmp_path, vectors):
+    factorisation, path = factorise(embeddings(spark, vectors)), str(tmp_path / "fit")
+    factorisation.save(spark, path)
+    np.testing.assert_equal(astuple(Factorisation.load(spark, path)), astuple(factorisation))
+
+
 def test_integers_far_from_the_origin_with_a_third_of_them_equal(spark):
     matrix = np.random.default_rng(1).integers(-30, 30, (300, 40)) + 1_000_000
     matrix[:100] = matrix[0]
