@@ -89,7 +89,9 @@ def export_in_encodings(rows: DataFrame, names: Sequence[str], output: OutputFol
         key = F.when(F.col("record_no") == 1, HEADER_KEY).otherwise(F.get("fields", 0))
         # Every file has the header, and all but one of those are dropped before the shuffle.
         by_key = file_records(files).groupBy(key.alias("record_key"))
-        return sent.join(by_key.agg(F.min("fields").alias("fields")), "record_key", "left").select(
+        # Spark takes the records to be as small as the list of files, and would broadcast them.
+        received = by_key.agg(F.min("fields").alias("fields")).hint("merge")
+        return sent.join(received, "record_key", "left").select(
             F.lit(name).alias("charset_name"),
             "record_key",
             F.hex("sent.data").alias("out_hex"),

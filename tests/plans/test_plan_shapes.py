@@ -8,6 +8,7 @@ import pytest
 from marketmill.operators.records import file_records
 from marketmill.plans import factors
 from marketmill.plans.files import queries as files
+from marketmill.plans.files.exports import export_in_encodings
 from marketmill.plans.funding import queries as funding
 from marketmill.plans.ranking import queries as ranking
 from marketmill.runtime import materialize
@@ -58,3 +59,9 @@ def test_many_delivered_files_are_read_without_a_shuffle(spark, data_dir):
     cores = spark.sparkContext.defaultParallelism
     delivered = materialize(read_table(spark, data_dir, "csv_files").repartition(cores))
     assert "Exchange" not in executed_plan(file_records(delivered))
+
+
+def test_the_records_read_back_from_an_export_are_not_broadcast(spark, output):
+    rows = spark.range(200).selectExpr("id", "repeat('x', 50) AS text")
+    plan = executed_plan(export_in_encodings(rows, ["KOI8-R"], output))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
