@@ -29,12 +29,14 @@ class HotKeys:
     """The number of tasks that each frequent key needs, by the ``key_hash`` of its rows.
 
     They may decide how work is divided but never what it gives. Unless the list ``is_complete``,
-    there may be further frequent keys than the most frequent ones in it.
+    there may be further frequent keys than the most frequent ones in it. ``n_rows`` estimates the
+    rows of all keys together, if they were sampled and are more than one small group.
     """
 
     key_hash: Column
     tasks_by_hash: Mapping[int, int]
     is_complete: bool = True
+    n_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
@@ -67,16 +69,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     frequent = (
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .agg(F.ceil(F.count("*") / (fraction * group_rows)).alias("tasks"))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"))
-        .limit(list_length)
+        .limit(list_length + 1)
     )
-    tasks_by_hash = {key: min(tasks, most_tasks) for key, tasks in frequent.collect()}
+    needed = dict(frequent.collect())
+    # No hash is null, so that entry is the total.
+    n_rows = needed.pop(None, 0) * group_rows
+    tasks_by_hash = {key: min(tasks, most_tasks) for key, tasks in needed.items()}
     if tasks_by_hash:
         log.info("Found %d frequent values of %s", len(tasks_by_hash), ", ".join(keys))
-    return HotKeys(key_hash, tasks_by_hash, is_complete=len(tasks_by_hash) < list_length)
+    return HotKeys(key_hash, tasks_by_hash, len(tasks_by_hash) < list_length, n_rows)
 
 
 def share_out_tasks(rows: DataFrame, keys: Sequence[str], counts: DataFrame) -> HotKeys:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.hot_keys import find_hot_keys
+from marketmill.runtime import shuffle_partitions, small_group_rows
+
+# A task that holds whole series gets about as many rows as this many small groups have.
+GROUPS_PER_TASK = 32
 
 
 def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -34,8 +39,20 @@ def latest_by_series(
     """
     key, hot_keys = [series, time], find_hot_keys(rows, [series])
     if not hot_keys.is_complete:
-        return latest(rows, key, precedence).repartition(series)
+        return _by_series(latest(rows, key, precedence), series, hot_keys.n_rows)
     if hot_keys:
         is_hot = hot_keys.is_hot()
         rows = rows.where(~is_hot).union(latest(rows.where(is_hot), key, precedence))
-    return latest(rows.repartition(series), key, precedence)
+    return latest(_by_series(rows, series, hot_keys.n_rows), key, precedence)
+
+
+def _by_series(rows: DataFrame, series: str, n_rows: int) -> DataFrame:
+    """Partition by series, into as many tasks as keep the rows of each one bounded.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows are a small fraction of the memory
+    that it takes to group and sort them, and never makes more than the session's number.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / (GROUPS_PER_TASK * small_group_rows(spark)))
+    n_at_once = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(n_tasks, series) if n_tasks > n_at_once else rows.repartition(series)

@@ -94,6 +94,16 @@ def test_a_window_over_the_latest_rows_of_a_series_adds_no_shuffle(spark):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_rows", [30_000, 90_000])
+def test_more_series_make_more_tasks_and_not_larger_ones(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id div 10 AS series", "id % 10 AS day")
+    previous = F.lag("day").over(Window.partitionBy("series").orderBy("day"))
+    with setting(spark, {GROUP_ROWS_SETTING: 50}):
+        steps = latest_by_series(rows, "series", "day").withColumn("before", previous)
+    assert executed_plan(steps).count("Exchange") == 1
+    assert steps.count() == n_rows and largest_share(steps) * n_rows < 2_500
+
+
 def test_a_key_can_break_several_rules(spark):
     rows = [("ok", 1, 0), ("long", 1, 1), ("long", 1, 2), ("ok", None, 3), ("ok", None, 4)]
     table, key = frame(spark, "name string, part int, x int", rows), ["name", "part"]
