@@ -25,6 +25,11 @@ _PLANNING_VECTORS = 1024
 _PAIRS_PER_ENTRY = 16
 _MAX_PLANES = 62
 _VECTORS_PER_STEP = 512
+# Several bands share this many planes, which make a cell. They miss this share of its true pairs.
+_CELL_PLANES = 8
+_CELL_MISS_RATE = 0.2
+_GROUPS_PER_TILE = 4
+_LARGEST_CODE = 127
 # Singular vectors are sought in so many blocks, until they are off by this share of the strongest.
 _KEPT_BLOCKS = 3
 _MAX_RESIDUAL = 1e-9
@@ -58,6 +63,32 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _n_bands(n_planes: int, min_cosine: float, miss_rate: float, found: float = 1.0) -> int:
+    """The bands that keep the ``miss_rate``, if that share of the pairs that meet is ``found``."""
+    misses = max(1 - found * _agreement(min_cosine) ** n_planes, miss_rate)
+    return math.ceil(math.log(miss_rate) / min(math.log(misses), -1e-12))
+
+
+def _buckets(sides: np.ndarray, n_bands: int, n_planes: int) -> np.ndarray:
+    return sides.reshape(len(sides), n_bands, n_planes) @ (1 << np.arange(n_planes))
+
+
+def _sketch_type(length: int) -> np.dtype:
+    """A unit vector in brief: it is ``codes`` times ``scale``, up to a distance of ``error``."""
+    numbers = [("signature", "<u8", (_SIGNATURE_WORDS,)), ("scale", "<f8"), ("error", "<f8")]
+    return np.dtype([*numbers, ("codes", "i1", (length,))])
+
+
+def _sketches(units: np.ndarray, signs: np.ndarray) -> pa.Array:
+    scale = abs(units).max(axis=1, keepdims=True, initial=np.finfo(float).eps) / _LARGEST_CODE
+    sketches = np.empty(len(units), _sketch_type(units.shape[1]))
+    sketches["signature"] = np.packbits(signs, axis=1).view("<u8")
+    sketches["scale"], sketches["codes"] = scale[:, 0], np.rint(units / scale)
+    # The margin covers the rounding of doubles, for pairs that are right at the threshold.
+    sketches["error"] = np.linalg.norm(units - sketches["codes"] * scale, axis=1) + 1e-9
+    return pa.array([sketch.tobytes() for sketch in sketches], pa.binary())
+
+
 def gram_product(vectors: DataFrame, block: np.ndarray) -> np.ndarray:
     """X'X times ``block``, for the vectors as rows of X, in one pass that never forms X'X."""
 
@@ -110,16 +141,12 @@ def plan_bands(
     """
     agreements = _agreement((sample @ sample.T)[np.triu_indices(len(sample), 1)])
 
-    def n_bands(n_planes: int) -> int:
-        misses = max(1 - _agreement(min_cosine) ** n_planes, miss_rate)
-        return math.ceil(math.log(miss_rate) / min(math.log(misses), -1e-12))
-
     def work(n_planes: int) -> float:
         n_met = n_vectors * (agreements**n_planes).sum() / max(len(agreements), 1)
-        return n_bands(n_planes) * (_PAIRS_PER_ENTRY + n_met)
+        return _n_bands(n_planes, min_cosine, miss_rate) * (_PAIRS_PER_ENTRY + n_met)
 
     best = min(range(4, _MAX_PLANES + 1), key=work)
-    return best, n_bands(best)
+    return best, _n_bands(best, min_cosine, miss_rate)
 
 
 def similar_pairs(
@@ -130,29 +157,35 @@ def similar_pairs(
     Candidates are the vectors that lie on the same sides of all random hyperplanes of some band
     (Charikar, 2002). The more alike the vectors are, the more planes a band gets, and there are
     enough bands that a pair right at the threshold is missed with probability ``miss_rate``.
-    Only keys and short signatures enter the buckets, and a bucket that is large all the same is
-    compared in tiles of bounded size. ``vectors`` is read three times.
+
+    Bands come in families that share their first planes. A vector is shuffled once per family, to
+    the cell that those planes give it, and the task there applies the others. So finer bands for a
+    larger table cost no more shuffling. Only sketches of a byte per entry enter the cells. They
+    rule out all but the pairs close to the threshold or above it, and only those are joined with
+    their whole vectors. A large cell is compared in tiles. ``vectors`` is read three times.
     """
-    agreement = float(_agreement(min_cosine))
     sample = vectors.orderBy(F.xxhash64(key)).limit(_PLANNING_VECTORS).toArrow().to_batches()
     units = np.vstack([np.empty((0, length)), *(_units(batch, length) for batch in sample)])
-    n_bits, n_bands = plan_bands(units, vectors.count(), min_cosine, miss_rate)
+    n_vectors, group_rows = vectors.count(), small_group_rows(vectors.sparkSession)
+    n_planes, _ = plan_bands(units, n_vectors, min_cosine, miss_rate)
+    n_shared = min(max(_CELL_PLANES, (n_vectors // group_rows).bit_length()), n_planes)
+    n_families = _n_bands(n_shared, min_cosine, miss_rate, found=1 - _CELL_MISS_RATE)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(0).normal(size=(length, _SIGNATURE_BITS + n_bands * n_bits))
+        shape = length, _SIGNATURE_BITS + n_families * n_shared
+        planes = np.random.default_rng(0).normal(size=shape)
         for batch in _in_steps(batches):
             units = _units(batch, length)
-            signs, bands = np.split(units @ planes > 0, [_SIGNATURE_BITS], axis=1)
-            signatures = np.packbits(signs, axis=1).view(np.int64)
-            buckets = bands.reshape(-1, n_bands, n_bits) @ (1 << np.arange(n_bits))
-            columns = [batch[key], *map(_as_lists, (units, signatures, buckets))]
-            yield pa.record_batch(columns, names=["key", "unit", "signature", "buckets"])
+            signs, sides = np.split(units @ planes > 0, [_SIGNATURE_BITS], axis=1)
+            cells = _buckets(sides, n_families, n_shared)
+            columns = [batch[key], _as_lists(units), _sketches(units, signs), _as_lists(cells)]
+            yield pa.record_batch(columns, names=["key", "unit", "sketch", "cells"])
 
     key_type = vectors.schema[key].dataType.simpleString()
-    schema = f"key {key_type}, unit array<double>, signature array<bigint>, buckets array<bigint>"
+    schema = f"key {key_type}, unit array<double>, sketch binary, cells array<bigint>"
     indexed = materialize(vectors.mapInArrow(hashed, schema))
 
-    pairs = _candidates(indexed, agreement)
+    pairs = _candidates(indexed, length, n_planes - n_shared, min_cosine)
     for side in "ab":
         of_side = indexed.select("key", "unit").toDF(side, f"unit_{side}")
         pairs = salted_join(materialize(pairs), of_side, side)
@@ -178,27 +211,59 @@ def in_tiles(members: DataFrame, bucket: list[str], key: str, tile_size: int) ->
     return tiled.drop("count")
 
 
-def _candidates(indexed: DataFrame, agreement: float) -> DataFrame:
-    """The pairs that share a bucket and whose signatures do not rule them out."""
-    words, bucket = range(_SIGNATURE_WORDS), ["band", "bucket"]
-    members = indexed.select("key", "signature", F.posexplode("buckets").alias(*bucket))
-    tile_size = math.isqrt(_PAIRS_PER_ENTRY * small_group_rows(indexed.sparkSession))
-    tiled = materialize(in_tiles(members, bucket, "key", tile_size))
-    a, b = (
-        tiled.select(
-            F.col("key").alias(side),
-            *(F.get("signature", word).alias(f"{side}{word}") for word in words),
-            *bucket,
-            F.col("own").alias(f"tile_{side}"),
-            F.col("other").alias(f"tile_{other_side}"),
-        )
-        for side, other_side in ("ab", "ba")
-    )
-    n_different = sum(F.bit_count(F.col(f"a{w}").bitwiseXOR(F.col(f"b{w}"))) for w in words)
+def _candidates(indexed: DataFrame, length: int, n_planes: int, min_cosine: float) -> DataFrame:
+    """The pairs that meet in a cell's bands of ``n_planes``, less those that sketches rule out."""
+    n_bands = _n_bands(n_planes, min_cosine, _CELL_MISS_RATE)
+
+    def search(
+        group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("key")
+        keys = rows["key"].combine_chunks()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_numpy()), _sketch_type(length))
+        of_family = np.random.default_rng(1 + group[0].as_py())
+        planes = of_family.standard_normal((length, n_bands * n_planes), np.float32)
+        steps = np.array_split(sketches["codes"], math.ceil(len(keys) / _VECTORS_PER_STEP))
+        buckets = np.vstack([_buckets(codes @ planes > 0, n_bands, n_planes) for codes in steps])
+        for a, b in _close_pairs(sketches, buckets, min_cosine):
+            yield pa.record_batch({"a": keys.take(a), "b": keys.take(b)})
+
+    cell, key_type = ["family", "cell"], indexed.schema["key"].dataType.simpleString()
+    members = indexed.select("key", "sketch", F.posexplode("cells").alias(*cell))
+    tile_size = _GROUPS_PER_TILE * small_group_rows(indexed.sparkSession)
+    tiles = {"first": F.least("own", "other"), "second": F.greatest("own", "other")}
+    tiled = in_tiles(members, cell, "key", tile_size).withColumns(tiles).drop("own", "other")
+    met = tiled.groupBy(*cell, *tiles).applyInArrow(search, f"a {key_type}, b {key_type}")
+    return met.where(F.col("a") < F.col("b")).distinct()
+
+
+def _close_pairs(
+    sketches: np.ndarray, buckets: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the sketches that share a bucket, and whose cosine may reach ``min_cosine``."""
+    agreement = _agreement(min_cosine)
     expected = _SIGNATURE_BITS * (1 - agreement)
-    is_close = n_different <= expected + 4 * math.sqrt(expected * agreement)
-    met = a.join(b, [*bucket, "tile_a", "tile_b"])
-    return met.where((F.col("a") < F.col("b")) & is_close).select("a", "b").distinct()
+    most_different = expected + 4 * math.sqrt(expected * agreement)
+    words = sketches["signature"].T.copy()
+    codes, scale, error = sketches["codes"], sketches["scale"], sketches["error"]
+    for a, b in _in_same_bucket(buckets):
+        n_different = sum(np.bitwise_count(word[a] ^ word[b]).astype(np.int16) for word in words)
+        a, b = a[n_different <= most_different], b[n_different <= most_different]
+        rounded = np.einsum("ij,ij->i", codes[a], codes[b], dtype=float) * scale[a] * scale[b]
+        may_reach = rounded + error[a] + error[b] + error[a] * error[b] >= min_cosine
+        if may_reach.any():
+            yield a[may_reach], b[may_reach]
+
+
+def _in_same_bucket(buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ascending pairs of rows that are equal in some column, at most one per row at a time."""
+    for band in buckets.T:
+        order = np.argsort(band, kind="stable")
+        in_order = np.append(band[order], -1)
+        places, distance = np.arange(len(order)), 1
+        while len(places := places[in_order[places] == in_order[places + distance]]):
+            yield order[places], order[places + distance]
+            distance += 1
 
 
 send_by_value(__name__)

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from marketmill.operators import vectors as vector_operators
 from marketmill.operators.skyline import find_rivalries, pareto_fronts
 from marketmill.operators.vectors import (
     gram_product,
@@ -93,6 +94,40 @@ def test_a_common_factor_gets_more_planes_and_loses_no_more_pairs(spark):
     assert found <= true and len(found) >= 0.95 * len(true) > 50
 
 
+def test_near_misses_are_not_joined_with_their_whole_vectors(spark, monkeypatch):
+    n_joined, join = [], vector_operators.salted_join
+
+    def recording(rows, table, on):
+        if on == "a":
+            n_joined.append(rows.count())
+        return join(rows, table, on)
+
+    monkeypatch.setattr(vector_operators, "salted_join", recording)
+    rng = np.random.default_rng(4)
+    # Any two of these have a cosine of about 0.75.
+    alike = rng.choice([-1.0, 1.0], 300) + 0.58 * rng.normal(size=(200, 300))
+    found = similar_pairs(sparse(spark, np.vstack([alike, alike[:5]])), "n", 300, 0.9)
+    assert_same_rows(found, [(n, 200 + n, 1.0) for n in range(5)])
+    assert n_joined == [5]
+
+
+def test_finer_bands_shuffle_no_more_rows_and_keep_the_miss_rate(spark, monkeypatch):
+    n_members = []
+
+    def recording(members, *arguments):
+        n_members.append(members.count())
+        return in_tiles(members, *arguments)
+
+    monkeypatch.setattr(vector_operators, "in_tiles", recording)
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(400, 60, 2))).Q
+    table = sparse(spark, np.vstack([axes[..., 0], axes @ [0.901, (1 - 0.901**2) ** 0.5]]))
+    for plan in ((10, 23), (22, 158)):
+        monkeypatch.setattr(vector_operators, "plan_bands", lambda *_, plan=plan: plan)
+        found = similar_pairs(table, "n", 60, 0.9).collect()
+        assert len(found) >= 394 and all(b == a + 400 for a, b, _ in found)
+    assert n_members[0] == n_members[1]
+
+
 def test_a_large_bucket_is_compared_in_small_tiles(spark):
     members = spark.range(1001).selectExpr("id", "if(id < 1000, 'hot', 'alone') AS bucket")
     tiles = in_tiles(members, ["bucket"], "id", 100).groupBy("bucket", "own", "other").count()
