@@ -33,13 +33,31 @@ def likely_matches(rows: DataFrame, keys: DataFrame, max_blocks: int = MAX_BLOCK
     names, (keys, n_keys) = keys.columns, materialize_and_count(keys)
     if is_broadcast_by_spark(keys) or n_keys > max_blocks * MAX_KEYS_PER_BLOCK:
         return rows.join(keys, names, "left_semi").select(*rows.columns)
+    return rows.join(*_filter_of(keys, n_keys, max_blocks), "left_semi")
 
+
+def without_matches(rows: DataFrame, keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+    """Exactly the ``rows`` that equal no row of ``keys``; only the likely matches are shuffled.
+
+    The columns must have the same types in both. ``rows`` is read twice, so pass a stored table.
+    """
+    names, (keys, n_keys) = keys.columns, materialize_and_count(keys)
+    if is_broadcast_by_spark(keys) or n_keys > max_blocks * MAX_KEYS_PER_BLOCK:
+        return rows.join(keys, names, "left_anti").select(*rows.columns)
+    blocks, passes = _filter_of(keys, n_keys, max_blocks)
+    by_chance = rows.join(blocks, passes, "left_semi").join(keys, names, "left_anti")
+    return rows.join(blocks, passes, "left_anti").unionByName(by_chance)
+
+
+def _filter_of(keys: DataFrame, n_keys: int, max_blocks: int) -> tuple[DataFrame, list[Column]]:
+    """The blocks to broadcast, and the conditions on which a row that passes joins its block."""
+    names = keys.columns
     n_blocks = min(math.ceil(n_keys / KEYS_PER_BLOCK), max_blocks) or 1
     block, bits = F.pmod(F.xxhash64(*names), F.lit(n_blocks)), _bits(names)
     words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
     blocks = keys.groupBy(block.alias("_block")).agg(*words)
     are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
-    return rows.join(F.broadcast(blocks), [block == F.col("_block"), *are_set], "left_semi")
+    return F.broadcast(blocks), [block == F.col("_block"), *are_set]
 
 
 def _bits(names: Sequence[str]) -> dict[str, Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.operators.hot_keys import find_hot_keys
@@ -21,7 +21,7 @@ def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> Da
     The remaining columns break ties. This is an aggregate, so every task passes on one row per
     key however often the key occurs, and it works on streams as well.
     """
-    ranked = [*precedence, *(c for c in rows.columns if c not in (*key, *precedence))]
+    ranked = _ranked(rows, key, precedence)
     if not ranked:
         return rows.distinct()
     winners = rows.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("_winner"))
@@ -43,7 +43,16 @@ def latest_by_series(
     if hot_keys:
         is_hot = hot_keys.is_hot()
         rows = rows.where(~is_hot).union(latest(rows.where(is_hot), key, precedence))
-    return latest(_by_series(rows, series, hot_keys.n_rows), key, precedence)
+    # One sort finds the winners and leaves them in the order that a window over time needs.
+    in_order = Window.partitionBy(series).orderBy(time, *_ranked(rows, key, precedence))
+    has_next, next_time = (F.lead(value).over(in_order) for value in (F.lit(True), time))
+    wins = has_next.isNull() | ~next_time.eqNullSafe(F.col(time))
+    marked = _by_series(rows, series, hot_keys.n_rows).withColumn("_wins", wins)
+    return marked.where("_wins").drop("_wins")
+
+
+def _ranked(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> list[str]:
+    return [*precedence, *(c for c in rows.columns if c not in (*key, *precedence))]
 
 
 def _by_series(rows: DataFrame, series: str, n_rows: int) -> DataFrame:

@@ -9,13 +9,15 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.moments import Nulls, sharpe, summarize
 from marketmill.functions.numbers import finite, relative_change
+from marketmill.operators.hot_keys import find_hot_keys
 from marketmill.operators.joins import salted_join
 from marketmill.operators.ordering import lowest_first, ordered
+from marketmill.runtime import materialize
 from marketmill.sources.catalog import conform, named_by_position
 
 TICKER = "ticker_symbol"
@@ -109,6 +111,8 @@ def with_previous_value(
     rows = usable_rows(table, factor)
     others = [c for c in rows.columns if c not in (TICKER, factor.time, factor.value)]
     order = [factor.time, *lowest_first(factor.value), *others]
+    if numbered and not task_column and not find_hot_keys(rows, [TICKER]):
+        return _numbered_short_series(rows, order, factor.value)
     if numbered:
         series = ordered(rows, [TICKER, *order]).with_position("idx")
     else:
@@ -119,6 +123,21 @@ def with_previous_value(
     return paired.withColumns({"is_first": ~follows, "base": base}).drop("previous")
 
 
+def _numbered_short_series(rows: DataFrame, order: list[Column | str], value: str) -> DataFrame:
+    """Number each ticker's rows on from those of the tickers before it.
+
+    No series needs cutting, so the search for a slice is made once per ticker and not once per row.
+    """
+    sizes = materialize(rows.groupBy(TICKER).count())
+    ends = ordered(sizes, [TICKER]).with_running_sum("end", F.col("count")).rows()
+    starts = materialize(ends.select(TICKER, (F.col("end") - F.col("count")).alias("_n_before")))
+    in_order = Window.partitionBy(TICKER).orderBy(*order)
+    steps = {"_row_no": F.row_number().over(in_order), "base": F.lag(value).over(in_order)}
+    paired, row_no = rows.withColumns(steps).join(starts, TICKER), F.col("_row_no")
+    idx = F.col("_n_before") + row_no
+    return paired.select(*rows.columns, idx.alias("idx"), (row_no == 1).alias("is_first"), "base")
+
+
 def growth(table: DataFrame, factor: GrowthFactor, numbered: bool = False) -> DataFrame:
     """Add ``growth`` on the ticker's preceding row, and drop each ticker's first row.
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.operators.bloom import likely_matches, without_matches
 from marketmill.plans.factors import RETURN, TICKER
 from marketmill.plans.files.imports import import_prices
 from marketmill.plans.files.statements import merge_statement_files
@@ -15,7 +16,7 @@ from marketmill.plans.prices.quotes import QUOTE_KEY, current_quotes
 from marketmill.plans.prices.upkeep import newest_imported, price_changes
 from marketmill.plans.ranking.job import RankingJob, main_spec
 from marketmill.plans.ranking.reports import compared_places
-from marketmill.runtime import concurrently, materialize
+from marketmill.runtime import materialize, side_jobs
 from marketmill.sources.output import OutputFolder
 
 
@@ -35,31 +36,40 @@ def rank_with_deliveries(
     and the result as ``place_changes``. A run reads nothing that an earlier one left there.
     """
     spark, spec = output.spark, main_spec(valuation_date)
-    quotes, imported, figures = concurrently(
-        spark,
-        lambda: materialize(current_quotes(tables[RETURN.table])),
-        lambda: import_prices(price_files, output),
-        lambda: output.replace_table(
-            "statement_changes", merge_statement_files(statement_files, tables, output)
-        ),
-    )
-    prices = output.replace_table("price_changes", price_changes(newest_imported(imported), quotes))
-    changed_prices = prices.where(F.col("outcome") != "unchanged")
 
-    def rank_anew() -> DataFrame:
-        unchanged = quotes.join(changed_prices, list(QUOTE_KEY), "left_anti")
-        updated = changed_prices.select(*quotes.columns).unionByName(unchanged)
-        output.replace_table(f"{RETURN.table}.parquet", updated)
+    def merge_figures() -> DataFrame:
+        stated = merge_statement_files(statement_files, tables, output)
+        return output.replace_table("statement_changes", stated)
+
+    with side_jobs(spark) as start:
+        merging = start(merge_figures)
+        importing = start(lambda: materialize(newest_imported(import_prices(price_files, output))))
+        quotes = materialize(current_quotes(tables[RETURN.table]))
+        as_stored = start(RankingJob({**tables, RETURN.table: quotes}, spec).run)
+        changed_prices = _apply_prices(importing.result(), quotes, output)
+        figures = merging.result()
         inputs = spec.read_inputs(spark, output.path)
-        return RankingJob(inputs, spec, output, numbered_returns=True).run()
+        new = RankingJob(inputs, spec, output, numbered_returns=True).run()
 
-    as_stored = RankingJob({**tables, RETURN.table: quotes}, spec)
-    old, new = concurrently(spark, as_stored.run, rank_anew)
     changes = {
         "n_price_changes": changed_prices,
         "n_figure_changes": figures.where(F.col("outcome") != "confirmed"),
     }
-    report = compared_places(old, new)
+    report = compared_places(as_stored.result(), new)
     for name, rows in changes.items():
         report = report.join(rows.groupBy(TICKER).agg(F.count("*").alias(name)), TICKER, "left")
     return output.replace_table("place_changes", report.fillna(0, list(changes)))
+
+
+def _apply_prices(incoming: DataFrame, quotes: DataFrame, output: OutputFolder) -> DataFrame:
+    """Replace ``price_changes`` and the updated prices, and return the quotes that changed.
+
+    A delivery touches little of the history, so the rest of it is kept out of both joins.
+    """
+    touched = likely_matches(quotes, incoming.select(*QUOTE_KEY))
+    compared = output.replace_table("price_changes", price_changes(incoming, touched))
+    changed = compared.where(F.col("outcome") != "unchanged")
+    unchanged = without_matches(quotes, changed.select(*QUOTE_KEY))
+    updated = changed.select(*quotes.columns).unionByName(unchanged)
+    output.replace_table(f"{RETURN.table}.parquet", updated)
+    return changed

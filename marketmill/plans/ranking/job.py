@@ -130,17 +130,15 @@ class RankingJob:
         Lower is better. Ranks keep the gaps that the dropped tickers leave, and a ticker with
         several ratios has a row for each.
         """
-        ranks = self._rank(self.score())
         with side_jobs(self._spark) as start:
+            ranks = self._rank(self._scores(start))
             start(self._store_rank_tables, ranks)
             return self._combine(ranks)
 
     def score(self) -> dict[str, DataFrame]:
         """Run the first stage only. Returns each factor's scores, or ratios, by factor name."""
-        stages = {f.name: partial(self._score, f) for f in self.spec.growth_factors}
-        if VALUATION in self.rank_columns:
-            stages[VALUATION] = self._value
-        return dict(zip(stages, concurrently(self._spark, *stages.values())))
+        with side_jobs(self._spark) as start:
+            return self._scores(start)
 
     def rank(self) -> DataFrame:
         """Run the first two stages. Returns all places: ``factor``, ``idx``, ticker, ``score``."""
@@ -151,13 +149,21 @@ class RankingJob:
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         return self._output.replace_table(name, rows) if self._output else materialize(rows)
 
-    def _score(self, factor: GrowthFactor) -> DataFrame:
+    def _scores(self, start: Callable) -> dict[str, DataFrame]:
+        """The first stage, which leaves the writes that no later stage reads to ``start``."""
+        stages = {f.name: partial(self._score, f, start) for f in self.spec.growth_factors}
+        if VALUATION in self.rank_columns:
+            stages[VALUATION] = self._value
+        return dict(zip(stages, concurrently(self._spark, *stages.values())))
+
+    def _score(self, factor: GrowthFactor, start: Callable) -> DataFrame:
         series = self.spec.rows_in_range(self.inputs[factor.table], factor)
         is_numbered = self._numbered_returns and not factor.is_fiscal
         growth, name = factors.series_growth(series, factor, is_numbered), f"{factor.name}_growth"
         if self._output and is_numbered:
-            layout = [factor.time, TICKER, "idx"]
-            growth = self._output.replace_table(name, materialize(growth), cluster_by=layout)
+            # The scores come from this copy, in which a ticker's rows still lie together.
+            growth = materialize(growth)
+            start(self._output.replace_table, name, growth, [factor.time, TICKER, "idx"])
         elif self._output:
             growth = self._keep(name, growth)
         return self._keep(f"{factor.name}_scores", factors.scores(growth, factor))

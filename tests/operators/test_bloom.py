@@ -1,6 +1,6 @@
 import pytest
 
-from marketmill.operators.bloom import likely_matches
+from marketmill.operators.bloom import likely_matches, without_matches
 from tests.support.frames import executed_plan
 
 
@@ -20,3 +20,11 @@ def test_no_match_is_lost_and_few_others_pass(spark, as_on_a_cluster, max_blocks
 
 def test_nothing_passes_without_keys(spark, as_on_a_cluster):
     assert likely_matches(spark.range(100), spark.range(0)).isEmpty()
+
+
+def test_rows_that_pass_the_filter_by_chance_are_not_taken_for_matches(spark, tiny_groups):
+    rows = spark.range(3000).selectExpr("id", "nullif(id div 2, 7) AS key")
+    keys = spark.range(0, 1500, 3).toDF("key")
+    kept = without_matches(rows, keys, max_blocks=4)
+    assert kept.columns == rows.columns
+    assert sorted(row.id for row in kept.collect()) == [n for n in range(3000) if n // 2 % 3]
