@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 _PRUNING_RATIO = 24
 # A frontier of at most this many nodes becomes a filter on the scan of the edges.
 _MAX_LISTED_NODES = 512
+# At most this many levels are read by one plan when they are gathered into a single table.
+_MAX_GATHERED_LEVELS = 64
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -87,6 +89,9 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     source, so that a small frontier reads only the row groups that hold its own. When the frontier
     has dwindled, the edges into reached nodes are dropped, and with them the need to look those
     nodes up again. A long thin tail of levels thus costs little, however large the graph is.
+
+    The result is one stored table. Against a union of the levels, Spark would run a caller's join
+    once for each level, and all of those in every task.
     """
     edges = _by_source(edges)
     no_parent = F.lit(None).cast(starts.schema[0].dataType)
@@ -110,7 +115,15 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
             recent, n_recent = frontier, n_frontier
         else:
             recent, n_recent = recent.union(frontier), n_recent + n_frontier
-    return reduce(DataFrame.union, levels)
+    return _gathered(levels)
+
+
+def _gathered(tables: list[DataFrame]) -> DataFrame:
+    while len(tables) > 1:
+        starts = range(0, len(tables), _MAX_GATHERED_LEVELS)
+        batches = [tables[start : start + _MAX_GATHERED_LEVELS] for start in starts]
+        tables = [materialize(reduce(DataFrame.union, batch)) for batch in batches]
+    return tables[0]
 
 
 def _by_source(edges: DataFrame) -> DataFrame:

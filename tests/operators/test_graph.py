@@ -3,7 +3,7 @@ import random
 
 from marketmill.operators import graph
 from marketmill.operators.graph import breadth_first, connected_components, follow_chains
-from tests.support.frames import assert_same_rows, frame, largest_share, setting
+from tests.support.frames import assert_same_rows, executed_plan, frame, largest_share, setting
 
 EDGES = "source int, target int"
 
@@ -45,3 +45,12 @@ def test_links_to_a_hot_target_are_shared_among_tasks(spark, tiny_groups, monkey
         reached = breadth_first(frame(spark, "n int", [(0,)]), edges)
     assert_same_rows(reached.where("depth > 1"), [(100, 2, 1), (101, 3, 100), (999, 4, 101)])
     assert len(shares) == 2 and shares[1] < 0.4
+
+
+def test_a_join_with_the_reached_nodes_runs_once_for_all_depths(spark, tiny_groups, monkeypatch):
+    monkeypatch.setattr(graph, "_MAX_GATHERED_LEVELS", 3, raising=False)
+    edges = frame(spark, EDGES, [(n, n + 1) for n in range(5)])
+    reached = breadth_first(frame(spark, "n int", [(0,)]), edges)
+    joined = reached.join(frame(spark, "node int", [(0,), (2,), (5,)]), "node", "left_semi")
+    assert executed_plan(joined).count("LeftSemi") == 1
+    assert_same_rows(joined, [(0, 0, None), (2, 2, 1), (5, 5, 4)])
