@@ -30,7 +30,9 @@ PRICE_SCHEMA = "eod_date date, ticker_symbol string, close double, adj_close dou
 class GrowthFactor:
     """How one series becomes a score. The defaults are those of a yearly fiscal measure.
 
-    ``kept_columns`` are further columns of the input that its growth rows keep.
+    ``kept_columns`` are further columns of the input that its growth rows keep. ``has_repeats`` may
+    be switched off for an input with one row per ticker and time: the calendar then bounds each
+    series, so none has to be cut.
     """
 
     name: str
@@ -43,6 +45,7 @@ class GrowthFactor:
     min_rows: int = 2
     nulls: Nulls = Nulls.SKIP
     kept_columns: tuple[str, ...] = ()
+    has_repeats: bool = True
 
     @property
     def is_fiscal(self) -> bool:
@@ -111,7 +114,9 @@ def with_previous_value(
     rows = usable_rows(table, factor)
     others = [c for c in rows.columns if c not in (TICKER, factor.time, factor.value)]
     order = [factor.time, *lowest_first(factor.value), *others]
-    if numbered and not task_column and not find_hot_keys(rows, [TICKER]):
+    if not (factor.has_repeats or numbered or task_column):
+        return _paired_short_series(rows, factor)
+    if numbered and not task_column and not (factor.has_repeats and find_hot_keys(rows, [TICKER])):
         return _numbered_short_series(rows, order, factor.value)
     if numbered:
         series = ordered(rows, [TICKER, *order]).with_position("idx")
@@ -123,6 +128,13 @@ def with_previous_value(
     return paired.withColumns({"is_first": ~follows, "base": base}).drop("previous")
 
 
+def _paired_short_series(rows: DataFrame, factor: GrowthFactor) -> DataFrame:
+    """One window per ticker, which needs no shuffle or sort if the rows already lie that way."""
+    by_time = Window.partitionBy(TICKER).orderBy(factor.time)
+    is_first = F.isnull(F.lag(factor.time).over(by_time))
+    return rows.withColumns({"is_first": is_first, "base": F.lag(factor.value).over(by_time)})
+
+
 def _numbered_short_series(rows: DataFrame, order: list[Column | str], value: str) -> DataFrame:
     """Number each ticker's rows on from those of the tickers before it.
 
@@ -144,7 +156,11 @@ def growth(table: DataFrame, factor: GrowthFactor, numbered: bool = False) -> Da
     Rows are paired before a base that is not positive drops its pair, so 100, -5, 50 gives the
     single growth value -1.05.
     """
-    paired = with_previous_value(table, factor, numbered)
+    return paired_growth(with_previous_value(table, factor, numbered), factor)
+
+
+def paired_growth(paired: DataFrame, factor: GrowthFactor) -> DataFrame:
+    """:func:`growth` of rows that have already been through :func:`with_previous_value`."""
     counts = F.col("base") > 0 if factor.needs_positive_base else ~F.col("is_first")
     change = relative_change(F.col(factor.value), F.col("base"))
     return paired.where(counts).withColumn("growth", change).drop("is_first", "base")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.bloom import likely_matches, without_matches
-from marketmill.plans.factors import RETURN, TICKER
+from marketmill.plans.factors import RETURN, TICKER, with_previous_value
 from marketmill.plans.files.imports import import_prices
 from marketmill.plans.files.statements import merge_statement_files
 from marketmill.plans.prices.quotes import QUOTE_KEY, current_quotes
@@ -19,6 +20,9 @@ from marketmill.plans.ranking.reports import compared_places
 from marketmill.runtime import materialize, side_jobs
 from marketmill.sources.output import OutputFolder
 
+# Before and after the deliveries, the prices have one quote per ticker and day.
+_DAILY_RETURN = replace(RETURN, has_repeats=False)
+
 
 def rank_with_deliveries(
     tables: Mapping[str, DataFrame],
@@ -36,6 +40,7 @@ def rank_with_deliveries(
     and the result as ``place_changes``. A run reads nothing that an earlier one left there.
     """
     spark, spec = output.spark, main_spec(valuation_date)
+    spec = replace(spec, required=tuple(_DAILY_RETURN if f == RETURN else f for f in spec.required))
 
     def merge_figures() -> DataFrame:
         stated = merge_statement_files(statement_files, tables, output)
@@ -44,8 +49,11 @@ def rank_with_deliveries(
     with side_jobs(spark) as start:
         merging = start(merge_figures)
         importing = start(lambda: materialize(newest_imported(import_prices(price_files, output))))
-        quotes = materialize(current_quotes(tables[RETURN.table]))
-        as_stored = start(RankingJob({**tables, RETURN.table: quotes}, spec).run)
+        # Choosing the current quotes leaves each ticker's days in order, so they are paired there.
+        current = current_quotes(tables[RETURN.table])
+        paired = materialize(with_previous_value(current, _DAILY_RETURN))
+        quotes = paired.select(*current.columns)
+        as_stored = start(RankingJob({**tables, RETURN.table: quotes}, spec).run, paired)
         changed_prices = _apply_prices(importing.result(), quotes, output)
         figures = merging.result()
         inputs = spec.read_inputs(spark, output.path)

@@ -124,14 +124,18 @@ class RankingJob:
         is_valued = self.spec.valuation_date or self._stored_valuation is not None
         return columns | {VALUATION: VALUATION_RANK} if is_valued else columns
 
-    def run(self) -> DataFrame:
+    def run(self, paired_prices: DataFrame | None = None) -> DataFrame:
         """Run all stages. Returns the tickers that hold every rank, with their ``norm_rank``.
 
         Lower is better. Ranks keep the gaps that the dropped tickers leave, and a ticker with
         several ratios has a row for each.
+
+        A caller that has stored the prices in range with their previous values can pass them as
+        ``paired_prices``, which spares ordering the history again; see
+        :func:`~marketmill.plans.factors.with_previous_value`.
         """
         with side_jobs(self._spark) as start:
-            ranks = self._rank(self._scores(start))
+            ranks = self._rank(self._scores(start, paired_prices))
             start(self._store_rank_tables, ranks)
             return self._combine(ranks)
 
@@ -149,17 +153,20 @@ class RankingJob:
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         return self._output.replace_table(name, rows) if self._output else materialize(rows)
 
-    def _scores(self, start: Callable) -> dict[str, DataFrame]:
+    def _scores(self, start: Callable, paired: DataFrame | None = None) -> dict[str, DataFrame]:
         """The first stage, which leaves the writes that no later stage reads to ``start``."""
-        stages = {f.name: partial(self._score, f, start) for f in self.spec.growth_factors}
+        stages = {f.name: partial(self._score, f, start, paired) for f in self.spec.growth_factors}
         if VALUATION in self.rank_columns:
             stages[VALUATION] = self._value
         return dict(zip(stages, concurrently(self._spark, *stages.values())))
 
-    def _score(self, factor: GrowthFactor, start: Callable) -> DataFrame:
-        series = self.spec.rows_in_range(self.inputs[factor.table], factor)
-        is_numbered = self._numbered_returns and not factor.is_fiscal
-        growth, name = factors.series_growth(series, factor, is_numbered), f"{factor.name}_growth"
+    def _score(self, factor: GrowthFactor, start: Callable, paired: DataFrame | None) -> DataFrame:
+        name, is_numbered = f"{factor.name}_growth", self._numbered_returns and not factor.is_fiscal
+        if paired is None or factor.is_fiscal:
+            series = self.spec.rows_in_range(self.inputs[factor.table], factor)
+            growth = factors.series_growth(series, factor, is_numbered)
+        else:
+            growth = factors.paired_growth(paired, factor)
         if self._output and is_numbered:
             # The scores come from this copy, in which a ticker's rows still lie together.
             growth = materialize(growth)
