leaderboard_worst_days: rank from the prices already paired for the returns

Symptom: The price history was sampled, shuffled and sorted twice to find each quote's predecessor, once for the stored returns and once for the ranking.
Evidence: On 743,240 quotes two window stages each took in the whole history through a 10 MB shuffle; the query read 8.06 million rows and shuffled 43.7 MB.
Fix: Store the returns first, then score the ranking from the numbered prices, which already hold each quote's previous price.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1398 -> 1155 s, shuffle 4.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.25 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5727 -> 4417 s, shuffle 24.52 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 27.46 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1445 -> 1153 s, shuffle 3.96 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.07 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -31,6 +31,11 @@ def returns_table(output: OutputFolder) -> SeriesTable:
     return SeriesTable(output, "returns", schema, TICKER, "eod_date")
 
 
+def numbered_prices(output: OutputFolder) -> DataFrame:
+    """The quotes as :func:`store_daily_returns` left them, with ``is_first`` and ``base``."""
+    return output.read_table("numbered_prices")
+
+
 def store_daily_returns(prices: DataFrame, output: OutputFolder) -> DataFrame:
     """Number all quotes by ticker and date, and return each one's change on the quote before.
 

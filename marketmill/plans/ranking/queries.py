@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketmill.operators.records import decode_files
 from marketmill.plans import factors
 from marketmill.plans.factors import EARNINGS, FISCAL_FACTORS, RETURN, REVENUE, TICKER, GrowthFactor
-from marketmill.plans.prices.analysis import returns_table, store_daily_returns
+from marketmill.plans.prices.analysis import numbered_prices, returns_table, store_daily_returns
 from marketmill.plans.prices.worst_days import worst_days
 from marketmill.plans.ranking import cleaning, deliveries, history, job, models, reports, tuning
 from marketmill.plans.ranking.job import RankingJob, RankingSpec, main_spec, two_factor_spec
@@ -141,8 +141,9 @@ def leaderboard_worst_days(
 ) -> DataFrame:
     """The worst day of each of the hundred best tickers, set against all other tickers that day."""
     output, ranking = OutputFolder.scratch(spark), _job(spark, data_dir, main_spec(valuation_date))
-    store_returns = partial(store_daily_returns, ranking.inputs[RETURN.table], output)
-    combined, _ = concurrently(spark, ranking.run, store_returns)
+    store_daily_returns(ranking.inputs[RETURN.table], output)
+    # Numbering has paired each quote with the one before, so the ranking need not sort them again.
+    combined = ranking.run(numbered_prices(output))
     return worst_days(reports.leaderboard(combined), returns_table(output))
 
 

@@ -1,11 +1,25 @@
 import datetime
 
-from marketmill.plans.prices.analysis import returns_table, store_daily_returns
+import pytest
+
+from marketmill.plans import factors
+from marketmill.plans.prices.analysis import numbered_prices, returns_table, store_daily_returns
 from marketmill.plans.prices.worst_days import worst_days
+from marketmill.plans.ranking.queries import leaderboard_worst_days
 from marketmill.sources.catalog import read_table
 from tests.support.frames import assert_same_rows, frame, scanned
 
 DAY, NEXT_DAY, LONELY_DAY = (datetime.date(2011, month, 3) for month in (5, 6, 8))
+# Made up for the test: repeats, unusable prices and missing keys.
+ODD_QUOTES = [
+    *((DAY, "A", 1.0, price, None) for price in (2.0, 2.0, None, 0.0, float("nan"), -1.0)),
+    *[(NEXT_DAY, "A", 1.0, 3.0, None)] * 20,
+    (DAY, "a", None, None, None),
+    (NEXT_DAY, "a", 1.0, 1.0, None),
+    (DAY, "", 1.0, 1.0, None),
+    (DAY, None, 1.0, 1.0, None),
+    (None, "A", 1.0, 1.0, None),
+]
 
 
 def test_one_copy_skips_most_files_for_a_ticker_and_for_a_date(spark, data_dir, output):
@@ -37,3 +51,18 @@ def test_worst_days_worked_by_hand(spark, output):
         (4, "E", 0, None, None, 0, 0, None),
     ]
     assert_same_rows(worst_days(leaders, table), expected)
+
+
+def test_the_leaderboard_and_the_returns_share_one_sort_of_the_prices(spark, odd_dir, stored_plans):
+    leaderboard_worst_days(spark, odd_dir)
+    assert not any("lag(adj_close" in plan and "avg(growth" in plan for plan in stored_plans)
+    assert sum("lag(adj_close" in plan for plan in stored_plans) == 1
+
+
+@pytest.mark.parametrize("quotes", [ODD_QUOTES, []], ids=["odd", "empty"])
+def test_the_numbered_prices_give_the_same_growth_as_the_quotes(spark, output, tiny_groups, quotes):
+    prices = frame(spark, "eod_prices", quotes)
+    store_daily_returns(prices, output)
+    growth = factors.paired_growth(numbered_prices(output), factors.RETURN)
+    expected = factors.series_growth(prices, factors.RETURN)
+    assert_same_rows(growth.select(*expected.columns), expected.collect())
